@@ -1,0 +1,42 @@
+"""Starting a Spark session, and running independent jobs on one."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+# The library runs on any session; none of these is needed for right results.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Times are shown, and read in ad-hoc SQL, the way the tables define them.
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike the default INT96, this type has the statistics that let a scan skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording a Python call site for every column expression slows down building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(
+    name: str = "oddsmill", overrides: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or join a session; master and sizing are left to ``spark-submit``."""
+    settings = {**SETTINGS, **(overrides or {})}
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+def side_by_side(
+    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
+) -> list[Result]:
+    """Run `job` for a handful of items at once, so that small Spark jobs share the cluster."""
+    in_this_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        running = [pool.submit(in_this_session(job), item) for item in items]
+        return [outcome.result() for outcome in running]

@@ -1,0 +1,66 @@
+"""Small control files and folder listings on whatever file system Spark is set up for."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, addressed through Hadoop so that HDFS and object stores work too."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = path
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self._spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def absolute(self) -> str:
+        return self._files.makeQualified(self._path).toString()
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder, without hidden ones; none if it does not exist."""
+        if not self.exists():
+            return []
+        found = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        return sorted(name for name in found if not name.startswith((".", "_")))
+
+    def fingerprint(self) -> str:
+        """A text that changes when files are added below this location."""
+        summary = self._files.getContentSummary(self._path)
+        return f"{self.absolute()}: {summary.getFileCount()} files, {summary.getLength()} bytes"
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_file(self, name: str, text: str) -> None:
+        """Make a file appear in this folder whole or not at all. It never replaces another."""
+        draft, target = self / f".draft-{uuid.uuid4().hex}", self / name
+        stream = self._files.create(draft._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if target.exists() or not self._files.rename(draft._path, target._path):
+            raise FileExistsError(target.path)
+
+
+class OwnFolder(Location):
+    """A new folder with a unique name: the only kind of path that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)

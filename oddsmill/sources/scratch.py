@@ -1,0 +1,69 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+Results that are used several times, and the state of iterative jobs, are written as Parquet.
+That cuts the lineage in a way that survives the loss of any executor, lets each later step read
+only its columns, and gives Spark true sizes to choose joins by.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from oddsmill.sources.files import OwnFolder
+
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="oddsmill-"))
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
+    """The folder that the caller chose or, for a trial run without one, a new scratch folder."""
+    return output_dir or OwnFolder(spark, scratch_root(spark), "output").path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialized inside the block when it ends."""
+    folder = OwnFolder(spark, scratch_root(spark), "temporary")
+    token = _temporary_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(token)
+        folder.remove()
+
+
+def save(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a path that must not exist yet, and return them as read back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, now, and return a DataFrame that reads the result."""
+    spark = rows.sparkSession
+    parent = _temporary_folder.get() or scratch_root(spark)
+    return save(rows, OwnFolder(spark, parent, "table").path)
+
+
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize`, also returning aggregates that are taken during the same pass."""
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return materialize(rows.observe(observation, *named)), observation.get

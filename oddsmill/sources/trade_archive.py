@@ -1,0 +1,55 @@
+"""A copy of the trades that is laid out for reads by time, wallet and market.
+
+It has a folder per week, so that a range opens only its own weeks. Within a week, rows are sorted
+by day and wallet, which lets Parquet's statistics skip most row groups for either. Markets are
+found through Bloom filters.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from oddsmill.functions.times import instant, shifted, utc_day, utc_week
+from oddsmill.sources.feeds import schema_of
+from oddsmill.sources.tables import STORED_TRADES
+
+_PERIODS = {"trade_week": utc_week, "trade_day": utc_day}
+_BLOOM_FILTER = {
+    "parquet.bloom.filter.enabled#condition_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+
+
+def write_trade_archive(trades: DataFrame, archive_dir: str) -> None:
+    """Write trades to a folder that must not exist yet."""
+    # The hash comes last, so that even one wallet's one day can be spread over several tasks.
+    order = [*_PERIODS, "proxy_wallet", "transaction_hash"]
+    dated = trades.withColumns({name: period("ts") for name, period in _PERIODS.items()})
+    laid_out = dated.repartitionByRange(*order).sortWithinPartitions(*order)
+    laid_out.write.options(**_BLOOM_FILTER).partitionBy("trade_week").parquet(archive_dir)
+
+
+def read_trade_archive(
+    spark: SparkSession,
+    archive_dir: str,
+    start: datetime,
+    end: datetime,
+    wallet: str | None = None,
+    market: str | None = None,
+) -> DataFrame:
+    """Read archived trades from `start` up to but not including `end`.
+
+    They can be narrowed to one `wallet` and to one `market`, given by its condition id.
+    """
+    first, last = instant(start), shifted(instant(end), -1)
+    schema = schema_of({**STORED_TRADES.columns, **dict.fromkeys(_PERIODS, "DATE")})
+    trades = spark.read.schema(schema).parquet(archive_dir).where(F.col("ts").between(first, last))
+    for name, period in _PERIODS.items():
+        trades = trades.where(F.col(name).between(period(first), period(last)))
+    for name, wanted in {"proxy_wallet": wallet, "condition_id": market}.items():
+        if wanted is not None:
+            trades = trades.where(F.col(name) == wanted)
+    return trades.drop(*_PERIODS)
