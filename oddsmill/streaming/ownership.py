@@ -1,0 +1,46 @@
+"""Keeping track, across batches, of who first claimed each unique value.
+
+A line that lands late can have a lower ``seq`` than the claim that has counted so far. The value
+then changes hands, and records that were already judged must be judged again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.operators.constraints import CLAIM, UNIQUE_VALUE
+from oddsmill.sources.scratch import materialize_measured
+from oddsmill.sources.tables import Table, columns
+from oddsmill.sources.warehouse import Change, Snapshot, replace
+from oddsmill.streaming.runner import matching
+
+
+class FirstClaims:
+    """The first claims so far, in the table `name`, updated with the claims of one batch."""
+
+    def __init__(self, name: str, tables: Snapshot, fed: DataFrame):
+        layout = dict.fromkeys(CLAIM, "STRING") | columns("BIGINT", "seq position")
+        self._table = Table(name, layout, UNIQUE_VALUE)
+        self._earlier = tables.read(self._table)
+        rivals = matching(self._earlier, fed, UNIQUE_VALUE).withColumn("was_first", F.lit(True))
+        firsts = (
+            fed.select(*layout, F.lit(False).alias("was_first"))
+            .union(rivals)
+            .groupBy(*UNIQUE_VALUE)
+            .agg(
+                F.expr("min(struct(seq, position, owner)) AS first"),
+                F.expr("max(IF(was_first, owner, NULL)) AS former_owner"),
+            )
+            .select(*UNIQUE_VALUE, "first.*", "former_owner")
+        )
+        moved = F.col("owner") != F.col("former_owner")
+        self._touched, found = materialize_measured(firsts, moved=F.count_if(moved))
+        self.changed_hands: DataFrame | None = self._touched.where(moved) if found["moved"] else None
+
+    def all(self) -> DataFrame:
+        untouched = self._earlier.join(self._touched, list(UNIQUE_VALUE), "left_anti")
+        return untouched.select(*CLAIM).union(self._touched.select(*CLAIM))
+
+    def change(self) -> Change:
+        return replace(self._table, self._touched)
