@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmill.functions.text import json_list, strict_json
-from oddsmill.operators.constraints import CLAIM, UNIQUE_VALUE, claims
+from oddsmill.functions.text import strict_json
+from oddsmill.operators.constraints import CLAIM, UNIQUE_VALUE, claim, claims
 from oddsmill.operators.joins import union_all
 from oddsmill.operators.ordered import Running, running
+from oddsmill.plans import market_rules
 from oddsmill.sources import shapes
 from oddsmill.sources.feeds import (
     COMMENT_FEED,
@@ -105,14 +106,28 @@ def feed_field_presence(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(is_record())
         .dropDuplicates(["feed", "seq"])
     )
-    # An entry without a key stands for the record itself, so that one pass counts the records too.
-    entries = F.concat(
-        F.map_entries(strict_json(F.col("payload"), "MAP<STRING, STRING>")), F.array(F.lit(None))
+    # Most records have the same keys, so they are counted by layout before keys are taken apart.
+    parsed = F.explode(F.array(strict_json(F.col("payload"), "MAP<STRING, STRING>"))).alias("sent")
+    layouts = (
+        records.select("feed", "run_id", parsed)
+        .where("sent IS NOT NULL")
+        .groupBy(
+            "feed",
+            "run_id",
+            F.map_keys("sent").alias("keys"),
+            F.transform(F.map_values("sent"), F.isnotnull).alias("has_value"),
+        )
+        .count()
     )
+    # A null key stands for the record itself, so that the same pass counts the records.
+    key = F.posexplode(F.concat("keys", F.array(F.lit(None)))).alias("position", "payload_key")
     counts = materialize(
-        records.select("feed", "run_id", F.explode(entries).alias("entry"))
-        .groupBy("feed", "run_id", F.col("entry.key").alias("payload_key"))
-        .agg(F.count("*").alias("sent"), F.count("entry.value").alias("with_value"))
+        layouts.select("*", key)
+        .groupBy("feed", "run_id", "payload_key")
+        .agg(
+            F.sum("count").alias("sent"),
+            F.expr("sum(IF(get(has_value, position), count, 0))").alias("with_value"),
+        )
     )
     runs = counts.where("payload_key IS NULL").selectExpr("feed", "run_id", "sent AS records")
     keys = counts.select("feed", "payload_key").dropna().distinct()
@@ -145,11 +160,12 @@ def unique_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
             claims(stored.outcomes, "token", "token_id", "market_id"),
         ]
     )
-    markets = parse_lines(without_copies(MARKET_FEED.read(spark, data_dir)), shapes.MARKET)
+    markets = market_rules.checked_records(MARKET_FEED.read(spark, data_dir))
+    tokens = F.transform("token_ids", lambda token: claim("token", token, F.col("market_id")))
+    of_markets = markets.select(F.inline(F.concat("slugs", F.coalesce(tokens, F.array())))).dropna()
     comments = parse_lines(without_copies(COMMENT_FEED.read(spark, data_dir)), shapes.COMMENT)
-    fed = _market_claims(markets).union(
-        claims(comments, "profile_wallet", "profile.proxy_wallet", "profile.address")
-    )
+    of_authors = claims(comments, "profile_wallet", "profile.proxy_wallet", "profile.address")
+    fed = of_markets.union(of_authors)
     owners = (
         held.withColumn("is_stored", F.lit(True))
         .union(fed.withColumn("is_stored", F.lit(False)))
@@ -166,20 +182,3 @@ def unique_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where("owners > 1")
     )
-
-
-def _market_claims(records: DataFrame) -> DataFrame:
-    """All claims of market records, listed in one pass so that each payload is parsed once."""
-
-    def claim(key_name: str, value: Column, owner: Column) -> Column:
-        parts = zip((F.lit(key_name), value, owner), CLAIM)
-        return F.struct(*(part.alias(name) for part, name in parts))
-
-    market = F.col("market_id")
-    listed = [
-        F.array(claim("market_slug", F.col("slug"), market)),
-        F.transform("events", lambda event: claim("event_slug", event["slug"], event["event_id"])),
-        F.transform("tags", lambda tag: claim("tag_slug", tag["slug"], tag["tag_id"])),
-        F.transform(json_list(F.col("clob_token_ids")), lambda token: claim("token", token, market)),
-    ]
-    return records.select(F.inline(F.flatten(F.array_compact(F.array(*listed))))).dropna()

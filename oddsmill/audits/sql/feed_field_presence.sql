@@ -8,11 +8,13 @@ WITH records AS (
     )
     WHERE fetch_error IS NULL AND json_type(item) = 'OBJECT'
 ), seen AS (
-    SELECT DISTINCT feed, unnest(json_keys(item)) AS payload_key FROM records
+    SELECT DISTINCT feed, payload_key,
+        '/' || replace(replace(payload_key, '~', '~0'), '/', '~1') AS pointer
+    FROM records, unnest(json_keys(item)) AS t(payload_key)
 )
 SELECT feed, run_id, payload_key,
-    count(*) FILTER (json_type(item, payload_key) <> 'NULL') AS with_value,
-    count(*) FILTER (json_type(item, payload_key) = 'NULL') AS explicit_null,
-    count(*) FILTER (json_type(item, payload_key) IS NULL) AS absent
+    count(*) FILTER (json_type(item, pointer) <> 'NULL') AS with_value,
+    count(*) FILTER (json_type(item, pointer) = 'NULL') AS explicit_null,
+    count(*) FILTER (json_type(item, pointer) IS NULL) AS absent
 FROM records JOIN seen USING (feed)
 GROUP BY ALL

@@ -13,7 +13,7 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
-_LEADING_INTEGER = r"(?U)^\s*[+-]?[0-9]"
+_LEADING_INTEGER = r"(?U)^\s*([+-]?[0-9]+)"
 
 
 def blank_to_null(text: Column) -> Column:
@@ -30,6 +30,11 @@ def starts_with_integer(text: Column) -> Column:
     return text.rlike(_LEADING_INTEGER)
 
 
+def leading_integer(text: Column) -> Column:
+    """The integer that a text starts with: 12 for "12ab". Null if there is none that fits a long."""
+    return F.regexp_extract(text, _LEADING_INTEGER, 1).try_cast("long")
+
+
 def finite_number(text: Column) -> Column:
     """The decimal number in a text; null for anything else, also for NaN and infinity."""
     number = text.try_cast("double")

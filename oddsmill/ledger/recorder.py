@@ -36,8 +36,15 @@ class Run:
         self.run_type = run_type
         self._folder = log / f"{run_id}.{run_type}"
 
-    def start(self) -> None:
-        self._note("start", "start", run_type=self.run_type)
+    def start(self, run_time: datetime) -> None:
+        self._note("start", "start", run_type=self.run_type, run_time=run_time.isoformat())
+
+    def run_time(self) -> datetime:
+        """The time with which the run stamps its rows."""
+        return datetime.fromisoformat(self._entry("start")["run_time"])
+
+    def status(self) -> str:
+        return self._entry("complete").get("status", "running")
 
     def count(self, stage: str, counters: Mapping[str, int]) -> None:
         """Set some of the run's counters; the others keep their values."""
@@ -45,23 +52,24 @@ class Run:
 
     def report_errors(self, stage: str, rejects: DataFrame) -> None:
         """Log one error per quarantined line. Spark writes them, as there may be very many."""
-        line = F.concat(F.lit("line "), "seq")
+        line = F.concat(F.lit(f"{stage} line "), "seq")
         rejects.select(
             F.xxhash64(F.lit(self.run_id), F.lit(stage), "seq").alias("entry_id"),
             F.lit(self.run_id).alias("run_id"),
             instant(datetime.now(timezone.utc)).alias("logged_at"),
             F.lit("error").alias("kind"),
             F.lit(stage).alias("stage"),
-            F.concat_ws(": ", F.lit(stage), line, "entity_id", "reason", "fetch_error").alias(
-                "message"
-            ),
+            F.concat_ws(": ", line, "entity_id", "reason", "fetch_error").alias("message"),
         ).write.json(f"{self._folder.path}/{stage}-errors")
 
     def complete(self, status: str) -> None:
-        self._note("complete", "complete", status=status)
+        """End the run, unless it has ended before."""
+        if self.status() == "running":
+            self._note("complete", "complete", status=status)
 
-    def is_complete(self) -> bool:
-        return (self._folder / "complete.json").exists()
+    def _entry(self, file_name: str) -> dict[str, Any]:
+        file = self._folder / f"{file_name}.json"
+        return json.loads(file.read_text()) if file.exists() else {}
 
     def _note(self, file_name: str, kind: str, **values: Any) -> None:
         entry = {
@@ -74,20 +82,30 @@ class Run:
         self._folder.create_file(f"{file_name}.json", json.dumps(entry) + "\n")
 
 
+def _log_folder(spark: SparkSession, output_dir: str) -> Location:
+    return Location(spark, f"{output_dir}/{RUN_LOG.name}")
+
+
+def latest_run(spark: SparkSession, output_dir: str, run_type: str) -> Run | None:
+    log = _log_folder(spark, output_dir)
+    folders = (name.partition(".") for name in log.names())
+    run_ids = [int(run_id) for run_id, _, its_type in folders if its_type == run_type]
+    return Run(log, max(run_ids), run_type) if run_ids else None
+
+
 @contextmanager
-def recorded_run(spark: SparkSession, output_dir: str, run_type: str) -> Iterator[Run]:
+def recorded_run(
+    spark: SparkSession, output_dir: str, run_type: str, run_time: datetime
+) -> Iterator[Run]:
     """Record the block as a run: 'completed' if it ends normally, 'failed' if it raises.
 
     A process that is killed cannot record its end. The next run of its type marks it 'failed'.
     """
-    log = Location(spark, f"{output_dir}/{RUN_LOG.name}")
-    earlier = [name for name in log.names() if name.endswith(f".{run_type}")]
-    if earlier:
-        previous = Run(log, int(earlier[-1].partition(".")[0]), run_type)
-        if not previous.is_complete():
-            previous.complete("failed")
-    run = Run(log, time.time_ns() // 1000, run_type)
-    run.start()
+    previous = latest_run(spark, output_dir, run_type)
+    if previous:
+        previous.complete("failed")
+    run = Run(_log_folder(spark, output_dir), time.time_ns() // 1000, run_type)
+    run.start(run_time)
     try:
         yield run
     except BaseException:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import millis_between
-from oddsmill.operators.ordered import Running, running
+from oddsmill.operators.joins import matching
+from oddsmill.operators.ordered import Running, row_count, running
 from oddsmill.sources.feeds import COUNTERS, RUN_LOG
 from oddsmill.sources.scratch import materialize, output_folder
 from oddsmill.sources.tables import RUN_LEDGER
@@ -14,20 +15,28 @@ from oddsmill.sources.warehouse import Warehouse, replace
 
 # Errors are listed in the order of the stages of a full load, and then all others.
 STAGE_ORDER = ("markets", "comments", "price-history")
-ENTRY_KEY = ["run_id", "entry_id"]
 
 
 def _is_error() -> Column:
     return (F.col("kind") == "error") & F.col("message").isNotNull()
 
 
+def _stage_rank() -> Column:
+    listed = F.nullif(F.array_position(F.lit(list(STAGE_ORDER)), F.col("stage")), F.lit(0))
+    return F.coalesce(listed, F.lit(len(STAGE_ORDER) + 1)).alias("stage_rank")
+
+
+def _errors(log: DataFrame) -> DataFrame:
+    return log.where(_is_error()).dropDuplicates(["entry_id"])
+
+
 def ledger_entries(log: DataFrame) -> DataFrame:
     """The log entries that bear on the ledger, without copies of errors.
 
     Copies of the other entries stay, because a first or last value is the same with them.
     """
     milestones = log.where(F.col("kind").isin("start", "counters", "complete"))
-    return milestones.union(log.where(_is_error()).dropDuplicates(ENTRY_KEY))
+    return milestones.union(_errors(log))
 
 
 def summarize_runs(entries: DataFrame, *more: Column) -> DataFrame:
@@ -66,10 +75,7 @@ def fold_run_log(log: DataFrame) -> DataFrame:
     ``errors`` holds all messages of a run as one text. It is the only column that gathers a run's
     entries, and Spark does not compute it for a reader that does not select it.
     """
-    stage_rank = F.nullif(F.array_position(F.lit(list(STAGE_ORDER)), F.col("stage")), F.lit(0))
-    error = F.struct(
-        F.coalesce(stage_rank, F.lit(len(STAGE_ORDER) + 1)), "logged_at", "entry_id", "message"
-    )
+    error = F.struct(_stage_rank(), "logged_at", "entry_id", "message")
     messages = F.sort_array(F.collect_list(F.when(_is_error(), error)))["message"]
     errors = F.when(F.count_if(_is_error()) > 0, F.array_join(messages, "\n")).alias("errors")
     return summarize_runs(ledger_entries(log), errors).select(*RUN_LEDGER.columns)
@@ -108,6 +114,19 @@ def run_summary(spark: SparkSession, data_dir: str, run_id: int) -> DataFrame:
     return fold_run_log(RUN_LOG.read(spark, data_dir).where(F.col("run_id") == run_id))
 
 
+def run_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the errors of all started runs, one per row, numbered as the ledger orders them.
+
+    This is the form for runs that have more errors than fit in the ledger's one text.
+    """
+    log = RUN_LOG.read(spark, data_dir)
+    of_started = matching(_errors(log), log.where("kind = 'start'"), ["run_id"])
+    errors = of_started.select("run_id", "entry_id", "logged_at", "stage", "message", _stage_rank())
+    order = ["stage_rank", "logged_at", "entry_id"]
+    numbered = running(materialize(errors), ["run_id"], order, {"error_number": row_count()})
+    return numbered.select("run_id", "error_number", "stage", "logged_at", "message")
+
+
 def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count runs, errors and durations by run type and status."""
     ledger = fold_run_log(RUN_LOG.read(spark, data_dir))

@@ -7,8 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.operators.joins import skew_join
-from oddsmill.operators.merge import first_per_key
+from oddsmill.operators.joins import skew_join, union_all
+from oddsmill.operators.merge import BEFORE_ALL, first_per_key
 
 CLAIM = ("key_name", "key_value", "owner")
 UNIQUE_VALUE = ("key_name", "key_value")
@@ -28,27 +28,32 @@ def outside(value: Column, allowed: Iterable[str]) -> Column:
     return value.isNull() | ~value.isin(*allowed)
 
 
-def claims(rows: DataFrame, key_name: str, value: str, owner: str, *keep: str) -> DataFrame:
-    """Rows as claims of an owner to a value that must be unique. A null claims nothing."""
-    claimed = rows.select(
-        F.lit(key_name).alias("key_name"),
-        F.col(value).alias("key_value"),
-        F.col(owner).alias("owner"),
-        *keep,
-    )
-    return claimed.where("key_value IS NOT NULL AND owner IS NOT NULL")
+def claim(key_name: str, value: Column, owner: Column) -> Column:
+    """The claim of an owner to a value that must be unique among those called `key_name`."""
+    parts = zip((F.lit(key_name), value, owner), CLAIM)
+    return F.struct(*(part.alias(name) for part, name in parts))
 
 
-def first_claims(fed: DataFrame) -> DataFrame:
-    """The earliest claim to each value, by ``seq`` and then ``position``."""
-    return first_per_key(fed.select(*CLAIM, "seq", "position"), UNIQUE_VALUE, ["seq", "position"])
+def claims(rows: DataFrame, key_name: str, value: str, owner: str, *keep: str) -> DataFrame:
+    """The `claim` that each row makes with two of its columns. A null claims nothing."""
+    made = rows.selectExpr(
+        f"'{key_name}' AS key_name", f"{value} AS key_value", f"{owner} AS owner", *keep
+    )
+    return made.dropna(subset=list(CLAIM))
 
 
-def losing_claims(fed: DataFrame, firsts: DataFrame, stored: DataFrame) -> DataFrame:
-    """The fed claims to values that belong to someone else.
+def losing_claims(fed: DataFrame, stored: DataFrame, rivals: DataFrame | None = None) -> DataFrame:
+    """The `fed` claims to values that belong to someone else.
 
-    A value belongs to its `stored` holders or, if it has none, to its claimant in `firsts`.
+    A value belongs to its `stored` holders or, if it has none, to whoever claims it first by
+    ``seq`` and ``position``. That is sought among `rivals`, by default the fed claims themselves.
     """
-    unheld = firsts.join(stored.select(*UNIQUE_VALUE).distinct(), list(UNIQUE_VALUE), "left_anti")
-    rightful = stored.select(*CLAIM).union(unheld.select(*CLAIM))
+    order = ["seq", "position"]
+    contenders = union_all(
+        [
+            (fed if rivals is None else rivals).select(*CLAIM, *order),
+            stored.withColumn("seq", F.lit(BEFORE_ALL)),
+        ]
+    )
+    rightful = stored.union(first_per_key(contenders, UNIQUE_VALUE, order).select(*CLAIM))
     return skew_join(fed, rightful, CLAIM, "left_anti")

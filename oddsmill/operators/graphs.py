@@ -121,13 +121,15 @@ def _move_nodes(graph: DataFrame, degrees: DataFrame, total: float, seed: int) -
     options = graph.where("node != peer").union(degrees.selectExpr("node", "node", "0L"))
     state = degrees.withColumn("community", F.col("node"))
     for sweep in range(_SWEEPS_PER_LEVEL):
-        volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
+        volumes = state.groupBy("community").agg(
+            F.sum("degree").alias("volume"), F.count("*").alias("size")
+        )
         peers = skew_join(state, volumes, ["community"], "inner").selectExpr(
-            "node AS peer", "community", "volume"
+            "node AS peer", "community", "volume", "size"
         )
         offers = (
             skew_join(options, peers, ["peer"], "inner")
-            .groupBy("node", "community", "volume")
+            .groupBy("node", "community", "volume", "size")
             .agg(F.sum("weight").alias("weight"), F.expr("bool_or(node = peer)").alias("is_own"))
         )
         gain = f"weight - degree / {total!r}D * (volume - IF(is_own, degree, 0))"
@@ -135,15 +137,17 @@ def _move_nodes(graph: DataFrame, degrees: DataFrame, total: float, seed: int) -
             skew_join(offers, degrees, ["node"], "inner")
             .groupBy("node", "degree")
             .agg(
-                F.expr("max(IF(is_own, community, NULL))").alias("own"),
-                F.expr(f"max(struct({gain}, is_own, community)).community").alias("best"),
+                F.expr("max(IF(is_own, struct(community, volume), NULL))").alias("own"),
+                F.expr(f"max(struct({gain}, is_own, community, volume, size))").alias("best"),
             )
         )
-        may_move = f"pmod(xxhash64(node, {sweep}, {seed}), 100) < {_MOVING_PERCENT}"
+        # Of two lone nodes only the higher joins the other (Lu et al. 2015), so they never swap.
+        may_move = f"""IF(own.volume = degree AND best.size = 1,
+            best.community < own.community,
+            pmod(xxhash64(node, {sweep}, {seed}), 100) < {_MOVING_PERCENT})"""
+        community = f"IF({may_move}, best.community, own.community) AS community"
         state, found = materialize_measured(
-            choices.selectExpr(
-                "node", "degree", f"IF({may_move}, best, own) AS community", "best != own AS restless"
-            ),
+            choices.selectExpr("node", "degree", community, "NOT best.is_own AS restless"),
             restless=F.count_if("restless"),
         )
         if not found["restless"]:

@@ -25,6 +25,14 @@ def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) ->
     return left.join(right, [*on, _KEY_HASH], how).drop(_KEY_HASH)
 
 
+def matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a large table that have one of the keys in `wanted`.
+
+    While those keys are few enough for Spark to broadcast, the table is only scanned.
+    """
+    return skew_join(rows, wanted.select(*key).distinct(), key, "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

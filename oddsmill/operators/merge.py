@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from oddsmill.operators.joins import union_all
 
-_LOWEST_LONG = -(2**63)
+# A place in the arrival order for rows that were there before anything arrived.
+BEFORE_ALL = -(2**63)
 _ID_LANES = 1024
 
 
@@ -40,6 +41,21 @@ def insert_if_absent(
     return first_per_key(rows, key, order).join(stored.select(*key), list(key), "left_anti")
 
 
+def earlier_firsts(
+    stored: DataFrame, rows: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Like `insert_if_absent`, for rows that can arrive out of `order`.
+
+    A stored row remembers its place in the first column of `order`, or holds null there if it is
+    final. A first row that comes before it is returned as well, with ``displaces`` true.
+    """
+    place = F.coalesce(order[0], F.lit(BEFORE_ALL))
+    rivals = stored.groupBy(*key).agg(F.min(place).alias("rival"))
+    firsts = first_per_key(rows, key, order).join(rivals, list(key), "left")
+    winners = firsts.where(f"rival IS NULL OR {order[0]} < rival")
+    return winners.withColumn("displaces", F.col("rival").isNotNull()).drop("rival")
+
+
 def new_links(stored: DataFrame, links: DataFrame) -> DataFrame:
     """The distinct links that are not stored. Links accumulate; none is ever taken away."""
     return links.distinct().join(stored, links.columns, "left_anti")
@@ -64,37 +80,32 @@ def patch_rows(
     always: Collection[str] = (),
     defaults: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Apply partial updates in `order` and return the resulting row of each updated key.
+    """Apply partial updates to the `stored` rows in `order`, and return one row per key.
 
     An update sets a column if it has a value for it, names it in its ``null_columns``, or if the
     column is in `always`. A column that nothing has ever set takes the SQL expression in
-    `defaults`, or null. The result has the columns of `stored`. The first column of `order` must
-    be an integer.
+    `defaults`, or null. The result has the columns of `stored`, which need only hold the rows
+    that are updated. The first column of `order` must be an integer.
     """
     defaults = defaults or {}
-    values = [name for name in stored.columns if name != key]
     sent = [name for name in updates.columns if name in stored.columns]
-    # The stored row takes part as an update that sets every column and precedes all others.
+    # A stored row takes part as an update that sets every column and precedes all others.
     history = union_all(
         [
             updates.selectExpr(*sent, *order, "null_columns", "false AS is_stored"),
-            stored.join(updates.select(key).distinct(), key, "left_semi").selectExpr(
-                "*", f"{_LOWEST_LONG}L AS {order[0]}", "true AS is_stored"
-            ),
+            stored.selectExpr("*", f"{BEFORE_ALL}L AS {order[0]}", "true AS is_stored"),
         ]
     )
-    rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
 
     def final_value(name: str) -> str:
-        if name in always:
-            return f"max_by(`{name}`, {rank})"
-        is_set = f"is_stored OR {_is_supplied(name)}"
-        last_set = f"max_by(`{name}`, IF({is_set}, {rank}, NULL))"
+        is_set = "true" if name in always else f"is_stored OR {_is_supplied(name)}"
+        last = f"max(IF({is_set}, struct({', '.join(order)}, `{name}` AS value), NULL))"
         if name in defaults:
-            return f"IF(bool_or({is_set}), {last_set}, {defaults[name]})"
-        return last_set
+            return f"IF({last} IS NULL, {defaults[name]}, {last}.value) AS `{name}`"
+        return f"{last}.value AS `{name}`"
 
-    return history.groupBy(key).agg(*(F.expr(f"{final_value(name)} AS `{name}`") for name in values))
+    values = (F.expr(final_value(name)) for name in stored.columns if name != key)
+    return history.groupBy(key).agg(*values)
 
 
 def _is_supplied(name: str) -> str:

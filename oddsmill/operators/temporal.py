@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DAY_MS, bucket_start, shifted
 from oddsmill.operators.joins import skew_join, union_all
+from oddsmill.sources.scratch import materialize
 
 
 def as_of_join(rows: DataFrame, series: DataFrame, key: str, at: str, series_at: str) -> DataFrame:
@@ -27,15 +28,15 @@ def as_of_join(rows: DataFrame, series: DataFrame, key: str, at: str, series_at:
     known = series.withColumns({at: F.col(series_at), "is_asked": F.lit(False)})
     timeline = union_all([known, asked]).withColumn("day", bucket_start(at, DAY_MS))
 
-    # What held at the start of each day with a question comes from the last points of the days.
+    # Only days with a question are scanned. What held as they began comes from daily last points.
     latest = {name: F.max_by(name, series_at) for name in point}
     earlier_days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
+    openings = materialize(
         timeline.groupBy(key, "day")
         .agg(F.bool_or("is_asked").alias("wanted"), *(latest[name].alias(name) for name in point))
-        .select(key, "day", "wanted", *(latest[n].over(earlier_days).alias(n) for n in point))
-        .where(F.col("wanted") & F.col(series_at).isNotNull())
-        .select(key, "day", *point, F.col(series_at).alias(at), F.lit(False).alias("is_asked"))
+        .withColumn("opening", F.max_by(F.struct(*point), series_at).over(earlier_days))
+        .where("wanted")
+        .select(key, "day", "opening")
     )
 
     so_far = (
@@ -43,11 +44,12 @@ def as_of_join(rows: DataFrame, series: DataFrame, key: str, at: str, series_at:
         .orderBy(at, "is_asked")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    same_day = F.last(F.when(~F.col("is_asked"), F.struct(*point)), ignorenulls=True).over(so_far)
     answers = (
-        union_all([timeline, carried])
-        .select(key, at, "is_asked", *(latest[name].over(so_far).alias(name) for name in point))
+        timeline.join(openings, [key, "day"])
+        .withColumn("answer", F.coalesce(same_day, "opening"))
         .where("is_asked")
-        .drop("is_asked")
+        .select(key, at, "answer.*")
     )
     return skew_join(rows, answers, [key, at], "left")
 

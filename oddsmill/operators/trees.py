@@ -43,37 +43,43 @@ def find_roots(links: DataFrame) -> DataFrame:
             return paths.select("node", *ends)
 
 
-def anchored_links(links: DataFrame, anchors: DataFrame) -> DataFrame:
-    """The distinct links (``node``, ``parent``) from which some chain leads to one of `anchors`.
+def mark_anchored(links: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Add ``anchored`` to links (``node``, ``parent``): whether a chain from the parent ends well.
 
-    A node may have several parents. A chain waits at such a fork until one of its branches is
-    anchored or all but one have come to nothing, so the number of rows never grows.
+    A chain ends well at one of `anchors`, or with a link whose parent is null. A node may have
+    several links. A chain waits at such a fork until one of its branches is anchored or all but
+    one have come to nothing, so the number of rows never grows.
     """
-    is_anchor = anchors.toDF("parent").distinct().withColumn("anchored", F.lit(True))
-    chains = skew_join(links.distinct(), is_anchor, ["parent"], "left").selectExpr(
-        "node", "parent", "parent AS tip", "anchored IS NOT NULL AS anchored"
+    is_anchor = anchors.toDF("parent").distinct().withColumn("is_anchor", F.lit(True))
+    # `tip` is how far a chain has got, and is null once it has come to nothing.
+    chains = skew_join(links, is_anchor, ["parent"], "left").selectExpr(
+        *links.columns, "parent AS tip", "parent IS NULL OR is_anchor IS NOT NULL AS anchored"
     )
+    is_open = F.expr("NOT anchored AND tip IS NOT NULL")
     anchored_before = 0
     while True:
         chains, found = materialize_measured(
-            chains, all=F.count("*"), anchored=F.count_if("anchored")
+            chains, open=F.count_if(is_open), anchored=F.count_if("anchored")
         )
-        if found["anchored"] in (found["all"], anchored_before):
-            return chains.where("anchored").select("node", "parent")
+        if not found["open"] or found["anchored"] == anchored_before:
+            return chains.drop("tip")
         anchored_before = found["anchored"]
         # A chain that has come back to its own node cannot be what anchors that node.
-        branches = chains.where("anchored OR tip != node")
-        onward = branches.groupBy("node").agg(
-            F.expr("IF(min(tip) = max(tip) AND NOT bool_or(anchored), min(tip), node) AS further"),
-            F.bool_or("anchored").alias("anchored"),
+        onward = (
+            chains.where("anchored OR tip != node")
+            .groupBy("node")
+            .agg(
+                F.expr("IF(bool_or(anchored) OR min(tip) != max(tip), node, min(tip))"),
+                F.bool_or("anchored"),
+            )
+            .toDF("tip", "further", "arrives")
         )
-        onward = onward.withColumnRenamed("node", "tip")
-        waiting = chains.where("NOT anchored")
+        moving = chains.where(is_open)
         for _ in range(HOPS):
-            waiting = skew_join(waiting.drop("anchored"), onward, ["tip"], "inner").selectExpr(
-                "node", "parent", "further AS tip", "anchored"
+            moving = skew_join(moving, onward, ["tip"], "left").selectExpr(
+                *links.columns, "further AS tip", "coalesce(arrives, false) AS anchored"
             )
-        chains = chains.where("anchored").union(waiting)
+        chains = chains.where(~is_open).union(moving)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -13,17 +13,10 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions.text import blank_to_null, is_filled, starts_with_integer
 from oddsmill.functions.times import epoch_ms, instant
-from oddsmill.operators.constraints import (
-    any_missing,
-    claims,
-    first_claims,
-    first_reason,
-    losing_claims,
-    outside,
-)
-from oddsmill.operators.joins import skew_join, union_all
+from oddsmill.operators.constraints import any_missing, claims, first_reason, losing_claims, outside
+from oddsmill.operators.joins import matching, skew_join
 from oddsmill.operators.merge import insert_if_absent, last_per_key, patch_rows
-from oddsmill.operators.trees import anchored_links
+from oddsmill.operators.trees import mark_anchored
 from oddsmill.plans.runner import verdicts, with_lines
 from oddsmill.sources import shapes
 from oddsmill.sources.feeds import COMMENT_FEED, without_copies
@@ -41,6 +34,8 @@ from oddsmill.sources.warehouse import Change, Snapshot, append, replace
 
 QUARANTINE = quarantine_table(COMMENT_FEED)
 
+_WALLET_CLAIM = ("profile_wallet", "proxy_wallet", "address")
+
 
 def due_lines(lines: DataFrame, tables: Snapshot) -> DataFrame:
     """The records of stored events from their checkpoints on.
@@ -80,13 +75,13 @@ def checked_records(lines: DataFrame) -> DataFrame:
 
 def fed_wallets(records: DataFrame, tables: Snapshot) -> DataFrame:
     """The claims of sound records to wallets. A stored profile is not written, so claims none."""
-    authors = records.where("reason IS NULL").selectExpr("profile.*", "seq", "0 AS position")
+    authors = records.where("reason IS NULL").select("profile.*", "seq", "comment_id")
     unstored = skew_join(authors, tables.read(PROFILES).select("address"), ["address"], "left_anti")
-    return claims(unstored, PROFILES.name, "proxy_wallet", "address", "seq", "position")
+    return claims(unstored, *_WALLET_CLAIM, "seq", "0 AS position", "comment_id")
 
 
 def stored_wallets(tables: Snapshot) -> DataFrame:
-    return claims(tables.read(PROFILES), PROFILES.name, "proxy_wallet", "address")
+    return claims(tables.read(PROFILES), *_WALLET_CLAIM)
 
 
 def rejected_lines(records: DataFrame, lost_wallets: DataFrame, known_ids: DataFrame) -> DataFrame:
@@ -96,31 +91,27 @@ def rejected_lines(records: DataFrame, lost_wallets: DataFrame, known_ids: DataF
     accepted, leads to one of `known_ids` or to a comment without a parent.
     """
     too_late = lost_wallets.selectExpr("seq", "'wallet_taken' AS conflict")
-    judged = materialize(
-        records.join(too_late, "seq", "left").selectExpr(
-            "seq",
-            "comment_id AS node",
-            "parent_comment_id AS parent",
-            "coalesce(reason, conflict) AS reason",
-        )
+    judged = records.join(too_late, "seq", "left").withColumn(
+        "reason", F.coalesce("reason", "conflict")
     )
-    sound = judged.where("reason IS NULL")
-    replies = sound.where("parent IS NOT NULL")
-    anchors = known_ids.union(sound.where("parent IS NULL").select("node"))
-    anchored = anchored_links(replies.select("node", "parent"), anchors)
-    orphans = skew_join(replies, anchored, ["node", "parent"], "left_anti")
-    rejected = union_all(
-        [judged.where("reason IS NOT NULL"), orphans.withColumn("reason", F.lit("orphan"))]
+    # A rejected record neither needs a parent nor can be one.
+    links = judged.selectExpr(
+        "seq",
+        "comment_id",
+        "reason",
+        "IF(reason IS NULL, comment_id, NULL) AS node",
+        "IF(reason IS NULL, parent_comment_id, NULL) AS parent",
     )
+    rejected = mark_anchored(links, known_ids).where("reason IS NOT NULL OR NOT anchored")
     # Unwritable comments are common and harm nothing else, so they are not errors of the run.
-    return verdicts(rejected, "node", is_error=False)
+    return verdicts(rejected.fillna({"reason": "orphan"}), "comment_id", is_error=False)
 
 
 def merged_comments(stored: DataFrame, accepted: DataFrame, run_time: datetime) -> DataFrame:
     """The new row of each comment that has accepted records. A blank date is the run time."""
     dates = shapes.COMMENT.columns_of_type("TIMESTAMP")
     return patch_rows(
-        stored,
+        matching(stored, accepted, COMMENTS.key),
         accepted.withColumns({name: F.coalesce(name, instant(run_time)) for name in dates}),
         "comment_id",
         ["seq"],
@@ -133,17 +124,15 @@ def merged_comments(stored: DataFrame, accepted: DataFrame, run_time: datetime)
 
 
 class CommentBatch:
-    """Landed comment lines, judged against `tables`, and the change that they make to each table."""
+    """Due comment lines, judged against `tables`, and the change that they make to each table."""
 
     def __init__(self, tables: Snapshot, lines: DataFrame, run_time: datetime):
         self._tables = tables
         self._lines = lines
         self._run_time = run_time
-        self.due = materialize(checked_records(due_lines(lines, tables)).drop("payload"))
-        wallets = fed_wallets(self.due, tables)
-        lost = losing_claims(wallets, first_claims(wallets), stored_wallets(tables))
-        stored_ids = tables.read(COMMENTS).select("comment_id")
-        self.rejects = materialize(rejected_lines(self.due, lost, stored_ids))
+        self.due = materialize(checked_records(lines).drop("payload"))
+        lost = losing_claims(fed_wallets(self.due, tables), stored_wallets(tables))
+        self.rejects = rejected_lines(self.due, lost, tables.read(COMMENTS).select("comment_id"))
         self.accepted = self.due.join(self.rejects.select("seq"), "seq", "left_anti")
 
     def changes(self) -> list[Change]:

@@ -15,11 +15,11 @@ from oddsmill.plans.comment_rules import QUARANTINE, CommentBatch, due_lines
 from oddsmill.plans.runner import Counters, Stage, marking_new, open_tables, run_load
 from oddsmill.sources.feeds import COMMENT_FEED
 from oddsmill.sources.tables import CHECKPOINTS, COMMENTS, EVENTS, PROFILES, REACTIONS
-from oddsmill.sources.warehouse import Commit, Snapshot
+from oddsmill.sources.warehouse import Commit, Snapshot, Warehouse, replace
 
 
 def _apply(commit: Commit, lines: DataFrame, run_time: datetime) -> Counters:
-    batch = CommentBatch(commit.base, lines, run_time)
+    batch = CommentBatch(commit.base, due_lines(lines, commit.base), run_time)
     commit.write(batch.changes())
     return batch.counters()
 
@@ -31,7 +31,8 @@ def _open(
     spark: SparkSession, input_dir: str, output_dir: str | None
 ) -> tuple[Snapshot, CommentBatch]:
     tables = open_tables(spark, input_dir, output_dir)
-    return tables, CommentBatch(tables, COMMENT_FEED.read(spark, input_dir), DEFAULT_RUN_TIME)
+    due = due_lines(COMMENT_FEED.read(spark, input_dir), tables)
+    return tables, CommentBatch(tables, due, DEFAULT_RUN_TIME)
 
 
 def load_comments(
@@ -104,3 +105,20 @@ def advance_comment_checkpoints(
         .join(load.after.read(CHECKPOINTS), "event_id", "left")
         .fillna(0, ["resumed_at", "fetched"])
     )
+
+
+def retry_orphan_comments(
+    spark: SparkSession, output_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Load the quarantined replies whose parents a later load has brought, and return them.
+
+    Checkpoints have moved past these records, so no load would read them again. A reply that has
+    been stored from another record since is left alone.
+    """
+    tables = Warehouse(spark, output_dir).snapshot()
+    stored = tables.read(COMMENTS).selectExpr("comment_id AS entity_id")
+    orphans = tables.read(QUARANTINE).where("reason = 'orphan'").join(stored, "entity_id", "left_anti")
+    batch = CommentBatch(tables, orphans.select(*COMMENT_FEED.columns), run_time)
+    quarantine = replace(QUARANTINE, batch.quarantine().rows, cleared=batch.accepted)
+    after = tables.publish([batch.comments(), batch.profiles(), batch.reactions(), quarantine])
+    return after.written_after(tables.version, COMMENTS)

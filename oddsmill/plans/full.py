@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DEFAULT_RUN_TIME
+from oddsmill.ledger.recorder import latest_run
 from oddsmill.ledger.runs import run_summary
 from oddsmill.operators.joins import union_all
 from oddsmill.plans.comments import COMMENT_STAGE
 from oddsmill.plans.markets import MARKET_STAGE
 from oddsmill.plans.prices import PRICE_STAGE
-from oddsmill.plans.runner import run_load
+from oddsmill.plans.runner import Stage, run_load
 from oddsmill.plans.snapshots import SNAPSHOT_STAGE
 from oddsmill.sources import tables
 from oddsmill.sources.warehouse import Snapshot
@@ -34,6 +35,10 @@ LOADED_TABLES = (
 )
 
 
+def _stages(snapshots: bool) -> tuple[Stage, ...]:
+    return (*STAGES, SNAPSHOT_STAGE) if snapshots else STAGES
+
+
 def load_all(
     spark: SparkSession,
     input_dir: str,
@@ -46,8 +51,7 @@ def load_all(
     Events and outcomes that the first stage adds get their comments and prices in the same run.
     With `snapshots`, a price snapshot is taken at the end.
     """
-    stages = (*STAGES, SNAPSHOT_STAGE) if snapshots else STAGES
-    load = run_load(spark, "all", stages, input_dir, output_dir, run_time)
+    load = run_load(spark, "all", _stages(snapshots), input_dir, output_dir, run_time)
     return run_summary(spark, load.after.warehouse.root, load.run_id).select(
         "run_type",
         "status",
@@ -62,14 +66,18 @@ def load_all(
 
 
 def restart_full_load(
-    spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str, snapshots: bool = False
 ) -> DataFrame:
-    """Finish a full load that was stopped, given the same folders and run time.
+    """Finish the latest full load of an output folder, under the run time that it began with.
 
     Stages that the stopped attempt published are kept; whatever else it wrote was never visible.
     Returns each table's rows from before the first attempt and now.
     """
-    after = run_load(spark, "all", STAGES, input_dir, output_dir, run_time).after
+    stopped = latest_run(spark, output_dir, "all")
+    if stopped is None:
+        raise ValueError(f"no full load was ever started in {output_dir}")
+    stages = _stages(snapshots)
+    after = run_load(spark, "all", stages, input_dir, output_dir, stopped.run_time()).after
     before = after.warehouse.snapshot(after.marks[STAGES[0].name]["version"] - 1)
     return _row_counts(before, "rows_before").join(_row_counts(after, "rows_after"), "table_name")
 

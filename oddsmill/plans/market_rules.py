@@ -3,6 +3,9 @@
 A record describes one market together with its events, tags and outcome tokens, and is accepted
 or rejected as a whole. Markets follow the feed. Events and tags are frozen at first sight, links
 only accumulate, and a token belongs to the market that listed it last.
+
+Records are wide, so they are judged on a few columns. Each table then reads its own part of the
+payloads, and only of those that it takes values from.
 """
 
 from __future__ import annotations
@@ -10,15 +13,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.functions.text import json_list
 from oddsmill.functions.times import epoch_ms, instant
-from oddsmill.operators.constraints import claims, first_claims, first_reason, losing_claims
-from oddsmill.operators.joins import skew_join, union_all
+from oddsmill.operators.constraints import CLAIM, claim, claims, first_reason, losing_claims
+from oddsmill.operators.joins import matching, skew_join, union_all
 from oddsmill.operators.merge import insert_if_absent, new_ids, new_links, patch_rows, with_defaults
-from oddsmill.plans.runner import verdicts, with_lines
+from oddsmill.plans.runner import verdicts
 from oddsmill.sources import shapes
 from oddsmill.sources.feeds import MARKET_FEED, without_copies
 from oddsmill.sources.payloads import Shape, parse_lines
@@ -50,69 +53,87 @@ class Nested:
     def id_column(self) -> str:
         return self.table.key[0]
 
-    def appearances(self, records: DataFrame) -> DataFrame:
-        """One row per record and listed object."""
-        listed = F.posexplode(self.table.name).alias("position", "item")
-        return records.select("seq", "market_id", listed).select("*", "item.*").drop("item")
+    def mentions(self, records: DataFrame) -> DataFrame:
+        """One row per record and listed id."""
+        listed = F.posexplode(f"{self.id_column}s").alias("position", self.id_column)
+        return records.select("seq", "market_id", listed)
+
+    def with_objects(self, lines: DataFrame) -> DataFrame:
+        """Lines with the typed list."""
+        return parse_lines(lines, Shape([], lists={self.table.name: self.shape}))
 
 
 NESTED_EVENTS = Nested(EVENTS, EVENT_LINKS, shapes.EVENT)
 NESTED_TAGS = Nested(TAGS, TAG_LINKS, shapes.TAG)
 NESTED = (NESTED_EVENTS, NESTED_TAGS)
 
+_SLUGS = {"market_slug": MARKETS, "event_slug": EVENTS, "tag_slug": TAGS}
+_LINE = ("seq", "fetch_error", "payload")
+
 
 def checked_records(lines: DataFrame) -> DataFrame:
-    """Typed records and failed requests, with the ``reason`` to reject a line on its own merits."""
-    parsed = parse_lines(without_copies(lines), shapes.MARKET).where("line_kind != 'empty_page'")
-    records = parsed.withColumns(
+    """Records and failed requests, with the ``reason`` to reject a line on its own merits.
+
+    Beside the line itself, each row has the ids, slugs, tokens and outcome texts that it names.
+    """
+    parsed = parse_lines(without_copies(lines), shapes.MARKET.for_checking())
+    records = parsed.where("line_kind != 'empty_page'").withColumns(
         {
-            "clob_token_ids": F.coalesce(json_list(F.col("clob_token_ids")), F.array()),
+            "event_ids": F.col("events.event_id"),
+            "tag_ids": F.col("tags.tag_id"),
+            "token_ids": json_list(F.col("clob_token_ids")),
             "outcome_texts": json_list(F.col("outcomes")),
         }
     )
-    return records.withColumn(
-        "reason",
-        first_reason(
-            failed_request=F.col("line_kind") == "failed_request",
-            unreadable=F.col("line_kind") == "unreadable",
-            missing_id=F.col("market_id").isNull()
-            | F.exists("events.event_id", F.isnull)
-            | F.exists("tags.tag_id", F.isnull),
-            bad_date=F.col("bad_date")
-            | F.array_contains("events.bad_date", True)
-            | F.array_contains("tags.bad_date", True),
-            bad_outcomes=(F.size("clob_token_ids") > 0) & F.col("outcome_texts").isNull(),
-        ),
+    reason = first_reason(
+        failed_request=F.col("line_kind") == "failed_request",
+        unreadable=F.col("line_kind") == "unreadable",
+        missing_id=F.col("market_id").isNull()
+        | F.exists("event_ids", F.isnull)
+        | F.exists("tag_ids", F.isnull),
+        bad_date=F.col("bad_date")
+        | F.array_contains("events.bad_date", True)
+        | F.array_contains("tags.bad_date", True),
+        bad_outcomes=(F.size("token_ids") > 0) & F.col("outcome_texts").isNull(),
     )
+    named = ["market_id", "event_ids", "tag_ids", "token_ids", "outcome_texts"]
+    return records.select(*lines.columns, *named, _slug_claims().alias("slugs"), reason.alias("reason"))
+
+
+def _slug_claims() -> Column:
+    lists = F.array(
+        F.array(claim("market_slug", F.col("slug"), F.col("market_id"))),
+        F.transform("events", lambda event: claim("event_slug", event["slug"], event["event_id"])),
+        F.transform("tags", lambda tag: claim("tag_slug", tag["slug"], tag["tag_id"])),
+    )
+    return F.flatten(F.array_compact(lists))
 
 
 def fed_slugs(records: DataFrame, tables: Snapshot) -> DataFrame:
     """The claims of sound records to slugs. Stored events and tags are not written, so claim none."""
-    sound = records.where("reason IS NULL")
-    own = sound.withColumn("position", F.lit(0))
-    found = [claims(own, MARKETS.name, "slug", "market_id", "seq", "position")]
-    for kind in NESTED:
-        stored = tables.read(kind.table).select(kind.id_column)
-        unstored = skew_join(kind.appearances(sound), stored, [kind.id_column], "left_anti")
-        found.append(claims(unstored, kind.table.name, "slug", kind.id_column, "seq", "position"))
-    return union_all(found)
+    listed = F.posexplode("slugs").alias("position", "claim")
+    fed = records.where("reason IS NULL").select("seq", "market_id", listed)
+    fed = fed.select("claim.*", "seq", "position", "market_id").dropna(subset=list(CLAIM))
+    frozen = union_all(
+        tables.read(table).selectExpr(f"'{key_name}' AS key_name", f"{table.key[0]} AS owner")
+        for key_name, table in _SLUGS.items()
+        if table is not MARKETS
+    )
+    return skew_join(fed, frozen, frozen.columns, "left_anti")
 
 
 def stored_slugs(tables: Snapshot) -> DataFrame:
     return union_all(
-        claims(tables.read(table), table.name, "slug", table.key[0])
-        for table in (MARKETS, EVENTS, TAGS)
+        claims(tables.read(table), key_name, "slug", table.key[0])
+        for key_name, table in _SLUGS.items()
     )
 
 
 def rejected_lines(records: DataFrame, lost_slugs: DataFrame) -> DataFrame:
     """The verdicts on all lines that are unsound or whose claim to a slug has lost."""
-    judged = records.select("seq", "market_id", "reason")
-    too_late = judged.join(lost_slugs.select("seq"), "seq", "left_semi")
-    rejected = judged.where("reason IS NOT NULL").union(
-        too_late.withColumn("reason", F.lit("slug_taken"))
-    )
-    return verdicts(rejected, "market_id", is_error=True)
+    unsound = records.where("reason IS NOT NULL").select("seq", "market_id", "reason")
+    too_late = lost_slugs.select("seq", "market_id", F.lit("slug_taken")).distinct()
+    return materialize(verdicts(unsound.union(too_late), "market_id", is_error=True))
 
 
 def merged_markets(stored: DataFrame, accepted: DataFrame, run_time: datetime) -> DataFrame:
@@ -121,9 +142,16 @@ def merged_markets(stored: DataFrame, accepted: DataFrame, run_time: datetime) -
     An absent key keeps the earlier value and an explicit null clears it, except that dates and
     tokens always follow the last record.
     """
+    own_values = Shape(shapes.MARKET.fields, tells_null_from_absent=True)
+    updates = parse_lines(accepted.select(*_LINE), own_values).withColumns(
+        {
+            "clob_token_ids": F.coalesce(json_list(F.col("clob_token_ids")), F.array()),
+            "scraped_at": instant(run_time),
+        }
+    )
     return patch_rows(
-        stored,
-        accepted.withColumn("scraped_at", instant(run_time)),
+        matching(stored, accepted, MARKETS.key),
+        updates,
         "market_id",
         ["seq"],
         always=[*shapes.MARKET.columns_of_type("TIMESTAMP"), "clob_token_ids", "scraped_at"],
@@ -144,13 +172,11 @@ class MarketBatch:
 
     def __init__(self, tables: Snapshot, lines: DataFrame, run_time: datetime):
         self._tables = tables
-        self._lines = lines
         self._run_time = run_time
-        records = materialize(checked_records(lines).drop("payload"))
-        slugs = fed_slugs(records, tables)
-        lost = losing_claims(slugs, first_claims(slugs), stored_slugs(tables))
-        self.rejects = materialize(rejected_lines(records, lost))
-        self.accepted = records.join(self.rejects.select("seq"), "seq", "left_anti")
+        self._records = materialize(checked_records(lines))
+        lost = losing_claims(fed_slugs(self._records, tables), stored_slugs(tables))
+        self.rejects = rejected_lines(self._records, lost)
+        self.accepted = self._records.join(self.rejects.select("seq"), "seq", "left_anti")
 
     def changes(self) -> list[Change]:
         return [
@@ -167,8 +193,11 @@ class MarketBatch:
 
     def first_sights(self, kind: Nested) -> Change:
         """The events or tags that are not stored, each as it first appears."""
-        stored, seen = self._tables.read(kind.table), kind.appearances(self.accepted)
-        new = insert_if_absent(stored, seen, kind.table.key, ["seq", "position"])
+        stored, seen = self._tables.read(kind.table), kind.mentions(self.accepted)
+        firsts = insert_if_absent(stored, seen, kind.table.key, ["seq", "position"])
+        lines = self._records.select(*_LINE).join(firsts.select("seq", "position"), "seq")
+        # A generator keeps the list from being built again for each of the object's columns.
+        new = kind.with_objects(lines).selectExpr(f"inline(slice({kind.table.name}, position + 1, 1))")
         stamps = dict.fromkeys(("scraped_at", "created_in_db"), instant(self._run_time))
         return append(kind.table, with_defaults(new, _false_flags(kind.shape)).withColumns(stamps))
 
@@ -178,10 +207,11 @@ class MarketBatch:
         A stored event keeps its slug, because a slug that it brings was never checked.
         """
         stored = self._tables.read(EVENTS)
-        seen = NESTED_EVENTS.appearances(self.accepted)
+        records = NESTED_EVENTS.with_objects(self.accepted.select(*_LINE))
+        seen = records.select("seq", F.posexplode("events").alias("position", "event"))
         patched = patch_rows(
-            stored,
-            seen.withColumn("scraped_at", instant(self._run_time)),
+            matching(stored, NESTED_EVENTS.mentions(self.accepted), EVENTS.key),
+            seen.select("seq", "position", "event.*", instant(self._run_time).alias("scraped_at")),
             "event_id",
             ["seq", "position"],
             defaults=_defaults(shapes.EVENT, self._run_time),
@@ -191,7 +221,7 @@ class MarketBatch:
         return replace(EVENTS, patched.join(frozen, "event_id", "left").withColumn("slug", slug))
 
     def links(self, kind: Nested) -> Change:
-        fed = kind.appearances(self.accepted).select(*kind.links.key)
+        fed = kind.mentions(self.accepted).select(*kind.links.key)
         return append(kind.links, new_links(self._tables.read(kind.links), fed))
 
     def outcomes(self) -> Change:
@@ -212,7 +242,7 @@ class MarketBatch:
         return replace(OUTCOMES, union_all([moved, new]))
 
     def quarantine(self) -> Change:
-        return replace(QUARANTINE, with_lines(self.rejects, self._lines, MARKET_FEED))
+        return replace(QUARANTINE, self._records.drop("reason").join(self.rejects, "seq"))
 
     def counters(self) -> dict[str, int]:
         outcomes = F.coalesce(F.sum(F.array_size("outcome_texts")), F.lit(0))
@@ -223,7 +253,7 @@ class MarketBatch:
 
     def _listed_tokens(self) -> DataFrame:
         """Each listed token with the market of its last listing and the text of its first."""
-        token = F.posexplode("clob_token_ids").alias("position", "token_id")
+        token = F.posexplode("token_ids").alias("position", "token_id")
         listings = self.accepted.select("seq", "market_id", "outcome_texts", token)
         text = F.coalesce(F.get("outcome_texts", "position"), F.lit(""))
         return (

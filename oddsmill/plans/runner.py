@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import epoch_ms
-from oddsmill.ledger.recorder import Run, recorded_run
+from oddsmill.ledger.recorder import Run, latest_run, recorded_run
 from oddsmill.operators.joins import skew_join
 from oddsmill.sources.feeds import Feed, without_copies
 from oddsmill.sources.scratch import output_folder, temporary_tables
@@ -75,27 +75,31 @@ def run_load(
 ) -> Load:
     """Run stages in order as one recorded run; each reads what the one before it published.
 
-    Rejected records never fail a run. An exception does, and is raised again. To restart, call
-    this again with the same arguments: stages that were published are not repeated.
+    Rejected records never fail a run. An exception does, and is raised again. After a run that did
+    not complete, the stages that it published from the same input and run time are not repeated.
     """
     before = tables = open_tables(spark, input_dir, output_dir)
-    with recorded_run(spark, tables.warehouse.root, run_type) as run:
+    previous = latest_run(spark, tables.warehouse.root, run_type)
+    is_restart = previous is not None and previous.status() != "completed"
+    with recorded_run(spark, tables.warehouse.root, run_type, run_time) as run:
         for stage in stages:
-            tables = _publish_once(tables, stage, input_dir, run_time)
+            request = {
+                "variant": stage.variant,
+                "run_time_ms": epoch_ms(run_time),
+                "feed": stage.feed and stage.feed.locate(spark, input_dir).fingerprint(),
+            }
+            if is_restart and tables.marks.get(stage.name, {}).get("request") == request:
+                logger.info("stage %s was published before the restart", stage.name)
+            else:
+                tables = _publish(tables, stage, request, input_dir, run_time)
             _report(run, tables, stage)
     return Load(run.run_id, before, tables)
 
 
-def _publish_once(tables: Snapshot, stage: Stage, input_dir: str, run_time: datetime) -> Snapshot:
+def _publish(
+    tables: Snapshot, stage: Stage, request: dict, input_dir: str, run_time: datetime
+) -> Snapshot:
     spark = tables.warehouse.spark
-    request = {
-        "variant": stage.variant,
-        "run_time_ms": epoch_ms(run_time),
-        "feed": stage.feed.locate(spark, input_dir).fingerprint() if stage.feed else None,
-    }
-    if tables.marks.get(stage.name, {}).get("request") == request:
-        logger.info("stage %s has already loaded this input for this run time", stage.name)
-        return tables
     commit = Commit(tables)
     lines = stage.feed.read(spark, input_dir) if stage.feed else None
     with temporary_tables(spark):

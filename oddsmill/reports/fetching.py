@@ -5,12 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmill.functions.text import leading_integer, starts_with_integer
 from oddsmill.operators.joins import skew_join
 from oddsmill.operators.ordered import Running, row_count, running
 from oddsmill.plans.wallet_rules import known_wallets
 from oddsmill.sources.stored import Stored
 
 
+def comment_work_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the events to fetch comments for, with the number and the offset to ask the site for.
+
+    ``expected`` is how many comments the site's own count says lie beyond the checkpoint.
+    """
+    events = Stored(spark, data_dir).events.where(starts_with_integer(F.col("event_id")))
+    resume_at = F.coalesce("last_offset", F.lit(0))
+    beyond = F.col("comment_count") - resume_at
+    return events.select(
+        "event_id",
+        leading_integer(F.col("event_id")).alias("event_number"),
+        resume_at.alias("resume_at"),
+        F.when(beyond < 0, 0).otherwise(beyond).alias("expected"),
+        "last_scraped_at",
+    )
+
+
 def price_work_queue(spark: SparkSession, data_dir: str, slice_size: int = 1000) -> DataFrame:
     """Order all outcomes for price fetching, freshest market first, and cut the order into slices.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from oddsmill.operators.joins import skew_join
@@ -17,7 +17,6 @@ DECIMALS = 6
 _POSITION = ["proxy_wallet", "asset"]
 # 'BUY' sorts before 'SELL', so that a sale can use shares bought in the same instant.
 _TRADE_ORDER = ["ts", "side", "transaction_hash"]
-_IN_CHUNK = Window.partitionBy(*_POSITION, CHUNK).orderBy(*_TRADE_ORDER)
 
 
 def wallet_profit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +104,12 @@ def cost_basis(trades: DataFrame, whole_group_rows: int = WHOLE_GROUP_ROWS) -> D
     )
 
 
+def _in_chunk() -> WindowSpec:
+    return Window.partitionBy(*_POSITION, CHUNK).orderBy(*_TRADE_ORDER)
+
+
 def _with_running_net(rows: DataFrame) -> DataFrame:
-    so_far = _IN_CHUNK.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = _in_chunk().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.withColumns(
         {
             "net": F.sum(direction() * F.col("shares")).over(so_far),
@@ -133,11 +136,11 @@ def _chunk_effects(rows: DataFrame) -> DataFrame:
     is_buy, shares = F.col("side") == "BUY", F.col("shares")
     held_before = F.col("held_before")
     sold = F.when(~is_buy, F.least(shares, held_before))
-    later = _IN_CHUNK.orderBy(F.desc("turn")).rowsBetween(Window.unboundedPreceding, -1)
+    later = _in_chunk().orderBy(F.desc("turn")).rowsBetween(Window.unboundedPreceding, -1)
     return (
         _with_running_net(rows)
         .withColumn("held", F.col("net") + F.greatest("opening", -F.col("lowest_net")))
-        .withColumn("held_before", F.coalesce(F.lag("held").over(_IN_CHUNK), "opening"))
+        .withColumn("held_before", F.coalesce(F.lag("held").over(_in_chunk()), "opening"))
         .withColumn("kept", F.when(is_buy, held_before / (held_before + shares)).otherwise(1.0))
         .withColumn("added", F.when(is_buy, trade_value() / (held_before + shares)).otherwise(0.0))
         .withColumn("kept_later", F.coalesce(F.product("kept").over(later), F.lit(1.0)))

@@ -71,6 +71,14 @@ class Shape:
     def columns_of_type(self, sql_type: str) -> list[str]:
         return [entry.column for entry in self.fields if entry.sql_type == sql_type]
 
+    def for_checking(self) -> Shape:
+        """The part of the shape that decides whether a record is sound."""
+        return Shape(
+            [entry for entry in self.fields if entry.checked],
+            {key: shape.for_checking() for key, shape in self.objects.items()},
+            {key: shape.for_checking() for key, shape in self.lists.items()},
+        )
+
     @property
     def json_type(self) -> str:
         members = {entry.key: entry.json_type for entry in self.fields}

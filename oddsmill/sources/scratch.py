@@ -17,6 +17,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from oddsmill.sources.files import OwnFolder
 
+# Dictionaries take longer to build than they save on a table that is read a few times.
+_QUICK_PARQUET = {"parquet.enable.dictionary": "false"}
+
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
@@ -49,9 +52,9 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
+def save(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write rows to a path that must not exist yet, and return them as read back."""
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -59,7 +62,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, now, and return a DataFrame that reads the result."""
     spark = rows.sparkSession
     parent = _temporary_folder.get() or scratch_root(spark)
-    return save(rows, OwnFolder(spark, parent, "table").path)
+    return save(rows, OwnFolder(spark, parent, "table").path, **_QUICK_PARQUET)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

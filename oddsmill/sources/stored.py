@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmill.operators.joins import union_all
 from oddsmill.sources import shapes, tables
 from oddsmill.sources.tables import STORED_TABLES, WAREHOUSE_TABLES, StoredTable, Table
 from oddsmill.sources.warehouse import Snapshot, Warehouse
@@ -114,3 +115,21 @@ def export_tables(spark: SparkSession, data_dir: str, output_dir: str) -> DataFr
     for table in STORED_TABLES:
         stored.table(table).write.parquet(table.path(output_dir))
     return sql_table_counts(spark, output_dir)
+
+
+def compact_tables(spark: SparkSession, data_dir: str, min_folders: int = 16) -> DataFrame:
+    """Rewrite the warehouse tables to which loads have added at least `min_folders` folders.
+
+    Reads get quicker and stay the same. With 0, the warehouse no longer needs the stored tables
+    that it started from. Earlier versions stay readable, as nothing is deleted. Returns the rows of
+    each table.
+    """
+    before = Stored(spark, data_dir).snapshot
+    if not before.version:
+        raise ValueError(f"nothing has been loaded into {data_dir}")
+    parts = before.manifest.parts
+    after = before.compact(t for t in WAREHOUSE_TABLES if len(parts.get(t.name, ())) >= min_folders)
+    return union_all(
+        after.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
+        for table in WAREHOUSE_TABLES
+    )

@@ -26,8 +26,11 @@ from oddsmill.sources.feeds import schema_of
 from oddsmill.sources.files import Location
 from oddsmill.sources.tables import STORED_TABLES, Table
 
-# Every written row says which version wrote it, and whether it only marks its key as emptied.
-_BOOKKEEPING = {"_version": "BIGINT", "_cleared": "BOOLEAN"}
+# Every written row says which version wrote it, whether it supersedes the earlier rows of its key,
+# and whether it does nothing else and so is no row of the table.
+_BOOKKEEPING = {"_version": "BIGINT", "_supersedes": "BOOLEAN", "_cleared": "BOOLEAN"}
+# Up to this many superseding keys are broadcast, so that reading a table does not shuffle it.
+_BROADCAST_KEYS = 200_000
 
 
 class ConcurrentLoadError(RuntimeError):
@@ -40,17 +43,23 @@ class Change:
 
     table: Table
     rows: DataFrame
-    replaces: bool
+    supersedes: str
     cleared: DataFrame | None = None
 
 
 def append(table: Table, rows: DataFrame) -> Change:
-    return Change(table, rows, replaces=False)
+    return Change(table, rows, supersedes="false")
 
 
-def replace(table: Table, rows: DataFrame, cleared: DataFrame | None = None) -> Change:
-    """Put `rows` in place of all rows with their keys; keys in `cleared` lose theirs as well."""
-    return Change(table, rows, replaces=True, cleared=cleared)
+def replace(
+    table: Table, rows: DataFrame, cleared: DataFrame | None = None, only_where: str = "true"
+) -> Change:
+    """Put `rows` in place of all rows with their keys; keys in `cleared` lose theirs as well.
+
+    Where most keys are known to be new, the SQL condition `only_where` can pick the rows that have
+    something to replace. The others are appended, which costs readers nothing.
+    """
+    return Change(table, rows, only_where, cleared)
 
 
 class Part(NamedTuple):
@@ -58,7 +67,7 @@ class Part(NamedTuple):
 
     folder: str
     version: int
-    replaces: bool
+    superseding_rows: int
 
 
 @dataclass
@@ -150,10 +159,12 @@ class Snapshot:
                 rows = rows.union(self._part_rows(table, parts))
         else:
             rows = self._part_rows(table, parts).where(F.col("_version") > after)
-        replacing = [part for part in parts if part.replaces]
+        replacing = [part for part in parts if part.superseding_rows]
         if not replacing:
             return rows
-        newer = self._part_rows(table, replacing).select(*table.key, "_version")
+        newer = self._part_rows(table, replacing).where("_supersedes").select(*table.key, "_version")
+        if sum(part.superseding_rows for part in replacing) <= _BROADCAST_KEYS:
+            newer = F.broadcast(newer)
         same_key = " AND ".join(f"kept.{name} = newer.{name}" for name in table.key)
         superseded = F.expr(f"{same_key} AND kept._version < newer._version")
         kept = rows.where("NOT _cleared").alias("kept")
@@ -161,7 +172,9 @@ class Snapshot:
 
     def _seed_rows(self, table: Table) -> DataFrame:
         stored = table.unpack(table.seed.read(self.warehouse.spark, self.manifest.seed_dir))
-        return stored.selectExpr(*table.columns, "0L AS _version", "false AS _cleared")
+        return stored.selectExpr(
+            *table.columns, "0L AS _version", "false AS _supersedes", "false AS _cleared"
+        )
 
     def _part_rows(self, table: Table, parts: list[Part]) -> DataFrame:
         spark = self.warehouse.spark
@@ -191,8 +204,8 @@ class Commit:
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
         """Make `rows`, which carry their bookkeeping columns, all that there is of a table."""
-        part = self._write_part(table, rows.sortWithinPartitions(*table.key), replaces=False)
-        self._manifest.parts[table.name] = [part]
+        folder = self._write_folder(table, rows.sortWithinPartitions(*table.key))
+        self._manifest.parts[table.name] = [Part(folder, self.version, superseding_rows=0)]
         self._manifest.compacted = sorted({*self._manifest.compacted, table.name})
 
     def publish(self) -> Snapshot:
@@ -207,24 +220,30 @@ class Commit:
     def _write_change(self, change: Change) -> int:
         table = change.table
         typed = (f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in table.columns.items())
-        rows = change.rows.selectExpr(*typed, "false AS _cleared")
+        rows = change.rows.selectExpr(
+            *typed, f"{change.supersedes} AS _supersedes", "false AS _cleared"
+        )
         if change.cleared is not None:
-            emptied = change.cleared.selectExpr(*table.key, "true AS _cleared").dropna().distinct()
+            keys = change.cleared.select(*table.key).dropna().distinct()
+            emptied = keys.selectExpr("*", "true AS _supersedes", "true AS _cleared")
             rows = rows.unionByName(emptied, allowMissingColumns=True)
         observation = Observation()
         rows = rows.selectExpr("*", f"{self.version}L AS _version").observe(
-            observation, F.count("*").alias("all"), F.count_if("_cleared").alias("cleared")
+            observation,
+            F.expr("count_if(NOT _cleared) AS kept"),
+            F.expr("count_if(_supersedes) AS superseding"),
         )
-        part = self._write_part(table, rows, change.replaces)
+        folder = self._write_folder(table, rows)
         counts = observation.get
-        if counts["all"]:
+        if any(counts.values()):
+            part = Part(folder, self.version, counts["superseding"])
             self._manifest.parts.setdefault(table.name, []).append(part)
-        return counts["all"] - counts["cleared"]
+        return counts["kept"]
 
-    def _write_part(self, table: Table, rows: DataFrame, replaces: bool) -> Part:
+    def _write_folder(self, table: Table, rows: DataFrame) -> str:
         folder = f"tables/{table.name}/{self.version:08d}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.base.warehouse.root}/{folder}")
-        return Part(folder, self.version, replaces)
+        return folder
 
 
 def _version_file(version: int) -> str:

@@ -9,30 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddsmill.functions.times import DEFAULT_RUN_TIME
 from oddsmill.operators.constraints import UNIQUE_VALUE, losing_claims
-from oddsmill.operators.trees import anchored_links
+from oddsmill.operators.joins import matching
+from oddsmill.operators.trees import mark_anchored
 from oddsmill.plans import comment_rules as rules
-from oddsmill.plans.runner import with_lines
 from oddsmill.sources.feeds import COMMENT_FEED
 from oddsmill.sources.scratch import materialize
 from oddsmill.sources.tables import COMMENTS
-from oddsmill.sources.warehouse import Change, append, replace
-from oddsmill.streaming.ownership import FirstClaims
-from oddsmill.streaming.runner import (
-    FILES_PER_BATCH,
-    Tables,
-    history_table,
-    matching,
-    run_stream,
-    unseen,
-)
+from oddsmill.sources.warehouse import Change, append
+from oddsmill.streaming.rejudging import FirstClaims, rebuilt, requarantined
+from oddsmill.streaming.runner import FILES_PER_BATCH, Tables, history_table, run_stream, unseen
 
 
 def _in_doubt(earlier: DataFrame, wallets: DataFrame, tables: Tables) -> DataFrame:
     """The ids of comments whose author claimed one of `wallets`, and of all replies below them."""
     disputed = matching(rules.fed_wallets(earlier, tables.start), wallets, UNIQUE_VALUE)
-    ids = materialize(matching(earlier, disputed, ["seq"]).select("comment_id"))
+    ids = materialize(disputed.select("comment_id"))
     links = earlier.selectExpr("comment_id AS node", "parent_comment_id AS parent").dropna()
-    return ids.union(anchored_links(links, ids).select("node"))
+    return ids.union(mark_anchored(links, ids).where("anchored").select("node"))
 
 
 def _merge(lines: DataFrame, tables: Tables, run_time: datetime) -> list[Change]:
@@ -54,14 +47,13 @@ def _merge(lines: DataFrame, tables: Tables, run_time: datetime) -> list[Change]
     records = materialize(new.unionByName(matching(earlier, affected, ["comment_id"])))
 
     claimed = rules.fed_wallets(records, tables.start)
-    lost = losing_claims(claimed, wallets.all(), rules.stored_wallets(tables.start))
-    rejects = materialize(rules.rejected_lines(records, lost, settled))
+    lost = losing_claims(claimed, rules.stored_wallets(tables.start), wallets.rivals())
+    rejects = rules.rejected_lines(records, lost, settled)
     accepted = records.join(rejects.select("seq"), "seq", "left_anti")
     comments = rules.merged_comments(tables.start.read(COMMENTS), accepted, run_time)
-    released = matching(quarantined, accepted, ["seq"])
     return [
-        replace(COMMENTS, comments, cleared=rejects.selectExpr("entity_id AS comment_id")),
-        replace(rules.QUARANTINE, with_lines(rejects, records, COMMENT_FEED), cleared=released),
+        rebuilt(COMMENTS, comments, rejects, tables),
+        requarantined(COMMENT_FEED, records, rejects, tables),
         append(history, new),
         wallets.change(),
     ]

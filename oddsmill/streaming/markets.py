@@ -9,21 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddsmill.functions.times import DEFAULT_RUN_TIME
 from oddsmill.operators.constraints import UNIQUE_VALUE, losing_claims
+from oddsmill.operators.joins import matching
 from oddsmill.plans import market_rules as rules
-from oddsmill.plans.runner import with_lines
 from oddsmill.sources.feeds import MARKET_FEED
 from oddsmill.sources.scratch import materialize
 from oddsmill.sources.tables import MARKETS
-from oddsmill.sources.warehouse import Change, append, replace
-from oddsmill.streaming.ownership import FirstClaims
-from oddsmill.streaming.runner import (
-    FILES_PER_BATCH,
-    Tables,
-    history_table,
-    matching,
-    run_stream,
-    unseen,
-)
+from oddsmill.sources.warehouse import Change, append
+from oddsmill.streaming.rejudging import FirstClaims, rebuilt, requarantined
+from oddsmill.streaming.runner import FILES_PER_BATCH, Tables, history_table, run_stream, unseen
 
 
 def _merge(lines: DataFrame, tables: Tables, run_time: datetime) -> list[Change]:
@@ -36,19 +29,18 @@ def _merge(lines: DataFrame, tables: Tables, run_time: datetime) -> list[Change]
     affected = arrived.select("market_id")
     if slugs.changed_hands is not None:
         disputed = matching(rules.fed_slugs(earlier, tables.start), slugs.changed_hands, UNIQUE_VALUE)
-        affected = affected.union(matching(earlier, disputed, ["seq"]).select("market_id"))
+        affected = affected.union(disputed.select("market_id"))
     new = unseen(arrived, earlier)
     records = materialize(new.unionByName(matching(earlier, affected, ["market_id"])))
 
     claimed = rules.fed_slugs(records, tables.start)
-    lost = losing_claims(claimed, slugs.all(), rules.stored_slugs(tables.start))
-    rejects = materialize(rules.rejected_lines(records, lost))
+    lost = losing_claims(claimed, rules.stored_slugs(tables.start), slugs.rivals())
+    rejects = rules.rejected_lines(records, lost)
     accepted = records.join(rejects.select("seq"), "seq", "left_anti")
     markets = rules.merged_markets(tables.start.read(MARKETS), accepted, run_time)
-    released = matching(tables.now.read(rules.QUARANTINE), accepted, ["seq"])
     return [
-        replace(MARKETS, markets, cleared=rejects.selectExpr("entity_id AS market_id")),
-        replace(rules.QUARANTINE, with_lines(rejects, records, MARKET_FEED), cleared=released),
+        rebuilt(MARKETS, markets, rejects, tables),
+        requarantined(MARKET_FEED, records, rejects, tables),
         append(history, new),
         slugs.change(),
     ]

@@ -1,0 +1,65 @@
+"""Streams in which a late line can overturn the verdict on an earlier one.
+
+A unique value, such as a slug, belongs to the record with the lowest ``seq`` that claims it. When
+a lower one lands later, the value changes hands. Such a stream therefore keeps its records,
+and for each batch judges again and rebuilds just the entities that the batch can affect.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oddsmill.operators.constraints import CLAIM, UNIQUE_VALUE
+from oddsmill.operators.joins import matching
+from oddsmill.plans.runner import with_lines
+from oddsmill.sources.feeds import Feed
+from oddsmill.sources.scratch import materialize_measured
+from oddsmill.sources.tables import Table, columns, quarantine_table
+from oddsmill.sources.warehouse import Change, Snapshot, replace
+from oddsmill.streaming.runner import Tables
+
+
+class FirstClaims:
+    """The first claims so far, in the table `name`, updated with the claims of one batch."""
+
+    def __init__(self, name: str, tables: Snapshot, fed: DataFrame):
+        layout = dict.fromkeys(CLAIM, "STRING") | columns("BIGINT", "seq position")
+        self._table = Table(name, layout, UNIQUE_VALUE)
+        self._earlier = tables.read(self._table)
+        rivals = matching(self._earlier, fed, UNIQUE_VALUE).withColumn("was_first", F.lit(True))
+        firsts = (
+            fed.select(*layout, F.lit(False).alias("was_first"))
+            .union(rivals)
+            .groupBy(*UNIQUE_VALUE)
+            .agg(
+                F.expr("min(struct(seq, position, owner)) AS first"),
+                F.expr("max(IF(was_first, owner, NULL)) AS former_owner"),
+            )
+            .select(*UNIQUE_VALUE, "first.*", "former_owner")
+        )
+        moved = F.col("owner") != F.col("former_owner")
+        self._touched, found = materialize_measured(firsts, moved=F.count_if(moved))
+        self.changed_hands = self._touched.where(moved) if found["moved"] else None
+
+    def rivals(self) -> DataFrame:
+        """Claims among which each value's first one is."""
+        return self._earlier.union(self._touched.select(*self._earlier.columns))
+
+    def change(self) -> Change:
+        return replace(self._table, self._touched)
+
+
+def rebuilt(table: Table, merged: DataFrame, rejects: DataFrame, tables: Tables) -> Change:
+    """Put `merged` rows in place. An entity left with only rejects is again as it was at the start."""
+    rejected = rejects.select("entity_id").toDF(*table.key)
+    unsupported = rejected.join(merged.select(*table.key), list(table.key), "left_anti")
+    restored = matching(tables.start.read(table), unsupported, table.key)
+    return replace(table, merged.unionByName(restored), cleared=unsupported)
+
+
+def requarantined(feed: Feed, records: DataFrame, rejects: DataFrame, tables: Tables) -> Change:
+    """Quarantine the `rejects` among `records`, and release the others."""
+    quarantine = quarantine_table(feed)
+    judged_again = matching(tables.now.read(quarantine), records, ["seq"])
+    return replace(quarantine, with_lines(rejects, records, feed), cleared=judged_again)

@@ -10,10 +10,8 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from oddsmill.operators.joins import skew_join
-from oddsmill.operators.merge import first_per_key
+from oddsmill.operators.joins import matching
 from oddsmill.sources.scratch import temporary_tables
 from oddsmill.sources.tables import Table
 from oddsmill.sources.warehouse import Change, Commit, Snapshot, Warehouse
@@ -72,25 +70,6 @@ def history_table(name: str, records: DataFrame) -> Table:
     return Table(name, dict(records.dtypes), ("seq",))
 
 
-def matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a large table that have a key of `wanted`.
-
-    While a batch's keys are few enough for Spark to broadcast, the table is only scanned.
-    """
-    return skew_join(rows, wanted.select(*key).distinct(), key, "left_semi")
-
-
 def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """The rows whose ``seq`` no earlier batch has brought."""
     return rows.join(matching(seen.select("seq"), rows, ["seq"]), "seq", "left_anti")
-
-
-def new_firsts(
-    rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str] = ("seq",)
-) -> DataFrame:
-    """Each key's first row, unless `stored` has one from an earlier line or from no line at all."""
-    firsts = first_per_key(rows, key, order).alias("fed")
-    rivals = matching(stored.select(*key, "seq"), rows, key).alias("rival")
-    same_key = " AND ".join(f"fed.{name} = rival.{name}" for name in key)
-    is_beaten = F.expr(f"{same_key} AND (rival.seq IS NULL OR rival.seq <= fed.seq)")
-    return firsts.join(rivals, is_beaten, "left_anti")

@@ -15,6 +15,8 @@ from oddsmill.functions.times import (
     from_epoch_seconds,
     instant,
 )
+from oddsmill.operators.joins import matching
+from oddsmill.operators.merge import earlier_firsts
 from oddsmill.plans import wallet_rules as rules
 from oddsmill.plans.runner import verdicts, with_lines
 from oddsmill.plans.wallets import FED_TRADE_COLUMNS, TRADE_QUARANTINE
@@ -24,15 +26,7 @@ from oddsmill.sources.payloads import parse_lines
 from oddsmill.sources.scratch import materialize
 from oddsmill.sources.tables import HOURLY_VOLUME, POSITIONS, PROFILES, TRADES, Table
 from oddsmill.sources.warehouse import Change, append, replace
-from oddsmill.streaming.runner import (
-    FILES_PER_BATCH,
-    Tables,
-    history_table,
-    matching,
-    new_firsts,
-    run_stream,
-    unseen,
-)
+from oddsmill.streaming.runner import FILES_PER_BATCH, Tables, history_table, run_stream, unseen
 
 _MARKET_HOUR = {"condition_id": "STRING", "hour_start": "TIMESTAMP"}
 WATERMARKS = Table(
@@ -88,11 +82,12 @@ def _merge_trades(lines: DataFrame, tables: Tables, run_time: datetime) -> list[
     wallets = rules.known_wallets(tables.now.read(PROFILES)).join(watermarks, "proxy_wallet", "left")
     checked = materialize(rules.checked_trades(lines, wallets))
     fresh = checked.where("is_valid AND NOT is_old").select(*FED_TRADE_COLUMNS)
-    firsts = new_firsts(fresh, tables.now.read(TRADES), TRADES.key)
+    stored = matching(tables.now.read(TRADES), fresh, TRADES.key)
+    firsts = earlier_firsts(stored, fresh, TRADES.key, ["seq"])
     rejects = verdicts(checked.where("reason IS NOT NULL"), "request_key", is_error=True)
     return [
         *changes,
-        replace(TRADES, firsts.withColumn("scraped_at", instant(run_time))),
+        replace(TRADES, firsts.withColumn("scraped_at", instant(run_time)), only_where="displaces"),
         replace(TRADE_QUARANTINE, with_lines(rejects, lines, TRADE_FEED)),
     ]
 
@@ -120,8 +115,11 @@ def stream_trades(
 def _merge_volume(trades: DataFrame, tables: Tables) -> list[Change]:
     """Count anew the hours that gain a transaction, or lose one to an earlier record of it."""
     counted = tables.now.read(COUNTED_TRADES)
-    firsts = materialize(new_firsts(materialize(trades), counted, COUNTED_TRADES.key))
-    displaced = matching(counted, firsts, COUNTED_TRADES.key)
+    arrived = materialize(trades)
+    rivals = matching(counted, arrived, COUNTED_TRADES.key)
+    winners = materialize(earlier_firsts(rivals, arrived, COUNTED_TRADES.key, ["seq"]))
+    displaced = matching(counted, winners.where("displaces"), COUNTED_TRADES.key)
+    firsts = winners.drop("displaces")
     hours = firsts.unionByName(displaced)
     staying = matching(counted, hours, HOURLY_VOLUME.key).join(firsts, "transaction_hash", "left_anti")
     volume = (
@@ -133,7 +131,10 @@ def _merge_volume(trades: DataFrame, tables: Tables) -> list[Change]:
             F.expr("sum(IF(side = 'BUY', value, 0))").alias("buy_value"),
         )
     )
-    return [replace(HOURLY_VOLUME, volume, cleared=displaced), replace(COUNTED_TRADES, firsts)]
+    return [
+        replace(HOURLY_VOLUME, volume, cleared=displaced),
+        replace(COUNTED_TRADES, winners, only_where="displaces"),
+    ]
 
 
 def stream_hourly_volume(
