@@ -54,7 +54,7 @@ def audit_references(
     path = f"{output_folder(spark, output_dir)}/dangling_references"
     used.where("is_dangling").drop("is_dangling").write.parquet(path)
 
-    unused = spark.range(1).select(F.explode(F.lit(list(relations))).alias("relation"))
+    unused = spark.tvf.explode(F.lit(list(relations))).toDF("relation")
     return (
         union_all([used, unused])
         .groupBy("relation")
@@ -79,7 +79,8 @@ def verify_counters(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce(actual, F.lit(0)).cast("long").alias("actual"),
         )
 
-    outcomes = stored.outcomes.join(stored.prices.groupBy("outcome_id").count(), "outcome_id", "left")
+    points = stored.prices.groupBy("outcome_id").count()
+    outcomes = stored.outcomes.join(points, "outcome_id", "left")
     events = stored.events.join(stored.comments.groupBy("event_id").count(), "event_id", "left")
     reactions = F.array_size(F.array_distinct(F.array_compact("reactions.reaction_id")))
     counters = union_all(

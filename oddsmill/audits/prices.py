@@ -17,7 +17,8 @@ def price_error_budget(spark: SparkSession, data_dir: str, budget: int = ERROR_B
 
     ``lines_after_stop`` counts the requests that a fetcher which stopped there would have saved.
     """
-    responses = checked_responses(PRICE_FEED.read(spark, data_dir), Stored(spark, data_dir).outcomes)
+    outcomes = Stored(spark, data_dir).outcomes
+    responses = checked_responses(PRICE_FEED.read(spark, data_dir), outcomes)
     verdicts = materialize(responses.select("run_id", "seq", "outcome_id", "reason"))
     return error_budgets(verdicts, budget)
 
@@ -25,7 +26,7 @@ def price_error_budget(spark: SparkSession, data_dir: str, budget: int = ERROR_B
 def restated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stored prices for which the feed now gives another value.
 
-    ``fed_price`` is the last value that differs; the counts say how far the feed agrees with itself.
+    ``fed_price`` is the last value that differs; the counts say how consistent the feed is.
     """
     stored = Stored(spark, data_dir)
     points = valid_points(checked_responses(PRICE_FEED.read(spark, data_dir), stored.outcomes))

@@ -31,7 +31,7 @@ def starts_with_integer(text: Column) -> Column:
 
 
 def leading_integer(text: Column) -> Column:
-    """The integer that a text starts with: 12 for "12ab". Null if there is none that fits a long."""
+    """The integer that a text starts with: 12 for "12ab". Null if none, or if it is too long."""
     return F.regexp_extract(text, _LEADING_INTEGER, 1).try_cast("long")
 
 

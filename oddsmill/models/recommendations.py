@@ -69,8 +69,9 @@ def recommend_markets(
         .groupBy("proxy_wallet", "condition_id")
         .agg(F.max(score).alias("score"))
         .join(pairs, ["proxy_wallet", "condition_id"], "left_anti")
-        .select("proxy_wallet", F.row_number().over(best_first).alias("place"), "condition_id", "score")
+        .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
+        .select("proxy_wallet", "place", "condition_id", "score")
     )
 
 

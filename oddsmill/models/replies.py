@@ -30,7 +30,7 @@ def reply_influence(spark: SparkSession, data_dir: str, damping: float = 0.85) -
 
 
 def commenter_communities(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Split the users who reply or are replied to into communities that mostly talk among themselves.
+    """Split the users of the reply graph into communities that mostly talk among themselves.
 
     A community is named after its lowest address.
     """

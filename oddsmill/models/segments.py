@@ -49,10 +49,9 @@ def wallet_segments(
 
     scaled = map(standardised, features, moments["means"], moments["spreads"])
     points = wallets.withColumn("features", array_to_vector(F.array(*scaled)))
-    starts = [
-        KMeans(k=segments, seed=seed + start, maxIter=100, tol=0.005, predictionCol="segment")
-        for start in range(_STARTS)
-    ]
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+    settings = {"maxIter": 100, "tol": 0.005, "solver": "row", "predictionCol": "segment"}
+    starts = [KMeans(k=segments, seed=seed + start, **settings) for start in range(_STARTS)]
     models = side_by_side(spark, lambda start: start.fit(points), starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -43,7 +43,7 @@ def comment_topics(
     stored = Stored(spark, data_dir)
     counts = materialize(event_word_counts(stored.comments))
     vocabulary = topical_words(counts, at_least=topics * 2, at_most=vocabulary_size)
-    known = spark.range(1).select(F.explode(F.split(F.lit(" ".join(vocabulary)), " ")).alias("word"))
+    known = spark.tvf.explode(F.split(F.lit(" ".join(vocabulary)), " ")).toDF("word")
     documents = (
         counts.join(known, "word", "left_semi")
         .groupBy("event_id")

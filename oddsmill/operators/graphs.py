@@ -27,10 +27,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     node for free, no score is further than that share from its limit.
     """
     ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, sent, got)")
-    nodes, graph = materialize_measured(
-        ends.groupBy("node").agg(F.sum("sent").alias("weight_out"), F.sum("got").alias("weight_in")),
-        size=F.count("*"),
-    )
+    weights = F.sum("sent").alias("weight_out"), F.sum("got").alias("weight_in")
+    nodes, graph = materialize_measured(ends.groupBy("node").agg(*weights), size=F.count("*"))
     if not graph["size"]:
         return nodes.withColumn("score", F.lit(1.0))
     senders = nodes.selectExpr("node AS source", "weight_out")
@@ -41,7 +39,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
 
     def advanced(state: DataFrame, free: float) -> DataFrame:
         """`state` with the ``next_score`` after `_STEPS` steps that each give every node `free`."""
-        inflow = state.select(F.col("node").alias("source"), (F.col("score") - free).alias("inflow"))
+        inflow = state.select("node", F.col("score") - free).toDF("source", "inflow")
         score = F.coalesce("inflow", F.lit(0.0)) + free
         for _ in range(_STEPS):
             inflow = (
@@ -78,8 +76,8 @@ def louvain(edges: DataFrame, min_gain: float = 0.05, seed: int = 0) -> DataFram
     most; communities then become the nodes of a smaller graph, and so on, until a level improves
     modularity by less than `min_gain`. A community is named by some node.
     """
-    both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (node, peer)", "weight")
-    graph, found = materialize_measured(_merged(both_ways), weight=F.sum("weight"))
+    arcs = edges.selectExpr("stack(2, source, target, target, source) AS (node, peer)", "weight")
+    graph, found = materialize_measured(_merged(arcs), weight=F.sum("weight"))
     total = float(found["weight"] or 0)
     labels = graph.selectExpr("node", "node AS community").distinct()
     if not total:

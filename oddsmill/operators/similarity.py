@@ -47,7 +47,7 @@ def similar_sets(
         rounded_up = f"({share.numerator} * ({total}) - 1) DIV {share.denominator} + 1"
         return f"greatest({rounded_up}, {min_shared})"
 
-    # Whatever the partner, a set shares so many members with it that they cannot all be in its tail.
+    # A set shares so many members with any partner that they cannot all be in its tail.
     entries = entries.withColumn("tail", F.expr(f"{at_least(threshold, 'size')} - 1"))
     needed = at_least(threshold / (1 + threshold), "small_size + large_size")
     pairs = _count_shared(_candidates(entries, needed, block_sets), entries)
@@ -62,7 +62,7 @@ def similar_sets(
 
 
 def _ranked_entries(memberships: DataFrame, min_size: int) -> DataFrame:
-    """Distinct memberships with the set's size and bitmap, and the member's place from the rarest."""
+    """Distinct memberships with the set's size and bitmap, and the member's place by rarity."""
     members = memberships.dropna().distinct()
     bit = f"pmod(hash(member), {64 * len(_WORDS)})"
     words = (
@@ -83,8 +83,8 @@ def _candidates(entries: DataFrame, needed: str, block_sets: int) -> DataFrame:
     )
 
     def side(name: str, block: str) -> DataFrame:
-        own = ["id", "size", "place", "tail", *_WORDS]
-        return fronts.selectExpr("member", f"{block} AS block", *(f"{c} AS {name}_{c}" for c in own))
+        own = (f"{part} AS {name}_{part}" for part in ("id", "size", "place", "tail", *_WORDS))
+        return fronts.selectExpr("member", f"{block} AS block", *own)
 
     # Every bit in which the bitmaps differ stands for a member that only one of the sets has.
     unshared = " + ".join(f"bit_count(small_{word} ^ large_{word})" for word in _WORDS)

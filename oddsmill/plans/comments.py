@@ -117,7 +117,8 @@ def retry_orphan_comments(
     """
     tables = Warehouse(spark, output_dir).snapshot()
     stored = tables.read(COMMENTS).selectExpr("comment_id AS entity_id")
-    orphans = tables.read(QUARANTINE).where("reason = 'orphan'").join(stored, "entity_id", "left_anti")
+    waiting = tables.read(QUARANTINE).where("reason = 'orphan'")
+    orphans = waiting.join(stored, "entity_id", "left_anti")
     batch = CommentBatch(tables, orphans.select(*COMMENT_FEED.columns), run_time)
     quarantine = replace(QUARANTINE, batch.quarantine().rows, cleared=batch.accepted)
     after = tables.publish([batch.comments(), batch.profiles(), batch.reactions(), quarantine])

@@ -81,6 +81,7 @@ def checked_records(lines: DataFrame) -> DataFrame:
         {
             "event_ids": F.col("events.event_id"),
             "tag_ids": F.col("tags.tag_id"),
+            "slugs": _slug_claims(),
             "token_ids": json_list(F.col("clob_token_ids")),
             "outcome_texts": json_list(F.col("outcomes")),
         }
@@ -96,8 +97,8 @@ def checked_records(lines: DataFrame) -> DataFrame:
         | F.array_contains("tags.bad_date", True),
         bad_outcomes=(F.size("token_ids") > 0) & F.col("outcome_texts").isNull(),
     )
-    named = ["market_id", "event_ids", "tag_ids", "token_ids", "outcome_texts"]
-    return records.select(*lines.columns, *named, _slug_claims().alias("slugs"), reason.alias("reason"))
+    named = ["market_id", "event_ids", "tag_ids", "slugs", "token_ids", "outcome_texts"]
+    return records.select(*lines.columns, *named, reason.alias("reason"))
 
 
 def _slug_claims() -> Column:
@@ -110,7 +111,7 @@ def _slug_claims() -> Column:
 
 
 def fed_slugs(records: DataFrame, tables: Snapshot) -> DataFrame:
-    """The claims of sound records to slugs. Stored events and tags are not written, so claim none."""
+    """The claims of sound records to slugs. Stored events and tags are frozen and claim none."""
     listed = F.posexplode("slugs").alias("position", "claim")
     fed = records.where("reason IS NULL").select("seq", "market_id", listed)
     fed = fed.select("claim.*", "seq", "position", "market_id").dropna(subset=list(CLAIM))
@@ -197,7 +198,8 @@ class MarketBatch:
         firsts = insert_if_absent(stored, seen, kind.table.key, ["seq", "position"])
         lines = self._records.select(*_LINE).join(firsts.select("seq", "position"), "seq")
         # A generator keeps the list from being built again for each of the object's columns.
-        new = kind.with_objects(lines).selectExpr(f"inline(slice({kind.table.name}, position + 1, 1))")
+        sighted = F.inline(F.slice(kind.table.name, F.col("position") + 1, 1))
+        new = kind.with_objects(lines).select(sighted)
         stamps = dict.fromkeys(("scraped_at", "created_in_db"), instant(self._run_time))
         return append(kind.table, with_defaults(new, _false_flags(kind.shape)).withColumns(stamps))
 

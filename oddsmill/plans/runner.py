@@ -61,7 +61,7 @@ def marking_new(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
 
 
 def open_tables(spark: SparkSession, input_dir: str, output_dir: str | None) -> Snapshot:
-    """The tables that a job merges into: those of `output_dir`, at first the input's stored ones."""
+    """The tables that a job merges into. A new `output_dir` starts from the input's stored ones."""
     return Warehouse(spark, output_folder(spark, output_dir), seed_dir=input_dir).snapshot()
 
 

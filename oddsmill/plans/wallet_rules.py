@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from oddsmill.functions.text import blank_to_null
 from oddsmill.functions.times import from_epoch_seconds, instant
 from oddsmill.operators.constraints import any_missing, first_reason, outside
-from oddsmill.operators.joins import skew_join
+from oddsmill.operators.joins import matching, skew_join
 from oddsmill.operators.merge import insert_if_absent
 from oddsmill.sources import shapes
 from oddsmill.sources.feeds import without_copies
@@ -66,6 +66,12 @@ def latest_position_polls(checked: DataFrame) -> DataFrame:
     return successful.groupBy("request_key").agg(F.max("run_id").alias("run_id"))
 
 
+def not_older_than(polls: DataFrame, applied: DataFrame) -> DataFrame:
+    """Leave out the polls that land after a newer one of their wallet has been `applied`."""
+    known = polls.join(applied.toDF("request_key", "applied_run"), "request_key", "left")
+    return known.where("applied_run IS NULL OR applied_run <= run_id").drop("applied_run")
+
+
 def open_positions(checked: DataFrame, polls: DataFrame) -> DataFrame:
     """The records that `polls` keep: the polled wallet's own most valuable open positions."""
     held = checked.where(
@@ -151,16 +157,18 @@ class TradeBatch:
 
     def __init__(self, lines: DataFrame, profiles: DataFrame, stored: DataFrame):
         checked = materialize(checked_trades(lines, trade_watermarks(profiles, stored)))
-        self._stored = stored
+        fresh = checked.where("is_valid AND NOT is_old")
+        self._repeated = matching(stored, fresh, ["transaction_hash"])
         self.polls = trade_polls(checked)
+        is_taken = F.expr("is_read AND failed_at IS NULL AND is_valid AND NOT is_old")
         self.judged = (
             skew_join(checked, self.polls, POLL, "inner")
             .withColumn("is_read", F.expr("page_offset <= last_page"))
-            .withColumn("is_taken", F.expr("is_read AND failed_at IS NULL AND is_valid AND NOT is_old"))
+            .withColumn("is_taken", is_taken)
         )
 
     def new_trades(self, *columns: str) -> DataFrame:
         """Some columns of the first taken record of each transaction that is not stored."""
         wanted = dict.fromkeys(("transaction_hash", "seq", *columns))
         taken = self.judged.where("is_taken").select(*wanted)
-        return insert_if_absent(self._stored, taken, ["transaction_hash"], ["seq"])
+        return insert_if_absent(self._repeated, taken, ["transaction_hash"], ["seq"])

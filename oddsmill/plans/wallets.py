@@ -31,15 +31,9 @@ def _failed_polls(lines: DataFrame) -> DataFrame:
 
 
 def _apply_positions(commit: Commit, lines: DataFrame, run_time: datetime) -> Counters:
-    checked = materialize(rules.checked_positions(lines, commit.base.read(PROFILES)))
-    # A poll that lands late must not replace a newer one that an earlier load has applied.
-    applied = commit.base.read(POSITION_POLLS).toDF("request_key", "applied_run")
-    polls = (
-        rules.latest_position_polls(checked)
-        .join(applied, "request_key", "left")
-        .where("applied_run IS NULL OR applied_run <= run_id")
-        .drop("applied_run")
-    )
+    tables = commit.base
+    checked = materialize(rules.checked_positions(lines, tables.read(PROFILES)))
+    polls = rules.not_older_than(rules.latest_position_polls(checked), tables.read(POSITION_POLLS))
     wallets = polls.withColumnRenamed("request_key", "proxy_wallet")
 
     judged = skew_join(checked, rules.position_polls(checked), rules.POLL, "inner")

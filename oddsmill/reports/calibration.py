@@ -14,7 +14,7 @@ from oddsmill.sources.stored import Stored
 
 
 def resolved_cases(stored: Stored) -> DataFrame:
-    """One row per stored outcome of a resolved market, with its ``position`` and whether it ``won``.
+    """Each stored outcome of a resolved market, with its ``position`` and whether it ``won``.
 
     A market is resolved once it is closed at a known time and prices one outcome at 1 and all
     others at 0.

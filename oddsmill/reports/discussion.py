@@ -16,7 +16,9 @@ from oddsmill.sources.stored import Stored
 
 def with_parent_author(comments: DataFrame) -> DataFrame:
     """Comments with ``parent_author``, which is null unless their parent is among them."""
-    parents = comments.selectExpr("comment_id AS parent_comment_id", "user_address AS parent_author")
+    parents = comments.selectExpr(
+        "comment_id AS parent_comment_id", "user_address AS parent_author"
+    )
     # Most comments answer nobody. They bypass the join, where they would all share the null key.
     replies = comments.where("parent_comment_id IS NOT NULL")
     return skew_join(replies, parents, ["parent_comment_id"], "left").unionByName(
@@ -101,7 +103,7 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trades_around_comments(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
-    """Find comments whose author traded the same event's markets shortly before or after writing."""
+    """Find comments whose author traded the event's markets shortly before or after writing."""
     stored = Stored(spark, data_dir)
     wallets = stored.profiles.selectExpr("address AS user_address", "proxy_wallet").dropna()
     dated = stored.comments.select("comment_id", "event_id", "user_address", "created_at").dropna()

@@ -73,7 +73,7 @@ def price_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wallet_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the wallets to poll, each with the latest stored trade that its next fetch goes back to."""
+    """List the wallets to poll, each with the latest stored trade, where its next fetch stops."""
     stored = Stored(spark, data_dir)
     latest = stored.trades.groupBy("proxy_wallet").agg(
         F.count("*").alias("trades"),

@@ -77,7 +77,7 @@ def holder_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each successful poll of a wallet opens, closes or resizes against the one before."""
+    """Show what each successful poll of a wallet opens, closes or resizes since the one before."""
     checked = _checked_lines(Stored(spark, data_dir))
     # A window holds at most one row per fetch run.
     runs = Window.partitionBy("request_key").orderBy("run_id")

@@ -85,7 +85,7 @@ def cost_basis(trades: DataFrame, whole_group_rows: int = WHOLE_GROUP_ROWS) -> D
         rows = chunked.rows.join(openings, [*_POSITION, CHUNK], "left").fillna({"opening": 0.0})
 
     steps = F.sort_array(F.collect_list(F.struct(CHUNK, "kept", "added")))
-    average = F.aggregate(steps, F.lit(0.0), lambda price, step: step["kept"] * price + step["added"])
+    average = F.aggregate(steps, F.lit(0.0), lambda old, step: step["kept"] * old + step["added"])
     totals = (
         _chunk_effects(rows)
         .groupBy(*_POSITION)
@@ -125,7 +125,8 @@ def _opening_holdings(rows: DataFrame) -> DataFrame:
         .groupBy(*_POSITION, CHUNK)
         .agg(F.max_by("net", "turn").alias("net"), F.min("net").alias("lowest_net"))
     )
-    before = Window.partitionBy(*_POSITION).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*_POSITION).orderBy(CHUNK)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("net_before", F.coalesce(F.sum("net").over(before), F.lit(0.0)))
     deepest = F.least(F.min(F.col("net_before") + F.col("lowest_net")).over(before), F.lit(0.0))
     return chunks.select(*_POSITION, CHUNK, (F.col("net_before") - deepest).alias("opening"))

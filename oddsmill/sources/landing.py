@@ -43,8 +43,8 @@ def read_landing_files(
         typed = typed_lines(feed.read(spark, landing_dir), feed)
         path = f"{output_dir}/typed/{feed.name}"
         typed.write.partitionBy("line_kind").parquet(path)
-        written = spark.read.schema(typed.schema).parquet(path)
-        return written.select(F.lit(feed.name).alias("feed"), "landed_at", "line_kind", "times_landed")
+        written = spark.read.schema(typed.schema).parquet(path).withColumn("feed", F.lit(feed.name))
+        return written.select("feed", "landed_at", "line_kind", "times_landed")
 
     lines = union_all(side_by_side(spark, write, FEEDS))
     return lines.groupBy("feed", utc_day("landed_at").alias("landed_day")).agg(

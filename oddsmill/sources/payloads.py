@@ -136,7 +136,7 @@ def _columns_sql(shape: Shape, holder: str, untyped: str) -> dict[str, str]:
         columns["null_columns"] = f"coalesce({listed}, array())"
     dates = [entry for entry in shape.fields if entry.checked and entry.sql_type == "TIMESTAMP"]
     if dates:
-        wrong = (f"{holder}.`{date.key}` != '' AND {columns[date.column]} IS NULL" for date in dates)
+        wrong = (f"{holder}.`{day.key}` != '' AND {columns[day.column]} IS NULL" for day in dates)
         columns["bad_date"] = f"coalesce({' OR '.join(wrong)}, false)"
     return columns
 

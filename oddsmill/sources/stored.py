@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.operators.joins import union_all
 from oddsmill.sources import shapes, tables
-from oddsmill.sources.tables import STORED_TABLES, WAREHOUSE_TABLES, StoredTable, Table
+from oddsmill.sources.tables import STORED_TABLES, StoredTable, Table
 from oddsmill.sources.warehouse import Snapshot, Warehouse
 
 TABLE_COUNTS_STATEMENT = "\nUNION ALL\n".join(
@@ -99,7 +99,7 @@ def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     for table in STORED_TABLES:
         stored.table(table).createOrReplaceTempView(table.name)
     if stored.is_warehouse:
-        for table in WAREHOUSE_TABLES:
+        for table in stored.snapshot.tables():
             stored.snapshot.read(table).createOrReplaceTempView(table.name)
     return spark.sql(statement)
 
@@ -127,9 +127,9 @@ def compact_tables(spark: SparkSession, data_dir: str, min_folders: int = 16) ->
     before = Stored(spark, data_dir).snapshot
     if not before.version:
         raise ValueError(f"nothing has been loaded into {data_dir}")
-    parts = before.manifest.parts
-    after = before.compact(t for t in WAREHOUSE_TABLES if len(parts.get(t.name, ())) >= min_folders)
+    scattered = [table for table in before.tables() if before.folder_count(table) >= min_folders]
+    after = before.compact(scattered)
     return union_all(
-        after.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
-        for table in WAREHOUSE_TABLES
+        after.read(table).selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
+        for table in after.tables()
     )

@@ -159,7 +159,9 @@ PRICES = Table("prices", _PRICE | _LINEAGE, ("outcome_id", "ts"), STORED_PRICES,
 # What the latest price load saw of each outcome that it polled.
 PRICE_FETCHES = Table(
     "price_fetches",
-    columns("BIGINT", "outcome_id last_seq") | {"prices_count": "INT", "has_points": "BOOLEAN"},
+    columns("BIGINT", "outcome_id last_seq")
+    | {"prices_count": "INT"}
+    | columns("TIMESTAMP", "fetched_from fetched_until"),
     ("outcome_id",),
 )
 ERROR_BUDGETS = Table(
@@ -203,17 +205,6 @@ RUN_LEDGER = Table(
     | {"errors": "STRING", "error_count": "BIGINT"},
     ("run_id",),
 )
-LIVE_LEDGER = Table(
-    "live_ledger",
-    {name: sql_type for name, sql_type in RUN_LEDGER.columns.items() if name != "errors"},
-    ("run_id",),
-)
-HOURLY_VOLUME = Table(
-    "hourly_volume",
-    {"condition_id": "STRING", "hour_start": "TIMESTAMP", "trades": "BIGINT"}
-    | columns("DOUBLE", "traded_value buy_value"),
-    ("condition_id", "hour_start"),
-)
 
 
 def quarantine_table(feed: Feed) -> Table:
@@ -245,7 +236,5 @@ WAREHOUSE_TABLES = (
     MARKET_SNAPSHOTS,
     OUTCOME_SNAPSHOTS,
     RUN_LEDGER,
-    LIVE_LEDGER,
-    HOURLY_VOLUME,
     *map(quarantine_table, FEEDS),
 )

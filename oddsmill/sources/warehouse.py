@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from oddsmill.session import side_by_side
 from oddsmill.sources.feeds import schema_of
 from oddsmill.sources.files import Location
-from oddsmill.sources.tables import STORED_TABLES, Table
+from oddsmill.sources.tables import STORED_TABLES, WAREHOUSE_TABLES, Table
 
 # Every written row says which version wrote it, whether it supersedes the earlier rows of its key,
 # and whether it does nothing else and so is no row of the table.
@@ -78,6 +78,7 @@ class Manifest:
     seed_dir: str | None = None
     seeds: list[str] = field(default_factory=list)
     compacted: list[str] = field(default_factory=list)
+    layouts: dict[str, dict[str, Any]] = field(default_factory=dict)
     parts: dict[str, list[Part]] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
 
@@ -129,6 +130,17 @@ class Snapshot:
     def marks(self) -> dict[str, Any]:
         return self.manifest.marks
 
+    def tables(self) -> list[Table]:
+        """The standard tables, and any others that jobs have written, such as a stream's state."""
+        written = {
+            name: Table(name, layout["columns"], tuple(layout["key"]))
+            for name, layout in self.manifest.layouts.items()
+        }
+        return list((written | {table.name: table for table in WAREHOUSE_TABLES}).values())
+
+    def folder_count(self, table: Table) -> int:
+        return len(self.manifest.parts.get(table.name, []))
+
     def read(self, table: Table) -> DataFrame:
         return self._rows(table, after=-1).drop(*_BOOKKEEPING)
 
@@ -162,7 +174,7 @@ class Snapshot:
         replacing = [part for part in parts if part.superseding_rows]
         if not replacing:
             return rows
-        newer = self._part_rows(table, replacing).where("_supersedes").select(*table.key, "_version")
+        newer = self._part_rows(table, replacing).where("_supersedes")
         if sum(part.superseding_rows for part in replacing) <= _BROADCAST_KEYS:
             newer = F.broadcast(newer)
         same_key = " AND ".join(f"kept.{name} = newer.{name}" for name in table.key)
@@ -219,7 +231,7 @@ class Commit:
 
     def _write_change(self, change: Change) -> int:
         table = change.table
-        typed = (f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in table.columns.items())
+        typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items())
         rows = change.rows.selectExpr(
             *typed, f"{change.supersedes} AS _supersedes", "false AS _cleared"
         )
@@ -238,6 +250,8 @@ class Commit:
         if any(counts.values()):
             part = Part(folder, self.version, counts["superseding"])
             self._manifest.parts.setdefault(table.name, []).append(part)
+            if table not in WAREHOUSE_TABLES:
+                self._manifest.layouts[table.name] = {"columns": table.columns, "key": table.key}
         return counts["kept"]
 
     def _write_folder(self, table: Table, rows: DataFrame) -> str:

@@ -52,7 +52,7 @@ def _merge(lines: DataFrame, tables: Tables, run_time: datetime) -> list[Change]
     accepted = records.join(rejects.select("seq"), "seq", "left_anti")
     comments = rules.merged_comments(tables.start.read(COMMENTS), accepted, run_time)
     return [
-        rebuilt(COMMENTS, comments, rejects, tables),
+        rebuilt(COMMENTS, comments, accepted, rejects, tables),
         requarantined(COMMENT_FEED, records, rejects, tables),
         append(history, new),
         wallets.change(),
@@ -70,7 +70,8 @@ def stream_comments(
     """Merge newly landed comment lines into the comment table, by the rules of the batch load.
 
     A reply waits in the quarantine, as an 'orphan', until its parent lands. What is due goes by
-    the events and checkpoints at the stream's first start. Returns the main columns of all comments.
+    the events and checkpoints at the stream's first start. Profiles, reactions and checkpoints are
+    left to the batch load. Returns the main columns of all comments.
     """
     lines = COMMENT_FEED.read_stream(spark, landing_dir, files_per_batch)
     merge = partial(_merge, run_time=run_time)

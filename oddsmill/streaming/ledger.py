@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddsmill.ledger.runs import ledger_entries, summarize_runs
 from oddsmill.sources.feeds import RUN_LOG
-from oddsmill.sources.tables import LIVE_LEDGER
+from oddsmill.sources.tables import RUN_LEDGER, Table
 from oddsmill.sources.warehouse import Change, replace
 from oddsmill.streaming.runner import FILES_PER_BATCH, Tables, run_stream
 
+LIVE_LEDGER = Table(
+    "live_ledger",
+    {name: sql_type for name, sql_type in RUN_LEDGER.columns.items() if name != "errors"},
+    RUN_LEDGER.key,
+)
+
 
 def _merge(updated_runs: DataFrame, _tables: Tables) -> list[Change]:
     return [replace(LIVE_LEDGER, updated_runs)]
@@ -26,7 +32,8 @@ def stream_run_ledger(
 
     The fold is the batch ledger's aggregation, run on Spark's state store. It has no watermark, as
     an entry may come before its run's start or days after its end. The output folder of the loads
-    can serve as `landing_dir`.
+    can serve as `landing_dir`. The state keeps the ``spark.sql.shuffle.partitions`` of the first
+    start for good.
     """
     entries = RUN_LOG.read_stream(spark, landing_dir, files_per_batch)
     runs = summarize_runs(ledger_entries(entries))

@@ -28,7 +28,8 @@ def _merge(lines: DataFrame, tables: Tables, run_time: datetime) -> list[Change]
 
     affected = arrived.select("market_id")
     if slugs.changed_hands is not None:
-        disputed = matching(rules.fed_slugs(earlier, tables.start), slugs.changed_hands, UNIQUE_VALUE)
+        claimed_before = rules.fed_slugs(earlier, tables.start)
+        disputed = matching(claimed_before, slugs.changed_hands, UNIQUE_VALUE)
         affected = affected.union(disputed.select("market_id"))
     new = unseen(arrived, earlier)
     records = materialize(new.unionByName(matching(earlier, affected, ["market_id"])))
@@ -39,7 +40,7 @@ def _merge(lines: DataFrame, tables: Tables, run_time: datetime) -> list[Change]
     accepted = records.join(rejects.select("seq"), "seq", "left_anti")
     markets = rules.merged_markets(tables.start.read(MARKETS), accepted, run_time)
     return [
-        rebuilt(MARKETS, markets, rejects, tables),
+        rebuilt(MARKETS, markets, accepted, rejects, tables),
         requarantined(MARKET_FEED, records, rejects, tables),
         append(history, new),
         slugs.change(),

@@ -8,32 +8,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmill.functions.times import DEFAULT_RUN_TIME
-from oddsmill.operators.joins import matching
 from oddsmill.operators.merge import earlier_firsts
-from oddsmill.plans import price_rules as rules
+from oddsmill.plans.price_rules import POINT_ORDER, PriceBatch
 from oddsmill.sources.feeds import PRICE_FEED
-from oddsmill.sources.scratch import materialize
 from oddsmill.sources.tables import OUTCOMES, PRICE_FETCHES, PRICES
 from oddsmill.sources.warehouse import Change, replace
 from oddsmill.streaming.runner import FILES_PER_BATCH, Tables, run_stream
 
 
 def _merge(lines: DataFrame, tables: Tables, run_time: datetime) -> list[Change]:
-    outcomes = tables.now.read(OUTCOMES)
-    responses = materialize(rules.checked_responses(lines, outcomes))
-    stored = matching(tables.now.read(PRICES), responses.where("reason IS NULL"), ["outcome_id"])
-    points = earlier_firsts(stored, rules.valid_points(responses), PRICES.key, ["seq", "position"])
+    batch = PriceBatch(tables.now, lines, tables.now.read(OUTCOMES), run_time)
+    points = earlier_firsts(batch.possible_duplicates(), batch.points, PRICES.key, POINT_ORDER)
     applied = tables.now.read(PRICE_FETCHES).selectExpr("outcome_id", "last_seq AS applied_seq")
-    fetches = (
-        rules.fetch_summaries(responses)
-        .join(applied, "outcome_id", "left")
-        .where("applied_seq IS NULL OR applied_seq < last_seq")
-    )
+    fetches = batch.fetches.join(applied, "outcome_id", "left")
     return [
         replace(PRICES, points, only_where="displaces"),
-        replace(OUTCOMES, rules.stamped_outcomes(outcomes, fetches, run_time)),
-        replace(PRICE_FETCHES, fetches),
-        replace(rules.QUARANTINE, rules.quarantined(responses)),
+        *batch.stamps(fetches.where("applied_seq IS NULL OR applied_seq < last_seq")),
+        batch.quarantine(),
     ]
 
 

@@ -50,10 +50,13 @@ class FirstClaims:
         return replace(self._table, self._touched)
 
 
-def rebuilt(table: Table, merged: DataFrame, rejects: DataFrame, tables: Tables) -> Change:
-    """Put `merged` rows in place. An entity left with only rejects is again as it was at the start."""
-    rejected = rejects.select("entity_id").toDF(*table.key)
-    unsupported = rejected.join(merged.select(*table.key), list(table.key), "left_anti")
+def rebuilt(
+    table: Table, merged: DataFrame, accepted: DataFrame, rejects: DataFrame, tables: Tables
+) -> Change:
+    """Put the rows `merged` from `accepted` in place, and undo entities with only `rejects`."""
+    rejected = rejects.select("entity_id").distinct().toDF(*table.key)
+    supported = accepted.select(*table.key).distinct()
+    unsupported = rejected.join(supported, list(table.key), "left_anti")
     restored = matching(tables.start.read(table), unsupported, table.key)
     return replace(table, merged.unionByName(restored), cleared=unsupported)
 

@@ -1,4 +1,4 @@
-"""Positions, trades and hourly volume, kept current from the landing folders of the wallet feeds."""
+"""Positions, trades and hourly volume, kept current from the wallet feeds as they land."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ from oddsmill.sources import shapes
 from oddsmill.sources.feeds import POSITION_FEED, TRADE_FEED
 from oddsmill.sources.payloads import parse_lines
 from oddsmill.sources.scratch import materialize
-from oddsmill.sources.tables import HOURLY_VOLUME, POSITIONS, PROFILES, TRADES, Table
+from oddsmill.sources.tables import POSITION_POLLS, POSITIONS, PROFILES, TRADES, Table, columns
 from oddsmill.sources.warehouse import Change, append, replace
 from oddsmill.streaming.runner import FILES_PER_BATCH, Tables, history_table, run_stream, unseen
 
@@ -38,6 +38,11 @@ COUNTED_TRADES = Table(
     | _MARKET_HOUR,
     ("transaction_hash",),
 )
+HOURLY_VOLUME = Table(
+    "hourly_volume",
+    _MARKET_HOUR | {"trades": "BIGINT"} | columns("DOUBLE", "traded_value buy_value"),
+    tuple(_MARKET_HOUR),
+)
 
 
 def _merge_positions(lines: DataFrame, tables: Tables, run_time: datetime) -> list[Change]:
@@ -47,11 +52,18 @@ def _merge_positions(lines: DataFrame, tables: Tables, run_time: datetime) -> li
     earlier = matching(tables.now.read(history), arrived, ["request_key"])
     new = unseen(arrived, earlier)
     checked = new.unionByName(earlier)
-    positions = rules.position_rows(checked, rules.latest_position_polls(checked), run_time)
-    # A wallet that has never had a successful poll in this stream keeps what it had before.
-    rewritten = rules.latest_position_polls(checked).union(rules.latest_position_polls(earlier))
-    wallets = rewritten.selectExpr("request_key AS proxy_wallet")
-    return [replace(POSITIONS, positions, cleared=wallets), append(history, new)]
+    latest = rules.latest_position_polls(checked)
+    polls = materialize(rules.not_older_than(latest, tables.start.read(POSITION_POLLS)))
+
+    current = polls.withColumnRenamed("request_key", "proxy_wallet")
+    streamed = tables.now.written_after(tables.start.version, POSITION_POLLS)
+    former = matching(streamed, arrived.selectExpr("request_key AS proxy_wallet"), POSITIONS.key)
+    positions = rules.position_rows(checked, polls, run_time)
+    return [
+        replace(POSITIONS, positions, cleared=current.union(former)),
+        replace(POSITION_POLLS, current, cleared=former),
+        append(history, new),
+    ]
 
 
 def stream_positions(
@@ -68,7 +80,8 @@ def stream_positions(
     """
     lines = POSITION_FEED.read_stream(spark, landing_dir, files_per_batch)
     merge = partial(_merge_positions, run_time=run_time)
-    positions = run_stream(spark, "positions", lines, merge, output_dir, seed_dir).now.read(POSITIONS)
+    tables = run_stream(spark, "positions", lines, merge, output_dir, seed_dir)
+    positions = tables.now.read(POSITIONS)
     return positions.select("seq", "proxy_wallet", "asset", "shares", "current_value", "cash_pnl")
 
 
@@ -79,8 +92,9 @@ def _merge_trades(lines: DataFrame, tables: Tables, run_time: datetime) -> list[
         at_start = rules.trade_watermarks(tables.start.read(PROFILES), tables.start.read(TRADES))
         watermarks = materialize(at_start.dropna())
         changes.append(append(WATERMARKS, watermarks))
-    wallets = rules.known_wallets(tables.now.read(PROFILES)).join(watermarks, "proxy_wallet", "left")
-    checked = materialize(rules.checked_trades(lines, wallets))
+    wallets = rules.known_wallets(tables.now.read(PROFILES))
+    polled = wallets.join(watermarks, "proxy_wallet", "left")
+    checked = materialize(rules.checked_trades(lines, polled))
     fresh = checked.where("is_valid AND NOT is_old").select(*FED_TRADE_COLUMNS)
     stored = matching(tables.now.read(TRADES), fresh, TRADES.key)
     firsts = earlier_firsts(stored, fresh, TRADES.key, ["seq"])
@@ -108,8 +122,9 @@ def stream_trades(
     lines = TRADE_FEED.read_stream(spark, landing_dir, files_per_batch)
     merge = partial(_merge_trades, run_time=run_time)
     tables = run_stream(spark, "trades", lines, merge, output_dir, seed_dir)
-    added = tables.now.written_after(tables.start.version, TRADES)
-    return added.select("transaction_hash", "proxy_wallet", "side", "asset", "shares", "price", "ts")
+    return tables.now.written_after(tables.start.version, TRADES).select(
+        "transaction_hash", "proxy_wallet", "side", "asset", "shares", "price", "ts"
+    )
 
 
 def _merge_volume(trades: DataFrame, tables: Tables) -> list[Change]:
@@ -120,8 +135,8 @@ def _merge_volume(trades: DataFrame, tables: Tables) -> list[Change]:
     winners = materialize(earlier_firsts(rivals, arrived, COUNTED_TRADES.key, ["seq"]))
     displaced = matching(counted, winners.where("displaces"), COUNTED_TRADES.key)
     firsts = winners.drop("displaces")
-    hours = firsts.unionByName(displaced)
-    staying = matching(counted, hours, HOURLY_VOLUME.key).join(firsts, "transaction_hash", "left_anti")
+    same_hours = matching(counted, firsts.unionByName(displaced), HOURLY_VOLUME.key)
+    staying = same_hours.join(firsts, "transaction_hash", "left_anti")
     volume = (
         firsts.unionByName(staying)
         .groupBy(*HOURLY_VOLUME.key)
