@@ -33,17 +33,17 @@ def wallet_poll_report(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         return facts.withColumn("feed", F.lit(feed.name))
 
-    positions = materialize(
-        rules.checked_positions(POSITION_FEED.read(spark, data_dir), stored.profiles)
-    )
+    positions = rules.checked_positions(POSITION_FEED.read(spark, data_dir), stored.profiles)
+    positions = materialize(positions.drop(*rules.DESCRIPTIONS))
     held = rules.open_positions(positions, rules.latest_position_polls(positions))
-    trades = rules.TradeBatch(TRADE_FEED.read(spark, data_dir), stored.profiles, stored.trades)
+    trade_lines = TRADE_FEED.read(spark, data_dir)
+    trades = rules.TradeBatch(trade_lines, stored.profiles, stored.trades, rules.POLL)
 
     succeeded = F.bool_and("succeeded")
     result = F.when(succeeded, "processed").when(~succeeded, "failed").otherwise("unknown_wallet")
     return (
         report(POSITION_FEED, rules.position_polls(positions), held)
-        .union(report(TRADE_FEED, trades.polls, trades.new_trades(*rules.POLL)))
+        .union(report(TRADE_FEED, trades.polls, trades.new_trades()))
         .groupBy("feed", "run_id", F.col("request_key").alias("wallet"))
         .agg(
             result.alias("result"),
@@ -60,7 +60,8 @@ def missed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     after the one at which reading stops) or 'failed_poll'.
     """
     stored = Stored(spark, data_dir)
-    batch = rules.TradeBatch(TRADE_FEED.read(spark, data_dir), stored.profiles, stored.trades)
+    lines, shown = TRADE_FEED.read(spark, data_dir), ["proxy_wallet", "ts", "shares", "price"]
+    batch = rules.TradeBatch(lines, stored.profiles, stored.trades, shown)
     reason = F.when(F.col("is_old"), "not_newer").when(~F.col("is_read"), "behind_stop")
     valid = batch.judged.where("is_valid").select(
         "transaction_hash",

@@ -40,7 +40,7 @@ def recommend_markets(
     """
     stored = Stored(spark, data_dir)
     past = stored.trades.where(F.col("ts") < instant(as_of))
-    pairs = past.select("proxy_wallet", "condition_id").distinct()
+    pairs = materialize(past.select("proxy_wallet", "condition_id").distinct())
     markets, seen = materialize_measured(
         _traded_markets(pairs, stored.markets, as_of), pairs=F.sum("traders")
     )

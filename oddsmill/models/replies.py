@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.operators.graphs import louvain, page_rank
-from oddsmill.operators.joins import skew_join
+from oddsmill.operators.joins import relabelled, skew_join
+from oddsmill.operators.merge import unique_numbers
 from oddsmill.reports.discussion import with_parent_author
 from oddsmill.sources.scratch import materialize
 from oddsmill.sources.stored import Stored
@@ -20,13 +21,28 @@ def reply_graph(comments: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("weight"))
 
 
+def _numbered(comments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The users of the reply graph with a ``node`` number each, and its edges between numbers.
+
+    The graph is shuffled many times over, and a number is a fraction of an address in size.
+    """
+    edges = materialize(reply_graph(comments))
+    users = edges.selectExpr("explode(array(source, target)) AS user_address").distinct()
+    users = materialize(users.withColumn("node", unique_numbers("user_address")))
+    for end in ("source", "target"):
+        edges = relabelled(edges, end, users)
+    return users, edges
+
+
 def reply_influence(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
     """Rank users by the replies they draw, weighing replies from influential users more.
 
     Each reply is a vote. ``score`` is the user's PageRank, scaled so that the average user has 1.
     """
-    votes = materialize(reply_graph(Stored(spark, data_dir).comments))
-    return page_rank(votes, damping).toDF("user_address", "votes_given", "votes_received", "score")
+    users, votes = _numbered(Stored(spark, data_dir).comments)
+    return users.join(page_rank(votes, damping), "node").selectExpr(
+        "user_address", "weight_out AS votes_given", "weight_in AS votes_received", "score"
+    )
 
 
 def commenter_communities(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -34,10 +50,9 @@ def commenter_communities(spark: SparkSession, data_dir: str, seed: int = 0) ->
 
     A community is named after its lowest address.
     """
-    labels = materialize(louvain(reply_graph(Stored(spark, data_dir).comments), seed=seed))
-    communities = labels.groupBy("community").agg(
-        F.min("node").alias("community_id"), F.count("*").alias("community_size")
-    )
-    return skew_join(labels, communities, ["community"], "inner").selectExpr(
-        "node AS user_address", "community_id", "community_size"
+    users, replies = _numbered(Stored(spark, data_dir).comments)
+    members = materialize(users.join(louvain(replies, seed=seed), "node"))
+    communities = members.groupBy("community").agg(
+        F.min("user_address").alias("community_id"), F.count("*").alias("community_size")
     )
+    return skew_join(members, communities, ["community"], "inner").drop("community", "node")

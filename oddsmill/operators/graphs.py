@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.operators.joins import skew_join
+from oddsmill.operators.joins import relabelled, skew_join
 from oddsmill.sources.scratch import materialize, materialize_measured
 
 # PageRank steps between two written states.
@@ -85,10 +85,10 @@ def louvain(edges: DataFrame, min_gain: float = 0.05, seed: int = 0) -> DataFram
     degrees, modularity = _degrees(graph, total)
     while True:
         moves = _move_nodes(graph, degrees, total, seed).select("node", "community")
-        graph = materialize(_merged(_relabelled(_relabelled(graph, "node", moves), "peer", moves)))
+        graph = materialize(_merged(relabelled(relabelled(graph, "node", moves), "peer", moves)))
         degrees, reached = _degrees(graph, total)
         if reached > modularity:
-            labels = _relabelled(labels, "community", moves)
+            labels = relabelled(labels, "community", moves)
         if reached < modularity + min_gain:
             return labels
         modularity = reached
@@ -98,11 +98,6 @@ def _merged(graph: DataFrame) -> DataFrame:
     return graph.groupBy("node", "peer").agg(F.sum("weight").alias("weight"))
 
 
-def _relabelled(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    joined = skew_join(rows, moves.toDF(column, "moved_to"), [column], "inner")
-    return joined.withColumn(column, F.col("moved_to")).select(*rows.columns)
-
-
 def _degrees(graph: DataFrame, total: float) -> tuple[DataFrame, float]:
     """Each node's ``degree``, and the modularity of taking each node as a community."""
     degrees = graph.groupBy("node").agg(

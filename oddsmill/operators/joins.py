@@ -33,6 +33,12 @@ def matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFram
     return skew_join(rows, wanted.select(*key).distinct(), key, "left_semi")
 
 
+def relabelled(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
+    """Rows with `column` translated by `mapping`, whose two columns are the old and new values."""
+    joined = skew_join(rows, mapping.toDF(column, "_new_label"), [column], "inner")
+    return joined.withColumn(column, F.col("_new_label")).select(*rows.columns)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

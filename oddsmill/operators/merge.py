@@ -15,7 +15,7 @@ from oddsmill.operators.joins import union_all
 
 # A place in the arrival order for rows that were there before anything arrived.
 BEFORE_ALL = -(2**63)
-_ID_LANES = 1024
+_LANES = 1024
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -112,13 +112,18 @@ def _is_supplied(name: str) -> str:
     return f"`{name}` IS NOT NULL OR array_contains(null_columns, '{name}')"
 
 
-def new_ids(unique_key: str, stored_ids: DataFrame) -> Column:
-    """A column that gives each row an id of its own above all of `stored_ids`.
+def unique_numbers(unique_key: str) -> Column:
+    """A column that gives each row a number of its own, from 0 up and with few gaps.
 
     Rows are dealt into lanes by a hash of `unique_key` and numbered within their lane. That needs
-    no global sort, cannot collide as a plain hash can, and repeats exactly when a load is redone.
+    no global sort, cannot collide as a plain hash can, and repeats exactly when a job is redone.
     """
-    highest = stored_ids.toDF("id").agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    lane = F.pmod(F.xxhash64(unique_key), F.lit(_ID_LANES))
+    lane = F.pmod(F.xxhash64(unique_key), F.lit(_LANES))
     earlier = F.row_number().over(Window.partitionBy(lane).orderBy(unique_key)).cast("long") - 1
-    return highest + 1 + earlier * _ID_LANES + lane
+    return earlier * _LANES + lane
+
+
+def new_ids(unique_key: str, stored_ids: DataFrame) -> Column:
+    """A column that gives each row an id of its own above all of `stored_ids`."""
+    highest = stored_ids.toDF("id").agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    return highest + 1 + unique_numbers(unique_key)

@@ -63,7 +63,7 @@ def similar_sets(
 
 def _ranked_entries(memberships: DataFrame, min_size: int) -> DataFrame:
     """Distinct memberships with the set's size and bitmap, and the member's place by rarity."""
-    members = memberships.dropna().distinct()
+    members = materialize(memberships.dropna().distinct())
     bit = f"pmod(hash(member), {64 * len(_WORDS)})"
     words = (
         F.expr(f"bit_xor(IF({bit} DIV 64 = {number}, shiftleft(1L, {bit} % 64), 0)) AS {word}")

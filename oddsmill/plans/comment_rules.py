@@ -17,7 +17,7 @@ from oddsmill.operators.constraints import any_missing, claims, first_reason, lo
 from oddsmill.operators.joins import matching, skew_join
 from oddsmill.operators.merge import insert_if_absent, last_per_key, patch_rows
 from oddsmill.operators.trees import mark_anchored
-from oddsmill.plans.runner import verdicts, with_lines
+from oddsmill.plans.runner import quarantine, verdicts
 from oddsmill.sources import shapes
 from oddsmill.sources.feeds import COMMENT_FEED, without_copies
 from oddsmill.sources.payloads import is_record, parse_lines
@@ -107,11 +107,11 @@ def rejected_lines(records: DataFrame, lost_wallets: DataFrame, known_ids: DataF
     return verdicts(rejected.fillna({"reason": "orphan"}), "comment_id", is_error=False)
 
 
-def merged_comments(stored: DataFrame, accepted: DataFrame, run_time: datetime) -> DataFrame:
-    """The new row of each comment that has accepted records. A blank date is the run time."""
+def patched_comments(stored: DataFrame, accepted: DataFrame, run_time: datetime) -> DataFrame:
+    """Some `stored` comments with the accepted records applied. A blank date is the run time."""
     dates = shapes.COMMENT.columns_of_type("TIMESTAMP")
     return patch_rows(
-        matching(stored, accepted, COMMENTS.key),
+        stored,
         accepted.withColumns({name: F.coalesce(name, instant(run_time)) for name in dates}),
         "comment_id",
         ["seq"],
@@ -145,8 +145,8 @@ class CommentBatch:
         ]
 
     def comments(self) -> Change:
-        stored = self._tables.read(COMMENTS)
-        return replace(COMMENTS, merged_comments(stored, self.accepted, self._run_time))
+        stored = matching(self._tables.read(COMMENTS), self.accepted, COMMENTS.key)
+        return replace(COMMENTS, patched_comments(stored, self.accepted, self._run_time))
 
     def profiles(self) -> Change:
         authors = self.accepted.select("seq", "profile.*")
@@ -171,7 +171,7 @@ class CommentBatch:
         return replace(CHECKPOINTS, moved.withColumn("last_scraped_at", instant(self._run_time)))
 
     def quarantine(self) -> Change:
-        return replace(QUARANTINE, with_lines(self.rejects, self._lines, COMMENT_FEED))
+        return quarantine(self._tables, COMMENT_FEED, self._lines, self.rejects)
 
     def counters(self) -> dict[str, int]:
         return {"comments_scraped": self.accepted.count()}

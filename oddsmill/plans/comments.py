@@ -15,7 +15,7 @@ from oddsmill.plans.comment_rules import QUARANTINE, CommentBatch, due_lines
 from oddsmill.plans.runner import Counters, Stage, marking_new, open_tables, run_load
 from oddsmill.sources.feeds import COMMENT_FEED
 from oddsmill.sources.tables import CHECKPOINTS, COMMENTS, EVENTS, PROFILES, REACTIONS
-from oddsmill.sources.warehouse import Commit, Snapshot, Warehouse, replace
+from oddsmill.sources.warehouse import Commit, Snapshot, Warehouse
 
 
 def _apply(commit: Commit, lines: DataFrame, run_time: datetime) -> Counters:
@@ -120,6 +120,5 @@ def retry_orphan_comments(
     waiting = tables.read(QUARANTINE).where("reason = 'orphan'")
     orphans = waiting.join(stored, "entity_id", "left_anti")
     batch = CommentBatch(tables, orphans.select(*COMMENT_FEED.columns), run_time)
-    quarantine = replace(QUARANTINE, batch.quarantine().rows, cleared=batch.accepted)
-    after = tables.publish([batch.comments(), batch.profiles(), batch.reactions(), quarantine])
-    return after.written_after(tables.version, COMMENTS)
+    changes = [batch.comments(), batch.profiles(), batch.reactions(), batch.quarantine()]
+    return tables.publish(changes).written_after(tables.version, COMMENTS)

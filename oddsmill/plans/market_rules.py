@@ -21,7 +21,7 @@ from oddsmill.functions.times import epoch_ms, instant
 from oddsmill.operators.constraints import CLAIM, claim, claims, first_reason, losing_claims
 from oddsmill.operators.joins import matching, skew_join, union_all
 from oddsmill.operators.merge import insert_if_absent, new_ids, new_links, patch_rows, with_defaults
-from oddsmill.plans.runner import verdicts
+from oddsmill.plans.runner import quarantine, verdicts
 from oddsmill.sources import shapes
 from oddsmill.sources.feeds import MARKET_FEED, without_copies
 from oddsmill.sources.payloads import Shape, parse_lines
@@ -137,21 +137,19 @@ def rejected_lines(records: DataFrame, lost_slugs: DataFrame) -> DataFrame:
     return materialize(verdicts(unsound.union(too_late), "market_id", is_error=True))
 
 
-def merged_markets(stored: DataFrame, accepted: DataFrame, run_time: datetime) -> DataFrame:
-    """The new row of each market that has accepted records.
+def patched_markets(stored: DataFrame, accepted: DataFrame, run_time: datetime) -> DataFrame:
+    """The `stored` markets, which may be some rows and columns only, with records applied.
 
     An absent key keeps the earlier value and an explicit null clears it, except that dates and
     tokens always follow the last record.
     """
-    own_values = Shape(shapes.MARKET.fields, tells_null_from_absent=True)
-    updates = parse_lines(accepted.select(*_LINE), own_values).withColumns(
-        {
-            "clob_token_ids": F.coalesce(json_list(F.col("clob_token_ids")), F.array()),
-            "scraped_at": instant(run_time),
-        }
+    wanted = [field for field in shapes.MARKET.fields if field.column in stored.columns]
+    lines = accepted.select(*_LINE, "token_ids")
+    updates = parse_lines(lines, Shape(wanted, tells_null_from_absent=True)).withColumns(
+        {"clob_token_ids": F.coalesce("token_ids", F.array()), "scraped_at": instant(run_time)}
     )
     return patch_rows(
-        matching(stored, accepted, MARKETS.key),
+        stored,
         updates,
         "market_id",
         ["seq"],
@@ -189,8 +187,8 @@ class MarketBatch:
         ]
 
     def markets(self) -> Change:
-        stored = self._tables.read(MARKETS)
-        return replace(MARKETS, merged_markets(stored, self.accepted, self._run_time))
+        stored = matching(self._tables.read(MARKETS), self.accepted, MARKETS.key)
+        return replace(MARKETS, patched_markets(stored, self.accepted, self._run_time))
 
     def first_sights(self, kind: Nested) -> Change:
         """The events or tags that are not stored, each as it first appears."""
@@ -244,7 +242,7 @@ class MarketBatch:
         return replace(OUTCOMES, union_all([moved, new]))
 
     def quarantine(self) -> Change:
-        return replace(QUARANTINE, self._records.drop("reason").join(self.rejects, "seq"))
+        return quarantine(self._tables, MARKET_FEED, self._records, self.rejects)
 
     def counters(self) -> dict[str, int]:
         outcomes = F.coalesce(F.sum(F.array_size("outcome_texts")), F.lit(0))

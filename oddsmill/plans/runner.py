@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions.times import epoch_ms
 from oddsmill.ledger.recorder import Run, latest_run, recorded_run
-from oddsmill.operators.joins import skew_join
+from oddsmill.operators.joins import matching, skew_join
 from oddsmill.sources.feeds import Feed, without_copies
 from oddsmill.sources.scratch import output_folder, temporary_tables
 from oddsmill.sources.tables import Table, quarantine_table
-from oddsmill.sources.warehouse import Commit, Snapshot, Warehouse
+from oddsmill.sources.warehouse import Change, Commit, Snapshot, Warehouse, replace
 
 logger = logging.getLogger(__name__)
 
@@ -125,9 +125,12 @@ def verdicts(rejected: DataFrame, entity_id: str, is_error: Column | bool) -> Da
     )
 
 
-def with_lines(rejects: DataFrame, lines: DataFrame, feed: Feed) -> DataFrame:
-    """`verdicts` with their whole landed lines, ready for the feed's quarantine table.
+def quarantine(tables: Snapshot, feed: Feed, lines: DataFrame, rejects: DataFrame) -> Change:
+    """Quarantine those of the judged `lines` that have `verdicts`, and release the others.
 
-    Fetching the few payloads again is cheaper than carrying all of them through a load.
+    Looking the few payloads up again is cheaper than carrying all of them through a load.
     """
-    return without_copies(skew_join(lines.select(*feed.columns), rejects, ["seq"], "inner"))
+    table = quarantine_table(feed)
+    rejected = without_copies(skew_join(lines.select(*feed.columns), rejects, ["seq"], "inner"))
+    judged_again = matching(lines.select("seq"), tables.read(table), ["seq"])
+    return replace(table, rejected, cleared=judged_again)

@@ -6,6 +6,7 @@ are loaded, and a poll is taken whole or not at all.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +26,8 @@ POLL = ["request_key", "run_id"]
 SIDES = ("BUY", "SELL")
 # A wallet is stored with its most valuable open positions only.
 POSITIONS_PER_WALLET = 500
+# Texts that are stored, but that no rule and no report looks at.
+DESCRIPTIONS = ("title", "slug", "icon", "event_slug", "opposite_outcome", "opposite_asset")
 
 
 def known_wallets(profiles: DataFrame) -> DataFrame:
@@ -151,12 +154,18 @@ def trade_polls(checked: DataFrame) -> DataFrame:
 class TradeBatch:
     """Landed trade lines, judged poll by poll against watermarks that are fixed at the start.
 
-    `judged` holds the `checked_trades` with their poll's ``failed_at``, whether each ``is_read``,
-    and whether it ``is_taken``: valid, new, and read by a poll that succeeds.
+    `judged` holds the wanted `columns` of the `checked_trades` with their poll's ``failed_at``,
+    whether each ``is_read``, and whether it ``is_taken``: valid, new, and read by a poll that
+    succeeds.
     """
 
-    def __init__(self, lines: DataFrame, profiles: DataFrame, stored: DataFrame):
-        checked = materialize(checked_trades(lines, trade_watermarks(profiles, stored)))
+    def __init__(
+        self, lines: DataFrame, profiles: DataFrame, stored: DataFrame, columns: Sequence[str]
+    ):
+        self._columns = list(dict.fromkeys(("transaction_hash", "seq", *columns)))
+        unwanted = shapes.TRADE.columns.keys() - self._columns
+        watermarks = trade_watermarks(profiles, stored)
+        checked = materialize(checked_trades(lines, watermarks).drop(*unwanted))
         fresh = checked.where("is_valid AND NOT is_old")
         self._repeated = matching(stored, fresh, ["transaction_hash"])
         self.polls = trade_polls(checked)
@@ -167,8 +176,7 @@ class TradeBatch:
             .withColumn("is_taken", is_taken)
         )
 
-    def new_trades(self, *columns: str) -> DataFrame:
-        """Some columns of the first taken record of each transaction that is not stored."""
-        wanted = dict.fromkeys(("transaction_hash", "seq", *columns))
-        taken = self.judged.where("is_taken").select(*wanted)
+    def new_trades(self) -> DataFrame:
+        """The first taken record of each transaction that is not stored."""
+        taken = self.judged.where("is_taken").select(*self._columns)
         return insert_if_absent(self._repeated, taken, ["transaction_hash"], ["seq"])

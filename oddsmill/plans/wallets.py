@@ -11,14 +11,12 @@ from oddsmill.functions.times import DEFAULT_RUN_TIME, instant
 from oddsmill.operators.joins import skew_join
 from oddsmill.operators.merge import insert_if_absent
 from oddsmill.plans import wallet_rules as rules
-from oddsmill.plans.runner import Counters, Stage, run_load, verdicts, with_lines
+from oddsmill.plans.runner import Counters, Stage, quarantine, run_load, verdicts
 from oddsmill.sources.feeds import POSITION_FEED, TRADE_FEED
 from oddsmill.sources.scratch import materialize
-from oddsmill.sources.tables import POSITION_POLLS, POSITIONS, PROFILES, TRADES, quarantine_table
+from oddsmill.sources.tables import POSITION_POLLS, POSITIONS, PROFILES, TRADES
 from oddsmill.sources.warehouse import Commit, append, replace
 
-POSITION_QUARANTINE = quarantine_table(POSITION_FEED)
-TRADE_QUARANTINE = quarantine_table(TRADE_FEED)
 FED_TRADE_COLUMNS = [name for name in TRADES.columns if name != "scraped_at"]
 # One transaction can fill several orders.
 FILL_KEY = ("transaction_hash", "asset", "side")
@@ -45,7 +43,7 @@ def _apply_positions(commit: Commit, lines: DataFrame, run_time: datetime) -> Co
         [
             replace(POSITIONS, rules.position_rows(checked, polls, run_time), cleared=wallets),
             replace(POSITION_POLLS, wallets),
-            replace(POSITION_QUARANTINE, with_lines(rejects, lines, POSITION_FEED)),
+            quarantine(tables, POSITION_FEED, lines, rejects),
         ]
     )
     return {
@@ -55,12 +53,13 @@ def _apply_positions(commit: Commit, lines: DataFrame, run_time: datetime) -> Co
 
 
 def _apply_trades(commit: Commit, lines: DataFrame, run_time: datetime) -> Counters:
-    batch = rules.TradeBatch(lines, commit.base.read(PROFILES), commit.base.read(TRADES))
-    new = batch.new_trades(*FED_TRADE_COLUMNS)
+    profiles, stored = commit.base.read(PROFILES), commit.base.read(TRADES)
+    batch = rules.TradeBatch(lines, profiles, stored, FED_TRADE_COLUMNS)
+    new = batch.new_trades()
     written = commit.write(
         [
             append(TRADES, new.withColumn("scraped_at", instant(run_time))),
-            replace(TRADE_QUARANTINE, with_lines(_failed_polls(batch.judged), lines, TRADE_FEED)),
+            quarantine(commit.base, TRADE_FEED, lines, _failed_polls(batch.judged)),
         ]
     )
     users = batch.polls.where("failed_at IS NULL").select("request_key").distinct().count()
@@ -77,7 +76,7 @@ def _apply_fills(commit: Commit, lines: DataFrame, run_time: datetime) -> Counte
     written = commit.write(
         [
             append(TRADES, new.withColumn("scraped_at", instant(run_time))),
-            replace(TRADE_QUARANTINE, with_lines(rejects, lines, TRADE_FEED)),
+            quarantine(commit.base, TRADE_FEED, lines, rejects),
         ]
     )
     return {"trades_scraped": written[TRADES.name]}

@@ -19,14 +19,13 @@ from oddsmill.functions.times import (
 from oddsmill.functions.urls import without_parameter
 from oddsmill.operators.merge import last_per_key
 from oddsmill.operators.ordered import row_count, running
-from oddsmill.plans.market_rules import NESTED_TAGS, MarketBatch
-from oddsmill.plans.runner import open_tables
+from oddsmill.plans.market_rules import NESTED_TAGS, MarketBatch, patched_markets
 from oddsmill.sources import shapes
 from oddsmill.sources.feeds import MARKET_FEED, without_copies
 from oddsmill.sources.payloads import parse_lines
 from oddsmill.sources.stored import Stored
 from oddsmill.sources.tables import MARKETS, TAG_LINKS, TAGS
-from oddsmill.sources.warehouse import Snapshot
+from oddsmill.sources.warehouse import Warehouse
 
 
 def open_market_count() -> Column:
@@ -82,11 +81,22 @@ def strip_url_parameter(spark: SparkSession, data_dir: str, name: str = "schema"
     return Stored(spark, data_dir).markets.select("market_id", cleaned.alias("cleaned_url"))
 
 
-def summarize_tags(tables: Snapshot) -> DataFrame:
-    """Each linked tag with its markets' number, volume and liquidity."""
+def tag_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each tag with the number, volume and liquidity of its markets, after a market load.
+
+    A warehouse is reported as it is, and a folder with a market feed as a load would leave it. A
+    market with several tags counts fully in each.
+    """
+    tables = Warehouse(spark, data_dir, seed_dir=data_dir).snapshot()
+    markets = tables.read(MARKETS).select("market_id", "closed", "volume_num", "liquidity_num")
+    links, labels = tables.read(TAG_LINKS), tables.read(TAGS).select("tag_id", "label")
+    if not tables.version:
+        batch = MarketBatch(tables, MARKET_FEED.read(spark, data_dir), DEFAULT_RUN_TIME)
+        markets = patched_markets(markets, batch.accepted, DEFAULT_RUN_TIME)
+        links = links.union(batch.links(NESTED_TAGS).rows)
+        labels = labels.union(batch.first_sights(NESTED_TAGS).rows.select(*labels.columns))
     totals = (
-        tables.read(TAG_LINKS)
-        .join(tables.read(MARKETS), "market_id")
+        links.join(markets, "market_id")
         .groupBy("tag_id")
         .agg(
             F.count("*").alias("markets"),
@@ -95,22 +105,7 @@ def summarize_tags(tables: Snapshot) -> DataFrame:
             F.sum("liquidity_num").alias("market_liquidity"),
         )
     )
-    return tables.read(TAGS).select("tag_id", "label").join(totals, "tag_id", "right")
-
-
-def tag_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each tag with the number, volume and liquidity of its markets, after a market load.
-
-    A warehouse is reported as it is. For a folder with a market feed, the load is tried out in a
-    scratch folder. A market with several tags counts fully in each.
-    """
-    stored = Stored(spark, data_dir)
-    if stored.is_warehouse:
-        return summarize_tags(stored.snapshot)
-    tables = open_tables(spark, data_dir, output_dir=None)
-    batch = MarketBatch(tables, MARKET_FEED.read(spark, data_dir), DEFAULT_RUN_TIME)
-    changes = [batch.markets(), batch.first_sights(NESTED_TAGS), batch.links(NESTED_TAGS)]
-    return summarize_tags(tables.publish(changes))
+    return labels.join(totals, "tag_id", "right")
 
 
 def snapshot_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from oddsmill.sources.tables import POSITIONS
 
 def _checked_lines(stored: Stored) -> DataFrame:
     lines = POSITION_FEED.read(stored.spark, stored.data_dir)
-    return materialize(rules.checked_positions(lines, stored.profiles))
+    return materialize(rules.checked_positions(lines, stored.profiles).drop(*rules.DESCRIPTIONS))
 
 
 def loaded_positions(stored: Stored) -> DataFrame:
@@ -33,7 +33,7 @@ def loaded_trades(stored: Stored, *columns: str) -> DataFrame:
     if stored.is_warehouse:
         return trades
     lines = TRADE_FEED.read(stored.spark, stored.data_dir)
-    new = rules.TradeBatch(lines, stored.profiles, stored.trades).new_trades(*columns)
+    new = rules.TradeBatch(lines, stored.profiles, stored.trades, columns).new_trades()
     return trades.union(new.select(*columns))
 
 

@@ -12,11 +12,12 @@ from oddsmill.operators.constraints import UNIQUE_VALUE, losing_claims
 from oddsmill.operators.joins import matching
 from oddsmill.operators.trees import mark_anchored
 from oddsmill.plans import comment_rules as rules
+from oddsmill.plans.runner import quarantine
 from oddsmill.sources.feeds import COMMENT_FEED
 from oddsmill.sources.scratch import materialize
 from oddsmill.sources.tables import COMMENTS
 from oddsmill.sources.warehouse import Change, append
-from oddsmill.streaming.rejudging import FirstClaims, rebuilt, requarantined
+from oddsmill.streaming.rejudging import FirstClaims, rebuilt
 from oddsmill.streaming.runner import FILES_PER_BATCH, Tables, history_table, run_stream, unseen
 
 
@@ -50,10 +51,11 @@ def _merge(lines: DataFrame, tables: Tables, run_time: datetime) -> list[Change]
     lost = losing_claims(claimed, rules.stored_wallets(tables.start), wallets.rivals())
     rejects = rules.rejected_lines(records, lost, settled)
     accepted = records.join(rejects.select("seq"), "seq", "left_anti")
-    comments = rules.merged_comments(tables.start.read(COMMENTS), accepted, run_time)
+    stored = matching(tables.start.read(COMMENTS), records, COMMENTS.key)
+    comments = rules.patched_comments(stored, accepted, run_time)
     return [
-        rebuilt(COMMENTS, comments, accepted, rejects, tables),
-        requarantined(COMMENT_FEED, records, rejects, tables),
+        rebuilt(COMMENTS, comments, rejects),
+        quarantine(tables.now, COMMENT_FEED, records, rejects),
         append(history, new),
         wallets.change(),
     ]

@@ -11,11 +11,12 @@ from oddsmill.functions.times import DEFAULT_RUN_TIME
 from oddsmill.operators.constraints import UNIQUE_VALUE, losing_claims
 from oddsmill.operators.joins import matching
 from oddsmill.plans import market_rules as rules
+from oddsmill.plans.runner import quarantine
 from oddsmill.sources.feeds import MARKET_FEED
 from oddsmill.sources.scratch import materialize
 from oddsmill.sources.tables import MARKETS
 from oddsmill.sources.warehouse import Change, append
-from oddsmill.streaming.rejudging import FirstClaims, rebuilt, requarantined
+from oddsmill.streaming.rejudging import FirstClaims, rebuilt
 from oddsmill.streaming.runner import FILES_PER_BATCH, Tables, history_table, run_stream, unseen
 
 
@@ -38,10 +39,11 @@ def _merge(lines: DataFrame, tables: Tables, run_time: datetime) -> list[Change]
     lost = losing_claims(claimed, rules.stored_slugs(tables.start), slugs.rivals())
     rejects = rules.rejected_lines(records, lost)
     accepted = records.join(rejects.select("seq"), "seq", "left_anti")
-    markets = rules.merged_markets(tables.start.read(MARKETS), accepted, run_time)
+    stored = matching(tables.start.read(MARKETS), records, MARKETS.key)
+    markets = rules.patched_markets(stored, accepted, run_time)
     return [
-        rebuilt(MARKETS, markets, accepted, rejects, tables),
-        requarantined(MARKET_FEED, records, rejects, tables),
+        rebuilt(MARKETS, markets, rejects),
+        quarantine(tables.now, MARKET_FEED, records, rejects),
         append(history, new),
         slugs.change(),
     ]

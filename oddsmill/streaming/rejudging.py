@@ -12,12 +12,9 @@ from pyspark.sql import functions as F
 
 from oddsmill.operators.constraints import CLAIM, UNIQUE_VALUE
 from oddsmill.operators.joins import matching
-from oddsmill.plans.runner import with_lines
-from oddsmill.sources.feeds import Feed
 from oddsmill.sources.scratch import materialize_measured
-from oddsmill.sources.tables import Table, columns, quarantine_table
+from oddsmill.sources.tables import Table, columns
 from oddsmill.sources.warehouse import Change, Snapshot, replace
-from oddsmill.streaming.runner import Tables
 
 
 class FirstClaims:
@@ -50,19 +47,6 @@ class FirstClaims:
         return replace(self._table, self._touched)
 
 
-def rebuilt(
-    table: Table, merged: DataFrame, accepted: DataFrame, rejects: DataFrame, tables: Tables
-) -> Change:
-    """Put the rows `merged` from `accepted` in place, and undo entities with only `rejects`."""
-    rejected = rejects.select("entity_id").distinct().toDF(*table.key)
-    supported = accepted.select(*table.key).distinct()
-    unsupported = rejected.join(supported, list(table.key), "left_anti")
-    restored = matching(tables.start.read(table), unsupported, table.key)
-    return replace(table, merged.unionByName(restored), cleared=unsupported)
-
-
-def requarantined(feed: Feed, records: DataFrame, rejects: DataFrame, tables: Tables) -> Change:
-    """Quarantine the `rejects` among `records`, and release the others."""
-    quarantine = quarantine_table(feed)
-    judged_again = matching(tables.now.read(quarantine), records, ["seq"])
-    return replace(quarantine, with_lines(rejects, records, feed), cleared=judged_again)
+def rebuilt(table: Table, rows: DataFrame, rejects: DataFrame) -> Change:
+    """Put rebuilt `rows` in place, and remove the entities of which only `rejects` are left."""
+    return replace(table, rows, cleared=rejects.select("entity_id").toDF(*table.key))

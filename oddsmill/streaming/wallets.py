@@ -18,8 +18,8 @@ from oddsmill.functions.times import (
 from oddsmill.operators.joins import matching
 from oddsmill.operators.merge import earlier_firsts
 from oddsmill.plans import wallet_rules as rules
-from oddsmill.plans.runner import verdicts, with_lines
-from oddsmill.plans.wallets import FED_TRADE_COLUMNS, TRADE_QUARANTINE
+from oddsmill.plans.runner import quarantine, verdicts
+from oddsmill.plans.wallets import FED_TRADE_COLUMNS
 from oddsmill.sources import shapes
 from oddsmill.sources.feeds import POSITION_FEED, TRADE_FEED
 from oddsmill.sources.payloads import parse_lines
@@ -102,7 +102,7 @@ def _merge_trades(lines: DataFrame, tables: Tables, run_time: datetime) -> list[
     return [
         *changes,
         replace(TRADES, firsts.withColumn("scraped_at", instant(run_time)), only_where="displaces"),
-        replace(TRADE_QUARANTINE, with_lines(rejects, lines, TRADE_FEED)),
+        quarantine(tables.now, TRADE_FEED, lines, rejects),
     ]
 
 

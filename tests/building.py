@@ -74,7 +74,8 @@ class Folder:
             self._files_landed += 1
             file = Path(self.path, source, f"{self._files_landed}.json")
             file.parent.mkdir(exist_ok=True)
-            file.write_text("".join(json.dumps(row, default=datetime.isoformat) + "\n" for row in batch))
+            lines = (json.dumps(row, default=datetime.isoformat) for row in batch)
+            file.write_text("\n".join(lines))
             os.utime(file, (at(minutes=self._files_landed).timestamp(),) * 2)
         return self.path
 
@@ -92,7 +93,9 @@ def line(seq: int, payload: Mapping | str | None = None, key: str = "", **envelo
     return {"seq": seq, "request_key": key, "payload": text, **usual, **envelope}
 
 
-def comment_line(seq: int, comment_id: str, parent: Any = ABSENT, event: str = "1", **keys: Any) -> Row:
+def comment_line(
+    seq: int, comment_id: str, parent: Any = ABSENT, event: str = "1", **keys: Any
+) -> Row:
     usual = {"body": "text", "parentEntityType": "Event", "profile": {"baseAddress": "ann"}}
     return line(seq, {"id": comment_id, "parentCommentID": parent, **usual, **keys}, event)
 
@@ -118,7 +121,9 @@ def position_line(seq: int, wallet: str, run_id: int = 1, **keys: Any) -> Row:
     return line(seq, payload | keys, wallet, run_id=run_id, feed="positions")
 
 
-def trade_line(seq: int, wallet: str, hour: float, page: int = 0, limit: int = 100, **keys: Any) -> Row:
+def trade_line(
+    seq: int, wallet: str, hour: float, page: int = 0, limit: int = 100, **keys: Any
+) -> Row:
     trade = {"side": "BUY", "transactionHash": f"h{seq}", "price": 0.5}
     payload = _holding(wallet) | trade | {"timestamp": int(at(hours=hour).timestamp())} | keys
     return line(seq, payload, wallet, page_offset=page, page_limit=limit, feed="trades")
@@ -139,8 +144,8 @@ def event(event_id: str, **values: Any) -> Row:
 
 
 def outcome(outcome_id: int, token_id: str, market_id: str = "m", **values: Any) -> Row:
-    usual = {"outcome_text": "Yes", "prices_count": 0}
-    return {"outcome_id": outcome_id, "token_id": token_id, "market_id": market_id, **usual, **values}
+    usual = {"market_id": market_id, "outcome_text": "Yes", "prices_count": 0}
+    return {"outcome_id": outcome_id, "token_id": token_id, **usual, **values}
 
 
 def price(outcome_id: int, ts: datetime, value: float) -> Row:

@@ -53,9 +53,12 @@ def _in_utc(value: Any) -> Any:
 
 def _sort_key(row: Iterable[Any]) -> tuple:
     """Exact values decide the order, so that rows pair up despite small differences in sums."""
-    exact = [value for value in row if not isinstance(value, float)]
-    ordered = [(type(value).__name__, repr(value) if isinstance(value, list) else value) for value in exact]
-    return ordered, [value for value in row if isinstance(value, float)]
+    exact = [
+        (type(value).__name__, repr(value) if isinstance(value, list) else value)
+        for value in row
+        if not isinstance(value, float)
+    ]
+    return exact, [value for value in row if isinstance(value, float)]
 
 
 def _is_close(got: Any, wanted: Any) -> bool:

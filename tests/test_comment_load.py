@@ -21,13 +21,20 @@ def reaction(reaction_id, kind="HEART", user="bob"):
 
 def test_edits_profiles_and_reactions(spark, folder, output_dir):
     kept = [{"reaction_id": name, "reaction_type": "OLD", "user_address": "cy"} for name in "pq"]
+    incomplete = [reaction(""), reaction("s", None), reaction("t", user="")]
     folder.write(
         stored_events=[event("1")],
         stored_profiles=[profile("ann", user_name="Ann")],
-        stored_comments=[comment("old", "root", reply_address="cy", report_count=4, reactions=kept)],
+        stored_comments=[
+            comment("old", "root", reply_address="cy", report_count=4, reactions=kept)
+        ],
         comment_feed=[
-            comment_line(1, "old", "", replyAddress=None, reportCount=None, reactions=[reaction("p")]),
-            comment_line(2, "new", "old", replyAddress="ann", reactionCount=2, profile=author("bob")),
+            comment_line(
+                1, "old", "", replyAddress=None, reportCount=None, reactions=[reaction("p")]
+            ),
+            comment_line(
+                2, "new", "old", replyAddress="ann", reactionCount=2, profile=author("bob")
+            ),
             comment_line(3, "new", profile=author("bob", name="Late"), reactions=[reaction("r")]),
             comment_line(
                 4,
@@ -37,7 +44,7 @@ def test_edits_profiles_and_reactions(spark, folder, output_dir):
                 userAddress="ignored",
                 createdAt="2025-01-02",
                 profile=author("ann", name="Renamed"),
-                reactions=[reaction("r", "A"), reaction("r", "B"), reaction(""), reaction("s", None)],
+                reactions=[reaction("r", "A"), reaction("r", "B"), *incomplete],
             ),
         ],
     )

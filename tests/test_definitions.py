@@ -11,12 +11,12 @@ from oddsmill.plans.full import load_all
 from oddsmill.plans.markets import load_outcomes
 from tests.comparing import assert_same, rows, sql_result
 
-DEFINED = sorted(JOBS.keys() & {path.stem for path in Path(oddsmill.__file__).parent.rglob("*.sql")})
+STATEMENTS = {path.stem for path in Path(oddsmill.__file__).parent.rglob("*.sql")}
 # Plan nodes that pair every row with every other, or take rows through Python.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize("name", sorted(JOBS.keys() & STATEMENTS))
 def test_job_matches_its_definition(spark, small_tables, name):
     result = JOBS[name](spark, small_tables)
     assert_same(result, sql_result(small_tables, definition(name)))
@@ -31,10 +31,12 @@ def test_outcomes_match_their_definition_but_for_new_ids(spark, small_tables):
 
     ids = dict(rows(outcomes, "token_id", "outcome_id"))
     assert len(set(ids.values()) - {None}) == len(ids)
-    assert all(kept in (None, ids[token]) for token, kept in rows(expected, "token_id", "outcome_id"))
+    for token, stored_id in rows(expected, "token_id", "outcome_id"):
+        assert stored_id in (None, ids[token])
 
 
 def test_the_full_load_counts_what_its_definition_counts(spark, small_tables):
     record = load_all(spark, small_tables)
-    assert_same(record.drop("duration_ms"), sql_result(small_tables, definition("full_load_counters")))
+    expected = sql_result(small_tables, definition("full_load_counters"))
+    assert_same(record.drop("duration_ms"), expected)
     assert record.first().duration_ms > 0

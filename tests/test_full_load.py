@@ -10,7 +10,7 @@ from oddsmill.plans import full
 from oddsmill.plans.runner import run_load
 from oddsmill.sources.tables import COMMENTS, MARKETS
 from tests.building import Folder, at, comment_line, line, price_line, published
-from tests.comparing import rows
+from tests.comparing import assert_same, rows
 
 RUN_TIME = at(days=30)
 
@@ -43,7 +43,7 @@ def test_later_stages_see_what_the_first_one_added(spark, undisturbed):
     assert stages == [(1, "markets"), (2, "markets"), (3, "price-history")]
 
 
-def test_a_restart_ends_with_the_tables_of_an_undisturbed_run(spark, input_dir, undisturbed, output_dir):
+def test_a_restart_ends_like_an_undisturbed_run(spark, input_dir, undisturbed, output_dir):
     markets, comments, prices = full.STAGES
 
     def write_and_stop(*arguments):
@@ -59,8 +59,9 @@ def test_a_restart_ends_with_the_tables_of_an_undisturbed_run(spark, input_dir,
     counts = full.restart_full_load(spark, input_dir, output_dir)
     assert {("markets", 0, 1), ("comments", 0, 1), ("prices", 0, 2)} < set(rows(counts))
     for table in full.LOADED_TABLES:
-        assert rows(published(spark, output_dir, table)) == rows(published(spark, undisturbed, table))
-    runs = rows(recent_runs(spark, output_dir), "recency", "status", "markets_scraped", "error_count")
+        assert_same(published(spark, output_dir, table), published(spark, undisturbed, table))
+    shown = ("recency", "status", "markets_scraped", "error_count")
+    runs = rows(recent_runs(spark, output_dir), *shown)
     assert runs == [(1, "completed", 1, 3), (2, "failed", 1, 2)]
 
 

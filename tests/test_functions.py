@@ -20,7 +20,7 @@ def assert_maps(spark, function, expected, sql_type="STRING"):
 
 
 def test_iso_dates_become_utc_instants_cut_to_milliseconds(spark):
-    no_dates = [None, "", "soon", "2025", "10:30", "2025-13-01", "2025-02-30", "2025-03-01\n", "now"]
+    no_dates = ["soon", "2025", "10:30", "2025-13-01", "2025-02-30", "2025-03-01\n", "now"]
     assert_maps(
         spark,
         lambda _: F.expr(times.parse_date_sql("given")),
@@ -32,7 +32,7 @@ def test_iso_dates_become_utc_instants_cut_to_milliseconds(spark):
             "2025-03-01 10:20:30+00": utc(2025, 3, 1, 10, 20, 30),
             "2025-03-01T00:20:30+02:00": utc(2025, 2, 28, 22, 20, 30),
             "2025-03-01T10:20:30.123999Z": utc(2025, 3, 1, 10, 20, 30, 123000),
-            **dict.fromkeys(no_dates),
+            **dict.fromkeys([None, "", *no_dates]),
         },
     )
 

@@ -50,7 +50,9 @@ def test_components_are_named_after_their_lowest_node(spark):
 def test_page_rank_is_within_a_percent_of_the_solved_limit(spark):
     draw = random.Random(7)
     # A hub, a pair that only feeds itself, a long chain, and nodes that pass nothing on.
-    votes = Counter((draw.randrange(1, 150), draw.choice([0, draw.randrange(170)])) for _ in range(400))
+    votes = Counter(
+        (draw.randrange(1, 150), draw.choice([0, draw.randrange(170)])) for _ in range(400)
+    )
     votes.update([(0, 170), (170, 171), (171, 170), (0, 172), *pairwise(range(172, 200))])
     nodes = sorted({node for edge in votes for node in edge})
     weights = np.array([[votes[source, target] for target in nodes] for source in nodes], float)

@@ -32,7 +32,8 @@ def test_entries_are_folded_by_time_and_not_by_arrival(spark, folder):
         (2, "markets", "running", None),
         (3, None, None, -1000),
     ]
-    assert rows(ledger, "run_id", "markets_scraped", "users_processed", "errors", "error_count") == [
+    counted = ("markets_scraped", "users_processed", "errors", "error_count")
+    assert rows(ledger, "run_id", *counted) == [
         (1, 4, 2, "market\nprice\nother", 3),
         (2, 0, 0, None, 0),
         (3, 0, 0, None, 0),

@@ -14,7 +14,7 @@ QUARANTINE = tables.quarantine_table(MARKET_FEED)
 
 
 def test_absent_keys_keep_nulls_clear_and_dates_always_follow(spark, folder, output_dir):
-    filled = {"category": "Sports", "question": "Old?", "closed_time": at(), "clob_token_ids": ["t"]}
+    filled = dict(category="Sports", question="Old?", closed_time=at(), clob_token_ids=["t"])
     folder.write(
         stored_markets=[market("stored", **filled), market("untouched", **filled)],
         market_feed=[
@@ -83,7 +83,10 @@ def test_nested_tables_over_two_loads(spark, folder, output_dir):
     def listing(market_id, title, tag_id, tokens, texts):
         return {
             "id": market_id,
-            "events": [{"id": "e", "title": title, "featured": None, "tweetCount": 3}, {"id": "old"}],
+            "events": [
+                {"id": "e", "title": title, "featured": None, "tweetCount": 3},
+                {"id": "old", "title": title},
+            ],
             "tags": [{"id": tag_id, "label": title}] * 2,
             "clobTokenIds": tokens,
             "outcomes": texts,
@@ -149,13 +152,17 @@ def test_refreshing_updates_events_but_not_their_stored_slugs(spark, folder, out
 def test_quarantined_lines_can_be_landed_again(spark, folder, output_dir, tmp_path):
     folder.write(
         stored_markets=[market("holder", slug="wanted")],
-        market_feed=[line(1, {"id": "holder", "slug": "other"}), line(2, {"id": "m", "slug": "wanted"})],
+        market_feed=[
+            line(1, {"id": "holder", "slug": "other"}),
+            line(2, {"id": "m", "slug": "wanted"}),
+        ],
     )
     assert rows(load_markets(spark, folder.path, output_dir), "slug") == [("other",)]
 
     replay_dir = str(tmp_path / "replay")
     MARKET_FEED.land(published(spark, output_dir, QUARANTINE), replay_dir)
     assert rows(load_markets(spark, replay_dir, output_dir), "slug") == [("other",), ("wanted",)]
+    assert published(spark, output_dir, QUARANTINE).isEmpty()
 
 
 def test_snapshots_accumulate_once_per_time(spark, folder, output_dir):

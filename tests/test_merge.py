@@ -48,7 +48,8 @@ def test_the_first_write_wins_however_the_rows_are_split(spark):
 def test_a_late_first_row_displaces_all_but_final_rows(spark):
     stored = frame(spark, "id STRING, seq BIGINT", [("final", None), ("later", 9), ("same", 5)])
     fed = frame(spark, "id STRING, seq BIGINT", product(["final", "later", "same", "new"], [5, 6]))
-    assert rows(earlier_firsts(stored, fed, ["id"], ["seq"])) == [("later", 5, True), ("new", 5, False)]
+    winners = earlier_firsts(stored, fed, ["id"], ["seq"])
+    assert rows(winners) == [("later", 5, True), ("new", 5, False)]
 
 
 def test_new_ids_are_free_unique_and_repeatable(spark):
@@ -79,7 +80,8 @@ def test_stored_holders_come_before_the_first_claim(spark):
 
 
 def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, like_a_cluster):
-    facts = spark.range(0, 200_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 999) AS k", "id")
+    numbers = spark.range(0, 200_000, numPartitions=8)
+    facts = numbers.selectExpr("IF(id % 3 = 0, 0, id % 999) AS k", "id")
     highest = facts.groupBy("k").agg(F.max("id").alias("highest"))
     result = skew_join(facts, highest, ["k"], "left").groupBy("k").agg(F.expr("min(highest - id)"))
     assert {gap for _, gap in result.collect()} == {0}

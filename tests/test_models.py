@@ -132,7 +132,7 @@ def test_a_bias_is_learned_from_past_labels_only(spark, folder):
 
 def test_suggestions_beat_popularity_on_later_trades(spark, large_tables):
     def pairs(condition):
-        statement = f"SELECT DISTINCT proxy_wallet, condition_id FROM stored_trades WHERE {condition}"
+        statement = f"SELECT proxy_wallet, condition_id FROM stored_trades WHERE {condition}"
         return set(rows(sql_result(large_tables, statement)))
 
     past, later = pairs(f"ts < '{JUNE}'"), pairs(f"ts >= '{JUNE}'")
@@ -150,7 +150,8 @@ def test_suggestions_beat_popularity_on_later_trades(spark, large_tables):
     suggested = {(wallet, condition) for wallet, _, condition, _ in suggestions}
     assert len(suggested) == len(popular) and not suggested & past
     assert {condition for _, condition in suggested} <= set(candidates)
-    for listed in grouped((wallet, (place, -score)) for wallet, place, _, score in suggestions).values():
+    lists = grouped((wallet, (place, -score)) for wallet, place, _, score in suggestions)
+    for listed in lists.values():
         places, scores = zip(*listed)
         assert places == tuple(range(1, 11)) and list(scores) == sorted(scores)
     assert len(suggested & later) > 1.5 * len(popular & later)
@@ -183,7 +184,8 @@ def test_communities_keep_most_replies_inside(spark, large_tables):
     communities = rows(commenter_communities(spark, large_tables))
     community_of = {user: community for user, community, _ in communities}
     members = grouped((community, user) for user, community, _ in communities)
-    assert all((name, size) == (min(members[name]), len(members[name])) for _, name, size in communities)
+    for _, name, size in communities:
+        assert (name, size) == (min(members[name]), len(members[name]))
 
     inside, volume = 0, Counter()
     for source, target, weight in rows(reply_graph(Stored(spark, large_tables).comments)):
@@ -201,14 +203,16 @@ def test_topics_recover_the_subjects_behind_chatter(spark, folder):
 
     # The comments are made up for the test.
     def body(number):
-        return " ".join(draw.choices(chatter, k=4) + draw.choices(subjects[number % 3], k=2)).title()
+        words = draw.choices(chatter, k=4) + draw.choices(subjects[number % 3], k=2)
+        return " ".join(words).title()
 
     folder.write(
         stored_events=[event(str(number)) for number in range(31)],
         stored_comments=[comment(str(n), event_id=str(n % 30), body=body(n)) for n in range(600)],
     )
     topics = comment_topics(spark, folder.path, topics=3)
-    mixes = grouped((int(name), mix) for name, *mix in rows(topics, "event_id", "share", "top_words"))
+    shares = rows(topics, "event_id", "share", "top_words")
+    mixes = grouped((int(name), mix) for name, *mix in shares)
     assert [share for share, _ in mixes.pop(30)] == pytest.approx([1 / 3] * 3)
     assert len(mixes) == 30
     for number, mix in mixes.items():

@@ -17,7 +17,7 @@ pytestmark = pytest.mark.usefixtures("like_a_cluster")
 def lopsided(spark):
     draw = random.Random(2)
     groups = draw.choices(["hot", None, "a", "b", "c"], weights=[20, 10, 1, 1, 1], k=900)
-    values = [(group, place, draw.choice([None, *range(999)])) for place, group in enumerate(groups)]
+    values = [(key, place, draw.choice([None, *range(999)])) for place, key in enumerate(groups)]
     return frame(spark, "k STRING, place INT, amount BIGINT", draw.sample(values, len(values)))
 
 
@@ -38,11 +38,13 @@ def test_running_measures_equal_a_plain_window(lopsided, keys, include_current):
     }
     order = [F.desc("place")]
     frame_end = 0 if include_current else -1
-    plain = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-    assert_same(
-        running(lopsided, keys, order, measures, include_current=include_current, whole_group_rows=100),
-        lopsided.withColumns({name: how(value).over(plain) for name, (how, value) in measures.items()}),
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, frame_end)
+    plain = {name: combine(value).over(so_far) for name, (combine, value) in measures.items()}
+    chunked = running(
+        lopsided, keys, order, measures, include_current=include_current, whole_group_rows=100
     )
+    assert_same(chunked, lopsided.withColumns(plain))
 
 
 @pytest.mark.parametrize("whole_group_rows", [20, 10_000])

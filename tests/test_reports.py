@@ -41,8 +41,12 @@ def awkward(spark, tmp_path_factory):
             market("void", outcome_prices='["1", "0", null]', **resolved),
             market("twice", outcome_prices='["1", "1"]', resolution_source="?#?", **resolved),
         ],
-        stored_events=[event("1", comment_count=1, last_offset=3), event("10"), event("2"), event("x")],
-        stored_outcomes=[outcome(1, "yes", prices_count=4), outcome(2, "no"), outcome(3, "far", "?")],
+        stored_events=[event("1", comment_count=1, last_offset=3), *map(event, ["10", "2", "x"])],
+        stored_outcomes=[
+            outcome(1, "yes", prices_count=4),
+            outcome(2, "no"),
+            outcome(3, "far", "?"),
+        ],
         stored_prices=[
             price(1, at(), 1.0),
             price(1, at(milliseconds=1), 0.0),
@@ -101,7 +105,8 @@ def test_audits_write_what_they_find(spark, awkward, output_dir):
     dangling = rows(spark.read.parquet(f"{output_dir}/dangling_references"))
     assert {("price_outcome", "7", 4), ("comment_parent", "", 1)} < set(dangling)
     offending = spark.read.parquet(f"{output_dir}/offending_rows")
-    assert rows(offending, "field", "found") == [("run_type", None), ("side", "buy"), ("status", None)]
+    found = rows(offending, "field", "found")
+    assert found == [("run_type", None), ("side", "buy"), ("status", None)]
 
 
 def test_price_parameters(spark, awkward):
@@ -123,7 +128,8 @@ def test_a_range_read_opens_only_its_own_weeks(spark, awkward, output_dir):
     write_trade_archive(Stored(spark, awkward).trades, output_dir)
 
     def read(first_day, end_day, **narrowing):
-        return read_trade_archive(spark, output_dir, at(days=first_day), at(days=end_day), **narrowing)
+        start, end = at(days=first_day), at(days=end_day)
+        return read_trade_archive(spark, output_dir, start, end, **narrowing)
 
     assert rows(read(0, 2), "transaction_hash") == [("a",), ("b",)]
     assert rows(read(3, 999, wallet="w"), "transaction_hash") == [("f",), ("g",)]

@@ -64,9 +64,10 @@ def test_replies_wait_for_their_parent_and_fall_with_it(spark, folder, run, quar
     def by(address):
         return {"baseAddress": address, "proxyWallet": "contested"}
 
-    replies = [comment_line(5, "c", "b"), comment_line(6, "b", "a"), comment_line(9, "s", body="edit")]
+    edit = comment_line(9, "s", body="edit")
+    replies = [comment_line(5, "c", "b"), comment_line(6, "b", "a"), edit]
     parent = [comment_line(4, "a", profile=by("second")), comment_line(3, "s", reactionCount=2)]
-    rightful = [comment_line(1, "z", profile=by("first")), replies[2]]
+    rightful = [comment_line(1, "z", profile=by("first")), edit]
     folder.write(
         stored_events=[make.event("1")],
         stored_comments=[make.comment("s")],
@@ -78,7 +79,10 @@ def test_replies_wait_for_their_parent_and_fall_with_it(spark, folder, run, quar
     assert rows(stream(parent), "comment_id") == list(zip("abcs"))
     assert quarantined(COMMENT_FEED) == []
     comments = stream(rightful)
-    assert rows(comments, "comment_id", "body", "reaction_count") == [("s", "edit", 2), ("z", "text", 0)]
+    assert rows(comments, "comment_id", "body", "reaction_count") == [
+        ("s", "edit", 2),
+        ("z", "text", 0),
+    ]
     assert quarantined(COMMENT_FEED) == [(4, "wallet_taken"), (5, "orphan"), (6, "orphan")]
     assert_same(comments, load_comments(spark, folder.path).select(*comments.columns))
 

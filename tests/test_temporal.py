@@ -22,15 +22,18 @@ def moments(draw, count):
 
 def test_as_of_join_finds_the_latest_point_however_old(spark):
     draw = random.Random(4)
-    points = {(key, ts): draw.random() for key, size in [(1, 80), (2, 3)] for ts in moments(draw, size)}
-    asked = [(n, draw.choice([1, 2, 3, None]), ts) for n, ts in enumerate([*moments(draw, 300), None])]
+    sizes = {1: 80, 2: 3}
+    points = {(key, ts): draw.random() for key in sizes for ts in moments(draw, sizes[key])}
+    times = [*moments(draw, 300), None]
+    asked = [(n, draw.choice([1, 2, 3, None]), ts) for n, ts in enumerate(times)]
 
     def answer(key, when):
-        earlier = [(ts, value) for (k, ts), value in points.items() if k == key and when and ts <= when]
+        earlier = [(ts, v) for (k, ts), v in points.items() if k == key and when and ts <= when]
         return max(earlier, default=(None, None))
 
     series = frame(spark, "k INT, ts TIMESTAMP, v DOUBLE", [(*key, v) for key, v in points.items()])
-    joined = as_of_join(frame(spark, "n INT, k INT, asked TIMESTAMP", asked), series, "k", "asked", "ts")
+    questions = frame(spark, "n INT, k INT, asked TIMESTAMP", asked)
+    joined = as_of_join(questions, series, "k", "asked", "ts")
     assert rows(joined, "n", "ts", "v") == [(n, *answer(key, when)) for n, key, when in asked]
 
 

@@ -2,17 +2,16 @@ import pytest
 
 from oddsmill.audits.wallets import missed_trades, wallet_poll_report
 from oddsmill.ledger.runs import recent_runs
-from oddsmill.plans.wallets import (
-    POSITION_QUARANTINE,
-    TRADE_QUARANTINE,
-    backfill_trade_fills,
-    load_positions,
-    load_trades,
-)
+from oddsmill.plans.wallets import backfill_trade_fills, load_positions, load_trades
 from oddsmill.reports.positions import position_changes, wallet_portfolios
+from oddsmill.sources.feeds import POSITION_FEED, TRADE_FEED
+from oddsmill.sources.tables import quarantine_table
 from tests.building import ABSENT, at, line, position_line, profile, published, trade, trade_line
 from tests.comparing import rows
 
+POSITION_QUARANTINE = quarantine_table(POSITION_FEED)
+TRADE_QUARANTINE = quarantine_table(TRADE_FEED)
+
 
 def users(*wallets):
     return [profile("no wallet"), *(profile(f"owner of {wallet}", wallet) for wallet in wallets)]
@@ -20,7 +19,7 @@ def users(*wallets):
 
 def test_a_wallet_is_replaced_whole_by_its_latest_successful_poll(spark, folder, output_dir):
     wallets = ["changed", "emptied", "failed", "late", "unpolled"]
-    first_polls = [position_line(seq, wallet, 2) for seq, wallet in enumerate([*wallets, "unknown"])]
+    first_polls = [position_line(seq, key, 2) for seq, key in enumerate([*wallets, "unknown"])]
     folder.write(stored_profiles=users(*wallets), wallet_feed=first_polls)
     assert load_positions(spark, folder.path, output_dir).count() == 5
 

@@ -57,15 +57,18 @@ def test_of_two_loads_from_one_version_only_the_first_is_published(warehouse, no
     assert rows(warehouse.snapshot().read(NOTES)) == [("a", "1")]
 
 
-def test_compaction_takes_in_the_seed_and_changes_no_row(spark, folder, warehouse):
+def test_compaction_takes_in_the_seed_and_changes_no_row(spark, folder, warehouse, notes):
     folder.write(stored_prices=[price(1, at(), 0.1), price(2, at(), 0.2)])
     schema = "outcome_id BIGINT, ts TIMESTAMP, price DOUBLE, seq BIGINT"
-    before = warehouse.snapshot().publish([replace(PRICES, frame(spark, schema, [(2, at(), 0.3, 9)]))])
+    restated = frame(spark, schema, [(2, at(), 0.3, 9)])
+    first = warehouse.snapshot().publish([replace(PRICES, restated), append(NOTES, notes("a1"))])
+    before = first.publish([replace(NOTES, notes("b1"), cleared=notes("a-"))])
 
     assert ("prices", 2) in rows(compact_tables(spark, warehouse.root, min_folders=1))
     after = warehouse.snapshot()
     assert rows(after.read(PRICES)) == rows(before.read(PRICES))
     assert rows(after.written_after(0, PRICES), "price") == [(0.3,)]
+    assert rows(after.read(NOTES)) == [("b", "1")] and after.folder_count(NOTES) == 1
     assert not any(folder.path in file for file in after.read(PRICES).inputFiles())
 
 
