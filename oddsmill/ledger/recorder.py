@@ -62,10 +62,10 @@ class Run:
             F.concat_ws(": ", line, "entity_id", "reason", "fetch_error").alias("message"),
         ).write.json(f"{self._folder.path}/{stage}-errors")
 
-    def complete(self, status: str) -> None:
+    def complete(self, status: str, message: str | None = None) -> None:
         """End the run, unless it has ended before."""
         if self.status() == "running":
-            self._note("complete", "complete", status=status)
+            self._note("complete", "complete", status=status, message=message)
 
     def _entry(self, file_name: str) -> dict[str, Any]:
         file = self._folder / f"{file_name}.json"
@@ -103,12 +103,12 @@ def recorded_run(
     """
     previous = latest_run(spark, output_dir, run_type)
     if previous:
-        previous.complete("failed")
+        previous.complete("failed", "the run was stopped without a trace")
     run = Run(_log_folder(spark, output_dir), time.time_ns() // 1000, run_type)
     run.start(run_time)
     try:
         yield run
-    except BaseException:
-        run.complete("failed")
+    except BaseException as error:
+        run.complete("failed", f"{type(error).__name__}: {error}")
         raise
     run.complete("completed")

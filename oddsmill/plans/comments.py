@@ -5,6 +5,7 @@ Folders are used as in `oddsmill.plans.markets`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DEFAULT_RUN_TIME
 from oddsmill.plans.comment_rules import QUARANTINE, CommentBatch, due_lines
-from oddsmill.plans.runner import Counters, Stage, marking_new, open_tables, run_load
+from oddsmill.plans.runner import Counters, Load, Stage, run_load, update_tables
 from oddsmill.sources.feeds import COMMENT_FEED
+from oddsmill.sources.scratch import temporary_tables
 from oddsmill.sources.tables import CHECKPOINTS, COMMENTS, EVENTS, PROFILES, REACTIONS
-from oddsmill.sources.warehouse import Commit, Snapshot, Warehouse
+from oddsmill.sources.warehouse import Change, Commit, Snapshot, Warehouse
 
 
 def _apply(commit: Commit, lines: DataFrame, run_time: datetime) -> Counters:
@@ -27,12 +29,16 @@ def _apply(commit: Commit, lines: DataFrame, run_time: datetime) -> Counters:
 COMMENT_STAGE = Stage("comments", COMMENT_FEED, _apply)
 
 
-def _open(
-    spark: SparkSession, input_dir: str, output_dir: str | None
-) -> tuple[Snapshot, CommentBatch]:
-    tables = open_tables(spark, input_dir, output_dir)
-    due = due_lines(COMMENT_FEED.read(spark, input_dir), tables)
-    return tables, CommentBatch(tables, due, DEFAULT_RUN_TIME)
+def _update(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None,
+    part: Callable[[CommentBatch], Change],
+) -> Load:
+    def changes(tables: Snapshot, lines: DataFrame) -> list[Change]:
+        return [part(CommentBatch(tables, due_lines(lines, tables), DEFAULT_RUN_TIME))]
+
+    return update_tables(spark, COMMENT_FEED, changes, input_dir, output_dir)
 
 
 def load_comments(
@@ -57,15 +63,14 @@ def comment_rejects(
     Returns each rejected record with the first reason that applies: 'unreadable', 'bad_field',
     'bad_date', 'wallet_taken' (a new author with someone else's wallet) or 'orphan'.
     """
-    tables, batch = _open(spark, input_dir, output_dir)
-    rejects = tables.publish([batch.quarantine()]).written_after(tables.version, QUARANTINE)
+    rejects = _update(spark, input_dir, output_dir, CommentBatch.quarantine).written(QUARANTINE)
     return rejects.selectExpr("seq", "request_key AS event_id", "entity_id AS comment_id", "reason")
 
 
 def load_profiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the authors of accepted comments; a profile keeps the values of its first sight."""
-    tables, batch = _open(spark, input_dir, output_dir)
-    return marking_new(tables, tables.publish([batch.profiles()]), PROFILES).drop("profile_image")
+    load = _update(spark, input_dir, output_dir, CommentBatch.profiles)
+    return load.appended(PROFILES).drop("profile_image")
 
 
 def load_reactions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,9 +78,9 @@ def load_reactions(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     A reaction with a blank id, type or user is dropped without harm to its comment.
     """
-    tables, batch = _open(spark, input_dir, output_dir)
-    earlier = tables.read(REACTIONS).select("reaction_id", F.lit(False).alias("is_new"))
-    reactions = tables.publish([batch.reactions()]).read(REACTIONS)
+    load = _update(spark, input_dir, output_dir, CommentBatch.reactions)
+    earlier = load.before.read(REACTIONS).select("reaction_id", F.lit(False).alias("is_new"))
+    reactions = load.after.read(REACTIONS)
     return reactions.join(earlier, "reaction_id", "left").fillna({"is_new": True})
 
 
@@ -119,6 +124,7 @@ def retry_orphan_comments(
     stored = tables.read(COMMENTS).selectExpr("comment_id AS entity_id")
     waiting = tables.read(QUARANTINE).where("reason = 'orphan'")
     orphans = waiting.join(stored, "entity_id", "left_anti")
-    batch = CommentBatch(tables, orphans.select(*COMMENT_FEED.columns), run_time)
-    changes = [batch.comments(), batch.profiles(), batch.reactions(), batch.quarantine()]
-    return tables.publish(changes).written_after(tables.version, COMMENTS)
+    with temporary_tables(spark):
+        batch = CommentBatch(tables, orphans.select(*COMMENT_FEED.columns), run_time)
+        changes = [batch.comments(), batch.profiles(), batch.reactions(), batch.quarantine()]
+        return tables.publish(changes).written_after(tables.version, COMMENTS)

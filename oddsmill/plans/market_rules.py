@@ -42,7 +42,7 @@ QUARANTINE = quarantine_table(MARKET_FEED)
 
 
 @dataclass(frozen=True)
-class Nested:
+class _Nested:
     """A kind of object that market records carry in a list named like its table."""
 
     table: Table
@@ -63,9 +63,8 @@ class Nested:
         return parse_lines(lines, Shape([], lists={self.table.name: self.shape}))
 
 
-NESTED_EVENTS = Nested(EVENTS, EVENT_LINKS, shapes.EVENT)
-NESTED_TAGS = Nested(TAGS, TAG_LINKS, shapes.TAG)
-NESTED = (NESTED_EVENTS, NESTED_TAGS)
+_NESTED_EVENTS = _Nested(EVENTS, EVENT_LINKS, shapes.EVENT)
+_NESTED_TAGS = _Nested(TAGS, TAG_LINKS, shapes.TAG)
 
 _SLUGS = {"market_slug": MARKETS, "event_slug": EVENTS, "tag_slug": TAGS}
 _LINE = ("seq", "fetch_error", "payload")
@@ -180,9 +179,11 @@ class MarketBatch:
     def changes(self) -> list[Change]:
         return [
             self.markets(),
+            self.events(),
+            self.tags(),
+            self.event_links(),
+            self.tag_links(),
             self.outcomes(),
-            *map(self.first_sights, NESTED),
-            *map(self.links, NESTED),
             self.quarantine(),
         ]
 
@@ -190,16 +191,17 @@ class MarketBatch:
         stored = matching(self._tables.read(MARKETS), self.accepted, MARKETS.key)
         return replace(MARKETS, patched_markets(stored, self.accepted, self._run_time))
 
-    def first_sights(self, kind: Nested) -> Change:
-        """The events or tags that are not stored, each as it first appears."""
-        stored, seen = self._tables.read(kind.table), kind.mentions(self.accepted)
-        firsts = insert_if_absent(stored, seen, kind.table.key, ["seq", "position"])
-        lines = self._records.select(*_LINE).join(firsts.select("seq", "position"), "seq")
-        # A generator keeps the list from being built again for each of the object's columns.
-        sighted = F.inline(F.slice(kind.table.name, F.col("position") + 1, 1))
-        new = kind.with_objects(lines).select(sighted)
-        stamps = dict.fromkeys(("scraped_at", "created_in_db"), instant(self._run_time))
-        return append(kind.table, with_defaults(new, _false_flags(kind.shape)).withColumns(stamps))
+    def events(self) -> Change:
+        return self._first_sights(_NESTED_EVENTS)
+
+    def tags(self) -> Change:
+        return self._first_sights(_NESTED_TAGS)
+
+    def event_links(self) -> Change:
+        return self._new_links(_NESTED_EVENTS)
+
+    def tag_links(self) -> Change:
+        return self._new_links(_NESTED_TAGS)
 
     def refreshed_events(self) -> Change:
         """Events with all their appearances applied in order, as is done for markets.
@@ -207,10 +209,10 @@ class MarketBatch:
         A stored event keeps its slug, because a slug that it brings was never checked.
         """
         stored = self._tables.read(EVENTS)
-        records = NESTED_EVENTS.with_objects(self.accepted.select(*_LINE))
+        records = _NESTED_EVENTS.with_objects(self.accepted.select(*_LINE))
         seen = records.select("seq", F.posexplode("events").alias("position", "event"))
         patched = patch_rows(
-            matching(stored, NESTED_EVENTS.mentions(self.accepted), EVENTS.key),
+            matching(stored, _NESTED_EVENTS.mentions(self.accepted), EVENTS.key),
             seen.select("seq", "position", "event.*", instant(self._run_time).alias("scraped_at")),
             "event_id",
             ["seq", "position"],
@@ -220,10 +222,6 @@ class MarketBatch:
         slug = F.coalesce("frozen", F.struct("slug"))["slug"]
         return replace(EVENTS, patched.join(frozen, "event_id", "left").withColumn("slug", slug))
 
-    def links(self, kind: Nested) -> Change:
-        fed = kind.mentions(self.accepted).select(*kind.links.key)
-        return append(kind.links, new_links(self._tables.read(kind.links), fed))
-
     def outcomes(self) -> Change:
         """New tokens under fresh ids, and stored tokens that have moved to another market."""
         stored = self._tables.read(OUTCOMES)
@@ -251,6 +249,21 @@ class MarketBatch:
         )
         return totals.first().asDict()
 
+    def _first_sights(self, kind: _Nested) -> Change:
+        """The events or tags that are not stored, each as it first appears."""
+        stored, seen = self._tables.read(kind.table), kind.mentions(self.accepted)
+        firsts = insert_if_absent(stored, seen, kind.table.key, ["seq", "position"])
+        lines = self._records.select(*_LINE).join(firsts.select("seq", "position"), "seq")
+        # A generator keeps the list from being built again for each of the object's columns.
+        sighted = F.inline(F.slice(kind.table.name, F.col("position") + 1, 1))
+        new = kind.with_objects(lines).select(sighted)
+        stamps = dict.fromkeys(("scraped_at", "created_in_db"), instant(self._run_time))
+        return append(kind.table, with_defaults(new, _false_flags(kind.shape)).withColumns(stamps))
+
+    def _new_links(self, kind: _Nested) -> Change:
+        fed = kind.mentions(self.accepted).select(*kind.links.key)
+        return append(kind.links, new_links(self._tables.read(kind.links), fed))
+
     def _listed_tokens(self) -> DataFrame:
         """Each listed token with the market of its last listing and the text of its first."""
         token = F.posexplode("token_ids").alias("position", "token_id")

@@ -7,18 +7,19 @@ a scratch folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DEFAULT_RUN_TIME
-from oddsmill.operators.joins import union_all
-from oddsmill.plans.market_rules import NESTED, NESTED_EVENTS, NESTED_TAGS, QUARANTINE, MarketBatch
-from oddsmill.plans.runner import Counters, Stage, marking_new, open_tables, run_load
+from oddsmill.plans.market_rules import QUARANTINE, MarketBatch
+from oddsmill.plans.runner import Counters, Load, Stage, run_load, update_tables
+from oddsmill.sources import shapes
 from oddsmill.sources.feeds import MARKET_FEED
-from oddsmill.sources.tables import EVENTS, MARKETS, OUTCOMES, TAGS
-from oddsmill.sources.warehouse import Commit, Snapshot
+from oddsmill.sources.tables import EVENT_LINKS, EVENTS, MARKETS, OUTCOMES, TAG_LINKS, TAGS
+from oddsmill.sources.warehouse import Change, Commit, Snapshot
 
 # The values of an event that go out of date.
 _LIVE_EVENT_VALUES = (
@@ -41,11 +42,18 @@ def _apply(commit: Commit, lines: DataFrame, run_time: datetime) -> Counters:
 MARKET_STAGE = Stage("markets", MARKET_FEED, _apply)
 
 
-def _open(
-    spark: SparkSession, input_dir: str, output_dir: str | None, run_time: datetime
-) -> tuple[Snapshot, MarketBatch]:
-    tables = open_tables(spark, input_dir, output_dir)
-    return tables, MarketBatch(tables, MARKET_FEED.read(spark, input_dir), run_time)
+def _update(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None,
+    *parts: Callable[[MarketBatch], Change],
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> Load:
+    def changes(tables: Snapshot, lines: DataFrame) -> list[Change]:
+        batch = MarketBatch(tables, lines, run_time)
+        return [part(batch) for part in parts]
+
+    return update_tables(spark, MARKET_FEED, changes, input_dir, output_dir)
 
 
 def load_markets(
@@ -83,8 +91,7 @@ def market_rejects(spark: SparkSession, input_dir: str, output_dir: str | None =
     Returns each rejected record with the first reason that applies: 'unreadable', 'missing_id',
     'bad_date', 'bad_outcomes' (tokens without a list of outcomes) or 'slug_taken'.
     """
-    tables, batch = _open(spark, input_dir, output_dir, DEFAULT_RUN_TIME)
-    rejects = tables.publish([batch.quarantine()]).written_after(tables.version, QUARANTINE)
+    rejects = _update(spark, input_dir, output_dir, MarketBatch.quarantine).written(QUARANTINE)
     records = rejects.where("reason != 'failed_request'")
     return records.selectExpr("seq", "entity_id AS market_id", "reason")
 
@@ -96,9 +103,8 @@ def load_events(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Add the events nested in market records; an event keeps the values of its first sight."""
-    tables, batch = _open(spark, input_dir, output_dir, run_time)
-    events = tables.publish([batch.first_sights(NESTED_EVENTS)]).read(EVENTS)
-    return events.select(
+    load = _update(spark, input_dir, output_dir, MarketBatch.events, run_time=run_time)
+    return load.after.read(EVENTS).select(
         "event_id",
         "slug",
         "title",
@@ -125,10 +131,10 @@ def refresh_events(
 
     Returns all events with their ``state``: 'new', 'changed' or 'same'.
     """
-    tables, batch = _open(spark, input_dir, output_dir, run_time)
+    load = _update(spark, input_dir, output_dir, MarketBatch.refreshed_events, run_time=run_time)
     values = F.struct(*_LIVE_EVENT_VALUES)
-    earlier = tables.read(EVENTS).select("event_id", values.alias("earlier"))
-    events = tables.publish([batch.refreshed_events()]).read(EVENTS)
+    earlier = load.before.read(EVENTS).select("event_id", values.alias("earlier"))
+    events = load.after.read(EVENTS)
     state = F.when(F.col("earlier").isNull(), "new").when(F.col("earlier") == values, "same")
     return events.join(earlier, "event_id", "left").select(
         "event_id", *_LIVE_EVENT_VALUES, state.otherwise("changed").alias("state")
@@ -142,9 +148,8 @@ def load_tags(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Add the tags nested in market records; a tag keeps the values of its first sight."""
-    tables, batch = _open(spark, input_dir, output_dir, run_time)
-    tags = tables.publish([batch.first_sights(NESTED_TAGS)]).read(TAGS)
-    return tags.select(*NESTED_TAGS.shape.columns)
+    load = _update(spark, input_dir, output_dir, MarketBatch.tags, run_time=run_time)
+    return load.after.read(TAGS).select(*shapes.TAG.columns)
 
 
 def load_outcomes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -152,8 +157,7 @@ def load_outcomes(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     An outcome keeps its id and its text for good, but moves to the market that listed it last.
     """
-    tables, batch = _open(spark, input_dir, output_dir, DEFAULT_RUN_TIME)
-    outcomes = tables.publish([batch.outcomes()]).read(OUTCOMES)
+    outcomes = _update(spark, input_dir, output_dir, MarketBatch.outcomes).after.read(OUTCOMES)
     return outcomes.select(
         "token_id", "outcome_id", "market_id", "outcome_text", "prices_scraped_at", "prices_count"
     )
@@ -163,14 +167,7 @@ def load_market_links(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add the links from markets to their events and tags; a link stays when the feed drops it."""
-    tables, batch = _open(spark, input_dir, output_dir, DEFAULT_RUN_TIME)
-    after = tables.publish(map(batch.links, NESTED))
-    return union_all(
-        marking_new(tables, after, kind.links).select(
-            F.lit(kind.id_column.removesuffix("_id")).alias("kind"),
-            "market_id",
-            F.col(kind.id_column).alias("linked_id"),
-            "is_new",
-        )
-        for kind in NESTED
-    )
+    load = _update(spark, input_dir, output_dir, MarketBatch.event_links, MarketBatch.tag_links)
+    events = load.appended(EVENT_LINKS).select(F.lit("event"), "*")
+    tags = load.appended(TAG_LINKS).select(F.lit("tag"), "*")
+    return events.union(tags).toDF("kind", "market_id", "linked_id", "is_new")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -39,11 +39,11 @@ class Stage:
 
 @dataclass(frozen=True)
 class Load:
-    """A finished load: its run, and the tables before and after it."""
+    """A finished load: the tables before and after it, and its run if it was recorded as one."""
 
-    run_id: int
     before: Snapshot
     after: Snapshot
+    run_id: int | None = None
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this load added or replaced."""
@@ -51,18 +51,25 @@ class Load:
 
     def appended(self, table: Table) -> DataFrame:
         """All rows of a table that the load only appends to; ``is_new`` marks the load's own."""
-        return marking_new(self.before, self.after, table)
+        earlier = self.before.read(table).withColumn("is_new", F.lit(False))
+        return earlier.union(self.written(table).withColumn("is_new", F.lit(True)))
 
 
-def marking_new(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
-    """The rows of a table that was only appended to, with ``is_new`` for those not in `before`."""
-    added = after.written_after(before.version, table).withColumn("is_new", F.lit(True))
-    return before.read(table).withColumn("is_new", F.lit(False)).union(added)
+def _open_tables(spark: SparkSession, input_dir: str, output_dir: str | None) -> Snapshot:
+    return Warehouse(spark, output_folder(spark, output_dir), seed_dir=input_dir).snapshot()
 
 
-def open_tables(spark: SparkSession, input_dir: str, output_dir: str | None) -> Snapshot:
-    """The tables that a job merges into. A new `output_dir` starts from the input's stored ones."""
-    return Warehouse(spark, output_folder(spark, output_dir), seed_dir=input_dir).snapshot()
+def update_tables(
+    spark: SparkSession,
+    feed: Feed,
+    changes: Callable[[Snapshot, DataFrame], Iterable[Change]],
+    input_dir: str,
+    output_dir: str | None,
+) -> Load:
+    """Publish the `changes` that a feed's lines make to the tables, without recording a run."""
+    before = _open_tables(spark, input_dir, output_dir)
+    with temporary_tables(spark):
+        return Load(before, before.publish(changes(before, feed.read(spark, input_dir))))
 
 
 def run_load(
@@ -78,7 +85,7 @@ def run_load(
     Rejected records never fail a run. An exception does, and is raised again. After a run that did
     not complete, the stages that it published from the same input and run time are not repeated.
     """
-    before = tables = open_tables(spark, input_dir, output_dir)
+    before = tables = _open_tables(spark, input_dir, output_dir)
     previous = latest_run(spark, tables.warehouse.root, run_type)
     is_restart = previous is not None and previous.status() != "completed"
     with recorded_run(spark, tables.warehouse.root, run_type, run_time) as run:
@@ -93,7 +100,7 @@ def run_load(
             else:
                 tables = _publish(tables, stage, request, input_dir, run_time)
             _report(run, tables, stage)
-    return Load(run.run_id, before, tables)
+    return Load(before, tables, run.run_id)
 
 
 def _publish(

@@ -19,7 +19,7 @@ from oddsmill.functions.times import (
 from oddsmill.functions.urls import without_parameter
 from oddsmill.operators.merge import last_per_key
 from oddsmill.operators.ordered import row_count, running
-from oddsmill.plans.market_rules import NESTED_TAGS, MarketBatch, patched_markets
+from oddsmill.plans.market_rules import MarketBatch, patched_markets
 from oddsmill.sources import shapes
 from oddsmill.sources.feeds import MARKET_FEED, without_copies
 from oddsmill.sources.payloads import parse_lines
@@ -93,8 +93,8 @@ def tag_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     if not tables.version:
         batch = MarketBatch(tables, MARKET_FEED.read(spark, data_dir), DEFAULT_RUN_TIME)
         markets = patched_markets(markets, batch.accepted, DEFAULT_RUN_TIME)
-        links = links.union(batch.links(NESTED_TAGS).rows)
-        labels = labels.union(batch.first_sights(NESTED_TAGS).rows.select(*labels.columns))
+        links = links.union(batch.tag_links().rows)
+        labels = labels.union(batch.tags().rows.select(*labels.columns))
     totals = (
         links.join(markets, "market_id")
         .groupBy("tag_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from oddsmill.operators.joins import skew_join
 from oddsmill.plans import wallet_rules as rules
 from oddsmill.reports.profit import DECIMALS
 from oddsmill.reports.trades import direction
@@ -52,7 +53,7 @@ def wallet_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     users = stored.profiles.select("address", "proxy_wallet")
-    return users.join(portfolios, "proxy_wallet").drop("proxy_wallet")
+    return skew_join(users, portfolios, ["proxy_wallet"], "inner").drop("proxy_wallet")
 
 
 def holder_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

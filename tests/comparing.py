@@ -27,7 +27,7 @@ def sql_result(data_dir: str | Path, statement: str) -> pa.Table:
 
 def records(result: DataFrame | pa.Table) -> list[dict[str, Any]]:
     """The rows of a result as dictionaries, with all times in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_table(result)
     return [{name: _in_utc(value) for name, value in row.items()} for row in table.to_pylist()]
 
 
@@ -37,16 +37,19 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(picked, key=_sort_key)
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both results have the same columns, types and rows, in any order of rows."""
-    got = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    got, wanted = _as_table(actual), _as_table(expected)
     assert _layout(got) == _layout(wanted)
     assert got.num_rows == wanted.num_rows
     for got_row, wanted_row in zip(rows(got), rows(wanted)):
         assert all(map(_is_close, got_row, wanted_row)), f"{got_row} != {wanted_row}"
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _in_utc(value: Any) -> Any:
     return value.astimezone(timezone.utc) if isinstance(value, datetime) else value
 

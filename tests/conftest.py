@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -18,6 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, by no whole hour and with summer time: no result may depend on it.
@@ -40,6 +42,19 @@ def large_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
+@pytest.fixture(scope="module")
+def start_ahead(request: pytest.FixtureRequest) -> Iterator[Callable[..., dict[str, Future]]]:
+    """Starts some work for the `name` of each of the module's selected tests, a few at a time.
+
+    A job on small tables mostly waits for planning, so overlapping them saves minutes.
+    """
+    tests = (test for test in request.session.items if test.module is request.module)
+    names = [test.callspec.params["name"] for test in tests if "name" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield lambda work: {name: pool.submit(work, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def folder(spark: SparkSession, tmp_path: Path) -> Folder:
     """A data folder in which all tables are empty until the test fills them."""

@@ -16,9 +16,14 @@ STATEMENTS = {path.stem for path in Path(oddsmill.__file__).parent.rglob("*.sql"
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+@pytest.fixture(scope="module")
+def results(spark, small_tables, start_ahead):
+    return start_ahead(lambda name: JOBS[name](spark, small_tables))
+
+
 @pytest.mark.parametrize("name", sorted(JOBS.keys() & STATEMENTS))
-def test_job_matches_its_definition(spark, small_tables, name):
-    result = JOBS[name](spark, small_tables)
+def test_job_matches_its_definition(small_tables, results, name):
+    result = results[name].result()
     assert_same(result, sql_result(small_tables, definition(name)))
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [node for node in UNSCALABLE if node in plan]

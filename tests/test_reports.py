@@ -93,10 +93,14 @@ def awkward(spark, tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def results(spark, awkward, start_ahead):
+    return start_ahead(lambda name: JOBS[name](spark, awkward).toArrow())
+
+
 @pytest.mark.parametrize("name", [job.__name__ for job in (*AUDITS, *REPORTS)] + QUEUES)
-def test_job_matches_its_definition_on_awkward_rows(spark, awkward, name):
-    expected = sql_result(awkward, definition(name))
-    assert_same(JOBS[name](spark, awkward), expected)
+def test_job_matches_its_definition_on_awkward_rows(awkward, results, name):
+    assert_same(results[name].result(), sql_result(awkward, definition(name)))
 
 
 def test_audits_write_what_they_find(spark, awkward, output_dir):
