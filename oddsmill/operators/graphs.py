@@ -111,38 +111,44 @@ def _degrees(graph: DataFrame, total: float) -> tuple[DataFrame, float]:
 def _move_nodes(graph: DataFrame, degrees: DataFrame, total: float, seed: int) -> DataFrame:
     """Start every node in a community of its own, and let nodes move for some sweeps."""
     # A weightless edge to itself makes a node's own community one of its options.
-    options = graph.where("node != peer").union(degrees.selectExpr("node", "node", "0L"))
+    ties = graph.where("node != peer").union(degrees.selectExpr("node", "node", "0L"))
+    ties = materialize(skew_join(ties, degrees, ["node"], "left"))
     state = degrees.withColumn("community", F.col("node"))
     for sweep in range(_SWEEPS_PER_LEVEL):
-        volumes = state.groupBy("community").agg(
-            F.sum("degree").alias("volume"), F.count("*").alias("size")
-        )
-        peers = skew_join(state, volumes, ["community"], "inner").selectExpr(
-            "node AS peer", "community", "volume", "size"
-        )
-        offers = (
-            skew_join(options, peers, ["peer"], "inner")
-            .groupBy("node", "community", "volume", "size")
-            .agg(F.sum("weight").alias("weight"), F.expr("bool_or(node = peer)").alias("is_own"))
-        )
-        gain = f"weight - degree / {total!r}D * (volume - IF(is_own, degree, 0))"
-        choices = (
-            skew_join(offers, degrees, ["node"], "inner")
-            .groupBy("node", "degree")
-            .agg(
-                F.expr("max(IF(is_own, struct(community, volume), NULL))").alias("own"),
-                F.expr(f"max(struct({gain}, is_own, community, volume, size))").alias("best"),
-            )
-        )
         # Of two lone nodes only the higher joins the other (Lu et al. 2015), so they never swap.
-        may_move = f"""IF(own.volume = degree AND best.size = 1,
-            best.community < own.community,
+        may_move = f"""IF(own_size = 1 AND best.size = 1,
+            best.community < own,
             pmod(xxhash64(node, {sweep}, {seed}), 100) < {_MOVING_PERCENT})"""
-        community = f"IF({may_move}, best.community, own.community) AS community"
-        state, found = materialize_measured(
-            choices.selectExpr("node", "degree", community, "NOT best.is_own AS restless"),
-            restless=F.count_if("restless"),
+        moved = _best_communities(ties, state, total).selectExpr(
+            "node",
+            "degree",
+            f"IF({may_move}, best.community, own) AS community",
+            "best.community != own AS restless",
         )
+        state, found = materialize_measured(moved, restless=F.count_if("restless"))
         if not found["restless"]:
             break
     return state
+
+
+def _best_communities(ties: DataFrame, state: DataFrame, total: float) -> DataFrame:
+    """Each node's ``own`` community, and the ``best`` one for it if no other node moved."""
+    peers = state.selectExpr("node AS peer", "community")
+    offers = (
+        skew_join(ties, peers, ["peer"], "left")
+        .groupBy("node", "degree", "community")
+        .agg(F.sum("weight").alias("weight"), F.expr("bool_or(node = peer)").alias("is_own"))
+    )
+    communities = state.groupBy("community").agg(
+        F.sum("degree").alias("volume"), F.count("*").alias("size")
+    )
+    gain = f"weight - degree / {total!r}D * (volume - IF(is_own, degree, 0))"
+    return (
+        skew_join(offers, communities, ["community"], "left")
+        .groupBy("node", "degree")
+        .agg(
+            F.expr("max(IF(is_own, community, NULL))").alias("own"),
+            F.expr("max(IF(is_own, size, NULL))").alias("own_size"),
+            F.expr(f"max(struct({gain}, is_own, community, size))").alias("best"),
+        )
+    )

@@ -132,8 +132,8 @@ def stored_slugs(tables: Snapshot) -> DataFrame:
 def rejected_lines(records: DataFrame, lost_slugs: DataFrame) -> DataFrame:
     """The verdicts on all lines that are unsound or whose claim to a slug has lost."""
     unsound = records.where("reason IS NOT NULL").select("seq", "market_id", "reason")
-    too_late = lost_slugs.select("seq", "market_id", F.lit("slug_taken")).distinct()
-    return materialize(verdicts(unsound.union(too_late), "market_id", is_error=True))
+    too_late = lost_slugs.select("seq", "market_id", F.lit("slug_taken"))
+    return materialize(verdicts(unsound.union(too_late).distinct(), "market_id", is_error=True))
 
 
 def patched_markets(stored: DataFrame, accepted: DataFrame, run_time: datetime) -> DataFrame:
@@ -253,7 +253,8 @@ class MarketBatch:
         """The events or tags that are not stored, each as it first appears."""
         stored, seen = self._tables.read(kind.table), kind.mentions(self.accepted)
         firsts = insert_if_absent(stored, seen, kind.table.key, ["seq", "position"])
-        lines = self._records.select(*_LINE).join(firsts.select("seq", "position"), "seq")
+        # First sights crowd into the earliest files and are rare in all others.
+        lines = self._records.select(*_LINE).join(firsts, "seq").hint("rebalance")
         # A generator keeps the list from being built again for each of the object's columns.
         sighted = F.inline(F.slice(kind.table.name, F.col("position") + 1, 1))
         new = kind.with_objects(lines).select(sighted)

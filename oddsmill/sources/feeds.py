@@ -35,8 +35,12 @@ class Source:
     columns: Mapping[str, str]
 
     def locate(self, spark: SparkSession, data_dir: str) -> Location:
-        table = Location(spark, f"{data_dir}/{self.table}.parquet")
-        return table if table.exists() else Location(spark, f"{data_dir}/{self.name}")
+        names = (f"{self.table}.parquet", self.name)
+        for name in names:
+            location = Location(spark, f"{data_dir}/{name}")
+            if location.exists():
+                return location
+        raise FileNotFoundError(f"{data_dir} holds neither {' nor '.join(names)}")
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         path = self.locate(spark, data_dir).path

@@ -83,6 +83,12 @@ def test_there_is_nothing_to_restart_in_a_new_folder(spark, input_dir, output_di
         full.restart_full_load(spark, input_dir, output_dir)
 
 
+def test_a_missing_feed_fails_the_run(spark, tmp_path, output_dir):
+    with pytest.raises(FileNotFoundError, match="neither market_feed.parquet nor markets"):
+        full.load_all(spark, str(tmp_path / "typo"), output_dir)
+    assert rows(recent_runs(spark, output_dir), "status") == [("failed",)]
+
+
 def test_job_parameters_become_command_line_options():
     arguments = ["stale-open-markets", "in", "--no-active", "--older-than-days", "1.5"]
     options = build_parser().parse_args(arguments)
