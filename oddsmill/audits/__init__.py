@@ -1 +1,5 @@
-"""Checks of the landed feeds and of the stored tables."""
+"""Checks of the landed feeds and of the stored tables.
+
+A check of a feed against the tables finds both in `data_dir`, unless `tables_dir` names another
+place for the tables, such as the warehouse that the feed is about to be loaded into.
+"""

@@ -146,12 +146,14 @@ def feed_field_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unique_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def unique_key_conflicts(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
     """Find the slugs, wallets and tokens that must be unique but are claimed by several owners.
 
     Claims come from the stored tables and from every readable record, accepted or not.
     """
-    stored = Stored(spark, data_dir)
+    stored = Stored(spark, tables_dir or data_dir)
     held = union_all(
         [
             claims(stored.markets, "market_slug", "slug", "market_id"),

@@ -12,23 +12,25 @@ from oddsmill.sources.scratch import materialize
 from oddsmill.sources.stored import Stored
 
 
-def price_error_budget(spark: SparkSession, data_dir: str, budget: int = ERROR_BUDGET) -> DataFrame:
+def price_error_budget(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None, budget: int = ERROR_BUDGET
+) -> DataFrame:
     """Tell for each price fetch run whether more than `budget` tokens failed, and at which line.
 
     ``lines_after_stop`` counts the requests that a fetcher which stopped there would have saved.
     """
-    outcomes = Stored(spark, data_dir).outcomes
+    outcomes = Stored(spark, tables_dir or data_dir).outcomes
     responses = checked_responses(PRICE_FEED.read(spark, data_dir), outcomes)
     verdicts = materialize(responses.select("run_id", "seq", "outcome_id", "reason"))
     return error_budgets(verdicts, budget)
 
 
-def restated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def restated_prices(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Find the stored prices for which the feed now gives another value.
 
     ``fed_price`` is the last value that differs; the counts say how consistent the feed is.
     """
-    stored = Stored(spark, data_dir)
+    stored = Stored(spark, tables_dir or data_dir)
     points = valid_points(checked_responses(PRICE_FEED.read(spark, data_dir), stored.outcomes))
     known = stored.prices.withColumnRenamed("price", "stored_price")
     differs = F.col("price") != F.col("stored_price")

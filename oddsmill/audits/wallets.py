@@ -14,13 +14,15 @@ from oddsmill.sources.scratch import materialize
 from oddsmill.sources.stored import Stored
 
 
-def wallet_poll_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def wallet_poll_report(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
     """Report for every position and trade poll how it fares in a load and how many rows it leaves.
 
     ``result`` is 'unknown_wallet', 'failed' or 'processed'. A processed poll leaves no rows if a
     later one replaces it, or if its trades are all known.
     """
-    stored = Stored(spark, data_dir)
+    stored = Stored(spark, tables_dir or data_dir)
 
     def report(feed: Feed, polls: DataFrame, kept: DataFrame) -> DataFrame:
         record_seq = F.when(is_record(), F.col("seq")).alias("record_seq")
@@ -53,13 +55,13 @@ def wallet_poll_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def missed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_trades(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """List the valid fetched transactions that the trade load leaves out, each by its first record.
 
     ``reason`` is 'not_newer' (than the wallet's latest stored trade), 'behind_stop' (on a page
     after the one at which reading stops) or 'failed_poll'.
     """
-    stored = Stored(spark, data_dir)
+    stored = Stored(spark, tables_dir or data_dir)
     lines, shown = TRADE_FEED.read(spark, data_dir), ["proxy_wallet", "ts", "shares", "price"]
     batch = rules.TradeBatch(lines, stored.profiles, stored.trades, shown)
     reason = F.when(F.col("is_old"), "not_newer").when(~F.col("is_read"), "behind_stop")

@@ -88,9 +88,8 @@ def _log_folder(spark: SparkSession, output_dir: str) -> Location:
 
 def latest_run(spark: SparkSession, output_dir: str, run_type: str) -> Run | None:
     log = _log_folder(spark, output_dir)
-    folders = (name.partition(".") for name in log.names())
-    run_ids = [int(run_id) for run_id, _, its_type in folders if its_type == run_type]
-    return Run(log, max(run_ids), run_type) if run_ids else None
+    folder = log.last_name(f"*.{run_type}")
+    return Run(log, int(folder.partition(".")[0]), run_type) if folder else None
 
 
 @contextmanager

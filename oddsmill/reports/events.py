@@ -9,9 +9,14 @@ from oddsmill.functions.times import utc_day
 from oddsmill.operators.joins import skew_join
 from oddsmill.operators.trees import connected_components
 from oddsmill.reports.markets import open_market_count
-from oddsmill.sources.scratch import materialize, output_folder, save
+from oddsmill.sources.scratch import materialize, output_folder
 from oddsmill.sources.stored import Stored
-from oddsmill.sources.tables import linked_ids
+from oddsmill.sources.tables import Table, linked_ids
+from oddsmill.sources.warehouse import Warehouse, replace
+
+EVENT_TAGS = Table(
+    "event_tags", {"event_id": "STRING", "tag_id": "STRING", "markets": "BIGINT"}, ("event_id",)
+)
 
 
 def event_conditions(markets: DataFrame) -> DataFrame:
@@ -21,7 +26,7 @@ def event_conditions(markets: DataFrame) -> DataFrame:
 
 
 def event_tags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Link each stored event to the tags of its markets, and write the links to ``event_tags``.
+    """Link each stored event to the tags of its markets, and publish the links as ``event_tags``.
 
     The feed gives events no tags of their own. ``markets`` counts the markets behind a link.
     """
@@ -29,7 +34,8 @@ def event_tags(spark: SparkSession, data_dir: str, output_dir: str | None = None
     pairs = linked_ids(linked_ids(stored.markets, "event_id", "tag_ids"), "tag_id", "event_id")
     links = pairs.groupBy("event_id", "tag_id").agg(F.count("*").alias("markets"))
     known = links.join(stored.events, "event_id", "left_semi")
-    return save(known, f"{output_folder(spark, output_dir)}/event_tags")
+    tables = Warehouse(spark, output_folder(spark, output_dir), seed_dir=data_dir).snapshot()
+    return tables.publish([replace(EVENT_TAGS, known)]).read(EVENT_TAGS)
 
 
 def event_overview(spark: SparkSession, data_dir: str) -> DataFrame:

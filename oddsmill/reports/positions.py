@@ -15,8 +15,8 @@ from oddsmill.sources.stored import Stored
 from oddsmill.sources.tables import POSITIONS
 
 
-def _checked_lines(stored: Stored) -> DataFrame:
-    lines = POSITION_FEED.read(stored.spark, stored.data_dir)
+def _checked_lines(stored: Stored, feed_dir: str) -> DataFrame:
+    lines = POSITION_FEED.read(stored.spark, feed_dir)
     return materialize(rules.checked_positions(lines, stored.profiles).drop(*rules.DESCRIPTIONS))
 
 
@@ -24,7 +24,7 @@ def loaded_positions(stored: Stored) -> DataFrame:
     """The positions of a warehouse or, for a folder with a feed, those that a load would keep."""
     if stored.is_warehouse:
         return stored.snapshot.read(POSITIONS)
-    checked = _checked_lines(stored)
+    checked = _checked_lines(stored, stored.data_dir)
     return rules.open_positions(checked, rules.latest_position_polls(checked))
 
 
@@ -77,9 +77,14 @@ def holder_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each successful poll of a wallet opens, closes or resizes since the one before."""
-    checked = _checked_lines(Stored(spark, data_dir))
+def position_changes(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
+    """Show what each successful poll of a wallet opens, closes or resizes since the one before.
+
+    The known wallets are those of `tables_dir`, by default the feed's own folder.
+    """
+    checked = _checked_lines(Stored(spark, tables_dir or data_dir), data_dir)
     # A window holds at most one row per fetch run.
     runs = Window.partitionBy("request_key").orderBy("run_id")
     polls = (

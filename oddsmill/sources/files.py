@@ -25,12 +25,10 @@ class Location:
     def absolute(self) -> str:
         return self._files.makeQualified(self._path).toString()
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder, without hidden ones; none if it does not exist."""
-        if not self.exists():
-            return []
-        found = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
-        return sorted(name for name in found if not name.startswith((".", "_")))
+    def last_name(self, pattern: str) -> str | None:
+        """The highest name in this folder that matches a glob pattern, if there is any."""
+        matches = self._files.globStatus((self / pattern)._path)
+        return matches[-1].getPath().getName() if matches else None
 
     def fingerprint(self) -> str:
         """A text that changes when files are added below this location."""

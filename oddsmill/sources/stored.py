@@ -120,9 +120,9 @@ def export_tables(spark: SparkSession, data_dir: str, output_dir: str) -> DataFr
 def compact_tables(spark: SparkSession, data_dir: str, min_folders: int = 16) -> DataFrame:
     """Rewrite the warehouse tables to which loads have added at least `min_folders` folders.
 
-    Reads get quicker and stay the same. With 0, the warehouse no longer needs the stored tables
-    that it started from. Earlier versions stay readable, as nothing is deleted. Returns the rows of
-    each table.
+    Reads get quicker and stay the same. With 0, the stored tables that the warehouse started from
+    are copied in as well. Earlier versions stay readable, as nothing is deleted. Returns the rows
+    of each table.
     """
     before = Stored(spark, data_dir).snapshot
     if not before.version:

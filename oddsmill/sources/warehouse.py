@@ -97,10 +97,10 @@ class Warehouse:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as of a version, by default the latest. Version 0 is the seed alone."""
-        names = self.versions.names()
-        if not names:
+        latest = self.versions.last_name("*.json")
+        if latest is None:
             return Snapshot(self, self._first_manifest())
-        name = _version_file(version) if version else names[-1]
+        name = _version_file(version) if version else latest
         manifest = Manifest(**json.loads((self.versions / name).read_text()))
         if version == 0:
             manifest = Manifest(seed_dir=manifest.seed_dir, seeds=manifest.seeds)
@@ -110,8 +110,7 @@ class Warehouse:
         if self._seed_dir is None:
             return Manifest()
         folder = Location(self.spark, self._seed_dir)
-        present = folder.names()
-        seeds = [table.name for table in STORED_TABLES if f"{table.name}.parquet" in present]
+        seeds = [seed.name for seed in STORED_TABLES if (folder / f"{seed.name}.parquet").exists()]
         return Manifest(seed_dir=folder.absolute(), seeds=seeds)
 
 
@@ -163,15 +162,22 @@ class Snapshot:
         return commit.publish()
 
     def _rows(self, table: Table, after: int) -> DataFrame:
+        """The current rows that versions later than `after` wrote; the seed counts as version 0."""
         parts = [part for part in self.manifest.parts.get(table.name, []) if part.version > after]
-        seeded = table.seed and table.seed.name in self.manifest.seeds
-        if seeded and after < 0 and table.name not in self.manifest.compacted:
-            rows = self._seed_rows(table)
-            if parts:
-                rows = rows.union(self._part_rows(table, parts))
-        else:
-            rows = self._part_rows(table, parts).where(F.col("_version") > after)
-        replacing = [part for part in parts if part.superseding_rows]
+        with_seed = after < 0 and self._leans_on_seed(table)
+        if with_seed and not parts:
+            return self._seed_rows(table)
+        rows = self._part_rows(table, parts).where(f"NOT _cleared AND _version > {after}")
+        if with_seed:
+            return self._without_superseded(table, self._seed_rows(table).union(rows), parts)
+        return self._without_superseded(table, rows, parts[1:])
+
+    def _leans_on_seed(self, table: Table) -> bool:
+        seeded = table.seed is not None and table.seed.name in self.manifest.seeds
+        return seeded and table.name not in self.manifest.compacted
+
+    def _without_superseded(self, table: Table, rows: DataFrame, later: list[Part]) -> DataFrame:
+        replacing = [part for part in later if part.superseding_rows]
         if not replacing:
             return rows
         newer = self._part_rows(table, replacing).where("_supersedes")
@@ -179,8 +185,7 @@ class Snapshot:
             newer = F.broadcast(newer)
         same_key = " AND ".join(f"kept.{name} = newer.{name}" for name in table.key)
         superseded = F.expr(f"{same_key} AND kept._version < newer._version")
-        kept = rows.where("NOT _cleared").alias("kept")
-        return kept.join(newer.alias("newer"), superseded, "left_anti")
+        return rows.alias("kept").join(newer.alias("newer"), superseded, "left_anti")
 
     def _seed_rows(self, table: Table) -> DataFrame:
         stored = table.unpack(table.seed.read(self.warehouse.spark, self.manifest.seed_dir))
