@@ -21,8 +21,8 @@ def price_error_budget(
     """
     outcomes = Stored(spark, tables_dir or data_dir).outcomes
     responses = checked_responses(PRICE_FEED.read(spark, data_dir), outcomes)
-    verdicts = materialize(responses.select("run_id", "seq", "outcome_id", "reason"))
-    return error_budgets(verdicts, budget)
+    results = materialize(responses.select("run_id", "seq", "outcome_id", "reason"))
+    return error_budgets(results, budget)
 
 
 def restated_prices(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:

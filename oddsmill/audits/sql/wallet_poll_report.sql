@@ -1,7 +1,7 @@
 WITH processed AS (
     SELECT 'positions' AS feed, request_key, run_id, true AS ok FROM {{successful_position_polls}}
     UNION
-    SELECT 'trades', request_key, run_id, true FROM {{judged_trades}} WHERE NOT poll_failed
+    SELECT 'trades', request_key, run_id, true FROM {{screened_trades}} WHERE NOT poll_failed
 ), kept AS (
     SELECT seq AS kept_seq FROM {{load_positions}} UNION ALL SELECT seq FROM {{new_trades}}
 )

@@ -65,7 +65,7 @@ def missed_trades(spark: SparkSession, data_dir: str, tables_dir: str | None = N
     lines, shown = TRADE_FEED.read(spark, data_dir), ["proxy_wallet", "ts", "shares", "price"]
     batch = rules.TradeBatch(lines, stored.profiles, stored.trades, shown)
     reason = F.when(F.col("is_old"), "not_newer").when(~F.col("is_read"), "behind_stop")
-    valid = batch.judged.where("is_valid").select(
+    valid = batch.screened.where("is_valid").select(
         "transaction_hash",
         "seq",
         "proxy_wallet",

@@ -17,7 +17,7 @@ from oddsmill.operators.constraints import any_missing, claims, first_reason, lo
 from oddsmill.operators.joins import matching, skew_join
 from oddsmill.operators.merge import insert_if_absent, last_per_key, patch_rows
 from oddsmill.operators.trees import mark_anchored
-from oddsmill.plans.runner import quarantine, verdicts
+from oddsmill.plans.runner import quarantine, rejections
 from oddsmill.sources import shapes
 from oddsmill.sources.feeds import COMMENT_FEED, without_copies
 from oddsmill.sources.payloads import is_record, parse_lines
@@ -85,26 +85,28 @@ def stored_wallets(tables: Snapshot) -> DataFrame:
 
 
 def rejected_lines(records: DataFrame, lost_wallets: DataFrame, known_ids: DataFrame) -> DataFrame:
-    """The verdicts on records that are unsound, whose wallet is taken, or that are orphans.
+    """The `rejections` of records that are unsound, whose wallet is taken, or that are orphans.
 
     A reply is an orphan unless some chain of parents, through records that are otherwise
     accepted, leads to one of `known_ids` or to a comment without a parent.
     """
     too_late = lost_wallets.selectExpr("seq", "'wallet_taken' AS conflict")
-    judged = records.join(too_late, "seq", "left").withColumn(
+    screened = records.join(too_late, "seq", "left").withColumn(
         "reason", F.coalesce("reason", "conflict")
     )
     # A rejected record neither needs a parent nor can be one.
-    links = judged.selectExpr(
+    links = screened.selectExpr(
         "seq",
         "comment_id",
         "reason",
         "IF(reason IS NULL, comment_id, NULL) AS node",
         "IF(reason IS NULL, parent_comment_id, NULL) AS parent",
     )
-    rejected = mark_anchored(links, known_ids).where("reason IS NOT NULL OR NOT anchored")
+    parents = records.selectExpr("parent_comment_id AS comment_id")
+    anchors = matching(known_ids, parents, COMMENTS.key)
+    rejected = mark_anchored(links, anchors).where("reason IS NOT NULL OR NOT anchored")
     # Unwritable comments are common and harm nothing else, so they are not errors of the run.
-    return verdicts(rejected.fillna({"reason": "orphan"}), "comment_id", is_error=False)
+    return rejections(rejected.fillna({"reason": "orphan"}), "comment_id", is_error=False)
 
 
 def patched_comments(stored: DataFrame, accepted: DataFrame, run_time: datetime) -> DataFrame:
@@ -124,7 +126,7 @@ def patched_comments(stored: DataFrame, accepted: DataFrame, run_time: datetime)
 
 
 class CommentBatch:
-    """Due comment lines, judged against `tables`, and the change that they make to each table."""
+    """Due comment lines, screened against `tables`, and the change that they make to each table."""
 
     def __init__(self, tables: Snapshot, lines: DataFrame, run_time: datetime):
         self._tables = tables
@@ -163,8 +165,8 @@ class CommentBatch:
 
     def checkpoints(self) -> Change:
         """Checkpoints behind all due records, so that a rejected one does not hold an event up."""
-        judged = self.due.drop("reason").join(self.rejects, "seq", "left")
-        moved = judged.groupBy("event_id").agg(
+        screened = self.due.drop("reason").join(self.rejects, "seq", "left")
+        moved = screened.groupBy("event_id").agg(
             (F.max(F.col("page_offset") + F.col("pos")) + 1).alias("last_offset"),
             F.count_if(F.col("reason").isNull()).alias("total_fetched"),
         )

@@ -4,7 +4,7 @@ A record describes one market together with its events, tags and outcome tokens,
 or rejected as a whole. Markets follow the feed. Events and tags are frozen at first sight, links
 only accumulate, and a token belongs to the market that listed it last.
 
-Records are wide, so they are judged on a few columns. Each table then reads its own part of the
+Records are wide, so they are screened on a few columns. Each table then reads its own part of the
 payloads, and only of those that it takes values from.
 """
 
@@ -21,7 +21,7 @@ from oddsmill.functions.times import epoch_ms, instant
 from oddsmill.operators.constraints import CLAIM, claim, claims, first_reason, losing_claims
 from oddsmill.operators.joins import matching, skew_join, union_all
 from oddsmill.operators.merge import insert_if_absent, new_ids, new_links, patch_rows, with_defaults
-from oddsmill.plans.runner import quarantine, verdicts
+from oddsmill.plans.runner import quarantine, rejections
 from oddsmill.sources import shapes
 from oddsmill.sources.feeds import MARKET_FEED, without_copies
 from oddsmill.sources.payloads import Shape, parse_lines
@@ -130,10 +130,10 @@ def stored_slugs(tables: Snapshot) -> DataFrame:
 
 
 def rejected_lines(records: DataFrame, lost_slugs: DataFrame) -> DataFrame:
-    """The verdicts on all lines that are unsound or whose claim to a slug has lost."""
+    """The `rejections` of all lines that are unsound or whose claim to a slug has lost."""
     unsound = records.where("reason IS NOT NULL").select("seq", "market_id", "reason")
     too_late = lost_slugs.select("seq", "market_id", F.lit("slug_taken"))
-    return materialize(verdicts(unsound.union(too_late).distinct(), "market_id", is_error=True))
+    return materialize(rejections(unsound.union(too_late).distinct(), "market_id", is_error=True))
 
 
 def patched_markets(stored: DataFrame, accepted: DataFrame, run_time: datetime) -> DataFrame:
@@ -166,7 +166,7 @@ def _defaults(shape: Shape, run_time: datetime) -> dict[str, str]:
 
 
 class MarketBatch:
-    """Landed market lines, judged against `tables`, and the change that they make to each table."""
+    """Market lines, screened against `tables`, and the change that they make to each table."""
 
     def __init__(self, tables: Snapshot, lines: DataFrame, run_time: datetime):
         self._tables = tables

@@ -125,7 +125,7 @@ def _report(run: Run, tables: Snapshot, stage: Stage) -> None:
     logger.info("stage %s: %s", stage.name, mark["counters"])
 
 
-def verdicts(rejected: DataFrame, entity_id: str, is_error: Column | bool) -> DataFrame:
+def rejections(rejected: DataFrame, entity_id: str, is_error: Column | bool) -> DataFrame:
     """Rejected rows, which have a ``seq`` and a ``reason``, as the quarantine describes them."""
     return rejected.select(
         "seq", F.col(entity_id).alias("entity_id"), "reason", F.lit(is_error).alias("is_error")
@@ -133,11 +133,11 @@ def verdicts(rejected: DataFrame, entity_id: str, is_error: Column | bool) -> Da
 
 
 def quarantine(tables: Snapshot, feed: Feed, lines: DataFrame, rejects: DataFrame) -> Change:
-    """Quarantine those of the judged `lines` that have `verdicts`, and release the others.
+    """Quarantine those of the screened `lines` that have `rejections`, and release the others.
 
     Looking the few payloads up again is cheaper than carrying all of them through a load.
     """
     table = quarantine_table(feed)
     rejected = without_copies(skew_join(lines.select(*feed.columns), rejects, ["seq"], "inner"))
-    judged_again = matching(lines.select("seq"), tables.read(table), ["seq"])
-    return replace(table, rejected, cleared=judged_again)
+    screened_again = matching(lines.select("seq"), tables.read(table), ["seq"])
+    return replace(table, rejected, cleared=screened_again)

@@ -6,5 +6,5 @@ FROM stored_events
 LEFT JOIN (
     SELECT request_key AS event_id, count(*) AS due, max(at_offset) + 1 AS next_offset,
         count(*) FILTER (reason IS NULL) AS accepted
-    FROM {{judged_comments}} GROUP BY 1
+    FROM {{screened_comments}} GROUP BY 1
 ) USING (event_id)

@@ -1,3 +1,3 @@
 SELECT seq, request_key AS event_id, CASE WHEN readable THEN id END AS comment_id, reason
-FROM {{judged_comments}}
+FROM {{screened_comments}}
 WHERE reason IS NOT NULL

@@ -9,7 +9,7 @@ WITH fed AS (
         arg_max(c ->> 'reportCount', seq)::INT AS report_count,
         arg_max(coalesce(instants[1], {{default_run_time}}), seq) AS created_at,
         arg_max(coalesce(instants[2], {{default_run_time}}), seq) AS updated_at
-    FROM {{judged_comments}} WHERE reason IS NULL GROUP BY id
+    FROM {{screened_comments}} WHERE reason IS NULL GROUP BY id
 )
 SELECT comment_id,
     coalesce(fed.event_id, s.event_id) AS event_id,

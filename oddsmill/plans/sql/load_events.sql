@@ -8,6 +8,6 @@ SELECT id, slug, item ->> 'title', item ->> 'category',
     (item ->> 'volume')::DOUBLE, (item ->> 'commentCount')::INT,
     item ->> 'startDate', item ->> 'endDate', instants['eventDate'], instants['createdAt'],
     {{default_run_time}}
-FROM {{judged_market_objects}}
+FROM {{screened_market_objects}}
 WHERE kind = 'event' AND reason IS NULL AND id NOT IN (SELECT event_id FROM stored_events)
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq, place) = 1

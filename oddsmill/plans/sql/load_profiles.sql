@@ -5,6 +5,6 @@ SELECT author, wallet, c ->> '$.profile.name', c ->> '$.profile.pseudonym', c ->
     coalesce((c ->> '$.profile.isMod')::BOOLEAN, false),
     coalesce((c ->> '$.profile.isCreator')::BOOLEAN, false),
     true
-FROM {{judged_comments}}
+FROM {{screened_comments}}
 WHERE reason IS NULL AND author NOT IN (SELECT address FROM stored_profiles)
 QUALIFY row_number() OVER (PARTITION BY author ORDER BY seq) = 1

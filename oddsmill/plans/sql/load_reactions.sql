@@ -1,7 +1,7 @@
 WITH fed AS (
     SELECT (r ->> 'id') AS reaction_id, id AS comment_id,
         (r ->> 'reactionType') AS reaction_type, (r ->> 'userAddress') AS user_address
-    FROM {{judged_comments}}, unnest(json_extract(c, '$.reactions[*]')) WITH ORDINALITY AS t(r, n)
+    FROM {{screened_comments}}, unnest(json_extract(c, '$.reactions[*]')) WITH ORDINALITY AS t(r, n)
     WHERE reason IS NULL AND reaction_id <> '' AND reaction_type <> '' AND user_address <> ''
     QUALIFY row_number() OVER (PARTITION BY reaction_id ORDER BY seq DESC, n DESC) = 1
 ), kept AS (

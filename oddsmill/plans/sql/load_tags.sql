@@ -5,6 +5,6 @@ SELECT id AS tag_id, (item ->> 'label') AS label, slug,
     instants['publishedAt'] AS published_at,
     instants['createdAt'] AS created_at,
     instants['updatedAt'] AS updated_at
-FROM {{judged_market_objects}}
+FROM {{screened_market_objects}}
 WHERE kind = 'tag' AND reason IS NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq, place) = 1

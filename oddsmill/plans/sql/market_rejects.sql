@@ -1,3 +1,3 @@
 SELECT seq, CASE WHEN readable THEN id END AS market_id, reason
-FROM {{judged_market_objects}}
+FROM {{screened_market_objects}}
 WHERE kind = 'market' AND reason IS NOT NULL

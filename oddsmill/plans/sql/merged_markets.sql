@@ -1,6 +1,6 @@
 -- The market table after a load. `sent` maps each key to the last value sent, null included.
 WITH accepted AS (
-    SELECT * FROM {{judged_market_objects}} WHERE kind = 'market' AND reason IS NULL
+    SELECT * FROM {{screened_market_objects}} WHERE kind = 'market' AND reason IS NULL
 ), last_values AS (
     SELECT market_id, k, arg_max_null(item ->> k, seq) AS v
     FROM accepted, unnest(json_keys(item)) AS t(k) GROUP BY market_id, k

@@ -2,7 +2,7 @@
 WITH listings AS (
     SELECT token_id, market_id, seq, n,
         json_transform(TRY_CAST(item ->> 'outcomes' AS JSON), '["VARCHAR"]')[n] AS text
-    FROM {{judged_market_objects}},
+    FROM {{screened_market_objects}},
         unnest(json_transform(TRY_CAST(item ->> 'clobTokenIds' AS JSON), '["VARCHAR"]'))
             WITH ORDINALITY AS t(token_id, n)
     WHERE kind = 'market' AND reason IS NULL AND token_id IS NOT NULL

@@ -1,6 +1,6 @@
 WITH last_values AS (
     SELECT id AS event_id, k, last(item ->> k ORDER BY seq, place) AS v
-    FROM {{judged_market_objects}}, unnest(json_keys(item)) AS t(k)
+    FROM {{screened_market_objects}}, unnest(json_keys(item)) AS t(k)
     WHERE kind = 'event' AND reason IS NULL
     GROUP BY id, k
 ), merged AS (

@@ -99,7 +99,7 @@ def trade_watermarks(profiles: DataFrame, trades: DataFrame) -> DataFrame:
 
 
 def checked_trades(lines: DataFrame, watermarks: DataFrame) -> DataFrame:
-    """The typed trade lines of known wallets, each judged on its own.
+    """The typed trade lines of known wallets, each screened on its own.
 
     ``reason`` says what is wrong with a line, ``is_valid`` marks the records that can be stored,
     and ``is_old`` those that are not after the watermark of the polled wallet.
@@ -152,9 +152,9 @@ def trade_polls(checked: DataFrame) -> DataFrame:
 
 
 class TradeBatch:
-    """Landed trade lines, judged poll by poll against watermarks that are fixed at the start.
+    """Landed trade lines, screened poll by poll against watermarks that are fixed at the start.
 
-    `judged` holds the wanted `columns` of the `checked_trades` with their poll's ``failed_at``,
+    `screened` holds the wanted `columns` of the `checked_trades` with their poll's ``failed_at``,
     whether each ``is_read``, and whether it ``is_taken``: valid, new, and read by a poll that
     succeeds.
     """
@@ -170,7 +170,7 @@ class TradeBatch:
         self._repeated = matching(stored, fresh, ["transaction_hash"])
         self.polls = trade_polls(checked)
         is_taken = F.expr("is_read AND failed_at IS NULL AND is_valid AND NOT is_old")
-        self.judged = (
+        self.screened = (
             skew_join(checked, self.polls, POLL, "inner")
             .withColumn("is_read", F.expr("page_offset <= last_page"))
             .withColumn("is_taken", is_taken)
@@ -178,5 +178,5 @@ class TradeBatch:
 
     def new_trades(self) -> DataFrame:
         """The first taken record of each transaction that is not stored."""
-        taken = self.judged.where("is_taken").select(*self._columns)
+        taken = self.screened.where("is_taken").select(*self._columns)
         return insert_if_absent(self._repeated, taken, ["transaction_hash"], ["seq"])

@@ -11,7 +11,7 @@ from oddsmill.functions.times import DEFAULT_RUN_TIME, instant
 from oddsmill.operators.joins import skew_join
 from oddsmill.operators.merge import insert_if_absent
 from oddsmill.plans import wallet_rules as rules
-from oddsmill.plans.runner import Counters, Stage, quarantine, run_load, verdicts
+from oddsmill.plans.runner import Counters, Stage, quarantine, rejections, run_load
 from oddsmill.sources.feeds import POSITION_FEED, TRADE_FEED
 from oddsmill.sources.scratch import materialize
 from oddsmill.sources.tables import POSITION_POLLS, POSITIONS, PROFILES, TRADES
@@ -23,9 +23,9 @@ FILL_KEY = ("transaction_hash", "asset", "side")
 
 
 def _failed_polls(lines: DataFrame) -> DataFrame:
-    """Verdicts on all lines of failed polls. The line that fails a poll is its one error."""
+    """The rejections of all lines of failed polls. The line that fails a poll is its one error."""
     failed = lines.where("failed_at IS NOT NULL").fillna({"reason": "failed_poll"})
-    return verdicts(failed, "request_key", is_error=F.col("seq") == F.col("failed_at"))
+    return rejections(failed, "request_key", is_error=F.col("seq") == F.col("failed_at"))
 
 
 def _apply_positions(commit: Commit, lines: DataFrame, run_time: datetime) -> Counters:
@@ -34,11 +34,10 @@ def _apply_positions(commit: Commit, lines: DataFrame, run_time: datetime) -> Co
     polls = rules.not_older_than(rules.latest_position_polls(checked), tables.read(POSITION_POLLS))
     wallets = polls.withColumnRenamed("request_key", "proxy_wallet")
 
-    judged = skew_join(checked, rules.position_polls(checked), rules.POLL, "inner")
-    strays = judged.where("failed_at IS NULL AND proxy_wallet != request_key")
-    rejects = _failed_polls(judged).union(
-        verdicts(strays.withColumn("reason", F.lit("other_wallet")), "request_key", is_error=False)
-    )
+    screened = skew_join(checked, rules.position_polls(checked), rules.POLL, "inner")
+    strays = screened.where("failed_at IS NULL AND proxy_wallet != request_key")
+    strays = strays.withColumn("reason", F.lit("other_wallet"))
+    rejects = _failed_polls(screened).union(rejections(strays, "request_key", is_error=False))
     written = commit.write(
         [
             replace(POSITIONS, rules.position_rows(checked, polls, run_time), cleared=wallets),
@@ -59,7 +58,7 @@ def _apply_trades(commit: Commit, lines: DataFrame, run_time: datetime) -> Count
     written = commit.write(
         [
             append(TRADES, new.withColumn("scraped_at", instant(run_time))),
-            quarantine(commit.base, TRADE_FEED, lines, _failed_polls(batch.judged)),
+            quarantine(commit.base, TRADE_FEED, lines, _failed_polls(batch.screened)),
         ]
     )
     users = batch.polls.where("failed_at IS NULL").select("request_key").distinct().count()
@@ -72,7 +71,7 @@ def _apply_fills(commit: Commit, lines: DataFrame, run_time: datetime) -> Counte
     checked = materialize(rules.checked_trades(lines, no_watermarks))
     valid = checked.where("is_valid").select(*FED_TRADE_COLUMNS)
     new = insert_if_absent(stored, valid, FILL_KEY, ["seq"])
-    rejects = verdicts(checked.where("reason IS NOT NULL"), "request_key", is_error=True)
+    rejects = rejections(checked.where("reason IS NOT NULL"), "request_key", is_error=True)
     written = commit.write(
         [
             append(TRADES, new.withColumn("scraped_at", instant(run_time))),

@@ -212,8 +212,8 @@ def quarantine_table(feed: Feed) -> Table:
 
     ``is_error`` marks the lines that the run reports as its errors.
     """
-    verdict = columns("STRING", "entity_id reason") | {"is_error": "BOOLEAN"}
-    return Table(f"quarantined_{feed.name}", {**feed.columns, **verdict}, ("seq",))
+    rejection = columns("STRING", "entity_id reason") | {"is_error": "BOOLEAN"}
+    return Table(f"quarantined_{feed.name}", {**feed.columns, **rejection}, ("seq",))
 
 
 WAREHOUSE_TABLES = (

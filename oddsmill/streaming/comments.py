@@ -17,7 +17,7 @@ from oddsmill.sources.feeds import COMMENT_FEED
 from oddsmill.sources.scratch import materialize
 from oddsmill.sources.tables import COMMENTS
 from oddsmill.sources.warehouse import Change, append
-from oddsmill.streaming.rejudging import FirstClaims, rebuilt
+from oddsmill.streaming.rescreening import FirstClaims, rebuilt
 from oddsmill.streaming.runner import FILES_PER_BATCH, Tables, history_table, run_stream, unseen
 
 

@@ -1,8 +1,8 @@
-"""Streams in which a late line can overturn the verdict on an earlier one.
+"""Streams in which a late line can overturn the decision on an earlier one.
 
 A unique value, such as a slug, belongs to the record with the lowest ``seq`` that claims it. When
 a lower one lands later, the value changes hands. Such a stream therefore keeps its records,
-and for each batch judges again and rebuilds just the entities that the batch can affect.
+and for each batch screens again and rebuilds just the entities that the batch can affect.
 """
 
 from __future__ import annotations

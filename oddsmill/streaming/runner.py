@@ -66,7 +66,7 @@ def run_stream(
 
 
 def history_table(name: str, records: DataFrame) -> Table:
-    """The table in which a stream keeps the typed records that it may have to judge again."""
+    """The table in which a stream keeps the typed records that it may have to screen again."""
     return Table(name, dict(records.dtypes), ("seq",))
 
 

@@ -18,7 +18,7 @@ from oddsmill.functions.times import (
 from oddsmill.operators.joins import matching
 from oddsmill.operators.merge import earlier_firsts
 from oddsmill.plans import wallet_rules as rules
-from oddsmill.plans.runner import quarantine, verdicts
+from oddsmill.plans.runner import quarantine, rejections
 from oddsmill.plans.wallets import FED_TRADE_COLUMNS
 from oddsmill.sources import shapes
 from oddsmill.sources.feeds import POSITION_FEED, TRADE_FEED
@@ -46,7 +46,7 @@ HOURLY_VOLUME = Table(
 
 
 def _merge_positions(lines: DataFrame, tables: Tables, run_time: datetime) -> list[Change]:
-    """Judge all polls of the batch's wallets again, as any line can complete or fail a poll."""
+    """Screen all polls of the batch's wallets again, as any line can complete or fail a poll."""
     arrived = materialize(rules.checked_positions(lines, tables.now.read(PROFILES)))
     history = history_table("streamed_positions", arrived)
     earlier = matching(tables.now.read(history), arrived, ["request_key"])
@@ -98,7 +98,7 @@ def _merge_trades(lines: DataFrame, tables: Tables, run_time: datetime) -> list[
     fresh = checked.where("is_valid AND NOT is_old").select(*FED_TRADE_COLUMNS)
     stored = matching(tables.now.read(TRADES), fresh, TRADES.key)
     firsts = earlier_firsts(stored, fresh, TRADES.key, ["seq"])
-    rejects = verdicts(checked.where("reason IS NOT NULL"), "request_key", is_error=True)
+    rejects = rejections(checked.where("reason IS NOT NULL"), "request_key", is_error=True)
     return [
         *changes,
         replace(TRADES, firsts.withColumn("scraped_at", instant(run_time)), only_where="displaces"),
@@ -116,8 +116,8 @@ def stream_trades(
 ) -> DataFrame:
     """Add newly landed trades, once per transaction; returns all that the stream added.
 
-    Records are judged one by one. Each wallet's watermark stays at its latest trade when the stream
-    first started: pages land newest first, so a moving one would cut off the pages behind.
+    Records are screened one by one. Each wallet's watermark stays at its latest trade when the
+    stream first started: pages land newest first, so a moving one would cut off the pages behind.
     """
     lines = TRADE_FEED.read_stream(spark, landing_dir, files_per_batch)
     merge = partial(_merge_trades, run_time=run_time)
