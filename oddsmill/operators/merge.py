@@ -11,8 +11,6 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsmill.operators.joins import union_all
-
 # A place in the arrival order for rows that were there before anything arrived.
 BEFORE_ALL = -(2**63)
 _LANES = 1024
@@ -78,34 +76,36 @@ def patch_rows(
     order: Sequence[str],
     *,
     always: Collection[str] = (),
+    frozen: Collection[str] = (),
     defaults: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Apply partial updates to the `stored` rows in `order`, and return one row per key.
 
     An update sets a column if it has a value for it, names it in its ``null_columns``, or if the
-    column is in `always`. A column that nothing has ever set takes the SQL expression in
-    `defaults`, or null. The result has the columns of `stored`, which need only hold the rows
-    that are updated. The first column of `order` must be an integer.
+    column is in `always`. Columns in `frozen` are only set in new rows. A new row starts from the
+    SQL expressions in `defaults`, and otherwise from nulls. The result has the columns of
+    `stored`, which need only hold the rows that are updated.
     """
     defaults = defaults or {}
-    sent = [name for name in updates.columns if name in stored.columns]
-    # A stored row takes part as an update that sets every column and precedes all others.
-    history = union_all(
-        [
-            updates.selectExpr(*sent, *order, "null_columns", "false AS is_stored"),
-            stored.selectExpr("*", f"{BEFORE_ALL}L AS {order[0]}", "true AS is_stored"),
-        ]
-    )
+    values = [name for name in stored.columns if name != key]
+    sent = [name for name in values if name in updates.columns]
+
+    def last_set(name: str) -> Column:
+        is_set = "true" if name in always else _is_supplied(name)
+        placed = f"struct({', '.join(order)}, {name} AS value)"
+        return F.expr(f"max(IF({is_set}, {placed}, NULL)) AS _last_{name}")
 
     def final_value(name: str) -> str:
-        is_set = "true" if name in always else f"is_stored OR {_is_supplied(name)}"
-        last = f"max(IF({is_set}, struct({', '.join(order)}, `{name}` AS value), NULL))"
-        if name in defaults:
-            return f"IF({last} IS NULL, {defaults[name]}, {last}.value) AS `{name}`"
-        return f"{last}.value AS `{name}`"
-
-    values = (F.expr(final_value(name)) for name in stored.columns if name != key)
-    return history.groupBy(key).agg(*values)
+        value = f"IF(_is_stored, {name}, {defaults[name]})" if name in defaults else name
+        if name in sent:
+            value = f"IF(_last_{name} IS NULL, {value}, _last_{name}.value)"
+        if name in frozen:
+            value = f"IF(_is_stored, {name}, {value})"
+        return f"{value} AS {name}"
+
+    patches = updates.groupBy(key).agg(*map(last_set, sent))
+    rows = patches.join(stored.selectExpr("*", "true AS _is_stored"), key, "full")
+    return rows.selectExpr(key, *map(final_value, values))
 
 
 def _is_supplied(name: str) -> str:

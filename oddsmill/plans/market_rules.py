@@ -216,11 +216,10 @@ class MarketBatch:
             seen.select("seq", "position", "event.*", instant(self._run_time).alias("scraped_at")),
             "event_id",
             ["seq", "position"],
+            frozen=["slug"],
             defaults=_defaults(shapes.EVENT, self._run_time),
         )
-        frozen = stored.select("event_id", F.struct("slug").alias("frozen"))
-        slug = F.coalesce("frozen", F.struct("slug"))["slug"]
-        return replace(EVENTS, patched.join(frozen, "event_id", "left").withColumn("slug", slug))
+        return replace(EVENTS, patched)
 
     def outcomes(self) -> Change:
         """New tokens under fresh ids, and stored tokens that have moved to another market."""
