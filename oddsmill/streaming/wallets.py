@@ -49,16 +49,17 @@ def _merge_positions(lines: DataFrame, tables: Tables, run_time: datetime) -> li
     """Screen all polls of the batch's wallets again, as any line can complete or fail a poll."""
     arrived = materialize(rules.checked_positions(lines, tables.now.read(PROFILES)))
     history = history_table("streamed_positions", arrived)
-    earlier = matching(tables.now.read(history), arrived, ["request_key"])
+    earlier = tables.now.read(history)
     new = unseen(arrived, earlier)
-    checked = new.unionByName(earlier)
-    latest = rules.latest_position_polls(checked)
+    same_wallets = matching(earlier, arrived, ["request_key"])
+    latest = rules.latest_position_polls(arrived.unionByName(same_wallets))
     polls = materialize(rules.not_older_than(latest, tables.start.read(POSITION_POLLS)))
 
     current = polls.withColumnRenamed("request_key", "proxy_wallet")
     streamed = tables.now.written_after(tables.start.version, POSITION_POLLS)
     former = matching(streamed, arrived.selectExpr("request_key AS proxy_wallet"), POSITIONS.key)
-    positions = rules.position_rows(checked, polls, run_time)
+    their_lines = matching(new.unionByName(earlier), polls, rules.POLL)
+    positions = rules.position_rows(their_lines, polls, run_time)
     return [
         replace(POSITIONS, positions, cleared=current.union(former)),
         replace(POSITION_POLLS, current, cleared=former),
