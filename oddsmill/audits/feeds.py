@@ -10,6 +10,7 @@ from oddsmill.operators.constraints import CLAIM, UNIQUE_VALUE, claim, claims
 from oddsmill.operators.joins import union_all
 from oddsmill.operators.ordered import Running, running
 from oddsmill.plans import market_rules
+from oddsmill.runtime.scratch import materialize
 from oddsmill.sources import shapes
 from oddsmill.sources.feeds import (
     COMMENT_FEED,
@@ -21,7 +22,6 @@ from oddsmill.sources.feeds import (
     without_copies,
 )
 from oddsmill.sources.payloads import is_record, parse_lines
-from oddsmill.sources.scratch import materialize
 from oddsmill.sources.stored import Stored
 
 _POLL = ["feed", "run_id", "request_key"]

@@ -9,8 +9,8 @@ from oddsmill.ledger.recorder import FINAL_STATES, RUN_TYPES
 from oddsmill.operators.constraints import outside
 from oddsmill.operators.joins import union_all
 from oddsmill.plans.wallet_rules import SIDES
+from oddsmill.runtime.scratch import materialize, output_folder, save
 from oddsmill.sources.feeds import RUN_LOG
-from oddsmill.sources.scratch import materialize, output_folder, save
 from oddsmill.sources.stored import Stored
 
 

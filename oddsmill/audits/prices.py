@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from oddsmill.operators.joins import skew_join
 from oddsmill.plans.price_rules import ERROR_BUDGET, checked_responses, error_budgets, valid_points
+from oddsmill.runtime.scratch import materialize
 from oddsmill.sources.feeds import PRICE_FEED
-from oddsmill.sources.scratch import materialize
 from oddsmill.sources.stored import Stored
 
 

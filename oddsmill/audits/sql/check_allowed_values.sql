@@ -9,6 +9,7 @@ offending(field, found, occurred_at) AS (
     UNION ALL
     SELECT 'side', side, ts FROM stored_trades WHERE side NOT IN ('BUY', 'SELL')
 )
-SELECT field, found, count(*) AS violations, min(occurred_at) AS first_at, max(occurred_at) AS last_at
+SELECT field, found, count(*) AS violations, min(occurred_at) AS first_at,
+    max(occurred_at) AS last_at
 FROM offending
 GROUP BY ALL

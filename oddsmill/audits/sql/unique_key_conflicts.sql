@@ -7,7 +7,8 @@ claims(key_name, key_value, claimant, is_stored) AS (
     UNION ALL SELECT kind || '_slug', slug, id, false FROM objects
     UNION ALL SELECT 'profile_wallet', wallet, author, false FROM {{comment_records}} WHERE readable
     UNION ALL
-    SELECT 'token', unnest(json_transform(TRY_CAST(item ->> 'clobTokenIds' AS JSON), '["VARCHAR"]')),
+    SELECT 'token',
+        unnest(json_transform(TRY_CAST(item ->> 'clobTokenIds' AS JSON), '["VARCHAR"]')),
         id, false
     FROM objects WHERE kind = 'market'
 )

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from oddsmill.operators.joins import union_all
 from oddsmill.operators.merge import insert_if_absent
 from oddsmill.plans import wallet_rules as rules
+from oddsmill.runtime.scratch import materialize
 from oddsmill.sources.feeds import POSITION_FEED, TRADE_FEED, Feed
 from oddsmill.sources.payloads import is_record
-from oddsmill.sources.scratch import materialize
 from oddsmill.sources.stored import Stored
 
 

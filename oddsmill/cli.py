@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 
 from oddsmill.functions.times import DEFAULT_RUN_TIME
 from oddsmill.jobs import JOBS, Job
-from oddsmill.session import build_session
+from oddsmill.runtime.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:

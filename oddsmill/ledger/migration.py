@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.operators.joins import union_all
+from oddsmill.runtime.scratch import output_folder
 from oddsmill.sources.feeds import COUNTERS
-from oddsmill.sources.scratch import output_folder
 from oddsmill.sources.tables import RUN_LEDGER, Table
 from oddsmill.sources.warehouse import Commit, Warehouse, replace
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import instant
+from oddsmill.runtime.files import Location
 from oddsmill.sources.feeds import RUN_LOG
-from oddsmill.sources.files import Location
 
 RUN_TYPES = (
     "markets",

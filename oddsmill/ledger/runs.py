@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from oddsmill.functions.times import millis_between
 from oddsmill.operators.joins import matching
 from oddsmill.operators.ordered import Running, row_count, running
+from oddsmill.runtime.scratch import materialize, output_folder
 from oddsmill.sources.feeds import COUNTERS, RUN_LOG
-from oddsmill.sources.scratch import materialize, output_folder
 from oddsmill.sources.tables import RUN_LEDGER
 from oddsmill.sources.warehouse import Warehouse, replace
 

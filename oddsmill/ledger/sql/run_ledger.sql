@@ -2,7 +2,8 @@ WITH runs AS (
     SELECT run_id,
         first(run_type ORDER BY logged_at, entry_id) FILTER (kind = 'start') AS run_type,
         if(bool_or(kind = 'complete'),
-            last(status ORDER BY logged_at, entry_id) FILTER (kind = 'complete'), 'running') AS status,
+            last(status ORDER BY logged_at, entry_id) FILTER (kind = 'complete'), 'running')
+                AS status,
         min(logged_at) FILTER (kind = 'start') AS start_time,
         max(logged_at) FILTER (kind = 'complete') AS end_time,
         epoch_ms(end_time) - epoch_ms(start_time) AS duration_ms,

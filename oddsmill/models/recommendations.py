@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from oddsmill.functions.times import instant
 from oddsmill.operators.joins import skew_join
 from oddsmill.operators.ordered import row_count, running
-from oddsmill.sources.scratch import materialize, materialize_measured
+from oddsmill.runtime.scratch import materialize, materialize_measured
 from oddsmill.sources.stored import Stored
 
 # The smoothing strengths to choose from, in markets. The last one amounts to plain popularity.

@@ -9,7 +9,7 @@ from oddsmill.operators.graphs import louvain, page_rank
 from oddsmill.operators.joins import relabelled, skew_join
 from oddsmill.operators.merge import unique_numbers
 from oddsmill.reports.discussion import with_parent_author
-from oddsmill.sources.scratch import materialize
+from oddsmill.runtime.scratch import materialize
 from oddsmill.sources.stored import Stored
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from oddsmill.functions.times import DAY_MS, WEEK_MS, instant, shifted
 from oddsmill.operators.temporal import as_of_join
 from oddsmill.reports.calibration import resolved_cases
-from oddsmill.sources.scratch import materialize, materialize_measured
+from oddsmill.runtime.scratch import materialize, materialize_measured
 from oddsmill.sources.stored import Stored
 
 # How long before closing each input price is taken.

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.reports.trades import trade_value
-from oddsmill.session import side_by_side
-from oddsmill.sources.scratch import materialize_measured
+from oddsmill.runtime.scratch import materialize_measured
+from oddsmill.runtime.session import side_by_side
 from oddsmill.sources.stored import Stored
 
 # Activity, breadth and stake span orders of magnitude, so they are compared by their logarithms.

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.operators.joins import skew_join
-from oddsmill.session import side_by_side
-from oddsmill.sources.scratch import materialize, materialize_measured
+from oddsmill.runtime.scratch import materialize, materialize_measured
+from oddsmill.runtime.session import side_by_side
 from oddsmill.sources.stored import Stored
 
 _LINK = r"https?://\S+"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.operators.joins import relabelled, skew_join
-from oddsmill.sources.scratch import materialize, materialize_measured
+from oddsmill.runtime.scratch import materialize, materialize_measured
 
 # PageRank steps between two written states.
 _STEPS = 6

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmill.operators.joins import skew_join, union_all
-from oddsmill.sources.scratch import materialize, materialize_measured
+from oddsmill.runtime.scratch import materialize, materialize_measured
 
 CHUNK = "chunk"
 # Groups with more rows than this are cut into chunks. Results do not depend on it.

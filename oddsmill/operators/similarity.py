@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.operators.joins import skew_join
 from oddsmill.operators.ordered import row_count, running
-from oddsmill.sources.scratch import materialize
+from oddsmill.runtime.scratch import materialize
 
 # The 64-bit words of a set's bitmap.
 _WORDS = [f"bits_{number}" for number in range(4)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DAY_MS, bucket_start, shifted
 from oddsmill.operators.joins import skew_join, union_all
-from oddsmill.sources.scratch import materialize
+from oddsmill.runtime.scratch import materialize
 
 
 def as_of_join(rows: DataFrame, series: DataFrame, key: str, at: str, series_at: str) -> DataFrame:

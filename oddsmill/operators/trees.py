@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.operators.joins import skew_join
-from oddsmill.sources.scratch import materialize, materialize_measured
+from oddsmill.runtime.scratch import materialize, materialize_measured
 
 # Links followed per pass. A pass multiplies the distance covered by one more than this.
 HOPS = 5

@@ -18,10 +18,10 @@ from oddsmill.operators.joins import matching, skew_join
 from oddsmill.operators.merge import insert_if_absent, last_per_key, patch_rows
 from oddsmill.operators.trees import mark_anchored
 from oddsmill.plans.runner import quarantine, rejections
+from oddsmill.runtime.scratch import materialize
 from oddsmill.sources import shapes
 from oddsmill.sources.feeds import COMMENT_FEED, without_copies
 from oddsmill.sources.payloads import is_record, parse_lines
-from oddsmill.sources.scratch import materialize
 from oddsmill.sources.tables import (
     CHECKPOINTS,
     COMMENTS,

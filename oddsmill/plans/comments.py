@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from oddsmill.functions.times import DEFAULT_RUN_TIME
 from oddsmill.plans.comment_rules import QUARANTINE, CommentBatch, due_lines
 from oddsmill.plans.runner import Counters, Load, Stage, run_load, update_tables
+from oddsmill.runtime.scratch import temporary_tables
 from oddsmill.sources.feeds import COMMENT_FEED
-from oddsmill.sources.scratch import temporary_tables
 from oddsmill.sources.tables import CHECKPOINTS, COMMENTS, EVENTS, PROFILES, REACTIONS
 from oddsmill.sources.warehouse import Change, Commit, Snapshot, Warehouse
 

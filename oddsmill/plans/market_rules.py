@@ -22,10 +22,10 @@ from oddsmill.operators.constraints import CLAIM, claim, claims, first_reason, l
 from oddsmill.operators.joins import matching, skew_join, union_all
 from oddsmill.operators.merge import insert_if_absent, new_ids, new_links, patch_rows, with_defaults
 from oddsmill.plans.runner import quarantine, rejections
+from oddsmill.runtime.scratch import materialize
 from oddsmill.sources import shapes
 from oddsmill.sources.feeds import MARKET_FEED, without_copies
 from oddsmill.sources.payloads import Shape, parse_lines
-from oddsmill.sources.scratch import materialize
 from oddsmill.sources.tables import (
     EVENT_LINKS,
     EVENTS,

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from oddsmill.functions.times import epoch_ms
 from oddsmill.ledger.recorder import Run, latest_run, recorded_run
 from oddsmill.operators.joins import matching, skew_join
+from oddsmill.runtime.scratch import output_folder, temporary_tables
 from oddsmill.sources.feeds import Feed, without_copies
-from oddsmill.sources.scratch import output_folder, temporary_tables
 from oddsmill.sources.tables import Table, quarantine_table
 from oddsmill.sources.warehouse import Change, Commit, Snapshot, Warehouse, replace
 

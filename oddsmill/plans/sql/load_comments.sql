@@ -3,7 +3,8 @@ WITH fed AS (
         arg_max(request_key, seq) AS event_id,
         arg_max(parent, seq) AS parent_comment_id,
         arg_max(author, seq) AS user_address,
-        arg_max([c ->> 'replyAddress'], seq) FILTER (json_exists(c, 'replyAddress')) AS reply_address,
+        arg_max([c ->> 'replyAddress'], seq) FILTER (json_exists(c, 'replyAddress'))
+            AS reply_address,
         arg_max(c ->> 'body', seq) AS body,
         arg_max(c ->> 'reactionCount', seq)::INT AS reaction_count,
         arg_max(c ->> 'reportCount', seq)::INT AS report_count,

@@ -10,7 +10,8 @@ WITH RECURSIVE due AS (
     WHERE regexp_matches(event_id, '^\s*[+-]?\d') AND at_offset >= coalesce(last_offset, 0)
 ), taken AS (
     SELECT seq, 'wallet_taken' AS conflict FROM due
-    WHERE flaw IS NULL AND wallet IS NOT NULL AND author NOT IN (SELECT address FROM stored_profiles)
+    WHERE flaw IS NULL AND wallet IS NOT NULL
+        AND author NOT IN (SELECT address FROM stored_profiles)
     QUALIFY author <> first(author) OVER (PARTITION BY wallet ORDER BY seq)
         OR wallet IN (SELECT proxy_wallet FROM stored_profiles)
 ), sound AS (

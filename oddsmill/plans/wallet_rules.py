@@ -17,10 +17,10 @@ from oddsmill.functions.times import from_epoch_seconds, instant
 from oddsmill.operators.constraints import any_missing, first_reason, outside
 from oddsmill.operators.joins import matching, skew_join
 from oddsmill.operators.merge import insert_if_absent
+from oddsmill.runtime.scratch import materialize
 from oddsmill.sources import shapes
 from oddsmill.sources.feeds import without_copies
 from oddsmill.sources.payloads import Shape, parse_lines
-from oddsmill.sources.scratch import materialize
 
 POLL = ["request_key", "run_id"]
 SIDES = ("BUY", "SELL")

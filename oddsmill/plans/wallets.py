@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DEFAULT_RUN_TIME, instant
+from oddsmill.operators.constraints import first_reason
 from oddsmill.operators.joins import skew_join
 from oddsmill.operators.merge import insert_if_absent
 from oddsmill.plans import wallet_rules as rules
 from oddsmill.plans.runner import Counters, Stage, quarantine, rejections, run_load
+from oddsmill.runtime.scratch import materialize
 from oddsmill.sources.feeds import POSITION_FEED, TRADE_FEED
-from oddsmill.sources.scratch import materialize
 from oddsmill.sources.tables import POSITION_POLLS, POSITIONS, PROFILES, TRADES
 from oddsmill.sources.warehouse import Commit, append, replace
 
@@ -22,10 +23,15 @@ FED_TRADE_COLUMNS = [name for name in TRADES.columns if name != "scraped_at"]
 FILL_KEY = ("transaction_hash", "asset", "side")
 
 
-def _failed_polls(lines: DataFrame) -> DataFrame:
-    """The rejections of all lines of failed polls. The line that fails a poll is its one error."""
-    failed = lines.where("failed_at IS NOT NULL").fillna({"reason": "failed_poll"})
-    return rejections(failed, "request_key", is_error=F.col("seq") == F.col("failed_at"))
+def _poll_rejects(lines: DataFrame, **also: Column) -> DataFrame:
+    """The rejections of all lines of failed polls, and of others for which a check is `also` true.
+
+    The line that fails a poll is its one error.
+    """
+    failure = F.when(F.col("failed_at").isNotNull(), F.coalesce("reason", F.lit("failed_poll")))
+    reason = F.coalesce(failure, first_reason(**also)) if also else failure
+    rejected = lines.withColumn("reason", reason).where("reason IS NOT NULL")
+    return rejections(rejected, "request_key", is_error=F.expr("seq <=> failed_at"))
 
 
 def _apply_positions(commit: Commit, lines: DataFrame, run_time: datetime) -> Counters:
@@ -35,12 +41,10 @@ def _apply_positions(commit: Commit, lines: DataFrame, run_time: datetime) -> Co
     wallets = polls.withColumnRenamed("request_key", "proxy_wallet")
 
     screened = skew_join(checked, rules.position_polls(checked), rules.POLL, "inner")
-    strays = screened.where("failed_at IS NULL AND proxy_wallet != request_key")
-    strays = strays.withColumn("reason", F.lit("other_wallet"))
-    rejects = _failed_polls(screened).union(rejections(strays, "request_key", is_error=False))
+    rejects = _poll_rejects(screened, other_wallet=F.expr("proxy_wallet != request_key"))
     written = commit.write(
         [
-            replace(POSITIONS, rules.position_rows(checked, polls, run_time), cleared=wallets),
+            append(POSITIONS, rules.position_rows(checked, polls, run_time), cleared=wallets),
             replace(POSITION_POLLS, wallets),
             quarantine(tables, POSITION_FEED, lines, rejects),
         ]
@@ -58,7 +62,7 @@ def _apply_trades(commit: Commit, lines: DataFrame, run_time: datetime) -> Count
     written = commit.write(
         [
             append(TRADES, new.withColumn("scraped_at", instant(run_time))),
-            quarantine(commit.base, TRADE_FEED, lines, _failed_polls(batch.screened)),
+            quarantine(commit.base, TRADE_FEED, lines, _poll_rejects(batch.screened)),
         ]
     )
     users = batch.polls.where("failed_at IS NULL").select("request_key").distinct().count()

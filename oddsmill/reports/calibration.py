@@ -9,7 +9,7 @@ from oddsmill.functions.text import finite_number, json_list
 from oddsmill.functions.times import HOUR_MS, shifted
 from oddsmill.operators.joins import skew_join
 from oddsmill.operators.temporal import as_of_join
-from oddsmill.sources.scratch import materialize
+from oddsmill.runtime.scratch import materialize
 from oddsmill.sources.stored import Stored
 
 

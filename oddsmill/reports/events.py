@@ -9,7 +9,7 @@ from oddsmill.functions.times import utc_day
 from oddsmill.operators.joins import skew_join
 from oddsmill.operators.trees import connected_components
 from oddsmill.reports.markets import open_market_count
-from oddsmill.sources.scratch import materialize, output_folder
+from oddsmill.runtime.scratch import materialize, output_folder
 from oddsmill.sources.stored import Stored
 from oddsmill.sources.tables import Table, linked_ids
 from oddsmill.sources.warehouse import Warehouse, replace

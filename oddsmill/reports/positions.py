@@ -9,8 +9,8 @@ from oddsmill.operators.joins import skew_join
 from oddsmill.plans import wallet_rules as rules
 from oddsmill.reports.profit import DECIMALS
 from oddsmill.reports.trades import direction
+from oddsmill.runtime.scratch import materialize
 from oddsmill.sources.feeds import POSITION_FEED, TRADE_FEED
-from oddsmill.sources.scratch import materialize
 from oddsmill.sources.stored import Stored
 from oddsmill.sources.tables import POSITIONS
 

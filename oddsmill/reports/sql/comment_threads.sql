@@ -7,4 +7,5 @@ WITH RECURSIVE tree(comment_id, root_id, depth) AS (
 )
 SELECT comment_id, root_id, depth, thread_size
 FROM stored_comments
-LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY root_id) AS thread_size FROM tree) USING (comment_id)
+LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY root_id) AS thread_size FROM tree)
+    USING (comment_id)

@@ -5,7 +5,8 @@ SELECT event_id, (ts AT TIME ZONE 'UTC')::DATE AS activity_day,
 FROM (
     SELECT * FROM {{event_trades}}
     UNION ALL BY NAME
-    SELECT event_id, created_at AS ts, user_address FROM stored_comments WHERE created_at IS NOT NULL
+    SELECT event_id, created_at AS ts, user_address FROM stored_comments
+        WHERE created_at IS NOT NULL
 )
 SEMI JOIN stored_events USING (event_id)
 GROUP BY ALL

@@ -7,7 +7,8 @@ WITH holdings AS (
     FROM {{successful_position_polls}} QUALIFY earlier IS NOT NULL
 )
 SELECT proxy_wallet, run_id, asset,
-    CASE WHEN a.holding IS NULL THEN 'opened' WHEN b.holding IS NULL THEN 'closed' ELSE 'resized' END
+    CASE WHEN a.holding IS NULL THEN 'opened' WHEN b.holding IS NULL THEN 'closed'
+        ELSE 'resized' END
         AS change,
     a.holding AS shares_before, b.holding AS shares_after
 FROM (SELECT * FROM refreshes JOIN holdings USING (proxy_wallet) WHERE poll = earlier) AS a

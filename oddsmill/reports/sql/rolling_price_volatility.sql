@@ -9,7 +9,8 @@ WITH closes AS (
     SELECT c.outcome_id, price_day, close_price, close_day < price_day AS is_filled,
         close_price - lag(close_price) OVER (PARTITION BY c.outcome_id ORDER BY price_day)
             AS price_change
-    FROM calendar AS c ASOF JOIN closes ON closes.outcome_id = c.outcome_id AND close_day <= price_day
+    FROM calendar AS c ASOF JOIN closes ON closes.outcome_id = c.outcome_id
+        AND close_day <= price_day
 )
 SELECT *, round(stddev_samp(price_change) OVER (
     PARTITION BY outcome_id ORDER BY price_day ROWS 6 PRECEDING), 10) AS volatility

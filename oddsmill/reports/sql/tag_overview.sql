@@ -1,4 +1,5 @@
-SELECT linked_id AS tag_id, label, count(*) AS markets, count(*) FILTER (NOT closed) AS open_markets,
+SELECT linked_id AS tag_id, label, count(*) AS markets,
+    count(*) FILTER (NOT closed) AS open_markets,
     sum(volume_num) AS market_volume, sum(liquidity_num) AS market_liquidity
 FROM {{load_market_links}}
 JOIN {{merged_markets}} USING (market_id)

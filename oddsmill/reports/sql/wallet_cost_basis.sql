@@ -1,6 +1,7 @@
 WITH RECURSIVE steps AS MATERIALIZED (
     SELECT proxy_wallet, asset, side = 'BUY' AS buy, shares, price,
-        row_number() OVER (PARTITION BY proxy_wallet, asset ORDER BY ts, side, transaction_hash) AS n
+        row_number() OVER (PARTITION BY proxy_wallet, asset ORDER BY ts, side, transaction_hash)
+            AS n
     FROM stored_trades WHERE side IN ('BUY', 'SELL') AND shares > 0
 ), states(proxy_wallet, asset, done, held, average, realized, uncovered) AS (
     SELECT DISTINCT proxy_wallet, asset, 0::BIGINT, 0::DOUBLE, NULL::DOUBLE, 0::DOUBLE, 0::DOUBLE

@@ -11,7 +11,7 @@ from oddsmill.functions.times import utc_day
 from oddsmill.operators.joins import skew_join
 from oddsmill.operators.merge import first_per_key
 from oddsmill.operators.temporal import as_of_join
-from oddsmill.sources.scratch import output_folder
+from oddsmill.runtime.scratch import output_folder
 from oddsmill.sources.stored import Stored
 from oddsmill.sources.trade_archive import read_trade_archive, write_trade_archive
 

@@ -11,10 +11,10 @@ class Location:
     """A file or folder, addressed through Hadoop so that HDFS and object stores work too."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path)
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path = path
 
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")

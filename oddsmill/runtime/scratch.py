@@ -15,7 +15,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from oddsmill.sources.files import OwnFolder
+from oddsmill.runtime.files import OwnFolder
 
 # Dictionaries take longer to build than they save on a table that is read a few times.
 _QUICK_PARQUET = {"parquet.enable.dictionary": "false"}

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmill.runtime.files import Location
 from oddsmill.sources import shapes
-from oddsmill.sources.files import Location
 from oddsmill.sources.payloads import Shape
 
 # A broken envelope means a broken landing file, which must stop the job. A broken payload is

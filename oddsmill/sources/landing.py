@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions.times import utc_day
 from oddsmill.operators.joins import union_all
-from oddsmill.session import side_by_side
+from oddsmill.runtime.scratch import output_folder
+from oddsmill.runtime.session import side_by_side
 from oddsmill.sources.feeds import FEEDS, Feed
 from oddsmill.sources.payloads import parse_lines
-from oddsmill.sources.scratch import output_folder
 
 # Each kind of line, and the name under which it is counted.
 _LINE_KINDS = {

@@ -15,6 +15,8 @@ SELECT *, (c ->> 'id') AS id, nullif(c ->> 'parentCommentID', '') AS parent,
     (c ->> '$.profile.baseAddress') AS author, (c ->> '$.profile.proxyWallet') AS wallet,
     [c ->> 'createdAt', c ->> 'updatedAt'] AS date_texts,
     list_transform(date_texts, lambda text: {{iso_instant}}) AS instants,
-    len(list_filter(date_texts, lambda text: text <> '' AND {{iso_instant}} IS NULL)) > 0 AS bad_date
+    len(list_filter(date_texts, lambda text: text <> '' AND {{iso_instant}} IS NULL)) > 0
+        AS bad_date
 FROM records
-JOIN (SELECT seq, bool_and({{has_declared_types}}) AS readable FROM objects GROUP BY seq) USING (seq)
+JOIN (SELECT seq, bool_and({{has_declared_types}}) AS readable FROM objects GROUP BY seq)
+    USING (seq)

@@ -28,5 +28,6 @@ SELECT seq, run_id, landed_at, kind, place, item,
     bool_and({{has_declared_types}}) OVER (PARTITION BY seq) AS readable,
     list_transform(dates, lambda k: item ->> k) AS date_texts,
     map(dates, list_transform(date_texts, lambda text: {{iso_instant}})) AS instants,
-    len(list_filter(date_texts, lambda text: text <> '' AND {{iso_instant}} IS NULL)) > 0 AS bad_date
+    len(list_filter(date_texts, lambda text: text <> '' AND {{iso_instant}} IS NULL)) > 0
+        AS bad_date
 FROM objects JOIN declared USING (kind)

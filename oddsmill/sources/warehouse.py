@@ -21,9 +21,9 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmill.session import side_by_side
+from oddsmill.runtime.files import Location
+from oddsmill.runtime.session import side_by_side
 from oddsmill.sources.feeds import schema_of
-from oddsmill.sources.files import Location
 from oddsmill.sources.tables import STORED_TABLES, WAREHOUSE_TABLES, Table
 
 # Every written row says which version wrote it, whether it supersedes the earlier rows of its key,
@@ -47,8 +47,9 @@ class Change:
     cleared: DataFrame | None = None
 
 
-def append(table: Table, rows: DataFrame) -> Change:
-    return Change(table, rows, supersedes="false")
+def append(table: Table, rows: DataFrame, cleared: DataFrame | None = None) -> Change:
+    """Add `rows`, after the keys in `cleared`, if any, have lost theirs."""
+    return Change(table, rows, "false", cleared)
 
 
 def replace(

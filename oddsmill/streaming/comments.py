@@ -13,8 +13,8 @@ from oddsmill.operators.joins import matching
 from oddsmill.operators.trees import mark_anchored
 from oddsmill.plans import comment_rules as rules
 from oddsmill.plans.runner import quarantine
+from oddsmill.runtime.scratch import materialize
 from oddsmill.sources.feeds import COMMENT_FEED
-from oddsmill.sources.scratch import materialize
 from oddsmill.sources.tables import COMMENTS
 from oddsmill.sources.warehouse import Change, append
 from oddsmill.streaming.rescreening import FirstClaims, rebuilt

@@ -12,8 +12,8 @@ from oddsmill.operators.constraints import UNIQUE_VALUE, losing_claims
 from oddsmill.operators.joins import matching
 from oddsmill.plans import market_rules as rules
 from oddsmill.plans.runner import quarantine
+from oddsmill.runtime.scratch import materialize
 from oddsmill.sources.feeds import MARKET_FEED
-from oddsmill.sources.scratch import materialize
 from oddsmill.sources.tables import MARKETS
 from oddsmill.sources.warehouse import Change, append
 from oddsmill.streaming.rescreening import FirstClaims, rebuilt

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.operators.constraints import CLAIM, UNIQUE_VALUE
 from oddsmill.operators.joins import matching
-from oddsmill.sources.scratch import materialize_measured
+from oddsmill.runtime.scratch import materialize_measured
 from oddsmill.sources.tables import Table, columns
 from oddsmill.sources.warehouse import Change, Snapshot, replace
 

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmill.operators.joins import matching
-from oddsmill.sources.scratch import temporary_tables
+from oddsmill.runtime.scratch import temporary_tables
 from oddsmill.sources.tables import Table
 from oddsmill.sources.warehouse import Change, Commit, Snapshot, Warehouse
 

@@ -20,10 +20,10 @@ from oddsmill.operators.merge import earlier_firsts
 from oddsmill.plans import wallet_rules as rules
 from oddsmill.plans.runner import quarantine, rejections
 from oddsmill.plans.wallets import FED_TRADE_COLUMNS
+from oddsmill.runtime.scratch import materialize
 from oddsmill.sources import shapes
 from oddsmill.sources.feeds import POSITION_FEED, TRADE_FEED
 from oddsmill.sources.payloads import parse_lines
-from oddsmill.sources.scratch import materialize
 from oddsmill.sources.tables import POSITION_POLLS, POSITIONS, PROFILES, TRADES, Table, columns
 from oddsmill.sources.warehouse import Change, append, replace
 from oddsmill.streaming.runner import FILES_PER_BATCH, Tables, history_table, run_stream, unseen
@@ -61,7 +61,7 @@ def _merge_positions(lines: DataFrame, tables: Tables, run_time: datetime) -> li
     their_lines = matching(new.unionByName(earlier), polls, rules.POLL)
     positions = rules.position_rows(their_lines, polls, run_time)
     return [
-        replace(POSITIONS, positions, cleared=current.union(former)),
+        append(POSITIONS, positions, cleared=current.union(former)),
         replace(POSITION_POLLS, current, cleared=former),
         append(history, new),
     ]

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from oddsmill.session import build_session
+from oddsmill.runtime.session import build_session
 from tests.building import Folder
 
 

@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from oddsmill.sources.scratch import materialize, scratch_root, temporary_tables
+from oddsmill.runtime.scratch import materialize, scratch_root, temporary_tables
 from oddsmill.sources.stored import compact_tables, export_tables, run_sql
 from oddsmill.sources.tables import PRICES, REACTIONS, TAG_LINKS, Table
 from oddsmill.sources.warehouse import Commit, ConcurrentLoadError, Warehouse, append, replace
