@@ -12,7 +12,7 @@ from oddsmill.operators.joins import relabelled, skew_join
 from oddsmill.runtime.scratch import materialize, materialize_measured
 
 # PageRank steps between two written states.
-_STEPS = 6
+_STEPS = 4
 # Neighbours that all move at once only swap places, so a node moves in a sweep with this chance.
 _MOVING_PERCENT = 60
 _SWEEPS_PER_LEVEL = 6
