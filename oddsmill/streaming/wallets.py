@@ -15,7 +15,7 @@ from oddsmill.functions.times import (
     from_epoch_seconds,
     instant,
 )
-from oddsmill.operators.joins import matching
+from oddsmill.operators.joins import matching, union_all
 from oddsmill.operators.merge import earlier_firsts
 from oddsmill.plans import wallet_rules as rules
 from oddsmill.plans.runner import quarantine, rejections
@@ -60,9 +60,16 @@ def _merge_positions(lines: DataFrame, tables: Tables, run_time: datetime) -> li
     former = matching(streamed, arrived.selectExpr("request_key AS proxy_wallet"), POSITIONS.key)
     their_lines = matching(new.unionByName(earlier), polls, rules.POLL)
     positions = rules.position_rows(their_lines, polls, run_time)
+    # A wallet whose streamed polls have all failed by now gets back what it had at the start.
+    undone = former.join(current, "proxy_wallet", "left_anti")
+
+    def refilled(table: Table, rows: DataFrame) -> Change:
+        restored = matching(tables.start.read(table), undone, table.key)
+        return append(table, union_all([rows, restored]), cleared=current.union(former))
+
     return [
-        append(POSITIONS, positions, cleared=current.union(former)),
-        replace(POSITION_POLLS, current, cleared=former),
+        refilled(POSITIONS, positions),
+        refilled(POSITION_POLLS, current),
         append(history, new),
     ]
 

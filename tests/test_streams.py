@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from oddsmill.plans.comments import load_comments
 from oddsmill.plans.markets import load_markets
+from oddsmill.plans.wallets import load_positions
 from oddsmill.sources.feeds import COMMENT_FEED, MARKET_FEED, PRICE_FEED, TRADE_FEED
 from oddsmill.sources.tables import OUTCOMES, PRICES, quarantine_table
 from oddsmill.sources.warehouse import Commit
@@ -123,6 +124,14 @@ def test_a_poll_that_fails_late_gives_way_to_the_one_before(folder, run):
     assert rows(stream(endings), "proxy_wallet", "seq") == [("a", 1), ("d", 13)]
 
 
+def test_a_failed_streamed_poll_gives_way_to_loaded_positions(spark, folder, output_dir, run):
+    folder.write(stored_profiles=[make.profile("ann", "w")], wallet_feed=[position_line(5, "w", 2)])
+    load_positions(spark, folder.path, output_dir)
+    stream = partial(run, stream_positions, "positions")
+    assert rows(stream([position_line(1, "w", 1), position_line(6, "w", 3)]), "seq") == [(6,)]
+    assert rows(stream([position_line(7, "w", 3, size=None)]), "seq") == [(5,)]
+
+
 def test_trade_watermarks_stay_where_the_stream_began(folder, run, quarantined):
     folder.write(
         stored_profiles=[make.profile("ann", "w")],
