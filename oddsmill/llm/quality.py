@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.llm.distributions import chi_squared_limit
-from oddsmill.llm.documents import texts_of
+from oddsmill.llm.documents import texts_of, without_keys
 from oddsmill.llm.robust_covariance import fit_robustly, squared_distance
 from oddsmill.llm.text_statistics import STATISTICS, with_text_statistics
 from oddsmill.operators.joins import matching, skew_join
@@ -71,11 +71,8 @@ def keep_quality(
     docs: DataFrame, *, support: float = 0.6, tail: float = 1e-6, min_group: int = 50
 ) -> DataFrame:
     """The rows that `assess_quality` keeps, with all their columns."""
-    verdicts = _assess(docs, support, tail, min_group)
-    rejected = materialize(verdicts.where("NOT kept").select(F.struct("doc_id", "row_hash")))
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _row_hash())
-    keyed = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    return skew_join(keyed, rejected.toDF("key"), ["key"], "left_anti").select("row.*")
+    rejected = _assess(docs, support, tail, min_group).where("NOT kept")
+    return without_keys(docs, _row_hash(), rejected.select("doc_id", "row_hash"))
 
 
 def _assess(docs: DataFrame, support: float, tail: float, min_group: int) -> DataFrame:

@@ -8,15 +8,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmill.functions.times import DEFAULT_RUN_TIME
+from oddsmill.llm.capture_index import capture_histories
+from oddsmill.llm.decontamination import find_contamination
 from oddsmill.llm.documents import read_table
+from oddsmill.llm.jaccard_join import near_duplicate_groups
 from oddsmill.llm.language import identify_languages, train_language_model
+from oddsmill.llm.line_dedup import clean_lines
 from oddsmill.llm.packing import cut_pieces, place_pieces
 from oddsmill.llm.quality import assess_quality
 from oddsmill.llm.secret_scan import PATTERNS, find_secrets
 from oddsmill.llm.token_files import read_token_files, write_token_files
 from oddsmill.llm.tokens import load_vocabulary
+from oddsmill.llm.toxicity import score_toxicity, train_toxicity_model
+from oddsmill.llm.warc import read_archives, resolve_revisits, write_archives
 
 PACKING_VOCABULARY, FILE_VOCABULARY = "word_bpe_49k.json", "byte_bpe_50k.json"
+TOXIC_FROM = 0.3
 
 
 def held_out() -> Column:
@@ -42,6 +50,12 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with each benchmark item that it contains."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main statistics, and whether the quality rules keep it."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
@@ -78,3 +92,30 @@ def token_file_contents(
     vocabulary = load_vocabulary(spark, FILE_VOCABULARY, tokenizer_dir)
     folder = write_token_files(read_table(spark, data_dir, "documents"), vocabulary, output_dir)
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where a Jaccard similarity of 0.85 on four-word shingles links two."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), width=4, similarity=0.85)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the labels of the documents that are not held out, and score all."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scores = score_toxicity(docs, train_toxicity_model(docs, labels.where(~held_out())))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out(), "score", predicted)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document has and loses, and a digest of the text that it keeps."""
+    cleaned = clean_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages to web archives, and list each as the merged index of these has it."""
+    folder = write_archives(read_table(spark, data_dir, "pages"), F.lit(DEFAULT_RUN_TIME), output_dir)
+    index = resolve_revisits(capture_histories(read_archives(spark, folder, payloads=False)))
+    stored = "payload_bytes", "payload_digest", "record_type", "refers_to"
+    return index.select("page_id", *stored, "url_key", "visit", "part", "position")

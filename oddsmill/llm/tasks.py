@@ -6,6 +6,7 @@ import io
 import math
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 from weakref import WeakSet
@@ -31,6 +32,7 @@ Columns = Mapping[str, Any]
 SLICE_BYTES = 1 << 20
 
 _FAN_IN = 64
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PACKAGE = Path(__file__).parents[1]
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
@@ -82,13 +84,13 @@ def map_groups(
 def map_cogroups(
     left: DataFrame,
     right: DataFrame,
-    key: str,
+    key: list[str],
     work: Callable[[pa.Table, pa.Table], Columns],
     schema: str,
 ) -> DataFrame:
     """Like `map_groups`, for the rows of two tables that share a key; either may have none."""
     layout = _prepare(left.sparkSession, schema)
-    both = left.groupBy(key).cogroup(right.groupBy(key))
+    both = left.groupBy(*key).cogroup(right.groupBy(*key))
     return both.applyInArrow(lambda one, other: pa.table(work(one, other), layout), schema)
 
 
@@ -116,6 +118,17 @@ def as_columns(rows: list[tuple], *names: str) -> Columns:
     return {name: [row[place] for row in rows] for place, name in enumerate(names)}
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in the block as soon as that query ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     _ship_package(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
