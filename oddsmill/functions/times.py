@@ -17,8 +17,8 @@ WEEK_MS = 7 * DAY_MS
 DEFAULT_RUN_TIME = datetime(2025, 7, 4, tzinfo=timezone.utc)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-# Unix seconds of the first instant of year 1 and the last second of year 9999.
-_SECONDS_RANGE = (-62_135_596_800, 253_402_300_799)
+# A timestamp is a signed 64-bit count of microseconds. A year is left to round and shift it in.
+_MOST_SECONDS = 2**63 // 10**6 - 366 * 86_400
 
 # The parts of an ISO date as the feeds write them.
 _DAY = r"\d{4}-\d\d-\d\d"
@@ -55,15 +55,15 @@ def parse_date_sql(text: str) -> str:
 
 
 def is_epoch_seconds(seconds: Column) -> Column:
-    """Whether a number of Unix seconds lies within the years 1 to 9999."""
-    return seconds.between(*_SECONDS_RANGE)
+    """Whether a number of Unix seconds fits in a timestamp, some 290,000 years either way."""
+    return seconds.between(-_MOST_SECONDS, _MOST_SECONDS)
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
     """Unix seconds, maybe with a fraction, cut to milliseconds; null if they are no instant."""
     whole = seconds.cast("long")
     # In binary floating point 1.001 * 1000 is just below 1001, so fractions go through decimals.
-    fractional = (seconds.cast("decimal(21,9)") * 1000).cast("long")
+    fractional = (seconds.cast("decimal(22,9)") * 1000).cast("long")
     millis = F.when(seconds == whole, whole * 1000).otherwise(fractional)
     return F.when(is_epoch_seconds(seconds), F.timestamp_millis(millis))
 

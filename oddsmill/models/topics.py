@@ -6,10 +6,12 @@ only ever held as word counts.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddsmill.operators.joins import skew_join
@@ -17,22 +19,30 @@ from oddsmill.runtime.scratch import materialize, materialize_measured
 from oddsmill.runtime.session import side_by_side
 from oddsmill.sources.stored import Stored
 
+# All topical words are hashed into a vector with this many places a word, up to a fixed width.
+_PLACES_PER_WORD, MAX_WIDTH = 8, 1 << 17
+# A fit has converged when twice the iterations raise its log likelihood by less than this share.
+TOLERANCE = 0.01
+
 _LINK = r"https?://\S+"
 _WORD = r"\p{L}[\p{L}\p{M}]+"
 _MIN_USES = 5
 # Words that are used alike under all events have a dispersion near 1, and say nothing of a topic.
 _MIN_DISPERSION = 2.0
 _WORDS_SHOWN = 8
-# LDA can settle in a poor optimum, so the best of several starts is kept.
-_STARTS = 3
+# LDA can settle in a poor optimum, so the best of several short starts is carried on.
+_STARTS, _START_ITERATIONS = 3, 10
+
+
+class _Fit(NamedTuple):
+    likelihood: float
+    seed: int
+    iterations: int
+    model: LDAModel
 
 
 def comment_topics(
-    spark: SparkSession,
-    data_dir: str,
-    topics: int = 10,
-    vocabulary_size: int = 20_000,
-    seed: int = 0,
+    spark: SparkSession, data_dir: str, topics: int = 10, seed: int = 0
 ) -> DataFrame:
     """Learn topics from all comments with LDA, and give each stored event's mix of them.
 
@@ -42,39 +52,28 @@ def comment_topics(
     """
     stored = Stored(spark, data_dir)
     counts = materialize(event_word_counts(stored.comments))
-    vocabulary = topical_words(counts, at_least=topics * 2, at_most=vocabulary_size)
-    known = spark.tvf.explode(F.split(F.lit(" ".join(vocabulary)), " ")).toDF("word")
-    documents = (
-        counts.join(known, "word", "left_semi")
-        .groupBy("event_id")
-        .agg(
-            F.sum("uses").alias("topical_words"),
-            # Logarithmic weights keep one busy event from owning the topics, and bound its row.
-            F.expr("flatten(collect_list(array_repeat(word, int(log2(uses)) + 1)))").alias("words"),
-        )
+    vocabulary, found = materialize_measured(topical_words(counts), words=F.count("*"))
+    # Logarithmic weights keep one busy event from owning the topics.
+    uses = skew_join(counts, vocabulary, ["word"], "left_semi").withColumn(
+        "weight", F.expr("int(log2(uses)) + 1")
     )
-    if vocabulary:
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        documents = materialize(vectorizer.transform(documents).drop("words"))
-        model = _best_model(documents, topics, seed)
-        mixes = model.transform(documents).withColumn("mix", vector_to_array("topicDistribution"))
-        described = model.describeTopics(_WORDS_SHOWN).orderBy("topic").collect()
-        labels = [" ".join(vocabulary[index] for index in row.termIndices) for row in described]
-    else:
-        mixes, labels = documents.withColumn("mix", F.lit(None)), [""] * topics
-
-    share = F.posexplode(F.coalesce("mix", F.array_repeat(F.lit(1 / topics), topics)))
-    return (
-        stored.events.join(mixes, "event_id", "left")
-        .select("event_id", "title", "topical_words", share.alias("topic", "share"))
-        .select(
-            "event_id",
-            "topic",
-            "share",
-            F.get(F.lit(labels), "topic").alias("top_words"),
-            "title",
-            F.coalesce("topical_words", F.lit(0)).alias("topical_words"),
-        )
+    documents = materialize(_vectors(uses, min(_PLACES_PER_WORD * found["words"] + 1, MAX_WIDTH)))
+    even_mix = F.array_repeat(F.lit(1 / topics), topics)
+    mixes = documents.withColumn("mix", even_mix)
+    if found["words"]:
+        inferred = _converged_model(documents, topics, seed).transform(documents)
+        mixes = inferred.withColumn("mix", vector_to_array("topicDistribution"))
+    mixes = materialize(mixes.select("event_id", "topical_words", "mix"))
+
+    share = F.posexplode(F.coalesce("mix", even_mix)).alias("topic", "share")
+    shares = stored.events.join(mixes, "event_id", "left").select("*", share)
+    return skew_join(shares, _top_words(uses, mixes), ["topic"], "left").select(
+        "event_id",
+        "topic",
+        "share",
+        F.coalesce("top_words", F.lit("")).alias("top_words"),
+        "title",
+        F.coalesce("topical_words", F.lit(0)).alias("topical_words"),
     )
 
 
@@ -86,38 +85,71 @@ def event_word_counts(comments: DataFrame) -> DataFrame:
     return used.groupBy("event_id", "word").agg(F.count("*").alias("uses"))
 
 
-def topical_words(counts: DataFrame, at_least: int, at_most: int) -> list[str]:
-    """The model's vocabulary: the commonest words that cluster under some events.
+def topical_words(counts: DataFrame) -> DataFrame:
+    """Every ``word`` that clusters under some events.
 
     A word's dispersion is its chi-square statistic across events, per event. Going by it needs no
-    stop word list, so it works in any language and for the site's own chatter. If too few words
-    qualify, the commonest others fill up.
+    stop word list, so it works in any language and for the site's own chatter.
     """
     lengths, corpus = materialize_measured(
         counts.groupBy("event_id").agg(F.sum("uses").alias("length")),
         events=F.count("*"),
         words=F.sum("length"),
     )
-    if not corpus["events"]:
-        return []
     uses = F.sum("uses")
-    chi_square = F.sum(F.pow("uses", 2) / F.col("length")) * corpus["words"] / uses - uses
-    is_topical = (uses >= _MIN_USES) & (chi_square / corpus["events"] >= _MIN_DISPERSION)
-    ranked = (
+    chi_square = F.sum(F.pow("uses", 2) / F.col("length")) * (corpus["words"] or 0) / uses - uses
+    is_topical = (uses >= _MIN_USES) & (chi_square >= _MIN_DISPERSION * corpus["events"])
+    return (
         skew_join(counts, lengths, ["event_id"], "inner")
         .groupBy("word")
-        .agg(uses.alias("uses"), is_topical.alias("is_topical"))
-        .orderBy(F.desc("is_topical"), F.desc("uses"), "word")
-        .take(at_most)
+        .agg(is_topical.alias("is_topical"))
+        .where("is_topical")
+        .select("word")
     )
-    return [row.word for place, row in enumerate(ranked) if row.is_topical or place < at_least]
 
 
-def _best_model(documents: DataFrame, topics: int, seed: int) -> LDAModel:
-    def attempt(start: int) -> tuple[float, LDAModel]:
-        lda = LDA(k=topics, maxIter=15, subsamplingRate=1.0, learningOffset=1.0, seed=seed + start)
-        model = lda.fit(documents)
-        return model.logLikelihood(documents), model
+def _vectors(uses: DataFrame, width: int) -> DataFrame:
+    """Each event's ``features``. Words that share a place are merged first, which bounds its row."""
+    term = F.xxhash64("word")
+    places = uses.groupBy("event_id", F.pmod(F.hash(term), F.lit(width))).agg(
+        F.min(term).alias("term"), F.sum("uses").alias("uses")
+    )
+    documents = places.groupBy("event_id").agg(
+        F.sum("uses").alias("topical_words"),
+        F.expr("flatten(collect_list(array_repeat(term, int(log2(uses)) + 1)))").alias("terms"),
+    )
+    hashing = HashingTF(numFeatures=width, inputCol="terms", outputCol="features")
+    return hashing.transform(documents).drop("terms")
+
 
-    attempts = side_by_side(documents.sparkSession, attempt, range(_STARTS))
-    return max(attempts, key=lambda outcome: outcome[0])[1]
+def _converged_model(documents: DataFrame, topics: int, seed: int) -> LDAModel:
+    """MLlib cannot continue a fit, so the best start is run again, twice as long each time."""
+
+    def fit(start: int, iterations: int = _START_ITERATIONS) -> _Fit:
+        lda = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=start)
+        model = lda.fit(documents)
+        return _Fit(model.logLikelihood(documents), start, iterations, model)
+
+    best = max(side_by_side(documents.sparkSession, fit, range(seed, seed + _STARTS)))
+    while True:
+        longer = fit(best.seed, 2 * best.iterations)
+        if longer.likelihood - best.likelihood < TOLERANCE * abs(best.likelihood):
+            return max(best, longer).model
+        best = longer
+
+
+def _top_words(uses: DataFrame, mixes: DataFrame) -> DataFrame:
+    """Each ``topic`` with the words that weigh most in the events that are about it."""
+    weights = (
+        skew_join(uses, mixes, ["event_id"], "inner")
+        .select("word", "weight", F.posexplode("mix").alias("topic", "share"))
+        .groupBy("topic", "word")
+        .agg(F.round(F.sum(F.col("weight") * F.col("share")), 6).alias("weight"))
+    )
+    heaviest_first = Window.partitionBy("topic").orderBy(F.desc("weight"), "word")
+    return (
+        weights.withColumn("rank", F.row_number().over(heaviest_first))
+        .where(F.col("rank") <= _WORDS_SHOWN)
+        .groupBy("topic")
+        .agg(F.expr("array_join(sort_array(collect_list(struct(rank, word))).word, ' ') top_words"))
+    )

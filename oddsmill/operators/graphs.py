@@ -5,17 +5,18 @@ Every step is a join and a sum, so a node with very many edges is never gathered
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.operators.joins import relabelled, skew_join
-from oddsmill.runtime.scratch import materialize, materialize_measured
+from oddsmill.runtime.scratch import Iteration, materialize, materialize_measured
 
 # PageRank steps between two written states.
 _STEPS = 4
 # Neighbours that all move at once only swap places, so a node moves in a sweep with this chance.
 _MOVING_PERCENT = 60
-_SWEEPS_PER_LEVEL = 6
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -53,8 +54,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     # Starting from nothing, the first steps show what a node gets per unit that is given for free.
     state = advanced(nodes.withColumn("score", F.lit(0.0)), free=1.0)
     state, free = state.withColumn("per_unit", F.col("next_score")), 1.0
+    rounds = Iteration()
     while True:
-        state, found = materialize_measured(
+        state, found = rounds.advance(
             state,
             change=F.expr("max(abs(next_score - score) / per_unit)"),
             total=F.sum("next_score"),
@@ -69,12 +71,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
         state = advanced(state, free)
 
 
-def louvain(edges: DataFrame, min_gain: float = 0.05, seed: int = 0) -> DataFrame:
+def louvain(edges: DataFrame, min_gain: float = 0.001, seed: int = 0) -> DataFrame:
     """Each ``node`` with its ``community``, by the Louvain method (Blondel et al. 2008).
 
     Edges count as undirected. Nodes move to the neighbouring community that raises modularity
-    most; communities then become the nodes of a smaller graph, and so on, until a level improves
-    modularity by less than `min_gain`. A community is named by some node.
+    most, until that gains less than `min_gain`; communities then become the nodes of a smaller
+    graph, and so on, until a whole level gains as little. A community is named by some node.
     """
     arcs = edges.selectExpr("stack(2, source, target, target, source) AS (node, peer)", "weight")
     graph, found = materialize_measured(_merged(arcs), weight=F.sum("weight"))
@@ -84,7 +86,7 @@ def louvain(edges: DataFrame, min_gain: float = 0.05, seed: int = 0) -> DataFram
         return labels
     degrees, modularity = _degrees(graph, total)
     while True:
-        moves = _move_nodes(graph, degrees, total, seed).select("node", "community")
+        moves = _move_nodes(graph, degrees, total, min_gain, seed).select("node", "community")
         graph = materialize(_merged(relabelled(relabelled(graph, "node", moves), "peer", moves)))
         degrees, reached = _degrees(graph, total)
         if reached > modularity:
@@ -108,13 +110,17 @@ def _degrees(graph: DataFrame, total: float) -> tuple[DataFrame, float]:
     return degrees.drop("inside"), found["modularity"]
 
 
-def _move_nodes(graph: DataFrame, degrees: DataFrame, total: float, seed: int) -> DataFrame:
-    """Start every node in a community of its own, and let nodes move for some sweeps."""
+def _move_nodes(
+    graph: DataFrame, degrees: DataFrame, total: float, min_gain: float, seed: int
+) -> DataFrame:
+    """Start every node in a community of its own, and let nodes move until little is to be won."""
     # A weightless edge to itself makes a node's own community one of its options.
     ties = graph.where("node != peer").union(degrees.selectExpr("node", "node", "0L"))
     ties = materialize(skew_join(ties, degrees, ["node"], "left"))
     state = degrees.withColumn("community", F.col("node"))
-    for sweep in range(_SWEEPS_PER_LEVEL):
+    # The modularity before each sweep, but for a constant.
+    sweeps, reached = Iteration(), []
+    for sweep in count():
         # Of two lone nodes only the higher joins the other (Lu et al. 2015), so they never swap.
         may_move = f"""IF(own_size = 1 AND best.size = 1,
             best.community < own,
@@ -123,10 +129,14 @@ def _move_nodes(graph: DataFrame, degrees: DataFrame, total: float, seed: int) -
             "node",
             "degree",
             f"IF({may_move}, best.community, own) AS community",
-            "best.community != own AS restless",
+            "own_gain",
+            "2 * (best.gain - own_gain) AS on_offer",
         )
-        state, found = materialize_measured(moved, restless=F.count_if("restless"))
-        if not found["restless"]:
+        state, found = sweeps.advance(moved, won=F.sum("own_gain"), on_offer=F.sum("on_offer"))
+        reached.append(found["won"] / total)
+        # Moves made at the same time can undo each other, so what is on offer may never be had.
+        has_stalled = len(reached) > 3 and reached[-1] - max(reached[:-3]) < min_gain
+        if found["on_offer"] / total < min_gain or has_stalled:
             break
     return state
 
@@ -149,6 +159,7 @@ def _best_communities(ties: DataFrame, state: DataFrame, total: float) -> DataFr
         .agg(
             F.expr("max(IF(is_own, community, NULL))").alias("own"),
             F.expr("max(IF(is_own, size, NULL))").alias("own_size"),
-            F.expr(f"max(struct({gain}, is_own, community, size))").alias("best"),
+            F.expr(f"max(IF(is_own, {gain}, NULL))").alias("own_gain"),
+            F.expr(f"max(struct({gain} AS gain, is_own, community, size))").alias("best"),
         )
     )

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
+# The 64-bit words of a sieve. Only those with a bit set are sent, at 16 bytes each.
+_SIEVE_WORDS = 1 << 21
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -33,6 +35,24 @@ def matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFram
     return skew_join(rows, wanted.select(*key).distinct(), key, "left_semi")
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, key: Sequence[str | Column]) -> DataFrame:
+    """All rows of a large table that have one of the keys in `wanted`, and a few others.
+
+    The keys are broadcast as a bitmap of bounded size, so the table is never shuffled, however many
+    they are. Ten million keys let 7% of the other rows through. Key types must be the same.
+    """
+    place = F.pmod(F.xxhash64(*key), F.lit(64 * _SIEVE_WORDS))
+    word, bit = "_place DIV 64", "shiftleft(1L, int(_place % 64))"
+    bitmap = (
+        wanted.select(place.alias("_place"))
+        .groupBy(F.expr(f"{word} AS _word"))
+        .agg(F.expr(f"bit_or({bit}) AS _bits"))
+    )
+    is_set = F.expr(f"{word} = _word AND _bits & {bit} != 0")
+    placed = rows.withColumn("_place", place)
+    return placed.join(F.broadcast(bitmap), is_set, "left_semi").drop("_place")
+
+
 def relabelled(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     """Rows with `column` translated by `mapping`, whose two columns are the old and new values."""
     joined = skew_join(rows, mapping.toDF(column, "_new_label"), [column], "inner")

@@ -3,8 +3,8 @@
 It rests on prefix filtering (Chaudhuri et al. 2006; Xiao et al. 2008): with members ordered from
 rare to common, two sets that overlap enough must already share a member near the front of both.
 The commonest members, which would produce nearly all pairs, are only looked at to confirm the few
-pairs that remain. A bitmap filter (Sandes et al. 2020) drops most other pairs before they are
-shuffled. None of the filters can lose a true pair.
+pairs that remain. A positional filter and a bitmap filter (Sandes et al. 2020) drop most other pairs
+as they meet, before they are shuffled. None of the filters can lose a true pair.
 """
 
 from __future__ import annotations
@@ -47,10 +47,15 @@ def similar_sets(
         rounded_up = f"({share.numerator} * ({total}) - 1) DIV {share.denominator} + 1"
         return f"greatest({rounded_up}, {min_shared})"
 
-    # A set shares so many members with any partner that they cannot all be in its tail.
-    entries = entries.withColumn("tail", F.expr(f"{at_least(threshold, 'size')} - 1"))
+    def fronts(share: Fraction) -> DataFrame:
+        """A set shares so many members with a partner that they cannot all come after these."""
+        return entries.where(f"frequency > 1 AND size - place + 1 >= {at_least(share, 'size')}")
+
+    # With a partner of at least its own size, a set must share more than with a smaller one.
+    as_smaller, as_larger = fronts(2 * threshold / (1 + threshold)), fronts(threshold)
     needed = at_least(threshold / (1 + threshold), "small_size + large_size")
-    pairs = _count_shared(_candidates(entries, needed, block_sets), entries)
+    meetings = _meetings(as_smaller, as_larger, needed, block_sets)
+    pairs = _count_shared(meetings.distinct(), entries)
     return pairs.where(f"shared >= {needed}").selectExpr(
         "least(small_id, large_id) AS id_a",
         "greatest(small_id, large_id) AS id_b",
@@ -76,31 +81,23 @@ def _ranked_entries(memberships: DataFrame, min_size: int) -> DataFrame:
     return materialize(running(entries, ["id"], ["frequency", "member"], {"place": row_count()}))
 
 
-def _candidates(entries: DataFrame, needed: str, block_sets: int) -> DataFrame:
-    """The pairs of a smaller and a larger set that may still share the `needed` members."""
-    fronts = entries.where("place <= size - tail AND frequency > 1").withColumn(
-        "blocks", F.expr(f"frequency DIV {block_sets} + 1")
-    )
+def _meetings(smaller: DataFrame, larger: DataFrame, needed: str, block_sets: int) -> DataFrame:
+    """A pair of sets for each common member that could be the first of the `needed` ones."""
+    blocks = f"(frequency DIV {block_sets} + 1)"
 
-    def side(name: str, block: str) -> DataFrame:
-        own = (f"{part} AS {name}_{part}" for part in ("id", "size", "place", "tail", *_WORDS))
+    def side(fronts: DataFrame, name: str, block: str) -> DataFrame:
+        own = (f"{part} AS {name}_{part}" for part in ("id", "size", "place", *_WORDS))
         return fronts.selectExpr("member", f"{block} AS block", *own)
 
     # Every bit in which the bitmaps differ stands for a member that only one of the sets has.
     unshared = " + ".join(f"bit_count(small_{word} ^ large_{word})" for word in _WORDS)
-    meetings = (
-        side("small", "pmod(xxhash64(id), blocks)")
-        .join(side("large", "explode(sequence(0L, blocks - 1))"), ["member", "block"])
-        .where("small_size < large_size OR small_size = large_size AND small_id < large_id")
-        .where(f"least(small_size, (small_size + large_size - ({unshared})) DIV 2) >= {needed}")
-    )
-    # Members shared beyond the fronts come after the last meeting, and all lie in one set's tail.
-    beyond = "least(small_size - small_place, large_size - large_place, large_tail)"
     return (
-        meetings.groupBy("small_id", "large_id", "small_size", "large_size")
-        .agg(F.expr(f"count(*) + min({beyond})").alias("at_most"))
-        .where(f"at_most >= {needed}")
-        .drop("at_most")
+        side(smaller, "small", f"pmod(xxhash64(id), {blocks})")
+        .join(side(larger, "large", f"explode(sequence(0L, {blocks} - 1))"), ["member", "block"])
+        .where("small_size < large_size OR small_size = large_size AND small_id < large_id")
+        .where(f"least(small_size - small_place, large_size - large_place) + 1 >= {needed}")
+        .where(f"(small_size + large_size - ({unshared})) DIV 2 >= {needed}")
+        .select("small_id", "large_id", "small_size", "large_size")
     )
 
 

@@ -2,7 +2,7 @@
 
 Both operators put the asked-for instants and the series on one timeline and scan it a day at a
 time. Either side is first reduced to one row per millisecond, so the rows of a day are bounded
-however busy a key is.
+however busy a key is. The as-of join cuts a busy day into chunks as well.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DAY_MS, bucket_start, shifted
-from oddsmill.operators.joins import skew_join, union_all
+from oddsmill.operators.joins import sieved, skew_join, union_all
+from oddsmill.operators.ordered import Running, running
 from oddsmill.runtime.scratch import materialize
 
 
@@ -21,37 +22,32 @@ def as_of_join(rows: DataFrame, series: DataFrame, key: str, at: str, series_at:
     """Give each row the point of its key's series that is latest at or before its time `at`.
 
     `series` has one point per key and time `series_at`. All its columns are added, null where
-    there is no such point.
+    there is no such point. `rows` is read several times, so it should be a materialized table.
+
+    Of the series, only the last point of each day is shuffled, and all points only of the days that
+    are asked about.
     """
-    point = [name for name in series.columns if name != key]
-    asked = rows.select(key, at).dropna().distinct().withColumn("is_asked", F.lit(True))
+    point = [series_at, *(name for name in series.columns if name not in (key, series_at))]
+    day = bucket_start(at, DAY_MS)
+    asked = rows.select(key, at, day.alias("day"), F.lit(True).alias("is_asked")).dropna()
     known = series.withColumns({at: F.col(series_at), "is_asked": F.lit(False)})
-    timeline = union_all([known, asked]).withColumn("day", bucket_start(at, DAY_MS))
+    known = known.withColumn("day", day)
 
-    # Only days with a question are scanned. What held as they began comes from daily last points.
-    latest = {name: F.max_by(name, series_at) for name in point}
+    latest = (F.max_by(name, series_at).alias(name) for name in point)
     earlier_days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    openings = materialize(
-        timeline.groupBy(key, "day")
-        .agg(F.bool_or("is_asked").alias("wanted"), *(latest[name].alias(name) for name in point))
-        .withColumn("opening", F.max_by(F.struct(*point), series_at).over(earlier_days))
+    openings = (
+        union_all([sieved(known, asked, [key]), asked])
+        .groupBy(key, "day")
+        .agg(F.bool_or("is_asked").alias("wanted"), *latest)
+        .withColumn("point", F.max_by(F.struct(*point), series_at).over(earlier_days))
         .where("wanted")
-        .select(key, "day", "opening")
-    )
-
-    so_far = (
-        Window.partitionBy(key, "day")
-        .orderBy(at, "is_asked")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    same_day = F.last(F.when(~F.col("is_asked"), F.struct(*point)), ignorenulls=True).over(so_far)
-    answers = (
-        timeline.join(openings, [key, "day"])
-        .withColumn("answer", F.coalesce(same_day, "opening"))
-        .where("is_asked")
-        .select(key, at, "answer.*")
+        .select(key, "day", "point")
     )
-    return skew_join(rows, answers, [key, at], "left")
+    same_days = sieved(known, asked, [key, "day"]).select(*asked.columns, F.struct(*point).alias("point"))
+    # An opening has no time, and so sorts before everything else of its day.
+    timeline = materialize(union_all([same_days, openings, asked.distinct()]))
+    scanned = running(timeline, [key, "day"], [at, "is_asked"], {"point": Running(F.max, F.col("point"))})
+    return skew_join(rows, scanned.where("is_asked").select(key, at, "point.*"), [key, at], "left")
 
 
 def totals_around(

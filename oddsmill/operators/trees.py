@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.operators.joins import skew_join
-from oddsmill.runtime.scratch import materialize, materialize_measured
+from oddsmill.runtime.scratch import Iteration
 
 # Links followed per pass. A pass multiplies the distance covered by one more than this.
 HOPS = 5
@@ -22,7 +22,11 @@ def find_roots(links: DataFrame) -> DataFrame:
     A root is a parent without a link of its own, and has no row. Nodes in or below a loop get
     null for both.
     """
-    paths = materialize(links.selectExpr("node", "parent AS root", "1L AS depth"))
+    passes = Iteration()
+    first_steps = links.selectExpr("node", "parent AS root", "1L AS depth")
+    paths, found = passes.advance(first_steps, links=F.count("*"))
+    if not found["links"]:
+        return paths
     depth = F.col("depth")
     # A path that is shorter than `reach` has arrived at its root.
     reach = 1
@@ -34,7 +38,7 @@ def find_roots(links: DataFrame) -> DataFrame:
                 "node", "coalesce(further, root) AS root", "depth + coalesce(steps, 0) AS depth"
             )
         reach *= HOPS + 1
-        paths, found = materialize_measured(
+        paths, found = passes.advance(
             arrived.union(climbing), at_the_limit=F.count_if(depth == reach - 1)
         )
         # Any deeper node would have an ancestor at the limit, so what still climbs is in a loop.
@@ -56,9 +60,9 @@ def mark_anchored(links: DataFrame, anchors: DataFrame) -> DataFrame:
         *links.columns, "parent AS tip", "parent IS NULL OR is_anchor IS NOT NULL AS anchored"
     )
     is_open = F.expr("NOT anchored AND tip IS NOT NULL")
-    anchored_before = 0
+    passes, anchored_before = Iteration(), 0
     while True:
-        chains, found = materialize_measured(
+        chains, found = passes.advance(
             chains, open=F.count_if(is_open), anchored=F.count_if("anchored")
         )
         if not found["open"] or found["anchored"] == anchored_before:
@@ -92,12 +96,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes of a component.
     """
     edges = edges.toDF("node", "parent")
-    labels = edges.toDF("node", "component").limit(0)
+    passes, labels = Iteration(), edges.toDF("node", "component").limit(0)
     while True:
         downward = edges.where("node != parent").selectExpr(
             "greatest(node, parent) AS node", "least(node, parent) AS parent"
         )
-        edges, found = materialize_measured(downward.distinct(), edges=F.count("*"))
+        edges, found = passes.advance(downward.distinct(), edges=F.count("*"))
         if not found["edges"]:
             return labels
         hooks = edges.groupBy("node").agg(F.min("parent").alias("parent"))

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from oddsmill.runtime.files import OwnFolder
 
+Measured = tuple[DataFrame, dict[str, Any]]
+
 # Dictionaries take longer to build than they save on a table that is read a few times.
 _QUICK_PARQUET = {"parquet.enable.dictionary": "false"}
 
@@ -60,13 +62,30 @@ def save(rows: DataFrame, path: str, **options: str) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, now, and return a DataFrame that reads the result."""
-    spark = rows.sparkSession
-    parent = _temporary_folder.get() or scratch_root(spark)
-    return save(rows, OwnFolder(spark, parent, "table").path, **_QUICK_PARQUET)
+    return save(rows, _table_folder(rows.sparkSession).path, **_QUICK_PARQUET)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, **measures: Column) -> Measured:
     """Like `materialize`, also returning aggregates that are taken during the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return Iteration().advance(rows, **measures)
+
+
+class Iteration:
+    """The states of an iterative job, of which only the latest is kept."""
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame, **measures: Column) -> Measured:
+        """Materialize and measure the next state, and then remove the one that it replaces."""
+        replaced, self._folder = self._folder, _table_folder(rows.sparkSession)
+        observation = Observation()
+        named = [measure.alias(name) for name, measure in measures.items()]
+        state = save(rows.observe(observation, *named), self._folder.path, **_QUICK_PARQUET)
+        if replaced:
+            replaced.remove()
+        return state, observation.get
+
+
+def _table_folder(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(spark, _temporary_folder.get() or scratch_root(spark), "table")

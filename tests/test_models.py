@@ -4,6 +4,7 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import datetime, timezone
+from itertools import product
 
 import numpy as np
 import pytest
@@ -187,13 +188,62 @@ def test_communities_keep_most_replies_inside(spark, large_tables):
     for _, name, size in communities:
         assert (name, size) == (min(members[name]), len(members[name]))
 
-    inside, volume = 0, Counter()
+    ties = Counter()
     for source, target, weight in rows(reply_graph(Stored(spark, large_tables).comments)):
-        inside += 2 * weight * (community_of[source] == community_of[target])
-        volume[community_of[source]] += weight
-        volume[community_of[target]] += weight
-    total = volume.total()
-    assert inside / total - sum((share / total) ** 2 for share in volume.values()) > 0.4
+        ties.update({(source, target): weight, (target, source): weight})
+    assert modularity(contracted(ties, community_of)) > 0.99 * sequential_louvain(ties)
+
+
+def contracted(ties, community_of):
+    merged = Counter()
+    for (node, peer), weight in ties.items():
+        merged[community_of[node], community_of[peer]] += weight
+    return merged
+
+
+def modularity(ties):
+    """That of taking each node as a community."""
+    weights, total = grouped((node, weight) for (node, _), weight in ties.items()), ties.total()
+    return sum(ties[node, node] / total - (sum(own) / total) ** 2 for node, own in weights.items())
+
+
+def sequential_louvain(ties):
+    """The modularity that is reached when nodes move one at a time until none gains by it."""
+    peers = grouped((node, (peer, weight)) for (node, peer), weight in ties.items())
+    degree = {node: sum(weight for _, weight in own) for node, own in peers.items()}
+    community_of, volume, total = {node: node for node in peers}, dict(degree), ties.total()
+    before = None
+    while before != community_of:
+        before = dict(community_of)
+        for node, own in peers.items():
+            volume[community_of[node]] -= degree[node]
+            pull = Counter({community_of[node]: 0})
+            for peer, weight in own:
+                pull[community_of[peer]] += weight * (peer != node)
+            best = max(pull, key=lambda name: pull[name] * total - degree[node] * volume[name])
+            community_of[node] = best
+            volume[best] += degree[node]
+    merged = contracted(ties, community_of)
+    return sequential_louvain(merged) if len(merged) < len(ties) else modularity(ties)
+
+
+def test_a_word_decides_a_topic_however_many_are_commoner(spark, folder):
+    # These words are made up for the test.
+    common = " ".join(map("".join, product("abcdefghijkl", repeat=4)))
+    bodies = {"wordy": [common] * 6, "rare": ["zyzzyva quokka"] * 5}
+    bodies |= {str(n): [" ".join(map("".join, product("mnopqrst", repeat=3)))] * 100 for n in range(6)}
+    folder.write(
+        stored_events=map(event, bodies),
+        stored_comments=[
+            comment(f"{name}-{n}", event_id=name, body=body)
+            for name, own in bodies.items()
+            for n, body in enumerate(own)
+        ],
+    )
+    mixes = grouped((name, mix) for name, *mix in rows(comment_topics(spark, folder.path, topics=3), "event_id", "share", "topical_words"))
+    assert max(mixes["wordy"])[1] == 6 * 12**4 > 6 * 20_000
+    share, evidence = max(mixes["rare"])
+    assert share > 0.6 and evidence == 10
 
 
 def test_topics_recover_the_subjects_behind_chatter(spark, folder):

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from oddsmill.operators import similarity
 from oddsmill.operators.similarity import similar_sets
 from tests.building import frame
 from tests.comparing import rows
@@ -32,3 +33,18 @@ def test_exactly_the_pairs_of_a_full_comparison_are_found(spark, min_jaccard, mi
         given, float(min_jaccard), min_shared=min_shared, min_size=min_size, block_sets=7
     )
     assert expected and rows(found) == expected
+
+
+def test_members_of_every_set_bring_no_pairs_into_the_shuffle(spark, monkeypatch):
+    shuffled, meetings = [], similarity._meetings
+
+    def counting(*arguments):
+        shuffled.append(meetings(*arguments).count())
+        return meetings(*arguments)
+
+    monkeypatch.setattr(similarity, "_meetings", counting)
+    # Six members are in all sets, and forty in only two neighbouring ones.
+    members = {n: [*range(-6, 0), *range(n // 2 * 40, n // 2 * 40 + 40)] for n in range(500)}
+    given = frame(spark, "s INT, m INT", [(n, m) for n, own in members.items() for m in own])
+    assert similar_sets(given, 0.1, min_shared=5).count() == 250
+    assert shuffled[0] <= 250 * 40
