@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.ledger.recorder import FINAL_STATES, RUN_TYPES
 from oddsmill.operators.constraints import outside
 from oddsmill.operators.joins import union_all
 from oddsmill.plans.wallet_rules import SIDES
-from oddsmill.runtime.scratch import materialize, output_folder, save
+from oddsmill.runtime.scratch import materialize, output_folder
 from oddsmill.sources.feeds import RUN_LOG
 from oddsmill.sources.stored import Stored
+from oddsmill.sources.warehouse import Warehouse, overwrite
+
+
+def _publish(name: str, findings: DataFrame, data_dir: str, output_dir: str | None) -> DataFrame:
+    """Make findings a warehouse table, in place of those of an earlier run, and read them back."""
+    spark, change = findings.sparkSession, overwrite(name, findings)
+    tables = Warehouse(spark, output_folder(spark, output_dir), seed_dir=data_dir).snapshot()
+    return tables.publish([change]).read(change.table)
 
 
 def audit_references(
@@ -19,7 +27,7 @@ def audit_references(
 ) -> DataFrame:
     """Count, for ten relations between the stored tables, the references that point at nothing.
 
-    The dangling values are written to ``dangling_references`` with their relation and how often
+    The dangling values become the table ``dangling_references``, with their relation and how often
     each is used.
     """
     stored = Stored(spark, data_dir)
@@ -28,11 +36,11 @@ def audit_references(
     relations = {
         "outcome_market": (stored.outcomes.select("market_id"), stored.markets.select("market_id")),
         "price_outcome": (stored.prices.select("outcome_id"), stored.outcomes.select("outcome_id")),
-        "market_event": (stored.markets.select(F.explode("event_ids")), events),
+        "market_event": (stored.event_links.select("event_id"), events),
         "comment_event": (comments.select("event_id"), events),
         "comment_author": (comments.select("user_address"), users),
         "comment_parent": (comments.select("parent_comment_id"), comments.select("comment_id")),
-        "reaction_user": (comments.select(F.explode("reactions.user_address")), users),
+        "reaction_user": (stored.reactions.select("user_address"), users),
         "trade_wallet": (trades.select("proxy_wallet"), stored.profiles.select("proxy_wallet")),
         "trade_asset": (trades.select("asset"), stored.outcomes.select("token_id")),
         "trade_market": (trades.select("condition_id"), stored.markets.select("condition_id")),
@@ -51,8 +59,8 @@ def audit_references(
         .agg(F.count_if("is_use").alias("uses"), F.bool_and("is_use").alias("is_dangling"))
         .where("uses > 0")
     )
-    path = f"{output_folder(spark, output_dir)}/dangling_references"
-    used.where("is_dangling").drop("is_dangling").write.parquet(path)
+    dangling = used.where("is_dangling").drop("is_dangling")
+    _publish("dangling_references", dangling, data_dir, output_dir)
 
     unused = spark.tvf.explode(F.lit(list(relations))).toDF("relation")
     return (
@@ -71,23 +79,24 @@ def verify_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the outcomes, comments and events whose counter differs from the rows really stored."""
     stored = Stored(spark, data_dir)
 
-    def counter(rows: DataFrame, name: str, entity_id: str, actual: Column) -> DataFrame:
+    def counter(rows: DataFrame, name: str, entity_id: str) -> DataFrame:
         return rows.select(
             F.lit(name).alias("counter"),
             F.col(entity_id).alias("entity_id"),
             F.col(name).cast("long").alias("stated"),
-            F.coalesce(actual, F.lit(0)).cast("long").alias("actual"),
+            F.coalesce("count", F.lit(0)).cast("long").alias("actual"),
         )
 
     points = stored.prices.groupBy("outcome_id").count()
     outcomes = stored.outcomes.join(points, "outcome_id", "left")
     events = stored.events.join(stored.comments.groupBy("event_id").count(), "event_id", "left")
-    reactions = F.array_size(F.array_distinct(F.array_compact("reactions.reaction_id")))
+    reacted = stored.reactions.groupBy("comment_id").agg(F.count_distinct("reaction_id").alias("count"))
+    comments = stored.comments.join(reacted, "comment_id", "left")
     counters = union_all(
         [
-            counter(outcomes, "prices_count", "token_id", F.col("count")),
-            counter(stored.comments, "reaction_count", "comment_id", reactions),
-            counter(events, "comment_count", "event_id", F.col("count")),
+            counter(outcomes, "prices_count", "token_id"),
+            counter(comments, "reaction_count", "comment_id"),
+            counter(events, "comment_count", "event_id"),
         ]
     )
     return counters.where("stated != actual").withColumn("difference", F.expr("stated - actual"))
@@ -98,7 +107,7 @@ def check_allowed_values(
 ) -> DataFrame:
     """Find run types, final states and trade sides that are null or outside their allowed sets.
 
-    The offending rows are written to ``offending_rows``, each as JSON.
+    The offending rows become the table ``offending_rows``, each as JSON.
     """
     log = RUN_LOG.read(spark, data_dir)
 
@@ -117,7 +126,7 @@ def check_allowed_values(
             offending(Stored(spark, data_dir).trades, "side", SIDES, "ts"),
         ]
     )
-    written = save(rows.distinct(), f"{output_folder(spark, output_dir)}/offending_rows")
+    written = _publish("offending_rows", rows.distinct(), data_dir, output_dir)
     return written.groupBy("field", "found").agg(
         F.count("*").alias("violations"),
         F.min("occurred_at").alias("first_at"),

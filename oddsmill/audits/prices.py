@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.operators.joins import skew_join
-from oddsmill.plans.price_rules import ERROR_BUDGET, checked_responses, error_budgets, valid_points
+from oddsmill.plans.price_rules import (
+    ERROR_BUDGET,
+    checked_responses,
+    error_budgets,
+    stored_near,
+    valid_points,
+)
 from oddsmill.runtime.scratch import materialize
 from oddsmill.sources.feeds import PRICE_FEED
 from oddsmill.sources.stored import Stored
+from oddsmill.sources.tables import PRICES
 
 
 def price_error_budget(
@@ -31,8 +38,10 @@ def restated_prices(spark: SparkSession, data_dir: str, tables_dir: str | None =
     ``fed_price`` is the last value that differs; the counts say how consistent the feed is.
     """
     stored = Stored(spark, tables_dir or data_dir)
-    points = valid_points(checked_responses(PRICE_FEED.read(spark, data_dir), stored.outcomes))
-    known = stored.prices.withColumnRenamed("price", "stored_price")
+    stored.snapshot.require([PRICES])
+    responses = checked_responses(PRICE_FEED.read(spark, data_dir), stored.outcomes)
+    points = materialize(valid_points(responses))
+    known = stored_near(stored.snapshot, points).selectExpr(*PRICES.key, "price AS stored_price")
     differs = F.col("price") != F.col("stored_price")
     return (
         skew_join(points, known, ["outcome_id", "ts"], "inner")

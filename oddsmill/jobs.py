@@ -11,9 +11,13 @@ from oddsmill.audits import integrity
 from oddsmill.audits import prices as price_audits
 from oddsmill.audits import wallets as wallet_audits
 from oddsmill.ledger import migration, runs
+from oddsmill.lookups import comments as comment_lookups
+from oddsmill.lookups import listings
+from oddsmill.lookups import prices as price_lookups
+from oddsmill.lookups import wallets as wallet_lookups
 from oddsmill.models import recommendations, replies, resolution, segments, sketches, topics
 from oddsmill.plans import comments as comment_loads
-from oddsmill.plans import full, snapshots
+from oddsmill.plans import full, orphans, snapshots
 from oddsmill.plans import markets as market_loads
 from oddsmill.plans import prices as price_loads
 from oddsmill.plans import wallets as wallet_loads
@@ -24,6 +28,7 @@ from oddsmill.reports import (
     events,
     fetching,
     markets,
+    moves,
     positions,
     prices,
     profit,
@@ -31,10 +36,12 @@ from oddsmill.reports import (
 )
 from oddsmill.sources import landing, stored
 from oddsmill.streaming.comments import stream_comments
+from oddsmill.streaming.full import scheduled_full_load
 from oddsmill.streaming.ledger import stream_run_ledger
 from oddsmill.streaming.markets import stream_markets
 from oddsmill.streaming.prices import stream_prices
-from oddsmill.streaming.wallets import stream_hourly_volume, stream_positions, stream_trades
+from oddsmill.streaming.volume import stream_hourly_volume
+from oddsmill.streaming.wallets import stream_positions, stream_trades
 
 Job = Callable[..., DataFrame]
 
@@ -53,7 +60,7 @@ LOADS: tuple[Job, ...] = (
     comment_loads.load_profiles,
     comment_loads.load_reactions,
     comment_loads.advance_comment_checkpoints,
-    comment_loads.retry_orphan_comments,
+    orphans.retry_orphan_comments,
     price_loads.load_price_history,
     price_loads.resume_price_history,
     price_loads.price_load_metadata,
@@ -61,8 +68,10 @@ LOADS: tuple[Job, ...] = (
     wallet_loads.load_positions,
     wallet_loads.load_trades,
     wallet_loads.backfill_trade_fills,
+    wallet_loads.sync_user_wallets,
 )
 STREAMS: tuple[Job, ...] = (
+    scheduled_full_load,
     stream_markets,
     stream_comments,
     stream_prices,
@@ -78,6 +87,7 @@ UPKEEP: tuple[Job, ...] = (
     runs.run_errors,
     runs.run_health,
     runs.run_progress,
+    runs.run_stages,
     migration.migrate_ledger,
     fetching.comment_work_queue,
     fetching.price_work_queue,
@@ -101,6 +111,22 @@ AUDITS: tuple[Job, ...] = (
     integrity.verify_counters,
     integrity.check_allowed_values,
 )
+READS: tuple[Job, ...] = (
+    price_lookups.read_prices,
+    comment_lookups.read_comments,
+    wallet_lookups.read_trades,
+    wallet_lookups.read_positions,
+    listings.read_slug,
+    listings.read_events,
+)
+LOOKUPS: tuple[Job, ...] = (
+    price_lookups.outcome_price_ranges,
+    comment_lookups.find_comments,
+    wallet_lookups.trades_in_time_range,
+    wallet_lookups.find_positions,
+    listings.lookup_slugs,
+    listings.find_events,
+)
 REPORTS: tuple[Job, ...] = (
     markets.market_state_counts,
     markets.stale_open_markets,
@@ -118,7 +144,9 @@ REPORTS: tuple[Job, ...] = (
     prices.rolling_price_volatility,
     prices.outcome_price_sums,
     calibration.price_calibration,
-    trades.trades_in_time_range,
+    calibration.wallet_forecast_skill,
+    moves.comments_around_price_jumps,
+    moves.correlated_markets,
     trades.trades_at_quoted_price,
     trades.daily_trade_bars,
     profit.wallet_profit,
@@ -146,4 +174,7 @@ MODELS: tuple[Job, ...] = (
     topics.comment_topics,
 )
 
-JOBS = {job.__name__: job for job in (*LOADS, *STREAMS, *UPKEEP, *AUDITS, *REPORTS, *MODELS)}
+JOBS = {
+    job.__name__: job
+    for job in (*LOADS, *STREAMS, *UPKEEP, *AUDITS, *READS, *LOOKUPS, *REPORTS, *MODELS)
+}

@@ -35,6 +35,8 @@ class Run:
         self.run_id = run_id
         self.run_type = run_type
         self._folder = log / f"{run_id}.{run_type}"
+        self._stage: str | None = None
+        self._items_total: int | None = None
 
     def start(self, run_time: datetime) -> None:
         self._note("start", "start", run_type=self.run_type, run_time=run_time.isoformat())
@@ -46,6 +48,15 @@ class Run:
     def status(self) -> str:
         return self._entry("complete").get("status", "running")
 
+    def begin(self, stage: str, items_total: int | None) -> None:
+        """Note that a stage begins, and how many items it has before it if that is known."""
+        self._stage, self._items_total = stage, items_total
+        self.progress(0)
+
+    def progress(self, items_done: int) -> None:
+        counts = {"items_done": items_done, "items_total": self._items_total}
+        self._note(f"progress-{time.time_ns()}", "progress", stage=self._stage, **counts)
+
     def count(self, stage: str, counters: Mapping[str, int]) -> None:
         """Set some of the run's counters; the others keep their values."""
         self._note(f"{stage}-counters", "counters", stage=stage, counters=dict(counters))
@@ -63,9 +74,12 @@ class Run:
         ).write.json(f"{self._folder.path}/{stage}-errors")
 
     def complete(self, status: str, message: str | None = None) -> None:
-        """End the run, unless it has ended before."""
-        if self.status() == "running":
-            self._note("complete", "complete", status=status, message=message)
+        """End the run, unless it has ended before. A `message` is the error that ended it."""
+        if self.status() != "running":
+            return
+        if message:
+            self._note(f"fatal-{time.time_ns()}", "error", stage=self._stage, message=message)
+        self._note("complete", "complete", status=status, message=message)
 
     def _entry(self, file_name: str) -> dict[str, Any]:
         file = self._folder / f"{file_name}.json"

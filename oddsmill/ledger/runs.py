@@ -96,7 +96,10 @@ def run_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def recent_runs(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """List the most recently started runs with their figures; an unfinished one lasted 0 ms."""
     newest_first = [F.desc("start_time"), F.desc("run_id")]
-    recent = fold_run_log(RUN_LOG.read(spark, data_dir)).orderBy(*newest_first).limit(limit)
+    log = RUN_LOG.read(spark, data_dir)
+    starts = log.where("kind = 'start'").groupBy("run_id").agg(F.min("logged_at").alias("start_time"))
+    newest = starts.orderBy(*newest_first).limit(limit).select("run_id")
+    recent = fold_run_log(log.join(newest, "run_id", "left_semi"))
     return recent.select(
         "run_id",
         F.row_number().over(Window.orderBy(*newest_first)).alias("recency"),
@@ -169,3 +172,28 @@ def run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_divide(100 * done, total).alias("percent_done"),
         F.when(rate.isNotNull() & total.isNotNull(), eta).alias("eta_seconds"),
     )
+
+
+def run_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each stage of each run has got, by its last progress note, and how the run ended.
+
+    ``fatal_error`` is what stopped a failed run. ``job_no`` numbers the runs from 1 as they started.
+    """
+    log = RUN_LOG.read(spark, data_dir)
+    place = F.struct("logged_at", "entry_id")
+    fatal_error = F.max_by("message", F.when(F.col("kind") == "complete", place))
+    runs = summarize_runs(log.where("kind IN ('start', 'complete')"), fatal_error.alias("fatal_error"))
+    runs = materialize(runs.select("run_id", "run_type", "status", "start_time", "fatal_error"))
+    stages = (
+        log.where("kind = 'progress'")
+        .groupBy("run_id", "stage")
+        .agg(
+            F.count_distinct("entry_id").alias("progress_notes"),
+            F.max_by("items_done", place).alias("items_done"),
+            F.max_by("items_total", place).alias("items_total"),
+        )
+    )
+    numbered = running(runs, [], ["start_time", "run_id"], {"job_no": row_count()})
+    return numbered.join(stages, "run_id").select(
+        F.col("job_no").cast("int"), "run_id", "stage", "run_type", "status", "fatal_error", *stages.columns[2:]
+    )

@@ -37,17 +37,22 @@ QUARANTINE = quarantine_table(COMMENT_FEED)
 _WALLET_CLAIM = ("profile_wallet", "proxy_wallet", "address")
 
 
-def due_lines(lines: DataFrame, tables: Snapshot) -> DataFrame:
+def due_lines(
+    lines: DataFrame, tables: Snapshot, checkpoints_of: Snapshot | None = None
+) -> DataFrame:
     """The records of stored events from their checkpoints on.
 
     The site knows events by number, so an event whose id does not start with one has no comments.
+    ``record_no`` orders records across loads, by the version that screens them and then by ``seq``.
     """
+    checkpoints = (checkpoints_of or tables).read(CHECKPOINTS)
     events = tables.read(EVENTS).select("event_id").where(starts_with_integer(F.col("event_id")))
-    resume_points = events.join(tables.read(CHECKPOINTS), "event_id", "left").selectExpr(
+    resume_points = events.join(checkpoints, "event_id", "left").selectExpr(
         "event_id AS request_key", "coalesce(last_offset, 0) AS resume_at"
     )
     known = skew_join(lines.where(is_record()), resume_points, ["request_key"], "inner")
-    return known.where("page_offset + pos >= resume_at").select(*lines.columns)
+    record_no = f"struct({tables.version + 1}L AS load_no, seq) AS record_no"
+    return known.where("page_offset + pos >= resume_at").selectExpr(*lines.columns, record_no)
 
 
 def checked_records(lines: DataFrame) -> DataFrame:

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from oddsmill.functions.times import DEFAULT_RUN_TIME
 from oddsmill.plans.comment_rules import QUARANTINE, CommentBatch, due_lines
 from oddsmill.plans.runner import Counters, Load, Stage, run_load, update_tables
-from oddsmill.runtime.scratch import temporary_tables
 from oddsmill.sources.feeds import COMMENT_FEED
 from oddsmill.sources.tables import CHECKPOINTS, COMMENTS, EVENTS, PROFILES, REACTIONS
-from oddsmill.sources.warehouse import Change, Commit, Snapshot, Warehouse
+from oddsmill.sources.warehouse import Change, Commit, Snapshot
 
 
 def _apply(commit: Commit, lines: DataFrame, run_time: datetime) -> Counters:
@@ -26,7 +25,7 @@ def _apply(commit: Commit, lines: DataFrame, run_time: datetime) -> Counters:
     return batch.counters()
 
 
-COMMENT_STAGE = Stage("comments", COMMENT_FEED, _apply)
+COMMENT_STAGE = Stage("comments", COMMENT_FEED, _apply, progress="comments_scraped", needs=[EVENTS])
 
 
 def _update(
@@ -52,7 +51,7 @@ def load_comments(
     Checkpoints are published together with the rows that they cover. Returns all comments.
     """
     load = run_load(spark, "comments", [COMMENT_STAGE], input_dir, output_dir, run_time)
-    return load.after.read(COMMENTS).drop("parent_entity_type")
+    return load.after.read(COMMENTS).drop("parent_entity_type", "record_no")
 
 
 def comment_rejects(
@@ -110,21 +109,3 @@ def advance_comment_checkpoints(
         .join(load.after.read(CHECKPOINTS), "event_id", "left")
         .fillna(0, ["resumed_at", "fetched"])
     )
-
-
-def retry_orphan_comments(
-    spark: SparkSession, output_dir: str, run_time: datetime = DEFAULT_RUN_TIME
-) -> DataFrame:
-    """Load the quarantined replies whose parents a later load has brought, and return them.
-
-    Checkpoints have moved past these records, so no load would read them again. A reply that has
-    been stored from another record since is left alone.
-    """
-    tables = Warehouse(spark, output_dir).snapshot()
-    stored = tables.read(COMMENTS).selectExpr("comment_id AS entity_id")
-    waiting = tables.read(QUARANTINE).where("reason = 'orphan'")
-    orphans = waiting.join(stored, "entity_id", "left_anti")
-    with temporary_tables(spark):
-        batch = CommentBatch(tables, orphans.select(*COMMENT_FEED.columns), run_time)
-        changes = [batch.comments(), batch.profiles(), batch.reactions(), batch.quarantine()]
-        return tables.publish(changes).written_after(tables.version, COMMENTS)

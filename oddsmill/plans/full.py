@@ -45,14 +45,15 @@ def load_all(
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     snapshots: bool = False,
+    log_dir: str | None = None,
 ) -> DataFrame:
     """Run the market, comment and price loads in order, and return their one run record.
 
     Events and outcomes that the first stage adds get their comments and prices in the same run.
     With `snapshots`, a price snapshot is taken at the end.
     """
-    load = run_load(spark, "all", _stages(snapshots), input_dir, output_dir, run_time)
-    return run_summary(spark, load.after.warehouse.root, load.run_id).select(
+    load = run_load(spark, "all", _stages(snapshots), input_dir, output_dir, run_time, log_dir)
+    return run_summary(spark, log_dir or load.after.warehouse.root, load.run_id).select(
         "run_type",
         "status",
         "markets_scraped",

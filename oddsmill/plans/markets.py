@@ -39,7 +39,7 @@ def _apply(commit: Commit, lines: DataFrame, run_time: datetime) -> Counters:
     return batch.counters()
 
 
-MARKET_STAGE = Stage("markets", MARKET_FEED, _apply)
+MARKET_STAGE = Stage("markets", MARKET_FEED, _apply, progress="markets_scraped")
 
 
 def _update(

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmill.functions.times import epoch_ms
+from oddsmill.functions.times import DEFAULT_RUN_TIME, epoch_ms
 from oddsmill.ledger.recorder import Run, latest_run, recorded_run
 from oddsmill.operators.joins import matching, skew_join
 from oddsmill.runtime.scratch import output_folder, temporary_tables
@@ -28,14 +28,32 @@ class Stage:
     """One step of a load.
 
     `apply` gets the commit to write to, the lines of `feed` and the run time, and returns the
-    counters that it sets. `variant` tells apart stages of one name that do different work.
+    counters that it sets. Of these, `progress` counts the items that are done, and `items` lists
+    all that there are to do, where that is known. Without the tables in `needs` the stage could only
+    ignore its input. `variant` tells apart stages of one name that do different work.
     """
 
     name: str
     feed: Feed | None
     apply: Callable[[Commit, DataFrame | None, datetime], Counters]
+    progress: str
+    needs: Sequence[Table] = ()
+    items: Callable[[Snapshot], DataFrame] | None = None
     variant: str = ""
 
+    def begin(self, run: Run, tables: Snapshot) -> None:
+        run.begin(self.name, self.items(tables).count() if self.items else None)
+        tables.require(self.needs)
+
+    def end(self, run: Run, tables: Snapshot, since: int, counters: Counters) -> None:
+        """Log the outcome. The errors are the lines quarantined in versions after `since`."""
+        run.progress(counters.get(self.progress, 0))
+        if self.feed and tables.writers_after(since, quarantine_table(self.feed)):
+            rejects = tables.written_after(since, quarantine_table(self.feed))
+            run.report_errors(self.name, rejects.where("is_error"))
+        run.count(self.name, counters)
+        logger.info("stage %s: %s", self.name, counters)
+
 
 @dataclass(frozen=True)
 class Load:
@@ -79,17 +97,21 @@ def run_load(
     input_dir: str,
     output_dir: str | None,
     run_time: datetime,
+    log_dir: str | None = None,
 ) -> Load:
     """Run stages in order as one recorded run; each reads what the one before it published.
 
     Rejected records never fail a run. An exception does, and is raised again. After a run that did
     not complete, the stages that it published from the same input and run time are not repeated.
+    The run is logged in the output folder, unless several warehouses share a `log_dir`.
     """
     before = tables = _open_tables(spark, input_dir, output_dir)
-    previous = latest_run(spark, tables.warehouse.root, run_type)
+    log_dir = log_dir or tables.warehouse.root
+    previous = latest_run(spark, log_dir, run_type)
     is_restart = previous is not None and previous.status() != "completed"
-    with recorded_run(spark, tables.warehouse.root, run_type, run_time) as run:
+    with recorded_run(spark, log_dir, run_type, run_time) as run:
         for stage in stages:
+            stage.begin(run, tables)
             request = {
                 "variant": stage.variant,
                 "run_time_ms": epoch_ms(run_time),
@@ -99,10 +121,20 @@ def run_load(
                 logger.info("stage %s was published before the restart", stage.name)
             else:
                 tables = _publish(tables, stage, request, input_dir, run_time)
-            _report(run, tables, stage)
+            # The outcome is taken from what was published, so that a restart can log it as well.
+            mark = tables.marks[stage.name]
+            stage.end(run, tables, mark["version"] - 1, mark["counters"])
     return Load(before, tables, run.run_id)
 
 
+def loaded_folder(spark: SparkSession, data_dir: str, output_dir: str | None, stage: Stage) -> str:
+    """A warehouse: `data_dir` if it is one, or else one into which `stage` has loaded its feed."""
+    if Warehouse(spark, data_dir).snapshot().version:
+        return data_dir
+    load = run_load(spark, stage.name, [stage], data_dir, output_dir, DEFAULT_RUN_TIME)
+    return load.after.warehouse.root
+
+
 def _publish(
     tables: Snapshot, stage: Stage, request: dict, input_dir: str, run_time: datetime
 ) -> Snapshot:
@@ -115,16 +147,6 @@ def _publish(
     return commit.publish()
 
 
-def _report(run: Run, tables: Snapshot, stage: Stage) -> None:
-    """Log a stage's outcome from what was published, so that a restart can log it as well."""
-    mark = tables.marks[stage.name]
-    if stage.feed:
-        rejects = tables.written_after(mark["version"] - 1, quarantine_table(stage.feed))
-        run.report_errors(stage.name, rejects.where("is_error"))
-    run.count(stage.name, mark["counters"])
-    logger.info("stage %s: %s", stage.name, mark["counters"])
-
-
 def rejections(rejected: DataFrame, entity_id: str, is_error: Column | bool) -> DataFrame:
     """Rejected rows, which have a ``seq`` and a ``reason``, as the quarantine describes them."""
     return rejected.select(
@@ -139,5 +161,5 @@ def quarantine(tables: Snapshot, feed: Feed, lines: DataFrame, rejects: DataFram
     """
     table = quarantine_table(feed)
     rejected = without_copies(skew_join(lines.select(*feed.columns), rejects, ["seq"], "inner"))
-    screened_again = matching(lines.select("seq"), tables.read(table), ["seq"])
+    screened_again = matching(lines.select(*table.key), tables.read(table), table.key)
     return replace(table, rejected, cleared=screened_again)

@@ -41,7 +41,7 @@ def _apply(commit: Commit, _lines: None, snapshot_at: datetime) -> Counters:
     return {"snapshots_taken": written[MARKET_SNAPSHOTS.name]}
 
 
-SNAPSHOT_STAGE = Stage("prices", None, _apply)
+SNAPSHOT_STAGE = Stage("prices", None, _apply, progress="snapshots_taken", needs=[MARKETS])
 
 
 def capture_price_snapshots(

@@ -114,15 +114,16 @@ def checked_trades(lines: DataFrame, watermarks: DataFrame) -> DataFrame:
     readable = F.col("line_kind") == "readable"
     reason = first_reason(
         **_flaws(shapes.TRADE),
-        bad_time=readable & F.col("ts").isNull(),
         bad_side=readable & outside(F.col("side"), SIDES),
         unknown_trader=readable & F.col("trader_is_known").isNull(),
+        bad_time=readable & F.col("ts").isNull(),
     )
+    is_old = F.col("timestamp") <= F.floor(F.unix_millis("last_ts") / 1000)
     return records.withColumns(
         {
             "reason": reason,
             "is_valid": readable & reason.isNull(),
-            "is_old": F.coalesce(F.col("ts") <= F.col("last_ts"), F.lit(False)),
+            "is_old": F.coalesce(is_old, F.lit(False)),
         }
     ).drop("timestamp", "last_ts", "trader_is_known")
 
@@ -132,13 +133,14 @@ def trade_polls(checked: DataFrame) -> DataFrame:
 
     Pages run newest first, so reading stops at the first page that is short or reaches back into
     stored time. A failed request or a bad new record on the pages read fails the poll;
-    ``failed_at`` is such a line, or null.
+    ``failed_at`` is such a line, or null. A record whose only flaw is a time that no timestamp can
+    hold is set aside on its own.
     """
     pages = checked.groupBy(*POLL, "page_offset").agg(
         F.expr(
             "bool_or(is_old) OR count_if(line_kind IN ('readable', 'unreadable')) < max(page_limit)"
         ).alias("stops"),
-        F.expr("min(IF(reason IS NOT NULL AND NOT is_old, seq, NULL))").alias("failed_at"),
+        F.expr("min(IF(reason != 'bad_time' AND NOT is_old, seq, NULL))").alias("failed_at"),
     )
     offset = F.col("page_offset")
     failing_page = F.when(F.col("failed_at").isNotNull(), offset)

@@ -8,15 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DEFAULT_RUN_TIME, instant
+from oddsmill.ledger.runs import run_summary
 from oddsmill.operators.constraints import first_reason
-from oddsmill.operators.joins import skew_join
+from oddsmill.operators.joins import skew_join, union_all
 from oddsmill.operators.merge import insert_if_absent
 from oddsmill.plans import wallet_rules as rules
+from oddsmill.plans.comments import COMMENT_STAGE
 from oddsmill.plans.runner import Counters, Stage, quarantine, rejections, run_load
 from oddsmill.runtime.scratch import materialize
 from oddsmill.sources.feeds import POSITION_FEED, TRADE_FEED
 from oddsmill.sources.tables import POSITION_POLLS, POSITIONS, PROFILES, TRADES
-from oddsmill.sources.warehouse import Commit, append, replace
+from oddsmill.sources.warehouse import Commit, Snapshot, append, replace
 
 FED_TRADE_COLUMNS = [name for name in TRADES.columns if name != "scraped_at"]
 # One transaction can fill several orders.
@@ -59,10 +61,11 @@ def _apply_trades(commit: Commit, lines: DataFrame, run_time: datetime) -> Count
     profiles, stored = commit.base.read(PROFILES), commit.base.read(TRADES)
     batch = rules.TradeBatch(lines, profiles, stored, FED_TRADE_COLUMNS)
     new = batch.new_trades()
+    rejects = _poll_rejects(batch.screened, bad_time=F.col("reason") == "bad_time")
     written = commit.write(
         [
             append(TRADES, new.withColumn("scraped_at", instant(run_time))),
-            quarantine(commit.base, TRADE_FEED, lines, _poll_rejects(batch.screened)),
+            quarantine(commit.base, TRADE_FEED, lines, rejects),
         ]
     )
     users = batch.polls.where("failed_at IS NULL").select("request_key").distinct().count()
@@ -85,9 +88,16 @@ def _apply_fills(commit: Commit, lines: DataFrame, run_time: datetime) -> Counte
     return {"trades_scraped": written[TRADES.name]}
 
 
-POSITION_STAGE = Stage("user-positions", POSITION_FEED, _apply_positions)
-TRADE_STAGE = Stage("user-trades", TRADE_FEED, _apply_trades)
-FILL_STAGE = Stage("user-trades", TRADE_FEED, _apply_fills, variant="backfill")
+def _wallets(tables: Snapshot) -> DataFrame:
+    return rules.known_wallets(tables.read(PROFILES))
+
+
+_BY_WALLET = {"progress": "users_processed", "needs": [PROFILES], "items": _wallets}
+POSITION_STAGE = Stage("user-positions", POSITION_FEED, _apply_positions, **_BY_WALLET)
+TRADE_STAGE = Stage("user-trades", TRADE_FEED, _apply_trades, **_BY_WALLET)
+FILL_STAGE = Stage(
+    "user-trades", TRADE_FEED, _apply_fills, "trades_scraped", [PROFILES], variant="backfill"
+)
 
 
 def load_positions(
@@ -158,3 +168,19 @@ def backfill_trade_fills(
     load = run_load(spark, "user-trades", [FILL_STAGE], input_dir, output_dir, run_time)
     fills = load.appended(TRADES)
     return fills.select(*FILL_KEY, "proxy_wallet", "shares", "price", "ts", "is_new")
+
+
+def sync_user_wallets(
+    spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Follow users from comment to holding: load a delivery's comments, positions and trades.
+
+    The wallets of the authors that the comments add are known to the other two loads. Each feed that
+    the delivery has is one run; after a stop, the job can simply be started again. Returns the runs.
+    """
+    stages = (COMMENT_STAGE, POSITION_STAGE, TRADE_STAGE)
+    delivered = [stage for stage in stages if stage.feed.is_in(spark, input_dir)]
+    if not delivered:
+        raise FileNotFoundError(f"{input_dir} holds no comments, positions or trades")
+    loads = [run_load(spark, one.name, [one], input_dir, output_dir, run_time) for one in delivered]
+    return union_all(run_summary(spark, output_dir, load.run_id) for load in loads).drop("errors")

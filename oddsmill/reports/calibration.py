@@ -1,4 +1,4 @@
-"""How well prices foretold the outcomes of resolved markets."""
+"""How well prices and traders foretold the outcomes of resolved markets."""
 
 from __future__ import annotations
 
@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions.text import finite_number, json_list
 from oddsmill.functions.times import HOUR_MS, shifted
-from oddsmill.operators.joins import skew_join
+from oddsmill.operators.joins import sieved, skew_join
+from oddsmill.operators.merge import first_per_key
 from oddsmill.operators.temporal import as_of_join
 from oddsmill.runtime.scratch import materialize
 from oddsmill.sources.stored import Stored
 
 
-def resolved_cases(stored: Stored) -> DataFrame:
-    """Each stored outcome of a resolved market, with its ``position`` and whether it ``won``.
+def resolved_tokens(markets: DataFrame) -> DataFrame:
+    """Each ``token_id`` of a resolved market, with its ``position`` and whether it ``won``.
 
     A market is resolved once it is closed at a known time and prices one outcome at 1 and all
     others at 0.
     """
-    closed = stored.markets.where("closed AND closed_time IS NOT NULL").select(
+    closed = markets.where("closed AND closed_time IS NOT NULL").select(
         "market_id",
         "category",
         "closed_time",
@@ -28,7 +29,7 @@ def resolved_cases(stored: Stored) -> DataFrame:
     )
     is_resolved = F.expr("size(payouts) > 1 AND array_remove(payouts, 0D) = array(1D)")
     payout = F.posexplode(F.when(is_resolved, F.col("payouts"))).alias("position", "payout")
-    cases = closed.select("*", payout).selectExpr(
+    tokens = closed.select("*", payout).selectExpr(
         "market_id",
         "category",
         "closed_time",
@@ -36,8 +37,13 @@ def resolved_cases(stored: Stored) -> DataFrame:
         "payout = 1 AS won",
         "get(clob_token_ids, position) AS token_id",
     )
-    outcomes = stored.outcomes.select("token_id", "outcome_id")
-    return skew_join(cases, outcomes, ["token_id"], "inner").drop("token_id")
+    return tokens.where("token_id IS NOT NULL")
+
+
+def resolved_cases(stored: Stored) -> DataFrame:
+    """The `resolved_tokens` that are stored outcomes, by their ``outcome_id``."""
+    tokens, outcomes = resolved_tokens(stored.markets), stored.outcomes.select("token_id", "outcome_id")
+    return skew_join(tokens, outcomes, ["token_id"], "inner").drop("token_id")
 
 
 def price_calibration(
@@ -64,3 +70,29 @@ def price_calibration(
             F.avg(F.pow(price - F.col("won").cast("double"), 2)).alias("brier"),
         )
     )
+
+
+def wallet_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure for each wallet whether it picks winners more often than the prices it paid imply.
+
+    A bet is all that a wallet bought of a token before its market closed and was resolved; its chance
+    is the mean price paid. ``skill`` is the wins beyond those expected, in standard deviations.
+    """
+    stored = Stored(spark, data_dir)
+    tokens = first_per_key(resolved_tokens(stored.markets), ["token_id"], ["market_id", "position"])
+    tokens = materialize(tokens.selectExpr("token_id AS asset", "closed_time", "won"))
+    buys = stored.trades.where("side = 'BUY' AND shares > 0 AND price > 0 AND price < 1")
+    bets = (
+        skew_join(sieved(buys, tokens, ["asset"]), tokens, ["asset"], "inner")
+        .where("ts < closed_time")
+        .groupBy("proxy_wallet", "asset", "won")
+        .agg(F.expr("sum(shares * price) / sum(shares) AS chance"))
+    )
+    wins, expected = F.count_if("won"), F.sum("chance")
+    spread = F.sqrt(F.sum(F.expr("chance * (1 - chance)")))
+    return bets.groupBy("proxy_wallet").agg(
+        F.count("*").alias("bets"),
+        wins.alias("wins"),
+        expected.alias("expected_wins"),
+        F.round(F.try_divide(wins - expected, spread), 6).alias("skill"),
+    )

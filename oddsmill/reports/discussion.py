@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import HOUR_MS
@@ -29,19 +29,20 @@ def with_parent_author(comments: DataFrame) -> DataFrame:
 def comment_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every comment with its event, its author, its parent's author, replies and reactions."""
     stored = Stored(spark, data_dir)
-
-    def distinct_ids(reactions: Column) -> Column:
-        return F.size(F.array_distinct(F.array_compact(reactions["reaction_id"]))).cast("long")
-
-    hearts = F.filter("reactions", lambda reaction: reaction["reaction_type"] == "HEART")
-    comments = stored.comments.withColumns(
-        {"hearts": distinct_ids(hearts), "reactions": distinct_ids(F.col("reactions"))}
+    comments = stored.comments.drop("reactions")
+    reactions = (
+        stored.reactions.groupBy("comment_id", "reaction_id")
+        .agg(F.expr("bool_or(reaction_type = 'HEART') AS is_heart"))
+        .where("reaction_id IS NOT NULL")
+        .groupBy("comment_id")
+        .agg(F.count("*").alias("reactions"), F.count_if("is_heart").alias("hearts"))
     )
     events = stored.events.selectExpr("event_id", "title AS event_title")
     authors = stored.profiles.selectExpr("address AS user_address", "user_name", "is_mod")
     replies = comments.groupBy(F.col("parent_comment_id").alias("comment_id")).count()
     detailed = skew_join(with_parent_author(comments), events, ["event_id"], "left")
     detailed = skew_join(detailed, authors, ["user_address"], "left")
+    detailed = detailed.join(reactions, "comment_id", "left").fillna(0, ["reactions", "hearts"])
     return detailed.join(replies, "comment_id", "left").selectExpr(
         "comment_id",
         "event_title",
@@ -85,10 +86,8 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("event_id").alias("events_commented"),
         F.sum("report_count").alias("reports"),
     )
-    reacted = (
-        stored.comments.select(F.inline("reactions"))
-        .groupBy(address)
-        .agg(F.count_distinct("reaction_id").alias("reactions_given"))
+    reacted = stored.reactions.groupBy(address).agg(
+        F.count_distinct("reaction_id").alias("reactions_given")
     )
     traded = stored.trades.groupBy("proxy_wallet").agg(
         F.count("*").alias("trades"),

@@ -25,7 +25,6 @@ from oddsmill.sources.feeds import MARKET_FEED, without_copies
 from oddsmill.sources.payloads import parse_lines
 from oddsmill.sources.stored import Stored
 from oddsmill.sources.tables import MARKETS, TAG_LINKS, TAGS
-from oddsmill.sources.warehouse import Warehouse
 
 
 def open_market_count() -> Column:
@@ -87,7 +86,7 @@ def tag_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     A warehouse is reported as it is, and a folder with a market feed as a load would leave it. A
     market with several tags counts fully in each.
     """
-    tables = Warehouse(spark, data_dir, seed_dir=data_dir).snapshot()
+    tables = Stored(spark, data_dir).snapshot
     markets = tables.read(MARKETS).select("market_id", "closed", "volume_num", "liquidity_num")
     links, labels = tables.read(TAG_LINKS), tables.read(TAGS).select("tag_id", "label")
     if not tables.version:

@@ -23,7 +23,9 @@ from oddsmill.functions.times import (
     shifted,
     utc_day,
 )
-from oddsmill.operators.joins import skew_join
+from oddsmill.operators.joins import sieved, skew_join
+from oddsmill.operators.ordered import CHUNK, in_chunks
+from oddsmill.runtime.scratch import materialize
 from oddsmill.sources.stored import Stored
 
 # The trailing intervals that the site offers, beside 'max' for the whole series.
@@ -60,11 +62,12 @@ def price_lookback(
 def outcome_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every outcome with its market, and the extent, range and longest gap of its series."""
     stored = Stored(spark, data_dir)
-    within_day = Window.partitionBy("outcome_id", "day").orderBy("ts")
-    days = (
-        stored.prices.withColumn("day", utc_day("ts"))
-        .withColumn("gap", millis_between(F.lag("ts").over(within_day), "ts"))
-        .groupBy("outcome_id", "day")
+    chunked = in_chunks(stored.prices.withColumn("day", utc_day("ts")), ["outcome_id", "day"], ["ts"])
+    stretch = ["outcome_id", "day", CHUNK]
+    within = Window.partitionBy(*stretch).orderBy("ts")
+    stretches = (
+        chunked.rows.withColumn("gap", millis_between(F.lag("ts").over(within), "ts"))
+        .groupBy(*stretch)
         .agg(
             F.count("*").alias("points"),
             F.min("ts").alias("first_ts"),
@@ -75,16 +78,16 @@ def outcome_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("gap").alias("gap"),
         )
     )
-    across_days = Window.partitionBy("outcome_id").orderBy("day")
-    overnight = millis_between(F.lag("last_ts").over(across_days), "first_ts")
+    across = Window.partitionBy("outcome_id").orderBy("first_ts")
+    gap_before = millis_between(F.lag("last_ts").over(across), "first_ts")
     series = (
-        days.withColumn("gap", F.greatest("gap", overnight))
+        stretches.withColumn("gap", F.greatest("gap", gap_before))
         .groupBy("outcome_id")
         .agg(
             F.sum("points").alias("points"),
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
-            F.max_by("last_price", "day").alias("last_price"),
+            F.max_by("last_price", "last_ts").alias("last_price"),
             F.min("low").alias("low"),
             F.max("high").alias("high"),
             F.max("gap").alias("longest_gap_ms"),
@@ -114,14 +117,22 @@ def trailing_price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(price).alias("high"),
         )
 
-    ends = prices.groupBy("outcome_id").agg(F.max("ts").alias("end_ts"))
-    aged = skew_join(prices, ends, ["outcome_id"], "left")
+    whole = summary("max", F.lit(True)).alias("whole")
+    series = materialize(prices.groupBy("outcome_id").agg(F.max("ts").alias("end_ts"), whole))
+    # Only the points of each series' last days are shuffled to meet its end.
+    days_back = F.explode(F.sequence(F.lit(0), F.lit(max(INTERVALS_MS.values()) // DAY_MS)))
+    last_days = series.withColumn("back", days_back).withColumn(
+        "ts", shifted("end_ts", -DAY_MS * F.col("back"))
+    )
+    recent = sieved(prices, last_days, ["outcome_id", utc_day("ts")])
     summaries = [summary(name, F.col("age_ms") < length) for name, length in INTERVALS_MS.items()]
     return (
-        aged.withColumn("age_ms", millis_between("ts", "end_ts"))
+        skew_join(recent, series.drop("whole"), ["outcome_id"], "inner")
+        .withColumn("age_ms", millis_between("ts", "end_ts"))
         .groupBy("outcome_id")
-        .agg(F.array(*summaries, summary("max", F.lit(True))).alias("intervals"))
+        .agg(F.array(*summaries).alias("intervals"))
         .select("outcome_id", F.inline("intervals"))
+        .union(series.select("outcome_id", "whole.*"))
         .withColumn("price_change", F.col("last_price") - F.col("first_price"))
     )
 

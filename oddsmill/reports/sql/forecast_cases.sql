@@ -1,15 +1,6 @@
 -- Each outcome of a resolved market with its last price a day before closing.
-WITH markets AS (
-    SELECT *, TRY_CAST(json_transform(TRY_CAST(outcome_prices AS JSON), '["VARCHAR"]') AS DOUBLE[])
-        AS payouts
-    FROM stored_markets WHERE closed AND closed_time IS NOT NULL
-), cases AS (
-    SELECT market_id, closed_time, n - 1 AS place, payout = 1 AS won, clob_token_ids[n] AS token_id
-    FROM markets, unnest(payouts) WITH ORDINALITY AS t(payout, n)
-    WHERE len(payouts) > 1 AND len(list_filter(payouts, lambda p: p = 1)) = 1
-        AND len(list_filter(payouts, lambda p: p = 0)) = len(payouts) - 1
-)
 SELECT cases.market_id, closed_time, place, won, arg_max(price, ts) AS forecast
-FROM cases JOIN stored_outcomes USING (token_id) JOIN stored_prices USING (outcome_id)
+FROM {{resolved_tokens}} AS cases
+JOIN stored_outcomes USING (token_id) JOIN stored_prices USING (outcome_id)
 WHERE ts <= closed_time - INTERVAL 24 HOURS
 GROUP BY ALL

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import utc_day
 from oddsmill.operators.joins import skew_join
-from oddsmill.operators.merge import first_per_key
 from oddsmill.operators.temporal import as_of_join
-from oddsmill.runtime.scratch import output_folder
+from oddsmill.runtime.scratch import materialize
 from oddsmill.sources.stored import Stored
-from oddsmill.sources.trade_archive import read_trade_archive, write_trade_archive
 
 
 def trade_value() -> Column:
@@ -25,37 +21,12 @@ def direction() -> Column:
     return F.when(F.col("side") == "BUY", 1).when(F.col("side") == "SELL", -1)
 
 
-def trades_in_time_range(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    start: datetime = datetime(2025, 6, 1, tzinfo=timezone.utc),
-    end: datetime = datetime(2025, 6, 8, tzinfo=timezone.utc),
-    wallet: str | None = None,
-    market: str | None = None,
-) -> DataFrame:
-    """Write all trades to ``trade_archive`` and read a range from it, with each trader's profile.
-
-    Further ranges can be read from the archive with `read_trade_archive`. Of several profiles
-    with one wallet, the lowest address is shown.
-    """
-    stored = Stored(spark, data_dir)
-    archive_dir = f"{output_folder(spark, output_dir)}/trade_archive"
-    write_trade_archive(stored.trades, archive_dir)
-    trades = read_trade_archive(spark, archive_dir, start, end, wallet, market).select(
-        "transaction_hash", "proxy_wallet", "condition_id", "side", "shares", "price", "ts"
-    )
-    profiles = stored.profiles.select("proxy_wallet", "address", "user_name")
-    owners = first_per_key(profiles, ["proxy_wallet"], ["address"])
-    named = skew_join(trades, owners, ["proxy_wallet"], "left")
-    return named.select(*trades.columns, "address", "user_name")
-
-
 def trades_at_quoted_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every trade the price last quoted at its time, and how much worse the trade was."""
     stored = Stored(spark, data_dir)
     outcomes = stored.outcomes.selectExpr("token_id AS asset", "outcome_id")
     trades = skew_join(stored.trades, outcomes, ["asset"], "left")
+    trades = materialize(trades.select("transaction_hash", "outcome_id", "ts", "side", "price"))
     quotes = stored.prices.selectExpr("outcome_id", "ts AS quote_ts", "price AS quote_price")
     overpaid = F.col("price") - F.col("quote_price")
     slippage = F.when(F.col("side") == "BUY", overpaid).when(F.col("side") == "SELL", 0 - overpaid)

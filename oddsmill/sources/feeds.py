@@ -34,13 +34,19 @@ class Source:
     table: str
     columns: Mapping[str, str]
 
+    @property
+    def _file_names(self) -> tuple[str, str]:
+        return f"{self.table}.parquet", self.name
+
+    def is_in(self, spark: SparkSession, data_dir: str) -> bool:
+        return any(Location(spark, f"{data_dir}/{name}").exists() for name in self._file_names)
+
     def locate(self, spark: SparkSession, data_dir: str) -> Location:
-        names = (f"{self.table}.parquet", self.name)
-        for name in names:
+        for name in self._file_names:
             location = Location(spark, f"{data_dir}/{name}")
             if location.exists():
                 return location
-        raise FileNotFoundError(f"{data_dir} holds neither {' nor '.join(names)}")
+        raise FileNotFoundError(f"{data_dir} holds neither {' nor '.join(self._file_names)}")
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         path = self.locate(spark, data_dir).path
@@ -48,11 +54,13 @@ class Source:
             return self._read_table(spark, path)
         return spark.read.schema(schema_of(self.columns)).options(**_LANDING_OPTIONS).json(path)
 
-    def read_stream(self, spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
+    def read_stream(
+        self, spark: SparkSession, landing_dir: str, files_per_batch: int | None
+    ) -> DataFrame:
         reader = spark.readStream.schema(schema_of(self.columns)).options(**_LANDING_OPTIONS)
-        return reader.option("maxFilesPerTrigger", files_per_batch).json(
-            f"{landing_dir}/{self.name}"
-        )
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.json(f"{landing_dir}/{self.name}")
 
     def land(self, lines: DataFrame, landing_dir: str) -> None:
         """Add lines to this source's landing folder, one JSON-lines file per partition."""

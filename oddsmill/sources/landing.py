@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from oddsmill.functions.times import utc_day
 from oddsmill.operators.joins import union_all
 from oddsmill.runtime.scratch import output_folder
-from oddsmill.runtime.session import side_by_side
 from oddsmill.sources.feeds import FEEDS, Feed
 from oddsmill.sources.payloads import parse_lines
+from oddsmill.sources.warehouse import Warehouse, overwrite
 
 # Each kind of line, and the name under which it is counted.
 _LINE_KINDS = {
@@ -34,19 +34,20 @@ def read_landing_files(
 ) -> DataFrame:
     """Read the landing folders of the five feeds into typed tables and account for every line.
 
-    Each feed becomes ``typed/<feed>``, partitioned by ``line_kind``: ``readable`` is the typed
-    table and ``unreadable`` its quarantine. Returns the counts per feed and day of landing.
+    Each feed becomes the warehouse table ``typed_<feed>``, in place of that of an earlier run. Its
+    ``line_kind`` tells the readable lines from the quarantined, unreadable ones. Returns the counts
+    per feed and day of landing.
     """
-    output_dir = output_folder(spark, output_dir)
-
-    def write(feed: Feed) -> DataFrame:
-        typed = typed_lines(feed.read(spark, landing_dir), feed)
-        path = f"{output_dir}/typed/{feed.name}"
-        typed.write.partitionBy("line_kind").parquet(path)
-        written = spark.read.schema(typed.schema).parquet(path).withColumn("feed", F.lit(feed.name))
-        return written.select("feed", "landed_at", "line_kind", "times_landed")
-
-    lines = union_all(side_by_side(spark, write, FEEDS))
+    changes = {
+        feed.name: overwrite(f"typed_{feed.name}", typed_lines(feed.read(spark, landing_dir), feed))
+        for feed in FEEDS
+    }
+    tables = Warehouse(spark, output_folder(spark, output_dir), landing_dir).snapshot()
+    written = tables.publish(changes.values())
+    lines = union_all(
+        written.read(change.table).selectExpr(f"'{name}' feed", "landed_at", "line_kind", "times_landed")
+        for name, change in changes.items()
+    )
     return lines.groupBy("feed", utc_day("landed_at").alias("landed_day")).agg(
         F.sum("times_landed").alias("line_count"),
         (F.sum("times_landed") - F.count("*")).alias("copies"),

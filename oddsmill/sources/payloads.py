@@ -84,7 +84,7 @@ class Shape:
         members = {entry.key: entry.json_type for entry in self.fields}
         members |= {key: shape.json_type for key, shape in self.objects.items()}
         members |= {key: f"ARRAY<{shape.json_type}>" for key, shape in self.lists.items()}
-        return "STRUCT<" + ", ".join(f"`{key}`: {kind}" for key, kind in members.items()) + ">"
+        return _struct_type(members)
 
     @property
     def is_verbatim(self) -> bool:
@@ -101,7 +101,9 @@ def is_record() -> Column:
 def parse_lines(lines: DataFrame, shape: Shape) -> DataFrame:
     """Add ``line_kind`` and the shape's columns, which are null unless the line is readable.
 
-    ``line_kind`` is 'failed_request', 'empty_page', 'unreadable' or 'readable'.
+    ``line_kind`` is 'failed_request', 'empty_page', 'unreadable' or 'readable'. Under a checked key
+    a record must hold what was declared: a number must be finite, an integer must be written
+    without a fraction, and text may be any plain value, but no object or list.
     """
     payload = F.when(is_record(), F.col("payload"))
     # Filters cannot move below a generator. Below a projection they would each parse again.
@@ -116,11 +118,49 @@ def parse_lines(lines: DataFrame, shape: Shape) -> DataFrame:
     END"""
     # Shapes have up to 170 fields: SQL text reaches the JVM far quicker than Column objects do.
     typed = {"line_kind": line_kind, **_columns_sql(shape, "record", "untyped")}
-    return lines.select("*", record.alias("record"), untyped.alias("untyped")).selectExpr(
-        *lines.columns, *(f"{sql} AS `{name}`" for name, sql in typed.items())
+    mistyped = f"{_has_nested_text_sql(shape)} OR {_has_infinity_sql(shape, 'parsed')}"
+    return (
+        lines.select("*", record.alias("parsed"))
+        .select("*", F.expr(f"explode(array(IF({mistyped}, NULL, parsed))) AS record"))
+        .select("*", untyped.alias("untyped"))
+        .selectExpr(*lines.columns, *(f"{sql} AS `{name}`" for name, sql in typed.items()))
     )
 
 
+def _has_nested_text_sql(shape: Shape) -> str:
+    """Spark reads an object or list under a text key as its JSON, so the payload must tell.
+
+    A pattern picks the suspects. Only these are parsed again, to leave just the declared keys.
+    """
+    keys: set[str] = set()
+
+    def texts_only(part: Shape) -> str:
+        own = [entry.key for entry in part.fields if entry.checked and entry.json_type == "STRING"]
+        keys.update(own)
+        members = dict.fromkeys(own, "VARIANT")
+        members |= {key: texts_only(inner) for key, inner in part.objects.items()}
+        members |= {key: f"ARRAY<{texts_only(inner)}>" for key, inner in part.lists.items()}
+        return _struct_type(members)
+
+    declared = f"to_json(from_json(payload, '{texts_only(shape)}'))"
+    nested = rf"""RLIKE r'"({"|".join(sorted(keys))})"\s*:\s*[\[{{]'"""
+    return f"(payload {nested} AND {declared} {nested})" if keys else "false"
+
+
+def _has_infinity_sql(shape: Shape, holder: str) -> str:
+    sizes = (f"abs({holder}.`{entry.key}`)" for entry in shape.fields if entry.json_type == "DOUBLE")
+    # Spark ranks NaN above infinity.
+    checks = [f"greatest({', '.join(['0D', '0D', *sizes])}) >= double('inf')"]
+    checks += [_has_infinity_sql(inner, f"{holder}.{key}") for key, inner in shape.objects.items()]
+    for key, inner in shape.lists.items():
+        checks.append(f"exists({holder}.{key}, item -> {_has_infinity_sql(inner, 'item')})")
+    return " OR ".join(checks)
+
+
+def _struct_type(members: Mapping[str, str]) -> str:
+    return "STRUCT<" + ", ".join(f"`{key}`: {kind}" for key, kind in members.items()) + ">"
+
+
 def _columns_sql(shape: Shape, holder: str, untyped: str) -> dict[str, str]:
     """SQL for each column of an object, given SQL for its typed struct and its untyped map."""
     columns = {entry.column: entry.value_sql(holder) for entry in shape.fields}

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.operators.joins import union_all
+from oddsmill.runtime.scratch import output_folder
 from oddsmill.sources import shapes, tables
 from oddsmill.sources.tables import STORED_TABLES, StoredTable, Table
 from oddsmill.sources.warehouse import Snapshot, Warehouse
@@ -26,7 +27,7 @@ class Stored:
     """The stored tables of a data folder. Those of a warehouse are all of the same version."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.snapshot: Snapshot = Warehouse(spark, data_dir).snapshot()
+        self.snapshot: Snapshot = Warehouse(spark, data_dir, seed_dir=data_dir).snapshot()
         self.spark = spark
         self.data_dir = data_dir
 
@@ -63,7 +64,7 @@ class Stored:
 
     @cached_property
     def comments(self) -> DataFrame:
-        comments = self._read(tables.COMMENTS)
+        comments = self._read(tables.COMMENTS).drop("record_no")
         if not self.is_warehouse:
             return comments
         reaction = F.struct(*shapes.REACTION.columns)
@@ -73,6 +74,20 @@ class Stored:
     def trades(self) -> DataFrame:
         return self._read(tables.TRADES).drop("seq")
 
+    @cached_property
+    def reactions(self) -> DataFrame:
+        """One row per reaction, with its ``comment_id``. No comment's reactions are gathered."""
+        if self.is_warehouse:
+            return self.snapshot.read(tables.REACTIONS)
+        return self.comments.select("comment_id", F.inline("reactions"))
+
+    @cached_property
+    def event_links(self) -> DataFrame:
+        """One row per ``market_id`` and listed ``event_id``."""
+        if self.is_warehouse:
+            return self.snapshot.read(tables.EVENT_LINKS)
+        return self.markets.select("market_id", F.explode("event_ids").alias("event_id"))
+
     def table(self, table: StoredTable) -> DataFrame:
         return getattr(self, table.name.removeprefix("stored_"))
 
@@ -89,6 +104,20 @@ class Stored:
         return parents.join(lists, parent_id, "left").withColumn(name, F.coalesce(name, F.array()))
 
 
+def laid_out(spark: SparkSession, data_dir: str, output_dir: str | None, table: Table) -> str:
+    """A warehouse in which all rows of `table` are arranged for selective reads.
+
+    A folder of stored tables is copied into `output_dir`, once. A warehouse is taken as it is.
+    """
+    if Stored(spark, data_dir).is_warehouse:
+        return data_dir
+    snapshot = Warehouse(spark, output_folder(spark, output_dir), seed_dir=data_dir).snapshot()
+    snapshot.require([table])
+    if snapshot.leans_on_seed(table):
+        snapshot.compact([table])
+    return snapshot.warehouse.root
+
+
 def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     """Run a SQL statement on the stored tables, which it names like ``stored_markets``.
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from oddsmill.operators.merge import first_per_key
 from oddsmill.sources import shapes
-from oddsmill.sources.feeds import COUNTERS, FEEDS, Feed, schema_of
+from oddsmill.sources.feeds import COMMENT_FEED, COUNTERS, FEEDS, Feed, schema_of
+from oddsmill.sources.layouts import Layout
 
 
 def columns(sql_type: str, names: str) -> dict[str, str]:
@@ -49,11 +50,14 @@ class Table:
     key: tuple[str, ...]
     seed: StoredTable | None = None
     unpack: Callable[[DataFrame], DataFrame] = lambda stored: stored
+    layout: Layout = Layout()
 
 
 _AUDIT = columns("TIMESTAMP", "scraped_at created_in_db")
 # The feed line that supplied a row; null for rows that came with the stored tables.
 _LINEAGE = columns("BIGINT", "seq")
+# A comment's last record, after the version that first screened it: loads may each count anew.
+_RECORD_NO = {"record_no": "STRUCT<load_no: BIGINT, seq: BIGINT>"}
 
 _MARKET = shapes.MARKET.columns | {"clob_token_ids": "ARRAY<STRING>"} | _AUDIT
 _EVENT = shapes.EVENT.columns | _AUDIT
@@ -121,8 +125,14 @@ def _without_lineage(rows: DataFrame) -> DataFrame:
     return rows.withColumn("seq", F.lit(None).cast("long"))
 
 
-MARKETS = Table("markets", _MARKET, ("market_id",), STORED_MARKETS)
-EVENTS = Table("events", _EVENT, ("event_id",), STORED_EVENTS)
+def _without_record_no(comments: DataFrame) -> DataFrame:
+    return comments.withColumn("record_no", F.lit(None).cast(_RECORD_NO["record_no"]))
+
+
+_BY_SLUG = Layout(lookups=("slug",))
+
+MARKETS = Table("markets", _MARKET, ("market_id",), STORED_MARKETS, layout=_BY_SLUG)
+EVENTS = Table("events", _EVENT, ("event_id",), STORED_EVENTS, layout=_BY_SLUG)
 TAGS = Table("tags", shapes.TAG.columns | _AUDIT, ("tag_id",))
 OUTCOMES = Table("outcomes", _OUTCOME, ("outcome_id",), STORED_OUTCOMES)
 EVENT_LINKS = Table(
@@ -139,7 +149,19 @@ TAG_LINKS = Table(
     STORED_MARKETS,
     lambda markets: linked_ids(markets, "tag_id"),
 )
-COMMENTS = Table("comments", _COMMENT, ("comment_id",), STORED_COMMENTS)
+COMMENTS = Table(
+    "comments",
+    _COMMENT | _RECORD_NO,
+    ("comment_id",),
+    STORED_COMMENTS,
+    _without_record_no,
+    Layout(
+        "created_at",
+        days=28,
+        order=("event_id", "created_at"),
+        lookups=("event_id", "user_address", "parent_comment_id"),
+    ),
+)
 PROFILES = Table("profiles", shapes.PROFILE.columns, ("address",), STORED_PROFILES)
 REACTIONS = Table(
     "reactions",
@@ -155,7 +177,14 @@ CHECKPOINTS = Table(
     STORED_EVENTS,
     _unpack_checkpoints,
 )
-PRICES = Table("prices", _PRICE | _LINEAGE, ("outcome_id", "ts"), STORED_PRICES, _without_lineage)
+PRICES = Table(
+    "prices",
+    _PRICE | _LINEAGE,
+    ("outcome_id", "ts"),
+    STORED_PRICES,
+    _without_lineage,
+    Layout("ts", days=7, order=("outcome_id", "ts")),
+)
 # What the latest price load saw of each outcome that it polled.
 PRICE_FETCHES = Table(
     "price_fetches",
@@ -175,12 +204,20 @@ POSITIONS = Table(
     "positions",
     _LINEAGE | {"run_id": "BIGINT"} | shapes.POSITION.columns | _AUDIT,
     ("proxy_wallet",),
+    layout=Layout(order=("proxy_wallet",), lookups=("proxy_wallet", "condition_id")),
 )
 # The poll that each wallet's positions come from, also if it left none.
 POSITION_POLLS = Table(
     "position_polls", {"proxy_wallet": "STRING", "run_id": "BIGINT"}, ("proxy_wallet",)
 )
-TRADES = Table("trades", _TRADE | _LINEAGE, ("transaction_hash",), STORED_TRADES, _without_lineage)
+TRADES = Table(
+    "trades",
+    _TRADE | _LINEAGE,
+    ("transaction_hash",),
+    STORED_TRADES,
+    _without_lineage,
+    Layout("ts", days=7, order=("proxy_wallet", "ts"), lookups=("condition_id",)),
+)
 
 SNAPSHOT_METRICS = columns(
     "DOUBLE", "volume_num liquidity_num best_bid best_ask spread last_trade_price"
@@ -213,7 +250,9 @@ def quarantine_table(feed: Feed) -> Table:
     ``is_error`` marks the lines that the run reports as its errors.
     """
     rejection = columns("STRING", "entity_id reason") | {"is_error": "BOOLEAN"}
-    return Table(f"quarantined_{feed.name}", {**feed.columns, **rejection}, ("seq",))
+    # Replies wait here across loads, so a later load's line with the same seq must not evict them.
+    place = ("request_key", "page_offset", "pos") if feed is COMMENT_FEED else ()
+    return Table(f"quarantined_{feed.name}", {**feed.columns, **rejection}, ("seq", *place))
 
 
 WAREHOUSE_TABLES = (

@@ -6,7 +6,8 @@ go by the highest number, so they never see a half-written load, and a load that
 leaves nothing to undo.
 
 The stored tables that a warehouse starts from are read where they lie and are never copied or
-changed, so a load writes in proportion to its feed and not to the history.
+changed, so a load writes in proportion to its feed and not to the history. Each folder is arranged
+by its table's `Layout`.
 """
 
 from __future__ import annotations
@@ -16,19 +17,23 @@ import uuid
 from collections.abc import Iterable
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
+from datetime import datetime
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmill.functions.times import instant, shifted
 from oddsmill.runtime.files import Location
 from oddsmill.runtime.session import side_by_side
 from oddsmill.sources.feeds import schema_of
+from oddsmill.sources.layouts import Layout
 from oddsmill.sources.tables import STORED_TABLES, WAREHOUSE_TABLES, Table
 
-# Every written row says which version wrote it, whether it supersedes the earlier rows of its key,
-# and whether it does nothing else and so is no row of the table.
-_BOOKKEEPING = {"_version": "BIGINT", "_supersedes": "BOOLEAN", "_cleared": "BOOLEAN"}
+# Every written row says which version and which stream wrote it, whether it supersedes the earlier
+# rows of its key, whether it does nothing else and so is no row of the table, and its partition.
+_ORIGIN = {"_version": "BIGINT", "_stream": "STRING"}
+_BOOKKEEPING = _ORIGIN | {"_supersedes": "BOOLEAN", "_cleared": "BOOLEAN", "_part": "INT"}
 # Up to this many superseding keys are broadcast, so that reading a table does not shuffle it.
 _BROADCAST_KEYS = 200_000
 
@@ -37,14 +42,19 @@ class ConcurrentLoadError(RuntimeError):
     """Another job published first. Nothing of this one is visible; it can simply be run again."""
 
 
+class MissingTableError(FileNotFoundError):
+    """A job needs a table that is neither among the stored tables nor was ever loaded."""
+
+
 @dataclass(frozen=True)
 class Change:
-    """Rows for one table. Make it with `append` or `replace`."""
+    """Rows for one table. Make it with `append`, `replace` or `overwrite`."""
 
     table: Table
     rows: DataFrame
     supersedes: str
     cleared: DataFrame | None = None
+    is_whole_table: bool = False
 
 
 def append(table: Table, rows: DataFrame, cleared: DataFrame | None = None) -> Change:
@@ -63,12 +73,19 @@ def replace(
     return Change(table, rows, only_where, cleared)
 
 
+def overwrite(name: str, rows: DataFrame) -> Change:
+    """Make `rows` all that there is of the table `name`, such as the latest findings of an audit."""
+    table = Table(name, dict(rows.dtypes), tuple(rows.columns[:1]))
+    return Change(table, rows, "false", is_whole_table=True)
+
+
 class Part(NamedTuple):
     """A folder of Parquet files that one version added to one table."""
 
     folder: str
     version: int
     superseding_rows: int
+    stream: str | None = None
 
 
 @dataclass
@@ -79,7 +96,7 @@ class Manifest:
     seed_dir: str | None = None
     seeds: list[str] = field(default_factory=list)
     compacted: list[str] = field(default_factory=list)
-    layouts: dict[str, dict[str, Any]] = field(default_factory=dict)
+    definitions: dict[str, dict[str, Any]] = field(default_factory=dict)
     parts: dict[str, list[Part]] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
 
@@ -133,16 +150,58 @@ class Snapshot:
     def tables(self) -> list[Table]:
         """The standard tables, and any others that jobs have written, such as a stream's state."""
         written = {
-            name: Table(name, layout["columns"], tuple(layout["key"]))
-            for name, layout in self.manifest.layouts.items()
+            name: Table(name, saved["columns"], tuple(saved["key"]), layout=Layout(**saved["layout"]))
+            for name, saved in self.manifest.definitions.items()
         }
         return list((written | {table.name: table for table in WAREHOUSE_TABLES}).values())
 
     def folder_count(self, table: Table) -> int:
         return len(self.manifest.parts.get(table.name, []))
 
+    def require(self, tables: Iterable[Table]) -> None:
+        """Raise unless all these tables have a source. An empty one will do."""
+        for table in tables:
+            if table.seed and not (self.leans_on_seed(table) or table.name in self.manifest.parts):
+                raise MissingTableError(
+                    f"{self.warehouse.root} has no {table.name}, "
+                    f"and {self.manifest.seed_dir} holds no {table.seed.name}.parquet to start from"
+                )
+
+    def leans_on_seed(self, table: Table) -> bool:
+        seeded = table.seed is not None and table.seed.name in self.manifest.seeds
+        return seeded and table.name not in self.manifest.compacted
+
+    def writers_after(self, version: int, table: Table) -> set[str | None]:
+        """The streams that have written to a table since a version, and None for any other job."""
+        parts = self.manifest.parts.get(table.name, [])
+        return {part.stream for part in parts if part.version > version}
+
     def read(self, table: Table) -> DataFrame:
-        return self._rows(table, after=-1).drop(*_BOOKKEEPING)
+        return self._rows(table).drop(*_BOOKKEEPING)
+
+    def read_with_origin(self, table: Table) -> DataFrame:
+        """A table with the ``_version`` that wrote each row, and the ``_stream`` if one did."""
+        return self._rows(table).drop(*_BOOKKEEPING.keys() - _ORIGIN.keys())
+
+    def read_between(self, table: Table, start: datetime | None, end: datetime | None) -> DataFrame:
+        """The rows from `start` up to but not including `end`, opening only their partitions."""
+        rows, time, partition = self._rows(table), F.col(table.layout.by), table.layout.partition
+        if start is not None:
+            first = instant(start)
+            rows = rows.where((time >= first) & (F.col("_part") >= partition(first)))
+        if end is not None:
+            last = shifted(instant(end), -1)
+            rows = rows.where((time <= last) & (F.col("_part") <= partition(last)))
+        return rows.drop(*_BOOKKEEPING)
+
+    def read_near(self, table: Table, others: DataFrame) -> DataFrame:
+        """The partitions that the rows of `others` would go to."""
+        return self.read_partitions(table, others.select(table.layout.partition()))
+
+    def read_partitions(self, table: Table, numbers: DataFrame) -> DataFrame:
+        """The partitions that a column names. The table's layout bounds how many there can be."""
+        wanted = [number for (number,) in numbers.distinct().collect()]
+        return self._rows(table).where(F.col("_part").isin(wanted)).drop(*_BOOKKEEPING)
 
     def written_after(self, version: int, table: Table) -> DataFrame:
         """The rows of a table that versions later than `version` added or replaced."""
@@ -155,17 +214,16 @@ class Snapshot:
         return commit.publish()
 
     def compact(self, tables: Iterable[Table]) -> Snapshot:
-        """Rewrite tables, their seed included, as one folder each that is sorted by key."""
+        """Rewrite tables, their seed included, as one folder each."""
         commit = Commit(self)
         for table in tables:
-            rows = self._rows(table, after=-1)
-            commit.rewrite(table, rows.repartitionByRange(*table.key))
+            commit.rewrite(table, self._rows(table))
         return commit.publish()
 
-    def _rows(self, table: Table, after: int) -> DataFrame:
+    def _rows(self, table: Table, after: int = -1) -> DataFrame:
         """The current rows that versions later than `after` wrote; the seed counts as version 0."""
         parts = [part for part in self.manifest.parts.get(table.name, []) if part.version > after]
-        with_seed = after < 0 and self._leans_on_seed(table)
+        with_seed = after < 0 and self.leans_on_seed(table)
         if with_seed and not parts:
             return self._seed_rows(table)
         rows = self._part_rows(table, parts).where(f"NOT _cleared AND _version > {after}")
@@ -173,10 +231,6 @@ class Snapshot:
             return self._without_superseded(table, self._seed_rows(table).union(rows), parts)
         return self._without_superseded(table, rows, parts[1:])
 
-    def _leans_on_seed(self, table: Table) -> bool:
-        seeded = table.seed is not None and table.seed.name in self.manifest.seeds
-        return seeded and table.name not in self.manifest.compacted
-
     def _without_superseded(self, table: Table, rows: DataFrame, later: list[Part]) -> DataFrame:
         replacing = [part for part in later if part.superseding_rows]
         if not replacing:
@@ -184,32 +238,35 @@ class Snapshot:
         newer = self._part_rows(table, replacing).where("_supersedes")
         if sum(part.superseding_rows for part in replacing) <= _BROADCAST_KEYS:
             newer = F.broadcast(newer)
-        same_key = " AND ".join(f"kept.{name} = newer.{name}" for name in table.key)
+        # Where the key fixes the partition, saying so lets a partition filter reach both sides.
+        key = [*table.key, "_part"] if table.layout.by in table.key else table.key
+        same_key = " AND ".join(f"kept.{name} = newer.{name}" for name in key)
         superseded = F.expr(f"{same_key} AND kept._version < newer._version")
         return rows.alias("kept").join(newer.alias("newer"), superseded, "left_anti")
 
     def _seed_rows(self, table: Table) -> DataFrame:
         stored = table.unpack(table.seed.read(self.warehouse.spark, self.manifest.seed_dir))
-        return stored.selectExpr(
-            *table.columns, "0L AS _version", "false AS _supersedes", "false AS _cleared"
-        )
+        origin = "0L AS _version", "string(NULL) AS _stream"
+        rows = stored.selectExpr(*table.columns, *origin, "false _supersedes", "false _cleared")
+        return rows.withColumn("_part", table.layout.partition())
 
     def _part_rows(self, table: Table, parts: list[Part]) -> DataFrame:
-        spark = self.warehouse.spark
-        layout = {**table.columns, **_BOOKKEEPING}
+        spark, root = self.warehouse.spark, self.warehouse.root
+        columns = {**table.columns, **_BOOKKEEPING}
         if not parts:
-            nothing = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in layout.items())
+            nothing = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in columns.items())
             return spark.range(1).limit(0).selectExpr(*nothing)
-        paths = [f"{self.warehouse.root}/{part.folder}" for part in parts]
-        return spark.read.schema(schema_of(layout)).parquet(*paths)
+        reader = spark.read.schema(schema_of(columns)).option("basePath", f"{root}/tables/{table.name}")
+        return reader.parquet(*(f"{root}/{part.folder}" for part in parts)).drop("_load")
 
 
 class Commit:
     """The next version in the making. Nothing that it writes is visible before `publish`."""
 
-    def __init__(self, base: Snapshot):
+    def __init__(self, base: Snapshot, stream: str | None = None):
         self.base = base
         self.version = base.version + 1
+        self._stream = stream
         self._manifest = deepcopy(base.manifest)
         self._manifest.version = self.version
         self.marks = self._manifest.marks
@@ -222,7 +279,9 @@ class Commit:
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
         """Make `rows`, which carry their bookkeeping columns, all that there is of a table."""
-        folder = self._write_folder(table, rows.sortWithinPartitions(*table.key))
+        # The key comes last, so that even one hot value can be spread over several tasks.
+        order = list(dict.fromkeys(["_part", *table.layout.order, *table.key]))
+        folder = self._write_folder(table, rows.repartitionByRange(*order).sortWithinPartitions(*order))
         self._manifest.parts[table.name] = [Part(folder, self.version, superseding_rows=0)]
         self._manifest.compacted = sorted({*self._manifest.compacted, table.name})
 
@@ -245,26 +304,40 @@ class Commit:
             keys = change.cleared.select(*table.key).dropna().distinct()
             emptied = keys.selectExpr("*", "true AS _supersedes", "true AS _cleared")
             rows = rows.unionByName(emptied, allowMissingColumns=True)
+        origin = {"_version": F.expr(f"{self.version}L"), "_stream": F.lit(self._stream).cast("string")}
         observation = Observation()
-        rows = rows.selectExpr("*", f"{self.version}L AS _version").observe(
+        rows = _arranged(rows.withColumns(origin), table.layout).observe(
             observation,
             F.expr("count_if(NOT _cleared) AS kept"),
             F.expr("count_if(_supersedes) AS superseding"),
         )
         folder = self._write_folder(table, rows)
         counts = observation.get
+        parts = self._manifest.parts.setdefault(table.name, [])
+        if change.is_whole_table:
+            parts.clear()
         if any(counts.values()):
-            part = Part(folder, self.version, counts["superseding"])
-            self._manifest.parts.setdefault(table.name, []).append(part)
-            if table not in WAREHOUSE_TABLES:
-                self._manifest.layouts[table.name] = {"columns": table.columns, "key": table.key}
+            parts.append(Part(folder, self.version, counts["superseding"], self._stream))
+        if table not in WAREHOUSE_TABLES:
+            saved = {"columns": table.columns, "key": table.key, "layout": asdict(table.layout)}
+            self._manifest.definitions[table.name] = saved
         return counts["kept"]
 
     def _write_folder(self, table: Table, rows: DataFrame) -> str:
-        folder = f"tables/{table.name}/{self.version:08d}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.base.warehouse.root}/{folder}")
+        # Named like a partition, so that Spark reads the folders of many loads as one table.
+        folder = f"tables/{table.name}/_load={self.version:08d}-{uuid.uuid4().hex}"
+        writer = rows.write.partitionBy("_part") if table.layout.by else rows.drop("_part").write
+        writer.options(**table.layout.write_options).parquet(f"{self.base.warehouse.root}/{folder}")
         return folder
 
 
+def _arranged(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Rebalancing gives a partition few files, and still splits one that holds most of the rows."""
+    if layout.by:
+        rows = rows.withColumn("_part", layout.partition()).hint("rebalance", "_part")
+        return rows.sortWithinPartitions("_part", *layout.order)
+    return rows.sortWithinPartitions(*layout.order) if layout.order else rows
+
+
 def _version_file(version: int) -> str:
     return f"{version:08d}.json"

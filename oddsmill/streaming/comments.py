@@ -12,55 +12,64 @@ from oddsmill.operators.constraints import UNIQUE_VALUE, losing_claims
 from oddsmill.operators.joins import matching
 from oddsmill.operators.trees import mark_anchored
 from oddsmill.plans import comment_rules as rules
+from oddsmill.plans.comments import COMMENT_STAGE
 from oddsmill.plans.runner import quarantine
 from oddsmill.runtime.scratch import materialize
-from oddsmill.sources.feeds import COMMENT_FEED
+from oddsmill.sources.feeds import COMMENT_FEED, without_copies
 from oddsmill.sources.tables import COMMENTS
-from oddsmill.sources.warehouse import Change, append
-from oddsmill.streaming.rescreening import FirstClaims, rebuilt
-from oddsmill.streaming.runner import FILES_PER_BATCH, Tables, history_table, run_stream, unseen
+from oddsmill.sources.warehouse import Change, overwrite
+from oddsmill.streaming.rescreening import FirstClaims, History, SharedTable
+from oddsmill.streaming.runner import FILES_PER_BATCH, Stream, Tables
+
+# The orphans' records, and the later ones of the same comments, which must stay on top of them.
+_WAITING = "waiting_comments"
 
 
 def _in_doubt(earlier: DataFrame, wallets: DataFrame, tables: Tables) -> DataFrame:
     """The ids of comments whose author claimed one of `wallets`, and of all replies below them."""
-    disputed = matching(rules.fed_wallets(earlier, tables.start), wallets, UNIQUE_VALUE)
+    disputed = matching(rules.fed_wallets(earlier, tables.now), wallets, UNIQUE_VALUE)
     ids = materialize(disputed.select("comment_id"))
     links = earlier.selectExpr("comment_id AS node", "parent_comment_id AS parent").dropna()
     return ids.union(mark_anchored(links, ids).where("anchored").select("node"))
 
 
 def _merge(lines: DataFrame, tables: Tables, run_time: datetime) -> list[Change]:
-    """Rebuild the comments that the batch names, and try the waiting replies again."""
-    arrived = materialize(rules.checked_records(rules.due_lines(lines, tables.start)))
-    history = history_table("streamed_comments", arrived)
-    earlier, quarantined = tables.now.read(history), tables.now.read(rules.QUARANTINE)
-    wallets = FirstClaims("streamed_wallets", tables.now, rules.fed_wallets(arrived, tables.start))
-
-    waiting = quarantined.where("reason = 'orphan'").select("entity_id")
-    affected = arrived.select("comment_id").union(waiting)
+    """Update the comments that the batch names, and try the waiting replies again."""
+    due = rules.due_lines(lines, tables.now, checkpoints_of=tables.start)
+    history = History("streamed_comments", tables.now, rules.checked_records(due))
+    comments = SharedTable(COMMENTS, tables)
+    wallets = FirstClaims("streamed_wallets", tables.now, rules.fed_wallets(history.arrived, tables.now))
+    waiting = tables.now.read(overwrite(_WAITING, history.arrived).table)
+
+    affected, earlier = history.arrived.select("comment_id"), history.recent
     settled = tables.now.read(COMMENTS).select("comment_id")
-    if wallets.changed_hands is not None:
-        doubtful = _in_doubt(earlier, wallets.changed_hands, tables)
-        affected = affected.union(doubtful)
+    if overturned := wallets.changed_hands is not None:
+        doubtful = _in_doubt(history.earlier, wallets.changed_hands, tables)
+        affected, earlier = affected.union(waiting.select("comment_id")).union(doubtful), history.earlier
         settled = settled.join(doubtful, "comment_id", "left_anti")
-        settled = settled.union(tables.start.read(COMMENTS).select("comment_id"))
-    new = unseen(arrived, earlier)
-    records = materialize(new.unionByName(matching(earlier, affected, ["comment_id"])))
+        settled = settled.union(comments.base.select("comment_id"))
+    again = without_copies(waiting.unionByName(matching(earlier, affected, COMMENTS.key)))
+    records = materialize(history.new.unionByName(again))
 
-    claimed = rules.fed_wallets(records, tables.start)
-    lost = losing_claims(claimed, rules.stored_wallets(tables.start), wallets.rivals())
+    claimed = rules.fed_wallets(records, tables.now)
+    lost = losing_claims(claimed, rules.stored_wallets(tables.now), wallets.rivals())
     rejects = rules.rejected_lines(records, lost, settled)
-    accepted = records.join(rejects.select("seq"), "seq", "left_anti")
-    stored = matching(tables.start.read(COMMENTS), records, COMMENTS.key)
-    comments = rules.patched_comments(stored, accepted, run_time)
+    orphans = rejects.where("reason = 'orphan'").selectExpr("entity_id AS comment_id")
+    patch = partial(rules.patched_comments, run_time=run_time)
     return [
-        rebuilt(COMMENTS, comments, rejects),
+        *comments.merged(records, rejects, patch, from_base=overturned),
         quarantine(tables.now, COMMENT_FEED, records, rejects),
-        append(history, new),
+        overwrite(_WAITING, matching(records, orphans, COMMENTS.key)),
+        history.change(),
         wallets.change(),
     ]
 
 
+COMMENT_STREAM = Stream(
+    "comments", COMMENT_STAGE, _merge, lambda load: {"comments_scraped": load.written(COMMENTS)}
+)
+
+
 def stream_comments(
     spark: SparkSession,
     landing_dir: str,
@@ -68,16 +77,18 @@ def stream_comments(
     seed_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     files_per_batch: int = FILES_PER_BATCH,
+    log_dir: str | None = None,
 ) -> DataFrame:
     """Merge newly landed comment lines into the comment table, by the rules of the batch load.
 
     A reply waits in the quarantine, as an 'orphan', until its parent lands. What is due goes by
-    the events and checkpoints at the stream's first start. Profiles, reactions and checkpoints are
-    left to the batch load. Returns the main columns of all comments.
+    the checkpoints at the stream's first start. What other loads write in between stays. Profiles,
+    reactions and checkpoints are left to `scheduled_full_load`. Returns the main columns of all
+    comments.
     """
-    lines = COMMENT_FEED.read_stream(spark, landing_dir, files_per_batch)
-    merge = partial(_merge, run_time=run_time)
-    tables = run_stream(spark, "comments", lines, merge, output_dir, seed_dir)
+    tables = COMMENT_STREAM.run(
+        spark, landing_dir, output_dir, seed_dir, run_time, files_per_batch, log_dir
+    )
     return tables.now.read(COMMENTS).select(
         "comment_id",
         "event_id",

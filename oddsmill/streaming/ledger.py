@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmill.ledger.runs import ledger_entries, summarize_runs
+from oddsmill.runtime.session import setting
 from oddsmill.sources.feeds import RUN_LOG
 from oddsmill.sources.tables import RUN_LEDGER, Table
-from oddsmill.sources.warehouse import Change, replace
-from oddsmill.streaming.runner import FILES_PER_BATCH, Tables, run_stream
+from oddsmill.sources.warehouse import Warehouse, replace
+from oddsmill.streaming.runner import FILES_PER_BATCH, Tables, for_each_batch
 
 LIVE_LEDGER = Table(
     "live_ledger",
@@ -16,9 +17,8 @@ LIVE_LEDGER = Table(
     RUN_LEDGER.key,
 )
 
-
-def _merge(updated_runs: DataFrame, _tables: Tables) -> list[Change]:
-    return [replace(LIVE_LEDGER, updated_runs)]
+# Every run and every error's id stay in the state for good, so it must not live on the heap.
+_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_run_ledger(
@@ -30,11 +30,18 @@ def stream_run_ledger(
 ) -> DataFrame:
     """Fold newly arrived log entries into the ledger; returns the ledger, without error texts.
 
-    The fold is the batch ledger's aggregation, run on Spark's state store. It has no watermark, as
-    an entry may come before its run's start or days after its end. The output folder of the loads
+    The fold is the batch ledger's aggregation, run on Spark's RocksDB state store. It has no
+    watermark, as an entry may come before its run's start or days after its end. The output folder of the loads
     can serve as `landing_dir`. The state keeps the ``spark.sql.shuffle.partitions`` of the first
     start for good.
     """
     entries = RUN_LOG.read_stream(spark, landing_dir, files_per_batch)
     runs = summarize_runs(ledger_entries(entries))
-    return run_stream(spark, "ledger", runs, _merge, output_dir, seed_dir).now.read(LIVE_LEDGER)
+    warehouse = Warehouse(spark, output_dir, seed_dir or landing_dir)
+
+    def process(updated_runs: DataFrame) -> None:
+        Tables.of("ledger", warehouse).publish([replace(LIVE_LEDGER, updated_runs)])
+
+    with setting(spark, "spark.sql.streaming.stateStore.providerClass", _STATE_STORE):
+        for_each_batch(runs, f"{output_dir}/streams/ledger", process)
+    return warehouse.snapshot().read(LIVE_LEDGER)

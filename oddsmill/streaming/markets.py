@@ -11,44 +11,46 @@ from oddsmill.functions.times import DEFAULT_RUN_TIME
 from oddsmill.operators.constraints import UNIQUE_VALUE, losing_claims
 from oddsmill.operators.joins import matching
 from oddsmill.plans import market_rules as rules
+from oddsmill.plans.markets import MARKET_STAGE
 from oddsmill.plans.runner import quarantine
 from oddsmill.runtime.scratch import materialize
 from oddsmill.sources.feeds import MARKET_FEED
 from oddsmill.sources.tables import MARKETS
-from oddsmill.sources.warehouse import Change, append
-from oddsmill.streaming.rescreening import FirstClaims, rebuilt
-from oddsmill.streaming.runner import FILES_PER_BATCH, Tables, history_table, run_stream, unseen
+from oddsmill.sources.warehouse import Change
+from oddsmill.streaming.rescreening import FirstClaims, History, SharedTable
+from oddsmill.streaming.runner import FILES_PER_BATCH, Stream, Tables
 
 
 def _merge(lines: DataFrame, tables: Tables, run_time: datetime) -> list[Change]:
-    """Rebuild the markets that the batch names, and those whose slug it takes or frees."""
-    arrived = materialize(rules.checked_records(lines))
-    history = history_table("streamed_markets", arrived)
-    earlier = tables.now.read(history)
-    slugs = FirstClaims("streamed_slugs", tables.now, rules.fed_slugs(arrived, tables.start))
+    """Update the markets that the batch names, and those whose slug it takes or frees."""
+    history = History("streamed_markets", tables.now, rules.checked_records(lines))
+    markets = SharedTable(MARKETS, tables)
+    slugs = FirstClaims("streamed_slugs", tables.now, rules.fed_slugs(history.arrived, tables.now))
 
-    affected = arrived.select("market_id")
-    if slugs.changed_hands is not None:
-        claimed_before = rules.fed_slugs(earlier, tables.start)
+    affected, earlier = history.arrived.select("market_id"), history.recent
+    if overturned := slugs.changed_hands is not None:
+        claimed_before = rules.fed_slugs(history.earlier, tables.now)
         disputed = matching(claimed_before, slugs.changed_hands, UNIQUE_VALUE)
-        affected = affected.union(disputed.select("market_id"))
-    new = unseen(arrived, earlier)
-    records = materialize(new.unionByName(matching(earlier, affected, ["market_id"])))
+        affected, earlier = affected.union(disputed.select("market_id")), history.earlier
+    records = materialize(history.new.unionByName(matching(earlier, affected, MARKETS.key)))
 
-    claimed = rules.fed_slugs(records, tables.start)
-    lost = losing_claims(claimed, rules.stored_slugs(tables.start), slugs.rivals())
+    held = rules.stored_slugs(tables.now, markets.base)
+    lost = losing_claims(rules.fed_slugs(records, tables.now), held, slugs.rivals())
     rejects = rules.rejected_lines(records, lost)
-    accepted = records.join(rejects.select("seq"), "seq", "left_anti")
-    stored = matching(tables.start.read(MARKETS), records, MARKETS.key)
-    markets = rules.patched_markets(stored, accepted, run_time)
+    patch = partial(rules.patched_markets, run_time=run_time)
     return [
-        rebuilt(MARKETS, markets, rejects),
+        *markets.merged(records, rejects, patch, from_base=overturned),
         quarantine(tables.now, MARKET_FEED, records, rejects),
-        append(history, new),
+        history.change(),
         slugs.change(),
     ]
 
 
+MARKET_STREAM = Stream(
+    "markets", MARKET_STAGE, _merge, lambda load: {"markets_scraped": load.written(MARKETS)}
+)
+
+
 def stream_markets(
     spark: SparkSession,
     landing_dir: str,
@@ -56,15 +58,17 @@ def stream_markets(
     seed_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     files_per_batch: int = FILES_PER_BATCH,
+    log_dir: str | None = None,
 ) -> DataFrame:
     """Merge newly landed market lines into the market table, by the rules of the batch load.
 
-    A late line never undoes one with a higher ``seq``. Events, tags, outcomes and links are left
-    to the batch load. Returns the main columns of all markets.
+    A late line never undoes one with a higher ``seq``, and what other loads write in between stays.
+    Events, tags, outcomes and links are left to `scheduled_full_load`. Returns the main columns of
+    all markets.
     """
-    lines = MARKET_FEED.read_stream(spark, landing_dir, files_per_batch)
-    merge = partial(_merge, run_time=run_time)
-    tables = run_stream(spark, "markets", lines, merge, output_dir, seed_dir)
+    tables = MARKET_STREAM.run(
+        spark, landing_dir, output_dir, seed_dir, run_time, files_per_batch, log_dir
+    )
     return tables.now.read(MARKETS).select(
         "market_id",
         "slug",

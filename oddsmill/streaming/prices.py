@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmill.functions.times import DEFAULT_RUN_TIME
 from oddsmill.operators.merge import earlier_firsts
 from oddsmill.plans.price_rules import POINT_ORDER, PriceBatch
-from oddsmill.sources.feeds import PRICE_FEED
+from oddsmill.plans.prices import PRICE_STAGE
+from oddsmill.plans.runner import Load
 from oddsmill.sources.tables import OUTCOMES, PRICE_FETCHES, PRICES
 from oddsmill.sources.warehouse import Change, replace
-from oddsmill.streaming.runner import FILES_PER_BATCH, Tables, run_stream
+from oddsmill.streaming.runner import FILES_PER_BATCH, Stream, Tables
 
 
 def _merge(lines: DataFrame, tables: Tables, run_time: datetime) -> list[Change]:
     batch = PriceBatch(tables.now, lines, tables.now.read(OUTCOMES), run_time)
-    points = earlier_firsts(batch.possible_duplicates(), batch.points, PRICES.key, POINT_ORDER)
+    points = earlier_firsts(batch.possible_duplicates, batch.points, PRICES.key, POINT_ORDER)
     applied = tables.now.read(PRICE_FETCHES).selectExpr("outcome_id", "last_seq AS applied_seq")
     fetches = batch.fetches.join(applied, "outcome_id", "left")
     return [
@@ -28,6 +28,13 @@ def _merge(lines: DataFrame, tables: Tables, run_time: datetime) -> list[Change]
     ]
 
 
+def _counted(load: Load) -> dict[str, DataFrame]:
+    return {"tokens_processed": load.written(OUTCOMES), "points_stored": load.written(PRICES)}
+
+
+PRICE_STREAM = Stream("prices", PRICE_STAGE, _merge, _counted)
+
+
 def stream_prices(
     spark: SparkSession,
     landing_dir: str,
@@ -35,13 +42,14 @@ def stream_prices(
     seed_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     files_per_batch: int = FILES_PER_BATCH,
+    log_dir: str | None = None,
 ) -> DataFrame:
     """Add newly landed price points and stamp their outcomes; returns all that the stream added.
 
     Duplicates are found against the table itself and not within a watermark, so no point is too
     late. The point with the lowest ``seq`` counts, whichever batch brings it.
     """
-    lines = PRICE_FEED.read_stream(spark, landing_dir, files_per_batch)
-    merge = partial(_merge, run_time=run_time)
-    tables = run_stream(spark, "prices", lines, merge, output_dir, seed_dir)
+    tables = PRICE_STREAM.run(
+        spark, landing_dir, output_dir, seed_dir, run_time, files_per_batch, log_dir
+    )
     return tables.now.written_after(tables.start.version, PRICES).drop("seq")

@@ -1,20 +1,46 @@
 """Streams in which a late line can overturn the decision on an earlier one.
 
-A unique value, such as a slug, belongs to the record with the lowest ``seq`` that claims it. When
-a lower one lands later, the value changes hands. Such a stream therefore keeps its records,
-and for each batch screens again and rebuilds just the entities that the batch can affect.
+Such a stream keeps its records. A batch is normally applied to the current rows together with the
+few kept records that it precedes, so it reads no further back than its own earliest line.
+
+A unique value, such as a slug, belongs to the record with the lowest ``seq`` that claims it. When a
+lower one lands later, the value changes hands. Only then are the entities concerned rebuilt from all
+their records, on top of the rows that the stream did not write.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.operators.constraints import CLAIM, UNIQUE_VALUE
-from oddsmill.operators.joins import matching
+from oddsmill.operators.joins import matching, skew_join
 from oddsmill.runtime.scratch import materialize_measured
 from oddsmill.sources.tables import Table, columns
-from oddsmill.sources.warehouse import Change, Snapshot, replace
+from oddsmill.sources.warehouse import Change, Snapshot, append, replace
+from oddsmill.streaming.runner import Tables
+
+
+class History:
+    """A batch's rows as `arrived`, and the `earlier` ones that the table `name` keeps.
+
+    `recent` are the earlier rows from the batch's lowest value of `order` on. Parquet's statistics
+    let Spark skip the older files. `new` are the arrived rows that no earlier batch has brought.
+    """
+
+    def __init__(self, name: str, tables: Snapshot, batch: DataFrame, order: str = "seq"):
+        stamped = batch.withColumn("streamed_in", F.lit(tables.version + 1).cast("long"))
+        self.arrived, found = materialize_measured(stamped, first=F.min(order))
+        self._table = Table(name, dict(self.arrived.dtypes), ("seq",))
+        self.earlier = tables.read(self._table)
+        self.recent = self.earlier.where(F.col(order) >= F.lit(found["first"]))
+        seen = matching(self.recent.select("seq"), self.arrived, ["seq"])
+        self.new = self.arrived.join(seen, "seq", "left_anti")
+
+    def change(self) -> Change:
+        return append(self._table, self.new)
 
 
 class FirstClaims:
@@ -47,6 +73,61 @@ class FirstClaims:
         return replace(self._table, self._touched)
 
 
-def rebuilt(table: Table, rows: DataFrame, rejects: DataFrame) -> Change:
-    """Put rebuilt `rows` in place, and remove the entities of which only `rejects` are left."""
-    return replace(table, rows, cleared=rejects.select("entity_id").toDF(*table.key))
+class SharedTable:
+    """A table that a stream writes in turns with other loads.
+
+    `own` holds the keys that the stream wrote last. `base` holds the latest rows that it did not
+    write, of which it saves those that it overwrites. Where a key can be left without rows, `marker`
+    is a table that is written along with this one and always has a row for it.
+    """
+
+    def __init__(self, table: Table, tables: Tables, marker: Table | None = None):
+        self._table, self._tables = table, tables
+        self._saved = Table(f"overwritten_{table.name}", {**table.columns, "base_version": "BIGINT"}, table.key)
+        is_own = F.col("_stream").eqNullSafe(tables.stream)
+        marks = tables.now.read_with_origin(marker or table)
+        self.own, self._foreign_keys = marks.where(is_own), marks.where(~is_own)
+        foreign = tables.now.read_with_origin(table).where(~is_own) if marker else self._foreign_keys
+        self._foreign = foreign.selectExpr(*table.columns, "_version AS base_version")
+        self.base = self._foreign.unionByName(matching(tables.now.read(self._saved), self.own, table.key))
+
+    def save(self, overwritten: DataFrame) -> Change:
+        """Keep what other loads left for these keys."""
+        key = self._table.key
+        rows, keys = (matching(side, overwritten, key) for side in (self._foreign, self._foreign_keys))
+        return append(self._saved, rows, cleared=keys)
+
+    def merged(
+        self,
+        records: DataFrame,
+        rejects: DataFrame,
+        patch: Callable[[DataFrame, DataFrame], DataFrame],
+        from_base: bool,
+    ) -> list[Change]:
+        """`patch` the current rows with the accepted records, or rebuild them `from_base`.
+
+        A rebuild removes the rows that the stream created from records that are now rejected.
+        """
+        table, key = self._table, self._table.key
+        accepted = self._outstanding(records.join(rejects.select("seq"), "seq", "left_anti"))
+        onto, touched, undone = self._tables.now.read(table), accepted.select(*key), None
+        if from_base:
+            undone = matching(self.own.select(*key), records, key)
+            onto, touched = self.base.drop("base_version"), touched.union(undone)
+        rows = patch(matching(onto, touched, key), accepted)
+        return [replace(table, rows, cleared=undone), self.save(accepted)]
+
+    def _outstanding(self, accepted: DataFrame) -> DataFrame:
+        """Another load's row is newer than all records up to the last one streamed before it."""
+        stream, start, now = self._tables
+        if now.writers_after(start.version, self._table) <= {stream}:
+            return accepted
+        key = list(self._table.key)
+        settled = (
+            skew_join(accepted, self.base.select(*key, "base_version"), key, "inner")
+            .where("streamed_in < base_version")
+            .groupBy(*key)
+            .agg(F.max("seq").alias("settled_seq"))
+        )
+        marked = skew_join(accepted, settled, key, "left")
+        return marked.where("settled_seq IS NULL OR seq > settled_seq").drop("settled_seq")

@@ -7,69 +7,97 @@ line that lands twice, changes nothing, because every merge here goes by ``seq``
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmill.operators.joins import matching
+from oddsmill.ledger.recorder import recorded_run
+from oddsmill.plans.runner import Load, Stage
 from oddsmill.runtime.scratch import temporary_tables
-from oddsmill.sources.tables import Table
 from oddsmill.sources.warehouse import Change, Commit, Snapshot, Warehouse
 
 FILES_PER_BATCH = 1000
 
 
 class Tables(NamedTuple):
-    """The tables as they were when a stream first started, and as they are now."""
+    """The tables as they were when the stream of this name first started, and as they are now."""
 
+    stream: str
     start: Snapshot
     now: Snapshot
 
-
-def run_stream(
-    spark: SparkSession,
-    name: str,
-    rows: DataFrame,
-    merge: Callable[[DataFrame, Tables], Sequence[Change]],
-    output_dir: str,
-    seed_dir: str | None,
-) -> Tables:
-    """Feed the available part of the stream `rows` to `merge`, batch by batch.
-
-    The changes of a batch are published together. Run it again, for instance every hour, to
-    continue with what has landed since.
-    """
-    warehouse = Warehouse(spark, output_dir, seed_dir)
-    mark = f"{name}-stream"
-
-    def current() -> Tables:
+    @classmethod
+    def of(cls, stream: str, warehouse: Warehouse) -> Tables:
         now = warehouse.snapshot()
-        return Tables(warehouse.snapshot(now.marks[mark]) if mark in now.marks else now, now)
+        started_at = now.marks.get(f"{stream}-stream")
+        return cls(stream, now if started_at is None else warehouse.snapshot(started_at), now)
 
-    def process(batch: DataFrame, _batch_id: int) -> None:
-        tables = current()
-        commit = Commit(tables.now)
-        commit.marks[mark] = tables.start.version
-        with temporary_tables(spark):
-            commit.write(merge(batch, tables))
-        commit.publish()
+    def publish(self, changes: Sequence[Change]) -> Snapshot:
+        commit = Commit(self.now, self.stream)
+        commit.marks[f"{self.stream}-stream"] = self.start.version
+        commit.write(changes)
+        return commit.publish()
 
-    query = (
-        rows.writeStream.foreachBatch(process)
-        .outputMode("update")
-        .option("checkpointLocation", f"{output_dir}/streams/{name}")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return current()
 
+@dataclass(frozen=True)
+class Stream:
+    """A load as a stream. It reads the feed of `stage`, needs its tables and is logged like it.
 
-def history_table(name: str, records: DataFrame) -> Table:
-    """The table in which a stream keeps the typed records that it may have to screen again."""
-    return Table(name, dict(records.dtypes), ("seq",))
+    `merge` gives the changes that a batch of lines makes. `counted` gives, for each counter, the
+    rows to count among those that a run has written.
+    """
 
+    name: str
+    stage: Stage
+    merge: Callable[[DataFrame, Tables, datetime], Sequence[Change]]
+    counted: Callable[[Load], dict[str, DataFrame]]
+
+    def run(
+        self,
+        spark: SparkSession,
+        landing_dir: str,
+        output_dir: str,
+        seed_dir: str | None,
+        run_time: datetime,
+        files_per_batch: int,
+        log_dir: str | None,
+    ) -> Tables:
+        """Merge the files that have landed since the last run, batch by batch, as one recorded run.
+
+        A new warehouse starts from the stored tables in `seed_dir`, by default `landing_dir`. If a
+        needed table is missing, the run fails before any file is consumed.
+        """
+        warehouse = Warehouse(spark, output_dir, seed_dir or landing_dir)
+        before, progress = warehouse.snapshot(), self.stage.progress
+        counters = {progress: 0}
+        with recorded_run(spark, log_dir or output_dir, self.stage.name, run_time) as run:
+
+            def process(lines: DataFrame) -> None:
+                tables = Tables.of(self.name, warehouse)
+                after = tables.publish(self.merge(lines, tables, run_time))
+                counters[progress] = self.counted(Load(before, after))[progress].count()
+                run.progress(counters[progress])
+
+            self.stage.begin(run, before)
+            lines = self.stage.feed.read_stream(spark, landing_dir, files_per_batch)
+            for_each_batch(lines, f"{output_dir}/streams/{self.name}", process)
+            tables = Tables.of(self.name, warehouse)
+            for name, rows in self.counted(Load(before, tables.now)).items():
+                if name != progress:
+                    counters[name] = rows.count()
+            self.stage.end(run, tables.now, before.version, counters)
+        return tables
+
+
+def for_each_batch(rows: DataFrame, checkpoint_dir: str, process: Callable[[DataFrame], None]) -> None:
+    """Hand the available part of a stream to `process`, batch by batch, and stop."""
+    spark = rows.sparkSession
+
+    def with_scratch(batch: DataFrame, _batch_id: int) -> None:
+        with temporary_tables(spark):
+            process(batch)
 
-def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """The rows whose ``seq`` no earlier batch has brought."""
-    return rows.join(matching(seen.select("seq"), rows, ["seq"]), "seq", "left_anti")
+    writer = rows.writeStream.foreachBatch(with_scratch).outputMode("update").trigger(availableNow=True)
+    writer.start(checkpointLocation=checkpoint_dir).awaitTermination()

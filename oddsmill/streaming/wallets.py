@@ -1,79 +1,75 @@
-"""Positions, trades and hourly volume, kept current from the wallet feeds as they land."""
+"""Positions and trades, kept current from the wallet feeds as they land."""
 
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmill.functions.times import (
-    DEFAULT_RUN_TIME,
-    HOUR_MS,
-    bucket_start,
-    from_epoch_seconds,
-    instant,
-)
+from oddsmill.functions.times import DEFAULT_RUN_TIME, instant
 from oddsmill.operators.joins import matching, union_all
 from oddsmill.operators.merge import earlier_firsts
 from oddsmill.plans import wallet_rules as rules
-from oddsmill.plans.runner import quarantine, rejections
-from oddsmill.plans.wallets import FED_TRADE_COLUMNS
-from oddsmill.runtime.scratch import materialize
-from oddsmill.sources import shapes
-from oddsmill.sources.feeds import POSITION_FEED, TRADE_FEED
-from oddsmill.sources.payloads import parse_lines
-from oddsmill.sources.tables import POSITION_POLLS, POSITIONS, PROFILES, TRADES, Table, columns
+from oddsmill.plans.runner import Load, quarantine, rejections
+from oddsmill.plans.wallets import FED_TRADE_COLUMNS, POSITION_STAGE, TRADE_STAGE
+from oddsmill.runtime.scratch import materialize, materialize_measured
+from oddsmill.sources.feeds import TRADE_FEED, without_copies
+from oddsmill.sources.tables import POSITION_POLLS, POSITIONS, PROFILES, TRADES, Table
 from oddsmill.sources.warehouse import Change, append, replace
-from oddsmill.streaming.runner import FILES_PER_BATCH, Tables, history_table, run_stream, unseen
+from oddsmill.streaming.rescreening import History, SharedTable
+from oddsmill.streaming.runner import FILES_PER_BATCH, Stream, Tables
 
-_MARKET_HOUR = {"condition_id": "STRING", "hour_start": "TIMESTAMP"}
 WATERMARKS = Table(
     "streamed_watermarks", {"proxy_wallet": "STRING", "last_ts": "TIMESTAMP"}, ("proxy_wallet",)
 )
-COUNTED_TRADES = Table(
-    "counted_trades",
-    {"transaction_hash": "STRING", "seq": "BIGINT", "value": "DOUBLE", "side": "STRING"}
-    | _MARKET_HOUR,
-    ("transaction_hash",),
-)
-HOURLY_VOLUME = Table(
-    "hourly_volume",
-    _MARKET_HOUR | {"trades": "BIGINT"} | columns("DOUBLE", "traded_value buy_value"),
-    tuple(_MARKET_HOUR),
-)
 
 
 def _merge_positions(lines: DataFrame, tables: Tables, run_time: datetime) -> list[Change]:
-    """Screen all polls of the batch's wallets again, as any line can complete or fail a poll."""
-    arrived = materialize(rules.checked_positions(lines, tables.now.read(PROFILES)))
-    history = history_table("streamed_positions", arrived)
-    earlier = tables.now.read(history)
-    new = unseen(arrived, earlier)
-    same_wallets = matching(earlier, arrived, ["request_key"])
-    latest = rules.latest_position_polls(arrived.unionByName(same_wallets))
-    polls = materialize(rules.not_older_than(latest, tables.start.read(POSITION_POLLS)))
+    """Screen the batch's polls again with their earlier lines, as any line can fail a poll.
+
+    Older polls are read only for a wallet whose current one has fallen.
+    """
+    checked = rules.checked_positions(lines, tables.now.read(PROFILES))
+    history = History("streamed_positions", tables.now, checked, order="run_id")
+    held, applied = SharedTable(POSITIONS, tables, POSITION_POLLS), SharedTable(POSITION_POLLS, tables)
+    failing = history.arrived.where("reason IS NOT NULL").selectExpr("request_key AS proxy_wallet", "run_id")
+    fallen, found = materialize_measured(
+        matching(applied.own, failing, failing.columns).select("proxy_wallet"), wallets=F.count("*")
+    )
+    earlier = matching(history.recent, history.arrived, rules.POLL)
+    standing = tables.now.read(POSITION_POLLS)
+    if found["wallets"]:
+        of_fallen = matching(history.earlier, fallen.toDF("request_key"), ["request_key"])
+        earlier = without_copies(earlier.unionByName(of_fallen))
+        loaded = matching(applied.base, fallen, POSITIONS.key).drop("base_version")
+        standing = standing.join(fallen, "proxy_wallet", "left_anti").unionByName(loaded)
+    screened = history.new.unionByName(earlier)
+    polls = materialize(rules.not_older_than(rules.latest_position_polls(screened), standing))
 
     current = polls.withColumnRenamed("request_key", "proxy_wallet")
-    streamed = tables.now.written_after(tables.start.version, POSITION_POLLS)
-    former = matching(streamed, arrived.selectExpr("request_key AS proxy_wallet"), POSITIONS.key)
-    their_lines = matching(new.unionByName(earlier), polls, rules.POLL)
-    positions = rules.position_rows(their_lines, polls, run_time)
-    # A wallet whose streamed polls have all failed by now gets back what it had at the start.
-    undone = former.join(current, "proxy_wallet", "left_anti")
+    # A wallet whose streamed polls have all failed by now gets back what other loads left it.
+    undone = fallen.join(current, "proxy_wallet", "left_anti")
 
-    def refilled(table: Table, rows: DataFrame) -> Change:
-        restored = matching(tables.start.read(table), undone, table.key)
-        return append(table, union_all([rows, restored]), cleared=current.union(former))
+    def refilled(table: Table, shared: SharedTable, rows: DataFrame) -> list[Change]:
+        if found["wallets"]:
+            rows = union_all([rows, matching(shared.base, undone, table.key)])
+        return [append(table, rows, cleared=union_all([current, fallen])), shared.save(current)]
 
     return [
-        refilled(POSITIONS, positions),
-        refilled(POSITION_POLLS, current),
-        append(history, new),
+        *refilled(POSITIONS, held, rules.position_rows(screened, polls, run_time)),
+        *refilled(POSITION_POLLS, applied, current),
+        history.change(),
     ]
 
 
+def _counted_positions(load: Load) -> dict[str, DataFrame]:
+    return {"users_processed": load.written(POSITION_POLLS), "positions_scraped": load.written(POSITIONS)}
+
+
+POSITION_STREAM = Stream("positions", POSITION_STAGE, _merge_positions, _counted_positions)
+
+
 def stream_positions(
     spark: SparkSession,
     landing_dir: str,
@@ -81,14 +77,15 @@ def stream_positions(
     seed_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     files_per_batch: int = FILES_PER_BATCH,
+    log_dir: str | None = None,
 ) -> DataFrame:
     """Keep each wallet's open positions at its latest successful poll; returns all positions.
 
     A poll may be spread over batches. If a later line fails it, the poll before counts again.
     """
-    lines = POSITION_FEED.read_stream(spark, landing_dir, files_per_batch)
-    merge = partial(_merge_positions, run_time=run_time)
-    tables = run_stream(spark, "positions", lines, merge, output_dir, seed_dir)
+    tables = POSITION_STREAM.run(
+        spark, landing_dir, output_dir, seed_dir, run_time, files_per_batch, log_dir
+    )
     positions = tables.now.read(POSITIONS)
     return positions.select("seq", "proxy_wallet", "asset", "shares", "current_value", "cash_pnl")
 
@@ -114,6 +111,14 @@ def _merge_trades(lines: DataFrame, tables: Tables, run_time: datetime) -> list[
     ]
 
 
+def _counted_trades(load: Load) -> dict[str, DataFrame]:
+    added = load.written(TRADES)
+    return {"users_processed": added.select("proxy_wallet").distinct(), "trades_scraped": added}
+
+
+TRADE_STREAM = Stream("trades", TRADE_STAGE, _merge_trades, _counted_trades)
+
+
 def stream_trades(
     spark: SparkSession,
     landing_dir: str,
@@ -121,64 +126,16 @@ def stream_trades(
     seed_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     files_per_batch: int = FILES_PER_BATCH,
+    log_dir: str | None = None,
 ) -> DataFrame:
     """Add newly landed trades, once per transaction; returns all that the stream added.
 
     Records are screened one by one. Each wallet's watermark stays at its latest trade when the
     stream first started: pages land newest first, so a moving one would cut off the pages behind.
     """
-    lines = TRADE_FEED.read_stream(spark, landing_dir, files_per_batch)
-    merge = partial(_merge_trades, run_time=run_time)
-    tables = run_stream(spark, "trades", lines, merge, output_dir, seed_dir)
+    tables = TRADE_STREAM.run(
+        spark, landing_dir, output_dir, seed_dir, run_time, files_per_batch, log_dir
+    )
     return tables.now.written_after(tables.start.version, TRADES).select(
         "transaction_hash", "proxy_wallet", "side", "asset", "shares", "price", "ts"
     )
-
-
-def _merge_volume(trades: DataFrame, tables: Tables) -> list[Change]:
-    """Count anew the hours that gain a transaction, or lose one to an earlier record of it."""
-    counted = tables.now.read(COUNTED_TRADES)
-    arrived = materialize(trades)
-    rivals = matching(counted, arrived, COUNTED_TRADES.key)
-    winners = materialize(earlier_firsts(rivals, arrived, COUNTED_TRADES.key, ["seq"]))
-    displaced = matching(counted, winners.where("displaces"), COUNTED_TRADES.key)
-    firsts = winners.drop("displaces")
-    same_hours = matching(counted, firsts.unionByName(displaced), HOURLY_VOLUME.key)
-    staying = same_hours.join(firsts, "transaction_hash", "left_anti")
-    volume = (
-        firsts.unionByName(staying)
-        .groupBy(*HOURLY_VOLUME.key)
-        .agg(
-            F.count("*").alias("trades"),
-            F.sum("value").alias("traded_value"),
-            F.expr("sum(IF(side = 'BUY', value, 0))").alias("buy_value"),
-        )
-    )
-    return [
-        replace(HOURLY_VOLUME, volume, cleared=displaced),
-        replace(COUNTED_TRADES, winners, only_where="displaces"),
-    ]
-
-
-def stream_hourly_volume(
-    spark: SparkSession,
-    landing_dir: str,
-    output_dir: str,
-    seed_dir: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
-) -> DataFrame:
-    """Keep each market's trading volume per hour up to date; returns the whole table.
-
-    Polls overlap, so a transaction counts once, by its first record. No trade is too late.
-    """
-    records = parse_lines(TRADE_FEED.read_stream(spark, landing_dir, files_per_batch), shapes.TRADE)
-    trades = records.select(
-        "transaction_hash",
-        "seq",
-        (F.col("shares") * F.col("price")).alias("value"),
-        "side",
-        "condition_id",
-        bucket_start(from_epoch_seconds(F.col("timestamp")), HOUR_MS).alias("hour_start"),
-    ).dropna(subset=["transaction_hash", "value", *_MARKET_HOUR])
-    tables = run_stream(spark, "hourly-volume", trades, _merge_volume, output_dir, seed_dir)
-    return tables.now.read(HOURLY_VOLUME)

@@ -53,6 +53,21 @@ def published(spark: SparkSession, output_dir: str, table: Table) -> DataFrame:
     return Warehouse(spark, output_dir).snapshot().read(table)
 
 
+def spoil(files: Iterable[Path]) -> None:
+    """Corrupt the rows of Parquet files on purpose, so that a job fails if it reads any of them.
+
+    The statistics at the end of each file stay readable.
+    """
+    files = list(files)
+    assert files
+    for file in files:
+        content = file.read_bytes()
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        file.write_bytes(content[:4] + b"\xff" * (len(content) - footer - 4) + content[-footer:])
+        # Hadoop takes a checksum file without a header as absent.
+        file.with_name(f".{file.name}.crc").write_bytes(b"")
+
+
 class Folder:
     """A data folder with all feed and stored tables, which can also take landing files."""
 

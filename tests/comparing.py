@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from pathlib import Path
 from typing import Any
@@ -75,3 +75,23 @@ def _layout(table: pa.Table) -> list[tuple[str, str]]:
         return str(data_type).partition("[")[0].partition("<")[0].removeprefix("large_")
 
     return [(column.name, kind(column.type)) for column in table.schema]
+
+
+def plan_metrics(result: DataFrame, node_name: str, metric: str) -> list[int]:
+    """Compute a result, and give a metric of each node of its plan whose name starts like this."""
+
+    def walk(node: Any) -> Iterator[int]:
+        name = node.nodeName()
+        if name.startswith(node_name):
+            yield node.metrics().apply(metric).value()
+        if name == "AdaptiveSparkPlan":
+            yield from walk(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            yield from walk(node.plan())
+        for number in range(node.children().size()):
+            yield from walk(node.children().apply(number))
+
+    # Some metrics are set only the first time that a plan runs.
+    fresh = result.select("*")
+    fresh.collect()
+    return list(walk(fresh._jdf.queryExecution().executedPlan()))

@@ -3,10 +3,11 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from oddsmill.runtime.session import build_session
 from tests.building import Folder
@@ -34,12 +35,38 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample_folder("sf0.1")
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """Collects the physical plan of everything that is written as Parquet, scratch tables too."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, path: str) -> None:
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", noting)
+        yield plans
+
+
+@pytest.fixture
+def written_plans() -> Iterator[list[str]]:
+    with recorded_plans() as plans:
+        yield plans
 
 
 @pytest.fixture(scope="module")

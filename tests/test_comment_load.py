@@ -4,8 +4,8 @@ from oddsmill.plans.comments import (
     advance_comment_checkpoints,
     comment_rejects,
     load_comments,
-    retry_orphan_comments,
 )
+from oddsmill.plans.orphans import retry_orphan_comments
 from oddsmill.sources.tables import COMMENTS, PROFILES, REACTIONS
 from tests.building import LONG_AGO, at, comment, comment_line, event, line, profile, published
 from tests.comparing import rows
@@ -130,9 +130,22 @@ def test_checkpoints_move_past_due_records_only(spark, folder, output_dir):
 
 
 def test_orphans_are_loaded_once_their_parent_is(spark, folder, output_dir):
-    replies = [comment_line(1, "b", "a"), comment_line(2, "c", "b"), comment_line(3, "y", "x")]
-    load_comments(spark, folder.write(stored_events=[event("1")], comment_feed=replies), output_dir)
-    load_comments(spark, folder.write(comment_feed=[comment_line(4, "a")]), output_dir)
+    replies = [comment_line(*given) for given in zip(range(1, 6), "bcyst", "abxaa")]
+    first = [*replies, comment_line(6, "t", body="accepted later")]
+    load_comments(spark, folder.write(stored_events=[event("1")], comment_feed=first), output_dir)
+    # The second delivery counts its lines from 1 again.
+    second = [comment_line(1, "c", "b", body="edit"), comment_line(2, "a"), comment_line(3, "s", body="new")]
+    folder.write(comment_feed=[given | {"page_offset": 50} for given in second])
+    load_comments(spark, folder.path, output_dir)
 
-    assert rows(retry_orphan_comments(spark, output_dir), "comment_id") == [("b",), ("c",)]
-    assert rows(published(spark, output_dir, QUARANTINE), "entity_id") == [("y",)]
+    shown = "load_no", "seq", "comment_id", "result", "body"
+    assert rows(retry_orphan_comments(spark, output_dir), *shown) == [
+        (1, 1, "b", "loaded", "text"),
+        (1, 2, "c", "loaded", "edit"),
+        (1, 3, "y", "orphan", None),
+        (1, 4, "s", "superseded", "new"),
+        (1, 5, "t", "superseded", "accepted later"),
+        (2, 1, "c", "loaded", "edit"),
+    ]
+    assert rows(retry_orphan_comments(spark, output_dir), *shown) == [(1, 3, "y", "orphan", None)]
+    assert rows(published(spark, output_dir, QUARANTINE), "entity_id") == list(zip("sty"))

@@ -10,23 +10,33 @@ from oddsmill.jobs import JOBS
 from oddsmill.plans.full import load_all
 from oddsmill.plans.markets import load_outcomes
 from tests.comparing import assert_same, rows, sql_result
+from tests.conftest import recorded_plans
 
 STATEMENTS = {path.stem for path in Path(oddsmill.__file__).parent.rglob("*.sql")}
 # Plan nodes that pair every row with every other, or take rows through Python.
-UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
 
 @pytest.fixture(scope="module")
-def results(spark, small_tables, start_ahead):
+def plans():
+    with recorded_plans() as recorded:
+        yield recorded
+
+
+@pytest.fixture(scope="module")
+def results(spark, small_tables, start_ahead, plans):
     return start_ahead(lambda name: JOBS[name](spark, small_tables))
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() & STATEMENTS))
-def test_job_matches_its_definition(small_tables, results, name):
+def test_job_matches_its_definition(small_tables, results, plans, name):
     result = results[name].result()
     assert_same(result, sql_result(small_tables, definition(name)))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in UNSCALABLE if node in plan]
+    # The plans of all that has been written on the way count as well.
+    plans.append(result._jdf.queryExecution().executedPlan().toString())
+    while plans:
+        plan = plans.pop()
+        assert not [node for node in UNSCALABLE if node in plan], plan
 
 
 def test_outcomes_match_their_definition_but_for_new_ids(spark, small_tables):

@@ -5,10 +5,12 @@ import pytest
 from oddsmill.cli import build_parser, main
 from oddsmill.jobs import JOBS
 from oddsmill.ledger.recorder import recorded_run
-from oddsmill.ledger.runs import recent_runs, run_errors
+from oddsmill.ledger.runs import recent_runs, run_errors, run_progress, run_stages
 from oddsmill.plans import full
 from oddsmill.plans.runner import run_load
+from oddsmill.plans.snapshots import capture_price_snapshots
 from oddsmill.sources.tables import COMMENTS, MARKETS
+from oddsmill.sources.warehouse import MissingTableError
 from tests.building import Folder, at, comment_line, line, price_line, published
 from tests.comparing import assert_same, rows
 
@@ -43,12 +45,22 @@ def test_later_stages_see_what_the_first_one_added(spark, undisturbed):
     assert stages == [(1, "markets"), (2, "markets"), (3, "price-history")]
 
 
+def test_every_stage_notes_its_progress(spark, undisturbed):
+    assert run_progress(spark, undisturbed).count() == 8
+    assert rows(run_stages(spark, undisturbed), "stage", "items_done", "items_total") == [
+        ("comments", 1, None),
+        ("markets", 1, None),
+        ("price-history", 1, 1),
+        ("prices", 1, None),
+    ]
+
+
 def test_a_restart_ends_like_an_undisturbed_run(spark, input_dir, undisturbed, output_dir):
     markets, comments, prices = full.STAGES
 
     def write_and_stop(*arguments):
         comments.apply(*arguments)
-        raise ConnectionError
+        raise ConnectionError("the store went away")
 
     with pytest.raises(ConnectionError):
         stages = [markets, replace(comments, apply=write_and_stop), prices]
@@ -62,7 +74,9 @@ def test_a_restart_ends_like_an_undisturbed_run(spark, input_dir, undisturbed, o
         assert_same(published(spark, output_dir, table), published(spark, undisturbed, table))
     shown = ("recency", "status", "markets_scraped", "error_count")
     runs = rows(recent_runs(spark, output_dir), *shown)
-    assert runs == [(1, "completed", 1, 3), (2, "failed", 1, 2)]
+    assert runs == [(1, "completed", 1, 3), (2, "failed", 1, 3)]
+    errors = rows(run_errors(spark, output_dir), "stage", "message")
+    assert ("comments", "ConnectionError: the store went away") in errors
 
 
 def test_a_run_that_never_ended_is_failed_by_the_next_of_its_type(spark, output_dir):
@@ -89,6 +103,12 @@ def test_a_missing_feed_fails_the_run(spark, tmp_path, output_dir):
     assert rows(recent_runs(spark, output_dir), "status") == [("failed",)]
 
 
+def test_a_missing_table_fails_the_run(spark, tmp_path, output_dir):
+    with pytest.raises(MissingTableError, match="stored_markets"):
+        capture_price_snapshots(spark, str(tmp_path / "typo"), output_dir)
+    assert rows(recent_runs(spark, output_dir), "status", "error_count") == [("failed", 1)]
+
+
 def test_job_parameters_become_command_line_options():
     arguments = ["stale-open-markets", "in", "--no-active", "--older-than-days", "1.5"]
     options = build_parser().parse_args(arguments)

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from oddsmill.sources.feeds import COMMENT_FEED, FEEDS, MARKET_FEED
 from oddsmill.sources.landing import read_landing_files
 from oddsmill.sources.payloads import Shape, fields, parse_lines
+from oddsmill.sources.stored import run_sql
 from tests.building import at, comment_line, line, position_line, price_line, trade_line
 from tests.comparing import assert_same, records, rows
 
@@ -53,6 +54,12 @@ def test_unreadable_payloads_give_no_values_at_all(spark, folder):
         {"id": "a", "volume24hr": ""},
         {"id": "a", "volume24hr": {"usd": 1}},
         {"id": "a", "isOpen": "maybe"},
+        '{"id": "a", "volume24hr": -1e999}',
+        {"id": "a", "volume24hr": "NaN"},
+        {"id": {"a": 1}},
+        {"id": [1, 2]},
+        {"id": "a", "items": [{"seenAt": {}}]},
+        {"id": "a", "items": [{"rank": 3.0}]},
         {"id": "a", "items": {"rank": 1}},
         {"id": "a", "items": [7]},
         {"id": "a", "items": [{"rank": 1}, {"rank": 1.5}]},
@@ -62,6 +69,12 @@ def test_unreadable_payloads_give_no_values_at_all(spark, folder):
     assert rows(result, "line_kind", "thing_id") == [("unreadable", None)] * len(broken)
 
 
+def test_any_plain_value_is_text_even_if_it_looks_like_json(spark, folder):
+    ids = {7: "7", True: "true", '["a"]': '["a"]', '{"id": {}}': '{"id": {}}'}
+    given = (line(seq, {"id": value, "undeclared": {"id": []}}) for seq, value in enumerate(ids))
+    assert rows(parsed(spark, folder, *given), "seq", "thing_id") == list(enumerate(ids.values()))
+
+
 def test_unchecked_and_undeclared_keys_never_spoil_a_record(spark, folder):
     result = parsed(
         spark,
@@ -113,6 +126,7 @@ def test_landing_folders_are_typed_and_accounted_for(spark, folder, tmp_path, ou
     for feed in FEEDS:
         feed.land(feed.read(spark, folder.path), landing_dir)
 
+    read_landing_files(spark, landing_dir, output_dir)
     assert rows(read_landing_files(spark, landing_dir, output_dir)) == [
         ("comments", date(2025, 1, 1), 1, 0, 0, 0, 0, 1),
         ("comments", date(2025, 1, 2), 1, 0, 1, 0, 0, 0),
@@ -121,7 +135,7 @@ def test_landing_folders_are_typed_and_accounted_for(spark, folder, tmp_path, ou
         ("prices", date(2025, 1, 1), 1, 0, 0, 0, 0, 1),
         ("trades", date(2025, 1, 1), 1, 0, 0, 0, 0, 1),
     ]
-    markets = spark.read.parquet(f"{output_dir}/typed/markets")
+    markets = run_sql(spark, output_dir, "SELECT * FROM typed_markets")
     assert rows(markets, "seq", "line_kind", "market_id", "payload") == [
         (0, "readable", "m", None),
         (1, "unreadable", None, '{"id'),

@@ -7,11 +7,10 @@ import pytest
 from oddsmill.audits.integrity import audit_references, check_allowed_values
 from oddsmill.definitions import definition
 from oddsmill.functions.times import DEFAULT_RUN_TIME
-from oddsmill.jobs import AUDITS, JOBS, REPORTS
+from oddsmill.jobs import AUDITS, JOBS, LOOKUPS, REPORTS
 from oddsmill.reports.markets import stale_open_markets
 from oddsmill.reports.prices import price_lookback, resample_prices
-from oddsmill.sources.stored import Stored
-from oddsmill.sources.trade_archive import read_trade_archive, write_trade_archive
+from oddsmill.sources.stored import run_sql
 from tests import building as make
 from tests.building import at, comment, event, line, market, outcome, price, profile, trade
 from tests.comparing import assert_same, rows, sql_result
@@ -98,17 +97,18 @@ def results(spark, awkward, start_ahead):
     return start_ahead(lambda name: JOBS[name](spark, awkward).toArrow())
 
 
-@pytest.mark.parametrize("name", [job.__name__ for job in (*AUDITS, *REPORTS)] + QUEUES)
+@pytest.mark.parametrize("name", [job.__name__ for job in (*AUDITS, *LOOKUPS, *REPORTS)] + QUEUES)
 def test_job_matches_its_definition_on_awkward_rows(awkward, results, name):
     assert_same(results[name].result(), sql_result(awkward, definition(name)))
 
 
-def test_audits_write_what_they_find(spark, awkward, output_dir):
-    audit_references(spark, awkward, output_dir)
-    check_allowed_values(spark, awkward, output_dir)
-    dangling = rows(spark.read.parquet(f"{output_dir}/dangling_references"))
+def test_audits_replace_what_they_found_before(spark, awkward, output_dir):
+    for _ in range(2):
+        audit_references(spark, awkward, output_dir)
+        check_allowed_values(spark, awkward, output_dir)
+    dangling = rows(run_sql(spark, output_dir, "SELECT * FROM dangling_references"))
     assert {("price_outcome", "7", 4), ("comment_parent", "", 1)} < set(dangling)
-    offending = spark.read.parquet(f"{output_dir}/offending_rows")
+    offending = run_sql(spark, output_dir, "SELECT * FROM offending_rows")
     found = rows(offending, "field", "found")
     assert found == [("run_type", None), ("side", "buy"), ("status", None)]
 
@@ -126,17 +126,3 @@ def test_staleness_parameters(spark, awkward):
     assert stale() == [("10",), ("m",)]
     assert stale(older_than_days=6.5, category="A ") == [("9",)]
     assert stale(closed=True) == stale(as_of=at(days=7)) == []
-
-
-def test_a_range_read_opens_only_its_own_weeks(spark, awkward, output_dir):
-    write_trade_archive(Stored(spark, awkward).trades, output_dir)
-
-    def read(first_day, end_day, **narrowing):
-        start, end = at(days=first_day), at(days=end_day)
-        return read_trade_archive(spark, output_dir, start, end, **narrowing)
-
-    assert rows(read(0, 2), "transaction_hash") == [("a",), ("b",)]
-    assert rows(read(3, 999, wallet="w"), "transaction_hash") == [("f",), ("g",)]
-    assert rows(read(0, 999, market="?"), "transaction_hash") == [("e",)]
-    scan = read(0, 2)._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.selectedPartitions().partitionCount() == 1

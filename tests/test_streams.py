@@ -1,20 +1,23 @@
 """Streams given their lines in the most awkward order, across restarts and with repeats."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from oddsmill.ledger.runs import recent_runs, run_stages
 from oddsmill.plans.comments import load_comments
 from oddsmill.plans.markets import load_markets
 from oddsmill.plans.wallets import load_positions
 from oddsmill.sources.feeds import COMMENT_FEED, MARKET_FEED, PRICE_FEED, TRADE_FEED
 from oddsmill.sources.tables import OUTCOMES, PRICES, quarantine_table
-from oddsmill.sources.warehouse import Commit
+from oddsmill.sources.warehouse import Commit, MissingTableError
 from oddsmill.streaming.comments import stream_comments
 from oddsmill.streaming.markets import stream_markets
 from oddsmill.streaming.prices import stream_prices
-from oddsmill.streaming.wallets import stream_hourly_volume, stream_positions, stream_trades
+from oddsmill.streaming.volume import COUNTED_TRADES, UNDATED_TRADES, stream_hourly_volume
+from oddsmill.streaming.wallets import stream_positions, stream_trades
 from tests import building as make
 from tests.building import at, comment_line, line, position_line, price_line, published, trade_line
 from tests.comparing import assert_same, rows
@@ -107,6 +110,9 @@ def test_prices_go_by_seq_and_survive_a_replayed_batch(spark, folder, output_dir
     assert published(spark, output_dir, PRICES).count() == 3
     assert rows(published(spark, output_dir, OUTCOMES), "prices_count") == [(3,)]
     assert quarantined(PRICE_FEED) == [(6, "no_history")]
+    shown = "status", "progress_notes", "items_done", "items_total"
+    assert rows(run_stages(spark, output_dir), *shown) == [("completed", 4, 0, 1), ("failed", 1, 0, 1)]
+    assert rows(recent_runs(spark, output_dir), "run_type", "error_count") == [("price-history", 1)] * 2
 
 
 def test_a_poll_that_fails_late_gives_way_to_the_one_before(folder, run):
@@ -158,3 +164,78 @@ def test_an_earlier_record_moves_its_volume_to_another_hour(run):
         ("x", at(hours=2), 1, 0.5, 0.0),
         ("x", at(hours=3), 2, 4.0, 4.0),
     ]
+
+
+def state_files(output_dir, table_name):
+    return Path(output_dir, "tables", table_name).rglob("*.parquet")
+
+
+def test_markets_keep_what_a_load_wrote_in_between(spark, folder, output_dir, run):
+    stream = partial(run, stream_markets, "markets")
+    stream([line(10, {"id": "s", "question": "old"})])
+    loaded = [line(11, {"id": "s", "question": "new"}), line(12, {"id": "n", "slug": "theirs"})]
+    load_markets(spark, folder.write(market_feed=loaded), output_dir)
+
+    later = [
+        line(20, {"id": "s", "category": "c", "slug": "contested"}),
+        line(21, {"id": "n", "endDate": "soon"}),
+        line(22, {"id": "thief", "slug": "theirs"}),
+        line(9, {"id": "s", "question": "older"}),
+    ]
+    shown = "market_id", "question", "category"
+    assert rows(stream(later), *shown) == [("n", None, None), ("s", "new", "c")]
+    overturned = stream([line(15, {"id": "x", "slug": "contested"}), *later])
+    assert rows(overturned, *shown) == [("n", None, None), ("s", "new", None), ("x", None, None)]
+
+
+def test_comments_keep_what_a_load_wrote_in_between(spark, folder, output_dir, run):
+    folder.write(stored_events=[make.event("1")])
+    stream = partial(run, stream_comments, "comments")
+    waiting = [comment_line(1, "w", "parent", body="first"), comment_line(2, "w", body="edited")]
+    stream([*waiting, comment_line(10, "s", body="old", reactionCount=1)])
+    loaded = [comment_line(11, "s", reactionCount=7), comment_line(12, "n", body="loaded")]
+    load_comments(spark, folder.write(comment_feed=loaded), output_dir)
+
+    # A batch that overturns nothing reads no earlier record.
+    make.spoil(state_files(output_dir, "streamed_comments"))
+    later = [comment_line(20, "s", body="new"), comment_line(21, "n", body=None), comment_line(22, "parent")]
+    assert rows(stream(later), "comment_id", "parent_comment_id", "body", "reaction_count") == [
+        ("n", None, "loaded", 0),
+        ("parent", None, "text", 0),
+        ("s", None, "new", 7),
+        ("w", "parent", "edited", 0),
+    ]
+
+
+def test_positions_keep_a_newer_poll_that_was_loaded_in_between(spark, folder, output_dir, run):
+    folder.write(stored_profiles=[make.profile("ann", "w")], wallet_feed=[position_line(5, "w", 3)])
+    stream = partial(run, stream_positions, "positions")
+    stream([position_line(1, "w", 1)])
+    load_positions(spark, folder.path, output_dir)
+    make.spoil(state_files(output_dir, "streamed_positions"))
+    assert rows(stream([position_line(2, "w", 2)]), "seq") == [(5,)]
+
+
+def test_a_market_batch_reads_no_earlier_record(output_dir, run):
+    run(stream_markets, "markets", [line(1, {"id": "m", "question": "q", "slug": "s"})])
+    make.spoil(state_files(output_dir, "streamed_markets"))
+    markets = run(stream_markets, "markets", [line(2, {"id": "m", "category": "c", "slug": "s"})])
+    assert rows(markets, "question", "category") == [("q", "c")]
+
+
+def test_a_volume_batch_opens_only_its_own_buckets(spark, output_dir, run):
+    run(stream_hourly_volume, "trades", [trade_line(seq, "w", 1) for seq in range(20)])
+    (own,) = spark.sql("SELECT 'h3' transaction_hash").select(COUNTED_TRADES.layout.partition()).first()
+    make.spoil(file for file in state_files(output_dir, "counted_trades") if file.parent.name != f"_part={own}")
+    again = [trade_line(30, "w", 2, transactionHash="h3"), trade_line(31, "w", 2, timestamp=10**15)]
+    assert rows(run(stream_hourly_volume, "trades", again), "trades") == [(20,)]
+    assert rows(published(spark, output_dir, UNDATED_TRADES), "seq") == [(31,)]
+
+
+def test_a_missing_table_fails_before_any_file_is_consumed(spark, folder, tmp_path, output_dir):
+    folder.write(stored_outcomes=[make.outcome(1, "a")], price_feed=[price_line(1, "a", (60, 0.5))])
+    landing_dir = str(tmp_path / "landing")
+    PRICE_FEED.land(PRICE_FEED.read(spark, folder.path), landing_dir)
+    with pytest.raises(MissingTableError, match="stored_outcomes"):
+        stream_prices(spark, landing_dir, output_dir)
+    assert stream_prices(spark, landing_dir, output_dir, seed_dir=folder.path).count() == 1

@@ -5,9 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import HOUR_MS
+from oddsmill.operators import ordered
+from oddsmill.operators.joins import sieved
 from oddsmill.operators.temporal import as_of_join, totals_around
-from tests.building import at, frame
-from tests.comparing import rows
+from oddsmill.reports.prices import outcome_price_summary, trailing_price_intervals
+from tests.building import at, frame, outcome, price
+from tests.comparing import plan_metrics, rows
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -59,3 +62,47 @@ def test_totals_around_equal_looking_at_every_event(spark):
         amounts={"v": F.col("v")},
     )
     assert rows(totals, "n", "v_before", "v_after") == expected
+
+
+@pytest.fixture
+def chunk_sizes(monkeypatch):
+    """The rows of each chunk that is scanned in order."""
+    sizes, chunked = [], ordered.Chunked
+
+    def noting(all_rows, of_cut_groups):
+        sizes.extend(count for _, count in rows(all_rows.groupBy(ordered.CHUNK).count()))
+        return chunked(all_rows, of_cut_groups)
+
+    monkeypatch.setattr(ordered, "Chunked", noting)
+    return sizes
+
+
+def test_a_busy_day_is_spread_and_other_days_stay_out(spark, chunk_sizes):
+    points = [(1, at(days=day, seconds=n), float(n)) for day in (0, 1) for n in range(20_000)]
+    asked = [(n, 1, at(days=1, seconds=n + 0.5)) for n in range(0, 20_000, 500)]
+    joined = as_of_join(
+        frame(spark, "n INT, k INT, asked TIMESTAMP", asked),
+        frame(spark, "k INT, ts TIMESTAMP, v DOUBLE", points),
+        "k",
+        "asked",
+        "ts",
+    )
+    assert rows(joined, "n", "v") == [(n, n) for n, _, _ in asked]
+    assert max(chunk_sizes) < 5000 and sum(chunk_sizes) < 20_100
+
+
+def test_a_busy_day_is_spread_when_its_gaps_are_measured(spark, folder, chunk_sizes):
+    prices = [price(1, at(seconds=n), 0.5) for n in range(20_000) if n != 777]
+    summary = outcome_price_summary(spark, folder.write(stored_outcomes=[outcome(1, "a")], stored_prices=prices))
+    assert rows(summary, "points", "longest_gap_ms") == [(19_999, 2000)] and max(chunk_sizes) < 5000
+
+
+def test_trailing_intervals_shuffle_only_the_last_days(spark, folder):
+    folder.write(stored_prices=[price(1, at(hours=hour), 0.5) for hour in range(5000)])
+    intervals = trailing_price_intervals(spark, folder.path)
+    assert max(plan_metrics(intervals, "Exchange", "shuffleRecordsWritten")) <= 8 * 24
+
+
+def test_a_sieve_keeps_every_wanted_row_and_few_others(spark):
+    passed = sieved(spark.range(100_000), spark.range(0, 100_000, 10), ["id"])
+    assert passed.where("id % 10 = 0").count() == 10_000 and passed.count() < 10_100

@@ -3,8 +3,9 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
-from oddsmill.runtime.scratch import materialize, scratch_root, temporary_tables
+from oddsmill.runtime.scratch import Iteration, materialize, scratch_root, temporary_tables
 from oddsmill.sources.stored import compact_tables, export_tables, run_sql
 from oddsmill.sources.tables import PRICES, REACTIONS, TAG_LINKS, Table
 from oddsmill.sources.warehouse import Commit, ConcurrentLoadError, Warehouse, append, replace
@@ -88,10 +89,19 @@ def test_a_warehouse_reads_and_exports_as_the_stored_tables(spark, folder, wareh
     assert run_sql(spark, warehouse.root, "SELECT * FROM tag_links").count() == 2
 
 
-def test_temporary_tables_go_and_others_stay(spark, notes):
-    def files(table):
-        return [Path(urlparse(file).path) for file in table.inputFiles()]
+def files(table):
+    return [Path(urlparse(file).path) for file in table.inputFiles()]
+
+
+def test_an_iteration_keeps_only_its_latest_state(notes):
+    steps = Iteration()
+    first, _ = steps.advance(notes("a1"), size=F.count("*"))
+    second, found = steps.advance(first.union(first), size=F.count("*"))
+    assert found["size"] == second.count() == 2
+    assert files(first) and not any(file.exists() for file in files(first))
 
+
+def test_temporary_tables_go_and_others_stay(spark, notes):
     kept = files(materialize(notes("a1")))
     with temporary_tables(spark):
         gone = files(materialize(notes("b1")))
