@@ -6,7 +6,7 @@ import io
 import math
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from pathlib import Path
 from typing import Any
 from weakref import WeakSet
@@ -24,6 +24,7 @@ from oddsmill.llm.arrays import offsets_of
 from oddsmill.llm.storage import create_file
 from oddsmill.runtime.files import OwnFolder
 from oddsmill.runtime.scratch import scratch_root
+from oddsmill.runtime.session import setting
 
 Columns = Mapping[str, Any]
 """Some result rows: for each column a list, a NumPy array or an Arrow array."""
@@ -32,7 +33,6 @@ Columns = Mapping[str, Any]
 SLICE_BYTES = 1 << 20
 
 _FAN_IN = 64
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PACKAGE = Path(__file__).parents[1]
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
@@ -90,7 +90,8 @@ def map_cogroups(
 ) -> DataFrame:
     """Like `map_groups`, for the rows of two tables that share a key; either may have none."""
     layout = _prepare(left.sparkSession, schema)
-    both = left.groupBy(*key).cogroup(right.groupBy(*key))
+    # Renamed, the columns cannot be mistaken for each other if both sides come from one table.
+    both = left.groupBy(*key).cogroup(right.toDF(*right.columns).groupBy(*key))
     return both.applyInArrow(lambda one, other: pa.table(work(one, other), layout), schema)
 
 
@@ -118,15 +119,9 @@ def as_columns(rows: list[tuple], *names: str) -> Columns:
     return {name: [row[place] for row in rows] for place, name in enumerate(names)}
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free the shuffle files of each query in the block as soon as that query ends."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
