@@ -179,9 +179,9 @@ class Snapshot:
     def read(self, table: Table) -> DataFrame:
         return self._rows(table).drop(*_BOOKKEEPING)
 
-    def read_with_origin(self, table: Table) -> DataFrame:
-        """A table with the ``_version`` that wrote each row, and the ``_stream`` if one did."""
-        return self._rows(table).drop(*_BOOKKEEPING.keys() - _ORIGIN.keys())
+    def read_with_origin(self, table: Table, after: int = -1) -> DataFrame:
+        """Rows with the ``_version`` after `after` that wrote each, and the ``_stream`` if one did."""
+        return self._rows(table, after).drop(*_BOOKKEEPING.keys() - _ORIGIN.keys())
 
     def read_between(self, table: Table, start: datetime | None, end: datetime | None) -> DataFrame:
         """The rows from `start` up to but not including `end`, opening only their partitions."""

@@ -76,26 +76,38 @@ class FirstClaims:
 class SharedTable:
     """A table that a stream writes in turns with other loads.
 
-    `own` holds the keys that the stream wrote last. `base` holds the latest rows that it did not
-    write, of which it saves those that it overwrites. Where a key can be left without rows, `marker`
-    is a table that is written along with this one and always has a row for it.
+    `own` holds the keys that the stream wrote last, and `base` the latest rows that it did not write:
+    those at its first start, or those of a later load, which it saves before it overwrites them.
+    Where a key can be left without rows, `marker` is a table that is written along with this one and
+    always has a row for it.
     """
 
-    def __init__(self, table: Table, tables: Tables, marker: Table | None = None):
-        self._table, self._tables = table, tables
-        self._saved = Table(f"overwritten_{table.name}", {**table.columns, "base_version": "BIGINT"}, table.key)
-        is_own = F.col("_stream").eqNullSafe(tables.stream)
-        marks = tables.now.read_with_origin(marker or table)
-        self.own, self._foreign_keys = marks.where(is_own), marks.where(~is_own)
-        foreign = tables.now.read_with_origin(table).where(~is_own) if marker else self._foreign_keys
-        self._foreign = foreign.selectExpr(*table.columns, "_version AS base_version")
-        self.base = self._foreign.unionByName(matching(tables.now.read(self._saved), self.own, table.key))
-
-    def save(self, overwritten: DataFrame) -> Change:
-        """Keep what other loads left for these keys."""
-        key = self._table.key
-        rows, keys = (matching(side, overwritten, key) for side in (self._foreign, self._foreign_keys))
-        return append(self._saved, rows, cleared=keys)
+    def __init__(self, table: Table, tables: Tables, marker: SharedTable | None = None):
+        stream, start, now = tables
+        self._table, self._now = table, now
+        saved_columns = {**table.columns, "base_version": "BIGINT"}
+        self._saved = Table(f"overwritten_{table.name}", saved_columns, table.key)
+        written = now.read_with_origin(table, after=start.version)
+        is_own = F.col("_stream").eqNullSafe(stream)
+        self._foreign = written.where(~is_own).selectExpr(*table.columns, "_version base_version")
+        self._marker = marker or self
+        self.own = marker.own if marker else written.where(is_own)
+        self.base = start.read(table)
+        # The rows of the loads since the start; None as long as there has been none.
+        self._reloaded = None
+        if now.writers_after(start.version, self._marker._table) - {stream}:
+            saved = matching(now.read(self._saved), self.own, table.key)
+            self._reloaded = self._foreign.unionByName(saved)
+            untouched = self.base.join(self._marker._reloaded, list(table.key), "left_anti")
+            self.base = untouched.unionByName(self._reloaded.drop("base_version"))
+
+    def save(self, overwritten: DataFrame) -> list[Change]:
+        """Keep what other loads have left for these keys."""
+        if self._reloaded is None:
+            return []
+        sides = self._foreign, self._marker._foreign
+        rows, keys = (matching(side, overwritten, self._table.key) for side in sides)
+        return [append(self._saved, rows, cleared=keys)]
 
     def merged(
         self,
@@ -110,21 +122,20 @@ class SharedTable:
         """
         table, key = self._table, self._table.key
         accepted = self._outstanding(records.join(rejects.select("seq"), "seq", "left_anti"))
-        onto, touched, undone = self._tables.now.read(table), accepted.select(*key), None
+        onto, touched, undone = self._now.read(table), accepted.select(*key), None
         if from_base:
             undone = matching(self.own.select(*key), records, key)
-            onto, touched = self.base.drop("base_version"), touched.union(undone)
+            onto, touched = self.base, touched.union(undone)
         rows = patch(matching(onto, touched, key), accepted)
-        return [replace(table, rows, cleared=undone), self.save(accepted)]
+        return [replace(table, rows, cleared=undone), *self.save(accepted)]
 
     def _outstanding(self, accepted: DataFrame) -> DataFrame:
         """Another load's row is newer than all records up to the last one streamed before it."""
-        stream, start, now = self._tables
-        if now.writers_after(start.version, self._table) <= {stream}:
+        if self._reloaded is None:
             return accepted
         key = list(self._table.key)
         settled = (
-            skew_join(accepted, self.base.select(*key, "base_version"), key, "inner")
+            skew_join(accepted, self._reloaded.select(*key, "base_version"), key, "inner")
             .where("streamed_in < base_version")
             .groupBy(*key)
             .agg(F.max("seq").alias("settled_seq"))

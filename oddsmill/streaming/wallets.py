@@ -32,7 +32,8 @@ def _merge_positions(lines: DataFrame, tables: Tables, run_time: datetime) -> li
     """
     checked = rules.checked_positions(lines, tables.now.read(PROFILES))
     history = History("streamed_positions", tables.now, checked, order="run_id")
-    held, applied = SharedTable(POSITIONS, tables, POSITION_POLLS), SharedTable(POSITION_POLLS, tables)
+    applied = SharedTable(POSITION_POLLS, tables)
+    held = SharedTable(POSITIONS, tables, marker=applied)
     failing = history.arrived.where("reason IS NOT NULL").selectExpr("request_key AS proxy_wallet", "run_id")
     fallen, found = materialize_measured(
         matching(applied.own, failing, failing.columns).select("proxy_wallet"), wallets=F.count("*")
@@ -42,7 +43,7 @@ def _merge_positions(lines: DataFrame, tables: Tables, run_time: datetime) -> li
     if found["wallets"]:
         of_fallen = matching(history.earlier, fallen.toDF("request_key"), ["request_key"])
         earlier = without_copies(earlier.unionByName(of_fallen))
-        loaded = matching(applied.base, fallen, POSITIONS.key).drop("base_version")
+        loaded = matching(applied.base, fallen, POSITIONS.key)
         standing = standing.join(fallen, "proxy_wallet", "left_anti").unionByName(loaded)
     screened = history.new.unionByName(earlier)
     polls = materialize(rules.not_older_than(rules.latest_position_polls(screened), standing))
@@ -54,7 +55,7 @@ def _merge_positions(lines: DataFrame, tables: Tables, run_time: datetime) -> li
     def refilled(table: Table, shared: SharedTable, rows: DataFrame) -> list[Change]:
         if found["wallets"]:
             rows = union_all([rows, matching(shared.base, undone, table.key)])
-        return [append(table, rows, cleared=union_all([current, fallen])), shared.save(current)]
+        return [append(table, rows, cleared=union_all([current, fallen])), *shared.save(current)]
 
     return [
         *refilled(POSITIONS, held, rules.position_rows(screened, polls, run_time)),
