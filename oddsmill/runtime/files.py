@@ -42,12 +42,12 @@ class Location:
         finally:
             stream.close()
 
-    def create_file(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: str | bytes) -> None:
         """Make a file appear in this folder whole or not at all. It never replaces another."""
         draft, target = self / f".draft-{uuid.uuid4().hex}", self / name
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if target.exists() or not self._files.rename(draft._path, target._path):
