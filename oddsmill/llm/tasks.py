@@ -21,7 +21,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from oddsmill.llm.arrays import offsets_of
-from oddsmill.llm.storage import create_file
 from oddsmill.runtime.files import OwnFolder
 from oddsmill.runtime.scratch import scratch_root
 from oddsmill.runtime.session import setting
@@ -138,8 +137,7 @@ def _ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(packed, "w") as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(str(source.relative_to(_PACKAGE.parent)), source.read_bytes())
-    path = OwnFolder(spark, scratch_root(spark), _PACKAGE.name).absolute() + ".zip"
-    with create_file(path) as file:
-        file.write(packed.getvalue())
-    context.addPyFile(path)
+    folder, name = OwnFolder(spark, scratch_root(spark), "library"), f"{_PACKAGE.name}.zip"
+    folder.create_file(name, packed.getvalue())
+    context.addPyFile((folder / name).absolute())
     _shipped_to.add(context)
