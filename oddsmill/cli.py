@@ -6,20 +6,22 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
+from types import ModuleType
 
+import oddsmill
 from oddsmill.functions.times import DEFAULT_RUN_TIME
 from oddsmill.jobs import JOBS, Job
 from oddsmill.runtime.session import build_session
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="oddsmill", description="Load, check and analyse the data of a prediction market."
-    )
+def build_parser(
+    jobs: Mapping[str, Job] = JOBS, package: ModuleType = oddsmill
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=package.__name__, description=package.__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name.replace("_", "-"),
@@ -52,8 +54,10 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(option, type=parse, default=default, help="(default: %(default)s)")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, show, save = options.pop("job"), options.pop("show"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("oddsmill").setLevel(logging.INFO)
