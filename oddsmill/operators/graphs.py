@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.operators.joins import relabelled, skew_join
-from oddsmill.runtime.scratch import Iteration, materialize, materialize_measured
+from oddsmill.runtime.scratch import Iteration, leaves_only_its_result, materialize, materialize_measured
 
 # PageRank steps between two written states.
 _STEPS = 4
@@ -19,6 +19,7 @@ _STEPS = 4
 _MOVING_PERCENT = 60
 
 
+@leaves_only_its_result
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Weighted PageRank: each ``node`` with its ``weight_out``, ``weight_in`` and ``score``.
 
@@ -71,6 +72,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
         state = advanced(state, free)
 
 
+@leaves_only_its_result
 def louvain(edges: DataFrame, min_gain: float = 0.001, seed: int = 0) -> DataFrame:
     """Each ``node`` with its ``community``, by the Louvain method (Blondel et al. 2008).
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.operators.joins import skew_join
-from oddsmill.runtime.scratch import Iteration
+from oddsmill.runtime.scratch import Iteration, leaves_only_its_result
 
 # Links followed per pass. A pass multiplies the distance covered by one more than this.
 HOPS = 5
@@ -86,6 +86,7 @@ def mark_anchored(links: DataFrame, anchors: DataFrame) -> DataFrame:
         chains = chains.where(~is_open).union(moving)
 
 
+@leaves_only_its_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected edges, given as two columns, with their lowest connected node.
 

@@ -8,16 +8,18 @@ only its columns, and gives Spark true sizes to choose joins by.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
+from functools import wraps
+from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from oddsmill.runtime.files import OwnFolder
 
 Measured = tuple[DataFrame, dict[str, Any]]
+Operator = TypeVar("Operator", bound=Callable[..., DataFrame])
 
 # Dictionaries take longer to build than they save on a table that is read a few times.
 _QUICK_PARQUET = {"parquet.enable.dictionary": "false"}
@@ -70,6 +72,18 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> Measured:
     return Iteration().advance(rows, **measures)
 
 
+def leaves_only_its_result(operator: Operator) -> Operator:
+    """Materialize what an operator makes of its first argument, and remove its other tables."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        folder = _table_folder(rows.sparkSession)
+        with temporary_tables(rows.sparkSession):
+            return save(operator(rows, *arguments, **options), folder.path, **_QUICK_PARQUET)
+
+    return run
+
+
 class Iteration:
     """The states of an iterative job, of which only the latest is kept."""
 

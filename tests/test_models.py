@@ -231,7 +231,7 @@ def test_a_word_decides_a_topic_however_many_are_commoner(spark, folder):
     # These words are made up for the test.
     common = " ".join(map("".join, product("abcdefghijkl", repeat=4)))
     bodies = {"wordy": [common] * 6, "rare": ["zyzzyva quokka"] * 5}
-    bodies |= {str(n): [" ".join(map("".join, product("mnopqrst", repeat=3)))] * 100 for n in range(6)}
+    bodies |= {str(n): [" ".join(map("".join, product("mnopqrst", repeat=3)))] * 200 for n in range(4)}
     folder.write(
         stored_events=map(event, bodies),
         stored_comments=[
