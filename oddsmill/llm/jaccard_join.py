@@ -26,7 +26,7 @@ from oddsmill.llm.documents import one_row_per_id, texts_of, without_keys
 from oddsmill.llm.overlap import Threshold, Tile
 from oddsmill.llm.rare_first import rare_first_sets
 from oddsmill.llm.tasks import Columns, as_columns, map_groups, map_partitions, shuffles_released
-from oddsmill.operators.joins import skew_join
+from oddsmill.operators.joins import sieved, skew_join
 from oddsmill.operators.trees import connected_components
 from oddsmill.runtime.scratch import materialize, materialize_measured
 
@@ -53,8 +53,8 @@ def similar_pairs(
     Rows without a ``doc_id`` take no part. Of rows that share one, the text that sorts last counts.
     """
     join = _BlockJoin(docs, width, Threshold.of(similarity), block_sets)
-    visits = join.home_visits().union(join.visits(join.crossing, join.crossing))
-    return SimilarPairs(join.links(_as_strangers(visits), spanning=False), join.members)
+    visits = materialize(join.visits(join.crossing, join.crossing))
+    return SimilarPairs(join.links(join.first_tiles(visits), spanning=False), join.members)
 
 
 def near_duplicate_groups(
@@ -72,8 +72,9 @@ def near_duplicate_groups(
     """
     join = _BlockJoin(docs, width, Threshold.of(similarity), block_sets)
     leading, others = join.crossing.where("block = lead"), join.crossing.where("block != lead")
-    first = materialize(join.home_visits().union(join.mutual_visits(leading, others)))
-    groups = _groups(join.links(_as_strangers(first), spanning=True).select("doc_id", "other_id"))
+    first = materialize(join.mutual_visits(leading, others))
+    links = join.links(join.first_tiles(first), spanning=True)
+    groups = _groups(links.select("doc_id", "other_id"))
 
     others = materialize(_with_group(others, "doc_id", groups))
     second, found = materialize_measured(
@@ -81,7 +82,8 @@ def near_duplicate_groups(
     )
     if found["visits"]:
         again = second.join(first.withColumn("again", F.lit(True)), first.columns, "left")
-        more = join.links(_with_group(again.fillna(False), "doc_id", groups), spanning=True)
+        tiles = join.tiles(_with_group(again.fillna(False), "doc_id", groups))
+        more = join.links(tiles, spanning=True)
         groups = _groups(groups.union(more.select("doc_id", "other_id")))
     grouped = _with_group(join.members, "representative", groups)
     return grouped.selectExpr("doc_id", "n_shingles", "group AS component_id")
@@ -107,9 +109,6 @@ class _BlockJoin:
             self._sets = materialize(_in_blocks(sets, threshold, block_sets))
             self.crossing = materialize(self._crossing_prefixes())
 
-    def home_visits(self) -> DataFrame:
-        return self._sets.selectExpr("doc_id", "block AS host")
-
     def visits(self, guests: DataFrame, hosts: DataFrame) -> DataFrame:
         """Join prefix n-grams with the best that each block offers, by length and position."""
         offers = hosts.groupBy("gram", F.col("block").alias("host")).agg(
@@ -130,12 +129,20 @@ class _BlockJoin:
     def mutual_visits(self, some: DataFrame, others: DataFrame) -> DataFrame:
         return self.visits(some, others).union(self.visits(others, some)).distinct()
 
-    def links(self, visits: DataFrame, spanning: bool) -> DataFrame:
-        """Search all tiles. Visits also name the set's ``group``, and say if it comes ``again``."""
+    def tiles(self, visits: DataFrame) -> DataFrame:
+        """Visits with their sets. Each names the set's ``group``, and says if it comes ``again``."""
+        visiting = sieved(self._sets.drop("prefix"), visits, ["doc_id"])
+        return skew_join(visits, visiting, ["doc_id"], "inner")
+
+    def first_tiles(self, visits: DataFrame) -> DataFrame:
+        """The `tiles` of sets that have met nothing yet, and those of all blocks with themselves."""
+        at_home = self._sets.drop("prefix").withColumn("host", F.col("block"))
+        tiles = self.tiles(visits).unionByName(at_home)
+        return tiles.selectExpr("*", "doc_id AS group", "false AS again")
+
+    def links(self, tiles: DataFrame, spanning: bool) -> DataFrame:
         threshold = self._threshold
-        met = skew_join(visits, self._sets.drop("prefix"), ["doc_id"], "inner").selectExpr(
-            "*", "least(block, host) AS low", "greatest(block, host) AS high"
-        )
+        met = tiles.selectExpr("*", "least(block, host) AS low", "greatest(block, host) AS high")
 
         def search(tile: pa.Table) -> Columns:
             found = list(_links_in(tile.sort_by("doc_id"), threshold, spanning))
@@ -212,10 +219,6 @@ def _links_in(rows: pa.Table, threshold: Threshold, spanning: bool) -> Iterator[
                 groups[groups == groups[probe]] = groups[other]
 
 
-def _as_strangers(visits: DataFrame) -> DataFrame:
-    return visits.selectExpr("*", "doc_id AS group", "false AS again")
-
-
 def _groups(links: DataFrame) -> DataFrame:
     with shuffles_released(links.sparkSession):
         return materialize(connected_components(links))

@@ -36,7 +36,7 @@ BUCKET_SHINGLES = 1_000_000
 # are broadcast with their counts. They are then dealt by document, so that none floods a bucket.
 _WIDESPREAD_TEXTS, _MOST_WIDESPREAD = 4, 500_000
 _SLICE_BYTES = 2 << 20
-_POSTINGS = "bucket long, doc_ids binary, grams binary"
+_POSTINGS = "bucket int, doc_ids binary, grams binary"
 
 
 class RareFirstSets(NamedTuple):
@@ -65,7 +65,7 @@ def rare_first_sets(
 
     buckets, widespread = parts_for(found["shingles"], bucket_shingles), _widespread(described)
     shared = _counted(_postings(texts, width, buckets, widespread), buckets, widespread)
-    homes = representatives.withColumn("bucket", F.col("doc_hash") % buckets)
+    homes = representatives.withColumn("bucket", (F.col("doc_hash") % buckets).cast("int"))
     return RareFirstSets(members, _assembled(shared, homes, threshold))
 
 
@@ -136,13 +136,15 @@ def _counted(postings: DataFrame, buckets: int, widespread: Broadcast) -> DataFr
         lookup, known_uses = widespread.value
         salted, entries = lookup.find(grams[order[runs[:-1]]])
         uses[salted] = known_uses[entries]
-        classes = np.repeat(np.minimum(4 * np.log2(uses), 127).astype(np.uint8), np.diff(runs))
-        shared = order[classes > 0]
-        ranked = (classes[classes > 0].astype(np.uint64) << 56) | (grams[shared] >> 8)
+        classes = np.empty(len(grams), np.uint8)
+        classes[order] = np.repeat(np.minimum(4 * np.log2(uses), 127), np.diff(runs))
+        # In their own order the postings of a document stay together, and its id compresses away.
+        shared = np.flatnonzero(classes)
+        ranked = (classes[shared].astype(np.uint64) << 56) | (grams[shared] >> 8)
         doc_ids = from_binary(bucket["doc_ids"], "<i8")[0][shared]
         return _packed(_doc_hashes(doc_ids) % buckets, doc_ids, ranked)
 
-    return map_groups(postings, ["bucket"], count, _POSTINGS)
+    return map_groups(postings.repartitionById(buckets, "bucket"), ["bucket"], count, _POSTINGS)
 
 
 def _assembled(shared: DataFrame, representatives: DataFrame, threshold: Threshold) -> DataFrame:
