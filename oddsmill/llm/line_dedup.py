@@ -1,8 +1,8 @@
 """Removing lines that many documents share, by probing the arrays of a line index.
 
-An index of a checked size is broadcast, and documents probe it where they lie, with no shuffle at
-all. The shards of a larger one stay apart, and the documents' line hashes are sent to probe them.
-Both ways give the same result.
+Each worker loads an index of a checked size from shared storage, and documents probe it where they
+lie, with no shuffle at all. The shards of a larger one stay apart, and the documents' line hashes
+are sent to probe them. Both ways give the same result.
 """
 
 from __future__ import annotations
@@ -25,12 +25,14 @@ from oddsmill.llm.line_index import (
     hashes_in,
     keyed_lines,
     line_uses,
+    load_shards,
     shard_of,
 )
 from oddsmill.llm.tasks import Columns, map_cogroups, map_slices
 from oddsmill.operators.joins import skew_join
 
-BROADCAST_BYTES = 48 << 20
+# An index up to this size, which is some twenty million lines, is held by every worker.
+RESIDENT_BYTES = 128 << 20
 # A shard that is asked more often than this is copied, so that a very common line floods no task.
 PROBES_PER_TASK = 1_000_000
 
@@ -50,7 +52,7 @@ def clean_lines(
     index: LineIndex | None = None,
     *,
     min_documents: int = 2,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    resident_bytes: int = RESIDENT_BYTES,
     probes_per_task: int = PROBES_PER_TASK,
 ) -> DataFrame:
     """All rows and columns, with ``text`` cleaned, and its ``n_lines`` before and ``n_dropped``.
@@ -66,7 +68,7 @@ def clean_lines(
     docs, min_length = docs.drop("n_lines", "n_dropped"), index.min_length
     rows = texts_of(docs, F.struct(*columns_of(docs.drop("text"))).alias("rest"))
     schema = rows.selectExpr("rest", "text", "0L n_lines", "0L n_dropped").schema.toNullable()
-    if index.n_bytes <= broadcast_bytes:
+    if index.n_bytes <= resident_bytes:
         probe = _probe_in_place(index, min_documents)
     else:
         answers = _probe_shards(docs, index, min_documents, probes_per_task)
@@ -90,14 +92,13 @@ def clean_lines(
 
 
 def _probe_in_place(index: LineIndex, min_documents: int) -> _Probe:
-    shards = {stored.shard: Shard(stored) for stored in index.shards.collect()}
-    shared, n_shards = index.shards.sparkSession.sparkContext.broadcast(shards), index.n_shards
+    files, n_shards = tuple(index.shards.inputFiles()), index.n_shards
 
     def probe(batch: pa.RecordBatch, keyed: KeyedLines) -> np.ndarray:
         doc_ids = batch["doc_id"].fill_null(0).to_numpy()[keyed.rows]
         goes = np.zeros(len(doc_ids), bool)
         for number, own in places_by_key(keyed.hashes[:, 0] % n_shards):
-            if shard := shared.value.get(number):
+            if shard := load_shards(files).get(number):
                 found = shard.belong_elsewhere(keyed.hashes[own], doc_ids[own], min_documents)
                 goes[own[found]] = True
         return goes & batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)[keyed.rows]

@@ -8,16 +8,20 @@ so a line takes under 7 bytes, and 8 more if it is repeated.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import lru_cache
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.llm.documents import texts_of
 from oddsmill.llm.perfect_hash import PerfectHash, RankedBits
+from oddsmill.llm.storage import open_file
 from oddsmill.llm.tasks import Columns, map_groups, map_slices, parts_for
 from oddsmill.runtime.scratch import materialize_measured
 
@@ -90,6 +94,18 @@ def build_line_index(
     return LineIndex(shards, n_shards, found["size"] or 0, min_length)
 
 
+@lru_cache(maxsize=1)
+def load_shards(files: tuple[str, ...]) -> dict[int, Shard]:
+    """All shards in the files of an index, read once per worker."""
+    shards = {}
+    for address in files:
+        with open_file(unquote(address)) as file:
+            for batch in pq.ParquetFile(file).iter_batches(batch_size=1, use_threads=False):
+                (stored,) = batch.to_pylist()
+                shards[stored["shard"]] = Shard(stored)
+    return shards
+
+
 def line_uses(docs: DataFrame, min_length: int) -> DataFrame:
     """``doc_id`` and the hash (``high``, ``low``) of each line with a long key."""
 

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from oddsmill.llm.line_dedup import BROADCAST_BYTES, clean_lines, drop_repeated_lines
+from oddsmill.llm.line_dedup import RESIDENT_BYTES, clean_lines, drop_repeated_lines
 from oddsmill.llm.line_index import build_line_index
 from oddsmill.llm.perfect_hash import PerfectHash
 from tests.comparing import rows
@@ -44,9 +44,9 @@ def test_the_hash_is_minimal_perfect_and_small(count):
     assert 64 * len(function.bits.words) <= 3.4 * count + 128
 
 
-@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("resident_bytes", [RESIDENT_BYTES, 0])
 @pytest.mark.parametrize("min_documents", [2, 4])
-def test_both_ways_of_probing_equal_plain_counting(spark, corpus, index, min_documents, broadcast_bytes):
+def test_both_ways_of_probing_equal_plain_counting(spark, corpus, index, min_documents, resident_bytes):
     holders = defaultdict(set)
     for doc_id, text in corpus:
         for key in map(key_of, (text or "").split("\n")):
@@ -63,18 +63,18 @@ def test_both_ways_of_probing_equal_plain_counting(spark, corpus, index, min_doc
         documents(spark, corpus),
         index,
         min_documents=min_documents,
-        broadcast_bytes=broadcast_bytes,
+        resident_bytes=resident_bytes,
         probes_per_task=100,
     )
     assert index.n_shards > 3
     assert Counter(rows(cleaned, "doc_id", "text", "n_lines", "n_dropped")) == expected
 
 
-@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0])
-def test_fingerprints_turn_away_lines_that_the_index_has_not_seen(spark, index, broadcast_bytes):
+@pytest.mark.parametrize("resident_bytes", [RESIDENT_BYTES, 0])
+def test_fingerprints_turn_away_lines_that_the_index_has_not_seen(spark, index, resident_bytes):
     unseen = "\n".join(f"unseen line {number}" for number in range(2000))
     later = documents(spark, [(900, unseen + "\na line in every text")])
-    assert rows(clean_lines(later, index, broadcast_bytes=broadcast_bytes), "text") == [(unseen,)]
+    assert rows(clean_lines(later, index, resident_bytes=resident_bytes), "text") == [(unseen,)]
 
 
 def test_all_other_columns_stay_as_they_are(spark):
