@@ -28,7 +28,7 @@ from oddsmill.llm.rare_first import rare_first_sets
 from oddsmill.llm.tasks import Columns, as_columns, map_groups, map_partitions, shuffles_released
 from oddsmill.operators.joins import sieved, skew_join
 from oddsmill.operators.trees import connected_components
-from oddsmill.runtime.scratch import materialize, materialize_measured
+from oddsmill.runtime.scratch import leaves_only_its_result, materialize, materialize_measured
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 # A block is closed when it has this many sets, or this many n-grams.
@@ -57,6 +57,7 @@ def similar_pairs(
     return SimilarPairs(join.links(join.first_tiles(visits), spanning=False), join.members)
 
 
+@leaves_only_its_result
 def near_duplicate_groups(
     docs: DataFrame,
     width: int = SHINGLE_WORDS,
@@ -74,7 +75,7 @@ def near_duplicate_groups(
     leading, others = join.crossing.where("block = lead"), join.crossing.where("block != lead")
     first = materialize(join.mutual_visits(leading, others))
     links = join.links(join.first_tiles(first), spanning=True)
-    groups = _groups(links.select("doc_id", "other_id"))
+    groups = connected_components(links.select("doc_id", "other_id"))
 
     others = materialize(_with_group(others, "doc_id", groups))
     second, found = materialize_measured(
@@ -84,7 +85,7 @@ def near_duplicate_groups(
         again = second.join(first.withColumn("again", F.lit(True)), first.columns, "left")
         tiles = join.tiles(_with_group(again.fillna(False), "doc_id", groups))
         more = join.links(tiles, spanning=True)
-        groups = _groups(groups.union(more.select("doc_id", "other_id")))
+        groups = connected_components(groups.union(more.select("doc_id", "other_id")))
     grouped = _with_group(join.members, "representative", groups)
     return grouped.selectExpr("doc_id", "n_shingles", "group AS component_id")
 
@@ -219,11 +220,6 @@ def _links_in(rows: pa.Table, threshold: Threshold, spanning: bool) -> Iterator[
                 groups[groups == groups[probe]] = groups[other]
 
 
-def _groups(links: DataFrame) -> DataFrame:
-    with shuffles_released(links.sparkSession):
-        return materialize(connected_components(links))
-
-
 def _with_group(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
     joined = skew_join(rows, groups.toDF(column, "group"), [column], "left")
     return joined.withColumn("group", F.coalesce("group", column))

@@ -119,3 +119,20 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     index = resolve_revisits(capture_histories(read_archives(spark, folder, payloads=False)))
     stored = "payload_bytes", "payload_digest", "record_type", "refers_to"
     return index.select("page_id", *stored, "url_key", "visit", "part", "position")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        document_languages,
+        document_quality,
+        document_toxicity,
+        document_secrets,
+        deduplicated_lines,
+        near_duplicate_components,
+        benchmark_overlaps,
+        packed_pieces,
+        token_file_contents,
+        archived_pages,
+    )
+}

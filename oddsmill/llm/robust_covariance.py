@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.llm.distributions import chi_squared_limit, chi_squared_tail
 from oddsmill.operators.joins import skew_join, union_all
-from oddsmill.runtime.scratch import materialize, materialize_measured
+from oddsmill.runtime.scratch import leaves_only_its_result, materialize, materialize_measured
 
 # Shells are 2% of the squared distance thick.
 _SHELLS_PER_LOG = 50
@@ -30,6 +30,7 @@ _CONVERGED = 0.01
 _REWEIGHTING_TAIL = 0.025
 
 
+@leaves_only_its_result
 def fit_robustly(members: DataFrame, least_spreads: Sequence[float], support: float) -> DataFrame:
     """Reweighted MCD estimates for rows of a ``stratum`` and a vector ``x``.
 
