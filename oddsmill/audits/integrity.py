@@ -90,7 +90,9 @@ def verify_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     points = stored.prices.groupBy("outcome_id").count()
     outcomes = stored.outcomes.join(points, "outcome_id", "left")
     events = stored.events.join(stored.comments.groupBy("event_id").count(), "event_id", "left")
-    reacted = stored.reactions.groupBy("comment_id").agg(F.count_distinct("reaction_id").alias("count"))
+    reacted = stored.reactions.groupBy("comment_id").agg(
+        F.count_distinct("reaction_id").alias("count")
+    )
     comments = stored.comments.join(reacted, "comment_id", "left")
     counters = union_all(
         [

@@ -97,7 +97,8 @@ def recent_runs(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFram
     """List the most recently started runs with their figures; an unfinished one lasted 0 ms."""
     newest_first = [F.desc("start_time"), F.desc("run_id")]
     log = RUN_LOG.read(spark, data_dir)
-    starts = log.where("kind = 'start'").groupBy("run_id").agg(F.min("logged_at").alias("start_time"))
+    start_time = F.min("logged_at").alias("start_time")
+    starts = log.where("kind = 'start'").groupBy("run_id").agg(start_time)
     newest = starts.orderBy(*newest_first).limit(limit).select("run_id")
     recent = fold_run_log(log.join(newest, "run_id", "left_semi"))
     return recent.select(
@@ -175,14 +176,16 @@ def run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each stage of each run has got, by its last progress note, and how the run ended.
+    """Show how far each stage of each run has got, by its last note, and how the run ended.
 
-    ``fatal_error`` is what stopped a failed run. ``job_no`` numbers the runs from 1 as they started.
+    ``fatal_error`` is what stopped a failed run. ``job_no`` numbers the runs by their start.
     """
     log = RUN_LOG.read(spark, data_dir)
     place = F.struct("logged_at", "entry_id")
     fatal_error = F.max_by("message", F.when(F.col("kind") == "complete", place))
-    runs = summarize_runs(log.where("kind IN ('start', 'complete')"), fatal_error.alias("fatal_error"))
+    runs = summarize_runs(
+        log.where("kind IN ('start', 'complete')"), fatal_error.alias("fatal_error")
+    )
     runs = materialize(runs.select("run_id", "run_type", "status", "start_time", "fatal_error"))
     stages = (
         log.where("kind = 'progress'")
@@ -195,5 +198,11 @@ def run_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     numbered = running(runs, [], ["start_time", "run_id"], {"job_no": row_count()})
     return numbered.join(stages, "run_id").select(
-        F.col("job_no").cast("int"), "run_id", "stage", "run_type", "status", "fatal_error", *stages.columns[2:]
+        F.col("job_no").cast("int"),
+        "run_id",
+        "stage",
+        "run_type",
+        "status",
+        "fatal_error",
+        *stages.columns[2:],
     )

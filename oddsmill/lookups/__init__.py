@@ -1,6 +1,6 @@
 """Selective reads: by time, outcome, wallet, market, event, author, slug or flag.
 
-The ``read_`` jobs take filters that can be combined, and work on tables that are already written. In
-a warehouse they skip the partitions and row groups that cannot match. The other jobs first arrange
-a folder's stored table in that way, and then make some typical reads of it.
+The ``read_`` jobs take filters that can be combined, and work on tables that are already written.
+In a warehouse they skip the partitions and row groups that cannot match. The other jobs first
+arrange a folder's stored table in that way, and then make some typical reads of it.
 """

@@ -6,7 +6,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmill.lookups.filters import WEEK_END, WEEK_START, commonest, having, named_reads, open_tables
+from oddsmill.lookups.filters import (
+    WEEK_END,
+    WEEK_START,
+    commonest,
+    having,
+    named_reads,
+    open_tables,
+)
 from oddsmill.operators.joins import skew_join
 from oddsmill.sources.stored import laid_out
 from oddsmill.sources.tables import COMMENTS, PROFILES
@@ -36,7 +43,13 @@ def read_comments(
     )
     authors = tables.read(PROFILES).selectExpr("address AS user_address", "user_name")
     return skew_join(comments, authors, ["user_address"], "left").select(
-        "comment_id", "event_id", "user_address", "user_name", "parent_comment_id", "body", "created_at"
+        "comment_id",
+        "event_id",
+        "user_address",
+        "user_name",
+        "parent_comment_id",
+        "body",
+        "created_at",
     )
 
 

@@ -17,11 +17,13 @@ _KINDS = {"market": (MARKETS, "question"), "event": (EVENTS, "title"), "tag": (T
 
 
 def resolve_slugs(tables: Snapshot, requests: DataFrame) -> DataFrame:
-    """For each distinct request (``kind``, ``slug``), the ``entity_id`` and ``title`` of every match.
+    """For each distinct request (``kind``, ``slug``), every match's ``entity_id`` and ``title``.
 
     Slugs compare exactly. A request without a match has one row, with nulls.
     """
-    return skew_join(requests.select("kind", "slug").distinct(), _slugs(tables), ["kind", "slug"], "left")
+    return skew_join(
+        requests.select("kind", "slug").distinct(), _slugs(tables), ["kind", "slug"], "left"
+    )
 
 
 def read_slug(spark: SparkSession, data_dir: str, slug: str, kind: str | None = None) -> DataFrame:
@@ -42,7 +44,9 @@ def lookup_slugs(
     A folder with a market feed is loaded first.
     """
     tables = open_tables(spark, loaded_folder(spark, data_dir, output_dir, MARKET_STAGE), TRADES)
-    traded = tables.read(TRADES).selectExpr("stack(2, 'market', slug, 'event', event_slug) (kind, slug)")
+    traded = tables.read(TRADES).selectExpr(
+        "stack(2, 'market', slug, 'event', event_slug) (kind, slug)"
+    )
     asked_tags = spark.tvf.explode(F.lit(tags.split(","))).select(F.lit("tag"), "*")
     return resolve_slugs(tables, traded.union(asked_tags))
 

@@ -29,13 +29,16 @@ def read_prices(
 
 
 def prices_in_ranges(tables: Snapshot, ranges: DataFrame) -> DataFrame:
-    """The prices of many ranges (``outcome_id``, ``range_start``, ``range_end``), with their columns.
+    """The prices of many ranges (``outcome_id``, ``range_start``, ``range_end``).
 
-    A range excludes its end. Prices of other outcomes or weeks are not shuffled.
+    A range excludes its end. Its columns are added to its prices. Prices of other outcomes or weeks
+    are not shuffled.
     """
     week_of = PRICES.layout.partition
     weeks = F.sequence(week_of("range_start"), week_of(shifted("range_end", -1)))
-    asked = materialize(ranges.where("range_start < range_end").withColumn("week", F.explode(weeks)))
+    asked = materialize(
+        ranges.where("range_start < range_end").withColumn("week", F.explode(weeks))
+    )
     prices = tables.read_partitions(PRICES, asked.select("week")).withColumn("week", week_of())
     key = ["outcome_id", "week"]
     met = skew_join(sieved(prices.drop("seq"), asked, key), asked, key, "inner")
@@ -49,11 +52,13 @@ def outcome_price_ranges(
     hours: int = 168,
     as_of: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Read each outcome's prices in the last hours before its market closed, or else before `as_of`."""
+    """Read each outcome's prices in the last hours before its market closed, or else `as_of`."""
     tables = open_tables(spark, laid_out(spark, data_dir, output_dir, PRICES), OUTCOMES, MARKETS)
     outcomes = tables.read(OUTCOMES).select("outcome_id", "token_id", "market_id")
     end = F.coalesce("closed_time", instant(as_of))
     ranges = skew_join(outcomes, tables.read(MARKETS), ["market_id"], "left").select(
-        *outcomes.columns, shifted(end, -hours * HOUR_MS).alias("range_start"), end.alias("range_end")
+        *outcomes.columns,
+        shifted(end, -hours * HOUR_MS).alias("range_start"),
+        end.alias("range_end"),
     )
     return prices_in_ranges(tables, ranges).drop("range_start")

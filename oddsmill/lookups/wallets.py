@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DEFAULT_RUN_TIME, instant
-from oddsmill.lookups.filters import WEEK_END, WEEK_START, commonest, having, named_reads, open_tables
+from oddsmill.lookups.filters import (
+    WEEK_END,
+    WEEK_START,
+    commonest,
+    having,
+    named_reads,
+    open_tables,
+)
 from oddsmill.operators.joins import skew_join
 from oddsmill.operators.merge import first_per_key
 from oddsmill.plans.runner import loaded_folder
@@ -31,7 +38,9 @@ def read_trades(
 ) -> DataFrame:
     """Read trades from `start` up to but not including `end`, by wallet and by condition id."""
     tables = open_tables(spark, data_dir, TRADES, PROFILES)
-    trades = having(tables.read_between(TRADES, start, end), proxy_wallet=wallet, condition_id=market)
+    trades = having(
+        tables.read_between(TRADES, start, end), proxy_wallet=wallet, condition_id=market
+    )
     shown = "transaction_hash", "proxy_wallet", "condition_id", "side", "shares", "price", "ts"
     return _with_owner(trades.select(*shown), tables)
 
@@ -46,7 +55,9 @@ def trades_in_time_range(
     market: str | None = None,
 ) -> DataFrame:
     """Arrange all trades for range reads, and read one range with each trader's profile."""
-    return read_trades(spark, laid_out(spark, data_dir, output_dir, TRADES), start, end, wallet, market)
+    return read_trades(
+        spark, laid_out(spark, data_dir, output_dir, TRADES), start, end, wallet, market
+    )
 
 
 def read_positions(
@@ -58,7 +69,7 @@ def read_positions(
     newer_than_hours: float | None = None,
     as_of: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Read a warehouse's positions by wallet, by condition id and by how long ago they were saved."""
+    """Read a warehouse's positions by wallet, by condition id and by when they were saved."""
     tables = open_tables(spark, data_dir, PROFILES)
     positions = having(tables.read(POSITIONS), proxy_wallet=wallet, condition_id=market)
     saved_at = F.col("scraped_at")

@@ -109,7 +109,7 @@ def topical_words(counts: DataFrame) -> DataFrame:
 
 
 def _vectors(uses: DataFrame, width: int) -> DataFrame:
-    """Each event's ``features``. Words that share a place are merged first, which bounds its row."""
+    """Each event's ``features``. Words that share a place are merged, which bounds its row."""
     term = F.xxhash64("word")
     places = uses.groupBy("event_id", F.pmod(F.hash(term), F.lit(width))).agg(
         F.min(term).alias("term"), F.sum("uses").alias("uses")

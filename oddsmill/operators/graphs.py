@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.operators.joins import relabelled, skew_join
-from oddsmill.runtime.scratch import Iteration, leaves_only_its_result, materialize, materialize_measured
+from oddsmill.runtime.scratch import (
+    Iteration,
+    leaves_only_its_result,
+    materialize,
+    materialize_measured,
+)
 
 # PageRank steps between two written states.
 _STEPS = 4
@@ -55,9 +60,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     # Starting from nothing, the first steps show what a node gets per unit that is given for free.
     state = advanced(nodes.withColumn("score", F.lit(0.0)), free=1.0)
     state, free = state.withColumn("per_unit", F.col("next_score")), 1.0
-    rounds = Iteration()
+    states = Iteration()
     while True:
-        state, found = rounds.advance(
+        state, found = states.advance(
             state,
             change=F.expr("max(abs(next_score - score) / per_unit)"),
             total=F.sum("next_score"),

@@ -39,17 +39,22 @@ def sieved(rows: DataFrame, wanted: DataFrame, key: Sequence[str | Column]) -> D
     """All rows of a large table that have one of the keys in `wanted`, and a few others.
 
     The keys are broadcast as a bitmap of bounded size, so the table is never shuffled, however many
-    they are. Ten million keys let 7% of the other rows through. Key types must be the same.
+    they are. Ten million keys let 7% of the other rows through.
     """
-    place = F.pmod(F.xxhash64(*key), F.lit(64 * _SIEVE_WORDS))
+
+    def place(*values: str | Column) -> Column:
+        return F.pmod(F.xxhash64(*values), F.lit(64 * _SIEVE_WORDS)).alias("_place")
+
+    # Equal values hash alike only if their types are the same.
+    key_type = rows.select(F.struct(*key)).schema[0].dataType.toNullable()
     word, bit = "_place DIV 64", "shiftleft(1L, int(_place % 64))"
     bitmap = (
-        wanted.select(place.alias("_place"))
+        wanted.select(place(F.struct(*key).try_cast(key_type)))
         .groupBy(F.expr(f"{word} AS _word"))
         .agg(F.expr(f"bit_or({bit}) AS _bits"))
     )
     is_set = F.expr(f"{word} = _word AND _bits & {bit} != 0")
-    placed = rows.withColumn("_place", place)
+    placed = rows.select("*", place(*key))
     return placed.join(F.broadcast(bitmap), is_set, "left_semi").drop("_place")
 
 

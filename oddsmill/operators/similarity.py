@@ -1,10 +1,10 @@
 """An exact Jaccard similarity self-join that does not pair up all sets sharing a member.
 
 It rests on prefix filtering (Chaudhuri et al. 2006; Xiao et al. 2008): with members ordered from
-rare to common, two sets that overlap enough must already share a member near the front of both.
-The commonest members, which would produce nearly all pairs, are only looked at to confirm the few
-pairs that remain. A positional filter and a bitmap filter (Sandes et al. 2020) drop most other pairs
-as they meet, before they are shuffled. None of the filters can lose a true pair.
+rare to common, two sets that overlap enough must already share a member near the front of both. The
+commonest members, which would produce nearly all pairs, are only looked at to confirm the few pairs
+that remain. A positional filter and a bitmap filter (Sandes et al. 2020) drop most other pairs as
+they meet, before they are shuffled. None of the filters can lose a true pair.
 """
 
 from __future__ import annotations

@@ -1,13 +1,13 @@
 """Joins by time that never pair up the rows of a key.
 
 Both operators put the asked-for instants and the series on one timeline and scan it a day at a
-time. Either side is first reduced to one row per millisecond, so the rows of a day are bounded
-however busy a key is. The as-of join cuts a busy day into chunks as well.
+time. Either side is first reduced to one row per millisecond, and a day that is still busy is cut
+into chunks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,10 +43,14 @@ def as_of_join(rows: DataFrame, series: DataFrame, key: str, at: str, series_at:
         .where("wanted")
         .select(key, "day", "point")
     )
-    same_days = sieved(known, asked, [key, "day"]).select(*asked.columns, F.struct(*point).alias("point"))
+    same_days = sieved(known, asked, [key, "day"]).select(
+        *asked.columns, F.struct(*point).alias("point")
+    )
     # An opening has no time, and so sorts before everything else of its day.
     timeline = materialize(union_all([same_days, openings, asked.distinct()]))
-    scanned = running(timeline, [key, "day"], [at, "is_asked"], {"point": Running(F.max, F.col("point"))})
+    scanned = running(
+        timeline, [key, "day"], [at, "is_asked"], {"point": Running(F.max, F.col("point"))}
+    )
     return skew_join(rows, scanned.where("is_asked").select(key, at, "point.*"), [key, at], "left")
 
 
@@ -82,25 +86,26 @@ def totals_around(
         .withColumn("turn", F.when(F.col("step") == 1, behind).otherwise(ahead))
     )
     timeline = union_all([totals, probes]).withColumn("bucket", bucket_start("instant", span_ms))
-
-    bucket = Window.partitionBy(*keys, "bucket").rowsBetween(Window.unboundedPreceding, 0)
-    directions = {
-        "head": bucket.orderBy("instant", "turn"),
-        "tail": bucket.orderBy(F.desc("instant"), F.desc("turn")),
+    timeline = materialize(timeline)
+    sums = {name: Running(F.sum, F.col(name)) for name in amounts}
+    sides = {
+        f"{name}_{side}": (name, later)
+        for later, side in enumerate(("before", "after"))
+        for name in amounts
     }
-    scanned = timeline.withColumns(
-        {
-            f"{name}_{end}": F.sum(name).over(window)
-            for end, window in directions.items()
-            for name in amounts
-        }
-    ).where(F.col("turn") != event)
-
-    def span_from(step: int, name: str) -> Column:
-        piece = F.when(F.col("step") == step, F.col(f"{name}_tail"))
-        return F.sum(piece.when(F.col("step") == step + 1, F.col(f"{name}_head")))
-
-    sides = {f"{name}_before": span_from(-1, name) for name in amounts}
-    sides |= {f"{name}_after": span_from(0, name) for name in amounts}
-    answers = scanned.groupBy(*keys, at).agg(*(total.alias(name) for name, total in sides.items()))
+
+    def pieces(direction: Callable[[str], Column], first_step: int) -> DataFrame:
+        """The sums that reach the probes from one end of their buckets."""
+        order = [direction("instant"), direction("turn")]
+        scanned = running(timeline, [*keys, "bucket"], order, sums).where(F.col("turn") != event)
+        parts = (
+            F.when(F.col("step") == first_step + later, F.col(amount)).alias(name)
+            for name, (amount, later) in sides.items()
+        )
+        return scanned.select(*keys, at, *parts)
+
+    tails, heads = pieces(F.desc, first_step=-1), pieces(F.asc, first_step=0)
+    answers = tails.union(heads).groupBy(*keys, at).agg(
+        *(F.sum(name).alias(name) for name in sides)
+    )
     return skew_join(rows, answers.dropna(how="all", subset=list(sides)), [*keys, at], "inner")

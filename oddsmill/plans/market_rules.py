@@ -126,7 +126,9 @@ def stored_slugs(tables: Snapshot, markets: DataFrame | None = None) -> DataFram
     """The claims of stored rows to their slugs; `markets` stands in for the market table."""
     holders = {name: tables.read(table) for name, table in _SLUGS.items() if table is not MARKETS}
     holders["market_slug"] = tables.read(MARKETS) if markets is None else markets
-    return union_all(claims(rows, name, "slug", _SLUGS[name].key[0]) for name, rows in holders.items())
+    return union_all(
+        claims(rows, name, "slug", _SLUGS[name].key[0]) for name, rows in holders.items()
+    )
 
 
 def rejected_lines(records: DataFrame, lost_slugs: DataFrame) -> DataFrame:

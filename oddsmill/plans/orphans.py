@@ -15,7 +15,7 @@ from oddsmill.plans.runner import Counters, Stage, run_load
 from oddsmill.runtime.scratch import materialize
 from oddsmill.sources.feeds import COMMENT_FEED
 from oddsmill.sources.tables import COMMENTS, Table, columns
-from oddsmill.sources.warehouse import Commit, Snapshot, append, replace
+from oddsmill.sources.warehouse import Commit, Snapshot, append
 
 # What became of each record in each retry.
 RETRIES = Table(
@@ -46,7 +46,9 @@ def _apply(commit: Commit, _lines: None, run_time: datetime) -> Counters:
     results = materialize(union_all([tried.fillna({"result": "loaded"}), superseded]))
 
     settled = results.where("result != 'orphan'").withColumn("reason", F.col("result"))
-    report = results.selectExpr("record_no.*", "entity_id comment_id", "request_key event_id", "result")
+    report = results.selectExpr(
+        "record_no.*", "entity_id comment_id", "request_key event_id", "result"
+    )
     commit.write(
         [
             batch.comments(),

@@ -29,8 +29,8 @@ class Stage:
 
     `apply` gets the commit to write to, the lines of `feed` and the run time, and returns the
     counters that it sets. Of these, `progress` counts the items that are done, and `items` lists
-    all that there are to do, where that is known. Without the tables in `needs` the stage could only
-    ignore its input. `variant` tells apart stages of one name that do different work.
+    all that there are to do, where that is known. Without the tables in `needs` the stage could
+    only ignore its input. `variant` tells apart stages of one name that do different work.
     """
 
     name: str

@@ -175,8 +175,9 @@ def sync_user_wallets(
 ) -> DataFrame:
     """Follow users from comment to holding: load a delivery's comments, positions and trades.
 
-    The wallets of the authors that the comments add are known to the other two loads. Each feed that
-    the delivery has is one run; after a stop, the job can simply be started again. Returns the runs.
+    The wallets of the authors that the comments add are known to the other two loads. Each feed
+    that the delivery has is one run; after a stop, the job can simply be started again. Returns the
+    runs.
     """
     stages = (COMMENT_STAGE, POSITION_STAGE, TRADE_STAGE)
     delivered = [stage for stage in stages if stage.feed.is_in(spark, input_dir)]

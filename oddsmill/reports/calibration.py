@@ -42,7 +42,8 @@ def resolved_tokens(markets: DataFrame) -> DataFrame:
 
 def resolved_cases(stored: Stored) -> DataFrame:
     """The `resolved_tokens` that are stored outcomes, by their ``outcome_id``."""
-    tokens, outcomes = resolved_tokens(stored.markets), stored.outcomes.select("token_id", "outcome_id")
+    tokens = resolved_tokens(stored.markets)
+    outcomes = stored.outcomes.select("token_id", "outcome_id")
     return skew_join(tokens, outcomes, ["token_id"], "inner").drop("token_id")
 
 
@@ -75,8 +76,9 @@ def price_calibration(
 def wallet_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure for each wallet whether it picks winners more often than the prices it paid imply.
 
-    A bet is all that a wallet bought of a token before its market closed and was resolved; its chance
-    is the mean price paid. ``skill`` is the wins beyond those expected, in standard deviations.
+    A bet is all that a wallet bought of a token before its market closed and was resolved; its
+    chance is the mean price paid. ``skill`` is the wins beyond those expected, in standard
+    deviations.
     """
     stored = Stored(spark, data_dir)
     tokens = first_per_key(resolved_tokens(stored.markets), ["token_id"], ["market_id", "position"])

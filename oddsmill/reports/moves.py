@@ -20,8 +20,8 @@ _BLOCK_MARKETS = 64
 
 
 def _closes(stored: Stored, width_ms: int) -> DataFrame:
-    """Each market's close of each bucket, with its ``price_change`` since the ``previous`` close."""
-    firsts = stored.markets.select("market_id", F.get("clob_token_ids", 0).alias("token_id")).dropna()
+    """Each market's close of each bucket, with its ``price_change`` since the ``previous`` one."""
+    firsts = stored.markets.selectExpr("market_id", "get(clob_token_ids, 0) AS token_id")
     outcomes = stored.outcomes.select("token_id", "outcome_id")
     series = materialize(firsts.join(outcomes, "token_id").drop("token_id"))
     in_order = Window.partitionBy("outcome_id").orderBy("bucket_start")
@@ -52,7 +52,7 @@ def comments_around_price_jumps(
         .where(millis_between("previous.last_ts", "last_ts") <= span)
         .selectExpr("market_id", "last_ts AS jump_at", "price", "price_change")
     )
-    # A jump's comments lie in three buckets of time, so a comment meets few jumps of any one market.
+    # A jump's comments lie in three buckets of time, so a comment meets few jumps of a market.
     buckets = F.array(*(bucket_start(shifted("jump_at", step * span), span) for step in (-1, 0, 1)))
     asked = skew_join(jumps, _event_links(stored), ["market_id"], "inner")
     comments = stored.comments.dropna(subset="created_at")
@@ -88,14 +88,17 @@ def correlated_markets(spark: SparkSession, data_dir: str, min_days: int = 10) -
         .selectExpr("market_id", "bucket_start AS day", "price_change AS move")
     )
     long_enough = moves.groupBy("market_id").count().where(F.col("count") >= min_days)
-    pairs = _event_mates(materialize(_event_links(stored).join(long_enough, "market_id", "left_semi")))
+    links = _event_links(stored).join(long_enough, "market_id", "left_semi")
+    pairs = _event_mates(materialize(links))
     of_a = skew_join(pairs, moves.toDF("market_a", "day", "a"), ["market_a"], "inner")
     of_both = skew_join(of_a, moves.toDF("market_b", "day", "b"), ["market_b", "day"], "inner")
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     return (
         of_both.groupBy("market_a", "market_b")
-        .agg(F.count("*").alias("days"), F.when(both_vary, F.round(pearson, 6)).alias("correlation"))
+        .agg(
+            F.count("*").alias("days"), F.when(both_vary, F.round(pearson, 6)).alias("correlation")
+        )
         .where(F.col("days") >= min_days)
     )
 
@@ -104,7 +107,11 @@ def _event_mates(links: DataFrame) -> DataFrame:
     """Each two markets that share an event, once."""
     blocks = links.groupBy("event_id").agg(F.expr(f"count(*) DIV {_BLOCK_MARKETS} + 1 AS blocks"))
     sized = skew_join(links, blocks, ["event_id"], "inner")
-    lower = sized.selectExpr("event_id", "pmod(xxhash64(market_id), blocks) block", "market_id market_a")
-    higher = sized.selectExpr("event_id", "explode(sequence(0L, blocks - 1)) block", "market_id market_b")
+    lower = sized.selectExpr(
+        "event_id", "pmod(xxhash64(market_id), blocks) block", "market_id market_a"
+    )
+    higher = sized.selectExpr(
+        "event_id", "explode(sequence(0L, blocks - 1)) block", "market_id market_b"
+    )
     paired = lower.join(higher, ["event_id", "block"]).where("market_a < market_b")
     return paired.select("market_a", "market_b").distinct()

@@ -62,7 +62,9 @@ def price_lookback(
 def outcome_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every outcome with its market, and the extent, range and longest gap of its series."""
     stored = Stored(spark, data_dir)
-    chunked = in_chunks(stored.prices.withColumn("day", utc_day("ts")), ["outcome_id", "day"], ["ts"])
+    chunked = in_chunks(
+        stored.prices.withColumn("day", utc_day("ts")), ["outcome_id", "day"], ["ts"]
+    )
     stretch = ["outcome_id", "day", CHUNK]
     within = Window.partitionBy(*stretch).orderBy("ts")
     stretches = (

@@ -45,7 +45,9 @@ def read_landing_files(
     tables = Warehouse(spark, output_folder(spark, output_dir), landing_dir).snapshot()
     written = tables.publish(changes.values())
     lines = union_all(
-        written.read(change.table).selectExpr(f"'{name}' feed", "landed_at", "line_kind", "times_landed")
+        written.read(change.table).selectExpr(
+            f"'{name}' feed", "landed_at", "line_kind", "times_landed"
+        )
         for name, change in changes.items()
     )
     return lines.groupBy("feed", utc_day("landed_at").alias("landed_day")).agg(

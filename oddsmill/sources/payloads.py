@@ -148,7 +148,9 @@ def _has_nested_text_sql(shape: Shape) -> str:
 
 
 def _has_infinity_sql(shape: Shape, holder: str) -> str:
-    sizes = (f"abs({holder}.`{entry.key}`)" for entry in shape.fields if entry.json_type == "DOUBLE")
+    sizes = (
+        f"abs({holder}.`{entry.key}`)" for entry in shape.fields if entry.json_type == "DOUBLE"
+    )
     # Spark ranks NaN above infinity.
     checks = [f"greatest({', '.join(['0D', '0D', *sizes])}) >= double('inf')"]
     checks += [_has_infinity_sql(inner, f"{holder}.{key}") for key, inner in shape.objects.items()]

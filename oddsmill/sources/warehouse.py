@@ -20,7 +20,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import instant, shifted
@@ -74,7 +74,7 @@ def replace(
 
 
 def overwrite(name: str, rows: DataFrame) -> Change:
-    """Make `rows` all that there is of the table `name`, such as the latest findings of an audit."""
+    """Make `rows` all that there is of the table `name`, such as an audit's latest findings."""
     table = Table(name, dict(rows.dtypes), tuple(rows.columns[:1]))
     return Change(table, rows, "false", is_whole_table=True)
 
@@ -150,7 +150,9 @@ class Snapshot:
     def tables(self) -> list[Table]:
         """The standard tables, and any others that jobs have written, such as a stream's state."""
         written = {
-            name: Table(name, saved["columns"], tuple(saved["key"]), layout=Layout(**saved["layout"]))
+            name: Table(
+                name, saved["columns"], tuple(saved["key"]), layout=Layout(**saved["layout"])
+            )
             for name, saved in self.manifest.definitions.items()
         }
         return list((written | {table.name: table for table in WAREHOUSE_TABLES}).values())
@@ -180,7 +182,7 @@ class Snapshot:
         return self._rows(table).drop(*_BOOKKEEPING)
 
     def read_with_origin(self, table: Table, after: int = -1) -> DataFrame:
-        """Rows with the ``_version`` after `after` that wrote each, and the ``_stream`` if one did."""
+        """Like `written_after`, with the ``_version`` and any ``_stream`` that wrote each row."""
         return self._rows(table, after).drop(*_BOOKKEEPING.keys() - _ORIGIN.keys())
 
     def read_between(self, table: Table, start: datetime | None, end: datetime | None) -> DataFrame:
@@ -256,8 +258,8 @@ class Snapshot:
         if not parts:
             nothing = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in columns.items())
             return spark.range(1).limit(0).selectExpr(*nothing)
-        reader = spark.read.schema(schema_of(columns)).option("basePath", f"{root}/tables/{table.name}")
-        return reader.parquet(*(f"{root}/{part.folder}" for part in parts)).drop("_load")
+        folders, base = [f"{root}/{part.folder}" for part in parts], f"{root}/tables/{table.name}"
+        return spark.read.load(folders, "parquet", schema_of(columns), basePath=base).drop("_load")
 
 
 class Commit:
@@ -281,7 +283,8 @@ class Commit:
         """Make `rows`, which carry their bookkeeping columns, all that there is of a table."""
         # The key comes last, so that even one hot value can be spread over several tasks.
         order = list(dict.fromkeys(["_part", *table.layout.order, *table.key]))
-        folder = self._write_folder(table, rows.repartitionByRange(*order).sortWithinPartitions(*order))
+        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        folder = self._write_folder(table, ordered)
         self._manifest.parts[table.name] = [Part(folder, self.version, superseding_rows=0)]
         self._manifest.compacted = sorted({*self._manifest.compacted, table.name})
 
@@ -304,7 +307,10 @@ class Commit:
             keys = change.cleared.select(*table.key).dropna().distinct()
             emptied = keys.selectExpr("*", "true AS _supersedes", "true AS _cleared")
             rows = rows.unionByName(emptied, allowMissingColumns=True)
-        origin = {"_version": F.expr(f"{self.version}L"), "_stream": F.lit(self._stream).cast("string")}
+        origin = {
+            "_version": F.expr(f"{self.version}L"),
+            "_stream": F.lit(self._stream).cast("string"),
+        }
         observation = Observation()
         rows = _arranged(rows.withColumns(origin), table.layout).observe(
             observation,

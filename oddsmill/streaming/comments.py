@@ -38,14 +38,17 @@ def _merge(lines: DataFrame, tables: Tables, run_time: datetime) -> list[Change]
     due = rules.due_lines(lines, tables.now, checkpoints_of=tables.start)
     history = History("streamed_comments", tables.now, rules.checked_records(due))
     comments = SharedTable(COMMENTS, tables)
-    wallets = FirstClaims("streamed_wallets", tables.now, rules.fed_wallets(history.arrived, tables.now))
+    wallets = FirstClaims(
+        "streamed_wallets", tables.now, rules.fed_wallets(history.arrived, tables.now)
+    )
     waiting = tables.now.read(overwrite(_WAITING, history.arrived).table)
 
     affected, earlier = history.arrived.select("comment_id"), history.recent
     settled = tables.now.read(COMMENTS).select("comment_id")
     if overturned := wallets.changed_hands is not None:
         doubtful = _in_doubt(history.earlier, wallets.changed_hands, tables)
-        affected, earlier = affected.union(waiting.select("comment_id")).union(doubtful), history.earlier
+        affected = affected.union(waiting.select("comment_id")).union(doubtful)
+        earlier = history.earlier
         settled = settled.join(doubtful, "comment_id", "left_anti")
         settled = settled.union(comments.base.select("comment_id"))
     again = without_copies(waiting.unionByName(matching(earlier, affected, COMMENTS.key)))

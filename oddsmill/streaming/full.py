@@ -30,9 +30,9 @@ def scheduled_full_load(
 ) -> DataFrame:
     """Load newly landed markets, comments and prices into all their tables; returns the run record.
 
-    The new lines are loaded as `load_all` would load them, onto the tables as they are now, so a new
-    market gets its comments and prices in the same run. Each line is taken once, however often it
-    lands: one for an event or token that is unknown by then is ignored for good. A new warehouse
+    The new lines are loaded as `load_all` would load them, onto the tables as they are now, so a
+    new market gets its comments and prices in the same run. Each line is taken once, however often
+    it lands: one for an event or token that is unknown by then is ignored for good. A new warehouse
     needs all stored tables in `seed_dir`, by default `landing_dir`, unless it is to `start_empty`.
     """
     warehouse = Warehouse(spark, output_dir, seed_dir or landing_dir)

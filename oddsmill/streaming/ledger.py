@@ -31,9 +31,9 @@ def stream_run_ledger(
     """Fold newly arrived log entries into the ledger; returns the ledger, without error texts.
 
     The fold is the batch ledger's aggregation, run on Spark's RocksDB state store. It has no
-    watermark, as an entry may come before its run's start or days after its end. The output folder of the loads
-    can serve as `landing_dir`. The state keeps the ``spark.sql.shuffle.partitions`` of the first
-    start for good.
+    watermark, as an entry may come before its run's start or days after its end. The output folder
+    of the loads can serve as `landing_dir`. The state keeps the ``spark.sql.shuffle.partitions`` of
+    the first start for good.
     """
     entries = RUN_LOG.read_stream(spark, landing_dir, files_per_batch)
     runs = summarize_runs(ledger_entries(entries))

@@ -4,8 +4,8 @@ Such a stream keeps its records. A batch is normally applied to the current rows
 few kept records that it precedes, so it reads no further back than its own earliest line.
 
 A unique value, such as a slug, belongs to the record with the lowest ``seq`` that claims it. When a
-lower one lands later, the value changes hands. Only then are the entities concerned rebuilt from all
-their records, on top of the rows that the stream did not write.
+lower one lands later, the value changes hands. Only then are the entities concerned rebuilt from
+all their records, on top of the rows that the stream did not write.
 """
 
 from __future__ import annotations
@@ -76,10 +76,10 @@ class FirstClaims:
 class SharedTable:
     """A table that a stream writes in turns with other loads.
 
-    `own` holds the keys that the stream wrote last, and `base` the latest rows that it did not write:
-    those at its first start, or those of a later load, which it saves before it overwrites them.
-    Where a key can be left without rows, `marker` is a table that is written along with this one and
-    always has a row for it.
+    `own` holds the keys that the stream wrote last, and `base` the latest rows that it did not
+    write: those at its first start, or those of a later load, which it saves before it overwrites
+    them. Where a key can be left without rows, `marker` is a table that is written along with this
+    one and always has a row for it.
     """
 
     def __init__(self, table: Table, tables: Tables, marker: SharedTable | None = None):

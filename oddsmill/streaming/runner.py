@@ -91,7 +91,9 @@ class Stream:
         return tables
 
 
-def for_each_batch(rows: DataFrame, checkpoint_dir: str, process: Callable[[DataFrame], None]) -> None:
+def for_each_batch(
+    rows: DataFrame, checkpoint_dir: str, process: Callable[[DataFrame], None]
+) -> None:
     """Hand the available part of a stream to `process`, batch by batch, and stop."""
     spark = rows.sparkSession
 
@@ -99,5 +101,5 @@ def for_each_batch(rows: DataFrame, checkpoint_dir: str, process: Callable[[Data
         with temporary_tables(spark):
             process(batch)
 
-    writer = rows.writeStream.foreachBatch(with_scratch).outputMode("update").trigger(availableNow=True)
-    writer.start(checkpointLocation=checkpoint_dir).awaitTermination()
+    writer = rows.writeStream.foreachBatch(with_scratch).trigger(availableNow=True)
+    writer.start(outputMode="update", checkpointLocation=checkpoint_dir).awaitTermination()

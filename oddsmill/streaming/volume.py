@@ -36,7 +36,10 @@ UNDATED_TRADES = Table(
     "undated_trades", columns("BIGINT", "seq timestamp") | {"transaction_hash": "STRING"}, ("seq",)
 )
 HOURLY_VOLUME = Table(
-    "hourly_volume", _MARKET_HOUR | _TOTALS, tuple(_MARKET_HOUR), layout=Layout("hour_start", days=28)
+    "hourly_volume",
+    _MARKET_HOUR | _TOTALS,
+    tuple(_MARKET_HOUR),
+    layout=Layout("hour_start", days=28),
 )
 
 
@@ -73,9 +76,11 @@ def _merge(lines: DataFrame, tables: Tables, _run_time: datetime) -> list[Change
     )
     so_far = matching(tables.now.read_near(HOURLY_VOLUME, winners), gained, hour)
     if found["transactions"]:
-        staying = matching(tables.now.read(COUNTED_TRADES), lost, hour).join(lost, transaction, "left_anti")
+        same_hours = matching(tables.now.read(COUNTED_TRADES), lost, hour)
+        staying = same_hours.join(lost, transaction, "left_anti")
         so_far = union_all([so_far.join(lost, hour, "left_anti"), staying])
-    volume = union_all([so_far, gained]).groupBy(*hour).agg(*(F.sum(name).alias(name) for name in _TOTALS))
+    totals = (F.sum(name).alias(name) for name in _TOTALS)
+    volume = union_all([so_far, gained]).groupBy(*hour).agg(*totals)
     return [
         replace(HOURLY_VOLUME, volume, cleared=lost),
         replace(COUNTED_TRADES, winners, only_where="displaces"),

@@ -34,7 +34,9 @@ def _merge_positions(lines: DataFrame, tables: Tables, run_time: datetime) -> li
     history = History("streamed_positions", tables.now, checked, order="run_id")
     applied = SharedTable(POSITION_POLLS, tables)
     held = SharedTable(POSITIONS, tables, marker=applied)
-    failing = history.arrived.where("reason IS NOT NULL").selectExpr("request_key AS proxy_wallet", "run_id")
+    failing = history.arrived.where("reason IS NOT NULL").selectExpr(
+        "request_key AS proxy_wallet", "run_id"
+    )
     fallen, found = materialize_measured(
         matching(applied.own, failing, failing.columns).select("proxy_wallet"), wallets=F.count("*")
     )
@@ -65,7 +67,10 @@ def _merge_positions(lines: DataFrame, tables: Tables, run_time: datetime) -> li
 
 
 def _counted_positions(load: Load) -> dict[str, DataFrame]:
-    return {"users_processed": load.written(POSITION_POLLS), "positions_scraped": load.written(POSITIONS)}
+    return {
+        "users_processed": load.written(POSITION_POLLS),
+        "positions_scraped": load.written(POSITIONS),
+    }
 
 
 POSITION_STREAM = Stream("positions", POSITION_STAGE, _merge_positions, _counted_positions)

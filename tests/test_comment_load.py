@@ -134,7 +134,11 @@ def test_orphans_are_loaded_once_their_parent_is(spark, folder, output_dir):
     first = [*replies, comment_line(6, "t", body="accepted later")]
     load_comments(spark, folder.write(stored_events=[event("1")], comment_feed=first), output_dir)
     # The second delivery counts its lines from 1 again.
-    second = [comment_line(1, "c", "b", body="edit"), comment_line(2, "a"), comment_line(3, "s", body="new")]
+    second = [
+        comment_line(1, "c", "b", body="edit"),
+        comment_line(2, "a"),
+        comment_line(3, "s", body="new"),
+    ]
     folder.write(comment_feed=[given | {"page_offset": 50} for given in second])
     load_comments(spark, folder.path, output_dir)
 

@@ -20,7 +20,11 @@ def warehouse(spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("lookups")
     input_dir = make.Folder(root / "input").write(
         stored_prices=[make.price(n % 3, at(days=n), 0.5) for n in range(90)],
-        stored_trades=[trade("a"), trade("b", "v", ts=at(days=60)), trade("c", condition_id="y", ts=at(days=61))],
+        stored_trades=[
+            trade("a"),
+            trade("b", "v", ts=at(days=60)),
+            trade("c", condition_id="y", ts=at(days=61)),
+        ],
         stored_comments=[
             comment("a", created_at=at()),
             comment("b", "a", "bob", created_at=at(days=60)),
@@ -28,8 +32,12 @@ def warehouse(spark, tmp_path_factory):
         ],
         stored_profiles=[make.profile("ann", "w", user_name="Ann"), make.profile("bob", "v")],
         stored_markets=[make.market("m", slug="s", event_ids=["1"]), make.market("n", slug="S")],
-        stored_events=[make.event("1", slug="s", active=True, closed=False), make.event("2", active=True)],
-        wallet_feed=[position_line(1, "w"), position_line(2, "w", conditionId="y"), position_line(3, "v")],
+        stored_events=[
+            make.event("1", slug="s", active=True, closed=False), make.event("2", active=True)
+        ],
+        wallet_feed=[
+            position_line(1, "w"), position_line(2, "w", conditionId="y"), position_line(3, "v")
+        ],
     )
     output_dir = str(root / "output")
     for table in (PRICES, COMMENTS):
@@ -71,20 +79,31 @@ def test_trade_filters_combine(spark, warehouse):
 )
 def test_comment_filters_combine(spark, warehouse, filters, expected, pushed):
     comments = read_comments(spark, warehouse, **filters)
-    assert rows(comments, "comment_id") == list(zip(expected)) and pushed in pushed_filters(comments)
+    assert rows(
+        comments, "comment_id"
+    ) == list(zip(expected)) and pushed in pushed_filters(comments)
 
 
 def test_position_filters_combine(spark, warehouse):
     def read(**filters):
-        return [seq for (seq,) in rows(read_positions(spark, warehouse, as_of=at(hours=2), **filters), "seq")]
+        return [
+            seq
+            for (seq,) in rows(
+                read_positions(spark, warehouse, as_of=at(hours=2), **filters), "seq"
+            )
+        ]
 
     assert read(wallet="w") == [1, 2] and read(market="x", older_than_hours=1) == [1, 3]
-    assert read(wallet="w", market="y", newer_than_hours=3) == [2] and read(newer_than_hours=1) == []
+    assert read(wallet="w", market="y", newer_than_hours=3) == [2] and read(
+        newer_than_hours=1
+    ) == []
     assert "EqualTo(condition_id,y)" in pushed_filters(read_positions(spark, warehouse, market="y"))
 
 
 def test_slugs_and_flags_match_exactly(spark, warehouse):
-    assert rows(read_slug(spark, warehouse, "s"), "kind", "entity_id") == [("event", "1"), ("market", "m")]
+    assert rows(read_slug(spark, warehouse, "s"), "kind", "entity_id") == [
+        ("event", "1"), ("market", "m")
+    ]
     markets = read_slug(spark, warehouse, "S", kind="market")
     assert rows(markets, "entity_id") == [("n",)] and "EqualTo(slug,S)" in pushed_filters(markets)
     events = read_events(spark, warehouse, active=True, closed=False)

@@ -231,7 +231,9 @@ def test_a_word_decides_a_topic_however_many_are_commoner(spark, folder):
     # These words are made up for the test.
     common = " ".join(map("".join, product("abcdefghijkl", repeat=4)))
     bodies = {"wordy": [common] * 6, "rare": ["zyzzyva quokka"] * 5}
-    bodies |= {str(n): [" ".join(map("".join, product("mnopqrst", repeat=3)))] * 200 for n in range(4)}
+    bodies |= {
+        str(n): [" ".join(map("".join, product("mnopqrst", repeat=3)))] * 200 for n in range(4)
+    }
     folder.write(
         stored_events=map(event, bodies),
         stored_comments=[
@@ -240,7 +242,12 @@ def test_a_word_decides_a_topic_however_many_are_commoner(spark, folder):
             for n, body in enumerate(own)
         ],
     )
-    mixes = grouped((name, mix) for name, *mix in rows(comment_topics(spark, folder.path, topics=3), "event_id", "share", "topical_words"))
+    mixes = grouped(
+        (name, mix)
+        for name, *mix in rows(
+            comment_topics(spark, folder.path, topics=3), "event_id", "share", "topical_words"
+        )
+    )
     assert max(mixes["wordy"])[1] == 6 * 12**4 > 6 * 20_000
     share, evidence = max(mixes["rare"])
     assert share > 0.6 and evidence == 10

@@ -49,7 +49,9 @@ CASES = {
                 line(3, {}, page_offset=2, page_limit=2),
                 line(4, None, page_offset=7, page_limit=2),
             ],
-            "comment_feed": [line(5, "?", "e", page_offset=4), line(6, None, "f", fetch_error="502")],
+            "comment_feed": [
+                line(5, "?", "e", page_offset=4), line(6, None, "f", fetch_error="502")
+            ],
         },
         [
             ("comments", 1, "e", 1, 1, 4, 0, 0, "short", True),
@@ -80,7 +82,11 @@ CASES = {
             "stored_events": [event("1", comment_count=1), event("2", comment_count=3), event("3")],
             "stored_comments": [comment("c", reactions=[reaction("r", "x"), reaction("r", "y")])],
         },
-        [("comment_count", "2", 3, 0, 3), ("prices_count", "a", 5, 2, 3), ("reaction_count", "c", 0, 1, -1)],
+        [
+            ("comment_count", "2", 3, 0, 3),
+            ("prices_count", "a", 5, 2, 3),
+            ("reaction_count", "c", 0, 1, -1),
+        ],
     ),
     "event_overview": (
         {
@@ -90,20 +96,32 @@ CASES = {
                 market("10", event_ids=["1"], volume_num=5.0),
                 market("0", event_ids=["1"], closed=True),
             ],
-            "stored_comments": [comment("a", created_at=at(hours=3)), comment("b"), comment("c", author="bob")],
+            "stored_comments": [
+                comment("a", created_at=at(hours=3)), comment("b"), comment("c", author="bob")
+            ],
         },
-        [("1", "t", 4, 3, 1, 10.0, "10", 3, 2, at(hours=3)), ("2", None, None, 0, 0, None, None, 0, 0, None)],
+        [
+            ("1", "t", 4, 3, 1, 10.0, "10", 3, 2, at(hours=3)),
+            ("2", None, None, 0, 0, None, None, 0, 0, None),
+        ],
     ),
     "user_activity": (
         {
             "stored_profiles": [profile("ann", "w"), profile("bob")],
             "stored_comments": [
-                comment("a", report_count=2, reactions=[reaction("r", "bob"), reaction(None, "bob")]),
-                comment("b", report_count=1, reactions=[reaction("r", "bob"), reaction("s", "bob")]),
+                comment(
+                    "a", report_count=2, reactions=[reaction("r", "bob"), reaction(None, "bob")]
+                ),
+                comment(
+                    "b", report_count=1, reactions=[reaction("r", "bob"), reaction("s", "bob")]
+                ),
             ],
             "stored_trades": [trade("1", shares=4.0), trade("2", side="MERGE", ts=at(days=1))],
         },
-        [("ann", 2, 1, 3, 0, 2, 1, 2.5, at(), at(days=1)), ("bob", 0, 0, 0, 2, 0, 0, 0.0, None, None)],
+        [
+            ("ann", 2, 1, 3, 0, 2, 1, 2.5, at(), at(days=1)),
+            ("bob", 0, 0, 0, 2, 0, 0, 0.0, None, None),
+        ],
     ),
     "trailing_price_intervals": (
         {
@@ -125,7 +143,11 @@ CASES = {
         ],
     ),
     "rolling_price_volatility": (
-        {"stored_prices": [*daily_prices(1, 0.9, 0.4), price(1, at(hours=23), 0.2), price(1, at(days=3), 0.8)]},
+        {
+            "stored_prices": [
+                *daily_prices(1, 0.9, 0.4), price(1, at(hours=23), 0.2), price(1, at(days=3), 0.8)
+            ]
+        },
         [
             (1, day(0), 0.2, False, None, None),
             (1, day(1), 0.4, False, 0.2, None),
@@ -226,7 +248,9 @@ CASES = {
         {
             "stored_markets": [market("m", clob_token_ids=["a"], event_ids=["1", "1"])],
             "stored_outcomes": [outcome(1, "a")],
-            "stored_prices": [*daily_prices(1, 0.2, 0.3, 0.39), price(1, at(days=3, milliseconds=1), 0.9)],
+            "stored_prices": [
+                *daily_prices(1, 0.2, 0.3, 0.39), price(1, at(days=3, milliseconds=1), 0.9)
+            ],
             "stored_comments": [
                 comment(str(hours), created_at=at(hours=hours)) for hours in (-0.1, 0, 24, 48, 48.1)
             ],
@@ -235,7 +259,9 @@ CASES = {
     ),
     "correlated_markets": (
         {
-            "stored_markets": [market(name, clob_token_ids=[name], event_ids=["1", "2"]) for name in "abcd"],
+            "stored_markets": [
+                market(name, clob_token_ids=[name], event_ids=["1", "2"]) for name in "abcd"
+            ],
             "stored_outcomes": list(map(outcome, range(4), "abcd")),
             "stored_prices": [
                 *daily_prices(0, *[0.2, 0.4] * 6),

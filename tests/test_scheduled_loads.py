@@ -49,7 +49,9 @@ def test_scheduled_runs_leave_the_tables_of_full_loads(spark, folder, tmp_path,
     assert rows(published(spark, output_dir, PRICES), "price") == [(0.5,), (0.6,)]
     counted = "status", "markets_scraped", "comments_scraped", "points_stored", "error_count"
     assert rows(idle, *counted) == [("completed", 0, 0, 0, 0)]
-    assert rows(recent_runs(spark, output_dir), *counted)[1:] == rows(recent_runs(spark, loaded_dir), *counted)
+    assert rows(recent_runs(spark, output_dir), *counted)[1:] == rows(
+        recent_runs(spark, loaded_dir), *counted
+    )
 
 
 def test_a_scheduled_load_starts_empty_only_if_told_to(spark, tmp_path, output_dir):
@@ -66,5 +68,9 @@ def test_a_new_author_gets_positions_and_trades(spark, folder, output_dir):
         wallet_feed=[position_line(2, "w"), trade_line(3, "w", 1), trade_line(4, "unknown", 1)],
     )
     runs = sync_user_wallets(spark, folder.path, output_dir)
-    assert rows(runs, "run_type", "users_processed") == [("comments", 0), ("user-positions", 1), ("user-trades", 1)]
-    assert [rows(published(spark, output_dir, table), "seq") for table in (POSITIONS, TRADES)] == [[(2,)], [(3,)]]
+    assert rows(runs, "run_type", "users_processed") == [
+        ("comments", 0), ("user-positions", 1), ("user-trades", 1)
+    ]
+    assert [rows(published(spark, output_dir, table), "seq") for table in (POSITIONS, TRADES)] == [
+        [(2,)], [(3,)]
+    ]

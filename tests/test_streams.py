@@ -111,8 +111,12 @@ def test_prices_go_by_seq_and_survive_a_replayed_batch(spark, folder, output_dir
     assert rows(published(spark, output_dir, OUTCOMES), "prices_count") == [(3,)]
     assert quarantined(PRICE_FEED) == [(6, "no_history")]
     shown = "status", "progress_notes", "items_done", "items_total"
-    assert rows(run_stages(spark, output_dir), *shown) == [("completed", 4, 0, 1), ("failed", 1, 0, 1)]
-    assert rows(recent_runs(spark, output_dir), "run_type", "error_count") == [("price-history", 1)] * 2
+    assert rows(run_stages(spark, output_dir), *shown) == [
+        ("completed", 4, 0, 1), ("failed", 1, 0, 1)
+    ]
+    assert rows(recent_runs(spark, output_dir), "run_type", "error_count") == [
+        ("price-history", 1)
+    ] * 2
 
 
 def test_a_poll_that_fails_late_gives_way_to_the_one_before(folder, run):
@@ -198,7 +202,11 @@ def test_comments_keep_what_a_load_wrote_in_between(spark, folder, output_dir, r
 
     # A batch that overturns nothing reads no earlier record.
     make.spoil(state_files(output_dir, "streamed_comments"))
-    later = [comment_line(20, "s", body="new"), comment_line(21, "n", body=None), comment_line(22, "parent")]
+    later = [
+        comment_line(20, "s", body="new"),
+        comment_line(21, "n", body=None),
+        comment_line(22, "parent"),
+    ]
     assert rows(stream(later), "comment_id", "parent_comment_id", "body", "reaction_count") == [
         ("n", None, "loaded", 0),
         ("parent", None, "text", 0),
@@ -225,8 +233,14 @@ def test_a_market_batch_reads_no_earlier_record(output_dir, run):
 
 def test_a_volume_batch_opens_only_its_own_buckets(spark, output_dir, run):
     run(stream_hourly_volume, "trades", [trade_line(seq, "w", 1) for seq in range(20)])
-    (own,) = spark.sql("SELECT 'h3' transaction_hash").select(COUNTED_TRADES.layout.partition()).first()
-    make.spoil(file for file in state_files(output_dir, "counted_trades") if file.parent.name != f"_part={own}")
+    (own,) = spark.sql("SELECT 'h3' transaction_hash").select(
+        COUNTED_TRADES.layout.partition()
+    ).first()
+    make.spoil(
+        file
+        for file in state_files(output_dir, "counted_trades")
+        if file.parent.name != f"_part={own}"
+    )
     again = [trade_line(30, "w", 2, transactionHash="h3"), trade_line(31, "w", 2, timestamp=10**15)]
     assert rows(run(stream_hourly_volume, "trades", again), "trades") == [(20,)]
     assert rows(published(spark, output_dir, UNDATED_TRADES), "seq") == [(31,)]

@@ -93,7 +93,9 @@ def test_a_busy_day_is_spread_and_other_days_stay_out(spark, chunk_sizes):
 
 def test_a_busy_day_is_spread_when_its_gaps_are_measured(spark, folder, chunk_sizes):
     prices = [price(1, at(seconds=n), 0.5) for n in range(20_000) if n != 777]
-    summary = outcome_price_summary(spark, folder.write(stored_outcomes=[outcome(1, "a")], stored_prices=prices))
+    summary = outcome_price_summary(
+        spark, folder.write(stored_outcomes=[outcome(1, "a")], stored_prices=prices)
+    )
     assert rows(summary, "points", "longest_gap_ms") == [(19_999, 2000)] and max(chunk_sizes) < 5000
 
 
@@ -104,5 +106,6 @@ def test_trailing_intervals_shuffle_only_the_last_days(spark, folder):
 
 
 def test_a_sieve_keeps_every_wanted_row_and_few_others(spark):
-    passed = sieved(spark.range(100_000), spark.range(0, 100_000, 10), ["id"])
+    wanted = spark.range(0, 100_000, 10).selectExpr("int(id) AS id")
+    passed = sieved(spark.range(100_000), wanted, ["id"])
     assert passed.where("id % 10 = 0").count() == 10_000 and passed.count() < 10_100

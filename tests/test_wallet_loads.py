@@ -148,6 +148,10 @@ def test_the_backfill_recovers_late_trades_and_further_fills_once(spark, trade_p
 def test_a_time_in_the_wrong_unit_does_not_fail_its_poll(spark, folder, output_dir):
     seconds = [int(at().timestamp()) * unit for unit in (1, 10**3, 10**6)]
     feed = [trade_line(seq, "w", 0, timestamp=time) for seq, time in enumerate(seconds)]
-    trades = load_trades(spark, folder.write(stored_profiles=users("w"), wallet_feed=feed), output_dir)
+    trades = load_trades(
+        spark, folder.write(stored_profiles=users("w"), wallet_feed=feed), output_dir
+    )
     assert rows(trades.selectExpr("unix_seconds(ts)")) == list(zip(seconds[:2]))
-    assert rows(published(spark, output_dir, TRADE_QUARANTINE), "seq", "reason") == [(2, "bad_time")]
+    assert rows(published(spark, output_dir, TRADE_QUARANTINE), "seq", "reason") == [
+        (2, "bad_time")
+    ]
