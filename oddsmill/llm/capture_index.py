@@ -102,7 +102,8 @@ def _visits_in_earlier_parts(merged: DataFrame) -> DataFrame:
         F.struct(F.min("url_key").alias("url_key"), F.lit(0).cast("long").alias("visit")),
         F.max(F.struct("url_key", "visit")),
     )
-    before = Window.partitionBy("url_key").orderBy("part").rangeBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("url_key").orderBy("part")
+    before = in_order.rangeBetween(Window.unboundedPreceding, -1)
     return (
         ends.toDF("part", "head", "tail")
         .selectExpr("part", "inline(array(head, tail))")

@@ -14,7 +14,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Rates:
-    """A feature's learning rate is ``alpha / (beta + sqrt(n))``; `l1` and `l2` are the penalties."""
+    """A feature's learning rate is ``alpha / (beta + sqrt(n))``; `l1` and `l2` are penalties."""
 
     alpha: float = 2.0
     beta: float = 1.0
@@ -57,7 +57,7 @@ class Learner:
         self._table.put(features, cells)
 
     def state(self, always: np.ndarray) -> State:
-        """Of the features in `always`, and of those with more evidence than one example can give."""
+        """Of the features in `always`, and those with more evidence than one example can give."""
         features = np.union1d(always, np.flatnonzero(np.abs(self._table.real) > 1))
         return State(features, self._table.real[features], self._table.imag[features])
 

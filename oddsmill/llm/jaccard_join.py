@@ -1,14 +1,14 @@
 """An exact Jaccard similarity join of documents on word shingles, and the groups that it links.
 
-A document's set is its distinct shingles of words between ASCII white space, with A-Z in lower case.
-A text with fewer words than a shingle has one, of all of them. A null or wordless text has none and
-is linked with nothing. Shingles are compared by hash; two of one pair collide once in some 10**10
-pairs of thousand-word texts.
-
-Equal sets are joined once, through a representative. The sets are dealt into blocks of bounded size,
-alike ones together. A join on prefix n-grams then tells which sets must meet which other blocks,
-and each such pair of blocks is a tile that one task searches. A pair of sets belongs to one tile,
-so it is verified once, and candidate pairs are never rows of a shuffle.
+A document's set is its distinct shingles of words between ASCII white space, with A-Z in lower
+case. A text with fewer words than a shingle has one, of all of them. A null or wordless text has
+none and is linked with nothing. Shingles are compared by hash; two of one pair collide once in some
+10**10 pairs of thousand-word texts.
+
+Equal sets are joined once, through a representative. The sets are dealt into blocks of bounded
+size, alike ones together. A join on prefix n-grams then tells which sets must meet which other
+blocks, and each such pair of blocks is a tile that one task searches. A pair of sets belongs to one
+tile, so it is verified once, and candidate pairs are never rows of a shuffle.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ class SimilarPairs(NamedTuple):
     pairs: DataFrame
     """Linked representatives: ``doc_id``, a higher ``other_id``, ``n_shared`` and ``jaccard``."""
     members: DataFrame
-    """Every ``doc_id`` with its ``n_shingles`` and ``representative``: the lowest with equal set."""
+    """Each ``doc_id``, its ``n_shingles``, and its ``representative``: the lowest with its set."""
 
 
 def similar_pairs(
@@ -64,7 +64,7 @@ def near_duplicate_groups(
     similarity: float = SIMILARITY,
     block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id that links reach.
+    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id in its group.
 
     The groups are those of `similar_pairs`, but pairs that are connected already are passed over.
     Each block first meets only the lead block of each of its prefix n-grams, which connects a large
@@ -131,12 +131,12 @@ class _BlockJoin:
         return self.visits(some, others).union(self.visits(others, some)).distinct()
 
     def tiles(self, visits: DataFrame) -> DataFrame:
-        """Visits with their sets. Each names the set's ``group``, and says if it comes ``again``."""
+        """Visits with their sets. Each names the set's ``group``, and if it comes ``again``."""
         visiting = sieved(self._sets.drop("prefix"), visits, ["doc_id"])
         return skew_join(visits, visiting, ["doc_id"], "inner")
 
     def first_tiles(self, visits: DataFrame) -> DataFrame:
-        """The `tiles` of sets that have met nothing yet, and those of all blocks with themselves."""
+        """The `tiles` of sets that have met nothing yet, and that of each block with itself."""
         at_home = self._sets.drop("prefix").withColumn("host", F.col("block"))
         tiles = self.tiles(visits).unionByName(at_home)
         return tiles.selectExpr("*", "doc_id AS group", "false AS again")
@@ -213,7 +213,9 @@ def _links_in(rows: pa.Table, threshold: Threshold, spanning: bool) -> Iterator[
         is_open[probe:] = False
         if not is_open.any():
             continue
-        apart = (other for other in tile.candidates(probe, is_open) if groups[other] != groups[probe])
+        candidates = tile.candidates(probe, is_open)
+        # Read lazily, this passes over the candidates that a link found just now has connected.
+        apart = (other for other in candidates if groups[other] != groups[probe])
         for other, shared in tile.verified(probe, apart):
             yield ids[other], ids[probe], shared, shared / (sizes[probe] + sizes[other] - shared)
             if spanning:

@@ -58,7 +58,7 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame) -> LanguageModel:
-    """Count the features of all words of all rows that have a ``lang``; repeated rows count again."""
+    """Count the features of all words of all rows that have a ``lang``, repeated rows too."""
     labelled = texts_of(docs, F.col("lang").cast("string")).where("lang IS NOT NULL")
     names = [row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1)]
     if len(names) > MAX_LANGUAGES:
@@ -186,7 +186,9 @@ def _scored_words(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, ..
     kept = np.flatnonzero(spelling.scripts[spelling.of_word])
     counts = np.diff(np.searchsorted(kept, words.offsets))
     origins = np.repeat(words.text_starts[:-1], counts)
-    starts, ends = ((places[kept] - origins).astype(np.int32) for places in (words.starts, words.ends))
+    starts, ends = (
+        (places[kept] - origins).astype(np.int32) for places in (words.starts, words.ends)
+    )
     return scores.take(spelling.of_word[kept], 0), starts, ends, counts
 
 

@@ -122,7 +122,9 @@ def _probe_shards(
         found = shard.belong_elsewhere(hashes_in(asked), doc_ids, min_documents)
         return {"doc_id": doc_ids[found], "low": asked["low"].take(found)}
 
-    going = map_cogroups(probes.drop("copies"), copied, ["shard", "copy"], answer, "doc_id long, low long")
+    going = map_cogroups(
+        probes.drop("copies"), copied, ["shard", "copy"], answer, "doc_id long, low long"
+    )
     return going.groupBy("doc_id").agg(F.collect_set("low").alias("going"))
 
 

@@ -1,8 +1,8 @@
 """Finding the linked pairs among a bounded number of sets, by the filters of PPJoin+.
 
-Sets are ordered rare-first. Two can only be linked if their prefixes share an n-gram, if their sizes
-are close (length filter), if enough n-grams follow the first that they share (positional filter),
-and if these are spread alike (suffix filter). See Xiao, Wang, Lin and Yu, 2008.
+Sets are ordered rare-first. Two can only be linked if their prefixes share an n-gram, if their
+sizes are close (length filter), if enough n-grams follow the first that they share (positional
+filter), and if these are spread alike (suffix filter). See Xiao, Wang, Lin and Yu, 2008.
 """
 
 from __future__ import annotations
@@ -94,7 +94,7 @@ class Tile:
         self._is_in_probe[own] = False
 
     def _first_meetings(self, probe: int, is_open: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The sets whose prefix meets the probe's, and where the rarest common n-gram is in both."""
+        """The sets whose prefix meets the probe's, and where their rarest common n-gram is."""
         prefix = np.arange(self._starts[probe], self._prefix_ends[probe])
         first = np.searchsorted(self._index_ranks, self._ranks[prefix], "left")
         counts = np.searchsorted(self._index_ranks, self._ranks[prefix], "right") - first
@@ -109,7 +109,9 @@ class Tile:
         """Cut both suffixes at the same n-grams; no part overlaps by more than its shorter side."""
         start, end = self._starts[probe], self._ends[probe]
         pivots = start + (end - start) * np.arange(_SUFFIX_PARTS) // _SUFFIX_PARTS
-        found = np.searchsorted(self._owner_and_rank, (partners << 32)[:, None] | self._ranks[pivots])
+        found = np.searchsorted(
+            self._owner_and_rank, (partners << 32)[:, None] | self._ranks[pivots]
+        )
         own_cuts = np.maximum(np.append(pivots, end), here[:, None])
         other_cuts = np.maximum(np.column_stack([found, self._ends[partners]]), there[:, None])
         return np.minimum(np.diff(own_cuts), np.diff(other_cuts)).sum(axis=1)

@@ -92,7 +92,7 @@ def place_pieces(
 def pack_documents(
     docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_TOKENS
 ) -> DataFrame:
-    """The training sequences: ``sequence_id``, binary ``ids``, and the ``pieces`` in their order."""
+    """The training sequences: ``sequence_id``, binary ``ids``, and the ``pieces`` in order."""
     placed = place_pieces(cut_pieces(docs, vocabulary, capacity), capacity)
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
     return (

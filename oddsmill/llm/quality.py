@@ -1,8 +1,8 @@
 """Rejecting documents whose statistics are far from those of their language and source.
 
 Each text is summed up in a vector of transformed statistics. Junk would distort a plain mean and
-covariance of these, so both are minimum-covariance-determinant estimates, and a document is rejected
-by its Mahalanobis distance from them. Only Spark's own functions are used.
+covariance of these, so both are minimum-covariance-determinant estimates, and a document is
+rejected by its Mahalanobis distance from them. Only Spark's own functions are used.
 """
 
 from __future__ import annotations

@@ -39,7 +39,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out(), "lang_pred", "score", "spans")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document goes in sequences of 2048 tokens."""
     return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
@@ -64,7 +66,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of pattern matches."""
+    """Each document's secrets as ``kind:start:end``, and counts and a digest of the matches."""
     kinds = [pattern.kind for pattern in PATTERNS]
 
     def of_kinds(*wanted: str) -> Column:
@@ -110,12 +112,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document has and loses, and a digest of the text that it keeps."""
     cleaned = clean_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all pages to web archives, and list each as the merged index of these has it."""
-    folder = write_archives(read_table(spark, data_dir, "pages"), F.lit(DEFAULT_RUN_TIME), output_dir)
+    pages = read_table(spark, data_dir, "pages")
+    folder = write_archives(pages, F.lit(DEFAULT_RUN_TIME), output_dir)
     index = resolve_revisits(capture_histories(read_archives(spark, folder, payloads=False)))
     stored = "payload_bytes", "payload_digest", "record_type", "refers_to"
     return index.select("page_id", *stored, "url_key", "visit", "part", "position")

@@ -41,7 +41,7 @@ _POSTINGS = "bucket int, doc_ids binary, grams binary"
 
 class RareFirstSets(NamedTuple):
     members: DataFrame
-    """Every ``doc_id`` with its ``n_shingles`` and ``representative``: the lowest with equal set."""
+    """Each ``doc_id``, its ``n_shingles``, and its ``representative``: the lowest with its set."""
     sets: DataFrame
     """Representatives that may have links: ``doc_id``, ``size``, ``grams`` and ``min_hash``.
 
@@ -116,7 +116,8 @@ def _postings(texts: DataFrame, width: int, buckets: int, widespread: Broadcast)
     def post(batch: pa.RecordBatch) -> Columns:
         sets, _, distinct = _sets_of(batch, width)
         grams = np.concatenate([sets[row] for row in distinct])
-        doc_ids = np.repeat(batch["doc_id"].to_numpy()[distinct], [len(sets[row]) for row in distinct])
+        sizes = [len(sets[row]) for row in distinct]
+        doc_ids = np.repeat(batch["doc_id"].to_numpy()[distinct], sizes)
         routes = (grams >> 1).view(np.int64)
         salted, _ = widespread.value[0].find(grams)
         routes[salted] = _doc_hashes(doc_ids[salted])
@@ -166,7 +167,7 @@ def _assembled(shared: DataFrame, representatives: DataFrame, threshold: Thresho
 
 
 def _sets_of(batch: pa.RecordBatch, width: int) -> tuple[list[np.ndarray], list[bytes], list[int]]:
-    """Each row's set and its 128-bit digest, and for each distinct set the row with the lowest id."""
+    """Each row's set and its digest, and for each distinct set the row with the lowest id."""
     sets = list(shingle_sets(split_at_blanks(batch["text"]), width))
     digests = [xxhash.xxh3_128_digest(grams) for grams in sets]
     lowest_last = np.argsort(batch["doc_id"].to_numpy())[::-1].tolist()

@@ -102,7 +102,10 @@ def _refit(
     means = (
         skew_join(members, fits, ["stratum"], "inner")
         .groupBy("stratum", "log_determinant", shell)
-        .agg(F.count("*").alias("n"), *(F.expr(f"sum({sql}) {name}") for name, sql in moments.items()))
+        .agg(
+            F.count("*").alias("n"),
+            *(F.expr(f"sum({sql}) {name}") for name, sql in moments.items()),
+        )
         .selectExpr(
             "*",
             "sum(n) OVER (PARTITION BY stratum ORDER BY shell) - n AS nearer",

@@ -88,14 +88,17 @@ _SPAN = "start: long, end: long, kind: string"
 def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Per row: ``doc_id`` and its ``secrets``, a list of ``start``, ``end`` and ``kind``.
 
-    Places are code points, the end exclusive. Kinds are those of `PATTERNS`, whose span is the whole
-    match, and ``random_`` with the name of an encoding. The list is ordered by start, then by kind
-    in that order. A random string that lies within a pattern's match is not listed again. A null or
-    empty text has an empty list. Rows with a repeated or null ``doc_id`` are scanned like others.
+    Places are code points, the end exclusive. Kinds are those of `PATTERNS`, whose span is the
+    whole match, and ``random_`` with the name of an encoding. The list is ordered by start, then by
+    kind in that order. A random string that lies within a pattern's match is not listed again. A
+    null or empty text has an empty list. Rows with a repeated or null ``doc_id`` are scanned like
+    others.
     """
-    schema = f"doc_id long, matches array<struct<{_SPAN}>>, tested array<struct<{_SPAN}, step: int>>"
+    schema = (
+        f"doc_id long, matches array<struct<{_SPAN}>>, tested array<struct<{_SPAN}, step: int>>"
+    )
     scanned = materialize(map_slices(texts_of(docs), _scan, schema))
-    # At most one row for each encoding, power of two and step reaches the driver.
+    # At most one row for each encoding, power of two and step is collected.
     counted = (
         scanned.select(F.explode("tested").alias("string"))
         .groupBy(_stratum(F.col("string")), "string.step")

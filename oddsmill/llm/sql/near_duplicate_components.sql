@@ -6,7 +6,8 @@ WITH RECURSIVE worded AS (
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
         range(greatest(len(words) - 3, 1)),
-        lambda i: concat_ws(' ', words[i + 1], words[i + 2], words[i + 3], words[i + 4]))) AS shingle
+        lambda i: concat_ws(' ', words[i + 1], words[i + 2], words[i + 3], words[i + 4])
+    )) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles

@@ -104,13 +104,14 @@ def sum_arrays(rows: DataFrame, key: str) -> DataFrame:
         total = sum(np.frombuffer(counts.as_buffer()) for counts in group["counts"])
         return {key: group[key][:1], "branch": group["branch"][:1], "counts": [total.tobytes()]}
 
-    branches = rows.rdd.getNumPartitions()
     rows = rows.select(key, F.spark_partition_id().cast("long").alias("branch"), "counts")
-    while branches > 1:
-        merged = rows.withColumn("branch", F.expr(f"branch DIV {_FAN_IN}"))
-        rows = map_groups(merged, [key, "branch"], add, rows.schema.simpleString())
+    branches, schema = rows.rdd.getNumPartitions(), rows.schema.simpleString()
+    while True:
         branches = parts_for(branches, _FAN_IN)
-    return rows.drop("branch")
+        merged = rows.withColumn("branch", F.col("branch") % branches)
+        rows = map_groups(merged, [key, "branch"], add, schema)
+        if branches == 1:
+            return rows.drop("branch")
 
 
 def as_columns(rows: list[tuple], *names: str) -> Columns:

@@ -1,4 +1,4 @@
-"""Counts that describe a text, in Spark's own functions. A word is a run without ASCII white space."""
+"""Counts that describe a text, in Spark's own functions. Words lie between ASCII white space."""
 
 from __future__ import annotations
 
@@ -78,7 +78,9 @@ def _repeat_words() -> str:
     window = ", ".join(f"words[at + {step}]" for step in range(REPEAT_WINDOW))
     hashed = f"""transform(sequence(0, size(words) - {REPEAT_WINDOW}),
                            at -> xxhash64({window}) & {~_PLACE_BITS}L | at)"""
-    suspects = f"transform({_tied(hashed, 'shiftright({}, 31)')}, hash -> int(hash & {_PLACE_BITS}))"
+    suspects = (
+        f"transform({_tied(hashed, 'shiftright({}, 31)')}, hash -> int(hash & {_PLACE_BITS}))"
+    )
     spelled = f"transform({suspects}, at -> struct(concat_ws(' ', {window}) AS text, at AS at))"
     covered = f"""aggregate(
         transform(starts, (at, i) -> least({REPEAT_WINDOW}, get(starts, i + 1) - at)),

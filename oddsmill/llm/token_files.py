@@ -93,7 +93,7 @@ def write_token_files(
     folder = new_folder(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        blocks = _in_blocks(slices(batches, min(TOKEN_SLICE_BYTES, block_ids)), vocabulary, block_ids)
+        blocks = _in_blocks(batches, vocabulary, block_ids)
         if (first := next(blocks, None)) is None:
             return
         name, written = f"part-{TaskContext.get().partitionId():08d}.ids", []
@@ -151,7 +151,7 @@ def _in_blocks(
         waiting.clear()
         return Block(pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(ids))
 
-    for batch in batches:
+    for batch in slices(batches, min(TOKEN_SLICE_BYTES, block_ids)):
         ids, offsets = vocabulary.encode(batch["text"])
         waiting.append(Block(batch["doc_id"], np.diff(offsets), ids))
         if sum(len(part.ids) for part in waiting) >= block_ids:

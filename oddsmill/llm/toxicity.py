@@ -1,9 +1,9 @@
-"""Scoring texts for toxicity by sparse logistic regression over hashed words, bigrams and skip-grams.
+"""Scoring toxicity by sparse logistic regression over hashed words, bigrams and skip-grams.
 
-Labelled texts are dealt into shards. In each round every shard continues from the same FTRL-proximal
-state, one example at a time. Their weights are then averaged and their squared gradients added up,
-so that the L1 penalty is weighed against the evidence of all shards. Only weights that are not zero
-make up the model.
+Labelled texts are dealt into shards. In each epoch every shard continues from the same
+FTRL-proximal state, one example at a time. Their weights are then averaged and their squared
+gradients added up, so that the L1 penalty is weighed against the evidence of all shards. Only
+weights that are not zero make up the model.
 """
 
 from __future__ import annotations
@@ -25,12 +25,12 @@ from oddsmill.llm.tasks import Columns, map_partitions, parts_for, slices
 from oddsmill.llm.words import split_at_punctuation
 from oddsmill.runtime.scratch import materialize, materialize_measured
 
-MAX_EXAMPLES, SHARD_EXAMPLES, ROUNDS = 500_000, 8_000, 3
-# With fewer examples than this, a round goes through them several times.
+MAX_EXAMPLES, SHARD_EXAMPLES, EPOCHS = 500_000, 8_000, 3
+# With fewer examples than this, an epoch goes through them several times.
 _LEAST_UPDATES = 1_500
 
-# Words hash into the lower half of the features, and pairs of words into the upper half. That bounds
-# every state and model. Feature 0 is in every text, and serves as the intercept.
+# Words hash into the lower half of the features, and pairs of words into the upper half. That
+# bounds every state and model. Feature 0 is in every text, and serves as the intercept.
 _HALF_BITS = 22
 FEATURES = 2 << _HALF_BITS
 # How far apart the words of a pair are: 1 in a bigram, more in a skip-gram.
@@ -51,7 +51,7 @@ def train_toxicity_model(
     labels: DataFrame,
     *,
     rates: Rates = Rates(),
-    rounds: int = ROUNDS,
+    epochs: int = EPOCHS,
     max_examples: int = MAX_EXAMPLES,
     shard_examples: int = SHARD_EXAMPLES,
 ) -> ToxicityModel:
@@ -82,8 +82,8 @@ def train_toxicity_model(
         .select("shard", "text", "toxic")
     )
     state = State(np.zeros(1, np.int64), np.zeros(1), np.zeros(1))
-    for _ in range(rounds):
-        state = _train_round(examples, state, rates)
+    for _ in range(epochs):
+        state = _train_epoch(examples, state, rates)
     weights = state.weights(rates).astype(np.float32)
     return ToxicityModel(state.features[weights != 0].astype(np.int32), weights[weights != 0])
 
@@ -112,7 +112,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_partitions(texts_of(docs), score, "doc_id long, score double")
 
 
-def _train_round(examples: DataFrame, state: State, rates: Rates) -> State:
+def _train_epoch(examples: DataFrame, state: State, rates: Rates) -> State:
     shared = examples.sparkSession.sparkContext.broadcast(state)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -151,7 +151,7 @@ def _examples_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.nd
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row for each word, with its feature and those of the pairs it starts; the texts' offsets."""
+    """For each word, its feature and those of the pairs that it starts; the texts' offsets."""
     words = split_at_punctuation(texts)
     count = len(words.hashes)
     following = np.pad(words.hashes, (0, max(_PAIR_DISTANCES)))

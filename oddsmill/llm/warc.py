@@ -26,7 +26,9 @@ from oddsmill.runtime.scratch import materialize
 
 # The standard's name for a revisit whose payload equals that of the record it refers to.
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEADERS = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADERS = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _NOT_IN_URLS = re.compile(r"[\x00-\x20\x7f]")
 
 _CAPTURE = {
@@ -48,7 +50,7 @@ _CAPTURE = {
 def write_archives(
     pages: DataFrame, captured_at: Column, folder: str | None = None, min_revisit_bytes: int = 0
 ) -> str:
-    """Write a record for each row (``page_id``, ``url``, ``html``) to a new folder; return its address.
+    """Write a record per row (``page_id``, ``url``, ``html``) to a new folder, and return that.
 
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the largest id is a
     response and the others are revisits of it; rows that tie for that id are all responses. A null
@@ -93,9 +95,9 @@ def write_archives(
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """A row for each response and revisit in a folder's ``.warc.gz`` files, with where it lies.
 
-    A response's ``payload_digest`` and ``payload_bytes`` are taken from the bytes that are read; its
-    ``payload`` is null unless `payloads` is set. A revisit has only the digest that it states. A
-    damaged record fails the read.
+    A response's ``payload_digest`` and ``payload_bytes`` are taken from the bytes that are read;
+    its ``payload`` is null unless `payloads` is set. A revisit has only the digest that it states.
+    A damaged record fails the read.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -127,7 +129,9 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         captures.where("record_type = 'revisit'"), responses, ["refers_to_record"], "left"
     )
     resolved = revisits.withColumn("payload_bytes", F.col("full_bytes")).drop("full_bytes")
-    return captures.where("record_type = 'response'").unionByName(resolved, allowMissingColumns=True)
+    return captures.where("record_type = 'response'").unionByName(
+        resolved, allowMissingColumns=True
+    )
 
 
 def _file_record(name: str, folder: str, first: Mapping[str, Any]) -> bytes:
@@ -168,7 +172,7 @@ def _page_record(
 
 
 def _record_id(*identity: object) -> str:
-    """The same in every task and attempt, so that a revisit can name a response written elsewhere."""
+    """The same in every task, so that a revisit can name a response written elsewhere."""
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, ascii(identity))}>"
 
 

@@ -37,7 +37,7 @@ def digest(content: bytes) -> str:
 
 
 def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
-    """A compressed record with those of the fields that are not None. None may have a line break."""
+    """A compressed record with the fields that have a value. Values must not have line breaks."""
     fields = {**fields, "WARC-Block-Digest": digest(block), "Content-Length": len(block)}
     lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
     header = "\r\n".join(["WARC/1.1", *lines]).encode()

@@ -28,7 +28,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for columns of their own.
-CLASHING = """words lines marks x group stratum kept size grams block key row rest others score spans
+CLASHING = """words lines marks x group stratum kept size grams block key row rest others score
     n_lines n_dropped shard sequence_id offset ids start length toxic row_hash text_hash content"""
 
 

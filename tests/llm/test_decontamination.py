@@ -56,14 +56,18 @@ def test_no_short_item_can_be_missed():
     threshold = Threshold.of(0.8)
     for size in range(1, 65):
         length = min(sketch_length(size_partition(size), threshold), size)
-        assert 0 < hits_needed(size, length, threshold) <= length - (size - threshold.share_of(size))
+        assert 0 < hits_needed(size, length, threshold) <= length - (
+            size - threshold.share_of(size)
+        )
 
 
 def test_rows_are_dropped_by_their_own_text(spark):
     # This question is made up for the test.
     item = "Which river runs through the old town of Tomira?"
     benchmark = frame(spark, ITEMS, [(None, item), (1, None), (2, "?!"), (3, "river")])
-    clean = [*enumerate(ODD_TEXTS), (None, "A river runs through it."), (50, "clean"), (50, "clean")]
+    clean = [
+        *enumerate(ODD_TEXTS), (None, "A river runs through it."), (50, "clean"), (50, "clean")
+    ]
     table = documents(spark, [*clean, (None, item), (50, f"Quiz: {item}")])
     kept = drop_contaminated(table, benchmark)
     assert kept.columns == table.columns

@@ -18,13 +18,17 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 def shingle_set(text, width):
     words = re.findall(rb"\S+", (text or "").encode().lower())
-    return frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words))))
+    return frozenset(
+        tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))
+    )
 
 
 def links_among(sets, similarity):
     least = Fraction(str(similarity))
     pairs = combinations(sorted(sets.items()), 2)
-    return [(a, b, len(x & y)) for (a, x), (b, y) in pairs if x and len(x & y) >= least * len(x | y)]
+    return [
+        (a, b, len(x & y)) for (a, x), (b, y) in pairs if x and len(x & y) >= least * len(x | y)
+    ]
 
 
 def tangled_corpus(seed):
@@ -48,7 +52,9 @@ def test_pairs_are_those_of_a_full_comparison(spark, width, similarity):
     corpus = tangled_corpus(width)
     sets = {doc_id: shingle_set(text, width) for doc_id, text in corpus.items()}
     lowest = {grams: doc_id for doc_id, grams in sorted(sets.items(), reverse=True)}
-    pairs, members = similar_pairs(documents(spark, corpus.items()), width, similarity, block_sets=9)
+    pairs, members = similar_pairs(
+        documents(spark, corpus.items()), width, similarity, block_sets=9
+    )
     expected = links_among({doc_id: grams for grams, doc_id in lowest.items()}, similarity)
     assert len(expected) > 10 and rows(pairs, "doc_id", "other_id", "n_shared") == expected
     assert rows(members) == sorted(
@@ -108,7 +114,9 @@ def test_each_filter_rules_out_its_own_case():
 
 def test_one_row_of_each_group_stays(spark):
     long_text = prose(random.Random(14), 400_000)
-    staying = [(None, "a b"), (None, "a b"), (1, "A  b"), (3, None), (4, None), (5, "z"), (7, long_text)]
+    staying = [
+        (None, "a b"), (None, "a b"), (1, "A  b"), (3, None), (4, None), (5, "z"), (7, long_text)
+    ]
     going = [(1, "A  b"), (2, "a\nb"), (5, "y"), (6, "z"), (8, "New start " + long_text[30:])]
     table = documents(spark, staying + going)
     kept = drop_near_duplicates(table)

@@ -31,7 +31,9 @@ def test_viterbi_finds_the_best_of_all_paths(penalty):
 
         def total(path):
             switches = sum(one != other for one, other in pairwise(path))
-            return sum(scores[start + i, label] for i, label in enumerate(path)) - penalty * switches
+            return (
+                sum(scores[start + i, label] for i, label in enumerate(path)) - penalty * switches
+            )
 
         best = max(map(total, product(range(3), repeat=end - start)))
         assert total(labels[start:end]) == pytest.approx(best)
@@ -68,4 +70,6 @@ def test_empty_tables(spark, model):
     assert rows(identify_languages(nothing, model)) == []
     assert rows(identify_languages(documents(spark, [(1, "")]), model)) == [(1, "und", 0.0, [])]
     untrained = train_language_model(nothing)
-    assert rows(identify_languages(documents(spark, [(1, "a")]), untrained)) == [(1, "und", 0.0, [])]
+    assert rows(identify_languages(documents(spark, [(1, "a")]), untrained)) == [
+        (1, "und", 0.0, [])
+    ]

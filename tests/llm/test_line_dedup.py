@@ -18,7 +18,9 @@ def key_of(line):
 @pytest.fixture(scope="module")
 def corpus():
     draw = random.Random(15)
-    lines = ["ninechars", "exactly 10", "ééééééééé", "Été à Tomira", "été à tomira", "", "\xa0exactly 10"]
+    lines = [
+        "ninechars", "exactly 10", "ééééééééé", "Été à Tomira", "été à tomira", "", "\xa0exactly 10"
+    ]
     lines += [prose(draw, 4) for _ in range(300)]
 
     def text():
@@ -46,7 +48,9 @@ def test_the_hash_is_minimal_perfect_and_small(count):
 
 @pytest.mark.parametrize("resident_bytes", [RESIDENT_BYTES, 0])
 @pytest.mark.parametrize("min_documents", [2, 4])
-def test_both_ways_of_probing_equal_plain_counting(spark, corpus, index, min_documents, resident_bytes):
+def test_both_ways_of_probing_equal_plain_counting(
+    spark, corpus, index, min_documents, resident_bytes
+):
     holders = defaultdict(set)
     for doc_id, text in corpus:
         for key in map(key_of, (text or "").split("\n")):

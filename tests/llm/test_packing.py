@@ -52,7 +52,9 @@ def test_an_item_that_cannot_fit_is_refused():
 
 def test_sequences_hold_every_id_once(spark):
     draw = random.Random(6)
-    texts = [*ODD_TEXTS, "a " * 63, "a " * 64, *(prose(draw, draw.randrange(90)) for _ in range(80))]
+    texts = [
+        *ODD_TEXTS, "a " * 63, "a " * 64, *(prose(draw, draw.randrange(90)) for _ in range(80))
+    ]
     given = [*enumerate(texts), (None, "no id"), *[(500, prose(draw, 5000))] * 2]
     vocabulary = load_vocabulary(spark, PACKING_VOCABULARY)
     expected = Counter()
@@ -74,7 +76,10 @@ def test_sequences_hold_every_id_once(spark):
 
 def test_shards_waste_little_and_do_not_depend_on_partitioning(spark):
     draw = random.Random(7)
-    pieces = [(n, 0, draw.choice([300, draw.randint(1, 900), draw.randint(1, 2048)]), "x") for n in range(6000)]
+    pieces = [
+        (n, 0, draw.choice([300, draw.randint(1, 900), draw.randint(1, 2048)]), "x")
+        for n in range(6000)
+    ]
     table = frame(spark, "doc_id long, piece int, length long, offset string", pieces)
     one, other = (rows(place_pieces(table.repartition(n), shard_pieces=2000)) for n in (2, 5))
     assert one == other

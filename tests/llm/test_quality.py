@@ -22,7 +22,9 @@ def counted(text):
     lines = [line for line in text.split("\n") if line.strip(" \t\v\f\r")]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     uses = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(5)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(5)
+    }
     symbols = sum(map(text.count, "#*$%&|<>"))
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -30,10 +32,15 @@ def counted(text):
 def test_statistics_equal_plain_counting(spark):
     draw = random.Random(8)
     parts = ["a ", "b ", "a\n", "A\t", "#<é📉 ", "\r\n", " \n"]
-    texts = ["".join(draw.choices(parts, [9, 5, 3, 1, 1, 1, 1], k=draw.randrange(60))) for _ in range(300)]
+    texts = [
+        "".join(draw.choices(parts, [9, 5, 3, 1, 1, 1, 1], k=draw.randrange(60)))
+        for _ in range(300)
+    ]
     texts += [*ODD_TEXTS, "a " * 5, "a " * 6, prose(draw, 200_000) + " and so on and on" * 3]
     found = with_text_statistics(texts_of(documents(spark, enumerate(texts))))
-    assert rows(found, "doc_id", *BASE) == [(n, *counted(text or "")) for n, text in enumerate(texts)]
+    assert rows(found, "doc_id", *BASE) == [
+        (n, *counted(text or "")) for n, text in enumerate(texts)
+    ]
 
 
 def test_a_third_of_outliers_does_not_move_the_fit(spark):
@@ -42,7 +49,9 @@ def test_a_third_of_outliers_does_not_move_the_fit(spark):
     clean = draw.multivariate_normal([3, -1], covariance, 4000)
     # Unusual only in combination: each of the two values alone is within the clean range.
     outliers = draw.normal([6, -4], 0.4, (2000, 2))
-    members = [("mixed", x) for x in [*clean.tolist(), *outliers.tolist()]] + [("tied", [1.0, 2.0])] * 9
+    members = (
+        [("mixed", x) for x in [*clean.tolist(), *outliers.tolist()]] + [("tied", [1.0, 2.0])] * 9
+    )
     fits = fit_robustly(frame(spark, "stratum string, x array<double>", members), [0.05, 0.1], 0.6)
     (_, center, precision), (_, tied_center, tied_precision) = rows(fits)
     assert center == pytest.approx([3, -1], abs=0.06)
@@ -80,7 +89,11 @@ def test_the_base_rules_hold_at_their_edges(spark):
         return " ".join(["a b c d e", *(f"w{n}" for n in range(words - 10)), "a b c d e"])
 
     texts = ["a b c d e f g h i", "a b c d e f g h i j", with_repeats(49), with_repeats(50)]
-    found = assess_quality(documents(spark, [(n, text, "aa", "web") for n, text in enumerate(texts)], GROUPS))
+    found = assess_quality(
+        documents(spark, [(n, text, "aa", "web") for n, text in enumerate(texts)], GROUPS)
+    )
     verdicts = sorted(records(found), key=lambda row: row["doc_id"])
     assert [row["base_failed"] for row in verdicts] == [True, False, True, False]
-    assert all((row["distance"] is None and not row["kept"]) == row["base_failed"] for row in verdicts)
+    assert all(
+        (row["distance"] is None and not row["kept"]) == row["base_failed"] for row in verdicts
+    )

@@ -28,9 +28,13 @@ def checksum(ids):
     return zlib.crc32(np.array(ids, "<u4"))
 
 
-@pytest.mark.parametrize("query", ["benchmark_overlaps", "near_duplicate_components", "deduplicated_lines"])
+@pytest.mark.parametrize(
+    "query", ["benchmark_overlaps", "near_duplicate_components", "deduplicated_lines"]
+)
 def test_query_matches_its_definition(spark, small_tables, query):
-    assert_same(getattr(queries, query)(spark, small_tables), sql_result(small_tables, definition(query)))
+    assert_same(
+        getattr(queries, query)(spark, small_tables), sql_result(small_tables, definition(query))
+    )
 
 
 def test_languages_of_held_out_documents_are_right(spark, small_tables, docs):
@@ -51,7 +55,8 @@ def test_token_digests_match_the_tokenizers(spark, small_tables, docs):
     ids = [plain_ids(queries.FILE_VOCABULARY, text) for _, text in texts]
     starts = accumulate(map(len, ids), initial=0)
     assert rows(queries.token_file_contents(spark, small_tables)) == [
-        (doc_id, start, len(own), checksum(own)) for (doc_id, _), start, own in zip(texts, starts, ids)
+        (doc_id, start, len(own), checksum(own))
+        for (doc_id, _), start, own in zip(texts, starts, ids)
     ]
     ids = [plain_ids(queries.PACKING_VOCABULARY, text) for _, text in texts]
     pieces = rows(queries.packed_pieces(spark, small_tables))
@@ -76,7 +81,9 @@ def test_secrets_are_listed_and_digested(spark, output_dir):
 
 def test_every_page_is_read_back(spark, small_tables):
     pages = read_table(spark, small_tables, "pages").select("page_id", F.octet_length("html"))
-    assert rows(queries.archived_pages(spark, small_tables), "page_id", "payload_bytes") == rows(pages)
+    assert rows(
+        queries.archived_pages(spark, small_tables), "page_id", "payload_bytes"
+    ) == rows(pages)
 
 
 def test_each_stage_takes_out_its_own_kind(spark, output_dir):
@@ -84,8 +91,12 @@ def test_each_stage_takes_out_its_own_kind(spark, output_dir):
     texts = {n: prose(draw, 150).replace("\n", " ") for n in range(100, 170)}
     item, footer = prose(draw, 20), "\nA footer that two documents share."
     given = texts | dict(enumerate(ODD_TEXTS[:7])) | {n: texts[n] + footer for n in (101, 102)}
-    given |= {200: texts[100] + " Amen.", 201: f"{prose(draw, 150)} {item}", 202: prose(draw, 150).upper()}
-    frame(spark, "item_id long, text string", [(1, item)]).write.parquet(f"{output_dir}/benchmark.parquet")
+    given |= {
+        200: texts[100] + " Amen.", 201: f"{prose(draw, 150)} {item}", 202: prose(draw, 150).upper()
+    }
+    frame(spark, "item_id long, text string", [(1, item)]).write.parquet(
+        f"{output_dir}/benchmark.parquet"
+    )
     described = [(*row, "aa", None, None) for row in given.items()]
     tables = [documents(spark, described, "lang string, source string, n_chars long")]
     for _, stage in corpus_pipeline.STAGES:
@@ -95,10 +106,14 @@ def test_each_stage_takes_out_its_own_kind(spark, output_dir):
     left = [{doc_id for (doc_id,) in rows(table, "doc_id")} for table in tables[1:]]
     assert [ids ^ texts.keys() for ids in left] == [{200, 201}, {200, 201}, {201}, set(), set()]
     kept = texts | {101: texts[101] + footer}
-    assert rows(tables[-2], "doc_id", "text", "n_chars") == [(n, text, len(text)) for n, text in kept.items()]
+    assert rows(tables[-2], "doc_id", "text", "n_chars") == [
+        (n, text, len(text)) for n, text in kept.items()
+    ]
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, output_dir):
-    documents(spark, [], "lang string, source string").write.parquet(f"{output_dir}/documents.parquet")
+    documents(spark, [], "lang string, source string").write.parquet(
+        f"{output_dir}/documents.parquet"
+    )
     frame(spark, "item_id long, text string", []).write.parquet(f"{output_dir}/benchmark.parquet")
     assert rows(corpus_pipeline.run(spark, output_dir)) == []

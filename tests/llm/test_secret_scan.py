@@ -5,7 +5,13 @@ from collections import Counter
 
 import pytest
 
-from oddsmill.llm.secret_scan import ENCODINGS, find_secrets, first_cleared_step, infer_encoding, randomness
+from oddsmill.llm.secret_scan import (
+    ENCODINGS,
+    find_secrets,
+    first_cleared_step,
+    infer_encoding,
+    randomness,
+)
 from tests.comparing import records, rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
@@ -27,7 +33,9 @@ def key(draw, encoding, length):
 
 
 def secrets(spark, texts):
-    found = sorted(records(find_secrets(documents(spark, enumerate(texts)))), key=lambda row: row["doc_id"])
+    found = sorted(
+        records(find_secrets(documents(spark, enumerate(texts)))), key=lambda row: row["doc_id"]
+    )
     return [
         [(span["kind"], text[span["start"] : span["end"]]) for span in row["secrets"]]
         for text, row in zip(texts, found, strict=True)
@@ -52,9 +60,13 @@ def test_patterns_match_leftmost_and_failing_matches_are_dropped(spark):
 def test_random_strings_are_reported_and_ordinary_ones_cleared(spark):
     draw = random.Random(11)
     names = ["hex", "base32", "base36", "base62", "base64", "base64url"]
-    keys = [key(draw, name, length) for name in names for length in (24, 40, 200) for _ in range(20)]
+    keys = [
+        key(draw, name, length) for name in names for length in (24, 40, 200) for _ in range(20)
+    ]
     in_path = "Qm7xK2pZr9LwT4vBn8YsD1hJ"
-    texts = [f"see {word}." for word in keys + ORDINARY * 20] + [f"org/services/hooks/incoming/{in_path}"]
+    texts = [f"see {word}." for word in keys + ORDINARY * 20] + [
+        f"org/services/hooks/incoming/{in_path}"
+    ]
     found = secrets(spark, texts)
     reported = [[string for _, string in spans] for spans in found]
     assert sum(strings == [word] for strings, word in zip(reported, keys)) >= 0.97 * len(keys)
@@ -71,7 +83,14 @@ def test_p_values_of_random_strings_are_about_uniform(encoding):
 
 
 def test_the_narrowest_encoding_is_inferred():
-    strings = {"123": "decimal", "1f": "hex", "Z2": "base32", "Z9": "base36", "abc": "base62", "a+": "base64"}
+    strings = {
+        "123": "decimal",
+        "1f": "hex",
+        "Z2": "base32",
+        "Z9": "base36",
+        "abc": "base62",
+        "a+": "base64",
+    }
     assert {string: infer_encoding(string).name for string in strings} == strings
     assert infer_encoding("a+-") is None
 
@@ -79,7 +98,9 @@ def test_the_narrowest_encoding_is_inferred():
 @pytest.mark.parametrize("structured", [0, 5, 400])
 def test_the_limit_is_that_of_benjamini_and_hochberg(structured):
     draw = random.Random(structured)
-    steps = [draw.randrange(45) for _ in range(100)] + [draw.randrange(30, 99) for _ in range(structured)]
+    steps = [draw.randrange(45) for _ in range(100)] + [
+        draw.randrange(30, 99) for _ in range(structured)
+    ]
     p_values = sorted(10 ** (-step / 20) for step in steps)
     passing = [rank for rank, p in enumerate(p_values, 1) if p <= 0.01 * rank / len(steps)]
     limit = first_cleared_step(Counter(steps), 0.01)
@@ -87,5 +108,7 @@ def test_the_limit_is_that_of_benjamini_and_hochberg(structured):
 
 
 def test_every_row_has_a_result(spark):
-    assert rows(find_secrets(documents(spark, [(None, None), (1, "a"), (1, "a")])), "secrets") == [([],)] * 3
+    assert rows(
+        find_secrets(documents(spark, [(None, None), (1, "a"), (1, "a")])), "secrets"
+    ) == [([],)] * 3
     assert rows(find_secrets(documents(spark, []))) == []

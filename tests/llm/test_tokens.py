@@ -19,7 +19,9 @@ from tests.comparing import rows
 from tests.llm.corpora import ODD_TEXTS, documents, plain_ids, prose, tokenizer
 
 FRAGMENTS = [*"aS1.,!' \n\t\r\x1c\x85\xa0\u2003\u3000\u0301éΣ日📉", "  ", "'ll", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(), min_size=1)
+TEXTS = st.lists(
+    st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(), min_size=1
+)
 
 
 @pytest.mark.parametrize("file_name", [FILE_VOCABULARY, PACKING_VOCABULARY])
@@ -49,7 +51,9 @@ def test_a_vocabulary_with_tokens_across_blanks_gets_whole_texts():
 def test_coded_ids_come_back(count, alphabet):
     draw = np.random.default_rng(count)
     ids = np.where(draw.random(count) < 0.5, alphabet - 1, draw.integers(alphabet, size=count))
-    assert np.array_equal(range_coder.decode(range_coder.encode(ids, alphabet), count, alphabet), ids)
+    assert np.array_equal(
+        range_coder.decode(range_coder.encode(ids, alphabet), count, alphabet), ids
+    )
 
 
 def test_each_order_of_context_saves_bits():
@@ -68,20 +72,31 @@ def test_each_order_of_context_saves_bits():
 
 
 def test_every_damaged_byte_of_a_block_is_noticed():
-    block = Block(pa.array([None, -(2**63), 2**63 - 1]), np.array([1, 2, 3]), np.arange(6, dtype=ID_TYPE))
+    block = Block(
+        pa.array([None, -(2**63), 2**63 - 1]), np.array([1, 2, 3]), np.arange(6, dtype=ID_TYPE)
+    )
     stored = block.to_bytes()
     assert Block.from_bytes(stored).doc_ids == block.doc_ids
     for place in range(len(stored)):
         # These blocks are corrupted on purpose.
-        for damaged in (stored[:place], stored[:place] + bytes([stored[place] ^ 1]) + stored[place + 1 :]):
+        for damaged in (
+            stored[:place], stored[:place] + bytes([stored[place] ^ 1]) + stored[place + 1 :]
+        ):
             with pytest.raises(DamagedBlock):
                 Block.from_bytes(damaged)
 
 
 def test_files_hold_all_documents_in_order(spark, output_dir):
     draw = random.Random(5)
-    texts = [*ODD_TEXTS, *(prose(draw, draw.randrange(300)) for _ in range(60)), prose(draw, 60_000)]
-    given = [*zip(draw.sample(range(-500, 500), len(texts)), texts), (None, "b"), (900, "b"), *[(900, "a")] * 2]
+    texts = [
+        *ODD_TEXTS, *(prose(draw, draw.randrange(300)) for _ in range(60)), prose(draw, 60_000)
+    ]
+    given = [
+        *zip(draw.sample(range(-500, 500), len(texts)), texts),
+        (None, "b"),
+        (900, "b"),
+        *[(900, "a")] * 2,
+    ]
     vocabulary = load_vocabulary(spark, FILE_VOCABULARY)
     write_token_files(documents(spark, given), vocabulary, output_dir, block_ids=3000)
 
@@ -90,7 +105,8 @@ def test_files_hold_all_documents_in_order(spark, output_dir):
     starts = accumulate(map(len, ids), initial=0)
     found = rows(read_token_files(spark, output_dir), "start", "doc_id", "n_tokens", "ids")
     assert [(*row[:3], zlib.crc32(row[3])) for row in found] == [
-        (start, doc_id, len(own), zlib.crc32(own)) for start, (doc_id, _), own in zip(starts, ordered, ids)
+        (start, doc_id, len(own), zlib.crc32(own))
+        for start, (doc_id, _), own in zip(starts, ordered, ids)
     ]
     files = list(Path(output_dir).glob("*.ids"))
     assert sum(file.stat().st_size for file in files) < 1.2 * sum(map(len, ids))

@@ -18,7 +18,9 @@ LABELS = "doc_id long, toxic int"
 def example(draw, number):
     """One word is toxic on its own. Two others are only if they come in order, one word apart."""
     filler = prose(draw, 1)
-    phrase, toxic = [("", 0), ("Blarg!", 1), (f"snork {filler} gump", 1), (f"gump {filler} snork", 0)][number % 4]
+    phrase, toxic = [
+        ("", 0), ("Blarg!", 1), (f"snork {filler} gump", 1), (f"gump {filler} snork", 0)
+    ][number % 4]
     return f"{prose(draw, 8)} {phrase} {prose(draw, 8)}", toxic
 
 
@@ -27,7 +29,9 @@ def model(spark):
     draw = random.Random(16)
     texts, labels = zip(*(example(draw, number) for number in range(2400)))
     docs = documents(spark, [*enumerate(texts), *enumerate(ODD_TEXTS, 5000), (None, "blarg")])
-    marks = frame(spark, LABELS, [*enumerate(labels), (0, 0), (None, 0), (5000, 0), (5001, None), (9999, 1)])
+    marks = frame(
+        spark, LABELS, [*enumerate(labels), (0, 0), (None, 0), (5000, 0), (5001, None), (9999, 1)]
+    )
     return train_toxicity_model(docs, marks, max_examples=2300, shard_examples=800)
 
 
@@ -49,7 +53,9 @@ def test_every_whole_text_has_a_score(spark, model):
 
 def test_a_model_without_examples_knows_nothing(spark):
     docs = documents(spark, [(1, "blarg")])
-    assert rows(score_toxicity(docs, train_toxicity_model(docs, frame(spark, LABELS, [])))) == [(1, 0.5)]
+    assert rows(
+        score_toxicity(docs, train_toxicity_model(docs, frame(spark, LABELS, [])))
+    ) == [(1, 0.5)]
 
 
 def test_updates_follow_the_published_rule():
@@ -66,7 +72,9 @@ def test_updates_follow_the_published_rule():
         label = int(2 in features)
         gradient = 1 / (1 + math.exp(-sum(map(weight, features)))) - label
         for i in features:
-            z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / rates.alpha * weight(i)
+            z[i] += gradient - (
+                math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])
+            ) / rates.alpha * weight(i)
             n[i] += gradient**2
         learner.update(np.array(features), np.ones(3, np.float32), label)
     learned = learner.state(always=np.arange(6)).weights(rates)

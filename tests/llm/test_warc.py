@@ -39,7 +39,11 @@ def test_merged_runs_are_sorted(runs):
 
 @pytest.mark.parametrize("min_revisit_bytes", [0, 5])
 def test_payloads_are_stored_once_and_come_back(spark, output_dir, min_revisit_bytes):
-    bodies = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", random.Random(1).randbytes(10**6).hex()]
+    bodies = [
+        *ODD_TEXTS,
+        "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n",
+        random.Random(1).randbytes(10**6).hex(),
+    ]
     urls = [None, "http://a.example/é x\r\nWARC-Type: revisit"]
     pages = [(n, urls[n % 2], html, None) for n, html in enumerate(bodies * 2)]
     pages += [pages[-1], (None, "", "a", at()), (None, "", "only one", at())]
@@ -52,7 +56,9 @@ def test_payloads_are_stored_once_and_come_back(spark, output_dir, min_revisit_b
         stored = ("revisit", largest[payload], None) if revisits else ("response", None, payload)
         expected[(page_id, len(payload), digest, *stored)] += 1
 
-    captures = resolve_revisits(archived(spark, pages, output_dir, min_revisit_bytes=min_revisit_bytes))
+    captures = resolve_revisits(
+        archived(spark, pages, output_dir, min_revisit_bytes=min_revisit_bytes)
+    )
     shown = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"
     assert Counter(rows(captures, *shown)) == expected
     for file in Path(output_dir).glob("*.warc.gz"):
@@ -62,7 +68,10 @@ def test_payloads_are_stored_once_and_come_back(spark, output_dir, min_revisit_b
 def test_the_index_orders_all_captures_and_numbers_their_visits(spark, output_dir):
     draw = random.Random(19)
     hosts = [draw.choice(["hot", f"h{draw.randrange(40)}"]) for _ in range(600)]
-    pages = [(n, f"http://{host}.example/", str(n), at(hours=draw.randrange(50))) for n, host in enumerate(hosts)]
+    pages = [
+        (n, f"http://{host}.example/", str(n), at(hours=draw.randrange(50)))
+        for n, host in enumerate(hosts)
+    ]
     histories = capture_histories(archived(spark, pages, output_dir), range_captures=60)
     index = sorted(records(histories), key=lambda row: (row["part"], row["position"]))
 
