@@ -25,6 +25,7 @@ from oddsmill.sources.stored import Stored
 _STRENGTHS = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0, 64.0, 1e6)
 # A market stands on the shelf of its category and on this one. Categories are lower case.
 _EVERYTHING = "ALL"
+_RANKS_AT_ONCE = 64
 
 
 def recommend_markets(
@@ -58,14 +59,14 @@ def recommend_markets(
     strength = _best_strength(tastes, total)
 
     # A shelf is read far enough down to leave `places` markets after those already traded.
-    wanted = f"explode(sequence(1L, traded_running + {places})) AS rank"
+    wanted = f"traded_running + {places} AS depth"
     requests = tastes.selectExpr(
         "proxy_wallet", "history", "category AS shelf", "traded / category_pairs AS liking", wanted
     ).union(wallets.selectExpr("proxy_wallet", "history", f"'{_EVERYTHING}'", "0D", wanted))
     score = F.col("traders") * (F.col("liking") + strength / total) / (F.col("history") + strength)
     best_first = Window.partitionBy("proxy_wallet").orderBy(F.desc("score"), "condition_id")
     return (
-        skew_join(requests, _shelves(markets), ["shelf", "rank"], "inner")
+        skew_join(_by_rank(requests), _shelves(markets), ["shelf", "rank"], "inner")
         .groupBy("proxy_wallet", "condition_id")
         .agg(F.max(score).alias("score"))
         .join(pairs, ["proxy_wallet", "condition_id"], "left_anti")
@@ -75,6 +76,14 @@ def recommend_markets(
     )
 
 
+def _by_rank(requests: DataFrame) -> DataFrame:
+    """A row for each ``rank`` down to a request's ``depth``. Many tasks unroll a deep request."""
+    tops = F.expr(f"explode(sequence(1L, depth, {_RANKS_AT_ONCE}))")
+    stretches = requests.withColumn("top", tops).repartition("proxy_wallet", "shelf", "top")
+    ranks = F.sequence("top", F.least("depth", F.col("top") + _RANKS_AT_ONCE - 1))
+    return stretches.withColumn("rank", F.explode(ranks))
+
+
 def _traded_markets(pairs: DataFrame, stored_markets: DataFrame, as_of: datetime) -> DataFrame:
     """Each traded market with its category, its traders, and those summed over the category."""
     listed = stored_markets.groupBy("condition_id").agg(

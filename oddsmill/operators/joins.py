@@ -41,7 +41,19 @@ def sieved(rows: DataFrame, wanted: DataFrame, key: Sequence[str | Column]) -> D
     The keys are broadcast as a bitmap of bounded size, so the table is never shuffled, however many
     they are. Ten million keys let 7% of the other rows through.
     """
+    return _sieve(rows, wanted, key, "left_semi")
 
+
+def excluding(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a large table that have none of the keys in `unwanted`.
+
+    The table is scanned twice, so that only the rows that the sieve holds back are shuffled.
+    """
+    cleared = skew_join(sieved(rows, unwanted, key), unwanted, key, "left_anti")
+    return _sieve(rows, unwanted, key, "left_anti").unionByName(cleared)
+
+
+def _sieve(rows: DataFrame, wanted: DataFrame, key: Sequence[str | Column], how: str) -> DataFrame:
     def place(*values: str | Column) -> Column:
         return F.pmod(F.xxhash64(*values), F.lit(64 * _SIEVE_WORDS)).alias("_place")
 
@@ -55,7 +67,7 @@ def sieved(rows: DataFrame, wanted: DataFrame, key: Sequence[str | Column]) -> D
     )
     is_set = F.expr(f"{word} = _word AND _bits & {bit} != 0")
     placed = rows.select("*", place(*key))
-    return placed.join(F.broadcast(bitmap), is_set, "left_semi").drop("_place")
+    return placed.join(F.broadcast(bitmap), is_set, how).drop("_place")
 
 
 def relabelled(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions.times import HOUR_MS
 from oddsmill.operators import ordered
-from oddsmill.operators.joins import sieved
+from oddsmill.operators.joins import excluding, sieved
 from oddsmill.operators.temporal import as_of_join, totals_around
 from oddsmill.reports.prices import outcome_price_summary, trailing_price_intervals
 from tests.building import at, frame, outcome, price
@@ -109,3 +109,9 @@ def test_a_sieve_keeps_every_wanted_row_and_few_others(spark):
     wanted = spark.range(0, 100_000, 10).selectExpr("int(id) AS id")
     passed = sieved(spark.range(100_000), wanted, ["id"])
     assert passed.where("id % 10 = 0").count() == 10_000 and passed.count() < 10_100
+
+
+def test_rows_that_a_crowded_sieve_holds_back_are_not_lost(spark, monkeypatch):
+    monkeypatch.setattr("oddsmill.operators.joins._SIEVE_WORDS", 2)
+    kept = excluding(spark.range(1000), spark.range(0, 1000, 10), ["id"])
+    assert rows(kept) == [(n,) for n in range(1000) if n % 10]
