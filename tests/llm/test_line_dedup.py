@@ -86,3 +86,11 @@ def test_all_other_columns_stay_as_they_are(spark):
     expected = documents(spark, [(1, "the same long line"), (2, "")])
     cleaned = drop_repeated_lines(table)
     assert cleaned.columns == table.columns and rows(cleaned) == rows(expected)
+
+
+def test_columns_of_any_type_pass_through(spark):
+    table = spark.sql(
+        """SELECT 1 AS doc_id, 'a' AS text, timestamp'2025-01-01 10:00' AS seen, NULL AS nothing,
+        map('k', array(1.5)) AS nested, named_struct('day', date'2025-01-01') AS others"""
+    )
+    assert drop_repeated_lines(table).collect() == table.collect()
