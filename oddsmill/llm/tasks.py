@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import io
 import math
+import os
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager
 from pathlib import Path
 from typing import Any
+from urllib.parse import quote
 from weakref import WeakSet
 
 import numpy as np
@@ -32,7 +34,7 @@ Columns = Mapping[str, Any]
 SLICE_BYTES = 1 << 20
 
 _FAN_IN = 64
-_PACKAGE = Path(__file__).parents[1]
+_PACKAGE = Path(__file__).absolute().parents[1]
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
@@ -130,15 +132,23 @@ def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
 
 
 def _ship_package(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application, unless it came as an archive."""
+    """Let the executors import this library, unless it came as an archive that they have too."""
     context = spark.sparkContext
     if context in _shipped_to or not _PACKAGE.is_dir():
         return
+    if context.master.partition("[")[0] == "local":
+        paths = str(_PACKAGE.parent), context.environment.get("PYTHONPATH")
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
+    else:
+        folder, name = OwnFolder(spark, scratch_root(spark), "library"), f"{_PACKAGE.name}.zip"
+        folder.create_file(name, _packed_sources())
+        context.addPyFile(quote((folder / name).absolute(), safe=":/@"))
+    _shipped_to.add(context)
+
+
+def _packed_sources() -> bytes:
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(str(source.relative_to(_PACKAGE.parent)), source.read_bytes())
-    folder, name = OwnFolder(spark, scratch_root(spark), "library"), f"{_PACKAGE.name}.zip"
-    folder.create_file(name, packed.getvalue())
-    context.addPyFile((folder / name).absolute())
-    _shipped_to.add(context)
+    return packed.getvalue()
