@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmill.operators.joins import skew_join
+from oddsmill.operators.joins import excluding
 from oddsmill.runtime.scratch import materialize
 
 
@@ -44,10 +44,10 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 def without_keys(docs: DataFrame, content: Column, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` and `content` are not a row of the two columns of `unwanted`.
 
-    `content` tells apart rows whose id is repeated or null. The unwanted rows are written first, so
-    that Spark knows their size and shuffles the texts only if they are too many to broadcast.
+    `content` tells apart rows whose id is repeated or null. Of the texts that stay, only those
+    that a bitmap of the unwanted keys cannot clear are shuffled.
     """
     keys = materialize(unwanted.toDF("id", "content").select(F.struct("*").alias("key")).distinct())
     key = F.struct(F.col("doc_id").cast("long").alias("id"), content.alias("content"))
     keyed = docs.select(F.struct(*columns_of(docs)).alias("row"), key.alias("key"))
-    return skew_join(keyed, keys, ["key"], "left_anti").select("row.*")
+    return excluding(keyed, keys, ["key"]).select("row.*")
