@@ -30,7 +30,7 @@ def columns_of(docs: DataFrame) -> list[str]:
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """The rows with a ``doc_id``; of several with the same, the one whose text sorts last.
+    """The rows with a ``doc_id``; of several with the same, one whose text sorts last.
 
     Texts are shuffled only if a look at the ids alone shows that some id is repeated.
     """

@@ -70,6 +70,9 @@ def near_duplicate_groups(
     Each block first meets only the lead block of each of its prefix n-grams, which connects a large
     group of near copies at linear cost. The other tiles are searched only for sets that are still
     outside the largest group of an n-gram.
+
+    A null or wordless text is a group of its own. Rows without a ``doc_id`` have no row in the
+    result, and rows that share one have a single row, for the text that sorts last.
     """
     join = _BlockJoin(docs, width, Threshold.of(similarity), block_sets)
     leading, others = join.crossing.where("block = lead"), join.crossing.where("block != lead")
