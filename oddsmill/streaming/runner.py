@@ -67,7 +67,8 @@ class Stream:
         """Merge the files that have landed since the last run, batch by batch, as one recorded run.
 
         A new warehouse starts from the stored tables in `seed_dir`, by default `landing_dir`. If a
-        needed table is missing, the run fails before any file is consumed.
+        needed table is missing, the run fails before any file is consumed. It is logged in the
+        output folder, unless jobs that run in turn share a `log_dir`.
         """
         warehouse = Warehouse(spark, output_dir, seed_dir or landing_dir)
         before, progress = warehouse.snapshot(), self.stage.progress
