@@ -40,7 +40,7 @@ _PAIR_VALUE = 0.25
 
 
 class ToxicityModel(NamedTuple):
-    """The features whose weight is not zero, ascending, and those weights."""
+    """The features whose weight is not zero, ascending, and what each adds to the log odds."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -84,7 +84,7 @@ def train_toxicity_model(
     state = State(np.zeros(1, np.int64), np.zeros(1), np.zeros(1))
     for _ in range(epochs):
         state = _train_epoch(examples, state, rates)
-    weights = state.weights(rates).astype(np.float32)
+    weights = state.weights(rates).astype(np.float32) * _values(state.features)
     return ToxicityModel(state.features[weights != 0].astype(np.int32), weights[weights != 0])
 
 

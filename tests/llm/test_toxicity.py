@@ -51,6 +51,16 @@ def test_every_whole_text_has_a_score(spark, model):
     assert rows(score_toxicity(documents(spark, []), model)) == []
 
 
+def test_a_phrase_scores_as_often_as_it_is_toxic(spark):
+    """The same two words are toxic 7 times in 10 in one order, and 3 times in the other."""
+    texts = ["snork gump", "gump snork"]
+    labels = [(number, int(number // 2 % 10 < (7, 3)[number % 2])) for number in range(2000)]
+    docs, gentle = documents(spark, enumerate(texts * 1000)), Rates(alpha=0.3, l1=1.0)
+    model = train_toxicity_model(docs, frame(spark, LABELS, labels), rates=gentle)
+    scores = dict(rows(score_toxicity(documents(spark, enumerate(texts)), model)))
+    assert scores == pytest.approx({0: 0.7, 1: 0.3}, abs=0.06)
+
+
 def test_a_model_without_examples_knows_nothing(spark):
     docs = documents(spark, [(1, "blarg")])
     assert rows(
