@@ -19,6 +19,7 @@ from oddsmill.llm.arrays import as_binary, offsets_of, owners_of, places_by_key
 from oddsmill.llm.documents import texts_of
 from oddsmill.llm.tasks import Columns, map_groups, map_slices, parts_for
 from oddsmill.llm.tokens import TOKEN_SLICE_BYTES, Vocabulary
+from oddsmill.operators.joins import skew_join
 from oddsmill.runtime.scratch import materialize_measured
 
 SEQUENCE_TOKENS = 2048
@@ -61,7 +62,8 @@ def place_pieces(
     """Add each piece's ``sequence_id`` and its ``offset`` there, replacing columns so named.
 
     Sequences have no gaps and at most `capacity` ids. Pieces of equal length are used in the order
-    of ``doc_id`` and ``piece``, so the result does not depend on how the input is partitioned.
+    of ``doc_id`` and ``piece``. Where these two tell all pieces apart, the result does not depend
+    on how the input is partitioned.
     """
     numbered = pieces.drop("sequence_id", "offset").withColumn(
         "_piece_key", F.monotonically_increasing_id()
@@ -82,9 +84,7 @@ def place_pieces(
             "offset": before[:-1] - before[firsts[numbers]],
         }
 
-    dealt = numbered.select("_piece_key", "doc_id", "piece", "length").withColumn(
-        "shard", F.pmod(F.xxhash64(F.coalesce("doc_id", "_piece_key"), "piece"), F.lit(shards))
-    )
+    dealt = _dealt(numbered.select("_piece_key", "doc_id", "piece", "length"), shards)
     places = map_groups(dealt, ["shard"], pack, "_piece_key long, sequence_id long, offset long")
     return numbered.join(places, "_piece_key").drop("_piece_key")
 
@@ -123,6 +123,16 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> Iterator[list[int]]:
         yield packed
 
 
+def _dealt(pieces: DataFrame, shards: int) -> DataFrame:
+    """Add a ``shard`` by ``doc_id`` and ``piece``. Rows that share both are dealt one by one."""
+    named = pieces.withColumn("name", F.xxhash64("doc_id", "piece"))
+    shared = named.groupBy("name").count().where("count > 1")
+    ticket = F.when(F.isnull("count"), F.col("name")).otherwise(F.xxhash64("_piece_key"))
+    return skew_join(named, shared, ["name"], "left").select(
+        *pieces.columns, F.pmod(ticket, F.lit(shards)).alias("shard")
+    )
+
+
 class _Stock:
     """The items that are not packed yet, by length."""
 

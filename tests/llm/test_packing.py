@@ -74,6 +74,15 @@ def test_sequences_hold_every_id_once(spark):
     assert rows(place_pieces(cut_pieces(documents(spark, []), vocabulary))) == []
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_rows_with_one_id_are_spread_over_the_shards(spark, hot_id):
+    pieces = [(hot_id if n % 2 else 100 + n, 0, 2048) for n in range(2000)]
+    table = frame(spark, "doc_id long, piece int, length long", pieces)
+    sequences = [number for (number,) in rows(place_pieces(table, shard_pieces=200), "sequence_id")]
+    assert len(set(sequences)) == len(sequences) == 2000
+    assert max(Counter(number % 10 for number in sequences).values()) < 300
+
+
 def test_shards_waste_little_and_do_not_depend_on_partitioning(spark):
     draw = random.Random(7)
     pieces = [
