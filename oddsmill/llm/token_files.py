@@ -40,6 +40,8 @@ from oddsmill.runtime.scratch import materialize
 
 # A block is closed once it has this many ids. The models learn more in a larger one.
 BLOCK_IDS = 2_000_000
+# A boundary between two files is an id and this many characters, so that it can split a hot id.
+_BOUNDARY_CHARACTERS = 64
 
 _MAGIC = b"IDS1"
 _HEADER = struct.Struct("<4sIQIQQI")
@@ -102,7 +104,11 @@ def write_token_files(
                 written.append((name, file.tell(), file.write(block.to_bytes()), len(block.ids)))
         yield as_columns(written, "file", "offset", "bytes", "n_tokens")
 
-    ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = (
+        texts_of(docs)
+        .repartitionByRange("doc_id", F.substring("text", 1, _BOUNDARY_CHARACTERS))
+        .sortWithinPartitions("doc_id", "text")
+    )
     blocks = materialize(
         map_partitions(ordered, write, "file string, offset long, bytes long, n_tokens long")
     )

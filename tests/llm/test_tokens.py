@@ -119,6 +119,19 @@ def test_files_hold_all_documents_in_order(spark, output_dir):
         read_token_files(spark, output_dir).collect()
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_rows_with_one_id_are_spread_over_the_files(spark, output_dir, like_a_cluster, hot_id):
+    draw = random.Random(21)
+    texts = [prose(draw, 30) for _ in range(400)]
+    vocabulary = load_vocabulary(spark, FILE_VOCABULARY)
+    write_token_files(documents(spark, [(hot_id, text) for text in texts]), vocabulary, output_dir)
+    found = rows(read_token_files(spark, output_dir), "start", "ids")
+    assert [np.frombuffer(ids, ID_TYPE).tolist() for _, ids in found] == [
+        plain_ids(FILE_VOCABULARY, text) for text in sorted(texts)
+    ]
+    assert len(list(Path(output_dir).glob("*.ids"))) > 4
+
+
 def test_an_empty_table_makes_no_files(spark):
     folder = write_token_files(documents(spark, []), load_vocabulary(spark, FILE_VOCABULARY))
     assert rows(read_token_files(spark, folder)) == []
