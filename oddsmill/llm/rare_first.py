@@ -32,6 +32,8 @@ from oddsmill.operators.joins import skew_join
 from oddsmill.runtime.scratch import materialize, materialize_measured
 
 BUCKET_SHINGLES = 1_000_000
+# A shuffle cannot have millions of partitions. Beyond this many, a task counts buckets in turn.
+_MOST_TASKS = 100_000
 # Shingles that this many texts of one slice have are counted ahead, and the most widespread of them
 # are broadcast with their counts. They are then dealt by document, so that none floods a bucket.
 _WIDESPREAD_TEXTS, _MOST_WIDESPREAD = 4, 500_000
@@ -145,7 +147,8 @@ def _counted(postings: DataFrame, buckets: int, widespread: Broadcast) -> DataFr
         doc_ids = from_binary(bucket["doc_ids"], "<i8")[0][shared]
         return _packed(_doc_hashes(doc_ids) % buckets, doc_ids, ranked)
 
-    return map_groups(postings.repartitionById(buckets, "bucket"), ["bucket"], count, _POSTINGS)
+    dealt = postings.repartitionById(min(buckets, _MOST_TASKS), "bucket")
+    return map_groups(dealt, ["bucket"], count, _POSTINGS)
 
 
 def _assembled(shared: DataFrame, representatives: DataFrame, threshold: Threshold) -> DataFrame:

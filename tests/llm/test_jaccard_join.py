@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from oddsmill.llm import jaccard_join
+from oddsmill.llm import jaccard_join, rare_first
 from oddsmill.llm.arrays import offsets_of
 from oddsmill.llm.documents import texts_of
 from oddsmill.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
@@ -88,7 +88,9 @@ def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
     assert sum(visits) < 4 * 3000
 
 
-def test_sets_do_not_depend_on_the_number_of_buckets(spark):
+@pytest.mark.parametrize("most_tasks", [3, rare_first._MOST_TASKS])
+def test_sets_do_not_depend_on_the_number_of_buckets(spark, monkeypatch, most_tasks):
+    monkeypatch.setattr(rare_first, "_MOST_TASKS", most_tasks)
     texts = texts_of(documents(spark, tangled_corpus(0).items())).coalesce(1)
     one, many = (rare_first_sets(texts, 2, Threshold.of(0.5), size).sets for size in (10**6, 300))
     assert len(rows(one)) > 100 and rows(one) == rows(many)
