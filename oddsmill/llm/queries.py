@@ -1,6 +1,7 @@
 """Each operator applied to a corpus folder, with its result in a compact form that can be audited.
 
-A corpus folder holds the Parquet tables ``documents``, ``labels``, ``benchmark`` and ``pages``.
+A corpus folder holds the Parquet tables ``documents``, ``labels``, ``benchmark``, ``pages`` and
+``embeddings``.
 """
 
 from __future__ import annotations
@@ -10,12 +11,15 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DEFAULT_RUN_TIME
 from oddsmill.llm.capture_index import capture_histories
+from oddsmill.llm.clustering import cluster_vectors
 from oddsmill.llm.decontamination import find_contamination
 from oddsmill.llm.documents import read_table
+from oddsmill.llm.hard_negatives import mine_hard_negatives
 from oddsmill.llm.jaccard_join import near_duplicate_groups
 from oddsmill.llm.language import identify_languages, train_language_model
 from oddsmill.llm.line_dedup import clean_lines
 from oddsmill.llm.packing import cut_pieces, place_pieces
+from oddsmill.llm.permutation_index import nearest_neighbours
 from oddsmill.llm.quality import assess_quality
 from oddsmill.llm.secret_scan import PATTERNS, find_secrets
 from oddsmill.llm.token_files import read_token_files, write_token_files
@@ -125,6 +129,39 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return index.select("page_id", *stored, "url_key", "visit", "part", "position")
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str, every: int = 20) -> DataFrame:
+    """For each row whose id is divisible by `every`, its 20 nearest among all by inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % every == 0), embeddings)
+
+
+def embedding_triplets(spark: SparkSession, data_dir: str, every: int = 100) -> DataFrame:
+    """For each row whose id is divisible by `every`, its positives and their hard negatives."""
+    return training_triplets(read_table(spark, data_dir, "embeddings"), every)
+
+
+def training_triplets(embeddings: DataFrame, every: int = 100) -> DataFrame:
+    """The `embedding_triplets` of some labelled rows."""
+    return mine_hard_negatives(embeddings.where(F.col("vec_id") % every == 0), embeddings)
+
+
+def embedding_clusters(
+    spark: SparkSession, data_dir: str, dimensions: int = 64, seed: int = 2
+) -> DataFrame:
+    """Each vector's cluster among 40 after five rounds, with inertias and its centroid's digest."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    members, clusters = cluster_vectors(embeddings, dimensions, seed=seed)
+    # There is one row for each of the 40 clusters.
+    described = clusters.selectExpr(
+        "cluster",
+        "inertia AS cluster_inertia",
+        "sum(inertia) OVER () AS inertia",
+        "sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256",
+    )
+    joined = members.join(F.broadcast(described), "cluster")
+    return joined.select(*members.columns, *described.columns[1:])
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -138,5 +175,8 @@ JOBS = {
         packed_pieces,
         token_file_contents,
         archived_pages,
+        embedding_neighbours,
+        embedding_triplets,
+        embedding_clusters,
     )
 }
