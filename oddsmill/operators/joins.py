@@ -22,8 +22,8 @@ def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) ->
     key's hash as well gives the join a partitioning of its own, so it can always be split.
     Spark still broadcasts a side that it measures to be small.
     """
-    key_hash = F.hash(*on)
-    left, right = rows.withColumn(_KEY_HASH, key_hash), other.withColumn(_KEY_HASH, key_hash)
+    key_hash = f"hash({', '.join(f'`{name}`' for name in on)}) AS {_KEY_HASH}"
+    left, right = rows.selectExpr("*", key_hash), other.selectExpr("*", key_hash)
     return left.join(right, [*on, _KEY_HASH], how).drop(_KEY_HASH)
 
 

@@ -6,7 +6,7 @@ reduced per day or per hour first, and windows across a series run over those re
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,6 @@ from oddsmill.functions.times import (
     MINUTE_MS,
     WEEK_MS,
     bucket_start,
-    instant,
     millis_between,
     shifted,
     utc_day,
@@ -27,6 +26,7 @@ from oddsmill.operators.joins import sieved, skew_join
 from oddsmill.operators.ordered import CHUNK, in_chunks
 from oddsmill.runtime.scratch import materialize
 from oddsmill.sources.stored import Stored
+from oddsmill.sources.tables import PRICES
 
 # The trailing intervals that the site offers, beside 'max' for the whole series.
 INTERVALS_MS = {"1m": MINUTE_MS, "1h": HOUR_MS, "6h": 6 * HOUR_MS, "1d": DAY_MS, "1w": WEEK_MS}
@@ -53,8 +53,9 @@ def price_lookback(
 ) -> DataFrame:
     """Extract the last days of all price series, both ends included, with tokens and markets."""
     stored = Stored(spark, data_dir)
-    end = instant(until)
-    recent = stored.prices.where(F.col("ts").between(shifted(end, -int(days * DAY_MS)), end))
+    stored.snapshot.require([PRICES])
+    start, end = until - timedelta(days=days), until + timedelta(milliseconds=1)
+    recent = stored.snapshot.read_between(PRICES, start, end).drop("seq")
     outcomes = stored.outcomes.select("outcome_id", "token_id", "market_id", "outcome_text")
     return skew_join(recent, outcomes, ["outcome_id"], "left")
 

@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 import uuid
+from functools import lru_cache
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1)
+def _path_class(jvm: Any) -> Any:
+    """Looking a class up searches all of Spark's jars, so it is done once."""
+    return getattr(jvm, "org.apache.hadoop.fs.Path")
+
+
 class Location:
     """A file or folder, addressed through Hadoop so that HDFS and object stores work too."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path)
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = _path_class(spark._jvm)(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:

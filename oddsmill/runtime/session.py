@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from contextvars import copy_context
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,6 +23,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A load compiles more than the default 100 classes, and a stream needs them again each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every stream gets a class loader of its own, and compiles all that code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -38,12 +41,15 @@ def build_session(
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give one of the session's settings another value for the length of the block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def side_by_side(
@@ -52,5 +58,10 @@ def side_by_side(
     """Run `job` for a handful of items at once, so that small Spark jobs share the cluster."""
     in_this_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        running = [pool.submit(in_this_session(job), item) for item in items]
+        running = [pool.submit(copy_context().run, in_this_session(job), item) for item in items]
         return [outcome.result() for outcome in running]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run a handful of different jobs `side_by_side`."""
+    return side_by_side(spark, lambda job: job(), jobs)

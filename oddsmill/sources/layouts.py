@@ -13,14 +13,21 @@ from oddsmill.functions.times import DAY_MS
 # Times before 1970 share one partition, and so do those after this day in 2106. A feed with wild
 # times therefore cannot make a folder for each.
 _LAST_DAY = 50_000
+# A Bloom filter rules out a whole row group, so tables that have any get small ones.
+LOOKUP_GROUP_ROWS = 20_000
+# The bits of each column's hash that go into a Z-value.
+_Z_BITS = 15
 
 
 @dataclass(frozen=True)
 class Layout:
     """Rows are partitioned `by` one column: into periods of `days`, or into hash `buckets`.
 
-    Within a file they are sorted by `order`, so that Parquet's statistics rule out most row groups
-    for its first column. Bloom filters do the same for the columns in `lookups`.
+    Within a partition they are sorted by `order`, so that Parquet's statistics rule out most row
+    groups for its first column. Bloom filters do the same for the columns in `lookups`, as far as
+    a value keeps to few row groups. Sorting achieves that for one column only. With two columns
+    `interleaved`, rows are put in Z-order first, and a value of either keeps to about the square
+    root of the number of row groups.
     """
 
     by: str | None = None
@@ -28,6 +35,7 @@ class Layout:
     buckets: int = 0
     order: Sequence[str] = ()
     lookups: Sequence[str] = ()
+    interleaved: Sequence[str] = ()
 
     def partition(self, value: Column | str | None = None) -> Column:
         """The partition of a row, or of a `value` of the partitioning column."""
@@ -39,7 +47,30 @@ class Layout:
         day = F.least(F.greatest(F.unix_millis(value) / DAY_MS, F.lit(0)), F.lit(_LAST_DAY))
         return F.floor(day / self.days).cast("int")
 
+    @property
+    def sort_keys(self) -> list[Column | str]:
+        return [z_value(*self.interleaved), *self.order] if self.interleaved else [*self.order]
+
     @property
     def write_options(self) -> dict[str, str]:
-        filters = {f"parquet.bloom.filter.enabled#{name}": "true" for name in self.lookups}
-        return filters | {"parquet.bloom.filter.adaptive.enabled": "true"}
+        filtered = (*self.interleaved, *self.lookups)
+        if not filtered:
+            return {}
+        return {f"parquet.bloom.filter.enabled#{name}": "true" for name in filtered} | {
+            "parquet.bloom.filter.adaptive.enabled": "true",
+            "parquet.bloom.filter.max.bytes": str(4 * LOOKUP_GROUP_ROWS),
+            "parquet.block.row.count.limit": str(LOOKUP_GROUP_ROWS),
+        }
+
+
+def z_value(one: str, other: str) -> Column:
+    """A number whose bits come in turn from the hashes of two columns.
+
+    Ids are only ever compared for equality, so hashes serve as well as ranks and need no look at
+    the data. Reading a binary number in base 4 puts a zero before each of its bits.
+    """
+
+    def spread(name: str) -> Column:
+        return F.conv(F.bin(F.pmod(F.xxhash64(name), F.lit(1 << _Z_BITS))), 4, 10).cast("long")
+
+    return 2 * spread(one) + spread(other)

@@ -52,6 +52,13 @@ class Table:
     unpack: Callable[[DataFrame], DataFrame] = lambda stored: stored
     layout: Layout = Layout()
 
+    def completed(self, rows: DataFrame) -> DataFrame:
+        """Rows with nulls for those of the table's columns that they lack."""
+        lacking = {name: kind for name, kind in self.columns.items() if name not in rows.columns}
+        return rows.selectExpr(
+            "*", *(f"CAST(NULL AS {kind}) {name}" for name, kind in lacking.items())
+        )
+
 
 _AUDIT = columns("TIMESTAMP", "scraped_at created_in_db")
 # The feed line that supplied a row; null for rows that came with the stored tables.
@@ -103,6 +110,11 @@ STORED_TABLES = (
     STORED_COMMENTS,
     STORED_TRADES,
 )
+# A folder may also hold these. A new warehouse takes them in only if a job asks for that.
+PRIOR_POSITIONS = StoredTable(
+    "prior_positions", {"position_id": "BIGINT"} | shapes.POSITION.columns | _AUDIT
+)
+PRIOR_TAGS = StoredTable("prior_tags", shapes.TAG.columns | _AUDIT)
 
 
 def linked_ids(markets: DataFrame, linked_id: str, *keep: str) -> DataFrame:
@@ -133,8 +145,14 @@ _BY_SLUG = Layout(lookups=("slug",))
 
 MARKETS = Table("markets", _MARKET, ("market_id",), STORED_MARKETS, layout=_BY_SLUG)
 EVENTS = Table("events", _EVENT, ("event_id",), STORED_EVENTS, layout=_BY_SLUG)
-TAGS = Table("tags", shapes.TAG.columns | _AUDIT, ("tag_id",))
-OUTCOMES = Table("outcomes", _OUTCOME, ("outcome_id",), STORED_OUTCOMES)
+TAGS = Table("tags", PRIOR_TAGS.columns, ("tag_id",))
+OUTCOMES = Table(
+    "outcomes",
+    _OUTCOME,
+    ("outcome_id",),
+    STORED_OUTCOMES,
+    layout=Layout(order=("market_id",), lookups=("outcome_id", "token_id", "market_id")),
+)
 EVENT_LINKS = Table(
     "event_links",
     columns("STRING", "market_id event_id"),
@@ -158,8 +176,9 @@ COMMENTS = Table(
     Layout(
         "created_at",
         days=28,
-        order=("event_id", "created_at"),
-        lookups=("event_id", "user_address", "parent_comment_id"),
+        order=("created_at",),
+        lookups=("parent_comment_id",),
+        interleaved=("event_id", "user_address"),
     ),
 )
 PROFILES = Table("profiles", shapes.PROFILE.columns, ("address",), STORED_PROFILES)
@@ -200,9 +219,10 @@ ERROR_BUDGETS = Table(
     | columns("BIGINT", "stop_seq lines_after_stop"),
     ("run_id",),
 )
+# Only positions that were taken over from elsewhere have a ``position_id``.
 POSITIONS = Table(
     "positions",
-    _LINEAGE | {"run_id": "BIGINT"} | shapes.POSITION.columns | _AUDIT,
+    _LINEAGE | {"run_id": "BIGINT"} | PRIOR_POSITIONS.columns,
     ("proxy_wallet",),
     layout=Layout(order=("proxy_wallet",), lookups=("proxy_wallet", "condition_id")),
 )
@@ -216,7 +236,13 @@ TRADES = Table(
     ("transaction_hash",),
     STORED_TRADES,
     _without_lineage,
-    Layout("ts", days=7, order=("proxy_wallet", "ts"), lookups=("condition_id",)),
+    Layout(
+        "ts",
+        days=7,
+        order=("ts",),
+        lookups=("transaction_hash",),
+        interleaved=("proxy_wallet", "condition_id"),
+    ),
 )
 
 SNAPSHOT_METRICS = columns(

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
@@ -37,6 +37,8 @@ _BOOKKEEPING = _ORIGIN | {"_supersedes": "BOOLEAN", "_cleared": "BOOLEAN", "_par
 # Up to this many superseding keys are broadcast, so that reading a table does not shuffle it.
 _BROADCAST_KEYS = 200_000
 
+_Pruning = Callable[[DataFrame], DataFrame]
+
 
 class ConcurrentLoadError(RuntimeError):
     """Another job published first. Nothing of this one is visible; it can simply be run again."""
@@ -55,6 +57,11 @@ class Change:
     supersedes: str
     cleared: DataFrame | None = None
     is_whole_table: bool = False
+    counted: str = "true"
+
+    def counting(self, condition: str) -> Change:
+        """The same change, of which `Commit.write` counts only the rows with this SQL true."""
+        return Change(**vars(self) | {"counted": condition})
 
 
 def append(table: Table, rows: DataFrame, cleared: DataFrame | None = None) -> Change:
@@ -112,6 +119,8 @@ class Warehouse:
         self.root = root
         self.versions = Location(spark, f"{root}/versions")
         self._seed_dir = seed_dir
+        # Seeds never change, so their files are listed and their plans built once.
+        self.seed_rows: dict[str, DataFrame] = {}
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as of a version, by default the latest. Version 0 is the seed alone."""
@@ -202,8 +211,10 @@ class Snapshot:
 
     def read_partitions(self, table: Table, numbers: DataFrame) -> DataFrame:
         """The partitions that a column names. The table's layout bounds how many there can be."""
-        wanted = [number for (number,) in numbers.distinct().collect()]
-        return self._rows(table).where(F.col("_part").isin(wanted)).drop(*_BOOKKEEPING)
+        # Spark prunes partitions at run time only for a broadcast side that has a filter.
+        wanted = F.broadcast(numbers.toDF("_part").where("_part >= 0").distinct())
+        rows = self._rows(table, prune=lambda scan: scan.join(wanted, "_part", "left_semi"))
+        return rows.drop(*_BOOKKEEPING)
 
     def written_after(self, version: int, table: Table) -> DataFrame:
         """The rows of a table that versions later than `version` added or replaced."""
@@ -222,35 +233,38 @@ class Snapshot:
             commit.rewrite(table, self._rows(table))
         return commit.publish()
 
-    def _rows(self, table: Table, after: int = -1) -> DataFrame:
+    def _rows(
+        self, table: Table, after: int = -1, prune: _Pruning = lambda scan: scan
+    ) -> DataFrame:
         """The current rows that versions later than `after` wrote; the seed counts as version 0."""
         parts = [part for part in self.manifest.parts.get(table.name, []) if part.version > after]
         with_seed = after < 0 and self.leans_on_seed(table)
         if with_seed and not parts:
-            return self._seed_rows(table)
-        rows = self._part_rows(table, parts).where(f"NOT _cleared AND _version > {after}")
+            return prune(self._seed_rows(table))
+        rows = prune(self._part_rows(table, parts)).where(f"NOT _cleared AND _version > {after}")
         if with_seed:
-            return self._without_superseded(table, self._seed_rows(table).union(rows), parts)
-        return self._without_superseded(table, rows, parts[1:])
-
-    def _without_superseded(self, table: Table, rows: DataFrame, later: list[Part]) -> DataFrame:
-        replacing = [part for part in later if part.superseding_rows]
+            rows = prune(self._seed_rows(table)).union(rows)
+        replacing = [part for part in parts[0 if with_seed else 1 :] if part.superseding_rows]
         if not replacing:
             return rows
-        newer = self._part_rows(table, replacing).where("_supersedes")
+        newer, key = self._part_rows(table, replacing).where("_supersedes"), table.key
+        # Where the key fixes the partition, saying so lets a partition filter reach both sides.
+        if table.layout.by in key:
+            newer, key = prune(newer), (*key, "_part")
         if sum(part.superseding_rows for part in replacing) <= _BROADCAST_KEYS:
             newer = F.broadcast(newer)
-        # Where the key fixes the partition, saying so lets a partition filter reach both sides.
-        key = [*table.key, "_part"] if table.layout.by in table.key else table.key
         same_key = " AND ".join(f"kept.{name} = newer.{name}" for name in key)
         superseded = F.expr(f"{same_key} AND kept._version < newer._version")
         return rows.alias("kept").join(newer.alias("newer"), superseded, "left_anti")
 
     def _seed_rows(self, table: Table) -> DataFrame:
-        stored = table.unpack(table.seed.read(self.warehouse.spark, self.manifest.seed_dir))
-        origin = "0L AS _version", "string(NULL) AS _stream"
-        rows = stored.selectExpr(*table.columns, *origin, "false _supersedes", "false _cleared")
-        return rows.withColumn("_part", table.layout.partition())
+        known = self.warehouse.seed_rows
+        if table.name not in known:
+            stored = table.unpack(table.seed.read(self.warehouse.spark, self.manifest.seed_dir))
+            origin = "0L AS _version", "string(NULL) AS _stream"
+            rows = stored.selectExpr(*table.columns, *origin, "false _supersedes", "false _cleared")
+            known[table.name] = rows.withColumn("_part", table.layout.partition())
+        return known[table.name]
 
     def _part_rows(self, table: Table, parts: list[Part]) -> DataFrame:
         spark, root = self.warehouse.spark, self.warehouse.root
@@ -274,7 +288,7 @@ class Commit:
         self.marks = self._manifest.marks
 
     def write(self, changes: Iterable[Change]) -> dict[str, int]:
-        """Write changes side by side, at most one per table; returns the rows written by table."""
+        """Write changes side by side, at most one per table; returns the rows counted by table."""
         changes = list(changes)
         counts = side_by_side(self.base.warehouse.spark, self._write_change, changes)
         return {change.table.name: count for change, count in zip(changes, counts)}
@@ -282,7 +296,8 @@ class Commit:
     def rewrite(self, table: Table, rows: DataFrame) -> None:
         """Make `rows`, which carry their bookkeeping columns, all that there is of a table."""
         # The key comes last, so that even one hot value can be spread over several tasks.
-        order = list(dict.fromkeys(["_part", *table.layout.order, *table.key]))
+        rest_of_key = (name for name in table.key if name not in table.layout.order)
+        order = ["_part", *table.layout.sort_keys, *rest_of_key]
         ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         folder = self._write_folder(table, ordered)
         self._manifest.parts[table.name] = [Part(folder, self.version, superseding_rows=0)]
@@ -300,24 +315,23 @@ class Commit:
     def _write_change(self, change: Change) -> int:
         table = change.table
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items())
-        rows = change.rows.selectExpr(
-            *typed, f"{change.supersedes} AS _supersedes", "false AS _cleared"
-        )
+        flags = f"{change.supersedes} AS _supersedes", "false AS _cleared"
+        rows = change.rows.selectExpr(*typed, *flags, f"{change.counted} AS _counted")
         if change.cleared is not None:
             keys = change.cleared.select(*table.key).dropna().distinct()
             emptied = keys.selectExpr("*", "true AS _supersedes", "true AS _cleared")
             rows = rows.unionByName(emptied, allowMissingColumns=True)
-        origin = {
-            "_version": F.expr(f"{self.version}L"),
-            "_stream": F.lit(self._stream).cast("string"),
-        }
         observation = Observation()
-        rows = _arranged(rows.withColumns(origin), table.layout).observe(
+        rows = _arranged(rows, table.layout).observe(
             observation,
             F.expr("count_if(NOT _cleared) AS kept"),
             F.expr("count_if(_supersedes) AS superseding"),
+            F.expr("count_if(_counted) AS counted"),
         )
-        folder = self._write_folder(table, rows)
+        # Added last, the version is not part of the generated code, which the next batch reuses.
+        stream = repr(self._stream) if self._stream else "string(NULL)"
+        origin = f"{self.version}L AS _version", f"{stream} AS _stream"
+        folder = self._write_folder(table, rows.selectExpr("* EXCEPT (_counted)", *origin))
         counts = observation.get
         parts = self._manifest.parts.setdefault(table.name, [])
         if change.is_whole_table:
@@ -327,7 +341,7 @@ class Commit:
         if table not in WAREHOUSE_TABLES:
             saved = {"columns": table.columns, "key": table.key, "layout": asdict(table.layout)}
             self._manifest.definitions[table.name] = saved
-        return counts["kept"]
+        return counts["counted"]
 
     def _write_folder(self, table: Table, rows: DataFrame) -> str:
         # Named like a partition, so that Spark reads the folders of many loads as one table.
@@ -341,8 +355,8 @@ def _arranged(rows: DataFrame, layout: Layout) -> DataFrame:
     """Rebalancing gives a partition few files, and still splits one that holds most of the rows."""
     if layout.by:
         rows = rows.withColumn("_part", layout.partition()).hint("rebalance", "_part")
-        return rows.sortWithinPartitions("_part", *layout.order)
-    return rows.sortWithinPartitions(*layout.order) if layout.order else rows
+        return rows.sortWithinPartitions("_part", *layout.sort_keys)
+    return rows.sortWithinPartitions(*order) if (order := layout.sort_keys) else rows
 
 
 def _version_file(version: int) -> str:
