@@ -12,6 +12,7 @@ from oddsmill.runtime.scratch import materialize
 from oddsmill.sources.feeds import POSITION_FEED, TRADE_FEED, Feed
 from oddsmill.sources.payloads import is_record
 from oddsmill.sources.stored import Stored
+from oddsmill.sources.trade_index import wallet_totals
 
 
 def wallet_poll_report(
@@ -39,13 +40,16 @@ def wallet_poll_report(
     positions = materialize(positions.drop(*rules.DESCRIPTIONS))
     held = rules.open_positions(positions, rules.latest_position_polls(positions))
     trade_lines = TRADE_FEED.read(spark, data_dir)
-    trades = rules.TradeBatch(trade_lines, stored.profiles, stored.trades, rules.POLL)
+    trades = rules.TradeBatch(
+        trade_lines, stored.profiles, wallet_totals(stored.snapshot), rules.POLL
+    )
+    new_trades = trades.new_trades(trades.repeated_in(stored.trades))
 
     succeeded = F.bool_and("succeeded")
     result = F.when(succeeded, "processed").when(~succeeded, "failed").otherwise("unknown_wallet")
     return (
         report(POSITION_FEED, rules.position_polls(positions), held)
-        .union(report(TRADE_FEED, trades.polls, trades.new_trades()))
+        .union(report(TRADE_FEED, trades.polls, new_trades))
         .groupBy("feed", "run_id", F.col("request_key").alias("wallet"))
         .agg(
             result.alias("result"),
@@ -63,7 +67,7 @@ def missed_trades(spark: SparkSession, data_dir: str, tables_dir: str | None = N
     """
     stored = Stored(spark, tables_dir or data_dir)
     lines, shown = TRADE_FEED.read(spark, data_dir), ["proxy_wallet", "ts", "shares", "price"]
-    batch = rules.TradeBatch(lines, stored.profiles, stored.trades, shown)
+    batch = rules.TradeBatch(lines, stored.profiles, wallet_totals(stored.snapshot), shown)
     reason = F.when(F.col("is_old"), "not_newer").when(~F.col("is_read"), "behind_stop")
     valid = batch.screened.where("is_valid").select(
         "transaction_hash",

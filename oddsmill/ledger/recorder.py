@@ -53,8 +53,9 @@ class Run:
         self._stage, self._items_total = stage, items_total
         self.progress(0)
 
-    def progress(self, items_done: int) -> None:
-        counts = {"items_done": items_done, "items_total": self._items_total}
+    def progress(self, items_done: int, **figures: float) -> None:
+        """Note how far the stage has got. Further `figures` are for those who read the files."""
+        counts = {"items_done": items_done, "items_total": self._items_total, **figures}
         self._note(f"progress-{time.time_ns()}", "progress", stage=self._stage, **counts)
 
     def count(self, stage: str, counters: Mapping[str, int]) -> None:

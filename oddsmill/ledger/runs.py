@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions.times import millis_between
 from oddsmill.operators.joins import matching
+from oddsmill.operators.merge import first_per_key
 from oddsmill.operators.ordered import Running, row_count, running
 from oddsmill.runtime.scratch import materialize, output_folder
 from oddsmill.sources.feeds import COUNTERS, RUN_LOG
@@ -15,6 +16,7 @@ from oddsmill.sources.warehouse import Warehouse, replace
 
 # Errors are listed in the order of the stages of a full load, and then all others.
 STAGE_ORDER = ("markets", "comments", "price-history")
+_PACE = ("elapsed_seconds", "rate", "percent_done", "eta_seconds")
 
 
 def _is_error() -> Column:
@@ -150,9 +152,28 @@ def run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     Time is counted from when the note's stage began: the run's nearest earlier start or counters
     entry. Notes with neither before them are left out.
     """
+    return _timed_notes(RUN_LOG.read(spark, data_dir)).select("entry_id", "run_id", "stage", *_PACE)
+
+
+def progress_milestones(spark: SparkSession, data_dir: str, run_id: int, counter: str) -> DataFrame:
+    """Show a run's first note at which 0, 25, 50, 75 and 100% of a final `counter` were done."""
+    log = RUN_LOG.read(spark, data_dir).where(F.col("run_id") == run_id)
+    final = summarize_runs(log.where("kind IN ('start', 'counters')")).select("run_id", counter)
+    # A run takes a note every so many seconds, so it has few.
+    in_order = Window.partitionBy("run_id").orderBy("logged_at", "entry_id")
+    notes = _timed_notes(log).withColumn("note_no", F.row_number().over(in_order).cast("long"))
+    reached = (
+        notes.join(final, "run_id")
+        .withColumn("milestone", F.explode(F.lit([0, 25, 50, 75, 100])))
+        .where(f"100 * items_done >= milestone * {counter}")
+        .select("milestone", "note_no", "items_done", "items_total", counter, *_PACE)
+    )
+    return first_per_key(reached, ["milestone"], ["note_no"])
+
+
+def _timed_notes(log: DataFrame) -> DataFrame:
     entries = (
-        RUN_LOG.read(spark, data_dir)
-        .where(F.col("kind").isin("start", "counters", "progress"))
+        log.where(F.col("kind").isin("start", "counters", "progress"))
         .select("entry_id", "run_id", "logged_at", "kind", "stage", "items_done", "items_total")
         .distinct()
     )
@@ -165,9 +186,7 @@ def run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     rate = F.try_divide(done, elapsed)
     eta = F.when((total > done) & (rate > 0), F.try_divide(total - done, rate)).otherwise(0.0)
     return timed.where(is_note & F.col("began").isNotNull()).select(
-        "entry_id",
-        "run_id",
-        "stage",
+        "*",
         elapsed.alias("elapsed_seconds"),
         rate.alias("rate"),
         F.try_divide(100 * done, total).alias("percent_done"),

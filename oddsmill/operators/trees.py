@@ -6,14 +6,18 @@ grows with the logarithm of the longest chain. No step gathers a node's children
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.operators.joins import skew_join
-from oddsmill.runtime.scratch import Iteration, leaves_only_its_result
+from oddsmill.operators.joins import matching, skew_join, union_all
+from oddsmill.runtime.scratch import Iteration, leaves_only_its_result, materialize_measured
 
 # Links followed per pass. A pass multiplies the distance covered by one more than this.
 HOPS = 5
+# Levels that are followed one at a time, before all links are read to jump over the rest.
+_SINGLE_LEVELS = 3
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -86,6 +90,25 @@ def mark_anchored(links: DataFrame, anchors: DataFrame) -> DataFrame:
         chains = chains.where(~is_open).union(moving)
 
 
+def links_below(links_to: Callable[[DataFrame | None], DataFrame], ids: DataFrame) -> DataFrame:
+    """The links (``node``, ``parent``) from which a chain of parents leads to one of `ids`.
+
+    `links_to` gives links among which are all to some values of ``parent``, or all links for None.
+    Most trees are shallow, so the first levels are looked up. Only a deeper one reads all links.
+    """
+    levels, parents = [], ids.toDF("parent")
+    for _ in range(_SINGLE_LEVELS):
+        children = matching(links_to(parents), parents, ["parent"])
+        level, found = materialize_measured(children, links=F.count("*"))
+        levels.append(level)
+        if not found["links"]:
+            break
+        parents = level.selectExpr("node AS parent")
+    else:
+        levels.append(mark_anchored(links_to(None), parents).where("anchored").drop("anchored"))
+    return union_all(levels).distinct()
+
+
 @leaves_only_its_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected edges, given as two columns, with their lowest connected node.

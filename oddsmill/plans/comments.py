@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DEFAULT_RUN_TIME
+from oddsmill.ledger.progress import NOTE_SECONDS, screened
 from oddsmill.plans.comment_rules import QUARANTINE, CommentBatch, due_lines
-from oddsmill.plans.runner import Counters, Load, Stage, run_load, update_tables
+from oddsmill.plans.runner import Counters, Load, Stage, run_stage, update_tables
 from oddsmill.sources.feeds import COMMENT_FEED
 from oddsmill.sources.tables import CHECKPOINTS, COMMENTS, EVENTS, PROFILES, REACTIONS
 from oddsmill.sources.warehouse import Change, Commit, Snapshot
@@ -21,6 +22,7 @@ from oddsmill.sources.warehouse import Change, Commit, Snapshot
 
 def _apply(commit: Commit, lines: DataFrame, run_time: datetime) -> Counters:
     batch = CommentBatch(commit.base, due_lines(lines, commit.base), run_time)
+    screened(batch.accepted)
     commit.write(batch.changes())
     return batch.counters()
 
@@ -45,12 +47,13 @@ def load_comments(
     input_dir: str,
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    note_seconds: float = NOTE_SECONDS,
 ) -> DataFrame:
     """Load each event's comments from its checkpoint on, with authors and reactions, as one run.
 
     Checkpoints are published together with the rows that they cover. Returns all comments.
     """
-    load = run_load(spark, "comments", [COMMENT_STAGE], input_dir, output_dir, run_time)
+    load = run_stage(spark, COMMENT_STAGE, input_dir, output_dir, run_time, note_seconds)
     return load.after.read(COMMENTS).drop("parent_entity_type", "record_no")
 
 
@@ -94,7 +97,7 @@ def advance_comment_checkpoints(
     A checkpoint must never move without its comments, so this is always the whole load.
     ``fetched`` counts the due records and ``total_fetched`` the accepted ones among them.
     """
-    load = run_load(spark, "comments", [COMMENT_STAGE], input_dir, output_dir, run_time)
+    load = run_stage(spark, COMMENT_STAGE, input_dir, output_dir, run_time)
     resumed = load.before.read(CHECKPOINTS).selectExpr("event_id", "last_offset AS resumed_at")
     fetched = (
         due_lines(COMMENT_FEED.read(spark, input_dir), load.before)

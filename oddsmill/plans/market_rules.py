@@ -4,8 +4,8 @@ A record describes one market together with its events, tags and outcome tokens,
 or rejected as a whole. Markets follow the feed. Events and tags are frozen at first sight, links
 only accumulate, and a token belongs to the market that listed it last.
 
-Records are wide, so they are screened on a few columns. Each table then reads its own part of the
-payloads, and only of those that it takes values from.
+Records are wide, so they are screened on a few columns, and a market's own values travel as one
+patch. Events and tags are typed in full only where they are first seen.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from oddsmill.plans.runner import quarantine, rejections
 from oddsmill.runtime.scratch import materialize
 from oddsmill.sources import shapes
 from oddsmill.sources.feeds import MARKET_FEED, without_copies
+from oddsmill.sources.patches import merged_patches, patch_of, patched
 from oddsmill.sources.payloads import Shape, parse_lines
 from oddsmill.sources.tables import (
     EVENT_LINKS,
@@ -68,14 +69,19 @@ _NESTED_TAGS = _Nested(TAGS, TAG_LINKS, shapes.TAG)
 
 _SLUGS = {"market_slug": MARKETS, "event_slug": EVENTS, "tag_slug": TAGS}
 _LINE = ("seq", "fetch_error", "payload")
+_ALWAYS_SENT = [
+    "clobTokenIds",
+    *(field.key for field in shapes.MARKET.fields if field.sql_type == "TIMESTAMP"),
+]
 
 
 def checked_records(lines: DataFrame) -> DataFrame:
     """Records and failed requests, with the ``reason`` to reject a line on its own merits.
 
-    Beside the line itself, each row has the ids, slugs, tokens and outcome texts that it names.
+    Beside the line itself, each row has the ids, slugs, tokens and outcome texts that it names, and
+    the market's ``patch``. Lines are checked one by one, so they may be a stream; copies stay.
     """
-    parsed = parse_lines(without_copies(lines), shapes.MARKET.for_checking())
+    parsed = parse_lines(lines, shapes.MARKET.for_checking())
     records = parsed.where("line_kind != 'empty_page'").withColumns(
         {
             "event_ids": F.col("events.event_id"),
@@ -97,7 +103,8 @@ def checked_records(lines: DataFrame) -> DataFrame:
         bad_outcomes=(F.size("token_ids") > 0) & F.col("outcome_texts").isNull(),
     )
     named = ["market_id", "event_ids", "tag_ids", "slugs", "token_ids", "outcome_texts"]
-    return records.select(*lines.columns, *named, reason.alias("reason"))
+    patch = patch_of(F.col("payload"), shapes.MARKET.fields, always=_ALWAYS_SENT).alias("patch")
+    return records.select(*lines.columns, *named, patch, reason.alias("reason"))
 
 
 def _slug_claims() -> Column:
@@ -109,17 +116,21 @@ def _slug_claims() -> Column:
     return F.flatten(F.array_compact(lists))
 
 
-def fed_slugs(records: DataFrame, tables: Snapshot) -> DataFrame:
-    """The claims of sound records to slugs. Stored events and tags are frozen and claim none."""
-    listed = F.posexplode("slugs").alias("position", "claim")
-    fed = records.where("reason IS NULL").select("seq", "market_id", listed)
-    fed = fed.select("claim.*", "seq", "position", "market_id").dropna(subset=list(CLAIM))
-    frozen = union_all(
+def frozen_owners(tables: Snapshot) -> DataFrame:
+    """The stored events and tags. They are never written again, so their slugs are no claims."""
+    return union_all(
         tables.read(table).selectExpr(f"'{key_name}' AS key_name", f"{table.key[0]} AS owner")
         for key_name, table in _SLUGS.items()
         if table is not MARKETS
     )
-    return skew_join(fed, frozen, frozen.columns, "left_anti")
+
+
+def fed_slugs(records: DataFrame, frozen: DataFrame) -> DataFrame:
+    """The claims of sound records to slugs, other than for the `frozen_owners`."""
+    listed = "posexplode(slugs) AS (position, claim)"
+    fed = records.where("reason IS NULL").selectExpr("seq", "market_id", listed)
+    fed = fed.selectExpr("claim.*", "seq", "position", "market_id").dropna(subset=list(CLAIM))
+    return skew_join(fed, frozen, ["key_name", "owner"], "left_anti")
 
 
 def stored_slugs(tables: Snapshot, markets: DataFrame | None = None) -> DataFrame:
@@ -145,17 +156,14 @@ def patched_markets(stored: DataFrame, accepted: DataFrame, run_time: datetime)
     tokens always follow the last record.
     """
     wanted = [field for field in shapes.MARKET.fields if field.column in stored.columns]
-    lines = accepted.select(*_LINE, "token_ids")
-    updates = parse_lines(lines, Shape(wanted, tells_null_from_absent=True)).withColumns(
-        {"clob_token_ids": F.coalesce("token_ids", F.array()), "scraped_at": instant(run_time)}
-    )
-    return patch_rows(
+    tokens = F.coalesce(json_list(F.col("patch.clobTokenIds")), F.array())
+    return patched(
         stored,
-        updates,
+        merged_patches(accepted, "market_id", "seq", wanted),
         "market_id",
-        ["seq"],
-        always=[*shapes.MARKET.columns_of_type("TIMESTAMP"), "clob_token_ids", "scraped_at"],
+        wanted,
         defaults=_defaults(shapes.MARKET, run_time),
+        derived={"clob_token_ids": tokens, "scraped_at": instant(run_time)},
     )
 
 
@@ -173,8 +181,8 @@ class MarketBatch:
     def __init__(self, tables: Snapshot, lines: DataFrame, run_time: datetime):
         self._tables = tables
         self._run_time = run_time
-        self._records = materialize(checked_records(lines))
-        lost = losing_claims(fed_slugs(self._records, tables), stored_slugs(tables))
+        self._records = materialize(checked_records(without_copies(lines)))
+        lost = losing_claims(fed_slugs(self._records, frozen_owners(tables)), stored_slugs(tables))
         self.rejects = rejected_lines(self._records, lost)
         self.accepted = self._records.join(self.rejects.select("seq"), "seq", "left_anti")
 

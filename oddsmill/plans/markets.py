@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DEFAULT_RUN_TIME
+from oddsmill.ledger.progress import NOTE_SECONDS, screened
 from oddsmill.plans.market_rules import QUARANTINE, MarketBatch
-from oddsmill.plans.runner import Counters, Load, Stage, run_load, update_tables
+from oddsmill.plans.runner import Counters, Load, Stage, run_stage, update_tables
 from oddsmill.sources import shapes
 from oddsmill.sources.feeds import MARKET_FEED
 from oddsmill.sources.tables import EVENT_LINKS, EVENTS, MARKETS, OUTCOMES, TAG_LINKS, TAGS
@@ -35,6 +36,7 @@ _LIVE_EVENT_VALUES = (
 
 def _apply(commit: Commit, lines: DataFrame, run_time: datetime) -> Counters:
     batch = MarketBatch(commit.base, lines, run_time)
+    screened(batch.accepted)
     commit.write(batch.changes())
     return batch.counters()
 
@@ -61,12 +63,13 @@ def load_markets(
     input_dir: str,
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    note_seconds: float = NOTE_SECONDS,
 ) -> DataFrame:
     """Load the market feed into the market, event, tag, outcome and link tables as one run.
 
     The tables and the quarantine are published together. Returns the main columns of all markets.
     """
-    load = run_load(spark, "markets", [MARKET_STAGE], input_dir, output_dir, run_time)
+    load = run_stage(spark, MARKET_STAGE, input_dir, output_dir, run_time, note_seconds)
     return load.after.read(MARKETS).select(
         "market_id",
         "slug",

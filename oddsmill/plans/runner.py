@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DEFAULT_RUN_TIME, epoch_ms
+from oddsmill.ledger.progress import NOTE_SECONDS, metered
 from oddsmill.ledger.recorder import Run, latest_run, recorded_run
 from oddsmill.operators.joins import matching, skew_join
 from oddsmill.runtime.scratch import output_folder, temporary_tables
 from oddsmill.sources.feeds import Feed, without_copies
-from oddsmill.sources.tables import Table, quarantine_table
-from oddsmill.sources.warehouse import Change, Commit, Snapshot, Warehouse, replace
+from oddsmill.sources.tables import StoredTable, Table, quarantine_table
+from oddsmill.sources.warehouse import Change, Commit, Snapshot, Warehouse, append, replace
 
 logger = logging.getLogger(__name__)
 
@@ -98,12 +99,14 @@ def run_load(
     output_dir: str | None,
     run_time: datetime,
     log_dir: str | None = None,
+    note_seconds: float = NOTE_SECONDS,
 ) -> Load:
     """Run stages in order as one recorded run; each reads what the one before it published.
 
     Rejected records never fail a run. An exception does, and is raised again. After a run that did
     not complete, the stages that it published from the same input and run time are not repeated.
-    The run is logged in the output folder, unless several warehouses share a `log_dir`.
+    The run is logged in the output folder, unless several warehouses share a `log_dir`. A stage
+    notes its progress there every `note_seconds`.
     """
     before = tables = _open_tables(spark, input_dir, output_dir)
     log_dir = log_dir or tables.warehouse.root
@@ -120,29 +123,53 @@ def run_load(
             if is_restart and tables.marks.get(stage.name, {}).get("request") == request:
                 logger.info("stage %s was published before the restart", stage.name)
             else:
-                tables = _publish(tables, stage, request, input_dir, run_time)
+                with temporary_tables(spark), metered(spark, run, note_seconds):
+                    tables = _publish(tables, stage, request, input_dir, run_time)
             # The outcome is taken from what was published, so that a restart can log it as well.
             mark = tables.marks[stage.name]
             stage.end(run, tables, mark["version"] - 1, mark["counters"])
     return Load(before, tables, run.run_id)
 
 
-def loaded_folder(spark: SparkSession, data_dir: str, output_dir: str | None, stage: Stage) -> str:
-    """A warehouse: `data_dir` if it is one, or else one into which `stage` has loaded its feed."""
+def run_stage(
+    spark: SparkSession,
+    stage: Stage,
+    input_dir: str,
+    output_dir: str | None,
+    run_time: datetime,
+    note_seconds: float = NOTE_SECONDS,
+) -> Load:
+    """Run one stage as a recorded run of its own name."""
+    return run_load(spark, stage.name, [stage], input_dir, output_dir, run_time, None, note_seconds)
+
+
+def loaded_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    stage: Stage,
+    onto: Iterable[tuple[Table, StoredTable]] = (),
+) -> str:
+    """A warehouse: `data_dir` if it is one, or else one into which `stage` has loaded its feed.
+
+    In a new warehouse, each table in `onto` first takes in the rows of the stored table beside it.
+    """
     if Warehouse(spark, data_dir).snapshot().version:
         return data_dir
-    load = run_load(spark, stage.name, [stage], data_dir, output_dir, DEFAULT_RUN_TIME)
-    return load.after.warehouse.root
+    tables = _open_tables(spark, data_dir, output_dir)
+    prior = [append(table, table.completed(rows.read(spark, data_dir))) for table, rows in onto]
+    if prior and not tables.version:
+        tables.publish(prior)
+    run_stage(spark, stage, data_dir, tables.warehouse.root, DEFAULT_RUN_TIME)
+    return tables.warehouse.root
 
 
 def _publish(
     tables: Snapshot, stage: Stage, request: dict, input_dir: str, run_time: datetime
 ) -> Snapshot:
-    spark = tables.warehouse.spark
     commit = Commit(tables)
-    lines = stage.feed.read(spark, input_dir) if stage.feed else None
-    with temporary_tables(spark):
-        counters = stage.apply(commit, lines, run_time)
+    lines = stage.feed.read(tables.warehouse.spark, input_dir) if stage.feed else None
+    counters = stage.apply(commit, lines, run_time)
     commit.marks[stage.name] = {"request": request, "version": commit.version, "counters": counters}
     return commit.publish()
 
@@ -159,7 +186,12 @@ def quarantine(tables: Snapshot, feed: Feed, lines: DataFrame, rejects: DataFram
 
     Looking the few payloads up again is cheaper than carrying all of them through a load.
     """
-    table = quarantine_table(feed)
     rejected = without_copies(skew_join(lines.select(*feed.columns), rejects, ["seq"], "inner"))
+    return quarantine_rows(tables, feed, lines, rejected)
+
+
+def quarantine_rows(tables: Snapshot, feed: Feed, lines: DataFrame, rejected: DataFrame) -> Change:
+    """Like `quarantine`, given the `rejected` lines with all columns of the quarantine."""
+    table = quarantine_table(feed)
     screened_again = matching(lines.select(*table.key), tables.read(table), table.key)
     return replace(table, rejected, cleared=screened_again)

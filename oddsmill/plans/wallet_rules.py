@@ -17,10 +17,11 @@ from oddsmill.functions.times import from_epoch_seconds, instant
 from oddsmill.operators.constraints import any_missing, first_reason, outside
 from oddsmill.operators.joins import matching, skew_join
 from oddsmill.operators.merge import insert_if_absent
-from oddsmill.runtime.scratch import materialize
+from oddsmill.runtime.scratch import materialize_measured
 from oddsmill.sources import shapes
 from oddsmill.sources.feeds import without_copies
 from oddsmill.sources.payloads import Shape, parse_lines
+from oddsmill.sources.tables import POSITIONS
 
 POLL = ["request_key", "run_id"]
 SIDES = ("BUY", "SELL")
@@ -89,12 +90,12 @@ def open_positions(checked: DataFrame, polls: DataFrame) -> DataFrame:
 def position_rows(checked: DataFrame, polls: DataFrame, run_time: datetime) -> DataFrame:
     """The rows that `polls` give the position table."""
     stamps = dict.fromkeys(("scraped_at", "created_in_db"), instant(run_time))
-    return open_positions(checked, polls).withColumns(stamps)
+    return POSITIONS.completed(open_positions(checked, polls).withColumns(stamps))
 
 
-def trade_watermarks(profiles: DataFrame, trades: DataFrame) -> DataFrame:
-    """Each known wallet with ``last_ts``, the time of its latest stored trade, if any."""
-    latest = trades.groupBy("proxy_wallet").agg(F.max("ts").alias("last_ts"))
+def trade_watermarks(profiles: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each known wallet with ``last_ts``, the time of the last trade in its `totals`, if any."""
+    latest = totals.selectExpr("proxy_wallet", "last.ts AS last_ts")
     return known_wallets(profiles).join(latest, "proxy_wallet", "left")
 
 
@@ -158,27 +159,31 @@ class TradeBatch:
 
     `screened` holds the wanted `columns` of the `checked_trades` with their poll's ``failed_at``,
     whether each ``is_read``, and whether it ``is_taken``: valid, new, and read by a poll that
-    succeeds.
+    succeeds. `fresh` are the valid new records of all polls, `fresh_count` in number.
     """
 
     def __init__(
-        self, lines: DataFrame, profiles: DataFrame, stored: DataFrame, columns: Sequence[str]
+        self, lines: DataFrame, profiles: DataFrame, totals: DataFrame, columns: Sequence[str]
     ):
         self._columns = list(dict.fromkeys(("transaction_hash", "seq", *columns)))
         unwanted = shapes.TRADE.columns.keys() - self._columns
-        watermarks = trade_watermarks(profiles, stored)
-        checked = materialize(checked_trades(lines, watermarks).drop(*unwanted))
-        fresh = checked.where("is_valid AND NOT is_old")
-        self._repeated = matching(stored, fresh, ["transaction_hash"])
+        is_fresh = F.expr("is_valid AND NOT is_old")
+        checked = checked_trades(lines, trade_watermarks(profiles, totals)).drop(*unwanted)
+        checked, found = materialize_measured(checked, fresh=F.count_if(is_fresh))
+        self.fresh, self.fresh_count = checked.where(is_fresh), found["fresh"]
         self.polls = trade_polls(checked)
-        is_taken = F.expr("is_read AND failed_at IS NULL AND is_valid AND NOT is_old")
+        is_taken = F.expr("is_read AND failed_at IS NULL") & is_fresh
         self.screened = (
             skew_join(checked, self.polls, POLL, "inner")
             .withColumn("is_read", F.expr("page_offset <= last_page"))
             .withColumn("is_taken", is_taken)
         )
 
-    def new_trades(self) -> DataFrame:
-        """The first taken record of each transaction that is not stored."""
+    def repeated_in(self, trades: DataFrame) -> DataFrame:
+        """The `trades` whose transaction comes again, for a job that has no index of them."""
+        return matching(trades, self.fresh, ["transaction_hash"])
+
+    def new_trades(self, repeated: DataFrame) -> DataFrame:
+        """The first taken record of each transaction that is not stored, or `repeated`."""
         taken = self.screened.where("is_taken").select(*self._columns)
-        return insert_if_absent(self._repeated, taken, ["transaction_hash"], ["seq"])
+        return insert_if_absent(repeated, taken, ["transaction_hash"], ["seq"])

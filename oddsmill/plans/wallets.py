@@ -8,16 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DEFAULT_RUN_TIME, instant
+from oddsmill.ledger.progress import NOTE_SECONDS, screened
 from oddsmill.ledger.runs import run_summary
 from oddsmill.operators.constraints import first_reason
 from oddsmill.operators.joins import skew_join, union_all
 from oddsmill.operators.merge import insert_if_absent
 from oddsmill.plans import wallet_rules as rules
 from oddsmill.plans.comments import COMMENT_STAGE
-from oddsmill.plans.runner import Counters, Stage, quarantine, rejections, run_load
-from oddsmill.runtime.scratch import materialize
+from oddsmill.plans.runner import Counters, Stage, quarantine, rejections, run_stage
+from oddsmill.runtime.scratch import materialize, materialize_measured
+from oddsmill.runtime.session import together
 from oddsmill.sources.feeds import POSITION_FEED, TRADE_FEED
 from oddsmill.sources.tables import POSITION_POLLS, POSITIONS, PROFILES, TRADES
+from oddsmill.sources.trade_index import TradeIndex
 from oddsmill.sources.warehouse import Commit, Snapshot, append, replace
 
 FED_TRADE_COLUMNS = [name for name in TRADES.columns if name != "scraped_at"]
@@ -41,9 +44,10 @@ def _apply_positions(commit: Commit, lines: DataFrame, run_time: datetime) -> Co
     checked = materialize(rules.checked_positions(lines, tables.read(PROFILES)))
     polls = rules.not_older_than(rules.latest_position_polls(checked), tables.read(POSITION_POLLS))
     wallets = polls.withColumnRenamed("request_key", "proxy_wallet")
+    screened(wallets)
 
-    screened = skew_join(checked, rules.position_polls(checked), rules.POLL, "inner")
-    rejects = _poll_rejects(screened, other_wallet=F.expr("proxy_wallet != request_key"))
+    judged = skew_join(checked, rules.position_polls(checked), rules.POLL, "inner")
+    rejects = _poll_rejects(judged, other_wallet=F.expr("proxy_wallet != request_key"))
     written = commit.write(
         [
             append(POSITIONS, rules.position_rows(checked, polls, run_time), cleared=wallets),
@@ -58,34 +62,51 @@ def _apply_positions(commit: Commit, lines: DataFrame, run_time: datetime) -> Co
 
 
 def _apply_trades(commit: Commit, lines: DataFrame, run_time: datetime) -> Counters:
-    profiles, stored = commit.base.read(PROFILES), commit.base.read(TRADES)
-    batch = rules.TradeBatch(lines, profiles, stored, FED_TRADE_COLUMNS)
-    new = batch.new_trades()
+    index, profiles = TradeIndex(commit), commit.base.read(PROFILES)
+    batch, _ = together(
+        lines.sparkSession,
+        lambda: rules.TradeBatch(lines, profiles, index.totals, FED_TRADE_COLUMNS),
+        lambda: index.make_room(0),
+    )
+    users = batch.polls.where("failed_at IS NULL").select("request_key").distinct()
+    screened(users)
+
+    def add_trades() -> int:
+        with index.stored_keys(batch.fresh, batch.fresh_count) as stored:
+            return _append_trades(commit, index, batch.new_trades(stored), run_time)
+
     rejects = _poll_rejects(batch.screened, bad_time=F.col("reason") == "bad_time")
-    written = commit.write(
-        [
-            append(TRADES, new.withColumn("scraped_at", instant(run_time))),
-            quarantine(commit.base, TRADE_FEED, lines, rejects),
-        ]
+    set_aside = [quarantine(commit.base, TRADE_FEED, lines, rejects)]
+    trades, wallets, _ = together(
+        lines.sparkSession, add_trades, users.count, lambda: commit.write(set_aside)
     )
-    users = batch.polls.where("failed_at IS NULL").select("request_key").distinct().count()
-    return {"users_processed": users, "trades_scraped": written[TRADES.name]}
+    return {"users_processed": wallets, "trades_scraped": trades}
 
 
 def _apply_fills(commit: Commit, lines: DataFrame, run_time: datetime) -> Counters:
-    stored = commit.base.read(TRADES)
-    no_watermarks = rules.trade_watermarks(commit.base.read(PROFILES), stored.limit(0))
-    checked = materialize(rules.checked_trades(lines, no_watermarks))
-    valid = checked.where("is_valid").select(*FED_TRADE_COLUMNS)
-    new = insert_if_absent(stored, valid, FILL_KEY, ["seq"])
+    index = TradeIndex(commit)
+    no_watermarks = rules.trade_watermarks(commit.base.read(PROFILES), index.totals.limit(0))
+    checked = rules.checked_trades(lines, no_watermarks)
+    checked, found = materialize_measured(checked, valid=F.count_if("is_valid"))
     rejects = rejections(checked.where("reason IS NOT NULL"), "request_key", is_error=True)
-    written = commit.write(
-        [
-            append(TRADES, new.withColumn("scraped_at", instant(run_time))),
-            quarantine(commit.base, TRADE_FEED, lines, rejects),
-        ]
+    commit.write([quarantine(commit.base, TRADE_FEED, lines, rejects)])
+    valid = checked.where("is_valid").select(*FED_TRADE_COLUMNS)
+    with index.stored_keys(valid, found["valid"]) as stored:
+        new = insert_if_absent(stored, valid, FILL_KEY, ["seq"])
+        return {"trades_scraped": _append_trades(commit, index, new, run_time)}
+
+
+def _append_trades(commit: Commit, index: TradeIndex, new: DataFrame, run_time: datetime) -> int:
+    """Write new trades together with their keys and their wallets' totals; returns their number."""
+    stamped = new.withColumns({"scraped_at": instant(run_time), "displaces": F.lit(False)})
+    trades, found = materialize_measured(stamped, trades=F.count("*"))
+    changes = [append(TRADES, trades), index.totals_change(index.totals_with(trades))]
+    together(
+        new.sparkSession,
+        lambda: commit.write(changes),
+        lambda: index.add_keys(trades, found["trades"]),
     )
-    return {"trades_scraped": written[TRADES.name]}
+    return found["trades"]
 
 
 def _wallets(tables: Snapshot) -> DataFrame:
@@ -105,13 +126,14 @@ def load_positions(
     input_dir: str,
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    note_seconds: float = NOTE_SECONDS,
 ) -> DataFrame:
     """Replace each polled wallet's open positions with its latest holding, as one run.
 
     An empty poll clears the wallet. A failed poll is quarantined and changes nothing, and wallets
     that were not polled keep their rows. Returns the main columns of all positions.
     """
-    load = run_load(spark, "user-positions", [POSITION_STAGE], input_dir, output_dir, run_time)
+    load = run_stage(spark, POSITION_STAGE, input_dir, output_dir, run_time, note_seconds)
     return load.after.read(POSITIONS).select(
         "seq",
         "proxy_wallet",
@@ -134,6 +156,7 @@ def load_trades(
     input_dir: str,
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    note_seconds: float = NOTE_SECONDS,
 ) -> DataFrame:
     """Append each known wallet's trades that are newer than its latest stored one, as one run.
 
@@ -141,7 +164,7 @@ def load_trades(
     `missed_trades` and recovered by `backfill_trade_fills`. Returns the main columns of all
     trades, with ``is_new`` for those that this load added.
     """
-    load = run_load(spark, "user-trades", [TRADE_STAGE], input_dir, output_dir, run_time)
+    load = run_stage(spark, TRADE_STAGE, input_dir, output_dir, run_time, note_seconds)
     return load.appended(TRADES).select(
         "transaction_hash",
         "proxy_wallet",
@@ -165,7 +188,7 @@ def backfill_trade_fills(
 
     Each fill of a transaction, by asset and side, gets a row of its own. Stored rows never change.
     """
-    load = run_load(spark, "user-trades", [FILL_STAGE], input_dir, output_dir, run_time)
+    load = run_stage(spark, FILL_STAGE, input_dir, output_dir, run_time)
     fills = load.appended(TRADES)
     return fills.select(*FILL_KEY, "proxy_wallet", "shares", "price", "ts", "is_new")
 
@@ -183,5 +206,5 @@ def sync_user_wallets(
     delivered = [stage for stage in stages if stage.feed.is_in(spark, input_dir)]
     if not delivered:
         raise FileNotFoundError(f"{input_dir} holds no comments, positions or trades")
-    loads = [run_load(spark, one.name, [one], input_dir, output_dir, run_time) for one in delivered]
+    loads = [run_stage(spark, stage, input_dir, output_dir, run_time) for stage in delivered]
     return union_all(run_summary(spark, output_dir, load.run_id) for load in loads).drop("errors")

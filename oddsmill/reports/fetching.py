@@ -10,6 +10,7 @@ from oddsmill.operators.joins import skew_join
 from oddsmill.operators.ordered import Running, row_count, running
 from oddsmill.plans.wallet_rules import known_wallets
 from oddsmill.sources.stored import Stored
+from oddsmill.sources.trade_index import wallet_totals
 
 
 def comment_work_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,13 +76,9 @@ def price_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def wallet_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the wallets to poll, each with the latest stored trade, where its next fetch stops."""
     stored = Stored(spark, data_dir)
-    latest = stored.trades.groupBy("proxy_wallet").agg(
-        F.count("*").alias("trades"),
-        F.max(F.struct("ts", "transaction_hash", "side", "price")).alias("last"),
-    )
     return (
         known_wallets(stored.profiles)
-        .join(latest, "proxy_wallet", "left")
+        .join(wallet_totals(stored.snapshot), "proxy_wallet", "left")
         .selectExpr(
             "proxy_wallet",
             "coalesce(trades, 0) AS trades",

@@ -13,6 +13,7 @@ from oddsmill.runtime.scratch import materialize
 from oddsmill.sources.feeds import POSITION_FEED, TRADE_FEED
 from oddsmill.sources.stored import Stored
 from oddsmill.sources.tables import POSITIONS
+from oddsmill.sources.trade_index import wallet_totals
 
 
 def _checked_lines(stored: Stored, feed_dir: str) -> DataFrame:
@@ -34,8 +35,8 @@ def loaded_trades(stored: Stored, *columns: str) -> DataFrame:
     if stored.is_warehouse:
         return trades
     lines = TRADE_FEED.read(stored.spark, stored.data_dir)
-    new = rules.TradeBatch(lines, stored.profiles, stored.trades, columns).new_trades()
-    return trades.union(new.select(*columns))
+    batch = rules.TradeBatch(lines, stored.profiles, wallet_totals(stored.snapshot), columns)
+    return trades.union(batch.new_trades(batch.repeated_in(stored.trades)).select(*columns))
 
 
 def wallet_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from oddsmill.operators.joins import union_all
 from oddsmill.runtime.scratch import output_folder
 from oddsmill.sources import shapes, tables
 from oddsmill.sources.tables import STORED_TABLES, StoredTable, Table
+from oddsmill.sources.trade_index import reindexed
 from oddsmill.sources.warehouse import Snapshot, Warehouse
 
 TABLE_COUNTS_STATEMENT = "\nUNION ALL\n".join(
@@ -157,7 +158,7 @@ def compact_tables(spark: SparkSession, data_dir: str, min_folders: int = 16) ->
     if not before.version:
         raise ValueError(f"nothing has been loaded into {data_dir}")
     scattered = [table for table in before.tables() if before.folder_count(table) >= min_folders]
-    after = before.compact(scattered)
+    after = reindexed(before.compact(scattered))
     return union_all(
         after.read(table).selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
         for table in after.tables()

@@ -15,14 +15,12 @@ from oddsmill.plans import comment_rules as rules
 from oddsmill.plans.comments import COMMENT_STAGE
 from oddsmill.plans.runner import quarantine
 from oddsmill.runtime.scratch import materialize
-from oddsmill.sources.feeds import COMMENT_FEED, without_copies
+from oddsmill.sources.feeds import COMMENT_FEED
 from oddsmill.sources.tables import COMMENTS
-from oddsmill.sources.warehouse import Change, overwrite
+from oddsmill.sources.warehouse import Change
 from oddsmill.streaming.rescreening import FirstClaims, History, SharedTable
 from oddsmill.streaming.runner import FILES_PER_BATCH, Stream, Tables
-
-# The orphans' records, and the later ones of the same comments, which must stay on top of them.
-_WAITING = "waiting_comments"
+from oddsmill.streaming.waiting import WaitList
 
 
 def _in_doubt(earlier: DataFrame, wallets: DataFrame, tables: Tables) -> DataFrame:
@@ -34,43 +32,44 @@ def _in_doubt(earlier: DataFrame, wallets: DataFrame, tables: Tables) -> DataFra
 
 
 def _merge(lines: DataFrame, tables: Tables, run_time: datetime) -> list[Change]:
-    """Update the comments that the batch names, and try the waiting replies again."""
+    """Update the comments that the batch names, and the waiting replies that it wakes."""
     due = rules.due_lines(lines, tables.now, checkpoints_of=tables.start)
     history = History("streamed_comments", tables.now, rules.checked_records(due))
     comments = SharedTable(COMMENTS, tables)
     wallets = FirstClaims(
         "streamed_wallets", tables.now, rules.fed_wallets(history.arrived, tables.now)
     )
-    waiting = tables.now.read(overwrite(_WAITING, history.arrived).table)
+    waiting = WaitList(tables.now, history.arrived)
+    loaded = tables.now.written_after(tables.last_batch, COMMENTS).select("comment_id")
 
     affected, earlier = history.arrived.select("comment_id"), history.recent
     settled = tables.now.read(COMMENTS).select("comment_id")
     if overturned := wallets.changed_hands is not None:
         doubtful = _in_doubt(history.earlier, wallets.changed_hands, tables)
-        affected = affected.union(waiting.select("comment_id")).union(doubtful)
+        affected = affected.union(doubtful)
+        affected = affected.union(waiting.below(affected.union(loaded)).select("comment_id"))
         earlier = history.earlier
         settled = settled.join(doubtful, "comment_id", "left_anti")
         settled = settled.union(comments.base.select("comment_id"))
-    again = without_copies(waiting.unionByName(matching(earlier, affected, COMMENTS.key)))
-    records = materialize(history.new.unionByName(again))
+    records = materialize(history.new.unionByName(matching(earlier, affected, COMMENTS.key)))
 
     claimed = rules.fed_wallets(records, tables.now)
     lost = losing_claims(claimed, rules.stored_wallets(tables.now), wallets.rivals())
     rejects = rules.rejected_lines(records, lost, settled)
-    orphans = rejects.where("reason = 'orphan'").selectExpr("entity_id AS comment_id")
+    if not overturned:
+        records, rejects = waiting.woken(records, rejects, loaded)
     patch = partial(rules.patched_comments, run_time=run_time)
+    accepted = records.join(rejects, "seq", "left_anti")
     return [
-        *comments.merged(records, rejects, patch, from_base=overturned),
+        *comments.merged(records, accepted, patch, from_base=overturned),
         quarantine(tables.now, COMMENT_FEED, records, rejects),
-        overwrite(_WAITING, matching(records, orphans, COMMENTS.key)),
+        *waiting.changes(records, rejects),
         history.change(),
         wallets.change(),
     ]
 
 
-COMMENT_STREAM = Stream(
-    "comments", COMMENT_STAGE, _merge, lambda load: {"comments_scraped": load.written(COMMENTS)}
-)
+COMMENT_STREAM = Stream("comments", COMMENT_STAGE, _merge, {"comments_scraped": COMMENTS})
 
 
 def stream_comments(

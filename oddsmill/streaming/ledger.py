@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmill.ledger.runs import ledger_entries, summarize_runs
-from oddsmill.runtime.session import setting
 from oddsmill.sources.feeds import RUN_LOG
 from oddsmill.sources.tables import RUN_LEDGER, Table
 from oddsmill.sources.warehouse import Warehouse, replace
@@ -17,9 +16,6 @@ LIVE_LEDGER = Table(
     RUN_LEDGER.key,
 )
 
-# Every run and every error's id stay in the state for good, so it must not live on the heap.
-_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def stream_run_ledger(
     spark: SparkSession,
@@ -39,9 +35,8 @@ def stream_run_ledger(
     runs = summarize_runs(ledger_entries(entries))
     warehouse = Warehouse(spark, output_dir, seed_dir or landing_dir)
 
-    def process(updated_runs: DataFrame) -> None:
-        Tables.of("ledger", warehouse).publish([replace(LIVE_LEDGER, updated_runs)])
+    def process(updated_runs: DataFrame, _batch_id: int) -> None:
+        Tables("ledger", warehouse).publish([replace(LIVE_LEDGER, updated_runs)])
 
-    with setting(spark, "spark.sql.streaming.stateStore.providerClass", _STATE_STORE):
-        for_each_batch(runs, f"{output_dir}/streams/ledger", process)
+    for_each_batch(runs, f"{output_dir}/streams/ledger", process)
     return warehouse.snapshot().read(LIVE_LEDGER)

@@ -6,49 +6,73 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DEFAULT_RUN_TIME
 from oddsmill.operators.constraints import UNIQUE_VALUE, losing_claims
-from oddsmill.operators.joins import matching
+from oddsmill.operators.joins import matching, skew_join
 from oddsmill.plans import market_rules as rules
 from oddsmill.plans.markets import MARKET_STAGE
-from oddsmill.plans.runner import quarantine
+from oddsmill.plans.runner import quarantine_rows
 from oddsmill.runtime.scratch import materialize
-from oddsmill.sources.feeds import MARKET_FEED
+from oddsmill.runtime.session import together
+from oddsmill.sources.feeds import MARKET_FEED, without_copies
 from oddsmill.sources.tables import MARKETS
 from oddsmill.sources.warehouse import Change
 from oddsmill.streaming.rescreening import FirstClaims, History, SharedTable
 from oddsmill.streaming.runner import FILES_PER_BATCH, Stream, Tables
 
 
-def _merge(lines: DataFrame, tables: Tables, run_time: datetime) -> list[Change]:
+def _merge(arrived: DataFrame, tables: Tables, run_time: datetime) -> list[Change]:
     """Update the markets that the batch names, and those whose slug it takes or frees."""
-    history = History("streamed_markets", tables.now, rules.checked_records(lines))
-    markets = SharedTable(MARKETS, tables)
-    slugs = FirstClaims("streamed_slugs", tables.now, rules.fed_slugs(history.arrived, tables.now))
+    spark, now = arrived.sparkSession, tables.now
+    history, markets, frozen = together(
+        spark,
+        lambda: History("streamed_markets", now, without_copies(arrived)),
+        lambda: SharedTable(MARKETS, tables),
+        lambda: rules.frozen_owners(now),
+    )
+    slugs, held, _ = together(
+        spark,
+        lambda: FirstClaims("streamed_slugs", now, rules.fed_slugs(history.arrived, frozen)),
+        lambda: rules.stored_slugs(now, markets.base),
+        lambda: tables.commit.write([history.change()]),
+    )
 
     affected, earlier = history.arrived.select("market_id"), history.recent
     if overturned := slugs.changed_hands is not None:
-        claimed_before = rules.fed_slugs(history.earlier, tables.now)
-        disputed = matching(claimed_before, slugs.changed_hands, UNIQUE_VALUE)
+        claimed_before = history.earlier.selectExpr("market_id", "inline(slugs)")
+        disputed = skew_join(claimed_before, slugs.changed_hands, UNIQUE_VALUE, "left_semi")
         affected, earlier = affected.union(disputed.select("market_id")), history.earlier
-    records = materialize(history.new.unionByName(matching(earlier, affected, MARKETS.key)))
+    records = history.new.unionByName(matching(earlier, affected, MARKETS.key))
+    lost = losing_claims(rules.fed_slugs(records, frozen), held, slugs.rivals())
+    judged = records.join(
+        lost.selectExpr("seq", "'slug_taken' AS conflict").distinct(), "seq", "left"
+    )
+    records, _ = together(
+        spark,
+        lambda: materialize(judged.withColumn("reason", F.coalesce("reason", "conflict"))),
+        lambda: tables.commit.write([slugs.change()]),
+    )
 
-    held = rules.stored_slugs(tables.now, markets.base)
-    lost = losing_claims(rules.fed_slugs(records, tables.now), held, slugs.rivals())
-    rejects = rules.rejected_lines(records, lost)
+    rejected = records.where("reason IS NOT NULL").selectExpr(
+        "*", "market_id entity_id", "true is_error"
+    )
     patch = partial(rules.patched_markets, run_time=run_time)
-    return [
-        *markets.merged(records, rejects, patch, from_base=overturned),
-        quarantine(tables.now, MARKET_FEED, records, rejects),
-        history.change(),
-        slugs.change(),
-    ]
+    changes, _ = together(
+        spark,
+        lambda: markets.merged(records, records.where("reason IS NULL"), patch, overturned),
+        lambda: tables.commit.write([quarantine_rows(now, MARKET_FEED, records, rejected)]),
+    )
+    return changes
+
+
+def _checked(lines: DataFrame) -> DataFrame:
+    records = rules.checked_records(lines)
+    return records.select(*lines.columns, "market_id", "slugs", "patch", "reason")
 
 
-MARKET_STREAM = Stream(
-    "markets", MARKET_STAGE, _merge, lambda load: {"markets_scraped": load.written(MARKETS)}
-)
+MARKET_STREAM = Stream("markets", MARKET_STAGE, _merge, {"markets_scraped": MARKETS}, _checked)
 
 
 def stream_markets(

@@ -10,7 +10,6 @@ from oddsmill.functions.times import DEFAULT_RUN_TIME
 from oddsmill.operators.merge import earlier_firsts
 from oddsmill.plans.price_rules import POINT_ORDER, PriceBatch
 from oddsmill.plans.prices import PRICE_STAGE
-from oddsmill.plans.runner import Load
 from oddsmill.sources.tables import OUTCOMES, PRICE_FETCHES, PRICES
 from oddsmill.sources.warehouse import Change, replace
 from oddsmill.streaming.runner import FILES_PER_BATCH, Stream, Tables
@@ -19,20 +18,22 @@ from oddsmill.streaming.runner import FILES_PER_BATCH, Stream, Tables
 def _merge(lines: DataFrame, tables: Tables, run_time: datetime) -> list[Change]:
     batch = PriceBatch(tables.now, lines, tables.now.read(OUTCOMES), run_time)
     points = earlier_firsts(batch.possible_duplicates, batch.points, PRICES.key, POINT_ORDER)
-    applied = tables.now.read(PRICE_FETCHES).selectExpr("outcome_id", "last_seq AS applied_seq")
+    applied = tables.now.read_with_origin(PRICE_FETCHES).selectExpr(
+        "outcome_id", "last_seq AS applied_seq", "_version AS applied_in"
+    )
     fetches = batch.fetches.join(applied, "outcome_id", "left")
+    outcomes, fetched = batch.stamps(fetches.where("applied_seq IS NULL OR applied_seq < last_seq"))
     return [
-        replace(PRICES, points, only_where="displaces"),
-        *batch.stamps(fetches.where("applied_seq IS NULL OR applied_seq < last_seq")),
+        replace(PRICES, points, only_where="displaces").counting("NOT displaces"),
+        outcomes.counting(f"applied_seq IS NULL OR applied_in <= {tables.run_began}"),
+        fetched,
         batch.quarantine(),
     ]
 
 
-def _counted(load: Load) -> dict[str, DataFrame]:
-    return {"tokens_processed": load.written(OUTCOMES), "points_stored": load.written(PRICES)}
-
-
-PRICE_STREAM = Stream("prices", PRICE_STAGE, _merge, _counted)
+PRICE_STREAM = Stream(
+    "prices", PRICE_STAGE, _merge, {"tokens_processed": OUTCOMES, "points_stored": PRICES}
+)
 
 
 def stream_prices(

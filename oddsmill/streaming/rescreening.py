@@ -36,7 +36,7 @@ class History:
         self._table = Table(name, dict(self.arrived.dtypes), ("seq",))
         self.earlier = tables.read(self._table)
         self.recent = self.earlier.where(F.col(order) >= F.lit(found["first"]))
-        seen = matching(self.recent.select("seq"), self.arrived, ["seq"])
+        seen = self.recent.select("seq").join(self.arrived, "seq", "left_semi")
         self.new = self.arrived.join(seen, "seq", "left_anti")
 
     def change(self) -> Change:
@@ -83,7 +83,7 @@ class SharedTable:
     """
 
     def __init__(self, table: Table, tables: Tables, marker: SharedTable | None = None):
-        stream, start, now = tables
+        stream, start, now = tables.stream, tables.start, tables.now
         self._table, self._now = table, now
         saved_columns = {**table.columns, "base_version": "BIGINT"}
         self._saved = Table(f"overwritten_{table.name}", saved_columns, table.key)
@@ -112,16 +112,16 @@ class SharedTable:
     def merged(
         self,
         records: DataFrame,
-        rejects: DataFrame,
+        accepted: DataFrame,
         patch: Callable[[DataFrame, DataFrame], DataFrame],
         from_base: bool,
     ) -> list[Change]:
-        """`patch` the current rows with the accepted records, or rebuild them `from_base`.
+        """`patch` the current rows with the `accepted` records, or rebuild them `from_base`.
 
         A rebuild removes the rows that the stream created from records that are now rejected.
         """
         table, key = self._table, self._table.key
-        accepted = self._outstanding(records.join(rejects.select("seq"), "seq", "left_anti"))
+        accepted = self._outstanding(accepted)
         onto, touched, undone = self._now.read(table), accepted.select(*key), None
         if from_base:
             undone = matching(self.own.select(*key), records, key)

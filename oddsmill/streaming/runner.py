@@ -6,53 +6,64 @@ line that lands twice, changes nothing, because every merge here goes by ``seq``
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oddsmill.ledger.progress import BatchNotes
 from oddsmill.ledger.recorder import recorded_run
-from oddsmill.plans.runner import Load, Stage
+from oddsmill.plans.runner import Stage
 from oddsmill.runtime.scratch import temporary_tables
-from oddsmill.sources.warehouse import Change, Commit, Snapshot, Warehouse
+from oddsmill.runtime.session import setting
+from oddsmill.sources.tables import Table
+from oddsmill.sources.warehouse import Change, Commit, Warehouse
 
 FILES_PER_BATCH = 1000
 
+# No line is too late, so state is kept for good and must not live on the heap.
+_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-class Tables(NamedTuple):
-    """The tables as they were when the stream of this name first started, and as they are now."""
 
-    stream: str
-    start: Snapshot
-    now: Snapshot
+class Tables:
+    """What one batch of the stream of this name works on, and the `commit` that it writes to.
 
-    @classmethod
-    def of(cls, stream: str, warehouse: Warehouse) -> Tables:
-        now = warehouse.snapshot()
-        started_at = now.marks.get(f"{stream}-stream")
-        return cls(stream, now if started_at is None else warehouse.snapshot(started_at), now)
+    `start` are the tables as they were when the stream first started, and `now` as they are. The
+    current run began at the version `run_began`, and the stream's last batch made `last_batch`.
+    """
+
+    def __init__(self, stream: str, warehouse: Warehouse, run_began: int = 0):
+        self.stream, self.run_began = stream, run_began
+        self.now = warehouse.snapshot()
+        started_at = self.now.marks.get(f"{stream}-stream")
+        self.start = self.now if started_at is None else warehouse.snapshot(started_at)
+        self.last_batch = self.now.marks.get(f"{stream}-batch", self.start.version)
+        self.commit = Commit(self.now, stream)
 
-    def publish(self, changes: Sequence[Change]) -> Snapshot:
-        commit = Commit(self.now, self.stream)
-        commit.marks[f"{self.stream}-stream"] = self.start.version
-        commit.write(changes)
-        return commit.publish()
+    def publish(self, changes: Sequence[Change]) -> dict[str, int]:
+        """Returns the counted rows of each table."""
+        self.commit.marks[f"{self.stream}-stream"] = self.start.version
+        self.commit.marks[f"{self.stream}-batch"] = self.commit.version
+        written = self.commit.write(changes)
+        self.commit.publish()
+        return written
 
 
 @dataclass(frozen=True)
 class Stream:
     """A load as a stream. It reads the feed of `stage`, needs its tables and is logged like it.
 
-    `merge` gives the changes that a batch of lines makes. `counted` gives, for each counter, the
-    rows to count among those that a run has written.
+    `prepare` is applied to the stream of lines itself, so its plan is built once and may keep
+    state. `merge` gives the changes that a batch of its rows makes. Each of the run's `counters`
+    adds up the rows that the batches count as they write a table; nothing is read back for that.
     """
 
     name: str
     stage: Stage
     merge: Callable[[DataFrame, Tables, datetime], Sequence[Change]]
-    counted: Callable[[Load], dict[str, DataFrame]]
+    counters: Mapping[str, Table]
+    prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines
 
     def run(
         self,
@@ -71,36 +82,48 @@ class Stream:
         output folder, unless jobs that run in turn share a `log_dir`.
         """
         warehouse = Warehouse(spark, output_dir, seed_dir or landing_dir)
-        before, progress = warehouse.snapshot(), self.stage.progress
-        counters = {progress: 0}
+        before = warehouse.snapshot()
         with recorded_run(spark, log_dir or output_dir, self.stage.name, run_time) as run:
+            notes = BatchNotes(run, self.stage.progress)
 
-            def process(lines: DataFrame) -> None:
-                tables = Tables.of(self.name, warehouse)
-                after = tables.publish(self.merge(lines, tables, run_time))
-                counters[progress] = self.counted(Load(before, after))[progress].count()
-                run.progress(counters[progress])
+            def process(rows: DataFrame, batch_id: int) -> None:
+                tables = Tables(self.name, warehouse, before.version)
+                written = tables.publish(self.merge(rows, tables, run_time))
+                counts = {name: written[table.name] for name, table in self.counters.items()}
+                notes.count(batch_id, counts)
 
             self.stage.begin(run, before)
-            lines = self.stage.feed.read_stream(spark, landing_dir, files_per_batch)
-            for_each_batch(lines, f"{output_dir}/streams/{self.name}", process)
-            tables = Tables.of(self.name, warehouse)
-            for name, rows in self.counted(Load(before, tables.now)).items():
-                if name != progress:
-                    counters[name] = rows.count()
-            self.stage.end(run, tables.now, before.version, counters)
+            rows = self.prepare(self.stage.feed.read_stream(spark, landing_dir, files_per_batch))
+            with notes.listening(spark):
+                for_each_batch(rows, f"{output_dir}/streams/{self.name}", process, notes.query_name)
+            tables = Tables(self.name, warehouse)
+            self.stage.end(run, tables.now, before.version, notes.counters)
         return tables
 
 
 def for_each_batch(
-    rows: DataFrame, checkpoint_dir: str, process: Callable[[DataFrame], None]
+    rows: DataFrame,
+    checkpoint_dir: str,
+    process: Callable[[DataFrame, int], None],
+    query_name: str | None = None,
 ) -> None:
-    """Hand the available part of a stream to `process`, batch by batch, and stop."""
+    """Hand the available part of a stream to `process`, in numbered batches, and stop."""
     spark = rows.sparkSession
 
-    def with_scratch(batch: DataFrame, _batch_id: int) -> None:
+    def with_scratch(batch: DataFrame, batch_id: int) -> None:
         with temporary_tables(spark):
-            process(batch)
+            process(batch, batch_id)
 
     writer = rows.writeStream.foreachBatch(with_scratch).trigger(availableNow=True)
-    writer.start(outputMode="update", checkpointLocation=checkpoint_dir).awaitTermination()
+    # A query takes a copy of the settings as it starts. With a changelog, saving the state after a
+    # batch costs what that batch has changed.
+    with (
+        setting(spark, "spark.sql.streaming.stateStore.providerClass", _STATE_STORE),
+        setting(
+            spark, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"
+        ),
+    ):
+        query = writer.start(
+            outputMode="update", queryName=query_name, checkpointLocation=checkpoint_dir
+        )
+    query.awaitTermination()

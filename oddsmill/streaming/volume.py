@@ -1,98 +1,99 @@
-"""Hourly trading volume per market, kept current from the trade feed as it lands."""
+"""Hourly trading volume per market, kept current from the trade feed as it lands.
+
+Which transactions have counted, and each hour's totals, are Spark state. A batch therefore reads
+none of the warehouse. It writes the new totals of the hours that it changes, so replaying it writes
+the same rows again.
+"""
 
 from __future__ import annotations
 
 import dataclasses
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DEFAULT_RUN_TIME, HOUR_MS, bucket_start, from_epoch_seconds
-from oddsmill.operators.joins import matching, union_all
-from oddsmill.operators.merge import earlier_firsts
+from oddsmill.ledger.progress import OBSERVED_COUNTERS
 from oddsmill.plans.wallets import TRADE_STAGE
-from oddsmill.runtime.scratch import materialize, materialize_measured
+from oddsmill.runtime.scratch import materialize
 from oddsmill.sources import shapes
 from oddsmill.sources.layouts import Layout
 from oddsmill.sources.payloads import parse_lines
 from oddsmill.sources.tables import Table, columns
 from oddsmill.sources.warehouse import Change, replace
+from oddsmill.streaming.first_seen import first_seen_changes
 from oddsmill.streaming.runner import FILES_PER_BATCH, Stream, Tables
 
-_MARKET_HOUR = {"condition_id": "STRING", "hour_start": "TIMESTAMP"}
-_TOTALS = {"trades": "BIGINT"} | columns("DOUBLE", "traded_value buy_value")
-# What a transaction adds to the volume.
-_SHARE = {"transaction_hash": "STRING"} | _MARKET_HOUR | _TOTALS
-
-COUNTED_TRADES = Table(
-    "counted_trades",
-    _SHARE | {"seq": "BIGINT"},
-    ("transaction_hash",),
-    layout=Layout("transaction_hash", buckets=32),
+HOURLY_VOLUME = Table(
+    "hourly_volume",
+    {"condition_id": "STRING", "hour_start": "TIMESTAMP", "trades": "BIGINT"}
+    | columns("DOUBLE", "traded_value buy_value"),
+    ("condition_id", "hour_start"),
+    layout=Layout("hour_start", days=28),
 )
 # Records with a time that no timestamp can hold.
 UNDATED_TRADES = Table(
     "undated_trades", columns("BIGINT", "seq timestamp") | {"transaction_hash": "STRING"}, ("seq",)
 )
-HOURLY_VOLUME = Table(
-    "hourly_volume",
-    _MARKET_HOUR | _TOTALS,
-    tuple(_MARKET_HOUR),
-    layout=Layout("hour_start", days=28),
-)
 
 
-def _shares(lines: DataFrame) -> DataFrame:
-    value = F.col("shares") * F.col("price")
-    return (
+def hourly_totals(lines: DataFrame) -> DataFrame:
+    """The running totals of streamed trade lines. Each ``undated`` record is a group of its own."""
+    hour_ms = F.unix_millis(bucket_start(from_epoch_seconds(F.col("timestamp")), HOUR_MS))
+    trades = (
         parse_lines(lines, shapes.TRADE)
         .dropna(subset=["transaction_hash", "condition_id", "shares", "price", "timestamp"])
-        .select(
-            *UNDATED_TRADES.columns,
+        .withColumn("hour_ms", hour_ms)
+        .selectExpr(
+            "seq",
+            "transaction_hash",
+            "IF(hour_ms IS NULL, seq, NULL) AS undated_seq",
+            "IF(hour_ms IS NULL, timestamp, NULL) AS timestamp",
             "condition_id",
-            bucket_start(from_epoch_seconds(F.col("timestamp")), HOUR_MS).alias("hour_start"),
-            F.lit(1).cast("long").alias("trades"),
-            value.alias("traded_value"),
-            F.when(F.col("side") == "BUY", value).otherwise(0.0).alias("buy_value"),
+            "hour_ms",
+            "shares * price AS traded_value",
+            "IF(side = 'BUY', shares * price, 0) AS buy_value",
         )
     )
+    changes = first_seen_changes(trades, ["transaction_hash", "undated_seq"], "seq")
+    counted = F.expr("coalesce(sum(IF(hour_ms IS NULL, 0, sign)), 0) AS trades_scraped")
+    undated = "IF(hour_ms IS NULL, struct(undated_seq AS seq, timestamp, transaction_hash), NULL)"
+    return (
+        changes.observe(OBSERVED_COUNTERS, counted)
+        .groupBy("condition_id", "hour_ms", F.expr(undated).alias("undated"))
+        .agg(F.sum("sign").alias("trades"), *map(_signed_sum, ("traded_value", "buy_value")))
+        .withColumn("hour_start", F.timestamp_millis("hour_ms"))
+    )
 
 
-def _merge(lines: DataFrame, tables: Tables, _run_time: datetime) -> list[Change]:
-    """Add new transactions to their hours, opening only the buckets and periods of the batch.
+def _signed_sum(name: str) -> Column:
+    """Taking a double back out of a sum leaves a trace, so amounts are added up as decimals.
 
-    An hour is counted anew only if an earlier record changes what a transaction had added to it.
+    Those too large for that are added up apart, and only count while any of them is left.
     """
-    hour, transaction = list(HOURLY_VOLUME.key), list(COUNTED_TRADES.key)
-    arrived = materialize(_shares(lines))
-    dated = arrived.dropna(subset="hour_start").drop("timestamp")
-    rivals = materialize(matching(tables.now.read_near(COUNTED_TRADES, dated), dated, transaction))
-    winners = materialize(earlier_firsts(rivals, dated, transaction, ["seq"]))
-    gained = winners.select(*_SHARE).subtract(rivals.select(*_SHARE))
-    lost, found = materialize_measured(
-        matching(rivals, winners, transaction).select(*_SHARE).subtract(winners.select(*_SHARE)),
-        transactions=F.count("*"),
-    )
-    so_far = matching(tables.now.read_near(HOURLY_VOLUME, winners), gained, hour)
-    if found["transactions"]:
-        same_hours = matching(tables.now.read(COUNTED_TRADES), lost, hour)
-        staying = same_hours.join(lost, transaction, "left_anti")
-        so_far = union_all([so_far.join(lost, hour, "left_anti"), staying])
-    totals = (F.sum(name).alias(name) for name in _TOTALS)
-    volume = union_all([so_far, gained]).groupBy(*hour).agg(*totals)
+    fits = f"abs({name}) < 1e12"
+    usual = f"sum(CAST(IF({fits}, sign * {name}, 0) AS DECIMAL(28, 16)))"
+    outsized = f"IF(sum(IF({fits}, 0, sign)) = 0, 0, sum(IF({fits}, 0, sign * {name})))"
+    return F.expr(f"double({usual}) + {outsized} AS {name}")
+
+
+def _merge(totals: DataFrame, _tables: Tables, _run_time: datetime) -> list[Change]:
+    # A batch's state is updated each time that its rows are computed, so that must be once.
+    changed = materialize(totals)
+    hours = changed.where("undated IS NULL")
     return [
-        replace(HOURLY_VOLUME, volume, cleared=lost),
-        replace(COUNTED_TRADES, winners, only_where="displaces"),
-        replace(UNDATED_TRADES, arrived.where("hour_start IS NULL").distinct()),
+        replace(HOURLY_VOLUME, hours.where("trades > 0"), cleared=hours.where("trades = 0")),
+        replace(UNDATED_TRADES, changed.where("undated IS NOT NULL").select("undated.*")),
     ]
 
 
 VOLUME_STREAM = Stream(
-    "hourly-volume",
+    "hourly-totals",
     dataclasses.replace(TRADE_STAGE, progress="trades_scraped", needs=(), items=None),
     _merge,
-    lambda load: {"trades_scraped": load.written(COUNTED_TRADES)},
+    counters={},
+    prepare=hourly_totals,
 )
 
 
@@ -106,8 +107,9 @@ def stream_hourly_volume(
 ) -> DataFrame:
     """Keep each market's trading volume per hour up to date; returns the whole table.
 
-    Polls overlap, so a transaction counts once, by its first record. No trade is too late. Records
-    whose time no timestamp can hold are listed in ``undated_trades``.
+    Polls overlap, so a transaction counts once, by its first record. If that lands late, the volume
+    moves to its hour. No trade is too late. Records whose time no timestamp can hold are listed in
+    ``undated_trades``. The state keeps the ``spark.sql.shuffle.partitions`` of the first start.
     """
     tables = VOLUME_STREAM.run(
         spark, landing_dir, output_dir, seed_dir, DEFAULT_RUN_TIME, files_per_batch, log_dir

@@ -11,11 +11,12 @@ from oddsmill.functions.times import DEFAULT_RUN_TIME, instant
 from oddsmill.operators.joins import matching, union_all
 from oddsmill.operators.merge import earlier_firsts
 from oddsmill.plans import wallet_rules as rules
-from oddsmill.plans.runner import Load, quarantine, rejections
+from oddsmill.plans.runner import quarantine, rejections
 from oddsmill.plans.wallets import FED_TRADE_COLUMNS, POSITION_STAGE, TRADE_STAGE
 from oddsmill.runtime.scratch import materialize, materialize_measured
 from oddsmill.sources.feeds import TRADE_FEED, without_copies
 from oddsmill.sources.tables import POSITION_POLLS, POSITIONS, PROFILES, TRADES, Table
+from oddsmill.sources.trade_index import TradeIndex
 from oddsmill.sources.warehouse import Change, append, replace
 from oddsmill.streaming.rescreening import History, SharedTable
 from oddsmill.streaming.runner import FILES_PER_BATCH, Stream, Tables
@@ -23,6 +24,8 @@ from oddsmill.streaming.runner import FILES_PER_BATCH, Stream, Tables
 WATERMARKS = Table(
     "streamed_watermarks", {"proxy_wallet": "STRING", "last_ts": "TIMESTAMP"}, ("proxy_wallet",)
 )
+# A wallet is entered once by each run that adds a trade of it.
+_RUN_TRADERS = Table("streamed_traders", {"proxy_wallet": "STRING"}, ("proxy_wallet",))
 
 
 def _merge_positions(lines: DataFrame, tables: Tables, run_time: datetime) -> list[Change]:
@@ -59,21 +62,28 @@ def _merge_positions(lines: DataFrame, tables: Tables, run_time: datetime) -> li
             rows = union_all([rows, matching(shared.base, undone, table.key)])
         return [append(table, rows, cleared=union_all([current, fallen])), *shared.save(current)]
 
+    this_run = tables.now.written_after(tables.run_began, POSITION_POLLS)
+    polled, *saved = refilled(POSITION_POLLS, applied, _marking_firsts(current, this_run))
     return [
         *refilled(POSITIONS, held, rules.position_rows(screened, polls, run_time)),
-        *refilled(POSITION_POLLS, applied, current),
+        polled.counting("is_first"),
+        *saved,
         history.change(),
     ]
 
 
-def _counted_positions(load: Load) -> dict[str, DataFrame]:
-    return {
-        "users_processed": load.written(POSITION_POLLS),
-        "positions_scraped": load.written(POSITIONS),
-    }
+def _marking_firsts(wallets: DataFrame, this_run: DataFrame) -> DataFrame:
+    """Add ``is_first``: whether a wallet is not among those that `this_run` has counted."""
+    seen = this_run.selectExpr("proxy_wallet", "false AS is_first")
+    return wallets.join(seen, "proxy_wallet", "left").fillna({"is_first": True})
 
 
-POSITION_STREAM = Stream("positions", POSITION_STAGE, _merge_positions, _counted_positions)
+POSITION_STREAM = Stream(
+    "positions",
+    POSITION_STAGE,
+    _merge_positions,
+    {"users_processed": POSITION_POLLS, "positions_scraped": POSITIONS},
+)
 
 
 def stream_positions(
@@ -97,32 +107,45 @@ def stream_positions(
 
 
 def _merge_trades(lines: DataFrame, tables: Tables, run_time: datetime) -> list[Change]:
-    changes = []
+    """The batch meets the index of the stored trades, and not the trades themselves."""
+    index, changes = TradeIndex(tables.commit), []
     watermarks = tables.now.read(WATERMARKS)
     if tables.now.version == tables.start.version:
-        at_start = rules.trade_watermarks(tables.start.read(PROFILES), tables.start.read(TRADES))
-        watermarks = materialize(at_start.dropna())
+        watermarks = rules.trade_watermarks(tables.start.read(PROFILES), index.totals).dropna()
         changes.append(append(WATERMARKS, watermarks))
     wallets = rules.known_wallets(tables.now.read(PROFILES))
-    polled = wallets.join(watermarks, "proxy_wallet", "left")
-    checked = materialize(rules.checked_trades(lines, polled))
+    checked = rules.checked_trades(lines, wallets.join(watermarks, "proxy_wallet", "left"))
+    checked, arrived = materialize_measured(checked, records=F.count("*"))
     fresh = checked.where("is_valid AND NOT is_old").select(*FED_TRADE_COLUMNS)
-    stored = matching(tables.now.read(TRADES), fresh, TRADES.key)
-    firsts = earlier_firsts(stored, fresh, TRADES.key, ["seq"])
+    with index.stored_keys(fresh, arrived["records"]) as keys:
+        stored = materialize(keys)
+    firsts, found = materialize_measured(
+        earlier_firsts(stored, fresh, TRADES.key, ["seq"]).withColumn(
+            "scraped_at", instant(run_time)
+        ),
+        trades=F.count("*"),
+        displacing=F.count_if("displaces"),
+    )
+    index.add_keys(firsts, found["trades"])
+    displaced = matching(stored, firsts, TRADES.key) if found["displacing"] else None
+
+    traders = firsts.select("proxy_wallet").distinct()
+    this_run = tables.now.written_after(tables.run_began, _RUN_TRADERS)
     rejects = rejections(checked.where("reason IS NOT NULL"), "request_key", is_error=True)
     return [
         *changes,
-        replace(TRADES, firsts.withColumn("scraped_at", instant(run_time)), only_where="displaces"),
+        replace(TRADES, firsts, only_where="displaces").counting("NOT displaces"),
+        index.totals_change(index.totals_with(firsts, displaced)),
+        replace(_RUN_TRADERS, traders.join(this_run, "proxy_wallet", "left_anti")),
         quarantine(tables.now, TRADE_FEED, lines, rejects),
     ]
 
 
-def _counted_trades(load: Load) -> dict[str, DataFrame]:
-    added = load.written(TRADES)
-    return {"users_processed": added.select("proxy_wallet").distinct(), "trades_scraped": added}
-
-
-TRADE_STREAM = Stream("trades", TRADE_STAGE, _merge_trades, _counted_trades)
+TRADE_STREAM = Stream(
+    "trades", TRADE_STAGE, _merge_trades, {
+        "users_processed": _RUN_TRADERS, "trades_scraped": TRADES
+    }
+)
 
 
 def stream_trades(

@@ -55,7 +55,7 @@ def recorded_plans() -> Iterator[list[str]]:
     plans, write = [], DataFrameWriter.parquet
 
     def noting(writer: DataFrameWriter, path: str) -> None:
-        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
         write(writer, path)
 
     with pytest.MonkeyPatch.context() as patch:

@@ -16,7 +16,6 @@ from oddsmill.sources.warehouse import Commit, MissingTableError
 from oddsmill.streaming.comments import stream_comments
 from oddsmill.streaming.markets import stream_markets
 from oddsmill.streaming.prices import stream_prices
-from oddsmill.streaming.volume import COUNTED_TRADES, UNDATED_TRADES, stream_hourly_volume
 from oddsmill.streaming.wallets import stream_positions, stream_trades
 from tests import building as make
 from tests.building import at, comment_line, line, position_line, price_line, published, trade_line
@@ -159,17 +158,6 @@ def test_trade_watermarks_stay_where_the_stream_began(folder, run, quarantined):
     assert quarantined(TRADE_FEED) == [(7, "bad_side")]
 
 
-def test_an_earlier_record_moves_its_volume_to_another_hour(run):
-    stream = partial(run, stream_hourly_volume, "trades")
-    first = [trade_line(5, "w", 1), trade_line(6, "w", 2), trade_line(7, "w", 2.5, side=None)]
-    assert stream(first).count() == 2
-    moved = [trade_line(seq - 4, "w", 3, size=4, transactionHash=f"h{seq}") for seq in (5, 6)]
-    assert rows(stream([*moved, *first, trade_line(8, "w", 3, price=None)])) == [
-        ("x", at(hours=2), 1, 0.5, 0.0),
-        ("x", at(hours=3), 2, 4.0, 4.0),
-    ]
-
-
 def state_files(output_dir, table_name):
     return Path(output_dir, "tables", table_name).rglob("*.parquet")
 
@@ -231,21 +219,6 @@ def test_a_market_batch_reads_no_earlier_record(output_dir, run):
     assert rows(markets, "question", "category") == [("q", "c")]
 
 
-def test_a_volume_batch_opens_only_its_own_buckets(spark, output_dir, run):
-    run(stream_hourly_volume, "trades", [trade_line(seq, "w", 1) for seq in range(20)])
-    (own,) = spark.sql("SELECT 'h3' transaction_hash").select(
-        COUNTED_TRADES.layout.partition()
-    ).first()
-    make.spoil(
-        file
-        for file in state_files(output_dir, "counted_trades")
-        if file.parent.name != f"_part={own}"
-    )
-    again = [trade_line(30, "w", 2, transactionHash="h3"), trade_line(31, "w", 2, timestamp=10**15)]
-    assert rows(run(stream_hourly_volume, "trades", again), "trades") == [(20,)]
-    assert rows(published(spark, output_dir, UNDATED_TRADES), "seq") == [(31,)]
-
-
 def test_a_missing_table_fails_before_any_file_is_consumed(spark, folder, tmp_path, output_dir):
     folder.write(stored_outcomes=[make.outcome(1, "a")], price_feed=[price_line(1, "a", (60, 0.5))])
     landing_dir = str(tmp_path / "landing")
