@@ -1,6 +1,7 @@
-"""Selective reads: by time, outcome, wallet, market, event, author, slug or flag.
+"""Selective reads: by time, outcome, token, wallet, transaction, market, event, author or slug.
 
-The ``read_`` jobs take filters that can be combined, and work on tables that are already written.
-In a warehouse they skip the partitions and row groups that cannot match. The other jobs first
-arrange a folder's stored table in that way, and then make some typical reads of it.
+The ``read_`` jobs work on tables that are already written. Given filters, which can be combined,
+they make that one read, and in a warehouse skip the partitions and row groups that cannot match.
+Given none, they answer a whole table of requests. The other jobs first arrange a folder's stored
+table for such reads, and then make some typical ones.
 """

@@ -1,22 +1,24 @@
-"""Comments by event, author, parent and time."""
+"""Comments by event, author, parent and time, and their checkpoints by event and age."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from oddsmill.functions.times import DEFAULT_RUN_TIME, HOUR_MS, instant, millis_between
 from oddsmill.lookups.filters import (
     WEEK_END,
     WEEK_START,
     commonest,
-    having,
+    described,
     named_reads,
     open_tables,
 )
-from oddsmill.operators.joins import skew_join
+from oddsmill.lookups.reads import Filters, asked
 from oddsmill.sources.stored import laid_out
-from oddsmill.sources.tables import COMMENTS, PROFILES
+from oddsmill.sources.tables import CHECKPOINTS, COMMENTS, PROFILES
 
 
 def read_comments(
@@ -28,29 +30,48 @@ def read_comments(
     parent_id: str | None = None,
     start: datetime | None = None,
     end: datetime | None = None,
+    requests: str | None = None,
 ) -> DataFrame:
-    """Read comments, with their authors' names, by any of event, author, parent and time.
+    """Read comments by any of event, author, parent and time, or answer the 'comments' `requests`.
 
-    The time range excludes `end`. A comment without a time is in no range.
+    A read by parent gives only direct replies. The time range excludes `end`, and a comment without
+    a time is in no range.
     """
-    tables = open_tables(spark, data_dir, COMMENTS, PROFILES)
-    comments = having(
-        tables.read_between(COMMENTS, start, end),
-        event_id=event_id,
-        parent_entity_type=entity_type,
-        user_address=author,
-        parent_comment_id=parent_id,
-    )
-    authors = tables.read(PROFILES).selectExpr("address AS user_address", "user_name")
-    return skew_join(comments, authors, ["user_address"], "left").select(
-        "comment_id",
-        "event_id",
-        "user_address",
-        "user_name",
-        "parent_comment_id",
-        "body",
-        "created_at",
+    wanted = {
+        "parent_comment_id": parent_id,
+        "user_address": author,
+        "event_id": event_id,
+        "parent_entity_type": entity_type,
+    }
+    tables = open_tables(spark, data_dir, COMMENTS)
+    ask = asked(spark, data_dir, "comments", requests, Filters(wanted, start, end))
+    place = "comment_id", "event_id", "parent_entity_type", "user_address", "parent_comment_id"
+    comments = ask.scan(tables, COMMENTS).select(*place, "body", "reaction_count", "created_at")
+    return ask.answer(comments, "created_at")
+
+
+def read_checkpoints(
+    spark: SparkSession,
+    data_dir: str,
+    event_id: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    requests: str | None = None,
+    as_of: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Read comment checkpoints by event and last load, or answer the 'checkpoints' `requests`.
+
+    With only an `end`, these are the events whose comments have not been fetched since.
+    ``age_hours`` are the whole hours from that load to `as_of`. An event without an offset has no
+    checkpoint.
+    """
+    tables = open_tables(spark, data_dir, CHECKPOINTS)
+    ask = asked(
+        spark, data_dir, "checkpoints", requests, Filters({"event_id": event_id}, start, end)
     )
+    checkpoints = tables.read(CHECKPOINTS).dropna(subset="last_offset")
+    age = F.floor(millis_between("last_scraped_at", instant(as_of)) / HOUR_MS)
+    return ask.answer(checkpoints, "last_scraped_at").withColumn("age_hours", age)
 
 
 def find_comments(
@@ -62,9 +83,13 @@ def find_comments(
 ) -> DataFrame:
     """Read the comments of the busiest event, those of the busiest author, and those of a week."""
     folder = laid_out(spark, data_dir, output_dir, COMMENTS)
-    comments = open_tables(spark, folder).read(COMMENTS)
-    return named_reads(
+    tables = open_tables(spark, folder, PROFILES)
+    comments = tables.read(COMMENTS)
+    reads = named_reads(
         event=read_comments(spark, folder, event_id=commonest(comments, "event_id")),
         author=read_comments(spark, folder, author=commonest(comments, "user_address")),
         time=read_comments(spark, folder, start=start, end=end),
     )
+    authors = tables.read(PROFILES).selectExpr("address AS user_address", "user_name")
+    shown = "comment_id", "event_id", *authors.columns, "parent_comment_id", "body", "created_at"
+    return described(reads, authors).select("read_by", *shown)

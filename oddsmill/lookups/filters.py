@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmill.operators.joins import union_all
+from oddsmill.operators.joins import skew_join, union_all
 from oddsmill.sources.stored import Stored
 from oddsmill.sources.tables import Table
 from oddsmill.sources.warehouse import Snapshot
@@ -31,6 +31,12 @@ def having(rows: DataFrame, **wanted: object) -> DataFrame:
     return rows
 
 
+def described(rows: DataFrame, details: DataFrame) -> DataFrame:
+    """Rows followed by the columns of `details`, whose first is its key, or by nulls."""
+    key, *added = details.columns
+    return skew_join(rows, details, [key], "left").select(*rows.columns, *added)
+
+
 def commonest(rows: DataFrame, column: str) -> str:
     """The value that most rows have, the lowest of such; the empty text if there is none."""
     counts = rows.dropna(subset=column).groupBy(column).count()

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmill.lookups.filters import having, named_reads, open_tables
-from oddsmill.operators.joins import matching, skew_join, union_all
+from oddsmill.lookups.filters import described, having, named_reads, open_tables
+from oddsmill.lookups.reads import Filters, Requests, asked
+from oddsmill.operators.joins import skew_join, union_all
 from oddsmill.plans.markets import MARKET_STAGE
 from oddsmill.plans.runner import loaded_folder
-from oddsmill.sources.tables import EVENT_LINKS, EVENTS, MARKETS, TAGS, TRADES
+from oddsmill.sources.tables import EVENT_LINKS, EVENTS, MARKETS, PRIOR_TAGS, TAGS, TRADES
 from oddsmill.sources.warehouse import Snapshot
 
 # For each kind of thing that has a slug, its table and the column that serves as its title.
@@ -26,11 +27,27 @@ def resolve_slugs(tables: Snapshot, requests: DataFrame) -> DataFrame:
     )
 
 
-def read_slug(spark: SparkSession, data_dir: str, slug: str, kind: str | None = None) -> DataFrame:
-    """Read what carries one slug: of any kind, or only a 'market', an 'event' or a 'tag'."""
-    if kind not in (None, *_KINDS):
-        raise ValueError(f"kind must be one of {', '.join(_KINDS)}")
-    return having(_slugs(open_tables(spark, data_dir, MARKETS, EVENTS)), slug=slug, kind=kind)
+def read_slug(
+    spark: SparkSession,
+    data_dir: str,
+    slug: str | None = None,
+    kind: str | None = None,
+    requests: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Read the markets, events and tags that carry a slug, or answer the 'slug' `requests`.
+
+    `kind` can keep to a 'market', an 'event' or a 'tag'. A request without a slug matches nothing.
+    A warehouse is read as it is. Any other folder's market feed is first loaded onto its
+    ``prior_tags``.
+    """
+    if kind is not None and (kind not in _KINDS or slug is None):
+        raise ValueError(f"kind goes with a slug, and must be one of {', '.join(_KINDS)}")
+    ask = asked(spark, data_dir, "slug", requests, Filters({"slug": slug, "kind": kind}))
+    if isinstance(ask, Requests):
+        ask = Requests(ask.requests.dropna(subset="slug"), ask.keys)
+    folder = loaded_folder(spark, data_dir, output_dir, MARKET_STAGE, [(TAGS, PRIOR_TAGS)])
+    return ask.answer(_slugs(open_tables(spark, folder, MARKETS, EVENTS)))
 
 
 def lookup_slugs(
@@ -57,30 +74,40 @@ def read_events(
     active: bool | None = None,
     featured: bool | None = None,
     closed: bool | None = None,
+    event_id: str | None = None,
+    requests: str | None = None,
 ) -> DataFrame:
-    """Read events by any of their flags, each with its sorted ``market_ids``.
+    """Read events by id and by any of their flags, or answer the 'events' `requests`.
 
-    A flag that is null matches neither true nor false.
+    There is a row for each of an event's markets, or one with nulls if it has none. A flag that is
+    null matches neither true nor false.
     """
+    wanted = {"event_id": event_id, "featured": featured, "closed": closed, "active": active}
+    tables = open_tables(spark, data_dir, EVENTS, EVENT_LINKS, MARKETS)
+    events = asked(spark, data_dir, "events", requests, Filters(wanted)).answer(_events(tables))
+    links = tables.read(EVENT_LINKS).select("event_id", "market_id")
+    markets = described(links, tables.read(MARKETS).select("market_id", "question"))
+    ids = events.columns.index("event_id") + 1
+    shown = [*events.columns[:ids], "market_id", *events.columns[ids:], "question"]
+    return described(events, markets).select(*shown)
+
+
+def find_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the open events, the featured ones and the closed ones, with sorted ``market_ids``."""
     tables = open_tables(spark, data_dir, EVENTS, EVENT_LINKS)
-    events = tables.read(EVENTS).select("event_id", "slug", "title", "active", "featured", "closed")
-    events = having(events, active=active, featured=featured, closed=closed)
-    markets = (
-        matching(tables.read(EVENT_LINKS), events, EVENTS.key)
-        .groupBy("event_id")
-        .agg(F.sort_array(F.collect_set("market_id")).alias("market_ids"))
+    events = _events(tables)
+    reads = named_reads(
+        open=having(events, active=True, closed=False),
+        featured=having(events, featured=True),
+        closed=having(events, closed=True),
     )
-    listed = events.join(markets, "event_id", "left")
+    ids = F.sort_array(F.collect_set("market_id")).alias("market_ids")
+    listed = described(reads, tables.read(EVENT_LINKS).groupBy("event_id").agg(ids))
     return listed.withColumn("market_ids", F.coalesce("market_ids", F.array()))
 
 
-def find_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the open events, the featured ones and the closed ones."""
-    return named_reads(
-        open=read_events(spark, data_dir, active=True, closed=False),
-        featured=read_events(spark, data_dir, featured=True),
-        closed=read_events(spark, data_dir, closed=True),
-    )
+def _events(tables: Snapshot) -> DataFrame:
+    return tables.read(EVENTS).select("event_id", "slug", "title", "active", "featured", "closed")
 
 
 def _slugs(tables: Snapshot) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Prices by outcome and time range."""
+"""Outcomes and their prices, by outcome, token, market and time range."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DEFAULT_RUN_TIME, HOUR_MS, instant, shifted
-from oddsmill.lookups.filters import having, open_tables
+from oddsmill.lookups.filters import described, open_tables
+from oddsmill.lookups.reads import Filters, asked
 from oddsmill.operators.joins import sieved, skew_join
 from oddsmill.runtime.scratch import materialize
 from oddsmill.sources.stored import laid_out
@@ -22,10 +23,40 @@ def read_prices(
     outcome_id: int | None = None,
     start: datetime | None = None,
     end: datetime | None = None,
+    token_id: str | None = None,
+    market_id: str | None = None,
+    requests: str | None = None,
 ) -> DataFrame:
-    """Read the prices of one outcome, or of all, from `start` up to but not including `end`."""
-    prices = open_tables(spark, data_dir, PRICES).read_between(PRICES, start, end)
-    return having(prices, outcome_id=outcome_id).drop("seq")
+    """Read prices by any of outcome, token, market and time, or answer the 'prices' `requests`.
+
+    The time range excludes `end`. Each price has its outcome's token, market and text, if any.
+    """
+    wanted = {"outcome_id": outcome_id, "token_id": token_id, "market_id": market_id}
+    tables = open_tables(spark, data_dir, PRICES, OUTCOMES)
+    outcomes = tables.read(OUTCOMES).select(*wanted, "outcome_text")
+    ask = asked(spark, data_dir, "prices", requests, Filters(wanted, start, end))
+    ask = ask.resolved("outcome_id", outcomes)
+    return described(ask.answer(ask.scan(tables, PRICES).drop("seq"), "ts"), outcomes)
+
+
+def read_outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    outcome_id: int | None = None,
+    token_id: str | None = None,
+    market_id: str | None = None,
+    requests: str | None = None,
+) -> DataFrame:
+    """Read outcomes by any of id, token and market, or answer the 'outcomes' `requests`.
+
+    This resolves the tokens in feeds and trades. Each outcome has its market's question and
+    condition id, if any.
+    """
+    wanted = {"outcome_id": outcome_id, "token_id": token_id, "market_id": market_id}
+    tables = open_tables(spark, data_dir, OUTCOMES, MARKETS)
+    ask = asked(spark, data_dir, "outcomes", requests, Filters(wanted))
+    markets = tables.read(MARKETS).select("market_id", "question", "condition_id")
+    return described(ask.answer(tables.read(OUTCOMES)), markets)
 
 
 def prices_in_ranges(tables: Snapshot, ranges: DataFrame) -> DataFrame:

@@ -1,30 +1,26 @@
-"""Trades and positions by wallet, market and time.
-
-Each row names the owner of its wallet: of several profiles with one wallet, the lowest address.
-"""
+"""Trades and positions by wallet, market and time."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from oddsmill.functions.times import DEFAULT_RUN_TIME, instant
 from oddsmill.lookups.filters import (
     WEEK_END,
     WEEK_START,
     commonest,
+    described,
     having,
     named_reads,
     open_tables,
 )
-from oddsmill.operators.joins import skew_join
+from oddsmill.lookups.reads import Filters, Requests, asked
 from oddsmill.operators.merge import first_per_key
 from oddsmill.plans.runner import loaded_folder
 from oddsmill.plans.wallets import POSITION_STAGE
 from oddsmill.sources.stored import laid_out
-from oddsmill.sources.tables import POSITIONS, PROFILES, TRADES
+from oddsmill.sources.tables import POSITIONS, PRIOR_POSITIONS, PROFILES, TRADES
 from oddsmill.sources.warehouse import Snapshot
 
 
@@ -35,14 +31,16 @@ def read_trades(
     end: datetime | None = None,
     wallet: str | None = None,
     market: str | None = None,
+    transaction_hash: str | None = None,
+    requests: str | None = None,
 ) -> DataFrame:
-    """Read trades from `start` up to but not including `end`, by wallet and by condition id."""
-    tables = open_tables(spark, data_dir, TRADES, PROFILES)
-    trades = having(
-        tables.read_between(TRADES, start, end), proxy_wallet=wallet, condition_id=market
-    )
-    shown = "transaction_hash", "proxy_wallet", "condition_id", "side", "shares", "price", "ts"
-    return _with_owner(trades.select(*shown), tables)
+    """Read trades by any of hash, wallet, market and time, or answer the 'trades' `requests`.
+
+    A market is named by its condition id. The time range excludes `end`.
+    """
+    wanted = {"transaction_hash": transaction_hash, "proxy_wallet": wallet, "condition_id": market}
+    tables = open_tables(spark, data_dir, TRADES)
+    return _trades(tables, asked(spark, data_dir, "trades", requests, Filters(wanted, start, end)))
 
 
 def trades_in_time_range(
@@ -55,9 +53,9 @@ def trades_in_time_range(
     market: str | None = None,
 ) -> DataFrame:
     """Arrange all trades for range reads, and read one range with each trader's profile."""
-    return read_trades(
-        spark, laid_out(spark, data_dir, output_dir, TRADES), start, end, wallet, market
-    )
+    tables = open_tables(spark, laid_out(spark, data_dir, output_dir, TRADES), PROFILES)
+    trades = _trades(tables, Filters({"proxy_wallet": wallet, "condition_id": market}, start, end))
+    return _with_owner(trades.drop("asset", "outcome", "title"), tables)
 
 
 def read_positions(
@@ -65,20 +63,28 @@ def read_positions(
     data_dir: str,
     wallet: str | None = None,
     market: str | None = None,
-    older_than_hours: float | None = None,
-    newer_than_hours: float | None = None,
-    as_of: datetime = DEFAULT_RUN_TIME,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    requests: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Read a warehouse's positions by wallet, by condition id and by when they were saved."""
-    tables = open_tables(spark, data_dir, PROFILES)
-    positions = having(tables.read(POSITIONS), proxy_wallet=wallet, condition_id=market)
-    saved_at = F.col("scraped_at")
-    if older_than_hours is not None:
-        positions = positions.where(saved_at < instant(as_of - timedelta(hours=older_than_hours)))
-    if newer_than_hours is not None:
-        positions = positions.where(saved_at > instant(as_of - timedelta(hours=newer_than_hours)))
-    shown = "seq", "proxy_wallet", "condition_id", "asset", "title", "outcome", "shares"
-    return _with_owner(positions.select(*shown, "current_value"), tables)
+    """Read positions by any of wallet, market and time saved, or answer the 'positions' `requests`.
+
+    A warehouse is read as it is. Any other folder's position feed is first loaded onto its
+    ``prior_positions``. ``is_new`` marks the loaded rows, whose ``row_id`` is their line's ``seq``;
+    that of the others is their ``position_id``.
+    """
+    filters = Filters({"proxy_wallet": wallet, "condition_id": market}, start, end)
+    ask = asked(spark, data_dir, "positions", requests, filters)
+    prior = [(POSITIONS, PRIOR_POSITIONS)]
+    tables = open_tables(spark, loaded_folder(spark, data_dir, output_dir, POSITION_STAGE, prior))
+    positions = tables.read(POSITIONS).selectExpr(
+        "seq IS NOT NULL AS is_new",
+        "coalesce(seq, position_id) AS row_id",
+        *filters.wanted,
+        *("asset", "shares", "avg_price", "current_value", "cash_pnl", "scraped_at"),
+    )
+    return ask.answer(positions, "scraped_at")
 
 
 def find_positions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,16 +92,26 @@ def find_positions(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     A folder with a position feed is loaded first.
     """
-    folder = loaded_folder(spark, data_dir, output_dir, POSITION_STAGE)
-    positions = open_tables(spark, folder).read(POSITIONS)
-    return named_reads(
-        wallet=read_positions(spark, folder, wallet=commonest(positions, "proxy_wallet")),
-        market=read_positions(spark, folder, market=commonest(positions, "condition_id")),
+    tables = open_tables(
+        spark, loaded_folder(spark, data_dir, output_dir, POSITION_STAGE), PROFILES
     )
+    shown = "seq", "proxy_wallet", "condition_id", "asset", "title", "outcome", "shares"
+    positions = tables.read(POSITIONS).select(*shown, "current_value")
+
+    def of_commonest(column: str) -> DataFrame:
+        return having(positions, **{column: commonest(positions, column)})
+
+    reads = named_reads(wallet=of_commonest("proxy_wallet"), market=of_commonest("condition_id"))
+    return _with_owner(reads, tables)
+
+
+def _trades(tables: Snapshot, ask: Filters | Requests) -> DataFrame:
+    keys = "transaction_hash", "proxy_wallet", "condition_id"
+    shown = "asset", "side", "shares", "price", "ts", "outcome", "title"
+    return ask.answer(ask.scan(tables, TRADES).select(*keys, *shown), "ts")
 
 
 def _with_owner(rows: DataFrame, tables: Snapshot) -> DataFrame:
+    """Name the owner of each wallet: of several profiles with one wallet, the lowest address."""
     profiles = tables.read(PROFILES).select("proxy_wallet", "address", "user_name")
-    owners = first_per_key(profiles, ["proxy_wallet"], ["address"])
-    named = skew_join(rows, owners, ["proxy_wallet"], "left")
-    return named.select(*rows.columns, "address", "user_name")
+    return described(rows, first_per_key(profiles, ["proxy_wallet"], ["address"]))

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from oddsmill.lookups.reads import READ_REQUESTS
 from oddsmill.sources.feeds import FEEDS, RUN_LOG, TRADE_FEED, schema_of
-from oddsmill.sources.tables import STORED_TABLES, Table
+from oddsmill.sources.tables import PRIOR_POSITIONS, PRIOR_TAGS, STORED_TABLES, Table
 from oddsmill.sources.warehouse import Warehouse
 
 Row = dict[str, Any]
@@ -28,6 +29,7 @@ LONG_AGO = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 _COLUMNS = (
     {table.name: table.columns for table in STORED_TABLES}
+    | {table.name: table.columns for table in (PRIOR_POSITIONS, PRIOR_TAGS, READ_REQUESTS)}
     | {source.table: source.columns for source in (*FEEDS, RUN_LOG)}
     | {TRADE_FEED.table: {**TRADE_FEED.columns, "feed": "STRING"}}
 )

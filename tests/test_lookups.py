@@ -2,16 +2,17 @@
 
 import pytest
 
-from oddsmill.lookups.comments import read_comments
+from oddsmill.lookups.comments import read_checkpoints, read_comments
 from oddsmill.lookups.listings import read_events, read_slug
-from oddsmill.lookups.prices import read_prices
+from oddsmill.lookups.prices import read_outcomes, read_prices
 from oddsmill.lookups.wallets import read_positions, read_trades, trades_in_time_range
 from oddsmill.plans.wallets import load_positions
+from oddsmill.reports.prices import price_lookback
 from oddsmill.sources.stored import laid_out
 from oddsmill.sources.tables import COMMENTS, PRICES
 from oddsmill.sources.warehouse import MissingTableError
 from tests import building as make
-from tests.building import at, comment, position_line, trade
+from tests.building import at, comment, line, position_line, trade
 from tests.comparing import plan_metrics, rows
 
 
@@ -20,6 +21,7 @@ def warehouse(spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("lookups")
     input_dir = make.Folder(root / "input").write(
         stored_prices=[make.price(n % 3, at(days=n), 0.5) for n in range(90)],
+        stored_outcomes=[make.outcome(0, "t0"), make.outcome(1, "t1", "n")],
         stored_trades=[
             trade("a"),
             trade("b", "v", ts=at(days=60)),
@@ -33,7 +35,11 @@ def warehouse(spark, tmp_path_factory):
         stored_profiles=[make.profile("ann", "w", user_name="Ann"), make.profile("bob", "v")],
         stored_markets=[make.market("m", slug="s", event_ids=["1"]), make.market("n", slug="S")],
         stored_events=[
-            make.event("1", slug="s", active=True, closed=False), make.event("2", active=True)
+            make.event(
+                "1", slug="s", active=True, closed=False, last_offset=5, last_scraped_at=at()
+            ),
+            make.event("2", active=True, last_offset=0),
+            make.event("3", last_scraped_at=at()),
         ],
         wallet_feed=[
             position_line(1, "w"), position_line(2, "w", conditionId="y"), position_line(3, "v")
@@ -56,14 +62,73 @@ def pushed_filters(result):
 def test_a_price_range_opens_only_its_own_week(spark, warehouse):
     prices = read_prices(spark, warehouse, 1, at(days=1), at(days=7))
     assert rows(prices, "ts") == [(at(days=1),), (at(days=4),)]
-    assert plan_metrics(prices, "Scan", "numFiles") == [1]
+    assert plan_metrics(prices, "Scan", "numFiles") == [1, 1]
     assert "EqualTo(outcome_id,1)" in pushed_filters(prices)
     assert read_prices(spark, warehouse, start=at(days=80)).count() == 10
 
 
+def test_a_token_or_market_is_resolved_before_prices_are_read(spark, warehouse):
+    prices = read_prices(spark, warehouse, token_id="t1", end=at(days=5))
+    assert rows(prices, "ts", "market_id") == [(at(days=1), "n"), (at(days=4), "n")]
+    assert "EqualTo(outcome_id,1)" in pushed_filters(prices)
+    assert read_prices(spark, warehouse, token_id="t1", market_id="m").isEmpty()
+    assert rows(read_outcomes(spark, warehouse, market_id="m"), "token_id") == [("t0",)]
+
+
+def test_a_lookback_opens_only_its_own_weeks(spark, warehouse):
+    prices = price_lookback(spark, warehouse, days=7, until=at(days=10))
+    assert rows(prices, "ts") == [(at(days=day),) for day in range(3, 11)]
+    assert sorted(plan_metrics(prices, "Scan", "numFiles")) == [1, 2]
+
+
+def test_ranges_from_a_table_prune_partitions_as_the_read_runs(spark, warehouse, folder):
+    ranges = [(1, 3, None), (50, 53, "t0"), (80, 20, None)]
+    folder.write(
+        read_requests=[
+            {
+                "request_id": n,
+                "target": "prices",
+                "from_ts": at(days=start),
+                "to_ts": at(days=end),
+                "token_id": token,
+            }
+            for n, (start, end, token) in enumerate(ranges)
+        ]
+    )
+    prices = read_prices(spark, warehouse, requests=f"{folder.path}/read_requests.parquet")
+    assert rows(prices, "request_id", "ts") == [(0, at(days=1)), (0, at(days=2)), (1, at(days=51))]
+    assert "dynamicpruning" in prices._jdf.queryExecution().executedPlan().toString()
+    assert max(plan_metrics(prices, "Scan", "numOutputRows")) <= 14
+
+
+def test_checkpoints_by_age_leave_out_those_without_a_time_or_offset(spark, warehouse):
+    old = read_checkpoints(spark, warehouse, end=at(days=1), as_of=at(hours=2.5))
+    assert rows(old, "event_id", "age_hours") == [("1", 2)]
+    assert rows(read_checkpoints(spark, warehouse, "2"), "last_offset", "age_hours") == [(0, None)]
+
+
+def test_prior_positions_stay_unless_their_wallet_is_polled(spark, folder):
+    wallets = ["emptied", "failed", "refreshed", "unpolled"]
+    folder.write(
+        stored_profiles=[make.profile(wallet, wallet) for wallet in wallets],
+        prior_positions=[{"position_id": n, "proxy_wallet": one} for n, one in enumerate(wallets)],
+        wallet_feed=[
+            line(7, None, "emptied", feed="positions"),
+            position_line(8, "failed", size=None),
+            position_line(9, "refreshed"),
+        ],
+        read_requests=[{"request_id": 1, "target": "positions", "event_id": "ignored"}],
+    )
+    assert rows(read_positions(spark, folder.path), "proxy_wallet", "is_new", "row_id") == [
+        ("failed", False, 1),
+        ("refreshed", True, 9),
+        ("unpolled", False, 3),
+    ]
+
+
 def test_trade_filters_combine(spark, warehouse):
     trades = read_trades(spark, warehouse, at(days=60), at(days=62), wallet="w", market="y")
-    assert rows(trades, "transaction_hash", "user_name") == [("c", "Ann")]
+    assert rows(trades, "transaction_hash") == [("c",)]
     assert set(plan_metrics(trades, "Scan", "numFiles")) == {1}
     assert "EqualTo(proxy_wallet,w)" in pushed_filters(trades)
 
@@ -79,24 +144,16 @@ def test_trade_filters_combine(spark, warehouse):
 )
 def test_comment_filters_combine(spark, warehouse, filters, expected, pushed):
     comments = read_comments(spark, warehouse, **filters)
-    assert rows(
-        comments, "comment_id"
-    ) == list(zip(expected)) and pushed in pushed_filters(comments)
+    assert rows(comments, "comment_id") == list(zip(expected))
+    assert pushed in pushed_filters(comments)
 
 
 def test_position_filters_combine(spark, warehouse):
     def read(**filters):
-        return [
-            seq
-            for (seq,) in rows(
-                read_positions(spark, warehouse, as_of=at(hours=2), **filters), "seq"
-            )
-        ]
+        return [seq for (seq,) in rows(read_positions(spark, warehouse, **filters), "row_id")]
 
-    assert read(wallet="w") == [1, 2] and read(market="x", older_than_hours=1) == [1, 3]
-    assert read(wallet="w", market="y", newer_than_hours=3) == [2] and read(
-        newer_than_hours=1
-    ) == []
+    assert read(wallet="w") == [1, 2] and read(market="x", end=at(hours=1)) == [1, 3]
+    assert read(wallet="w", market="y", start=at()) == [2] and read(start=at(hours=1)) == []
     assert "EqualTo(condition_id,y)" in pushed_filters(read_positions(spark, warehouse, market="y"))
 
 
@@ -107,7 +164,8 @@ def test_slugs_and_flags_match_exactly(spark, warehouse):
     markets = read_slug(spark, warehouse, "S", kind="market")
     assert rows(markets, "entity_id") == [("n",)] and "EqualTo(slug,S)" in pushed_filters(markets)
     events = read_events(spark, warehouse, active=True, closed=False)
-    assert rows(events, "event_id", "market_ids") == [("1", ["m"])]
+    assert rows(events, "event_id", "market_id") == [("1", "m")]
+    assert rows(read_events(spark, warehouse, event_id="2"), "market_id") == [(None,)]
     assert "EqualTo(active,true)" in pushed_filters(events)
 
 
