@@ -17,7 +17,7 @@ from oddsmill.lookups import prices as price_lookups
 from oddsmill.lookups import wallets as wallet_lookups
 from oddsmill.models import recommendations, replies, resolution, segments, sketches, topics
 from oddsmill.plans import comments as comment_loads
-from oddsmill.plans import full, orphans, snapshots
+from oddsmill.plans import full, history, orphans, snapshots, takeover
 from oddsmill.plans import markets as market_loads
 from oddsmill.plans import prices as price_loads
 from oddsmill.plans import wallets as wallet_loads
@@ -27,6 +27,7 @@ from oddsmill.reports import (
     discussion,
     events,
     fetching,
+    followers,
     markets,
     moves,
     positions,
@@ -55,6 +56,7 @@ LOADS: tuple[Job, ...] = (
     market_loads.load_tags,
     market_loads.load_outcomes,
     market_loads.load_market_links,
+    history.market_history,
     comment_loads.load_comments,
     comment_loads.comment_rejects,
     comment_loads.load_profiles,
@@ -64,6 +66,7 @@ LOADS: tuple[Job, ...] = (
     price_loads.load_price_history,
     price_loads.resume_price_history,
     price_loads.price_load_metadata,
+    price_loads.live_load_progress,
     snapshots.capture_price_snapshots,
     wallet_loads.load_positions,
     wallet_loads.load_trades,
@@ -98,6 +101,8 @@ UPKEEP: tuple[Job, ...] = (
     stored.sql_table_counts,
     stored.export_tables,
     stored.compact_tables,
+    takeover.import_database_dump,
+    takeover.export_database_dump,
 )
 AUDITS: tuple[Job, ...] = (
     feed_audits.audit_feed_pages,
@@ -113,7 +118,9 @@ AUDITS: tuple[Job, ...] = (
 )
 READS: tuple[Job, ...] = (
     price_lookups.read_prices,
+    price_lookups.read_outcomes,
     comment_lookups.read_comments,
+    comment_lookups.read_checkpoints,
     wallet_lookups.read_trades,
     wallet_lookups.read_positions,
     listings.read_slug,
@@ -149,6 +156,7 @@ REPORTS: tuple[Job, ...] = (
     moves.correlated_markets,
     trades.trades_at_quoted_price,
     trades.daily_trade_bars,
+    followers.trade_followers,
     profit.wallet_profit,
     profit.wallet_cost_basis,
     positions.wallet_portfolios,
