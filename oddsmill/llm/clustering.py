@@ -28,7 +28,7 @@ class Clustering(NamedTuple):
     members: DataFrame
     """Each ``vec_id`` with its ``cluster`` and its squared ``distance`` from the centroid."""
     clusters: DataFrame
-    """Each ``cluster`` with its ``centroid``, ``size`` and ``inertia``, the sum of its distances."""
+    """Each ``cluster`` with its ``centroid``, ``size`` and ``inertia``, its summed distances."""
 
 
 def cluster_vectors(
@@ -68,7 +68,9 @@ def cluster_vectors(
             break
 
     members = materialize(_assigned(vectors, centroids))
-    totals = members.groupBy("cluster").agg(F.expr("count(*) size"), F.expr("sum(distance) inertia"))
+    totals = members.groupBy("cluster").agg(
+        F.expr("count(*) size"), F.expr("sum(distance) inertia")
+    )
     numbers = np.arange(len(centroids), dtype=np.int32)
     final = spark.createDataFrame(pa.table({"cluster": numbers, "centroid": as_lists(centroids)}))
     return Clustering(members, final.join(totals, "cluster", "left").fillna(0))
@@ -81,7 +83,9 @@ def _assigned(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             found = lists.value.nearest(_unpacked(batch, dimensions))
-            yield {"vec_id": batch["vec_id"], "cluster": found.clusters, "distance": found.distances}
+            yield {
+                "vec_id": batch["vec_id"], "cluster": found.clusters, "distance": found.distances
+            }
 
     return map_partitions(vectors, assign, "vec_id long, cluster int, distance long")
 

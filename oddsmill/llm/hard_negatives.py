@@ -32,7 +32,9 @@ SCALE = 256
 # The anchors and the rows whose bounds are held at once.
 _TILE_ANCHORS, _TILE_ROWS = 128, 2048
 _ANY_SCORE = 2**62
-_ARRAYS = {"ids": "long", "labels": "long", "values": "int", "means": "float", "deviations": "float"}
+_ARRAYS = {
+    "ids": "long", "labels": "long", "values": "int", "means": "float", "deviations": "float"
+}
 
 
 def mine_hard_negatives(
@@ -46,11 +48,11 @@ def mine_hard_negatives(
     scale: float = SCALE,
     shard_values: int = SHARD_VALUES,
 ) -> DataFrame:
-    """For each anchor and each of its best `positives`, the best `negatives` within the percentages.
+    """For each of an anchor's best `positives`, the best `negatives` within the percentages.
 
-    Both tables have an integer ``label``. Each component x counts as ``floor(scale * x)``. A positive
-    is a row with the anchor's label and another id. Higher scores come first, and ties go to the
-    smaller id. Returns ``anchor_id``, ``positive_id``, ``rank`` from 1, ``negative_id``,
+    Both tables have an integer ``label``. Each component x counts as ``floor(scale * x)``. A
+    positive is a row with the anchor's label and another id. Higher scores come first, and ties go
+    to the smaller id. Returns ``anchor_id``, ``positive_id``, ``rank`` from 1, ``negative_id``,
     ``positive_score`` and ``negative_score``.
 
     Rows take part as `oddsmill.llm.vectors` says, and only if they have a label. A shorter vector

@@ -54,7 +54,9 @@ def nearest_neighbours(
     """
     index = PermutationIndex(embeddings)
     depth = index.depth_for(queries, count, recall)
-    return index.search(queries, count, depth.share).withColumn("measured_recall", F.lit(depth.recall))
+    return index.search(queries, count, depth.share).withColumn(
+        "measured_recall", F.lit(depth.recall)
+    )
 
 
 class PermutationIndex:
@@ -84,7 +86,7 @@ class PermutationIndex:
         )
 
     def search(self, queries: DataFrame, count: int, share: float) -> DataFrame:
-        """Each query's `count` best rows among the `share` of each shard that is nearest by footrule.
+        """Each query's `count` best rows in the `share` of each shard that is nearest by footrule.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double
         precision. Ties go to the smaller id. The row with the query's own id is never returned. A
@@ -113,7 +115,9 @@ class PermutationIndex:
             asking = block["vec_id"].take(found.searches)
             return {"query_id": asking, "vec_id": found.ids, "score": found.scores, "share": shares}
 
-        drawn = materialize(_directed(queries).orderBy(F.xxhash64("vec_id"), "vec_id").limit(measured))
+        drawn = materialize(
+            _directed(queries).orderBy(F.xxhash64("vec_id"), "vec_id").limit(measured)
+        )
         schema = "query_id long, vec_id long, score double, share double"
         found = self._shards.search(deal(drawn, self._shard_values), true_neighbours, schema)
         best = ranked(found, ["query_id"], "score", "vec_id", count)
@@ -210,7 +214,9 @@ class _Block:
         size = len(shard["ids"])
         return footrule_distances(shard, self._orders[query]) * size + np.arange(size)
 
-    def _rerank(self, shard: Shard, query: int, rows: np.ndarray, count: int, floor: float) -> Found:
+    def _rerank(
+        self, shard: Shard, query: int, rows: np.ndarray, count: int, floor: float
+    ) -> Found:
         vectors = shard["values"].reshape(len(shard["ids"]), -1)
         (vector,) = resized(self._vectors[query : query + 1], vectors.shape[1])
         # Unlike a matrix product, this adds up in one order, so that equal vectors tie exactly.

@@ -39,8 +39,11 @@ class Levels:
             steps.insert(0, steps[0] * _BRANCHING)
         self._starts = [np.arange(0, width, step) for step in steps]
         self._lengths = [np.diff(starts, append=width) for starts in self._starts]
-        self._columns = [slice(*span) for span in pairwise(offsets_of(list(map(len, self._starts))))]
-        # Summaries are in single precision. Relative to the vectors' lengths, no bound is off by more.
+        self._columns = [
+            slice(*span) for span in pairwise(offsets_of(list(map(len, self._starts))))
+        ]
+        # Summaries are in single precision. Relative to the vectors' lengths, no bound is off by
+        # more.
         self._error = (width + 8) * 2.0**-22
         self._width = width
 
@@ -55,7 +58,9 @@ class Levels:
             deviations.append(np.sqrt(np.add.reduceat(rest * rest, starts, axis=1) / lengths))
         return Summaries(*(np.hstack(parts, dtype=np.float32) for parts in (means, deviations)))
 
-    def bounds(self, level: int, some: Summaries, others: Summaries) -> tuple[np.ndarray, np.ndarray]:
+    def bounds(
+        self, level: int, some: Summaries, others: Summaries
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The least and the most that each of `some` can score with each of `others`."""
         own, lengths = self._columns[level], self._lengths[level].astype(np.float32)
         middle = (some.means[:, own] * lengths) @ others.means[:, own].T
@@ -64,7 +69,12 @@ class Levels:
         return middle - radius, middle + radius
 
     def narrow(
-        self, is_open: np.ndarray, some: Summaries, others: Summaries, low: np.ndarray, high: np.ndarray
+        self,
+        is_open: np.ndarray,
+        some: Summaries,
+        others: Summaries,
+        low: np.ndarray,
+        high: np.ndarray,
     ) -> None:
         """Close the pairs whose score cannot lie from `low` to `high`, which are given for `some`.
 

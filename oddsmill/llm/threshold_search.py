@@ -43,7 +43,7 @@ class CentroidLists:
         )
 
     def nearest(self, vectors: np.ndarray) -> Nearest:
-        """By squared Euclidean distance; of centroids that tie, the one with the smallest number."""
+        """By squared Euclidean distance; ties go to the centroid with the smallest number."""
         step = max(_CELLS // max(self.centroids.shape), 1)
         found = (self._search(vectors[at : at + step]) for at in range(0, len(vectors), step))
         return Nearest(*map(np.concatenate, zip(*found)))
@@ -60,7 +60,9 @@ class CentroidLists:
             rows, numbers = np.nonzero(is_new & ~is_met[searching])
             rows = searching[rows]
             gaps = vectors[rows] - self.centroids[numbers]
-            distances[rows, numbers], is_met[rows, numbers] = np.einsum("ij,ij->i", gaps, gaps), True
+            distances[rows, numbers], is_met[rows, numbers] = np.einsum(
+                "ij,ij->i", gaps, gaps
+            ), True
             goes_on = frontier.take(walk_of).sum(axis=1) <= distances[searching].min(axis=1)
             goes_on &= ~is_met[searching].all(axis=1)
             searching, walk_of = searching[goes_on], walk_of[goes_on]

@@ -50,7 +50,9 @@ def odd_rows(like: list[Row]) -> list[Row]:
 def taking_part(rows: Iterable[Row]) -> dict[int, tuple[list[float], int | None]]:
     kept = {}
     for vec_id, vector, label in rows:
-        if vec_id is None or vector is None or not all(x is not None and math.isfinite(x) for x in vector):
+        if vec_id is None or vector is None or not all(
+            x is not None and math.isfinite(x) for x in vector
+        ):
             continue
         if vec_id not in kept or vector > kept[vec_id][0]:
             kept[vec_id] = vector, label
@@ -66,7 +68,9 @@ def plain_neighbours(rows: list[Row], every: int, count: int) -> list[tuple]:
             for vec_id, (vector, _) in kept.items()
             if vec_id != query_id
         )
-        result += [(query_id, rank, vec_id, -key) for rank, (key, vec_id) in enumerate(scored[:count], 1)]
+        result += [
+            (query_id, rank, vec_id, -key) for rank, (key, vec_id) in enumerate(scored[:count], 1)
+        ]
     return result
 
 

@@ -44,7 +44,9 @@ def test_bounds_spare_most_exact_scores():
     integers = quantized(vectors, 256)
     summaries = levels_for(32).summarize(integers)._asdict()
     wanted = [[{"tag": 0, "low": 20_000, "high": 60_000}]] * 20
-    anchors = {"vec_id": ids[:20], "label": labels[:20], "vector": list(vectors[:20]), "ranges": wanted}
+    anchors = {
+        "vec_id": ids[:20], "label": labels[:20], "vector": list(vectors[:20]), "ranges": wanted
+    }
     search = RangeSearch(pa.table(anchors), 256, same_label=False, count=10)
     search.scan({"ids": ids, "labels": labels, "values": integers, **summaries})
     assert len(search.result()["vec_id"]) > 100 and search.pairs_scored < 0.4 * 20 * 8000
