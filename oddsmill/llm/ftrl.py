@@ -24,42 +24,103 @@ class Rates:
     def inverse(self, n: np.ndarray) -> np.ndarray:
         return (self.beta + np.sqrt(n)) / self.alpha
 
+    def stiffening(self, n: np.ndarray, grown: np.ndarray) -> np.ndarray:
+        """By how much the inverse of the learning rate rises with `n`."""
+        return (np.sqrt(grown) - np.sqrt(n)) / self.alpha
+
 
 class State(NamedTuple):
-    """For some features, the adjusted sum of gradients `z` and the sum of their squares `n`."""
+    """For ascending features, the adjusted sum of gradients `z` and that of their squares `n`."""
 
     features: np.ndarray
     z: np.ndarray
     n: np.ndarray
 
+    @classmethod
+    def blank(cls) -> State:
+        return cls(np.empty(0, np.int32), np.empty(0, np.float32), np.empty(0, np.float32))
+
+    def at(self, features: np.ndarray) -> State:
+        """The state of some features that lie close together; zeros for those that have none."""
+        first, end = (features.min(), features.max() + 1) if len(features) else (0, 0)
+        own = slice(*np.searchsorted(self.features, np.array([first, end], self.features.dtype)))
+        spread = np.zeros((2, end - first), np.float32)
+        spread[:, self.features[own] - first] = self.z[own], self.n[own]
+        return State(features, *spread.take(features - first, axis=1))
+
     def weights(self, rates: Rates) -> np.ndarray:
         within_penalty = np.minimum(np.maximum(self.z, -rates.l1), rates.l1)
         return (within_penalty - self.z) / (rates.inverse(self.n) + rates.l2)
 
 
+class Progress(NamedTuple):
+    """What some examples did to each feature that they had, however little that was."""
+
+    features: np.ndarray
+    steps: np.ndarray
+    """The change in `z`, without the part that only holds the weight where it was."""
+    growth: np.ndarray
+    """The change in `n`."""
+    sightings: np.ndarray
+
+
 class Learner:
     """Learns from one example at a time, starting from a state."""
 
     def __init__(self, size: int, rates: Rates, start: State):
-        self._rates = rates
+        self._rates, self._start = rates, start
         # As the parts of a complex number, a feature's z and n are fetched from memory together.
         self._table = np.zeros(size, np.complex64)
-        self._table[start.features] = start.z + 1j * start.n
+        self._table.real[start.features], self._table.imag[start.features] = start.z, start.n
+        self._sightings = np.zeros(size, np.int32)
+        self.loss = 0.0
 
     def update(self, features: np.ndarray, values: np.ndarray, label: int) -> None:
-        """`features` must be distinct."""
+        """`features` must be distinct. The example's log loss, before learning, adds to `loss`."""
         cells = self._table.take(features)
         z, n = cells.real.copy(), cells.imag.copy()
         weights = State(features, z, n).weights(self._rates)
-        gradients = np.float32(logistic((weights * values).sum()) - label) * values
+        margin = (weights * values).sum()
+        gradients = np.float32(logistic(margin) - label) * values
         cells.imag = grown = n + gradients * gradients
-        cells.real = z + gradients - (np.sqrt(grown) - np.sqrt(n)) / self._rates.alpha * weights
+        cells.real = z + gradients - self._rates.stiffening(n, grown) * weights
         self._table.put(features, cells)
-
-    def state(self, always: np.ndarray) -> State:
-        """Of the features in `always`, and those with more evidence than one example can give."""
-        features = np.union1d(always, np.flatnonzero(np.abs(self._table.real) > 1))
-        return State(features, self._table.real[features], self._table.imag[features])
+        self._sightings[features] += 1
+        self.loss += float(np.logaddexp(0, -margin if label else margin))
+
+    def progress(self, first: int, end: int) -> Progress:
+        """Of the features from `first` up to `end`."""
+        features = (first + np.flatnonzero(self._sightings[first:end])).astype(np.int32)
+        before, cells = self._start.at(features), self._table.take(features)
+        holding = self._rates.stiffening(before.n, cells.imag) * before.weights(self._rates)
+        steps, growth = cells.real - before.z + holding, cells.imag - before.n
+        return Progress(features, steps, growth, self._sightings.take(features))
+
+
+def merged(start: State, progress: Progress, rates: Rates) -> State:
+    """The state of some features after learners that began at `start` have each made `progress`.
+
+    A learner that saw a feature once took its gradient at the starting weight, so such steps add
+    up, as they would for one learner. Learners that saw it often have each gone the whole way to
+    its best weight, so their moves are averaged. In between, the two count by the share of first
+    sightings. The L1 penalty plays no part in this, and is weighed against the merged evidence.
+    """
+    places = progress.features - progress.features.min()
+    learners = np.bincount(places)
+    present = np.flatnonzero(learners)
+
+    def total(values: np.ndarray) -> np.ndarray:
+        return np.bincount(places, values)[present]
+
+    before, learners = start.at(present + progress.features.min()), learners[present]
+    n = before.n + total(progress.growth)
+    moves = progress.steps / rates.inverse(start.at(progress.features).n + progress.growth)
+    firsts = learners / total(progress.sightings)
+    step = firsts * total(
+        progress.steps
+    ) + (1 - firsts) * rates.inverse(n) * total(moves) / learners
+    z = before.z + step - rates.stiffening(before.n, n) * before.weights(rates)
+    return State(before.features.astype(np.int32), z.astype(np.float32), n.astype(np.float32))
 
 
 def logistic(margins: np.ndarray) -> np.ndarray:

@@ -1,9 +1,9 @@
 """Scoring toxicity by sparse logistic regression over hashed words, bigrams and skip-grams.
 
 Labelled texts are dealt into shards. In each epoch every shard continues from the same
-FTRL-proximal state, one example at a time. Their weights are then averaged and their squared
-gradients added up, so that the L1 penalty is weighed against the evidence of all shards. Only
-weights that are not zero make up the model.
+FTRL-proximal state, one example at a time. What they did to every feature is then merged, however
+little it was, so that the L1 penalty is weighed against the evidence of all shards. Only weights
+that are not zero make up the model.
 """
 
 from __future__ import annotations
@@ -18,16 +18,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.llm.arrays import GOLDEN, mix, owners_of, run_offsets
+from oddsmill.llm.arrays import GOLDEN, from_binary, mix, owners_of, run_offsets
 from oddsmill.llm.documents import texts_of
-from oddsmill.llm.ftrl import Learner, Rates, State, logistic
-from oddsmill.llm.tasks import Columns, map_partitions, parts_for, slices
+from oddsmill.llm.ftrl import Learner, Progress, Rates, State, logistic, merged
+from oddsmill.llm.tasks import (
+    Columns,
+    map_groups,
+    map_partitions,
+    parts_for,
+    shuffles_released,
+    slices,
+)
 from oddsmill.llm.words import split_at_punctuation
 from oddsmill.runtime.scratch import materialize, materialize_measured
 
-MAX_EXAMPLES, SHARD_EXAMPLES, EPOCHS = 500_000, 8_000, 3
-# With fewer examples than this, an epoch goes through them several times.
-_LEAST_UPDATES = 1_500
+MAX_EXAMPLES, SHARD_EXAMPLES, MAX_EPOCHS = 500_000, 8_000, 8
 
 # Words hash into the lower half of the features, and pairs of words into the upper half. That
 # bounds every state and model. Feature 0 is in every text, and serves as the intercept.
@@ -37,6 +42,10 @@ FEATURES = 2 << _HALF_BITS
 _PAIR_DISTANCES = (1, 2, 3)
 # Pairs outnumber words and repeat their evidence, so they count for less.
 _PAIR_VALUE = 0.25
+# The shards' progress is merged in ranges of this many features, packed as arrays of these types.
+_RANGE = FEATURES // 64
+_PROGRESS = {"features": "<i4", "steps": "<f4", "growth": "<f4", "sightings": "<i4"}
+_STATE = {"features": "<i4", "z": "<f4", "n": "<f4"}
 
 
 class ToxicityModel(NamedTuple):
@@ -51,7 +60,7 @@ def train_toxicity_model(
     labels: DataFrame,
     *,
     rates: Rates = Rates(),
-    epochs: int = EPOCHS,
+    max_epochs: int = MAX_EPOCHS,
     max_examples: int = MAX_EXAMPLES,
     shard_examples: int = SHARD_EXAMPLES,
 ) -> ToxicityModel:
@@ -60,6 +69,8 @@ def train_toxicity_model(
     Of more than `max_examples` labels, that many are drawn by a hash of the id. An id with both
     labels is toxic, and every row with a labelled id is an example. Null labels and ids are passed
     over. Without any example the model has no weights, and scores every text 0.5.
+
+    At any size, training ends when two further epochs have not halved the log loss.
     """
     drawn, found = materialize_measured(
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
@@ -70,20 +81,21 @@ def train_toxicity_model(
         .limit(max_examples),
         examples=F.count("*"),
     )
-    passes = parts_for(_LEAST_UPDATES, max(found["examples"], 1))
     shards = parts_for(found["examples"], shard_examples)
     examples = materialize(
         texts_of(docs)
         .join(F.broadcast(drawn), "doc_id")
         .withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
         .repartitionById(shards, "shard")
-        .withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(passes))))
-        .sortWithinPartitions("shard", "turn", F.xxhash64("doc_id", "turn"))
+        .sortWithinPartitions("shard", F.xxhash64("doc_id"))
         .select("shard", "text", "toxic")
     )
-    state = State(np.zeros(1, np.int64), np.zeros(1), np.zeros(1))
-    for _ in range(epochs):
-        state = _train_epoch(examples, state, rates)
+    state, losses = State.blank(), [np.inf, np.inf]
+    for _ in range(max_epochs):
+        state, loss = _train_epoch(examples, state, rates)
+        if 2 * loss >= losses[-2]:
+            break
+        losses.append(loss)
     weights = state.weights(rates).astype(np.float32) * _values(state.features)
     return ToxicityModel(state.features[weights != 0].astype(np.int32), weights[weights != 0])
 
@@ -112,32 +124,46 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_partitions(texts_of(docs), score, "doc_id long, score double")
 
 
-def _train_epoch(examples: DataFrame, state: State, rates: Rates) -> State:
+def _train_epoch(examples: DataFrame, state: State, rates: Rates) -> tuple[State, float]:
+    """The next state, and the examples' total loss on the way to it."""
     shared = examples.sparkSession.sparkContext.broadcast(state)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        start = shared.value
         for _, shard in groupby(_examples_in(batches), itemgetter(0)):
-            learner = Learner(FEATURES, rates, start)
+            learner = Learner(FEATURES, rates, shared.value)
             for _, features, label in shard:
                 learner.update(features, _values(features), label)
-            end = learner.state(always=start.features)
-            before = np.zeros_like(end.n)
-            before[np.searchsorted(end.features, start.features)] = start.n
-            pull = end.z / rates.inverse(end.n)
-            yield {"feature": end.features, "pull": pull, "before": before, "after": end.n}
-
-    # A feature's pull is the negative of the weight that it would have without any penalty.
-    ends = map_partitions(examples, learn, "feature long, pull float, before float, after float")
-    totals = (
-        ends.groupBy("feature")
-        .agg(F.sum("pull"), F.expr("max(before) + sum(after - before)"), F.count("*"))
-        .toArrow()
-        .sort_by("feature")
-    )
-    shared.unpersist()
-    features, pulls, n, shards = (column.to_numpy() for column in totals.columns)
-    return State(features, pulls / shards.max(initial=1) * rates.inverse(n), n)
+            for first in range(0, FEATURES, _RANGE):
+                progress = learner.progress(first, first + _RANGE)
+                if len(progress.features):
+                    loss = learner.loss if first == 0 else 0.0
+                    yield {"first": [first], "loss": [loss], **_packed(progress, _PROGRESS)}
+
+    def merge(shards: pa.Table) -> Columns:
+        after = merged(shared.value, Progress(*_unpacked(shards, _PROGRESS)), rates)
+        loss = shards["loss"].to_numpy().sum()
+        return {"first": shards["first"][:1], "loss": [loss], **_packed(after, _STATE)}
+
+    def schema(arrays: dict[str, str]) -> str:
+        return ", ".join(["first int, loss double", *(f"{name} binary" for name in arrays)])
+
+    learned = map_partitions(examples, learn, schema(_PROGRESS))
+    with shuffles_released(examples.sparkSession):
+        ranges = map_groups(learned, ["first"], merge, schema(_STATE)).toArrow().sort_by("first")
+    shared.destroy()
+    return State(*_unpacked(ranges, _STATE)), ranges["loss"].to_numpy().sum()
+
+
+def _packed(arrays: Progress | State, types: dict[str, str]) -> Columns:
+    """One row. The gaps between the features are small numbers, which compress well."""
+    arrays = arrays._replace(features=np.diff(arrays.features, prepend=0))
+    return {name: [getattr(arrays, name).astype(kind).tobytes()] for name, kind in types.items()}
+
+
+def _unpacked(rows: pa.Table, types: dict[str, str]) -> list[np.ndarray]:
+    (gaps, offsets), *others = (from_binary(rows[name], kind) for name, kind in types.items())
+    features = [np.cumsum(own, dtype=np.int32) for own in np.split(gaps, offsets[1:-1])]
+    return [np.concatenate(features), *(values for values, _ in others)]
 
 
 def _examples_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, int]]:

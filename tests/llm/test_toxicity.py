@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from oddsmill.llm.ftrl import Learner, Rates, State
+from oddsmill.llm.ftrl import Learner, Rates, State, merged
 from oddsmill.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.building import frame
 from tests.comparing import rows
@@ -61,6 +61,22 @@ def test_a_phrase_scores_as_often_as_it_is_toxic(spark):
     assert scores == pytest.approx({0: 0.7, 1: 0.3}, abs=0.06)
 
 
+def test_a_word_that_each_shard_sees_about_once_is_learned_as_by_one_learner(spark):
+    draw = random.Random(19)
+    insults = {number: "blarg" for number in range(0, 5000, 19)}
+    insults |= {number: "zorgle" for number in range(7, 5000, 200)}
+    texts = [f"{prose(draw, 5)} {insults.get(number, '')}" for number in range(5000)]
+    docs = documents(spark, enumerate(texts))
+    labels = frame(spark, LABELS, [(number, int(number in insults)) for number in range(5000)])
+    asked = documents(spark, enumerate(["Ka zorgle to.", "Ka to."]))
+    sharded, sequential = (
+        dict(rows(score_toxicity(asked, train_toxicity_model(docs, labels, shard_examples=size))))
+        for size in (200, 5000)
+    )
+    assert sharded[0] > 0.7 and sharded[1] < 0.02
+    assert sharded == pytest.approx(sequential, abs=0.15)
+
+
 def test_a_model_without_examples_knows_nothing(spark):
     docs = documents(spark, [(1, "blarg")])
     assert rows(
@@ -70,7 +86,7 @@ def test_a_model_without_examples_knows_nothing(spark):
 
 def test_updates_follow_the_published_rule():
     rates, draw = Rates(alpha=0.5, beta=1.0, l1=1.0, l2=0.1), random.Random(18)
-    learner = Learner(6, rates, State(np.zeros(1, np.int64), np.zeros(1), np.zeros(1)))
+    learner = Learner(6, rates, State.blank())
     z, n = [0.0] * 6, [0.0] * 6
 
     def weight(i):
@@ -87,5 +103,5 @@ def test_updates_follow_the_published_rule():
             ) / rates.alpha * weight(i)
             n[i] += gradient**2
         learner.update(np.array(features), np.ones(3, np.float32), label)
-    learned = learner.state(always=np.arange(6)).weights(rates)
+    learned = merged(State.blank(), learner.progress(0, 6), rates).weights(rates)
     assert learned == pytest.approx([weight(i) for i in range(6)], abs=1e-3)
