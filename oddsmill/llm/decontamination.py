@@ -7,7 +7,8 @@ share of the sketch that a document has estimates containment however long the d
 
 Items are partitioned by size. Each partition has its own index, sketch length and number of hits
 that make a candidate, and is not searched for documents too small to contain its items. Candidates
-are verified on the shingles' words themselves.
+are verified on the shingles' words themselves. Items with fewer words than a shingle have
+partitions of their own, for which the documents are cut into shingles of just that many words.
 """
 
 from __future__ import annotations
@@ -43,6 +44,7 @@ _USUAL_SKETCH = 32
 class Item(NamedTuple):
     item_id: int | None
     text: str
+    width: int
     size: int
     sketch: bytes
 
@@ -57,9 +59,9 @@ def find_contamination(
     """The pairs of a document and an item (``item_id``, ``text``) that it contains at least so far.
 
     Returns ``doc_id``, ``item_id``, the item's ``n_shingles``, ``n_shared`` and ``containment``.
-    Words are runs of letters and digits, in any case. A text with fewer words than a shingle is one
-    shingle, so such an item is found only in a document of just its words. Null and wordless texts
-    match nothing. Repeated items count once, repeated documents each time, and null ids are kept.
+    Words are runs of letters and digits, in any case. An item with fewer words than a shingle is
+    found wherever a document has all of them in a row. Null and wordless texts match nothing.
+    Repeated items count once, repeated documents each time, and null ids are kept.
     """
     return _search(docs, benchmark, width, Threshold.of(containment), block_bytes).drop("text_hash")
 
@@ -122,6 +124,8 @@ class _Partition:
 
 
 class _ItemIndex:
+    """The partitions of the items whose shingles have one width."""
+
     def __init__(self, items: Iterable[Item], width: int, threshold: Threshold):
         self._width, self._threshold = width, threshold
         by_size = defaultdict(list)
@@ -131,9 +135,8 @@ class _ItemIndex:
         keys = [np.empty(0, np.uint64), *(partition.lookup.keys for partition in self._partitions)]
         self._in_any_sketch = HashLookup(np.unique(np.concatenate(keys)))
 
-    def contained_in(self, texts: pa.Array) -> Iterator[tuple[int, int | None, int, int]]:
+    def contained_in(self, words: Words) -> Iterator[tuple[int, int | None, int, int]]:
         """The text's number, the item's id, its shingles and the shared ones, for each find."""
-        words = split_at_punctuation(texts)
         for row, candidates in self._candidates(words):
             present = self._spelled_shingles(words, row)
             item_words = split_at_punctuation(pa.array([item.text for item in candidates]))
@@ -167,32 +170,40 @@ def _search(
     blocks, finds = parts_for(found["size"], block_bytes), []
     for block in range(blocks):
         members = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = _ItemIndex(map(Item._make, members.collect()), width, threshold)
-        finds.append(_search_block(texts, index))
+        by_width = defaultdict(list)
+        for item in map(Item._make, members.collect()):
+            by_width[item.width].append(item)
+        indexes = [_ItemIndex(own, words, threshold) for words, own in by_width.items()]
+        finds.append(_search_block(texts, indexes))
     return union_all(finds).withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
 
 
 def _sketched(benchmark: DataFrame, width: int, threshold: Threshold) -> DataFrame:
     def sketch(batch: pa.RecordBatch) -> Columns:
-        sets = list(shingle_sets(split_at_punctuation(batch["text"]), width))
+        words = split_at_punctuation(batch["text"])
+        widths = np.clip(np.diff(words.offsets), 1, width).tolist()
+        by_width = {own: list(shingle_sets(words, own)) for own in set(widths)}
+        sets = [by_width[own][row] for row, own in enumerate(widths)]
         lowest = (grams[: sketch_length(size_partition(len(grams)), threshold)] for grams in sets)
         return {
             "item_id": batch["item_id"],
             "text": batch["text"],
+            "width": widths,
             "size": [len(grams) for grams in sets],
             "sketch": [hashes.tobytes() for hashes in lowest],
         }
 
     items = benchmark.select(F.col("item_id").cast("long"), clean_text().alias("text")).distinct()
-    schema = "item_id long, text string, size long, sketch binary"
+    schema = "item_id long, text string, width int, size long, sketch binary"
     return map_slices(items, sketch, schema).where("size > 0")
 
 
-def _search_block(texts: DataFrame, index: _ItemIndex) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(index)
+def _search_block(texts: DataFrame, indexes: list[_ItemIndex]) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(indexes)
 
     def search(batch: pa.RecordBatch) -> Columns:
-        finds = list(shared.value.contained_in(batch["text"]))
+        words = split_at_punctuation(batch["text"])
+        finds = [find for index in shared.value for find in index.contained_in(words)]
         rows = pa.array([find[0] for find in finds], pa.int64())
         return {
             "doc_id": batch["doc_id"].take(rows),

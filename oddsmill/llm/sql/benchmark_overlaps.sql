@@ -3,12 +3,15 @@ WITH texts AS (
     UNION SELECT true, item_id, text FROM benchmark
 ), worded AS (
     SELECT is_item, id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM texts
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM worded WHERE is_item AND len(words) > 0
 ), shingles AS (
     SELECT DISTINCT is_item, id, unnest(list_transform(
-        range(greatest(len(words) - 4, 1)),
-        lambda i: concat_ws(
-            ' ', words[i + 1], words[i + 2], words[i + 3], words[i + 4], words[i + 5]))) AS shingle
-    FROM worded WHERE len(words) > 0
+        range(len(words) - width + 1),
+        lambda i: array_to_string(
+            [words[i + 1], words[i + 2], words[i + 3], words[i + 4], words[i + 5]][:width], ' ')
+    )) AS shingle
+    FROM worded, widths WHERE NOT is_item OR width = least(len(words), 5)
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS n_shingles
     FROM shingles WHERE is_item

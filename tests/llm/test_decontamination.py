@@ -18,15 +18,15 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose
 ITEMS = "item_id long, text string"
 
 
-def shingle_set(text):
+def shingle_set(text, widths):
     words = re.findall(r"\w+", text.lower())
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
+    return {shingle for width in widths for shingle in zip(*(words[at:] for at in range(width)))}
 
 
 @pytest.mark.parametrize(("percent", "block_bytes"), [(80, 10**6), (30, 12_000)])
 def test_finds_are_those_of_a_full_comparison(spark, percent, block_bytes):
     draw = random.Random(percent)
-    items = [prose(draw, draw.choice([3, 5, 9, 14, 40, 90, 500])) for _ in range(40)]
+    items = [prose(draw, words) for words in [1, 2, 3, 4, 5, 9, 14, 40, 90, 500] * 4]
 
     def quoting(item):
         words = item.upper().split()
@@ -35,10 +35,10 @@ def test_finds_are_those_of_a_full_comparison(spark, percent, block_bytes):
         return " ".join([prose(draw, draw.randrange(200)), " -\n".join(words[draw.randrange(4) :])])
 
     texts = [*map(quoting, items * 5), *items, f"{prose(draw, 250_000)} {' '.join(items)}"]
-    item_sets = [shingle_set(item) for item in items]
+    item_sets = [shingle_set(item, [min(len(item.split()), 5)]) for item in items]
     expected = [
         (doc_id, item_id, len(wanted), len(wanted & present))
-        for doc_id, present in enumerate(map(shingle_set, texts))
+        for doc_id, present in enumerate(shingle_set(text, range(1, 6)) for text in texts)
         for item_id, wanted in enumerate(item_sets)
         if 100 * len(wanted & present) >= percent * len(wanted)
     ]
@@ -64,12 +64,15 @@ def test_no_short_item_can_be_missed():
 def test_rows_are_dropped_by_their_own_text(spark):
     # This question is made up for the test.
     item = "Which river runs through the old town of Tomira?"
-    benchmark = frame(spark, ITEMS, [(None, item), (1, None), (2, "?!"), (3, "river")])
+    benchmark = frame(spark, ITEMS, [(None, item), (1, None), (2, "?!"), (3, "Who sang it?")])
     clean = [
         *enumerate(ODD_TEXTS), (None, "A river runs through it."), (50, "clean"), (50, "clean")
     ]
-    table = documents(spark, [*clean, (None, item), (50, f"Quiz: {item}")])
+    table = documents(
+        spark, [*clean, (None, item), (50, f"Quiz: {item}"), (51, "So who sang it then")]
+    )
     kept = drop_contaminated(table, benchmark)
     assert kept.columns == table.columns
     assert rows(kept, "doc_id", "text") == rows(documents(spark, clean), "doc_id", "text")
     assert rows(find_contamination(table, benchmark.limit(0))) == []
+    assert rows(find_contamination(documents(spark, []), benchmark)) == []
