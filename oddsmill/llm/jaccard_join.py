@@ -94,11 +94,30 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, width: int = SHINGLE_WORDS, similarity: float = SIMILARITY
+    docs: DataFrame,
+    width: int = SHINGLE_WORDS,
+    similarity: float = SIMILARITY,
+    unedited: DataFrame | None = None,
 ) -> DataFrame:
-    """Of each group the row with the lowest ``doc_id``, once, and all rows that have no id."""
+    """Of each group the row with the lowest ``doc_id``, once, and all rows that have no id.
+
+    Taking shared lines out of copies hides that they are copies. So `unedited` may give the texts
+    as they were before such an edit, and documents that were in one group then are in one now.
+    """
+
+    def links(texts: DataFrame) -> DataFrame:
+        groups = near_duplicate_groups(texts, width, similarity)
+        return groups.where("doc_id != component_id").select("doc_id", "component_id")
+
     named = one_row_per_id(docs)
-    copies = near_duplicate_groups(named, width, similarity).where("doc_id != component_id")
+    copies = links(named)
+    if unedited is not None:
+        joined = connected_components(copies.union(links(unedited))).toDF("doc_id", "group")
+        # A group's lowest document may be among those that have been dropped since.
+        members = joined.union(joined.select("group", "group").distinct())
+        present = members.join(named.select("doc_id"), "doc_id", "left_semi")
+        firsts = present.groupBy("group").agg(F.min("doc_id").alias("doc_id"))
+        copies = present.join(firsts, "doc_id", "left_anti")
     kept = without_keys(named, F.lit(0), copies.select("doc_id", F.lit(0)))
     return kept.union(docs.where(F.col("doc_id").isNull()))
 

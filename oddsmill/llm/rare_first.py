@@ -2,12 +2,19 @@
 
 Shingles travel as packed arrays: first to the bucket that counts them, then back to their
 documents. Most are in one document only. These never make the way back, and a document with so many
-of them that they fill its prefix can have no link and is left out.
+of them that they fill its prefix can have no link and is left out. Of exact copies only the
+representative's shingles travel at all.
+
+Buckets grow in number with the corpus, and arrays packed by bucket would shrink to single shingles.
+So they are packed by a bounded number of routes, each to a range of buckets, and are pooled and
+packed anew on the way if a range has more than one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,11 +31,12 @@ from oddsmill.llm.tasks import (
     as_columns,
     map_cogroups,
     map_groups,
+    map_partitions,
     map_slices,
     parts_for,
 )
 from oddsmill.llm.words import shingle_sets, split_at_blanks
-from oddsmill.operators.joins import skew_join
+from oddsmill.operators.joins import excluding, skew_join
 from oddsmill.runtime.scratch import materialize, materialize_measured
 
 BUCKET_SHINGLES = 1_000_000
@@ -38,8 +46,14 @@ _MOST_TASKS = 100_000
 # are broadcast with their counts. They are then dealt by document, so that none floods a bucket.
 _WIDESPREAD_TEXTS, _MOST_WIDESPREAD = 4, 500_000
 _SLICE_BYTES = 2 << 20
+# One hop reaches this many buckets, and two hops those of about 100 TB of text.
+ROUTES = 4096
+_POOLED_BYTES = 16 << 20
 _POSTINGS = "bucket int, doc_ids binary, grams binary"
 
+_Address = Callable[[np.ndarray, np.ndarray], np.ndarray]
+"""Gives the hash that decides the bucket of each posting, from its id and its shingle."""
+
 
 class RareFirstSets(NamedTuple):
     members: DataFrame
@@ -61,9 +75,12 @@ def rare_first_sets(
     representatives = materialize(
         described.where("size > 0").groupBy("digest").agg(lowest).select("digest", "lowest.*")
     )
-    members = skew_join(
-        described, representatives.selectExpr("digest", "doc_id AS lowest"), ["digest"], "left"
-    ).selectExpr("doc_id", "size AS n_shingles", "coalesce(lowest, doc_id) AS representative")
+    members = materialize(
+        skew_join(
+            described, representatives.selectExpr("digest", "doc_id AS lowest"), ["digest"], "left"
+        ).selectExpr("doc_id", "size AS n_shingles", "coalesce(lowest, doc_id) AS representative")
+    )
+    texts = excluding(texts, members.where("doc_id != representative").select("doc_id"), ["doc_id"])
 
     buckets, widespread = parts_for(found["shingles"], bucket_shingles), _widespread(described)
     shared = _counted(_postings(texts, width, buckets, widespread), buckets, widespread)
@@ -75,8 +92,9 @@ def _described(texts: DataFrame, width: int) -> DataFrame:
     """A row per document. The first of each slice also lists the slice's widespread shingles."""
 
     def describe(batch: pa.RecordBatch) -> Columns:
-        sets, digests, distinct = _sets_of(batch, width)
-        grams = np.sort(np.concatenate([sets[row] for row in distinct]))
+        sets = list(shingle_sets(split_at_blanks(batch["text"]), width))
+        digests = [xxhash.xxh3_128_digest(grams) for grams in sets]
+        grams = np.sort(np.concatenate(list(dict(zip(digests, sets)).values())))
         runs = run_offsets(grams)
         many = np.flatnonzero(np.diff(runs) >= _WIDESPREAD_TEXTS)
         counted = pa.StructArray.from_arrays(
@@ -115,21 +133,25 @@ def _widespread(described: DataFrame) -> Broadcast:
 
 
 def _postings(texts: DataFrame, width: int, buckets: int, widespread: Broadcast) -> DataFrame:
-    def post(batch: pa.RecordBatch) -> Columns:
-        sets, _, distinct = _sets_of(batch, width)
-        grams = np.concatenate([sets[row] for row in distinct])
-        sizes = [len(sets[row]) for row in distinct]
-        doc_ids = np.repeat(batch["doc_id"].to_numpy()[distinct], sizes)
-        routes = (grams >> 1).view(np.int64)
+    def address(doc_ids: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        hashes = (grams >> 1).view(np.int64)
         salted, _ = widespread.value[0].find(grams)
-        routes[salted] = _doc_hashes(doc_ids[salted])
-        return _packed(routes % buckets, doc_ids, grams)
+        hashes[salted] = _doc_hashes(doc_ids[salted])
+        return hashes
+
+    outward = _Routing(buckets, address)
+
+    def post(batch: pa.RecordBatch) -> Columns:
+        sets = list(shingle_sets(split_at_blanks(batch["text"]), width))
+        doc_ids = np.repeat(batch["doc_id"].to_numpy(), [len(grams) for grams in sets])
+        return outward.packed(doc_ids, np.concatenate(sets))
 
-    return map_slices(texts, post, _POSTINGS, _SLICE_BYTES)
+    return outward.delivered(map_slices(texts, post, _POSTINGS, _SLICE_BYTES))
 
 
 def _counted(postings: DataFrame, buckets: int, widespread: Broadcast) -> DataFrame:
     """The postings of shingles that are in several documents, addressed to those documents."""
+    homeward = _Routing(buckets, lambda doc_ids, _grams: _doc_hashes(doc_ids))
 
     def count(bucket: pa.Table) -> Columns:
         grams, _ = from_binary(bucket["grams"], "<u8")
@@ -145,10 +167,10 @@ def _counted(postings: DataFrame, buckets: int, widespread: Broadcast) -> DataFr
         shared = np.flatnonzero(classes)
         ranked = (classes[shared].astype(np.uint64) << 56) | (grams[shared] >> 8)
         doc_ids = from_binary(bucket["doc_ids"], "<i8")[0][shared]
-        return _packed(_doc_hashes(doc_ids) % buckets, doc_ids, ranked)
+        return homeward.packed(doc_ids, ranked)
 
     dealt = postings.repartitionById(min(buckets, _MOST_TASKS), "bucket")
-    return map_groups(dealt, ["bucket"], count, _POSTINGS)
+    return homeward.delivered(map_groups(dealt, ["bucket"], count, _POSTINGS))
 
 
 def _assembled(shared: DataFrame, representatives: DataFrame, threshold: Threshold) -> DataFrame:
@@ -169,23 +191,52 @@ def _assembled(shared: DataFrame, representatives: DataFrame, threshold: Thresho
     return map_cogroups(shared, representatives, ["bucket"], assemble, schema)
 
 
-def _sets_of(batch: pa.RecordBatch, width: int) -> tuple[list[np.ndarray], list[bytes], list[int]]:
-    """Each row's set and its digest, and for each distinct set the row with the lowest id."""
-    sets = list(shingle_sets(split_at_blanks(batch["text"]), width))
-    digests = [xxhash.xxh3_128_digest(grams) for grams in sets]
-    lowest_last = np.argsort(batch["doc_id"].to_numpy())[::-1].tolist()
-    return sets, digests, list({digests[row]: row for row in lowest_last}.values())
+class _Routing:
+    """Takes postings to their buckets. Until they are there, ``bucket`` numbers a range of them."""
 
+    def __init__(self, buckets: int, address: _Address):
+        self._buckets, self._address = buckets, address
+        self._spans = [1]
+        while self._spans[0] * ROUTES < buckets:
+            self._spans.insert(0, self._spans[0] * ROUTES)
 
-def _doc_hashes(doc_ids: np.ndarray) -> np.ndarray:
-    return (mix(doc_ids.view(np.uint64)) >> 1).view(np.int64)
+    def packed(self, doc_ids: np.ndarray, grams: np.ndarray, hop: int = 0) -> Columns:
+        routes = self._address(doc_ids, grams) % self._buckets // self._spans[hop]
+        order = np.argsort(routes.astype(np.min_scalar_type(routes.max(initial=0))), kind="stable")
+        runs = run_offsets(routes[order])
+        return {
+            "bucket": routes[order[runs[:-1]]],
+            "doc_ids": as_binary(doc_ids[order], runs),
+            "grams": as_binary(grams[order], runs),
+        }
 
+    def delivered(self, postings: DataFrame) -> DataFrame:
+        """Rebalancing cuts a route that carries a large share of all postings into many tasks."""
+        for hop in range(1, len(self._spans)):
+            arrived = postings.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+            postings = map_partitions(arrived, partial(self._passed_on, hop=hop), _POSTINGS)
+        return postings
+
+    def _passed_on(self, batches: Iterator[pa.RecordBatch], hop: int) -> Iterator[Columns]:
+        for pool in map(pa.Table.from_batches, _pools(batches)):
+            doc_ids, grams = from_binary(pool["doc_ids"], "<i8"), from_binary(pool["grams"], "<u8")
+            yield self.packed(doc_ids[0], grams[0], hop)
+
+
+def _pools(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Rows that are sorted by route, in pools of one route and of bounded size."""
+    pool, pooled_route, size = [], None, 0
+    for batch in batches:
+        routes = batch["bucket"].to_numpy()
+        for start, end in pairwise(run_offsets(routes).tolist()):
+            if pool and (routes[start] != pooled_route or size >= _POOLED_BYTES):
+                yield pool
+                pool, size = [], 0
+            pool.append(batch.slice(start, end - start))
+            pooled_route, size = routes[start], size + pool[-1].nbytes
+    if pool:
+        yield pool
 
-def _packed(buckets: np.ndarray, doc_ids: np.ndarray, grams: np.ndarray) -> Columns:
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    runs = run_offsets(buckets[order])
-    return {
-        "bucket": buckets[order[runs[:-1]]],
-        "doc_ids": as_binary(doc_ids[order], runs),
-        "grams": as_binary(grams[order], runs),
-    }
+
+def _doc_hashes(doc_ids: np.ndarray) -> np.ndarray:
+    return (mix(doc_ids.view(np.uint64)) >> 1).view(np.int64)

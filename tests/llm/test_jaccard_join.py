@@ -88,8 +88,25 @@ def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
     assert sum(visits) < 4 * 3000
 
 
-@pytest.mark.parametrize("most_tasks", [3, rare_first._MOST_TASKS])
-def test_sets_do_not_depend_on_the_number_of_buckets(spark, monkeypatch, most_tasks):
+def test_postings_stay_packed_and_copies_are_posted_once(spark, monkeypatch):
+    first_hops, delivered = [], rare_first._Routing.delivered
+
+    def counting(routing, postings):
+        first_hops.append(postings.selectExpr("count(*)", "sum(length(grams)) / 8").first())
+        return delivered(routing, postings)
+
+    monkeypatch.setattr(rare_first._Routing, "delivered", counting)
+    monkeypatch.setattr(rare_first, "ROUTES", 16)
+    monkeypatch.setattr(rare_first, "_MOST_TASKS", 4)
+    text = " ".join(map(str, range(1000)))
+    copies = texts_of(documents(spark, [(number, text) for number in range(30)]))
+    rare_first_sets(copies, 1, Threshold.of(0.8), bucket_shingles=120)
+    assert tuple(first_hops[0]) == (16, 1000)
+
+
+@pytest.mark.parametrize(("most_tasks", "routes"), [(3, 3), (100, 100)])
+def test_sets_do_not_depend_on_the_number_of_buckets(spark, monkeypatch, most_tasks, routes):
+    monkeypatch.setattr(rare_first, "ROUTES", routes)
     monkeypatch.setattr(rare_first, "_MOST_TASKS", most_tasks)
     texts = texts_of(documents(spark, tangled_corpus(0).items())).coalesce(1)
     one, many = (rare_first_sets(texts, 2, Threshold.of(0.5), size).sets for size in (10**6, 300))
