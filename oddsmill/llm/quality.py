@@ -8,7 +8,6 @@ rejected by its Mahalanobis distance from them. Only Spark's own functions are u
 from __future__ import annotations
 
 import math
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,28 +19,17 @@ from oddsmill.llm.text_statistics import STATISTICS, with_text_statistics
 from oddsmill.operators.joins import matching, skew_join
 from oddsmill.runtime.scratch import materialize
 
-
-class Feature(NamedTuple):
-    """A transformed statistic, as SQL, and the spread that it is granted in any case.
-
-    Without that least spread, a statistic that is 0 in most documents would make the covariance
-    singular, and one symbol would make a document an outlier.
-    """
-
-    expression: str
-    least_spread: float
-
-
+# Roots and arcsines give a rate about the same chance variation whatever its level. The length
+# comes first, as it also says how large that variation is.
 FEATURES = (
-    Feature("ln(n_words)", 0.7),
-    Feature("ln(word_chars / n_words)", 0.12),
-    Feature("sqrt(n_symbols / n_words)", 0.05),
-    Feature("sqrt(n_stops / n_words)", 0.1),
-    Feature("asin(sqrt(n_capitals / word_chars))", 0.08),
-    Feature("asin(sqrt(n_digits / word_chars))", 0.15),
-    Feature("asin(sqrt(n_echoed_words / n_words))", 0.07),
-    Feature("asin(sqrt(n_repeat_words / n_words))", 0.15),
-    Feature("asin(sqrt(n_dup_lines / n_lines))", 0.15),
+    "ln(n_words)",
+    "ln(word_chars / n_words)",
+    "sqrt((n_stops + n_symbols) / n_words)",
+    "asin(sqrt(n_capitals / word_chars))",
+    "asin(sqrt(n_digits / word_chars))",
+    "asin(sqrt(n_echoed_words / n_words))",
+    "asin(sqrt(n_repeat_words / n_words))",
+    "asin(sqrt(n_dup_lines / n_lines))",
 )
 
 MIN_WORDS, MAX_REPEAT_PERCENT = 10, 20
@@ -59,6 +47,9 @@ def assess_quality(
     than 20% of them in repeated passages. It is not kept, has no distance, and is not fitted to.
     Any other is kept unless a normal vector would lie as far out with a chance below `tail`.
 
+    Rates vary more in short texts. At its group's usual length, half of a text's variance is put
+    down to chance, and that half is granted to a shorter text in inverse proportion to its words.
+
     Fits are by ``lang`` and ``source``, null being a value like any other, and rest on the share
     `support` of a group. A group with fewer than `min_group` documents is measured against its
     whole language, or if that is as small, against all documents. Documents that tie at the edge of
@@ -81,7 +72,7 @@ def _assess(docs: DataFrame, support: float, tail: float, min_group: int) -> Dat
         "base_failed",
         F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"),
     )
-    vector = f"array({', '.join(feature.expression for feature in FEATURES)})"
+    vector = f"array({', '.join(FEATURES)})"
     measured = materialize(measured).selectExpr(
         "*", "struct(lang, source) AS group", f"IF(base_failed, NULL, {vector}) AS x"
     )
@@ -89,12 +80,13 @@ def _assess(docs: DataFrame, support: float, tail: float, min_group: int) -> Dat
     strata = materialize(_strata(fitted, min_group))
     offered = fitted.selectExpr(f"explode(array({', '.join(_LEVELS)})) AS stratum", "x")
     members = materialize(matching(offered, strata, ["stratum"]))
-    fits = fit_robustly(members, [feature.least_spread for feature in FEATURES], support)
+    fits = fit_robustly(members, len(FEATURES), support)
     by_group = materialize(skew_join(strata, fits, ["stratum"], "inner"))
     limit = math.sqrt(chi_squared_limit(tail, len(FEATURES)))
+    squared = squared_distance(len(FEATURES)) * F.expr("least(1, 2 / (1 + exp(center[0] - x[0])))")
     return (
         skew_join(measured, by_group, ["group"], "left")
-        .withColumn("distance", F.round(F.sqrt(squared_distance(len(FEATURES))), 6))
+        .withColumn("distance", F.round(F.sqrt(squared), 6))
         .withColumn("kept", F.coalesce(F.col("distance") <= limit, F.lit(False)))
         .select("doc_id", *STATISTICS, "base_failed", "kept", "distance", "row_hash")
     )

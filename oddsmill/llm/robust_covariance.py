@@ -2,8 +2,13 @@
 
 The estimate rests on the subset of a group whose covariance has the smallest determinant. It is
 found by concentration steps (Rousseeuw and Van Driessen, 1999): take the rows nearest to the last
-estimate, estimate again, and stop when the determinant no longer falls. The steps start from the
-coordinatewise median, and a ridge keeps every covariance invertible (Boudt and others, 2020).
+estimate, estimate again, and stop when the determinant no longer falls. Of three starts, the one
+that is best after two steps is followed to the end.
+
+As in the regularized estimator of Boudt and others (2020), each coordinate is scaled by a robust
+spread of the group's own, and a ridge on that scale keeps the covariance invertible. The ridge is a
+hundredth of the variance. It is more only where so many rows tie that a subset can consist of them
+and show no variance at all.
 
 A step is one aggregation of moments by group and thin shell of distance. A group of any size thus
 shrinks to a few hundred rows before the shuffle, and is never sorted or gathered.
@@ -12,14 +17,15 @@ shrinks to a few hundred rows before the shuffle, and is never sorted or gathere
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
-from itertools import combinations_with_replacement, product
+from collections.abc import Iterable
+from itertools import combinations_with_replacement, count, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.llm.distributions import chi_squared_limit, chi_squared_tail
 from oddsmill.operators.joins import skew_join, union_all
+from oddsmill.operators.merge import first_per_key
 from oddsmill.runtime.scratch import leaves_only_its_result, materialize, materialize_measured
 
 # Shells are 2% of the squared distance thick.
@@ -28,31 +34,45 @@ _SHELLS_PER_LOG = 50
 _CONVERGED = 0.01
 # The final estimate takes in all rows but those as far out as this share of a normal sample.
 _REWEIGHTING_TAIL = 0.025
+_TRIAL_STEPS, _LEAST_RIDGE = 2, 0.01
+# Values count as tied in steps of this size.
+_GRAIN = 0.001
+# The standard deviation of a normal variable over its median absolute deviation.
+_SPREAD_PER_DEVIATION = 1.4826
 
 
 @leaves_only_its_result
-def fit_robustly(members: DataFrame, least_spreads: Sequence[float], support: float) -> DataFrame:
-    """Reweighted MCD estimates for rows of a ``stratum`` and a vector ``x``.
+def fit_robustly(members: DataFrame, size: int, support: float, reweight: bool = True) -> DataFrame:
+    """MCD estimates for rows of a ``stratum`` and a vector ``x`` of `size` coordinates.
 
     Returns each stratum's ``center`` and its ``precision`` matrix, row by row in one array. The
-    subset holds the share `support` of a stratum; rows that tie at its edge count in part. The
-    squares of `least_spreads` are added to the variances. `members` is read in every step, so it
-    should be a scan.
+    subset holds the share `support` of a stratum; rows that tie at its edge count in part. With
+    `reweight`, a last estimate takes in all rows that are not far from the subset's. `members` is
+    read in every step, so it should be a scan.
     """
     nearest = f"greatest(0D, least(n, {support}D * total - nearer)) / n"
-    moving, settled = materialize(_around_medians(members, least_spreads)), []
-    while True:
-        fits, found = materialize_measured(
-            _refit(members, moving, least_spreads, nearest, support), moving=F.count_if("moving")
-        )
+    moving, settled = materialize(_starts(members, size)), []
+    for step in count(1):
+        fits = _refit(members, moving, size, nearest, support)
+        if step == _TRIAL_STEPS:
+            fits = first_per_key(fits, ["stratum"], ["log_determinant", "start"])
+        fits = fits.withColumn("moving", F.col("moving") | (step < _TRIAL_STEPS))
+        fits, found = materialize_measured(fits, moving=F.count_if("moving"))
         moving = fits.where("moving")
         settled.append(fits.where("NOT moving"))
         if not found["moving"]:
             break
-    edge = _SHELLS_PER_LOG * math.log(chi_squared_limit(_REWEIGHTING_TAIL, len(least_spreads)))
-    within = f"IF(shell <= {edge}D OR nearer = 0, 1D, 0D)"
-    final = _refit(members, union_all(settled), least_spreads, within, 1 - _REWEIGHTING_TAIL)
-    return final.select("stratum", "center", "precision")
+    fits = union_all(settled)
+    if reweight:
+        edge = _SHELLS_PER_LOG * math.log(chi_squared_limit(_REWEIGHTING_TAIL, size))
+        within = f"IF(shell <= {edge}D OR nearer = 0, 1D, 0D)"
+        fits = _refit(members, fits, size, within, 1 - _REWEIGHTING_TAIL)
+    return fits.select("stratum", "center", "precision")
+
+
+def shrinkage(share: float, size: int) -> float:
+    """The covariance of the inner `share` of a normal sample, over that of the whole."""
+    return (1 - chi_squared_tail(chi_squared_limit(1 - share, size), size + 2)) / share
 
 
 def squared_distance(size: int) -> Column:
@@ -65,70 +85,99 @@ def squared_distance(size: int) -> Column:
     return F.expr(f"abs(transform(array({offset}), d -> {' + '.join(rows)})[0])")
 
 
-def _around_medians(members: DataFrame, least_spreads: Sequence[float]) -> DataFrame:
-    """A first fit: medians, read off histograms that are far finer than the least spreads."""
-    size = len(least_spreads)
-    grain = f"{_array(f'{spread / 20}D' for spread in least_spreads)}[pos]"
-    ridge = (f"{(i == j) / least_spreads[i] ** 2}D" for i, j in product(range(size), repeat=2))
-    return (
+def _starts(members: DataFrame, size: int) -> DataFrame:
+    """First fits around each stratum's three quartiles, read off fine histograms.
+
+    A coordinate's spread comes from the median deviation of the rows that deviate at all.
+    """
+    column = "PARTITION BY stratum, pos"
+    quartiles = (f"min(IF(4 * so_far >= {part} * total, value, NULL))" for part in (1, 2, 3))
+    typical = "min(IF(off > 0 AND 2 * off_so_far >= all_off, off, NULL))"
+    coordinates = (
         members.selectExpr("stratum", "posexplode(x)")
-        .groupBy("stratum", "pos", F.expr(f"rint(col / {grain}) * {grain}").alias("value"))
+        .groupBy("stratum", "pos", F.expr(f"rint(col / {_GRAIN}D) * {_GRAIN}D").alias("value"))
         .count()
         .selectExpr(
             "*",
-            "sum(count) OVER (PARTITION BY stratum, pos ORDER BY value) AS so_far",
-            "sum(count) OVER (PARTITION BY stratum, pos) AS total",
+            f"sum(count) OVER ({column} ORDER BY value) AS so_far",
+            f"sum(count) OVER ({column}) AS total",
+        )
+        .selectExpr(
+            "*", f"abs(value - min(IF(2 * so_far >= total, value, NULL)) OVER ({column})) off"
+        )
+        .selectExpr(
+            "*",
+            f"sum(IF(off > 0, count, 0)) OVER ({column} ORDER BY off) AS off_so_far",
+            f"sum(IF(off > 0, count, 0)) OVER ({column}) AS all_off",
+        )
+        .groupBy("stratum", "pos")
+        .agg(
+            F.expr(f"{_array(quartiles)} AS quartiles"),
+            F.expr(f"pow(coalesce({_SPREAD_PER_DEVIATION}D * {typical}, 1), 2) AS variance"),
+            F.expr("least(1, 2 * (max(count) - 1) / max(total)) AS ties"),
+        )
+        .selectExpr("*", f"variance * greatest({_LEAST_RIDGE}D, ties * ties) AS ridge")
+    )
+    precision = (
+        f"1 / sides[{i}].variance" if i == j else "0D" for i, j in product(range(size), repeat=2)
+    )
+    return (
+        coordinates.groupBy("stratum")
+        .agg(F.expr("sort_array(collect_list(struct(pos, quartiles, variance, ridge))) AS sides"))
+        .selectExpr("*", "explode(sequence(0, 2)) AS start")
+        .selectExpr(
+            "stratum",
+            "start",
+            "transform(sides, one -> one.quartiles[start]) AS center",
+            f"{_array(precision)} AS precision",
+            "sides.ridge AS ridge",
+            "double('inf') AS log_determinant",
         )
-        .where("2 * so_far >= total AND 2 * (so_far - count) < total")
-        .groupBy("stratum")
-        .agg(F.expr("sort_array(collect_list(struct(pos, value))).value AS center"))
-        .selectExpr("*", f"{_array(ridge)} AS precision", "double('inf') AS log_determinant")
     )
 
 
-def _refit(
-    members: DataFrame, fits: DataFrame, least_spreads: Sequence[float], weight: str, share: float
-) -> DataFrame:
+def _refit(members: DataFrame, fits: DataFrame, size: int, weight: str, share: float) -> DataFrame:
     """Estimate anew from the shells around each fit, each counted by `weight`.
 
     `weight` is SQL over a shell's number ``shell`` and its ``n`` rows, the rows ``nearer`` and the
     stratum's ``total``. It would take the inner `share` of a normal sample.
     """
-    size = len(least_spreads)
     moments = {f"sum_{i}": f"x[{i}]" for i in range(size)} | {
         f"sum_{i}_{j}": f"x[{i}] * x[{j}]" for i, j in combinations_with_replacement(range(size), 2)
     }
     shell = F.floor(_SHELLS_PER_LOG * F.log(squared_distance(size) + 1e-3)).alias("shell")
     means = (
         skew_join(members, fits, ["stratum"], "inner")
-        .groupBy("stratum", "log_determinant", shell)
+        .groupBy("stratum", "start", shell)
         .agg(
             F.count("*").alias("n"),
             *(F.expr(f"sum({sql}) {name}") for name, sql in moments.items()),
         )
         .selectExpr(
             "*",
-            "sum(n) OVER (PARTITION BY stratum ORDER BY shell) - n AS nearer",
-            "sum(n) OVER (PARTITION BY stratum) AS total",
+            "sum(n) OVER (PARTITION BY stratum, start ORDER BY shell) - n AS nearer",
+            "sum(n) OVER (PARTITION BY stratum, start) AS total",
         )
         .withColumn("weight", F.expr(weight))
-        .groupBy("stratum", F.col("log_determinant").alias("before"))
+        .groupBy("stratum", "start")
         .agg(*(F.expr(f"sum(weight * {name}) / sum(weight * n) AS {name}") for name in moments))
+        .join(fits.select("stratum", "start", "ridge", "log_determinant"), ["stratum", "start"])
     )
-    # The inner part of a normal sample has a smaller covariance than the whole, by this factor.
-    shrinkage = (1 - chi_squared_tail(chi_squared_limit(1 - share, size), size + 2)) / share
+    factor = shrinkage(share, size)
     covariance = _array(
-        f"(sum_{min(i, j)}_{max(i, j)} - sum_{i} * sum_{j}) / {shrinkage}D"
-        f" + {(i == j) * least_spreads[i] ** 2}D"
+        f"(sum_{min(i, j)}_{max(i, j)} - sum_{i} * sum_{j}) / {factor}D"
+        + (i == j) * f" + ridge[{i}]"
         for i, j in product(range(size), repeat=2)
     )
     center = _array(f"sum_{i}" for i in range(size))
     return means.selectExpr("*", f"{_inverted(covariance, size)} AS inverse").selectExpr(
         "stratum",
+        "start",
         f"{center} AS center",
         "inverse.matrix AS precision",
+        "ridge",
+        f"log_determinant - inverse.log_determinant > {_CONVERGED}D AS moving",
         "inverse.log_determinant",
-        f"before - inverse.log_determinant > {_CONVERGED}D AS moving",
     )
 
 

@@ -1,19 +1,22 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
 from oddsmill.llm.documents import texts_of
 from oddsmill.llm.quality import assess_quality, keep_quality
-from oddsmill.llm.robust_covariance import fit_robustly
+from oddsmill.llm.robust_covariance import fit_robustly, shrinkage
 from oddsmill.llm.text_statistics import with_text_statistics
 from tests.building import frame
 from tests.comparing import records, rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 GROUPS = "lang string, source string"
+MEMBERS = "stratum string, x array<double>"
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -52,13 +55,45 @@ def test_a_third_of_outliers_does_not_move_the_fit(spark):
     members = (
         [("mixed", x) for x in [*clean.tolist(), *outliers.tolist()]] + [("tied", [1.0, 2.0])] * 9
     )
-    fits = fit_robustly(frame(spark, "stratum string, x array<double>", members), [0.05, 0.1], 0.6)
+    fits = fit_robustly(frame(spark, MEMBERS, members), 2, 0.6)
     (_, center, precision), (_, tied_center, tied_precision) = rows(fits)
     assert center == pytest.approx([3, -1], abs=0.06)
-    # The support is most of the clean rows here, so hardly any is trimmed, and the correction for
-    # trimming leaves the covariance a tenth too large.
-    assert np.linalg.inv(np.reshape(precision, (2, 2))) == pytest.approx(1.1 * covariance, abs=0.1)
-    assert (*tied_center, *tied_precision) == pytest.approx((1, 2, 400, 0, 0, 100))
+    assert -precision[1] / (precision[0] * precision[3]) ** 0.5 == pytest.approx(0.8, abs=0.02)
+    assert (*tied_center, *tied_precision) == pytest.approx((1, 2, 1, 0, 0, 1))
+
+
+def test_the_subset_is_the_one_that_an_exhaustive_search_finds(spark):
+    draw, groups = np.random.default_rng(11), {}
+    for number in range(20):
+        clean = draw.normal(size=(9, 2)) @ [[1, draw.uniform(-0.5, 0.5)], [0, 1]]
+        far = draw.choice([-1, 1], 2) * draw.uniform(8, 16, (3, 2))
+        groups[f"{number:02}"] = np.vstack([clean, far]) * draw.choice([1, 1000], 2)
+    members = [(name, x) for name, group in groups.items() for x in group.tolist()]
+    fits = fit_robustly(frame(spark, MEMBERS, members), 2, 0.75, reweight=False)
+    for name, center, precision in rows(fits):
+        subsets = map(np.array, combinations(groups[name], 9))
+        best = min(subsets, key=lambda subset: np.linalg.det(np.cov(subset.T)))
+        assert center == pytest.approx(best.mean(axis=0))
+        covariance = np.cov(best.T, bias=True) / shrinkage(0.75, 2)
+        assert np.linalg.inv(np.reshape(precision, (2, 2))) == pytest.approx(covariance, rel=0.05)
+
+
+def test_a_text_can_be_unusual_in_a_combination_alone(spark):
+    """In these made-up texts, the longer the words are, the more of them end in a comma."""
+    draw = random.Random(12)
+
+    def text(letters, commas):
+        words = [
+            "".join(draw.choices(ascii_lowercase, k=letters)) for _ in range(draw.randint(190, 210))
+        ]
+        return " ".join(word + "," * (place < commas) for place, word in enumerate(words))
+
+    usual = [(letters, 10 * letters + draw.randint(-3, 3)) for letters in list(range(4, 13)) * 12]
+    shapes = [(5, 110), (11, 50), *usual]
+    table = documents(
+        spark, [(n, text(*shape), "aa", "web") for n, shape in enumerate(shapes)], GROUPS
+    )
+    assert rows(assess_quality(table).where("NOT kept"), "doc_id") == [(0,), (1,)]
 
 
 def test_documents_are_judged_within_their_language_and_source(spark, written_plans):
