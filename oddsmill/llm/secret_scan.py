@@ -2,27 +2,31 @@
 
 A key is drawn at random from the alphabet of an encoding; words, names and paths are not. Every
 long run of key characters is put to a battery of tests against the narrowest encoding that it
-fits: chi-squared for even use of the alphabet, runs, and serial correlation. Fisher's method makes
-one p-value of these, under the hypothesis that the string is random.
-
-A string that is shown not to be random is cleared, and the others are reported. The costly error
-is to clear a real key, so clearing is held to a false-discovery rate over the whole corpus by the
-Benjamini-Hochberg rule. The tests' power grows with length, so the rule is applied to each encoding
-and length class apart.
+fits: chi-squared for even use of the alphabet, runs, and serial correlation. Each of the three is
+made twice, once against any structure and once aimed at that of words. Together they give a
+string's structure, in standard deviations of a random one.
+
+That a string passes does not make it a key, as a short name may pass by luck. So the strings that
+clearly fail show how much structure ordinary strings of each encoding and length class have in this
+corpus, and those that pass are reported only as far as the Benjamini-Hochberg rule, with that as
+the null distribution, holds the expected share of ordinary ones to the false-discovery rate.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from itertools import accumulate, pairwise
+from statistics import NormalDist, fmean, pstdev
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,12 +61,33 @@ PATTERNS = (
 )
 
 
+# Letters of the Latin alphabet by their use in words.
+_VOWELS, _COMMON_LETTERS, _LESS_COMMON_LETTERS = "aeiou", "etaoinsrlcd", "humpgfby"
+
+
 class Encoding:
     """An alphabet, given as its classes of characters."""
 
     def __init__(self, name: str, *classes: str):
         self.name, self.classes = name, classes
         self.values = {character: value for value, character in enumerate("".join(classes))}
+        self.commonness = self._standardized(_commonness)
+        self.case = self._standardized(str.islower)
+        self.sound = self._standardized(lambda one: 5 * (one.lower() in _VOWELS) - one.isalpha())
+
+    def _standardized(self, score: Callable[[str], float]) -> dict[str, float]:
+        """Each character's score, at mean 0 and variance 1; all 0 if they do not differ."""
+        scores = [float(score(character)) for character in self.values]
+        mean, spread = fmean(scores), pstdev(scores) or 1
+        return {character: (own - mean) / spread for character, own in zip(self.values, scores)}
+
+
+def _commonness(character: str) -> int:
+    """A rough grade of how much more often words and names have a character than keys do."""
+    letter = 2 * (character.lower() in _COMMON_LETTERS) + (
+        character.lower() in _LESS_COMMON_LETTERS
+    )
+    return letter + 2 * character.islower() + 3 * (character in "-_")
 
 
 # From the narrowest alphabet to the widest.
@@ -80,8 +105,13 @@ ENCODINGS = (
 
 _CANDIDATE = rf"[A-Za-z0-9+/_-]{{{MIN_CHARACTERS},}}"
 _PATH_SEGMENT = re.compile(rf"[A-Za-z0-9_-]{{{MIN_CHARACTERS},}}")
-# P-values are counted in steps of a twentieth of a power of ten, down to 1e-20.
-_STEPS_PER_DECADE, _LAST_STEP = 20, 400
+# Structure is counted in steps of a twentieth of a standard deviation, up to twenty of these. From
+# three on, which one random string in 400 reaches, a string is clearly ordinary.
+STEPS_PER_UNIT = 20
+_ORDINARY_STEP, _LAST_STEP = 3 * STEPS_PER_UNIT, 20 * STEPS_PER_UNIT
+_NORMAL = NormalDist()
+# The median of the larger of two standard normal scores.
+_RANDOM_MEDIAN_STEP = round(_NORMAL.inv_cdf(0.5**0.5) * STEPS_PER_UNIT)
 _SPAN = "start: long, end: long, kind: string"
 
 
@@ -92,17 +122,17 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     whole match, and ``random_`` with the name of an encoding. The list is ordered by start, then by
     kind in that order. A random string that lies within a pattern's match is not listed again. A
     null or empty text has an empty list. Rows with a repeated or null ``doc_id`` are scanned like
-    others.
+    others. The `false_discovery_rate` is among the distinct random strings of each encoding and
+    length class. Where keys are rare among names of their length, holding it costs some of them.
     """
-    schema = (
-        f"doc_id long, matches array<struct<{_SPAN}>>, tested array<struct<{_SPAN}, step: int>>"
-    )
+    tested = f"array<struct<{_SPAN}, step: int, digest: long>>"
+    schema = f"doc_id long, matches array<struct<{_SPAN}>>, tested {tested}"
     scanned = materialize(map_slices(texts_of(docs), _scan, schema))
     # At most one row for each encoding, power of two and step is collected.
     counted = (
         scanned.select(F.explode("tested").alias("string"))
         .groupBy(_stratum(F.col("string")), "string.step")
-        .count()
+        .agg(F.count_distinct("string.digest"))
     )
     histograms: dict[str, Counter[int]] = defaultdict(Counter)
     for stratum, step, count in counted.collect():
@@ -114,7 +144,9 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
         matched = F.exists("matches", lambda m: (m.start <= string.start) & (string.end <= m.end))
         return (string.step < cleared_from[_stratum(string)]) & ~matched
 
-    random = F.transform(F.filter("tested", is_new_secret), lambda s: s.dropFields("step"))
+    random = F.transform(
+        F.filter("tested", is_new_secret), lambda s: s.dropFields("step", "digest")
+    )
     # The sort is stable, so spans with the same start stay in the order of their kinds.
     secrets = F.array_sort(
         F.concat("matches", random), lambda one, other: F.sign(one.start - other.start).cast("int")
@@ -122,17 +154,31 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     return scanned.select("doc_id", secrets.alias("secrets"))
 
 
-def first_cleared_step(histogram: Mapping[int, int], false_discovery_rate: float) -> int:
-    """The Benjamini-Hochberg limit, given how many strings have each step of p-value."""
-    steps = range(_LAST_STEP, -1, -1)
-    ranks = accumulate(histogram.get(step, 0) for step in steps)
-    per_rank = false_discovery_rate / sum(histogram.values())
-    passing = (
-        step
-        for step, rank in zip(steps, ranks)
-        if 10 ** (-step / _STEPS_PER_DECADE) <= rank * per_rank
+def first_cleared_step(histogram: Counter[int], false_discovery_rate: float) -> int:
+    """The Benjamini-Hochberg limit, given how many strings have each step of structure.
+
+    Half of all keys lie below the median of random strings, which bounds their number. The other
+    strings are ordinary. Their lower tail is taken as normal, through their median and lowest
+    decile, and as no narrower than the score's own chance variation.
+    """
+    steps = sorted(histogram)
+    ranks = list(accumulate(histogram[step] for step in steps))
+
+    def below(step: int) -> int:
+        return [0, *ranks][bisect_left(steps, step)]
+
+    lower_half = below(_RANDOM_MEDIAN_STEP) + 1
+    keys = min(below(_ORDINARY_STEP), 2 * (lower_half + 2 * math.sqrt(lower_half)))
+    if not (ordinary := ranks[-1] - keys):
+        return _ORDINARY_STEP
+    decile, median = (steps[bisect_left(ranks, keys + share * ordinary)] for share in (0.1, 0.5))
+    null = NormalDist(median, max((decile - median) / _NORMAL.inv_cdf(0.1), STEPS_PER_UNIT))
+    reportable = (
+        step + 1
+        for step, reported in zip(steps, ranks)
+        if reported <= keys and ordinary * null.cdf(step + 1) <= false_discovery_rate * reported
     )
-    return min(passing, default=_LAST_STEP + 1)
+    return max(reportable, default=steps[0])
 
 
 def infer_encoding(string: str) -> Encoding | None:
@@ -143,8 +189,29 @@ def infer_encoding(string: str) -> Encoding | None:
     return next((encoding for encoding in ENCODINGS if used <= encoding.values.keys()), None)
 
 
+def structure(string: str, encoding: Encoding) -> float:
+    """The larger of the two halves of the battery, in standard deviations of a random string."""
+    p_value = min(max(randomness(string, encoding), 1e-300), 0.999)
+    return max(wordiness(string, encoding), -_NORMAL.inv_cdf(p_value))
+
+
+def wordiness(string: str, encoding: Encoding) -> float:
+    """The tests that are aimed at words, as one score that is standard normal for a random string.
+
+    They are the one component of chi-squared that favours common characters, the shortfall in runs
+    of one case, and the negative serial correlation of vowels. The first tells the most.
+    """
+
+    def serial(scores: Mapping[str, float]) -> float:
+        products = (scores[one] * scores[other] for one, other in pairwise(string))
+        return sum(products) / math.sqrt(len(string) - 1)
+
+    uneven = sum(map(encoding.commonness.get, string)) / math.sqrt(len(string))
+    return (3 * uneven + serial(encoding.case) - serial(encoding.sound)) / math.sqrt(11)
+
+
 def randomness(string: str, encoding: Encoding) -> float:
-    """The chance that a random string does as badly in the battery as this one, or worse."""
+    """The chance that a random string does as badly in the general tests, by Fisher's method."""
     p_values = [*_uniformity(string, encoding), *_independence(string, encoding)]
     evidence = -2 * sum(math.log(max(p_value, 1e-300)) for p_value in p_values)
     return chi_squared_tail(evidence, 2 * len(p_values))
@@ -195,18 +262,18 @@ def _scan(batch: pa.RecordBatch) -> Columns:
     return {"doc_id": batch["doc_id"], "matches": matches, "tested": tested}
 
 
-def _tested(run: re.Match) -> list[tuple[int, int, str, int]]:
-    """Test a run whole, or else by its path segments if one of these looks more random."""
+def _tested(run: re.Match) -> list[tuple[int, int, str, int, int]]:
+    """Test a run whole or, if it is clearly ordinary and has any, by its long path segments."""
 
-    def test(match: re.Match) -> Iterator[tuple[int, int, str, int]]:
+    def test(match: re.Match) -> Iterator[tuple[int, int, str, int, int]]:
         encoding = infer_encoding(match[0])
         if encoding and len(match[0]) * math.log2(len(encoding.values)) >= MIN_BITS:
-            surprise = -math.log10(max(randomness(match[0], encoding), 1e-300))
-            step = min(int(surprise * _STEPS_PER_DECADE), _LAST_STEP)
-            yield *match.span(), f"random_{encoding.name}", step
+            step = min(math.floor(structure(match[0], encoding) * STEPS_PER_UNIT), _LAST_STEP)
+            digest = xxhash.xxh3_64_intdigest(match[0].encode()) >> 1
+            yield *match.span(), f"random_{encoding.name}", step, digest
 
     whole = list(test(run))
-    if "/" not in run[0] or (whole and whole[0][-1] < 2 * _STEPS_PER_DECADE):
+    if "/" not in run[0] or any(step < _ORDINARY_STEP for *_, step, _ in whole):
         return whole
     segments = _PATH_SEGMENT.finditer(run.string, *run.span())
     return [result for segment in segments for result in test(segment)] or whole

@@ -1,16 +1,24 @@
 """All keys and passwords here are made up for the test."""
 
+import math
 import random
+import re
 from collections import Counter
+from pathlib import Path
+from statistics import NormalDist
 
+import pyspark.sql
 import pytest
 
+from oddsmill.llm.distributions import chi_squared_tail, normal_tails
 from oddsmill.llm.secret_scan import (
+    BASE62,
     ENCODINGS,
     find_secrets,
     first_cleared_step,
     infer_encoding,
     randomness,
+    wordiness,
 )
 from tests.comparing import records, rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -95,16 +103,72 @@ def test_the_narrowest_encoding_is_inferred():
     assert infer_encoding("a+-") is None
 
 
-@pytest.mark.parametrize("structured", [0, 5, 400])
-def test_the_limit_is_that_of_benjamini_and_hochberg(structured):
-    draw = random.Random(structured)
-    steps = [draw.randrange(45) for _ in range(100)] + [
-        draw.randrange(30, 99) for _ in range(structured)
-    ]
-    p_values = sorted(10 ** (-step / 20) for step in steps)
-    passing = [rank for rank, p in enumerate(p_values, 1) if p <= 0.01 * rank / len(steps)]
+@pytest.mark.parametrize("keys", [0, 3, 400])
+def test_the_limit_is_that_of_benjamini_and_hochberg(keys):
+    draw, null = random.Random(keys), NormalDist(120, 22)
+    ordinary = [round(null.inv_cdf(rank / 2000)) for rank in range(1, 2000)]
+    steps = sorted(ordinary + [round(draw.gauss(10, 16)) for _ in range(keys)])
+    p_values = (null.cdf(step + 1) for step in steps)
+    passing = [rank for rank, p in enumerate(p_values, 1) if p <= 0.01 * rank / len(ordinary)]
     limit = first_cleared_step(Counter(steps), 0.01)
-    assert sum(step >= limit for step in steps) == max(passing, default=0)
+    assert sum(step < limit for step in steps) == pytest.approx(max(passing, default=0), abs=1)
+
+
+def names_in_source_code(_draw):
+    sources = (path.read_text() for path in Path(pyspark.sql.__file__).parent.rglob("*.py"))
+    return {name for source in sources for name in re.findall(r"[A-Za-z0-9_-]{20,}", source)}
+
+
+def names_full_of_acronyms(draw):
+    """Short ones of these look so random that no short key among them can be reported safely."""
+    parts = """get set as by of to is new max key job file row api url xml sql json http id io db
+        utf8 v2 sha256 when not matched source save hadoop stream config buffer factory quick
+        index""".split()
+    styles = [
+        lambda words: "".join(map(str.title, words)),
+        lambda words: "".join(word.upper() if len(word) == 3 else word.title() for word in words),
+        lambda words: "_".join(words).upper(),
+        "-".join,
+        "".join,
+    ]
+    return {draw.choice(styles)(draw.sample(parts, draw.randint(4, 11))) for _ in range(20_000)}
+
+
+@pytest.mark.parametrize(
+    ("make_names", "recalls"), [
+        (names_in_source_code, (0.9, 0.97)), (names_full_of_acronyms, (0, 0.8))
+    ]
+)
+def test_few_reports_among_many_names_are_false_at_any_length(spark, make_names, recalls):
+    draw = random.Random(13)
+    names = make_names(draw)
+    keys = {key(draw, name, draw.randint(20, 63)) for name in ("base62", "base64url") * 600}
+    (found,) = secrets(spark, [" ".join(sorted(names | keys))])
+    added = {string for kind, string in found if kind.startswith("random_")}
+    for lengths, least_recall in zip([range(20, 32), range(32, 64)], recalls):
+        reported = {string for string in added if len(string) in lengths}
+        assert len(reported - keys) <= math.ceil(0.01 * len(reported))
+        assert len(reported & keys) >= least_recall * sum(len(one) in lengths for one in keys)
+
+
+def test_the_statistics_of_a_string_that_can_be_worked_by_hand():
+    decimal, string = infer_encoding("0"), "09" * 15
+    # Two of ten digits hold 15 each against 3 expected, and all 29 neighbours are opposite
+    # extremes.
+    pearson, runs, serial = (2 * 12**2 + 8 * 3**2) / 3, -(29**0.5), -(4.5**2 / 8.25) * 29**0.5
+    shared = 2.5**2 / 8.25
+    beyond_runs = (serial - shared * runs) / (1 - shared**2) ** 0.5
+    p_values = chi_squared_tail(pearson, 9), normal_tails(runs), normal_tails(beyond_runs)
+    expected = chi_squared_tail(-2 * math.log(math.prod(p_values)), 6)
+    assert math.log(randomness(string, decimal)) == pytest.approx(math.log(expected))
+
+
+def test_wordiness_of_random_strings_is_standard_normal():
+    draw = random.Random(14)
+    scores = NormalDist.from_samples(
+        wordiness(key(draw, "base62", 24), BASE62) for _ in range(3000)
+    )
+    assert (scores.mean, scores.stdev) == pytest.approx((0, 1), abs=0.06)
 
 
 def test_every_row_has_a_result(spark):
