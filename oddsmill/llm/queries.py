@@ -50,10 +50,13 @@ def packed_pieces(
     return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The placed pieces of some documents, with a checksum instead of their ids."""
+def packing_plan(
+    docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False
+) -> DataFrame:
+    """The placed pieces of some documents with a checksum of their ids, and maybe `with_ids`."""
     pieces = cut_pieces(docs, load_vocabulary(docs.sparkSession, PACKING_VOCABULARY, tokenizer_dir))
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return place_pieces(summed if with_ids else summed.drop("ids"))
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import hashlib
 import random
+import re
 import zlib
+from collections import defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -13,7 +15,6 @@ import corpus_pipeline
 from oddsmill.definitions import definition
 from oddsmill.llm import queries
 from oddsmill.llm.documents import read_table
-from oddsmill.runtime.scratch import materialize
 from tests.building import frame
 from tests.comparing import assert_same, records, rows, sql_result
 from tests.llm.corpora import ODD_TEXTS, documents, plain_ids, prose
@@ -86,29 +87,91 @@ def test_every_page_is_read_back(spark, small_tables):
     ) == rows(pages)
 
 
-def test_each_stage_takes_out_its_own_kind(spark, output_dir):
+def test_each_stage_takes_out_its_own_kind_and_sequences_can_be_rebuilt(
+    spark, output_dir, monkeypatch
+):
     draw = random.Random(20)
-    texts = {n: prose(draw, 150).replace("\n", " ") for n in range(100, 170)}
-    item, footer = prose(draw, 20), "\nA footer that two documents share."
+
+    def paragraph(words):
+        return prose(draw, words).replace("\n", " ")
+
+    texts = {n: paragraph(draw.randint(120, 200)) for n in range(100, 170)}
+    texts[103] = "\n".join(paragraph(40) for _ in range(4))
+    item, footer, unnamed = prose(draw, 20), "\nA footer that two documents share.", paragraph(150)
     given = texts | dict(enumerate(ODD_TEXTS[:7])) | {n: texts[n] + footer for n in (101, 102)}
     given |= {
-        200: texts[100] + " Amen.", 201: f"{prose(draw, 150)} {item}", 202: prose(draw, 150).upper()
+        200: texts[100] + " Amen.",
+        201: f"{prose(draw, 150)} {item}",
+        202: prose(draw, 150).upper(),
+        203: texts[103] + " Amen.",
+        204: texts[103],
+        None: unnamed,
     }
-    frame(spark, "item_id long, text string", [(1, item)]).write.parquet(
-        f"{output_dir}/benchmark.parquet"
-    )
-    described = [(*row, "aa", None, None) for row in given.items()]
-    tables = [documents(spark, described, "lang string, source string, n_chars long")]
-    for _, stage in corpus_pipeline.STAGES:
-        tables.append(materialize(stage(spark, tables[-1], output_dir)))
-
-    assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
-    left = [{doc_id for (doc_id,) in rows(table, "doc_id")} for table in tables[1:]]
-    assert [ids ^ texts.keys() for ids in left] == [{200, 201}, {200, 201}, {201}, set(), set()]
-    kept = texts | {101: texts[101] + footer}
-    assert rows(tables[-2], "doc_id", "text", "n_chars") == [
-        (n, text, len(text)) for n, text in kept.items()
-    ]
+    described = [(*row, "aa", None, None) for row in [*given.items(), (104, texts[104])]]
+    docs = documents(spark, described, "lang string, source string, n_chars long")
+    docs.write.parquet(f"{output_dir}/documents.parquet")
+    benchmark = frame(spark, "item_id long, text string", [(1, item)])
+    benchmark.write.parquet(f"{output_dir}/benchmark.parquet")
+    inputs = []
+
+    def watched(stage):
+        def run(spark, table, folder):
+            assert table.dtypes == docs.dtypes
+            inputs.append(rows(table, "doc_id", "text", "n_chars"))
+            return stage(spark, table, folder)
+
+        return run
+
+    stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    pieces = records(corpus_pipeline.run(spark, output_dir).sort("sequence_id", "offset"))
+
+    kept = {None: unnamed} | texts | {101: texts[101] + footer}
+    left = [{row[0] for row in table} ^ kept.keys() for table in inputs[1:]]
+    assert left == [{200, 201, 203, 204}, {200, 201, 203}, {201}, set()]
+    assert inputs[-1] == [(n, text, len(text)) for n, text in kept.items()]
+    sequences = defaultdict(list)
+    for piece in pieces:
+        assert piece["offset"] == len(sequences[piece["sequence_id"]])
+        ids = np.frombuffer(piece["ids"], "<u4").tolist()
+        assert ids == plain_ids(queries.PACKING_VOCABULARY, kept.pop(piece["doc_id"]))
+        assert checksum(ids) == piece["ids_crc32"]
+        sequences[piece["sequence_id"]] += ids
+    assert not kept and max(map(len, sequences.values())) <= 2048
+
+
+def test_what_is_held_out_changes_no_prediction(spark, small_tables, docs, output_dir):
+    labels, is_held_out = read_table(spark, small_tables, "labels"), queries.held_out()
+    wrong_lang = docs.withColumn("lang", F.when(is_held_out, "zz").otherwise(F.col("lang")))
+    wrong_lang.write.parquet(f"{output_dir}/documents.parquet")
+    flipped = labels.withColumn("toxic", F.abs(is_held_out.cast("int") - F.col("toxic")))
+    flipped.write.parquet(f"{output_dir}/labels.parquet")
+    for query in (queries.document_languages, queries.document_toxicity):
+        assert_same(
+            query(spark, output_dir).drop("spans"), query(spark, small_tables).drop("spans")
+        )
+
+
+def test_secret_digests_are_those_of_a_plain_scan(spark, small_tables, docs):
+    kinds = {
+        "assign": (
+            r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6
+        ),
+        "access": (r"AKIA[A-Z0-9]+", 0, 20),
+        "hex": (r"[0-9a-f]+", 0, 24),
+    }
+
+    def digest(text):
+        spans = [
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
+            for rank, (kind, (pattern, group, least)) in enumerate(kinds.items())
+            for match in re.finditer(pattern, text or "", re.ASCII)
+            if len(match[group]) >= least
+        ]
+        return hashlib.sha256(",".join(span[2] for span in sorted(spans)).encode()).hexdigest()
+
+    expected = [(doc_id, digest(text)) for doc_id, text in rows(docs, "doc_id", "text")]
+    assert rows(queries.document_secrets(spark, small_tables), "doc_id", "base_sha256") == expected
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, output_dir):
