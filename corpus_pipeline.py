@@ -20,31 +20,50 @@ from oddsmill.runtime.scratch import save, scratch_root, temporary_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, too short, repetitive, or outliers in their language and source."""
+    """Drop texts that are null, too short, repetitive, or outliers in their language and source.
+
+    Each row is judged by its own text, also if its id is null or repeated.
+    """
     return keep_quality(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each shared line only in its first document. All rows stay, also those left empty."""
-    cleaned = drop_repeated_lines(docs)
+    """Leave each shared line only in its first document, and drop the rows left without a word.
+
+    A row without an id keeps all its lines. Rows that share an id are each cleaned as that
+    document.
+    """
+    cleaned = drop_repeated_lines(docs).where(F.col("text").rlike(r"\S"))
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies. Texts without words are no copies."""
-    return drop_near_duplicates(docs)
+    """Keep the first document of each group of near copies. Texts without words are no copies.
+
+    What the stage before leaves of a near copy is just the lines in which it differs. So documents
+    also count as copies if their texts in the folder are. Rows without an id all stay. Of rows that
+    share one, the text that sorts last stays, once.
+    """
+    return drop_near_duplicates(docs, unedited=read_table(spark, sf_dir, "documents"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's benchmark."""
+    """Drop the documents that contain an item of the folder's benchmark.
+
+    Each row is judged by its own text, also if its id is null or repeated. A null text stays.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence of at most 2048 tokens."""
-    return packing_plan(docs)
+    """Place every piece of every row, whatever its id, in a sequence of at most 2048 tokens.
+
+    ``ids`` holds a piece's token ids as little-endian unsigned 32-bit integers. A training sequence
+    is the ids of one ``sequence_id`` in the order of ``offset``. A null text is just the end id.
+    """
+    return packing_plan(docs, with_ids=True)
 
 
 STAGES = [
