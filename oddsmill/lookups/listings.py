@@ -47,7 +47,8 @@ def read_slug(
     if isinstance(ask, Requests):
         ask = Requests(ask.requests.dropna(subset="slug"), ask.keys)
     folder = loaded_folder(spark, data_dir, output_dir, MARKET_STAGE, [(TAGS, PRIOR_TAGS)])
-    return ask.answer(_slugs(open_tables(spark, folder, MARKETS, EVENTS)))
+    carriers = _slugs(open_tables(spark, folder, MARKETS, EVENTS))
+    return ask.answer(carriers.select("kind", "entity_id", "slug", "title"))
 
 
 def lookup_slugs(
