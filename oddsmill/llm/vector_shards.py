@@ -80,12 +80,13 @@ class StoredShards:
         files = context.broadcast(self._files)
 
         def run(block: pa.Table) -> Columns:
-            return work(block, _shards_in(files.value[block["stripe"][0].as_py() :: stripes]))
+            return work(
+                block, _shards_in(files.value[block["part"][0].as_py() % stripes :: stripes])
+            )
 
-        visits = queries.rows.selectExpr("*", f"explode(sequence(0, {stripes - 1})) AS stripe")
-        return _per_group(
-            Dealt(visits, [*queries.key, "stripe"], queries.parts * stripes), run, schema
-        )
+        first = F.col("part") * stripes
+        visits = queries.rows.withColumn("part", F.explode(F.sequence(first, first + stripes - 1)))
+        return _per_group(Dealt(visits, queries.key, queries.parts * stripes), run, schema)
 
 
 def ranked(found: DataFrame, search: Sequence[str], score: str, tie: str, count: int) -> DataFrame:
@@ -95,9 +96,12 @@ def ranked(found: DataFrame, search: Sequence[str], score: str, tie: str, count:
 
 
 def _per_group(dealt: Dealt, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
-    """Groups are few bytes but much work, so adaptive execution must not merge their tasks."""
+    """Groups are few bytes but much work, so they are dealt to tasks in turn and not by size."""
     tasks = min(max(dealt.parts, 1), _MOST_TASKS)
-    return map_groups(dealt.rows.repartition(tasks, *dealt.key), dealt.key, work, schema)
+    kind = (name for name in dealt.key if name != "part")
+    task = F.pmod(F.hash(*kind) + F.col("part"), F.lit(tasks)).cast("int")
+    spread = dealt.rows.withColumn("task", task).repartitionById(tasks, "task")
+    return map_groups(spread, ["task", *dealt.key], work, schema)
 
 
 def _shards_in(files: list[str]) -> Iterator[Shard]:
