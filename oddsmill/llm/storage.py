@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -46,6 +48,13 @@ def open_file(address: str) -> pa.NativeFile:
     return files.open_input_file(path)
 
 
+def large_rows(files: Iterable[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of some of a Parquet table's ``inputFiles``, one at a time."""
+    for address in files:
+        with open_file(unquote(address)) as file:
+            yield from pq.ParquetFile(file).iter_batches(batch_size=1, use_threads=False)
+
+
 def _resolve(address: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of an address as Hadoop spells it."""
     scheme, _, rest = address.partition(":")

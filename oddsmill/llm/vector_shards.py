@@ -11,15 +11,13 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsmill.llm.storage import open_file
+from oddsmill.llm.storage import large_rows
 from oddsmill.llm.tasks import Columns, map_groups, parts_for
 from oddsmill.operators.joins import skew_join
 from oddsmill.runtime.scratch import materialize, materialize_measured
@@ -105,7 +103,5 @@ def _per_group(dealt: Dealt, work: Callable[[pa.Table], Columns], schema: str) -
 
 
 def _shards_in(files: list[str]) -> Iterator[Shard]:
-    for address in files:
-        with open_file(unquote(address)) as file:
-            for row in pq.ParquetFile(file).iter_batches(batch_size=1, use_threads=False):
-                yield {name: row[name].flatten().to_numpy() for name in row.schema.names}
+    for row in large_rows(files):
+        yield {name: row[name].flatten().to_numpy() for name in row.schema.names}

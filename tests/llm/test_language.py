@@ -1,11 +1,18 @@
 import random
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
 from oddsmill.llm.arrays import offsets_of
-from oddsmill.llm.language import identify_languages, train_language_model, viterbi
+from oddsmill.llm.language import (
+    BUCKETS,
+    SWITCH_PENALTY,
+    identify_languages,
+    train_language_model,
+    viterbi,
+)
 from tests.comparing import records, rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
@@ -39,6 +46,43 @@ def test_viterbi_finds_the_best_of_all_paths(penalty):
         assert total(labels[start:end]) == pytest.approx(best)
 
 
+def test_predictions_are_those_of_plain_counts_and_a_search_of_all_paths(spark):
+    def features(word):
+        padded = f" {word} "
+        grams = (padded[at : at + n] for n in range(1, 5) for at in range(len(padded) - n + 1))
+        return [(word,), *grams]
+
+    def word(name):
+        return "".join(draw.choices(SYLLABLES[name].split(), k=draw.randint(1, 3)))
+
+    def scores(one):
+        shares = np.array([[own[key] / own.total() for own in counts] for key in features(one)])
+        background = shares.mean(axis=1, keepdims=True) + 1 / BUCKETS
+        logs = np.log(shares + 0.01 * background).sum(axis=0) / 4
+        return np.maximum(logs - logs.max(), -5)
+
+    def prediction(words):
+        table = list(map(scores, words))
+
+        def total(path):
+            switches = sum(one != other for one, other in pairwise(path))
+            return sum(row[label] for row, label in zip(table, path)) - SWITCH_PENALTY * switches
+
+        *_, second, best = sorted(product((0, 1), repeat=len(words)), key=total)
+        lead = sum(len(one) * (2 * label - 1) for one, label in zip(words, best))
+        return names[lead > 0] if total(best) > total(second) + 0.5 else None
+
+    draw, names = random.Random(3), ["aa", "bb"]
+    training = [[word(name) for _ in range(size)] for name, size in zip(names, (300, 200))]
+    counts = [Counter(key for one in words for key in features(one)) for words in training]
+    texts = [[word(name) for name in sorted(draw.choices(names, k=8))] for _ in range(80)]
+    labelled = documents(spark, zip((0, 1), map(" ".join, training), names), "lang string")
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = rows(identify_languages(docs, train_language_model(labelled)), "doc_id", "lang_pred")
+    without_ties = {pair for pair in enumerate(map(prediction, texts)) if pair[1]}
+    assert len(without_ties) > 70 and without_ties <= set(found)
+
+
 def test_spans_follow_passages_and_scripts_but_not_single_words(spark, model):
     first = "📉 Tomira nesu rami verung mito sune tora"
     second = "Verschung ichpf ungver schich verich pfung schver ungich ichsch"

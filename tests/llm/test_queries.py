@@ -174,6 +174,15 @@ def test_secret_digests_are_those_of_a_plain_scan(spark, small_tables, docs):
     assert rows(queries.document_secrets(spark, small_tables), "doc_id", "base_sha256") == expected
 
 
+@pytest.mark.parametrize(
+    "query", ["document_quality", "near_duplicate_components", "deduplicated_lines"]
+)
+def test_no_documents_give_no_rows(spark, output_dir, query):
+    empty = documents(spark, [], "lang string, source string")
+    empty.write.parquet(f"{output_dir}/documents.parquet")
+    assert rows(getattr(queries, query)(spark, output_dir)) == []
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, output_dir):
     documents(spark, [], "lang string, source string").write.parquet(
         f"{output_dir}/documents.parquet"

@@ -2,12 +2,16 @@
 
 import math
 import random
+import re
+from collections import defaultdict
+from itertools import zip_longest
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from oddsmill.llm.ftrl import Learner, Rates, State, merged
-from oddsmill.llm.toxicity import score_toxicity, train_toxicity_model
+from oddsmill.llm.toxicity import MAX_EPOCHS, score_toxicity, train_toxicity_model
 from tests.building import frame
 from tests.comparing import rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -84,24 +88,54 @@ def test_a_model_without_examples_knows_nothing(spark):
     ) == [(1, 0.5)]
 
 
-def test_updates_follow_the_published_rule():
-    rates, draw = Rates(alpha=0.5, beta=1.0, l1=1.0, l2=0.1), random.Random(18)
-    learner = Learner(6, rates, State.blank())
-    z, n = [0.0] * 6, [0.0] * 6
+class PlainLearner:
+    """FTRL-proximal as it was published, on features that are not hashed."""
+
+    def __init__(self, rates):
+        self.rates, self.z, self.n = rates, defaultdict(float), defaultdict(float)
+
+    def weight(self, i):
+        shrunk = math.copysign(max(abs(self.z[i]) - self.rates.l1, 0), self.z[i])
+        inverse_rate = (self.rates.beta + math.sqrt(self.n[i])) / self.rates.alpha
+        return -shrunk / (inverse_rate + self.rates.l2)
 
-    def weight(i):
-        shrunk = math.copysign(max(abs(z[i]) - rates.l1, 0), z[i])
-        return -shrunk / ((rates.beta + math.sqrt(n[i])) / rates.alpha + rates.l2)
+    def predict(self, values):
+        return 1 / (1 + math.exp(-sum(self.weight(i) * value for i, value in values.items())))
 
+    def learn(self, values, label):
+        error = self.predict(values) - label
+        for i, value in values.items():
+            grown = self.n[i] + (error * value) ** 2
+            stiffening = (math.sqrt(grown) - math.sqrt(self.n[i])) / self.rates.alpha
+            self.z[i] += error * value - stiffening * self.weight(i)
+            self.n[i] = grown
+        return -math.log(1 - abs(error))
+
+
+def test_updates_follow_the_published_rule():
+    rates, draw = Rates(alpha=0.5, beta=1.0, l1=1.0, l2=0.1), random.Random(18)
+    learner, plain = Learner(6, rates, State.blank()), PlainLearner(rates)
     for _ in range(200):
         features = draw.sample(range(6), 3)
-        label = int(2 in features)
-        gradient = 1 / (1 + math.exp(-sum(map(weight, features)))) - label
-        for i in features:
-            z[i] += gradient - (
-                math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])
-            ) / rates.alpha * weight(i)
-            n[i] += gradient**2
-        learner.update(np.array(features), np.ones(3, np.float32), label)
+        plain.learn(dict.fromkeys(features, 1), int(2 in features))
+        learner.update(np.array(features), np.ones(3, np.float32), int(2 in features))
     learned = merged(State.blank(), learner.progress(0, 6), rates).weights(rates)
-    assert learned == pytest.approx([weight(i) for i in range(6)], abs=1e-3)
+    assert learned == pytest.approx([plain.weight(i) for i in range(6)], abs=1e-3)
+
+
+def test_one_shard_scores_as_a_plain_sequential_learner_does(spark):
+    def features(text):
+        words = re.findall(r"\w+", text.lower())
+        pairs = ((gap, *pair) for gap in (1, 2, 3) for pair in zip_longest(words, words[gap:]))
+        return dict.fromkeys([None, *words], 1) | dict.fromkeys(pairs, 0.25)
+
+    draw = random.Random(21)
+    examples = [(number, *example(draw, number)) for number in range(300)]
+    table = frame(spark, "doc_id long, text string, toxic int", examples)
+    in_order = table.sort(F.xxhash64("doc_id")).collect()
+    plain, losses = PlainLearner(Rates()), []
+    while len(losses) < 3 or (2 * losses[-1] < losses[-3] and len(losses) < MAX_EPOCHS):
+        losses.append(sum(plain.learn(features(row.text), row.toxic) for row in in_order))
+    expected = {number: plain.predict(features(text)) for number, text, _ in examples}
+    scores = score_toxicity(table, train_toxicity_model(table, table))
+    assert dict(rows(scores)) == pytest.approx(expected, abs=0.002)
