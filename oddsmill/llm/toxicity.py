@@ -21,16 +21,17 @@ from pyspark.sql import functions as F
 from oddsmill.llm.arrays import GOLDEN, from_binary, mix, owners_of, run_offsets
 from oddsmill.llm.documents import texts_of
 from oddsmill.llm.ftrl import Learner, Progress, Rates, State, logistic, merged
+from oddsmill.llm.storage import large_rows
 from oddsmill.llm.tasks import (
     Columns,
-    map_groups,
+    map_cogroups,
     map_partitions,
     parts_for,
     shuffles_released,
     slices,
 )
 from oddsmill.llm.words import split_at_punctuation
-from oddsmill.runtime.scratch import materialize, materialize_measured
+from oddsmill.runtime.scratch import Iteration, materialize, materialize_measured
 
 MAX_EXAMPLES, SHARD_EXAMPLES, MAX_EPOCHS = 500_000, 8_000, 8
 
@@ -90,14 +91,15 @@ def train_toxicity_model(
         .sortWithinPartitions("shard", F.xxhash64("doc_id"))
         .select("shard", "text", "toxic")
     )
-    state, losses = State.blank(), [np.inf, np.inf]
+    epochs, losses = Iteration(), [np.inf, np.inf]
+    state = docs.sparkSession.createDataFrame([], _schema(_STATE)).limit(0)
     for _ in range(max_epochs):
-        state, loss = _train_epoch(examples, state, rates)
-        if 2 * loss >= losses[-2]:
+        with shuffles_released(docs.sparkSession):
+            state, found = epochs.advance(_epoch(examples, state, rates), loss=F.sum("loss"))
+        if not found["loss"] or 2 * found["loss"] >= losses[-2]:
             break
-        losses.append(loss)
-    weights = state.weights(rates).astype(np.float32) * _values(state.features)
-    return ToxicityModel(state.features[weights != 0].astype(np.int32), weights[weights != 0])
+        losses.append(found["loss"])
+    return _model(state, rates)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -124,13 +126,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_partitions(texts_of(docs), score, "doc_id long, score double")
 
 
-def _train_epoch(examples: DataFrame, state: State, rates: Rates) -> tuple[State, float]:
-    """The next state, and the examples' total loss on the way to it."""
-    shared = examples.sparkSession.sparkContext.broadcast(state)
+def _epoch(examples: DataFrame, state: DataFrame, rates: Rates) -> DataFrame:
+    """The next state, with the examples' ``loss`` on the way to it.
+
+    A state has a row for each range of features. It is a stored table, which the shards read for
+    themselves, and never passes through the driver.
+    """
+    files = state.inputFiles()
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        ranges = sorted(large_rows(files), key=lambda row: row["first"][0].as_py())
+        start = State(
+            *_unpacked(pa.Table.from_batches(ranges), _STATE)
+        ) if ranges else State.blank()
         for _, shard in groupby(_examples_in(batches), itemgetter(0)):
-            learner = Learner(FEATURES, rates, shared.value)
+            learner = Learner(FEATURES, rates, start)
             for _, features, label in shard:
                 learner.update(features, _values(features), label)
             for first in range(0, FEATURES, _RANGE):
@@ -139,19 +149,28 @@ def _train_epoch(examples: DataFrame, state: State, rates: Rates) -> tuple[State
                     loss = learner.loss if first == 0 else 0.0
                     yield {"first": [first], "loss": [loss], **_packed(progress, _PROGRESS)}
 
-    def merge(shards: pa.Table) -> Columns:
-        after = merged(shared.value, Progress(*_unpacked(shards, _PROGRESS)), rates)
-        loss = shards["loss"].to_numpy().sum()
-        return {"first": shards["first"][:1], "loss": [loss], **_packed(after, _STATE)}
+    def merge(shards: pa.Table, before: pa.Table) -> Columns:
+        start, progress = State(*_unpacked(before, _STATE)), Progress(*_unpacked(shards, _PROGRESS))
+        after = _packed(merged(start, progress, rates), _STATE)
+        return {"first": shards["first"][:1], "loss": [shards["loss"].to_numpy().sum()], **after}
+
+    learned = map_partitions(examples, learn, _schema(_PROGRESS))
+    return map_cogroups(learned, state, ["first"], merge, _schema(_STATE))
+
+
+def _model(state: DataFrame, rates: Rates) -> ToxicityModel:
+    def not_zero(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            own = State(*_unpacked(batch, _STATE))
+            weights = own.weights(rates) * _values(own.features)
+            yield {"feature": own.features[weights != 0], "weight": weights[weights != 0]}
+
+    kept = map_partitions(state, not_zero, "feature int, weight float").toArrow().sort_by("feature")
+    return ToxicityModel(*(column.to_numpy() for column in kept.columns))
 
-    def schema(arrays: dict[str, str]) -> str:
-        return ", ".join(["first int, loss double", *(f"{name} binary" for name in arrays)])
 
-    learned = map_partitions(examples, learn, schema(_PROGRESS))
-    with shuffles_released(examples.sparkSession):
-        ranges = map_groups(learned, ["first"], merge, schema(_STATE)).toArrow().sort_by("first")
-    shared.destroy()
-    return State(*_unpacked(ranges, _STATE)), ranges["loss"].to_numpy().sum()
+def _schema(arrays: dict[str, str]) -> str:
+    return ", ".join(["first int, loss double", *(f"{name} binary" for name in arrays)])
 
 
 def _packed(arrays: Progress | State, types: dict[str, str]) -> Columns:
@@ -160,7 +179,7 @@ def _packed(arrays: Progress | State, types: dict[str, str]) -> Columns:
     return {name: [getattr(arrays, name).astype(kind).tobytes()] for name, kind in types.items()}
 
 
-def _unpacked(rows: pa.Table, types: dict[str, str]) -> list[np.ndarray]:
+def _unpacked(rows: pa.Table | pa.RecordBatch, types: dict[str, str]) -> list[np.ndarray]:
     (gaps, offsets), *others = (from_binary(rows[name], kind) for name, kind in types.items())
     features = [np.cumsum(own, dtype=np.int32) for own in np.split(gaps, offsets[1:-1])]
     return [np.concatenate(features), *(values for values, _ in others)]
