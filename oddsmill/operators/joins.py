@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 _KEY_HASH = "_key_hash"
 # The 64-bit words of a sieve. Only those with a bit set are sent, at 16 bytes each.
 _SIEVE_WORDS = 1 << 21
+_FEW_KEYS = 100_000
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -27,11 +28,16 @@ def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) ->
     return left.join(right, [*on, _KEY_HASH], how).drop(_KEY_HASH)
 
 
-def matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+def matching(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[str], at_most: int | None = None
+) -> DataFrame:
     """The rows of a large table that have one of the keys in `wanted`.
 
-    While those keys are few enough for Spark to broadcast, the table is only scanned.
+    While those keys are few enough for Spark to broadcast, the table is only scanned. If `wanted`
+    is known to have `at_most` a small number of rows, Spark need not first find that out.
     """
+    if at_most is not None and at_most <= _FEW_KEYS:
+        return rows.join(F.broadcast(wanted), list(key), "left_semi")
     return skew_join(rows, wanted.select(*key).distinct(), key, "left_semi")
 
 

@@ -24,8 +24,8 @@ from oddsmill.operators.merge import insert_if_absent, new_ids, new_links, patch
 from oddsmill.plans.runner import quarantine, rejections
 from oddsmill.runtime.scratch import materialize
 from oddsmill.sources import shapes
-from oddsmill.sources.feeds import MARKET_FEED, without_copies
-from oddsmill.sources.patches import merged_patches, patch_of, patched
+from oddsmill.sources.feeds import MARKET_FEED, spread, without_copies
+from oddsmill.sources.patches import patch_of, patched
 from oddsmill.sources.payloads import Shape, parse_lines
 from oddsmill.sources.tables import (
     EVENT_LINKS,
@@ -155,13 +155,12 @@ def patched_markets(stored: DataFrame, accepted: DataFrame, run_time: datetime)
     An absent key keeps the earlier value and an explicit null clears it, except that dates and
     tokens always follow the last record.
     """
-    wanted = [field for field in shapes.MARKET.fields if field.column in stored.columns]
     tokens = F.coalesce(json_list(F.col("patch.clobTokenIds")), F.array())
     return patched(
         stored,
-        merged_patches(accepted, "market_id", "seq", wanted),
+        accepted,
         "market_id",
-        wanted,
+        shapes.MARKET.fields,
         defaults=_defaults(shapes.MARKET, run_time),
         derived={"clob_token_ids": tokens, "scraped_at": instant(run_time)},
     )
@@ -181,7 +180,7 @@ class MarketBatch:
     def __init__(self, tables: Snapshot, lines: DataFrame, run_time: datetime):
         self._tables = tables
         self._run_time = run_time
-        self._records = materialize(checked_records(without_copies(lines)))
+        self._records = materialize(checked_records(without_copies(spread(lines))))
         lost = losing_claims(fed_slugs(self._records, frozen_owners(tables)), stored_slugs(tables))
         self.rejects = rejected_lines(self._records, lost)
         self.accepted = self._records.join(self.rejects.select("seq"), "seq", "left_anti")

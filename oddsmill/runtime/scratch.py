@@ -21,8 +21,10 @@ from oddsmill.runtime.files import OwnFolder
 Measured = tuple[DataFrame, dict[str, Any]]
 Operator = TypeVar("Operator", bound=Callable[..., DataFrame])
 
+# No reader waits for a marker file in a folder that the library has written for itself.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 # Dictionaries take longer to build than they save on a table that is read a few times.
-_QUICK_PARQUET = {"parquet.enable.dictionary": "false"}
+_QUICK_PARQUET = UNMARKED | {"parquet.enable.dictionary": "false"}
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any, TypeVar
 
+from py4j.java_gateway import java_import
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
@@ -35,7 +36,12 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session; master and sizing are left to ``spark-submit``."""
     settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    # PySpark asks for these by their short names at every step of a plan. Unless they are imported,
+    # each time searches all of Spark's jars a dozen times over.
+    for helper in ("api.python.PythonUtils", "sql.api.python.PythonSQLUtils"):
+        java_import(spark._jvm, f"org.apache.spark.{helper}")
+    return spark
 
 
 @contextmanager

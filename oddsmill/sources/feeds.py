@@ -135,6 +135,15 @@ def without_copies(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["seq"])
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Lines dealt by ``seq`` over all cores, for payloads that are much work for their bytes.
+
+    Adaptive execution goes by bytes, and would leave a modest delivery to a single task.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(max(cores, lines.rdd.getNumPartitions()), "seq")
+
+
 def read_wallet_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines that were fetched per wallet, with their ``feed``, whatever that says."""
     path = TRADE_FEED.locate(spark, data_dir).path

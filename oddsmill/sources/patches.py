@@ -9,18 +9,22 @@ ever typed and widened.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import parse_date_sql
+from oddsmill.operators.joins import union_all
 from oddsmill.sources.payloads import Field
 
+_OBJECT, _DATE = "MAP<STRING, VARIANT>", "timestamp_millis(bigint({}))"
+
 
 def patch_of(payload: Column, fields: Sequence[Field], always: Collection[str] = ()) -> Column:
     """The patch of a readable payload. A key in `always` that is absent counts as a null."""
-    dates = [field for field in fields if field.sql_type == "TIMESTAMP"]
-    text = f"IF({_is_among('key', dates)}, string(unix_millis({parse_date_sql('text')})), text)"
+    date = f"string(unix_millis({parse_date_sql('text')}))"
+    text = f"IF({_is_among('key', _dates(fields))}, {date}, text)"
     filled = F.call_function(
         "map_zip_with",
         F.from_json(payload, "MAP<STRING, STRING>"),
@@ -32,50 +36,60 @@ def patch_of(payload: Column, fields: Sequence[Field], always: Collection[str] =
     )
 
 
-def merged_patches(records: DataFrame, key: str, order: str, fields: Sequence[Field]) -> DataFrame:
-    """For each key one ``patch``, with the last text in `order` that was sent for each field.
-
-    The winners are picked entry by entry, so a key with very many records shrinks before the
-    shuffle.
-    """
-    return (
-        records.selectExpr(key, order, "explode(patch) AS (field, text)")
-        .where(_is_among("field", fields))
-        .groupBy(key, "field")
-        .agg(F.max_by("text", order).alias("text"))
-        .groupBy(key)
-        .agg(F.expr("map_from_entries(collect_list(struct(field, text))) AS patch"))
-    )
-
-
 def patched(
     stored: DataFrame,
-    patches: DataFrame,
+    records: DataFrame,
     key: str,
     fields: Sequence[Field],
     defaults: Mapping[str, str],
     derived: Mapping[str, Column],
 ) -> DataFrame:
-    """The `stored` rows, and new ones, with their merged `patches` applied.
+    """The `stored` rows, and new ones, with the ``patch`` of all `records` applied by ``seq``.
 
     The result has the columns of `stored`. A new row starts from the SQL expressions in `defaults`,
-    and otherwise from nulls. The columns in `derived` are set in every row that has a patch.
+    and otherwise from nulls. The columns in `derived` are set in every row that has a patch, and
+    may refer to it. A key that is neither stored nor has any patch but null has ``is_void`` true.
+
+    The winners are picked entry by entry, so a key with very many records shrinks before the
+    shuffle. A stored row meets them as one VARIANT value.
     """
-    by_column = {field.column: field for field in fields}
-
-    def value(name: str) -> str:
-        if name in derived:
-            return f"IF(patch IS NULL, {name}, _derived.{name}) AS {name}"
-        kept = f"IF(_is_stored, {name}, {defaults[name]})" if name in defaults else name
-        if name == key or name not in by_column:
-            return f"{kept} AS {name}"
-        return f"IF({is_sent_sql(by_column[name])}, {sent_sql(by_column[name])}, {kept}) AS {name}"
-
-    extra = F.struct(*(column.alias(name) for name, column in derived.items())).alias("_derived")
-    rows = patches.select("*", extra).join(
-        stored.selectExpr("*", "true AS _is_stored"), key, "full"
+    types = dict(stored.dtypes)
+    sent = [field for field in fields if field.column in types]
+    names = dict(zip(types, types)) | {field.column: field.key for field in sent}
+    del names[key]
+
+    def packed(values: Mapping[str, str]) -> str:
+        members = (f"{sql} AS `{names[name]}`" for name, sql in values.items() if name in names)
+        return f"to_variant_object(struct({', '.join(members)}))"
+
+    last_sent = (
+        records.selectExpr(key, "seq", "explode_outer(patch) AS (field, text)")
+        .where(f"field IS NULL OR {_is_among('field', sent)}")
+        .groupBy(key, "field")
+        .agg(F.expr("max_by(text, seq) AS text"))
+    )
+    rows = stored.selectExpr(key, f"{packed(dict(zip(names, names)))} AS stored")
+    entries = "collect_list(IF(field IS NULL, NULL, struct(field, text)))"
+    merged = union_all([last_sent, rows]).groupBy(key).agg(
+        F.expr(f"map_from_entries({entries}) AS patch"), F.expr("first(stored, true) AS stored")
+    )
+    worked_out = F.struct(*(derived[name].alias(names[name]) for name in names if name in derived))
+    layers = [
+        f"CAST(coalesce(stored, {packed(defaults)}) AS {_OBJECT})",
+        f"""transform_values(patch, (field, text) -> CASE
+            WHEN text IS NULL THEN parse_json('null')
+            WHEN {_is_among('field', _dates(sent))} THEN CAST({_DATE.format('text')} AS VARIANT)
+            ELSE CAST(text AS VARIANT) END)""",
+        f"CAST(IF(size(patch) = 0, parse_json('{{}}'), derived) AS {_OBJECT})",
+    ]
+    overlay = "map_zip_with({}, {}, (field, below, above) -> coalesce(above, below))"
+    row_type = ", ".join(f"`{names[name]}`: {types[name]}" for name in names)
+    row = f"try_cast(to_variant_object({reduce(overlay.format, layers)}) AS STRUCT<{row_type}>)"
+    return merged.withColumn("derived", F.to_variant_object(worked_out)).selectExpr(
+        key,
+        f"inline(array({row})) AS ({', '.join(names)})",
+        "stored IS NULL AND size(patch) = 0 AS is_void",
     )
-    return rows.selectExpr(*map(value, stored.columns))
 
 
 def is_sent_sql(field: Field) -> str:
@@ -86,9 +100,13 @@ def sent_sql(field: Field) -> str:
     """SQL for a field's typed value in the column ``patch``; null if it has none or a wrong one."""
     text = f"patch['{field.key}']"
     if field.sql_type == "TIMESTAMP":
-        return f"timestamp_millis(bigint({text}))"
+        return _DATE.format(text)
     return text if field.sql_type == "STRING" else f"try_cast({text} AS {field.sql_type})"
 
 
+def _dates(fields: Sequence[Field]) -> list[Field]:
+    return [field for field in fields if field.sql_type == "TIMESTAMP"]
+
+
 def _is_among(key: str, fields: Sequence[Field]) -> str:
     return f"{key} IN ({', '.join(repr(field.key) for field in fields)})" if fields else "false"

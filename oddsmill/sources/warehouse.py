@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions.times import instant, shifted
 from oddsmill.runtime.files import Location
+from oddsmill.runtime.scratch import UNMARKED
 from oddsmill.runtime.session import side_by_side
 from oddsmill.sources.feeds import schema_of
 from oddsmill.sources.layouts import Layout
@@ -58,11 +59,16 @@ class Change:
     cleared: DataFrame | None = None
     is_whole_table: bool = False
     counted: str = "true"
+    clears: str = "false"
 
     def counting(self, condition: str) -> Change:
         """The same change, of which `Commit.write` counts only the rows with this SQL true."""
         return Change(**vars(self) | {"counted": condition})
 
+    def clearing(self, condition: str) -> Change:
+        """The same change, in which rows with this SQL true only take away those of their key."""
+        return Change(**vars(self) | {"clears": condition})
+
 
 def append(table: Table, rows: DataFrame, cleared: DataFrame | None = None) -> Change:
     """Add `rows`, after the keys in `cleared`, if any, have lost theirs."""
@@ -293,6 +299,10 @@ class Commit:
         counts = side_by_side(self.base.warehouse.spark, self._write_change, changes)
         return {change.table.name: count for change, count in zip(changes, counts)}
 
+    def so_far(self) -> Snapshot:
+        """The tables as they would be if this were published now."""
+        return Snapshot(self.base.warehouse, self._manifest)
+
     def rewrite(self, table: Table, rows: DataFrame) -> None:
         """Make `rows`, which carry their bookkeeping columns, all that there is of a table."""
         # The key comes last, so that even one hot value can be spread over several tasks.
@@ -315,7 +325,7 @@ class Commit:
     def _write_change(self, change: Change) -> int:
         table = change.table
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items())
-        flags = f"{change.supersedes} AS _supersedes", "false AS _cleared"
+        flags = f"{change.supersedes} AS _supersedes", f"{change.clears} AS _cleared"
         rows = change.rows.selectExpr(*typed, *flags, f"{change.counted} AS _counted")
         if change.cleared is not None:
             keys = change.cleared.select(*table.key).dropna().distinct()
@@ -326,7 +336,7 @@ class Commit:
             observation,
             F.expr("count_if(NOT _cleared) AS kept"),
             F.expr("count_if(_supersedes) AS superseding"),
-            F.expr("count_if(_counted) AS counted"),
+            F.expr("count_if(_counted AND NOT _cleared) AS counted"),
         )
         # Added last, the version is not part of the generated code, which the next batch reuses.
         stream = repr(self._stream) if self._stream else "string(NULL)"
@@ -347,7 +357,8 @@ class Commit:
         # Named like a partition, so that Spark reads the folders of many loads as one table.
         folder = f"tables/{table.name}/_load={self.version:08d}-{uuid.uuid4().hex}"
         writer = rows.write.partitionBy("_part") if table.layout.by else rows.drop("_part").write
-        writer.options(**table.layout.write_options).parquet(f"{self.base.warehouse.root}/{folder}")
+        writer.options(**UNMARKED, **table.layout.write_options)
+        writer.parquet(f"{self.base.warehouse.root}/{folder}")
         return folder
 
 

@@ -1,78 +1,139 @@
-"""The market table, kept current from the landing folder of the market feed."""
+"""The market table, kept current from the landing folder of the market feed.
+
+The stream keeps every record with its patch, and each slug with its owner. A batch appends to both,
+judges the records of the markets that it concerns, and merges their patches. Applying a record
+twice changes nothing, so copies need not be sought. `oddsmill.streaming.rescreening` says what
+happens when a slug changes hands.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DEFAULT_RUN_TIME
-from oddsmill.operators.constraints import UNIQUE_VALUE, losing_claims
+from oddsmill.operators.constraints import CLAIM, UNIQUE_VALUE
 from oddsmill.operators.joins import matching, skew_join
+from oddsmill.operators.merge import BEFORE_ALL
 from oddsmill.plans import market_rules as rules
 from oddsmill.plans.markets import MARKET_STAGE
-from oddsmill.plans.runner import quarantine_rows
-from oddsmill.runtime.scratch import materialize
+from oddsmill.runtime.scratch import materialize_measured
 from oddsmill.runtime.session import together
-from oddsmill.sources.feeds import MARKET_FEED, without_copies
-from oddsmill.sources.tables import MARKETS
-from oddsmill.sources.warehouse import Change
-from oddsmill.streaming.rescreening import FirstClaims, History, SharedTable
+from oddsmill.sources.feeds import MARKET_FEED, schema_of, without_copies
+from oddsmill.sources.tables import MARKETS, Table, columns
+from oddsmill.sources.warehouse import Change, append, replace
+from oddsmill.streaming.rescreening import SharedTable
 from oddsmill.streaming.runner import FILES_PER_BATCH, Stream, Tables
 
+_CLAIM = dict.fromkeys(CLAIM, "STRING")
+RECORDS = Table(
+    "streamed_markets",
+    {**MARKET_FEED.columns, **columns("STRING", "market_id reason")}
+    | {"slugs": f"ARRAY<STRUCT<{schema_of(_CLAIM)}>>", "patch": "MAP<STRING, STRING>"},
+    ("seq",),
+)
+# The first claim to each slug that the stream has met. That of a stored holder comes before all.
+SLUG_OWNERS = Table("streamed_slugs", _CLAIM | columns("BIGINT", "seq position"), UNIQUE_VALUE)
+
 
-def _merge(arrived: DataFrame, tables: Tables, run_time: datetime) -> list[Change]:
+def _merge(batch: DataFrame, tables: Tables, run_time: datetime) -> list[Change]:
     """Update the markets that the batch names, and those whose slug it takes or frees."""
-    spark, now = arrived.sparkSession, tables.now
-    history, markets, frozen = together(
+    spark, now = batch.sparkSession, tables.now
+    measures = "min(seq) AS first", "count(*) AS records", "sum(size(slugs)) AS claims"
+    arrivals, markets, frozen = together(
         spark,
-        lambda: History("streamed_markets", now, without_copies(arrived)),
+        lambda: _write_measured(tables, append(RECORDS, batch), *measures),
         lambda: SharedTable(MARKETS, tables),
         lambda: rules.frozen_owners(now),
     )
-    slugs, held, _ = together(
-        spark,
-        lambda: FirstClaims("streamed_slugs", now, rules.fed_slugs(history.arrived, frozen)),
-        lambda: rules.stored_slugs(now, markets.base),
-        lambda: tables.commit.write([history.change()]),
+    arrived = tables.commit.so_far().written_after(now.version, RECORDS)
+    held = rules.stored_slugs(now, markets.base)
+    owners = _first_claims(arrived, arrivals["claims"], frozen, held, now.read(SLUG_OWNERS))
+    update = replace(SLUG_OWNERS, owners, only_where="former IS NOT NULL")
+    overturned = _write_measured(
+        tables, update, "count_if(owner != former.owner) AS slugs"
+    )["slugs"]
+
+    written = tables.commit.so_far()
+    kept = written.read_with_origin(RECORDS).withColumnRenamed("_version", "streamed_in")
+    if overturned:
+        taken = written.written_after(now.version, SLUG_OWNERS)
+        moved = matching(now.read(SLUG_OWNERS), taken, UNIQUE_VALUE, arrivals["claims"])
+        moved = moved.join(taken, list(CLAIM), "left_anti")
+        disputed = skew_join(
+            kept.selectExpr("market_id", "inline(slugs)"), moved, UNIQUE_VALUE, "left_semi"
+        )
+        records = matching(
+            kept, arrived.select("market_id").union(disputed.select("market_id")), MARKETS.key
+        )
+    else:
+        recent = kept.where(F.col("seq") >= F.lit(arrivals["first"]))
+        records = matching(recent, arrived, MARKETS.key, arrivals["records"])
+    records = records.unionByName(arrived.where("market_id IS NULL"), allowMissingColumns=True)
+    rightful = held.union(written.read(SLUG_OWNERS).select(*CLAIM))
+    lost = skew_join(rules.fed_slugs(records, frozen), rightful, CLAIM, "left_anti")
+    conflict = F.when(F.col("seq").isin(lost.select("seq")), "slug_taken")
+    judged, found = materialize_measured(
+        records.withColumn("reason", F.coalesce("reason", conflict)), records=F.count("*")
     )
 
-    affected, earlier = history.arrived.select("market_id"), history.recent
-    if overturned := slugs.changed_hands is not None:
-        claimed_before = history.earlier.selectExpr("market_id", "inline(slugs)")
-        disputed = skew_join(claimed_before, slugs.changed_hands, UNIQUE_VALUE, "left_semi")
-        affected, earlier = affected.union(disputed.select("market_id")), history.earlier
-    records = history.new.unionByName(matching(earlier, affected, MARKETS.key))
-    lost = losing_claims(rules.fed_slugs(records, frozen), held, slugs.rivals())
-    judged = records.join(
-        lost.selectExpr("seq", "'slug_taken' AS conflict").distinct(), "seq", "left"
+    def merged() -> list[Change]:
+        accepted = markets.outstanding(judged.where("reason IS NULL"))
+        patches = accepted.select("market_id", "seq", "patch")
+        if overturned:
+            undone = judged.where("reason = 'slug_taken'")
+            patches = patches.union(undone.selectExpr("market_id", "seq", "NULL"))
+        onto = markets.base if overturned else now.read(MARKETS)
+        stored = matching(onto, patches, MARKETS.key, found["records"])
+        rows = rules.patched_markets(stored, patches, run_time)
+        return [replace(MARKETS, rows).clearing("is_void"), *markets.save(patches)]
+
+    changes, _ = together(spark, merged, lambda: tables.commit.write([_quarantine(judged, tables)]))
+    return changes
+
+
+def _first_claims(
+    arrived: DataFrame, claims: int | None, frozen: DataFrame, held: DataFrame, owners: DataFrame
+) -> DataFrame:
+    """The first claim to each slug of a batch, unless it is the ``former`` one in `owners`."""
+    place = "struct(seq, position, owner)"
+    known = owners.selectExpr(*UNIQUE_VALUE, f"{place} AS claim", f"{place} AS former").union(
+        held.selectExpr(*UNIQUE_VALUE, f"struct({BEFORE_ALL}L seq, 0L position, owner)", "NULL")
     )
-    records, _ = together(
-        spark,
-        lambda: materialize(judged.withColumn("reason", F.coalesce("reason", "conflict"))),
-        lambda: tables.commit.write([slugs.change()]),
+    rivals = matching(known, arrived.selectExpr("inline(slugs)"), UNIQUE_VALUE, claims)
+    return (
+        rivals.union(rules.fed_slugs(arrived, frozen).selectExpr(*UNIQUE_VALUE, place, "NULL"))
+        .groupBy(*UNIQUE_VALUE)
+        .agg(F.expr("min(claim) AS claim"), F.expr("min(former) AS former"))
+        .where("NOT claim <=> former")
+        .selectExpr(*UNIQUE_VALUE, "claim.*", "former")
     )
 
-    rejected = records.where("reason IS NOT NULL").selectExpr(
-        "*", "market_id entity_id", "true is_error"
-    )
-    patch = partial(rules.patched_markets, run_time=run_time)
-    changes, _ = together(
-        spark,
-        lambda: markets.merged(records, records.where("reason IS NULL"), patch, overturned),
-        lambda: tables.commit.write([quarantine_rows(now, MARKET_FEED, records, rejected)]),
+
+def _quarantine(judged: DataFrame, tables: Tables) -> Change:
+    """Quarantine the rejected records, and release those that are accepted by now."""
+    lines = judged.selectExpr(
+        *MARKET_FEED.columns, "market_id entity_id", "reason", "true is_error"
     )
-    return changes
+    before = tables.now.read(rules.QUARANTINE)
+    released = lines.where("reason IS NULL").join(before, "seq", "left_semi")
+    rows = without_copies(lines.where("reason IS NOT NULL").union(released))
+    return replace(rules.QUARANTINE, rows).clearing("reason IS NULL")
 
 
-def _checked(lines: DataFrame) -> DataFrame:
-    records = rules.checked_records(lines)
-    return records.select(*lines.columns, "market_id", "slugs", "patch", "reason")
+def _write_measured(tables: Tables, change: Change, *measures: str) -> dict[str, Any]:
+    observation = Observation()
+    rows = change.rows.observe(observation, *map(F.expr, measures))
+    tables.commit.write([Change(change.table, rows, change.supersedes)])
+    return observation.get
 
 
-MARKET_STREAM = Stream("markets", MARKET_STAGE, _merge, {"markets_scraped": MARKETS}, _checked)
+MARKET_STREAM = Stream(
+    "markets", MARKET_STAGE, _merge, {"markets_scraped": MARKETS}, rules.checked_records
+)
 
 
 def stream_markets(

@@ -11,6 +11,7 @@ all their records, on top of the rows that the stream did not write.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,24 +84,31 @@ class SharedTable:
     """
 
     def __init__(self, table: Table, tables: Tables, marker: SharedTable | None = None):
-        stream, start, now = tables.stream, tables.start, tables.now
-        self._table, self._now = table, now
+        self._table, self._tables, self._marker = table, tables, marker or self
         saved_columns = {**table.columns, "base_version": "BIGINT"}
         self._saved = Table(f"overwritten_{table.name}", saved_columns, table.key)
-        written = now.read_with_origin(table, after=start.version)
-        is_own = F.col("_stream").eqNullSafe(stream)
-        self._foreign = written.where(~is_own).selectExpr(*table.columns, "_version base_version")
-        self._marker = marker or self
-        self.own = marker.own if marker else written.where(is_own)
-        self.base = start.read(table)
+        self.base = tables.start.read(table)
         # The rows of the loads since the start; None as long as there has been none.
         self._reloaded = None
-        if now.writers_after(start.version, self._marker._table) - {stream}:
-            saved = matching(now.read(self._saved), self.own, table.key)
+        if tables.now.writers_after(tables.start.version, self._marker._table) - {tables.stream}:
+            saved = matching(tables.now.read(self._saved), self.own, table.key)
             self._reloaded = self._foreign.unionByName(saved)
             untouched = self.base.join(self._marker._reloaded, list(table.key), "left_anti")
             self.base = untouched.unionByName(self._reloaded.drop("base_version"))
 
+    @cached_property
+    def own(self) -> DataFrame:
+        return self._marker._written.where(F.col("_stream") == self._tables.stream)
+
+    @cached_property
+    def _foreign(self) -> DataFrame:
+        others = self._written.where(~F.col("_stream").eqNullSafe(self._tables.stream))
+        return others.selectExpr(*self._table.columns, "_version AS base_version")
+
+    @cached_property
+    def _written(self) -> DataFrame:
+        return self._tables.now.read_with_origin(self._table, after=self._tables.start.version)
+
     def save(self, overwritten: DataFrame) -> list[Change]:
         """Keep what other loads have left for these keys."""
         if self._reloaded is None:
@@ -121,15 +129,15 @@ class SharedTable:
         A rebuild removes the rows that the stream created from records that are now rejected.
         """
         table, key = self._table, self._table.key
-        accepted = self._outstanding(accepted)
-        onto, touched, undone = self._now.read(table), accepted.select(*key), None
+        accepted = self.outstanding(accepted)
+        onto, touched, undone = self._tables.now.read(table), accepted.select(*key), None
         if from_base:
             undone = matching(self.own.select(*key), records, key)
             onto, touched = self.base, touched.union(undone)
         rows = patch(matching(onto, touched, key), accepted)
         return [replace(table, rows, cleared=undone), *self.save(accepted)]
 
-    def _outstanding(self, accepted: DataFrame) -> DataFrame:
+    def outstanding(self, accepted: DataFrame) -> DataFrame:
         """Another load's row is newer than all records up to the last one streamed before it."""
         if self._reloaded is None:
             return accepted

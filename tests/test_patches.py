@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from oddsmill.sources.patches import merged_patches, patch_of, patched
+from oddsmill.sources.patches import patch_of, patched
 from oddsmill.sources.payloads import fields
 from tests.building import frame
 from tests.comparing import rows
@@ -45,7 +45,5 @@ def test_merged_patches_equal_the_records_applied_in_order(spark, like_a_cluster
     table = frame(
         spark, "id INT, label STRING, note STRING, best_bid DOUBLE, is_open BOOLEAN", stored
     )
-    result = patched(
-        table, merged_patches(records, "id", "seq", FIELDS), "id", FIELDS, {"is_open": "false"}, {}
-    )
+    result = patched(table, records, "id", FIELDS, {"is_open": "false"}, {}).drop("is_void")
     assert rows(result) == [(key, *expected[key].values()) for key in sorted(expected)]
