@@ -3,5 +3,6 @@
 The operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. They read
 only the columns that they name, so other columns never clash with theirs, and they process whole
 texts of any length. An empty table gives an empty result. Each operator states what it does with
-nulls, ties and repeated rows.
+nulls, ties and repeated rows. Those for embeddings take the table that `oddsmill.llm.vectors`
+describes.
 """
