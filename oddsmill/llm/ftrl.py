@@ -116,9 +116,8 @@ def merged(start: State, progress: Progress, rates: Rates) -> State:
     n = before.n + total(progress.growth)
     moves = progress.steps / rates.inverse(start.at(progress.features).n + progress.growth)
     firsts = learners / total(progress.sightings)
-    step = firsts * total(
-        progress.steps
-    ) + (1 - firsts) * rates.inverse(n) * total(moves) / learners
+    added, averaged = total(progress.steps), rates.inverse(n) * total(moves) / learners
+    step = firsts * added + (1 - firsts) * averaged
     z = before.z + step - rates.stiffening(before.n, n) * before.weights(rates)
     return State(before.features.astype(np.int32), z.astype(np.float32), n.astype(np.float32))
 

@@ -54,9 +54,8 @@ def nearest_neighbours(
     """
     index = PermutationIndex(embeddings)
     depth = index.depth_for(queries, count, recall)
-    return index.search(queries, count, depth.share).withColumn(
-        "measured_recall", F.lit(depth.recall)
-    )
+    found = index.search(queries, count, depth.share)
+    return found.withColumn("measured_recall", F.lit(depth.recall))
 
 
 class PermutationIndex:

@@ -84,9 +84,8 @@ class Encoding:
 
 def _commonness(character: str) -> int:
     """A rough grade of how much more often words and names have a character than keys do."""
-    letter = 2 * (character.lower() in _COMMON_LETTERS) + (
-        character.lower() in _LESS_COMMON_LETTERS
-    )
+    lower = character.lower()
+    letter = 2 * (lower in _COMMON_LETTERS) + (lower in _LESS_COMMON_LETTERS)
     return letter + 2 * character.islower() + 3 * (character in "-_")
 
 

@@ -60,9 +60,8 @@ class CentroidLists:
             rows, numbers = np.nonzero(is_new & ~is_met[searching])
             rows = searching[rows]
             gaps = vectors[rows] - self.centroids[numbers]
-            distances[rows, numbers], is_met[rows, numbers] = np.einsum(
-                "ij,ij->i", gaps, gaps
-            ), True
+            distances[rows, numbers] = np.einsum("ij,ij->i", gaps, gaps)
+            is_met[rows, numbers] = True
             goes_on = frontier.take(walk_of).sum(axis=1) <= distances[searching].min(axis=1)
             goes_on &= ~is_met[searching].all(axis=1)
             searching, walk_of = searching[goes_on], walk_of[goes_on]

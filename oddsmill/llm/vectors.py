@@ -28,9 +28,9 @@ def finite_vectors(embeddings: DataFrame, *more: Column, where: str = "true") ->
     ids alone shows that some id is repeated.
     """
     named = embeddings.select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast(
-            "array<double>"
-        ).alias("vector"), *more
+        F.col("vec_id").cast("long"),
+        F.col("embedding").cast("array<double>").alias("vector"),
+        *more,
     ).dropna(subset="vec_id")
     # Spark ranks NaN above infinity.
     rows = named.where(f"forall(vector, x -> abs(x) < double('inf')) AND ({where})")

@@ -135,9 +135,8 @@ def names_full_of_acronyms(draw):
 
 
 @pytest.mark.parametrize(
-    ("make_names", "recalls"), [
-        (names_in_source_code, (0.9, 0.97)), (names_full_of_acronyms, (0, 0.8))
-    ]
+    ("make_names", "recalls"),
+    [(names_in_source_code, (0.9, 0.97)), (names_full_of_acronyms, (0, 0.8))],
 )
 def test_few_reports_among_many_names_are_false_at_any_length(spark, make_names, recalls):
     draw = random.Random(13)
