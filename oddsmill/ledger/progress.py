@@ -36,12 +36,13 @@ class StageMeter:
     the screening. Until then a note has the share of the work, but no items yet.
     """
 
-    def __init__(self, spark: SparkSession, run: Run, every_seconds: float):
+    def __init__(self, spark: SparkSession, run: Run, every_seconds: float, items_before: int):
         self._context, self._run, self._every_seconds = spark.sparkContext, run, every_seconds
         self.tag = f"oddsmill-stage-{uuid.uuid4().hex}"
         self._began = time.monotonic()
         self._lock, self._ended = threading.Lock(), threading.Event()
         self._items: DataFrame | int = 0
+        self._items_before = items_before
         self._steps_done, self._share = 0, 0.0
         self._settled_jobs: set[int] = set()
         self._tasks: dict[int, tuple[int, int]] = {}
@@ -68,7 +69,7 @@ class StageMeter:
             # Counted only now, the items cost nothing in a stage that ends before its first note.
             if isinstance(self._items, DataFrame):
                 self._items = self._items.count()
-            self._share, done = share, int(share * self._items)
+            self._share, done = share, self._items_before + int(share * self._items)
             self._run.progress(done, work_done=round(share, 4))
         left = (time.monotonic() - self._began) * (1 / share - 1)
         logger.info("%.0f%% of the work and %d items done, %.0f s to go", 100 * share, done, left)
@@ -90,11 +91,13 @@ class StageMeter:
 
 
 @contextmanager
-def metered(spark: SparkSession, run: Run, every_seconds: float = NOTE_SECONDS) -> Iterator[None]:
+def metered(
+    spark: SparkSession, run: Run, every_seconds: float = NOTE_SECONDS, items_before: int = 0
+) -> Iterator[None]:
     """Note the progress of the Spark jobs of the block, whenever there is any after an interval."""
     if every_seconds <= 0:
         raise ValueError("the interval between progress notes must be positive")
-    meter = StageMeter(spark, run, every_seconds)
+    meter = StageMeter(spark, run, every_seconds, items_before)
     watcher = InheritableThread(meter.watch, session=spark, daemon=True)
     watcher.start()
     token = _meter.set(meter)

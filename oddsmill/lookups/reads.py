@@ -76,12 +76,9 @@ class Requests:
         """The partitions that any range touches. Spark finds them as the read runs."""
         partition = table.layout.partition
         open_end = F.coalesce("to_ts", instant(datetime.max))
-        spans = self.requests.select(partition("from_ts"), partition(open_end)).toDF(
-            "first", "last"
-        )
-        touched = spans.where("first <= last").distinct().selectExpr(
-            "explode(sequence(first, last))"
-        )
+        spans = self.requests.select(partition("from_ts"), partition(open_end))
+        distinct = spans.toDF("first", "last").where("first <= last").distinct()
+        touched = distinct.selectExpr("explode(sequence(first, last))")
         return tables.read_partitions(table, touched)
 
     def answer(self, rows: DataFrame, time: str | None = None) -> DataFrame:

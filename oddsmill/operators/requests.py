@@ -10,6 +10,7 @@ can want are sieved out before the shuffle, and all filters are then checked exa
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,21 @@ from oddsmill.operators.joins import sieved, skew_join
 from oddsmill.runtime.scratch import materialize_measured
 
 _CELLS_MS = (HOUR_MS, WEEK_MS)
+# The requests that give no key all have this constant in its place.
+_NO_KEY = "0"
+
+
+class _Route(NamedTuple):
+    """The key that some requests are looked up by, and their cells of time; 0 for no time."""
+
+    lead: str
+    cell_ms: int
+
+    def probes(self, *times: str | None) -> str:
+        """SQL for the hashes of the key together with the cell of each of these columns."""
+        cells = [f"floor(unix_millis({time}) / {self.cell_ms})" for time in times]
+        start = f"'{self.lead}', {self.cell_ms}, {self.lead}"
+        return ", ".join(f"xxhash64({start}, {cell})" for cell in (cells if self.cell_ms else [0]))
 
 
 def answer_requests(
@@ -30,42 +46,35 @@ def answer_requests(
     `time`, it must be at or after a request's ``from_ts`` and before its ``to_ts``. A row's null
     passes no filter. Any one request or value may match most of the rows.
     """
-    checks = [f"_request.{key} IS NULL OR _request.{key} = {key}" for key in keys]
-    lead = " ".join(f"WHEN {key} IS NOT NULL THEN '{key}'" for key in keys)
-    filters, cell_ms = [*keys], "0L"
-    if time:
-        filters += ["from_ts", "to_ts"]
-        checks.append(f"_request.from_ts IS NULL OR _request.from_ts <= {time}")
-        checks.append(f"_request.to_ts IS NULL OR {time} < _request.to_ts")
-        requests = requests.where("coalesce(from_ts < to_ts, true)")
-        length = "unix_millis(to_ts) - unix_millis(from_ts)"
-        fitting = " ".join(f"WHEN {length} <= {ms} THEN {ms}L" for ms in _CELLS_MS)
-        cell_ms = f"CASE {fitting} ELSE 0L END"
-    types = dict(rows.dtypes)
-    typed = (
-        f"CAST({name} AS {types[name]}) AS {name}" if name in keys else name for name in filters
-    )
-    route = f"struct(CASE {lead} END AS lead, {cell_ms} AS cell_ms) AS _route"
-    routed, found = materialize_measured(
-        requests.selectExpr("request_id", *typed, route), routes=F.collect_set("_route")
-    )
-    routes = sorted(found["routes"], key=str) or [(None, 0)]
+    types, bounds = dict(rows.dtypes), ("from_ts", "to_ts") if time else ()
+    typed = (f"CAST({key} AS {types[key]}) AS {key}" for key in keys)
+    routed = requests.selectExpr("request_id", *typed, *bounds, _route_sql(keys, time))
+    routed, found = materialize_measured(routed, routes=F.collect_set("_route"))
+    routes = [_Route(*route) for route in sorted(found["routes"])] or [_Route(_NO_KEY, 0)]
 
-    def probes(lead: str | None, cell_ms: int, *times: str | None) -> str:
-        cells = [f"floor(unix_millis({at}) / {cell_ms})" for at in times] if cell_ms else ["0L"]
-        return ", ".join(f"xxhash64('{lead} {cell_ms}', {lead or 0}, {cell})" for cell in cells)
-
-    by_route = " ".join(
-        f"WHEN _route.lead <=> {repr(lead) if lead else 'NULL'} AND _route.cell_ms = {cell_ms} "
-        f"THEN array({probes(lead, cell_ms, 'from_ts', 'to_ts')})"
-        for lead, cell_ms in routes
+    own_probes = " ".join(
+        f"WHEN _route.lead = '{route.lead}' AND _route.cell_ms = {route.cell_ms} "
+        f"THEN array({route.probes(*bounds)})"
+        for route in routes
     )
     asked = routed.select(
-        F.struct("request_id", *filters).alias("_request"),
-        F.expr(f"explode(array_distinct(CASE {by_route} END)) AS _probe"),
+        F.struct("request_id", *keys, *bounds).alias("_request"),
+        F.expr(f"explode(array_distinct(CASE {own_probes} END)) AS _probe"),
     )
-    on_all_routes = ", ".join(probes(*route, time) for route in routes)
-    offered = rows.selectExpr("*", f"explode(array({on_all_routes})) AS _probe")
+    all_probes = ", ".join(route.probes(time) for route in routes)
+    offered = rows.selectExpr("*", f"explode(array({all_probes})) AS _probe")
     met = skew_join(sieved(offered, asked, ["_probe"]), asked, ["_probe"], "inner")
-    passing = met.where(" AND ".join(f"({check})" for check in checks))
-    return passing.select("_request.request_id", *rows.columns)
+
+    tests = {key: f"= {key}" for key in keys} | dict(zip(bounds, (f"<= {time}", f"> {time}")))
+    checks = (
+        f"(_request.{name} IS NULL OR _request.{name} {test})" for name, test in tests.items()
+    )
+    return met.where(" AND ".join(checks)).select("_request.request_id", *rows.columns)
+
+
+def _route_sql(keys: Sequence[str], time: str | None) -> str:
+    given = " ".join(f"WHEN {key} IS NOT NULL THEN '{key}'" for key in keys)
+    length = "unix_millis(to_ts) - unix_millis(from_ts)" if time else "NULL"
+    fitting = " ".join(f"WHEN {length} <= {cell_ms} THEN {cell_ms}" for cell_ms in _CELLS_MS)
+    lead, cell_ms = f"CASE {given} ELSE '{_NO_KEY}' END", f"CASE {fitting} ELSE 0 END"
+    return f"struct({lead} AS lead, {cell_ms} AS cell_ms) AS _route"

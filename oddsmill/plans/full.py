@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DEFAULT_RUN_TIME
+from oddsmill.ledger.progress import NOTE_SECONDS
 from oddsmill.ledger.recorder import latest_run
 from oddsmill.ledger.runs import run_summary
 from oddsmill.operators.joins import union_all
@@ -46,13 +47,15 @@ def load_all(
     run_time: datetime = DEFAULT_RUN_TIME,
     snapshots: bool = False,
     log_dir: str | None = None,
+    note_seconds: float = NOTE_SECONDS,
 ) -> DataFrame:
     """Run the market, comment and price loads in order, and return their one run record.
 
     Events and outcomes that the first stage adds get their comments and prices in the same run.
     With `snapshots`, a price snapshot is taken at the end.
     """
-    load = run_load(spark, "all", _stages(snapshots), input_dir, output_dir, run_time, log_dir)
+    stages = _stages(snapshots)
+    load = run_load(spark, "all", stages, input_dir, output_dir, run_time, log_dir, note_seconds)
     return run_summary(spark, log_dir or load.after.warehouse.root, load.run_id).select(
         "run_type",
         "status",

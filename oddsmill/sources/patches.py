@@ -31,9 +31,8 @@ def patch_of(payload: Column, fields: Sequence[Field], always: Collection[str] =
         F.expr(f"str_to_map('{','.join(always)}')"),
         F.expr(f"(key, text, absent) -> {text}"),
     )
-    return F.call_function(
-        "map_filter", filled, F.expr(f"(key, text) -> {_is_among('key', fields)}")
-    )
+    is_declared = F.expr(f"(key, text) -> {_is_among('key', fields)}")
+    return F.call_function("map_filter", filled, is_declared)
 
 
 def patched(

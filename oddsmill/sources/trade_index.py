@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.operators.joins import matching, union_all
-from oddsmill.runtime.scratch import materialize, materialize_measured
+from oddsmill.runtime.scratch import materialize_measured
 from oddsmill.sources.buckets import BucketedTable, buckets_for
 from oddsmill.sources.tables import TRADES, Table, columns
 from oddsmill.sources.warehouse import Change, Commit, Snapshot, replace
@@ -45,9 +45,9 @@ def totals_by_wallet(trades: DataFrame) -> DataFrame:
 
 def wallet_totals(tables: Snapshot) -> DataFrame:
     """The `totals_by_wallet` of all trades, without reading these if they are indexed."""
-    return tables.read(WALLET_TOTALS) if is_indexed(tables) else totals_by_wallet(
-        tables.read(TRADES)
-    )
+    if is_indexed(tables):
+        return tables.read(WALLET_TOTALS)
+    return totals_by_wallet(tables.read(TRADES))
 
 
 def is_indexed(tables: Snapshot) -> bool:
@@ -72,19 +72,15 @@ class TradeIndex:
     def __init__(self, commit: Commit):
         self._commit, self._tables = commit, commit.base
         self._is_new = not is_indexed(self._tables)
-        self._keys = BucketedTable(
-            f"{self._tables.warehouse.root}/tables/trade_keys", _KEY_COLUMNS, "transaction_hash", 0
-        )
         self.totals = wallet_totals(self._tables)
         if self._is_new:
             self.totals, found = materialize_measured(self.totals, trades=F.sum("trades"))
-            self._size = found["trades"] or 0
+            mark = {"size": found["trades"] or 0, "buckets": 0, "loads": ()}
         else:
             mark = self._tables.marks[_MARK]
-            self._keys = with_fields(
-                self._keys, buckets=mark["buckets"], loads=tuple(mark["loads"])
-            )
-            self._size = mark["size"]
+        root, loads = f"{self._tables.warehouse.root}/tables/trade_keys", tuple(mark["loads"])
+        self._keys = BucketedTable(root, _KEY_COLUMNS, "transaction_hash", mark["buckets"], loads)
+        self._size = mark["size"]
 
     def make_room(self, arriving: int) -> None:
         """See to it that there are buckets for the stored keys and so many more."""
@@ -108,9 +104,8 @@ class TradeIndex:
         self.make_room(count)
         latest = "max(IF(displaces, version, 0)) OVER (PARTITION BY transaction_hash) AS latest"
         with self._keys.matching(wanted) as keys:
-            yield keys.selectExpr("*", latest).where("version >= latest").drop(
-                "latest", "displaces"
-            )
+            current = keys.selectExpr("*", latest).where("version >= latest")
+            yield current.drop("latest", "displaces")
 
     def add_keys(self, trades: DataFrame, count: int) -> None:
         """Enter `count` new trades. Each says if it ``displaces`` those of its transaction."""
@@ -129,29 +124,16 @@ class TradeIndex:
             return _added_up(union_all([self._totals_of(gained), gained]))
         lost = displaced.selectExpr("proxy_wallet", "-1L AS trades")
         totals = _added_up(union_all([self._totals_of(union_all([gained, lost])), gained, lost]))
-        standing = totals.join(
-            gained.select("proxy_wallet", "last"), ["proxy_wallet", "last"], "left_anti"
-        )
-        doubtful, found = materialize_measured(
-            matching(
-                standing.select("proxy_wallet", "last.transaction_hash"),
-                displaced,
-                ["proxy_wallet", "transaction_hash"],
-            ),
-            wallets=F.count("*"),
-        )
+        unrenewed = totals.join(gained, ["proxy_wallet", "last"], "left_anti")
+        lasts = unrenewed.select("proxy_wallet", "last.transaction_hash")
+        doubtful = matching(lasts, displaced, lasts.columns).selectExpr("proxy_wallet", "0L trades")
+        doubtful, found = materialize_measured(doubtful, wallets=F.count("*"))
         if not found["wallets"]:
             return totals
-        stored, fresh = (
-            matching(rows, doubtful, WALLET_TOTALS.key) for rows in (
-                self._tables.read(TRADES), gained
-            )
-        )
+        stored = matching(self._tables.read(TRADES), doubtful, WALLET_TOTALS.key)
         staying = _as_totals(stored.join(displaced, "transaction_hash", "left_anti"))
-        recounted = _added_up(
-            union_all([staying, fresh, doubtful.selectExpr("proxy_wallet", "0L trades")])
-        )
-        return materialize(totals.join(doubtful, "proxy_wallet", "left_anti").union(recounted))
+        recounted = union_all([doubtful, staying, matching(gained, doubtful, WALLET_TOTALS.key)])
+        return totals.join(doubtful, "proxy_wallet", "left_anti").union(_added_up(recounted))
 
     def totals_change(self, totals: DataFrame) -> Change:
         """The change that stores the result of `totals_with`."""

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmill.functions.times import DEFAULT_RUN_TIME
+from oddsmill.ledger.progress import metered
 from oddsmill.ledger.recorder import Run, recorded_run
 from oddsmill.ledger.runs import run_summary
 from oddsmill.operators.joins import skew_join
@@ -55,7 +56,8 @@ def _load_new_lines(
         commit, lines = Commit(warehouse.snapshot()), materialize(batch)
         loaded = History(f"loaded_{feed.name}", commit.base, lines.select("seq").distinct())
         new_lines = skew_join(lines, loaded.recent.select("seq"), ["seq"], "left_anti")
-        counters.update(stage.apply(commit, new_lines, run_time))
+        with metered(warehouse.spark, run, items_before=counters[stage.progress]):
+            counters.update(stage.apply(commit, new_lines, run_time))
         commit.write([loaded.change()])
         commit.publish()
         run.progress(counters[stage.progress])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DEFAULT_RUN_TIME
 from oddsmill.operators.constraints import CLAIM, UNIQUE_VALUE
-from oddsmill.operators.joins import matching, skew_join
+from oddsmill.operators.joins import matching, skew_join, union_all
 from oddsmill.operators.merge import BEFORE_ALL
 from oddsmill.plans import market_rules as rules
 from oddsmill.plans.markets import MARKET_STAGE
@@ -43,7 +43,7 @@ def _merge(batch: DataFrame, tables: Tables, run_time: datetime) -> list[Change]
     """Update the markets that the batch names, and those whose slug it takes or frees."""
     spark, now = batch.sparkSession, tables.now
     measures = "min(seq) AS first", "count(*) AS records", "sum(size(slugs)) AS claims"
-    arrivals, markets, frozen = together(
+    found, markets, frozen = together(
         spark,
         lambda: _write_measured(tables, append(RECORDS, batch), *measures),
         lambda: SharedTable(MARKETS, tables),
@@ -51,43 +51,25 @@ def _merge(batch: DataFrame, tables: Tables, run_time: datetime) -> list[Change]
     )
     arrived = tables.commit.so_far().written_after(now.version, RECORDS)
     held = rules.stored_slugs(now, markets.base)
-    owners = _first_claims(arrived, arrivals["claims"], frozen, held, now.read(SLUG_OWNERS))
+    owners = _first_claims(arrived, found["claims"], frozen, held, now.read(SLUG_OWNERS))
     update = replace(SLUG_OWNERS, owners, only_where="former IS NOT NULL")
-    overturned = _write_measured(
-        tables, update, "count_if(owner != former.owner) AS slugs"
-    )["slugs"]
+    found |= _write_measured(tables, update, "count_if(owner != former.owner) AS overturned")
 
-    written = tables.commit.so_far()
-    kept = written.read_with_origin(RECORDS).withColumnRenamed("_version", "streamed_in")
-    if overturned:
-        taken = written.written_after(now.version, SLUG_OWNERS)
-        moved = matching(now.read(SLUG_OWNERS), taken, UNIQUE_VALUE, arrivals["claims"])
-        moved = moved.join(taken, list(CLAIM), "left_anti")
-        disputed = skew_join(
-            kept.selectExpr("market_id", "inline(slugs)"), moved, UNIQUE_VALUE, "left_semi"
-        )
-        records = matching(
-            kept, arrived.select("market_id").union(disputed.select("market_id")), MARKETS.key
-        )
-    else:
-        recent = kept.where(F.col("seq") >= F.lit(arrivals["first"]))
-        records = matching(recent, arrived, MARKETS.key, arrivals["records"])
-    records = records.unionByName(arrived.where("market_id IS NULL"), allowMissingColumns=True)
-    rightful = held.union(written.read(SLUG_OWNERS).select(*CLAIM))
+    records = _concerned(arrived, found, tables)
+    rightful = held.union(tables.commit.so_far().read(SLUG_OWNERS).select(*CLAIM))
     lost = skew_join(rules.fed_slugs(records, frozen), rightful, CLAIM, "left_anti")
-    conflict = F.when(F.col("seq").isin(lost.select("seq")), "slug_taken")
-    judged, found = materialize_measured(
-        records.withColumn("reason", F.coalesce("reason", conflict)), records=F.count("*")
-    )
+    reason = F.coalesce("reason", F.when(F.col("seq").isin(lost.select("seq")), "slug_taken"))
+    judged, size = materialize_measured(records.withColumn("reason", reason), all=F.count("*"))
 
     def merged() -> list[Change]:
         accepted = markets.outstanding(judged.where("reason IS NULL"))
         patches = accepted.select("market_id", "seq", "patch")
-        if overturned:
-            undone = judged.where("reason = 'slug_taken'")
-            patches = patches.union(undone.selectExpr("market_id", "seq", "NULL"))
-        onto = markets.base if overturned else now.read(MARKETS)
-        stored = matching(onto, patches, MARKETS.key, found["records"])
+        if found["overturned"]:
+            undone = judged.where("reason = 'slug_taken'").selectExpr("market_id", "seq", "NULL")
+            patches, onto = patches.union(undone), markets.base
+        else:
+            onto = now.read(MARKETS)
+        stored = matching(onto, patches, MARKETS.key, size["all"])
         rows = rules.patched_markets(stored, patches, run_time)
         return [replace(MARKETS, rows).clearing("is_void"), *markets.save(patches)]
 
@@ -95,6 +77,23 @@ def _merge(batch: DataFrame, tables: Tables, run_time: datetime) -> list[Change]
     return changes
 
 
+def _concerned(arrived: DataFrame, found: dict[str, Any], tables: Tables) -> DataFrame:
+    """The batch's records, and the kept ones that must be judged and applied with them."""
+    written = tables.commit.so_far()
+    kept = written.read_with_origin(RECORDS).withColumnRenamed("_version", "streamed_in")
+    if found["overturned"]:
+        taken = written.written_after(tables.now.version, SLUG_OWNERS)
+        before = matching(tables.now.read(SLUG_OWNERS), taken, UNIQUE_VALUE, found["claims"])
+        moved = before.join(taken, list(CLAIM), "left_anti")
+        claims = kept.selectExpr("market_id", "inline(slugs)")
+        disputed = skew_join(claims, moved, UNIQUE_VALUE, "left_semi").select("market_id")
+        named = matching(kept, arrived.select("market_id").union(disputed), MARKETS.key)
+    else:
+        recent = kept.where(F.col("seq") >= F.lit(found["first"]))
+        named = matching(recent, arrived, MARKETS.key, found["records"])
+    return union_all([named, arrived.where("market_id IS NULL")])
+
+
 def _first_claims(
     arrived: DataFrame, claims: int | None, frozen: DataFrame, held: DataFrame, owners: DataFrame
 ) -> DataFrame:
@@ -115,9 +114,8 @@ def _first_claims(
 
 def _quarantine(judged: DataFrame, tables: Tables) -> Change:
     """Quarantine the rejected records, and release those that are accepted by now."""
-    lines = judged.selectExpr(
-        *MARKET_FEED.columns, "market_id entity_id", "reason", "true is_error"
-    )
+    verdict = "market_id AS entity_id", "reason", "true AS is_error"
+    lines = judged.selectExpr(*MARKET_FEED.columns, *verdict)
     before = tables.now.read(rules.QUARANTINE)
     released = lines.where("reason IS NULL").join(before, "seq", "left_semi")
     rows = without_copies(lines.where("reason IS NOT NULL").union(released))

@@ -142,9 +142,10 @@ def _merge_trades(lines: DataFrame, tables: Tables, run_time: datetime) -> list[
 
 
 TRADE_STREAM = Stream(
-    "trades", TRADE_STAGE, _merge_trades, {
-        "users_processed": _RUN_TRADERS, "trades_scraped": TRADES
-    }
+    "trades",
+    TRADE_STAGE,
+    _merge_trades,
+    {"users_processed": _RUN_TRADERS, "trades_scraped": TRADES},
 )
 
 

@@ -33,9 +33,8 @@ def test_followers_are_those_found_by_comparing_all_trades(spark, folder, like_a
                 lags[pair][later["transaction_hash"], later["asset"]] = lag
     expected = []
     for pair, own in sorted(lags.items()):
-        assets, total = {asset for _, asset in own}, sum(
-            one["proxy_wallet"] == pair[0] for one in used
-        )
+        assets = {asset for _, asset in own}
+        total = sum(one["proxy_wallet"] == pair[0] for one in used)
         if len(assets) >= 3:
             mean = pytest.approx(sum(own.values()) / len(own))
             expected.append((*pair, len(own), len(assets), mean, len(own) / total))

@@ -31,6 +31,7 @@ def input_dir(spark, tmp_path_factory):
 def undisturbed(spark, input_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("undisturbed")
     options = ["--output-dir", str(folder), "--run-time", RUN_TIME.isoformat(), "--snapshots"]
+    options += ["--note-seconds", "3600"]
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr("oddsmill.cli.build_session", lambda _name: spark)
         main(["load-all", input_dir, *options, "--save", str(folder / "record")])

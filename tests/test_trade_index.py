@@ -15,7 +15,7 @@ from oddsmill.sources.trade_index import is_indexed, totals_by_wallet, wallet_to
 from oddsmill.sources.warehouse import Commit, Warehouse
 from oddsmill.streaming.wallets import stream_trades
 from tests.building import at, profile, spoil, trade, trade_line
-from tests.comparing import records, rows
+from tests.comparing import rows
 from tests.conftest import recorded_plans
 
 
@@ -30,9 +30,9 @@ def deliver(spark, folder, output_dir):
 
     def run(job, *lines):
         version = warehouse.snapshot().version
-        source = folder.land("trades", lines) if job is stream_trades else folder.write(
-            wallet_feed=lines
-        )
+        if job is stream_trades:
+            folder.land("trades", lines)
+        source = folder.write(wallet_feed=lines)
         job(spark, source, output_dir)
         return rows(
             warehouse.snapshot().written_after(version, TRADES), "transaction_hash", "asset"
@@ -45,9 +45,7 @@ def assert_totals_are_those_of_the_trades(spark, output_dir):
     tables = Warehouse(spark, output_dir).snapshot()
     kept, counted = wallet_totals(tables), totals_by_wallet(tables.read(TRADES))
     assert is_indexed(tables)
-    assert records(kept.where("trades > 0").sort("proxy_wallet")) == records(
-        counted.sort("proxy_wallet")
-    )
+    assert rows(kept.where("trades > 0")) == rows(counted)
 
 
 def test_later_jobs_open_no_old_trade_and_shuffle_no_stored_key(
@@ -97,9 +95,7 @@ def test_later_jobs_open_no_old_trade_and_shuffle_no_stored_key(
 def test_a_displaced_trade_is_taken_out_of_its_wallets_totals(spark, output_dir, deliver):
     deliver(stream_trades, trade_line(7, "w", 20), trade_line(8, "w", 30), trade_line(9, "v", 40))
     assert rows(recent_runs(spark, output_dir), "users_processed", "trades_scraped") == [(2, 3)]
-    earlier = trade_line(1, "w", 15, transactionHash="h8"), trade_line(
-        2, "w", 16, transactionHash="h9"
-    )
+    earlier = [trade_line(seq, "w", 14 + seq, transactionHash=f"h{7 + seq}") for seq in (1, 2)]
     assert deliver(stream_trades, *earlier) == [("h8", "yes"), ("h9", "yes")]
     assert deliver(stream_trades, trade_line(5, "v", 50, transactionHash="h9")) == []
     assert rows(wallet_watermarks(spark, output_dir), "proxy_wallet", "trades", "last_hash") == [
