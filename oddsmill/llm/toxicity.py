@@ -8,7 +8,7 @@ that are not zero make up the model.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.llm.arrays import GOLDEN, from_binary, mix, owners_of, run_offsets
+from oddsmill.llm.arrays import GOLDEN, mix, owners_of, run_offsets
 from oddsmill.llm.documents import texts_of
 from oddsmill.llm.ftrl import Learner, Progress, Rates, State, logistic, merged
 from oddsmill.llm.storage import large_rows
@@ -44,7 +44,7 @@ _PAIR_DISTANCES = (1, 2, 3)
 # Pairs outnumber words and repeat their evidence, so they count for less.
 _PAIR_VALUE = 0.25
 # The shards' progress is merged in ranges of this many features, packed as arrays of these types.
-_RANGE = FEATURES // 64
+_RANGE = FEATURES // 128
 _PROGRESS = {"features": "<i4", "steps": "<f4", "growth": "<f4", "sightings": "<i4"}
 _STATE = {"features": "<i4", "z": "<f4", "n": "<f4"}
 
@@ -83,22 +83,22 @@ def train_toxicity_model(
         examples=F.count("*"),
     )
     shards = parts_for(found["examples"], shard_examples)
-    examples = materialize(
+    dealt = (
         texts_of(docs)
         .join(F.broadcast(drawn), "doc_id")
         .withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
         .repartitionById(shards, "shard")
         .sortWithinPartitions("shard", F.xxhash64("doc_id"))
-        .select("shard", "text", "toxic")
     )
     epochs, losses = Iteration(), [np.inf, np.inf]
     state = docs.sparkSession.createDataFrame([], _schema(_STATE)).limit(0)
-    for _ in range(max_epochs):
-        with shuffles_released(docs.sparkSession):
+    with shuffles_released(docs.sparkSession):
+        examples = materialize(dealt.select("shard", "text", "toxic"))
+        for _ in range(max_epochs):
             state, found = epochs.advance(_epoch(examples, state, rates), loss=F.sum("loss"))
-        if not found["loss"] or 2 * found["loss"] >= losses[-2]:
-            break
-        losses.append(found["loss"])
+            if not found["loss"] or 2 * found["loss"] >= losses[-2]:
+                break
+            losses.append(found["loss"])
     return _model(state, rates)
 
 
@@ -135,10 +135,7 @@ def _epoch(examples: DataFrame, state: DataFrame, rates: Rates) -> DataFrame:
     files = state.inputFiles()
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        ranges = sorted(large_rows(files), key=lambda row: row["first"][0].as_py())
-        start = State(
-            *_unpacked(pa.Table.from_batches(ranges), _STATE)
-        ) if ranges else State.blank()
+        start = State(*_unpacked(large_rows(files), _STATE))
         for _, shard in groupby(_examples_in(batches), itemgetter(0)):
             learner = Learner(FEATURES, rates, start)
             for _, features, label in shard:
@@ -150,8 +147,8 @@ def _epoch(examples: DataFrame, state: DataFrame, rates: Rates) -> DataFrame:
                     yield {"first": [first], "loss": [loss], **_packed(progress, _PROGRESS)}
 
     def merge(shards: pa.Table, before: pa.Table) -> Columns:
-        start, progress = State(*_unpacked(before, _STATE)), Progress(*_unpacked(shards, _PROGRESS))
-        after = _packed(merged(start, progress, rates), _STATE)
+        start = State(*_unpacked([before], _STATE))
+        after = _packed(merged(start, Progress(*_unpacked([shards], _PROGRESS)), rates), _STATE)
         return {"first": shards["first"][:1], "loss": [shards["loss"].to_numpy().sum()], **after}
 
     learned = map_partitions(examples, learn, _schema(_PROGRESS))
@@ -161,7 +158,7 @@ def _epoch(examples: DataFrame, state: DataFrame, rates: Rates) -> DataFrame:
 def _model(state: DataFrame, rates: Rates) -> ToxicityModel:
     def not_zero(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            own = State(*_unpacked(batch, _STATE))
+            own = State(*_unpacked([batch], _STATE))
             weights = own.weights(rates) * _values(own.features)
             yield {"feature": own.features[weights != 0], "weight": weights[weights != 0]}
 
@@ -174,15 +171,25 @@ def _schema(arrays: dict[str, str]) -> str:
 
 
 def _packed(arrays: Progress | State, types: dict[str, str]) -> Columns:
-    """One row. The gaps between the features are small numbers, which compress well."""
+    """One row that compresses well: it has the gaps between features, and like bytes together."""
     arrays = arrays._replace(features=np.diff(arrays.features, prepend=0))
-    return {name: [getattr(arrays, name).astype(kind).tobytes()] for name, kind in types.items()}
-
-
-def _unpacked(rows: pa.Table | pa.RecordBatch, types: dict[str, str]) -> list[np.ndarray]:
-    (gaps, offsets), *others = (from_binary(rows[name], kind) for name, kind in types.items())
-    features = [np.cumsum(own, dtype=np.int32) for own in np.split(gaps, offsets[1:-1])]
-    return [np.concatenate(features), *(values for values, _ in others)]
+    return {
+        name: [getattr(arrays, name).astype(kind).view(np.uint8).reshape(-1, 4).T.tobytes()]
+        for name, kind in types.items()
+    }
+
+
+def _unpacked(
+    batches: Iterable[pa.RecordBatch | pa.Table], types: dict[str, str]
+) -> list[np.ndarray]:
+    """The arrays of all rows end to end, in the order of their ranges."""
+    arrays = {name: [np.empty(0, kind)] for name, kind in types.items()}
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for row in sorted(rows, key=itemgetter("first")):
+        for name, kind in types.items():
+            values = np.frombuffer(row.pop(name), np.uint8).reshape(4, -1).T.ravel().view(kind)
+            arrays[name].append(values.cumsum(dtype=kind) if name == "features" else values)
+    return [np.concatenate(arrays.pop(name)) for name in types]
 
 
 def _examples_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, int]]:
