@@ -1,4 +1,8 @@
-"""Rows in a Spark bucketed table, which a join on its key reads without shuffling them."""
+"""Rows in a Spark bucketed table, which a join on its key reads without shuffling them.
+
+Buckets are bounded in size and multiply with the table. Once there are more of them than a lookup
+has keys, it opens only the buckets of those keys, so what it reads stops growing with the table.
+"""
 
 from __future__ import annotations
 
@@ -27,7 +31,7 @@ def buckets_for(rows: int) -> int:
 
 @dataclass(frozen=True)
 class BucketedTable:
-    """The rows in the folders `loads` under `root`, each cut into `buckets` files by `key`.
+    """The rows in the folders `loads` under `root`, each cut into `buckets` sorted files by `key`.
 
     Spark knows of buckets only through its catalog. The folders are entered there as an external
     table for as long as they are used, so no lasting metastore is needed and no file is removed.
@@ -47,7 +51,7 @@ class BucketedTable:
         # Partitioned like the buckets, each task writes one file.
         writer = self._like_buckets(rows.selectExpr(*typed)).write.bucketBy(self.buckets, self.key)
         with _table_name(rows.sparkSession) as name:
-            writer.saveAsTable(name, "parquet", path=folder)
+            writer.sortBy(self.key).saveAsTable(name, "parquet", path=folder)
         return replace(self, loads=(*self.loads, load))
 
     @contextmanager
@@ -65,16 +69,24 @@ class BucketedTable:
             yield spark.table(name).drop("_load")
 
     @contextmanager
-    def matching(self, wanted: DataFrame) -> Iterator[DataFrame]:
-        """The rows with one of the keys in `wanted`. They must be used inside the block.
+    def matching(self, wanted: DataFrame, at_most: int) -> Iterator[DataFrame]:
+        """The rows with one of the `at_most` keys in `wanted`. They must be used inside the block.
 
         Only the wanted keys move. Each task holds those of one bucket and streams the bucket past
         them, unsorted, so there must be at least `buckets_for` their number.
         """
         keys = self._like_buckets(wanted.select(self.key).distinct()).hint("shuffle_hash")
         with self.opened(wanted.sparkSession) as rows:
+            if at_most <= self.buckets:
+                rows = rows.where(self._is_among(wanted))
             yield rows.join(keys, self.key, "left_semi")
 
+    def _is_among(self, wanted: DataFrame) -> str:
+        """Spark skips buckets only for literals. Text in hexadecimal needs no escaping."""
+        listed = wanted.selectExpr(f"hex(string({self.key}))").dropna().distinct().collect()
+        keys = (f"CAST(string(X'{digits}') AS {self.columns[self.key]})" for (digits,) in listed)
+        return f"{self.key} IN ({', '.join(keys)})" if listed else "false"
+
     def _like_buckets(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self.buckets, self.key)
 

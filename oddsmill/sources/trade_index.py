@@ -103,7 +103,7 @@ class TradeIndex:
         """
         self.make_room(count)
         latest = "max(IF(displaces, version, 0)) OVER (PARTITION BY transaction_hash) AS latest"
-        with self._keys.matching(wanted) as keys:
+        with self._keys.matching(wanted, count) as keys:
             current = keys.selectExpr("*", latest).where("version >= latest")
             yield current.drop("latest", "displaces")
 
