@@ -18,6 +18,8 @@ Result = TypeVar("Result")
 # The library runs on any session; none of these is needed for right results.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Even without a UI, Spark describes a plan for its listeners anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Times are shown, and read in ad-hoc SQL, the way the tables define them.
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has the statistics that let a scan skip row groups.

@@ -43,19 +43,30 @@ def _merge(batch: DataFrame, tables: Tables, run_time: datetime) -> list[Change]
     """Update the markets that the batch names, and those whose slug it takes or frees."""
     spark, now = batch.sparkSession, tables.now
     measures = "min(seq) AS first", "count(*) AS records", "sum(size(slugs)) AS claims"
-    found, markets, frozen = together(
+
+    def holders() -> tuple[SharedTable, DataFrame]:
+        markets = SharedTable(MARKETS, tables)
+        return markets, rules.stored_slugs(now, markets.base)
+
+    # Each write must wait for the one before, so what the next one reads is planned meanwhile.
+    found, (markets, held), frozen, (owned, current) = together(
         spark,
         lambda: _write_measured(tables, append(RECORDS, batch), *measures),
-        lambda: SharedTable(MARKETS, tables),
+        holders,
         lambda: rules.frozen_owners(now),
+        lambda: (now.read(SLUG_OWNERS), now.read(MARKETS)),
     )
     arrived = tables.commit.so_far().written_after(now.version, RECORDS)
-    held = rules.stored_slugs(now, markets.base)
-    owners = _first_claims(arrived, found["claims"], frozen, held, now.read(SLUG_OWNERS))
+    owners = _first_claims(arrived, found["claims"], frozen, held, owned)
     update = replace(SLUG_OWNERS, owners, only_where="former IS NOT NULL")
-    found |= _write_measured(tables, update, "count_if(owner != former.owner) AS overturned")
+    claimed, kept = together(
+        spark,
+        lambda: _write_measured(tables, update, "count_if(owner != former.owner) AS overturned"),
+        lambda: tables.commit.so_far().read_with_origin(RECORDS),
+    )
+    found |= claimed
 
-    records = _concerned(arrived, found, tables)
+    records = _concerned(arrived, kept, owned, found, tables)
     rightful = held.union(tables.commit.so_far().read(SLUG_OWNERS).select(*CLAIM))
     lost = skew_join(rules.fed_slugs(records, frozen), rightful, CLAIM, "left_anti")
     reason = F.coalesce("reason", F.when(F.col("seq").isin(lost.select("seq")), "slug_taken"))
@@ -68,25 +79,29 @@ def _merge(batch: DataFrame, tables: Tables, run_time: datetime) -> list[Change]
             undone = judged.where("reason = 'slug_taken'").selectExpr("market_id", "seq", "NULL")
             patches, onto = patches.union(undone), markets.base
         else:
-            onto = now.read(MARKETS)
+            onto = current
         stored = matching(onto, patches, MARKETS.key, size["all"])
         rows = rules.patched_markets(stored, patches, run_time)
         return [replace(MARKETS, rows).clearing("is_void"), *markets.save(patches)]
 
-    changes, _ = together(spark, merged, lambda: tables.commit.write([_quarantine(judged, tables)]))
-    return changes
+    changes, set_aside = together(spark, merged, lambda: _quarantine(judged, tables))
+    return [*changes, set_aside]
 
 
-def _concerned(arrived: DataFrame, found: dict[str, Any], tables: Tables) -> DataFrame:
-    """The batch's records, and the kept ones that must be judged and applied with them."""
-    written = tables.commit.so_far()
-    kept = written.read_with_origin(RECORDS).withColumnRenamed("_version", "streamed_in")
+def _concerned(
+    arrived: DataFrame, kept: DataFrame, owned: DataFrame, found: dict[str, Any], tables: Tables
+) -> DataFrame:
+    """The batch's records, and the `kept` ones that must be judged and applied with them.
+
+    `owned` are the slugs' owners before the batch.
+    """
+    kept = kept.withColumnRenamed("_version", "streamed_in")
     if found["overturned"]:
-        taken = written.written_after(tables.now.version, SLUG_OWNERS)
-        before = matching(tables.now.read(SLUG_OWNERS), taken, UNIQUE_VALUE, found["claims"])
+        taken = tables.commit.so_far().written_after(tables.now.version, SLUG_OWNERS)
+        before = matching(owned, taken, UNIQUE_VALUE, found["claims"])
         moved = before.join(taken, list(CLAIM), "left_anti")
         claims = kept.selectExpr("market_id", "inline(slugs)")
-        disputed = skew_join(claims, moved, UNIQUE_VALUE, "left_semi").select("market_id")
+        disputed = matching(claims, moved, UNIQUE_VALUE, found["overturned"]).select("market_id")
         named = matching(kept, arrived.select("market_id").union(disputed), MARKETS.key)
     else:
         recent = kept.where(F.col("seq") >= F.lit(found["first"]))
