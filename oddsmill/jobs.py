@@ -35,7 +35,7 @@ from oddsmill.reports import (
     profit,
     trades,
 )
-from oddsmill.sources import landing, stored
+from oddsmill.sources import compaction, landing, stored
 from oddsmill.streaming.comments import stream_comments
 from oddsmill.streaming.full import scheduled_full_load
 from oddsmill.streaming.ledger import stream_run_ledger
@@ -100,7 +100,7 @@ UPKEEP: tuple[Job, ...] = (
     stored.run_sql,
     stored.sql_table_counts,
     stored.export_tables,
-    stored.compact_tables,
+    compaction.compact_tables,
     takeover.import_database_dump,
     takeover.export_database_dump,
 )

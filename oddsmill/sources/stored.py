@@ -11,11 +11,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmill.operators.joins import union_all
 from oddsmill.runtime.scratch import output_folder
 from oddsmill.sources import shapes, tables
 from oddsmill.sources.tables import STORED_TABLES, StoredTable, Table
-from oddsmill.sources.trade_index import reindexed
 from oddsmill.sources.warehouse import Snapshot, Warehouse
 
 TABLE_COUNTS_STATEMENT = "\nUNION ALL\n".join(
@@ -145,21 +143,3 @@ def export_tables(spark: SparkSession, data_dir: str, output_dir: str) -> DataFr
     for table in STORED_TABLES:
         stored.table(table).write.parquet(table.path(output_dir))
     return sql_table_counts(spark, output_dir)
-
-
-def compact_tables(spark: SparkSession, data_dir: str, min_folders: int = 16) -> DataFrame:
-    """Rewrite the warehouse tables to which loads have added at least `min_folders` folders.
-
-    Reads get quicker and stay the same. With 0, the stored tables that the warehouse started from
-    are copied in as well. Earlier versions stay readable, as nothing is deleted. Returns the rows
-    of each table.
-    """
-    before = Stored(spark, data_dir).snapshot
-    if not before.version:
-        raise ValueError(f"nothing has been loaded into {data_dir}")
-    scattered = [table for table in before.tables() if before.folder_count(table) >= min_folders]
-    after = reindexed(before.compact(scattered))
-    return union_all(
-        after.read(table).selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
-        for table in after.tables()
-    )

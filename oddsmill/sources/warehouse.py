@@ -236,7 +236,7 @@ class Snapshot:
         """Rewrite tables, their seed included, as one folder each."""
         commit = Commit(self)
         for table in tables:
-            commit.rewrite(table, self._rows(table))
+            commit.rewrite(table)
         return commit.publish()
 
     def _rows(
@@ -303,15 +303,16 @@ class Commit:
         """The tables as they would be if this were published now."""
         return Snapshot(self.base.warehouse, self._manifest)
 
-    def rewrite(self, table: Table, rows: DataFrame) -> None:
-        """Make `rows`, which carry their bookkeeping columns, all that there is of a table."""
+    def rewrite(self, table: Table) -> None:
+        """Copy a table's current rows into one folder. Several tables may be copied at once."""
         # The key comes last, so that even one hot value can be spread over several tasks.
         rest_of_key = (name for name in table.key if name not in table.layout.order)
         order = ["_part", *table.layout.sort_keys, *rest_of_key]
-        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        ordered = self.base._rows(table).repartitionByRange(*order).sortWithinPartitions(*order)
         folder = self._write_folder(table, ordered)
         self._manifest.parts[table.name] = [Part(folder, self.version, superseding_rows=0)]
-        self._manifest.compacted = sorted({*self._manifest.compacted, table.name})
+        if table.name not in self._manifest.compacted:
+            self._manifest.compacted.append(table.name)
 
     def publish(self) -> Snapshot:
         warehouse = self.base.warehouse

@@ -9,7 +9,7 @@ from oddsmill.ledger.runs import recent_runs
 from oddsmill.plans.wallets import backfill_trade_fills, load_trades
 from oddsmill.reports.fetching import wallet_watermarks
 from oddsmill.sources import buckets
-from oddsmill.sources.stored import compact_tables
+from oddsmill.sources.compaction import compact_tables
 from oddsmill.sources.tables import TRADES
 from oddsmill.sources.trade_index import is_indexed, totals_by_wallet, wallet_totals
 from oddsmill.sources.warehouse import Commit, Warehouse

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from oddsmill.runtime.scratch import Iteration, materialize, scratch_root, temporary_tables
-from oddsmill.sources.stored import compact_tables, export_tables, run_sql
+from oddsmill.sources.compaction import compact_tables
+from oddsmill.sources.stored import export_tables, run_sql
 from oddsmill.sources.tables import PRICES, REACTIONS, TAG_LINKS, Table
 from oddsmill.sources.warehouse import Commit, ConcurrentLoadError, Warehouse, append, replace
 from tests.building import at, comment, frame, market, price
@@ -65,7 +66,8 @@ def test_compaction_takes_in_the_seed_and_changes_no_row(spark, folder, warehous
     first = warehouse.snapshot().publish([replace(PRICES, restated), append(NOTES, notes("a1"))])
     before = first.publish([replace(NOTES, notes("b1"), cleared=notes("a-"))])
 
-    assert ("prices", 2) in rows(compact_tables(spark, warehouse.root, min_folders=1))
+    report = compact_tables(spark, warehouse.root, min_folders=1)
+    assert ("prices", 2, 2) in rows(report, "table_name", "rows_before", "rows_after")
     after = warehouse.snapshot()
     assert rows(after.read(PRICES)) == rows(before.read(PRICES))
     assert rows(after.written_after(0, PRICES), "price") == [(0.3,)]
