@@ -6,8 +6,9 @@ query reads only the files of its own nearest pivots, ranks the vectors by Spear
 distance between the two orders, and reranks the first of them by their exact inner product.
 
 An order says nothing about length. Each shard therefore holds vectors of about one length, and
-brings its own candidates. How far down the footrule ranking true neighbours lie depends on the
-data, so that depth is not fixed: it is measured against brute force on some of the queries.
+brings its own candidates, unless they are too short to beat those that a query has already. How far
+down the footrule ranking true neighbours lie depends on the data, so that depth is not fixed: it is
+measured against brute force on some of the queries.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.llm.arrays import offsets_of, ranges
 from oddsmill.llm.tasks import Columns
-from oddsmill.llm.vector_shards import SHARD_VALUES, Shard, StoredShards, deal, ranked
-from oddsmill.llm.vectors import Found, finite_vectors, matrix_of, resized
+from oddsmill.llm.vector_shards import SHARD_VALUES, Shard, ShardFiles, StoredShards, deal, ranked
+from oddsmill.llm.vectors import Found, as_lists, finite_vectors, matrix_of, resized
 from oddsmill.runtime.scratch import materialize
 
 NEIGHBOURS, RECALL = 20, 0.97
@@ -35,6 +37,8 @@ MEASURED_QUERIES = 200
 
 _BANDS_PER_DOUBLING = 4
 _ROWS_AT_ONCE = 1024
+# More than rounding can take from a length, as a share of it and where numbers underflow.
+_ROUNDING, _TINY = 1e-9, np.finfo(np.float64).tiny
 _ARRAYS = {"ids": "long", "values": "double", "starts": "long", "rows": "int", "places": "short"}
 
 
@@ -50,7 +54,7 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Index all `embeddings`, and search as deep as it takes to find this share of the neighbours.
 
-    Returns the rows of `PermutationIndex.search`, with the ``measured_recall``.
+    Returns the rows of `StoredIndex.search`, with the ``measured_recall``.
     """
     index = PermutationIndex(embeddings)
     depth = index.depth_for(queries, count, recall)
@@ -58,31 +62,11 @@ def nearest_neighbours(
     return found.withColumn("measured_recall", F.lit(depth.recall))
 
 
-class PermutationIndex:
-    """An index of all rows of an embedding table. Its `pivots` are rows drawn by a hash of the id.
+class StoredIndex:
+    """An index that is ready for queries. Build it as a `PermutationIndex`, or `open_index` it."""
 
-    A zero vector has no direction and takes no part, as a row or as a query. Otherwise rows take
-    part as `oddsmill.llm.vectors` says. A shorter vector counts as filled up with zeros.
-    """
-
-    def __init__(
-        self,
-        embeddings: DataFrame,
-        pivots: int = PIVOTS,
-        prefix: int = PREFIX,
-        shard_values: int = SHARD_VALUES,
-    ):
-        length = "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"
-        band = f"coalesce(rint({_BANDS_PER_DOUBLING} * log2({length})), 0) + 0 AS band"
-        vectors = _directed(embeddings).selectExpr("*", band)
-        drawn = Pivots(_draw(vectors, pivots), prefix)
-        shared = self._pivots = embeddings.sparkSession.sparkContext.broadcast(drawn)
-        self._shard_values = shard_values
-        self._shards = StoredShards(
-            deal(vectors, shard_values, ["band"]),
-            lambda rows: inverted_files(rows["vec_id"], matrix_of(rows["vector"]), shared.value),
-            _ARRAYS,
-        )
+    def __init__(self, pivots: Broadcast, shards: ShardFiles, shard_values: int):
+        self._pivots, self._shards, self._shard_values = pivots, shards, shard_values
 
     def search(self, queries: DataFrame, count: int, share: float) -> DataFrame:
         """Each query's `count` best rows in the `share` of each shard that is nearest by footrule.
@@ -127,6 +111,51 @@ class PermutationIndex:
         return Depth(float(share), float(np.mean(needed <= share)))
 
 
+class PermutationIndex(StoredIndex):
+    """An index of all rows of an embedding table. Its `pivots` are rows drawn by a hash of the id.
+
+    A zero vector has no direction and takes no part, as a row or as a query. Otherwise rows take
+    part as `oddsmill.llm.vectors` says. A shorter vector counts as filled up with zeros.
+
+    Built into a new shared `folder`, the index can be opened again by later sessions.
+    """
+
+    def __init__(
+        self,
+        embeddings: DataFrame,
+        pivots: int = PIVOTS,
+        prefix: int = PREFIX,
+        shard_values: int = SHARD_VALUES,
+        folder: str | None = None,
+    ):
+        spark = embeddings.sparkSession
+        length = "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"
+        band = f"coalesce(rint({_BANDS_PER_DOUBLING} * log2({length})), 0) + 0 AS band"
+        vectors = _directed(embeddings).selectExpr("*", band)
+        drawn = _draw(vectors, pivots)
+        shared = spark.sparkContext.broadcast(Pivots(drawn, prefix))
+        shards = StoredShards(
+            deal(vectors, shard_values, ["band"]),
+            lambda rows: inverted_files(rows["vec_id"], matrix_of(rows["vector"]), shared.value),
+            _ARRAYS,
+            folder and f"{folder}/shards",
+        )
+        if folder:
+            # Written last, so that a build that was stopped cannot be opened.
+            sizes = {"prefix": [prefix], "shards": [shards.count], "shard_values": [shard_values]}
+            header = {"pivots": pa.ListArray.from_arrays([0, len(drawn)], as_lists(drawn)), **sizes}
+            spark.createDataFrame(pa.table(header)).write.parquet(f"{folder}/header")
+        super().__init__(shared, shards, shard_values)
+
+
+def open_index(spark: SparkSession, folder: str) -> StoredIndex:
+    """The index that a `PermutationIndex` left in `folder`. The embeddings are not needed again."""
+    header = spark.read.parquet(f"{folder}/header").first()
+    pivots = spark.sparkContext.broadcast(Pivots(np.array(header.pivots), header.prefix))
+    shards = ShardFiles(spark.read.parquet(f"{folder}/shards"), header.shards)
+    return StoredIndex(pivots, shards, header.shard_values)
+
+
 class Pivots:
     """Directions that vectors are ordered against. At most half of them stand for a vector."""
 
@@ -178,7 +207,7 @@ class _Block:
 
     def __init__(self, rows: pa.Table, pivots: Pivots):
         self._ids, self._vectors = rows["vec_id"].to_numpy(), matrix_of(rows["vector"])
-        self._orders = pivots.nearest(self._vectors)
+        self._orders, self._lengths = pivots.nearest(self._vectors), _length_bounds(self._vectors)
 
     def best_in(self, shards: Iterator[Shard], count: int, share: float) -> Found:
         best, floors = Found.nothing(np.float64), np.full(len(self._ids), -np.inf)
@@ -186,9 +215,11 @@ class _Block:
             size, more = len(shard["ids"]), []
             # One more than `count`, as the query's own row may be among them.
             depth = min(max(math.ceil(share * size), count + 1), size)
-            for query, floor in enumerate(floors):
+            # No inner product exceeds the product of the lengths.
+            longest = _length_bounds(shard["values"].reshape(size, -1)).max()
+            for query in np.flatnonzero(self._lengths * longest + _TINY >= floors):
                 candidates = np.argpartition(self._standing(shard, query), depth - 1)[:depth]
-                more.append(self._rerank(shard, query, candidates, count, floor))
+                more.append(self._rerank(shard, query, candidates, count, floors[query]))
             best = best.best_with(more, count)
             best.raise_floors(floors, count)
         return best
@@ -240,6 +271,12 @@ def _draw(vectors: DataFrame, count: int) -> np.ndarray:
     return np.unique(np.concatenate([resized(row, width) for row in rows]), axis=0)
 
 
+def _length_bounds(vectors: np.ndarray) -> np.ndarray:
+    """A little more than the length of each vector. None may be zero."""
+    largest = np.abs(vectors).max(axis=1)
+    return largest * np.linalg.norm(vectors / largest[:, None], axis=1) * (1 + _ROUNDING) + _TINY
+
+
 def _directions(vectors: np.ndarray) -> np.ndarray:
     """Vectors at length 1, in single precision. Scaling first keeps the squares in range."""
     largest = np.abs(vectors).max(axis=1, keepdims=True)

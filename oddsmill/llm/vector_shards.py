@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from oddsmill.llm.storage import large_rows
 from oddsmill.llm.tasks import Columns, map_groups, parts_for
 from oddsmill.operators.joins import skew_join
-from oddsmill.runtime.scratch import materialize, materialize_measured
+from oddsmill.runtime.scratch import materialize, materialize_measured, save
 
 Shard = dict[str, np.ndarray]
 """The flat arrays that make up the index of some vectors, by name."""
@@ -52,27 +52,18 @@ def deal(vectors: DataFrame, part_values: int, alike: Sequence[str] = ()) -> Dea
     return Dealt(dealt, [*kind, "part"], found["parts"] or 0)
 
 
-class StoredShards:
-    """The index that `build` makes of each group of `vectors`, which it gets in order of id.
-
-    `arrays` gives the name and the SQL type of each array of a shard.
-    """
-
-    def __init__(self, vectors: Dealt, build: Callable[[pa.Table], Shard], arrays: dict[str, str]):
-        def as_row(group: pa.Table) -> Columns:
-            shard = build(group.sort_by("vec_id"))
-            return {name: [values.ravel()] for name, values in shard.items()}
+class ShardFiles:
+    """The files of a Parquet table that has a row for each of `count` shards."""
 
-        schema = ", ".join(f"{name} array<{kind}>" for name, kind in arrays.items())
-        stored = materialize(_per_group(vectors, as_row, schema))
-        self._files, self._count = sorted(stored.inputFiles()), vectors.parts
+    def __init__(self, stored: DataFrame, count: int):
+        self._files, self.count = sorted(stored.inputFiles()), count
 
     def search(
         self, queries: Dealt, work: Callable[[pa.Table, Iterator[Shard]], Columns], schema: str
     ) -> DataFrame:
         """The rows that `work` makes of each block of `queries` and each stripe of the shards."""
         context = queries.rows.sparkSession.sparkContext
-        to_bound_tasks = parts_for(self._count * SHARD_VALUES, STRIPE_VALUES)
+        to_bound_tasks = parts_for(self.count * SHARD_VALUES, STRIPE_VALUES)
         to_fill_cores = math.ceil(context.defaultParallelism / max(queries.parts, 1))
         stripes = max(1, min(max(to_bound_tasks, to_fill_cores), len(self._files)))
         files = context.broadcast(self._files)
@@ -87,6 +78,29 @@ class StoredShards:
         return _per_group(Dealt(visits, queries.key, queries.parts * stripes), run, schema)
 
 
+class StoredShards(ShardFiles):
+    """The index that `build` makes of each group of `vectors`, which it gets in order of id.
+
+    `arrays` gives the name and the SQL type of each array of a shard. To outlast the session, the
+    shards can be written to a new `folder`.
+    """
+
+    def __init__(
+        self,
+        vectors: Dealt,
+        build: Callable[[pa.Table], Shard],
+        arrays: dict[str, str],
+        folder: str | None = None,
+    ):
+        def as_row(group: pa.Table) -> Columns:
+            shard = build(group.sort_by("vec_id"))
+            return {name: [values.ravel()] for name, values in shard.items()}
+
+        schema = ", ".join(f"{name} array<{kind}>" for name, kind in arrays.items())
+        shards = _per_group(vectors, as_row, schema)
+        super().__init__(save(shards, folder) if folder else materialize(shards), vectors.parts)
+
+
 def ranked(found: DataFrame, search: Sequence[str], score: str, tie: str, count: int) -> DataFrame:
     """Each search's `count` best rows from all stripes, with their ``rank`` from 1."""
     best_first = Window.partitionBy(*search).orderBy(F.desc(score), tie)

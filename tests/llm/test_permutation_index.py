@@ -1,8 +1,10 @@
 """The permutation index against plain footrule distances and a brute-force search."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from oddsmill.llm import permutation_index
 from oddsmill.llm.documents import read_table
 from oddsmill.llm.permutation_index import (
     PermutationIndex,
@@ -10,8 +12,10 @@ from oddsmill.llm.permutation_index import (
     footrule_distances,
     inverted_files,
     nearest_neighbours,
+    open_index,
 )
 from oddsmill.llm.queries import embedding_neighbours
+from oddsmill.llm.vectors import as_lists
 from tests.comparing import rows
 from tests.llm.embeddings import embeddings, odd_rows, plain_neighbours, scattered
 
@@ -69,6 +73,40 @@ def test_copies_of_one_vector_tie_to_the_smallest_ids_at_any_depth(spark):
     assert rows(found, "rank", "vec_id") == list(enumerate([0, 3, 9, 12, 15], 1))
 
 
+def test_an_opened_index_answers_like_the_one_that_was_built(spark, tmp_path):
+    given, folder = scattered(6, 400, 8), str(tmp_path / "an index")
+    table = embeddings(spark, given)
+    built = PermutationIndex(table, pivots=32, prefix=5, shard_values=4000, folder=folder)
+    first, again = (
+        rows(index.search(table.where("vec_id % 20 = 0"), 5, share=0.05))
+        for index in (built, open_index(spark, folder))
+    )
+    assert first == again and 0.5 < recall(again, plain_neighbours(given, 20, 5)) < 1
+
+
+@pytest.mark.parametrize("unit", [1.0, 1e-200])
+def test_shards_of_short_vectors_are_passed_over_without_loss(monkeypatch, unit):
+    draw, consulted = np.random.default_rng(7), []
+    queries, pivots = draw.normal(size=(10, 4)) / unit, Pivots(draw.normal(size=(16, 4)), 4)
+    directions = draw.normal(size=(300, 4))
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+    # The last shard ties with the first, and has the smaller ids.
+    vectors = np.concatenate([unit * length * directions for length in (1, 0.5, 0.25, 1)])
+    ids = np.arange(1200)[::-1].reshape(4, -1)[:, ::-1]
+    shards = [inverted_files(*shard, pivots) for shard in zip(ids, np.split(vectors, 4))]
+
+    def noting(shard, order):
+        consulted.append(shard["ids"][0])
+        return footrule_distances(shard, order)
+
+    monkeypatch.setattr(permutation_index, "footrule_distances", noting)
+    block = pa.table({"vec_id": -1 - np.arange(10), "vector": as_lists(queries)})
+    found = permutation_index._Block(block, pivots).best_in(iter(shards), 5, share=1.0)
+    scores = (queries[:, None] * vectors).sum(axis=2)
+    expected = [ids.ravel()[np.lexsort((ids.ravel(), -own))[:5]] for own in scores]
+    assert np.array_equal(found.ids.reshape(10, 5), expected) and set(consulted) == {0, 900}
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_small_tables_give_all_other_rows(spark, count):
     given = scattered(5, count, 4)
