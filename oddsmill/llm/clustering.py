@@ -23,6 +23,8 @@ from oddsmill.runtime.scratch import materialize
 
 CLUSTERS, ROUNDS, SCALE = 40, 5, 256
 
+_MEMBERS = "vec_id long, cluster int, distance long"
+
 
 class Clustering(NamedTuple):
     members: DataFrame
@@ -50,16 +52,7 @@ def cluster_vectors(
 
     Rows take part as `oddsmill.llm.vectors` says. Distances beyond 64 bits raise an error.
     """
-    spark = embeddings.sparkSession
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            values = quantized(matrix_of(batch["vector"]), scale).astype("<i4").ravel()
-            offsets = np.arange(batch.num_rows + 1) * dimensions
-            yield {"vec_id": batch["vec_id"], "values": as_binary(values, offsets)}
-
-    kept = finite_vectors(embeddings, where=f"size(vector) = {dimensions}")
-    vectors = materialize(map_partitions(kept, packed, "vec_id long, values binary"))
+    spark, vectors = embeddings.sparkSession, materialize(_packed(embeddings, dimensions, scale))
     drawn = vectors.orderBy(F.sha2(F.concat(F.lit(f"{seed}:"), "vec_id"), 256)).limit(clusters)
     centroids = _unpacked(drawn.toArrow(), dimensions)
     for _ in range(rounds):
@@ -67,27 +60,54 @@ def cluster_vectors(
         if np.array_equal(before, centroids):
             break
 
-    members = materialize(_assigned(vectors, centroids))
+    numbers = np.arange(len(centroids), dtype=np.int32)
+    members = materialize(_assigned(vectors, centroids, numbers))
     totals = members.groupBy("cluster").agg(
         F.expr("count(*) size"), F.expr("sum(distance) inertia")
     )
-    numbers = np.arange(len(centroids), dtype=np.int32)
     final = spark.createDataFrame(pa.table({"cluster": numbers, "centroid": as_lists(centroids)}))
     return Clustering(members, final.join(totals, "cluster", "left").fillna(0))
 
 
-def _assigned(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
+def assign_to_clusters(
+    embeddings: DataFrame, clusters: DataFrame, scale: float = SCALE
+) -> DataFrame:
+    """The ``members`` that new vectors make of an earlier clustering's `clusters`, at its `scale`.
+
+    The centroids stay where they are, and must be few enough to broadcast, as in that clustering.
+    Some clusters may have been left out since. Only vectors as wide as the centroids take part, and
+    none do if there is no cluster.
+    """
+    known = clusters.select("cluster", "centroid").dropna().toArrow().sort_by("cluster")
+    if not known.num_rows:
+        return embeddings.sparkSession.createDataFrame([], _MEMBERS)
+    centroids = matrix_of(known["centroid"])
+    vectors = _packed(embeddings, centroids.shape[1], scale)
+    return _assigned(vectors, centroids, known["cluster"].to_numpy())
+
+
+def _packed(embeddings: DataFrame, dimensions: int, scale: float) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            values = quantized(matrix_of(batch["vector"]), scale).astype("<i4").ravel()
+            offsets = np.arange(batch.num_rows + 1) * dimensions
+            yield {"vec_id": batch["vec_id"], "values": as_binary(values, offsets)}
+
+    kept = finite_vectors(embeddings, where=f"size(vector) = {dimensions}")
+    return map_partitions(kept, pack, "vec_id long, values binary")
+
+
+def _assigned(vectors: DataFrame, centroids: np.ndarray, numbers: np.ndarray) -> DataFrame:
     lists = vectors.sparkSession.sparkContext.broadcast(CentroidLists(centroids))
     dimensions = centroids.shape[1]
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             found = lists.value.nearest(_unpacked(batch, dimensions))
-            yield {
-                "vec_id": batch["vec_id"], "cluster": found.clusters, "distance": found.distances
-            }
+            clusters = numbers[found.clusters]
+            yield {"vec_id": batch["vec_id"], "cluster": clusters, "distance": found.distances}
 
-    return map_partitions(vectors, assign, "vec_id long, cluster int, distance long")
+    return map_partitions(vectors, assign, _MEMBERS)
 
 
 def _moved(vectors: DataFrame, centroids: np.ndarray) -> np.ndarray:

@@ -9,10 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from oddsmill.llm.clustering import cluster_vectors
+from oddsmill.llm.clustering import assign_to_clusters, cluster_vectors
 from oddsmill.llm.documents import read_table
 from oddsmill.llm.queries import embedding_clusters
 from oddsmill.llm.threshold_search import CentroidLists
+from tests.building import frame
 from tests.comparing import rows
 from tests.llm.embeddings import embeddings, odd_rows, plain_clusters, scattered
 
@@ -55,6 +56,20 @@ def test_clusters_are_those_of_brute_force_also_on_odd_rows(spark, like_a_cluste
     ]
 
 
+def test_vectors_are_assigned_to_given_clusters_under_their_numbers(spark):
+    usual = scattered(3, 200, 6)
+    given_rows = usual + odd_rows(usual)
+    members, centroids = plain_clusters(given_rows, 6, 5, seed=0)
+    # Each centroid comes twice, so that every vector ties.
+    twice = [(10 * cluster + copy, own) for copy in (1, 0) for cluster, own in enumerate(centroids)]
+    clusters = frame(spark, "cluster int, centroid array<long>", [*twice, (99, None)])
+    table = embeddings(spark, given_rows)
+    assert rows(assign_to_clusters(table, clusters)) == [
+        (vec_id, 10 * cluster, distance) for vec_id, cluster, distance in members
+    ]
+    assert rows(assign_to_clusters(table, clusters.limit(0))) == []
+
+
 def test_an_empty_table_has_no_clusters(spark):
     assert [rows(table) for table in cluster_vectors(embeddings(spark, []), 6)] == [[], []]
 
