@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from oddsmill.llm import jaccard_join, rare_first
-from oddsmill.llm.arrays import offsets_of
+from oddsmill.llm.arrays import from_binary, offsets_of
 from oddsmill.llm.documents import texts_of
 from oddsmill.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from oddsmill.llm.overlap import Threshold, Tile
@@ -104,6 +104,23 @@ def test_postings_stay_packed_and_copies_are_posted_once(spark, monkeypatch):
     assert tuple(first_hops[0]) == (16, 1000)
 
 
+@pytest.mark.parametrize(("terabytes", "hops"), [(0.02, 1), (1, 2), (100, 2)])
+def test_rows_and_bytes_per_posting_stay_flat_up_to_the_largest_corpus(terabytes, hops):
+    """Follows one slice over the first hop, and one route's full pool over the last."""
+    bytes_per_word, draw = 6, np.random.default_rng(1)
+    buckets = int(terabytes * 1e12 / bytes_per_word / rare_first.BUCKET_SHINGLES)
+    routing = rare_first._Routing(buckets, lambda _ids, grams: grams.view(np.int64))
+    in_slice = draw.integers(1 << 62, size=rare_first._SLICE_BYTES // bytes_per_word)
+    in_pool = draw.integers(min(buckets, rare_first.ROUTES), size=rare_first._POOLED_BYTES // 16)
+    for hop, grams in [(0, in_slice), (hops - 1, in_pool + 7 * buckets)]:
+        packed = routing.packed(np.arange(len(grams)), grams.view(np.uint64), hop)
+        assert len(packed["bucket"]) < len(grams) / 80
+        assert packed["doc_ids"].nbytes + packed["grams"].nbytes < 16.2 * len(grams)
+    arrived, offsets = from_binary(packed["grams"], "<i8")
+    assert np.array_equal(np.sort(arrived), np.sort(grams))
+    assert np.array_equal(np.repeat(packed["bucket"], np.diff(offsets)), arrived % buckets)
+
+
 @pytest.mark.parametrize(("most_tasks", "routes"), [(3, 3), (100, 100)])
 def test_sets_do_not_depend_on_the_number_of_buckets(spark, monkeypatch, most_tasks, routes):
     monkeypatch.setattr(rare_first, "ROUTES", routes)
