@@ -1,10 +1,11 @@
 """An exact Jaccard similarity self-join that does not pair up all sets sharing a member.
 
 It rests on prefix filtering (Chaudhuri et al. 2006; Xiao et al. 2008): with members ordered from
-rare to common, two sets that overlap enough must already share a member near the front of both. The
-commonest members, which would produce nearly all pairs, are only looked at to confirm the few pairs
-that remain. A positional filter and a bitmap filter (Sandes et al. 2020) drop most other pairs as
-they meet, before they are shuffled. None of the filters can lose a true pair.
+rare to common, two sets that overlap enough must already share members near the front of both. The
+fronts are longer than it takes to share one (Wang et al. 2012), so the number of times that two
+sets meet there settles nearly every pair. The commonest members, which would produce nearly all
+pairs, are only looked at to confirm the few that remain. A bitmap filter (Sandes et al. 2020) drops
+most other pairs as they meet, before they are shuffled. None of the filters can lose a true pair.
 """
 
 from __future__ import annotations
@@ -14,14 +15,19 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.operators.joins import skew_join
+from oddsmill.operators.joins import relabelled, skew_join
+from oddsmill.operators.merge import unique_numbers
 from oddsmill.operators.ordered import row_count, running
 from oddsmill.runtime.scratch import materialize
 
 # The 64-bit words of a set's bitmap.
 _WORDS = [f"bits_{number}" for number in range(4)]
-# The sets that share a member are paired up in blocks of about this many, each in any task.
+_PAIR = ["small_id", "large_id", "small_size", "large_size"]
+# The sets that share a member are paired up in blocks of about this many, each in any task. A
+# member whose sets fit into one block is rare: pairing them all is bounded work per membership.
 BLOCK_SETS = 256
+# So many common members at the end of a set are kept out of its front, if the threshold allows.
+_SHORT_TAIL = 8
 
 
 def similar_sets(
@@ -41,7 +47,8 @@ def similar_sets(
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
     threshold = Fraction(min_jaccard).limit_denominator()
-    entries = _ranked_entries(memberships.toDF("id", "member"), max(min_size, min_shared))
+    named = memberships.toDF("name", "value")
+    names, entries = _ranked_entries(named, max(min_size, min_shared), block_sets)
 
     def at_least(share: Fraction, total: str) -> str:
         rounded_up = f"({share.numerator} * ({total}) - 1) DIV {share.denominator} + 1"
@@ -49,14 +56,14 @@ def similar_sets(
 
     def fronts(share: Fraction) -> DataFrame:
         """A set shares so many members with a partner that they cannot all come after these."""
-        return entries.where(f"frequency > 1 AND size - place + 1 >= {at_least(share, 'size')}")
+        return entries.where(f"is_rare OR size - place >= {_tail(at_least(share, 'size'))}")
 
     # With a partner of at least its own size, a set must share more than with a smaller one.
     as_smaller, as_larger = fronts(2 * threshold / (1 + threshold)), fronts(threshold)
     needed = at_least(threshold / (1 + threshold), "small_size + large_size")
     meetings = _meetings(as_smaller, as_larger, needed, block_sets)
-    pairs = _count_shared(meetings.distinct(), entries)
-    return pairs.where(f"shared >= {needed}").selectExpr(
+    pairs = _count_shared(_candidates(meetings, needed), entries).where(f"shared >= {needed}")
+    return relabelled(relabelled(pairs, "small_id", names), "large_id", names).selectExpr(
         "least(small_id, large_id) AS id_a",
         "greatest(small_id, large_id) AS id_b",
         "IF(small_id < large_id, small_size, large_size) AS size_a",
@@ -66,45 +73,79 @@ def similar_sets(
     )
 
 
-def _ranked_entries(memberships: DataFrame, min_size: int) -> DataFrame:
-    """Distinct memberships with the set's size and bitmap, and the member's place by rarity."""
-    members = materialize(memberships.dropna().distinct())
-    bit = f"pmod(hash(member), {64 * len(_WORDS)})"
+def _tail(needed: str) -> str:
+    """SQL for how many of the `needed` shared members may lie behind the fronts; never all."""
+    return f"least({needed} - 1, greatest({needed} DIV 2, {_SHORT_TAIL}))"
+
+
+def _ranked_entries(
+    memberships: DataFrame, min_size: int, block_sets: int
+) -> tuple[DataFrame, DataFrame]:
+    """The name of each set's ``id``, and the distinct memberships of members of several sets.
+
+    Each has its set's size, number of ``common`` members and bitmap, and the member's place by
+    rarity. Sets and members go by numbers, which are a fraction of most names in size.
+    """
+    held = materialize(memberships.dropna().distinct())
+    members = held.groupBy("value").agg(F.count("*").alias("frequency"))
+    members = members.withColumn("member", unique_numbers("value"))
+    held = materialize(skew_join(held, members, ["value"], "inner").drop("value"))
+    is_rare, bit = F.col("frequency") <= block_sets, f"pmod(hash(member), {64 * len(_WORDS)})"
     words = (
         F.expr(f"bit_xor(IF({bit} DIV 64 = {number}, shiftleft(1L, {bit} % 64), 0)) AS {word}")
         for number, word in enumerate(_WORDS)
     )
-    sets = members.groupBy("id").agg(F.count("*").alias("size"), *words)
-    frequencies = members.groupBy("member").agg(F.count("*").alias("frequency"))
-    entries = skew_join(members, sets.where(F.col("size") >= min_size), ["id"], "inner")
-    entries = materialize(skew_join(entries, frequencies, ["member"], "inner"))
-    return materialize(running(entries, ["id"], ["frequency", "member"], {"place": row_count()}))
+    counts = F.count("*").alias("size"), F.count_if(~is_rare).alias("common")
+    sets = held.groupBy("name").agg(*counts, *words).where(F.col("size") >= min_size)
+    sets = materialize(sets.withColumn("id", unique_numbers("name")))
+    names = sets.select("id", "name")
+    entries = materialize(skew_join(held, names, ["name"], "inner").drop("name"))
+    entries = running(entries, ["id"], ["frequency", "member"], {"place": row_count()})
+    entries = skew_join(entries.where("frequency > 1"), sets.drop("name"), ["id"], "inner")
+    return names, materialize(entries).withColumn("is_rare", is_rare)
 
 
 def _meetings(smaller: DataFrame, larger: DataFrame, needed: str, block_sets: int) -> DataFrame:
-    """A pair of sets for each common member that could be the first of the `needed` ones."""
+    """A pair of sets for each shared member that is rare, or before the pair's tail in both."""
     blocks = f"(frequency DIV {block_sets} + 1)"
 
     def side(fronts: DataFrame, name: str, block: str) -> DataFrame:
-        own = (f"{part} AS {name}_{part}" for part in ("id", "size", "place", *_WORDS))
+        parts = ("id", "size", "common", "place", "is_rare", *_WORDS)
+        own = (f"{part} AS {name}_{part}" for part in parts)
         return fronts.selectExpr("member", f"{block} AS block", *own)
 
+    behind = "least(small_size - small_place, large_size - large_place)"
     # Every bit in which the bitmaps differ stands for a member that only one of the sets has.
     unshared = " + ".join(f"bit_count(small_{word} ^ large_{word})" for word in _WORDS)
     return (
         side(smaller, "small", f"pmod(xxhash64(id), {blocks})")
         .join(side(larger, "large", f"explode(sequence(0L, {blocks} - 1))"), ["member", "block"])
         .where("small_size < large_size OR small_size = large_size AND small_id < large_id")
-        .where(f"least(small_size - small_place, large_size - large_place) + 1 >= {needed}")
-        .where(f"(small_size + large_size - ({unshared})) DIV 2 >= {needed}")
-        .select("small_id", "large_id", "small_size", "large_size")
+        .where(f"small_is_rare OR {behind} >= {_tail(needed)}")
+        .where(f"least(small_size, (small_size + large_size - ({unshared})) DIV 2) >= {needed}")
+        .selectExpr(*_PAIR, "small_place", f"least(small_common, large_common, {behind}) AS unseen")
+    )
+
+
+def _candidates(meetings: DataFrame, needed: str) -> DataFrame:
+    """The pairs that have ``met`` so often that they can still share the `needed` members.
+
+    They have met at all that they share up to the smaller set's ``last_place``.
+    """
+    pairs = meetings.groupBy(*_PAIR).agg(
+        F.count("*").alias("met"),
+        F.max("small_place").alias("last_place"),
+        F.min("unseen").alias("unseen"),
     )
+    return materialize(pairs.where(f"met + least(unseen, {_tail(needed)}) >= {needed}"))
 
 
 def _count_shared(candidates: DataFrame, entries: DataFrame) -> DataFrame:
-    """Look each member of the smaller set up in the larger one; no set is ever gathered."""
-    small = entries.selectExpr("id AS small_id", "member")
-    large = entries.selectExpr("id AS large_id", "member")
-    probes = skew_join(small, candidates, ["small_id"], "inner")
-    shared = skew_join(probes, large, ["large_id", "member"], "left_semi")
-    return shared.groupBy(*candidates.columns).agg(F.count("*").alias("shared"))
+    """Look the smaller set's remaining members up in the larger one; no set is ever gathered."""
+    common = entries.where("NOT is_rare")
+    small = common.selectExpr("id AS small_id", "member", "place")
+    large = common.selectExpr("id AS large_id", "member")
+    probes = skew_join(small, candidates.where("unseen > 0"), ["small_id"], "inner")
+    more = skew_join(probes.where("place > last_place"), large, ["large_id", "member"], "left_semi")
+    counted = candidates.select(*_PAIR, "met").union(more.selectExpr(*_PAIR, "1L"))
+    return counted.groupBy(*_PAIR).agg(F.sum("met").alias("shared"))

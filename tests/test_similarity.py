@@ -48,3 +48,24 @@ def test_members_of_every_set_bring_no_pairs_into_the_shuffle(spark, monkeypatch
     given = frame(spark, "s INT, m INT", [(n, m) for n, own in members.items() for m in own])
     assert similar_sets(given, 0.1, min_shared=5).count() == 250
     assert shuffled[0] <= 250 * 40
+
+
+@pytest.mark.parametrize("block_sets", [2, similarity.BLOCK_SETS])
+def test_large_sets_that_overlap_by_chance_are_not_compared_member_by_member(
+    spark, monkeypatch, block_sets
+):
+    compared, count_shared = [], similarity._count_shared
+
+    def counting(candidates, entries):
+        compared.append(candidates.count())
+        return count_shared(candidates, entries)
+
+    monkeypatch.setattr(similarity, "_count_shared", counting)
+    # Any two of these share some eight members, where they would need 73.
+    draw = random.Random(9)
+    sets = [draw.sample(range(20_000), 400) for _ in range(60)]
+    sets.append(sets[0][:200])
+    given = frame(spark, "s INT, m INT", [(n, m) for n, own in enumerate(sets) for m in own])
+    found = similar_sets(given, 0.1, min_shared=5, block_sets=block_sets)
+    assert rows(found) == [(0, 60, 400, 200, 200, 0.5)]
+    assert compared == [1]
