@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.operators.graphs import louvain, page_rank
-from oddsmill.operators.joins import relabelled, skew_join
+from oddsmill.operators.joins import relabelled, skew_join, unbroadcast
 from oddsmill.operators.merge import unique_numbers
 from oddsmill.reports.discussion import with_parent_author
 from oddsmill.runtime.scratch import materialize
@@ -15,7 +15,7 @@ from oddsmill.sources.stored import Stored
 
 def reply_graph(comments: DataFrame) -> DataFrame:
     """Edges from each author to each other author they have answered, weighted by the replies."""
-    replies = with_parent_author(comments).where("user_address != parent_author")
+    replies = with_parent_author(unbroadcast(comments)).where("user_address != parent_author")
     return replies.groupBy(
         F.col("user_address").alias("source"), F.col("parent_author").alias("target")
     ).agg(F.count("*").alias("weight"))
@@ -30,8 +30,8 @@ def _numbered(comments: DataFrame) -> tuple[DataFrame, DataFrame]:
     users = edges.selectExpr("explode(array(source, target)) AS user_address").distinct()
     users = materialize(users.withColumn("node", unique_numbers("user_address")))
     for end in ("source", "target"):
-        edges = relabelled(edges, end, users)
-    return users, edges
+        edges = relabelled(edges, end, unbroadcast(users))
+    return users, materialize(edges)
 
 
 def reply_influence(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
@@ -40,7 +40,7 @@ def reply_influence(spark: SparkSession, data_dir: str, damping: float = 0.85) -
     Each reply is a vote. ``score`` is the user's PageRank, scaled so that the average user has 1.
     """
     users, votes = _numbered(Stored(spark, data_dir).comments)
-    return users.join(page_rank(votes, damping), "node").selectExpr(
+    return unbroadcast(users).join(page_rank(votes, damping), "node").selectExpr(
         "user_address", "weight_out AS votes_given", "weight_in AS votes_received", "score"
     )
 

@@ -1,6 +1,7 @@
 """PageRank and community detection on weighted edges (``source``, ``target``, ``weight``).
 
 Every step is a join and a sum, so a node with very many edges is never gathered in one place.
+No step broadcasts the state of the nodes, so what the driver gets does not grow with the graph.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.operators.joins import relabelled, skew_join
+from oddsmill.operators.joins import relabelled, skew_join, unbroadcast
 from oddsmill.runtime.scratch import (
     Iteration,
     leaves_only_its_result,
@@ -38,7 +39,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     nodes, graph = materialize_measured(ends.groupBy("node").agg(*weights), size=F.count("*"))
     if not graph["size"]:
         return nodes.withColumn("score", F.lit(1.0))
-    senders = nodes.selectExpr("node AS source", "weight_out")
+    senders = unbroadcast(nodes.selectExpr("node AS source", "weight_out"))
     share = (damping * F.col("weight") / F.col("weight_out")).alias("share")
     links = materialize(
         skew_join(edges, senders, ["source"], "inner").select("source", "target", share)
@@ -50,11 +51,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
         score = F.coalesce("inflow", F.lit(0.0)) + free
         for _ in range(_STEPS):
             inflow = (
-                skew_join(links, inflow, ["source"], "left")
+                skew_join(links, unbroadcast(inflow), ["source"], "left")
                 .groupBy(F.col("target").alias("source"))
                 .agg(F.sum(F.col("share") * score).alias("inflow"))
             )
-        state = state.join(inflow.toDF("node", "inflow"), "node", "left")
+        state = state.join(unbroadcast(inflow.toDF("node", "inflow")), "node", "left")
         return state.withColumn("next_score", score).drop("inflow")
 
     # Starting from nothing, the first steps show what a node gets per unit that is given for free.
