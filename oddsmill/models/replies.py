@@ -51,8 +51,9 @@ def commenter_communities(spark: SparkSession, data_dir: str, seed: int = 0) ->
     A community is named after its lowest address.
     """
     users, replies = _numbered(Stored(spark, data_dir).comments)
-    members = materialize(users.join(louvain(replies, seed=seed), "node"))
+    members = materialize(unbroadcast(users).join(louvain(replies, seed=seed), "node"))
     communities = members.groupBy("community").agg(
         F.min("user_address").alias("community_id"), F.count("*").alias("community_size")
     )
-    return skew_join(members, communities, ["community"], "inner").drop("community", "node")
+    named = skew_join(members, unbroadcast(communities), ["community"], "inner")
+    return named.drop("community", "node")

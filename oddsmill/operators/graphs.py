@@ -1,7 +1,7 @@
 """PageRank and community detection on weighted edges (``source``, ``target``, ``weight``).
 
 Every step is a join and a sum, so a node with very many edges is never gathered in one place.
-No step broadcasts the state of the nodes, so what the driver gets does not grow with the graph.
+No step broadcasts the state of many nodes, so what the driver gets does not grow with the graph.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from oddsmill.runtime.scratch import (
 _STEPS = 4
 # Neighbours that all move at once only swap places, so a node moves in a sweep with this chance.
 _MOVING_PERCENT = 60
+# The state of up to this many nodes is broadcast, which saves the small, later levels shuffles.
+_FEW_NODES = 20_000
 
 
 @leaves_only_its_result
@@ -95,6 +97,7 @@ def louvain(edges: DataFrame, min_gain: float = 0.001, seed: int = 0) -> DataFra
     degrees, modularity = _degrees(graph, total)
     while True:
         moves = _move_nodes(graph, degrees, total, min_gain, seed).select("node", "community")
+        moves = unbroadcast(moves)
         graph = materialize(_merged(relabelled(relabelled(graph, "node", moves), "peer", moves)))
         degrees, reached = _degrees(graph, total)
         if reached > modularity:
@@ -124,7 +127,9 @@ def _move_nodes(
     """Start every node in a community of its own, and let nodes move until little is to be won."""
     # A weightless edge to itself makes a node's own community one of its options.
     ties = graph.where("node != peer").union(degrees.selectExpr("node", "node", "0L"))
-    ties = materialize(skew_join(ties, degrees, ["node"], "left"))
+    ties = skew_join(ties, unbroadcast(degrees), ["node"], "left")
+    ties, level = materialize_measured(ties, nodes=F.expr("count_if(node = peer)"))
+    strategy = "broadcast" if level["nodes"] <= _FEW_NODES else "shuffle_hash"
     state = degrees.withColumn("community", F.col("node"))
     # The modularity before each sweep, but for a constant.
     sweeps, reached = Iteration(), []
@@ -133,7 +138,7 @@ def _move_nodes(
         may_move = f"""IF(own_size = 1 AND best.size = 1,
             best.community < own,
             pmod(xxhash64(node, {sweep}, {seed}), 100) < {_MOVING_PERCENT})"""
-        moved = _best_communities(ties, state, total).selectExpr(
+        moved = _best_communities(ties, state, total, strategy).selectExpr(
             "node",
             "degree",
             f"IF({may_move}, best.community, own) AS community",
@@ -149,9 +154,12 @@ def _move_nodes(
     return state
 
 
-def _best_communities(ties: DataFrame, state: DataFrame, total: float) -> DataFrame:
-    """Each node's ``own`` community, and the ``best`` one for it if no other node moved."""
-    peers = state.selectExpr("node AS peer", "community")
+def _best_communities(ties: DataFrame, state: DataFrame, total: float, strategy: str) -> DataFrame:
+    """Each node's ``own`` community, and the ``best`` one for it if no other node moved.
+
+    `strategy` is the join hint for the tables that have one row per node or community.
+    """
+    peers = state.selectExpr("node AS peer", "community").hint(strategy)
     offers = (
         skew_join(ties, peers, ["peer"], "left")
         .groupBy("node", "degree", "community")
@@ -162,7 +170,7 @@ def _best_communities(ties: DataFrame, state: DataFrame, total: float) -> DataFr
     )
     gain = f"weight - degree / {total!r}D * (volume - IF(is_own, degree, 0))"
     return (
-        skew_join(offers, communities, ["community"], "left")
+        skew_join(offers, communities.hint(strategy), ["community"], "left")
         .groupBy("node", "degree")
         .agg(
             F.expr("max(IF(is_own, community, NULL))").alias("own"),

@@ -1,4 +1,5 @@
-from oddsmill.models.replies import reply_influence
+from oddsmill.models.replies import commenter_communities, reply_influence
+from oddsmill.operators import graphs
 from tests.building import comment
 from tests.comparing import rows
 
@@ -17,3 +18,10 @@ def test_influence_is_found_without_broadcasting_the_graph(spark, folder, writte
     ranked = reply_influence(spark, folder.write(stored_comments=COMMENTS), damping=0.5)
     assert rows(ranked) == [(user, 1, 1, 1.0) for user in ("ann", "bob", "cy", "di")]
     assert written_plans and not any("BroadcastExchange" in plan for plan in written_plans)
+
+
+def test_communities_of_many_users_need_no_broadcast(spark, folder, written_plans, monkeypatch):
+    monkeypatch.setattr(graphs, "_FEW_NODES", 1)
+    members = commenter_communities(spark, folder.write(stored_comments=COMMENTS))
+    assert rows(members) == [("ann", "ann", 2), ("bob", "ann", 2), ("cy", "cy", 2), ("di", "cy", 2)]
+    assert written_plans and not any("BroadcastExchange" in plan for plan in written_plans)
