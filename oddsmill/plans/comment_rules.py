@@ -6,6 +6,7 @@ reactions follow the last record; an author's profile is frozen at first sight.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -143,12 +144,16 @@ class CommentBatch:
         self.accepted = self.due.join(self.rejects.select("seq"), "seq", "left_anti")
 
     def changes(self) -> list[Change]:
+        return [part() for part in self.parts()]
+
+    def parts(self) -> list[Callable[[], Change]]:
+        """What plans the change to each table."""
         return [
-            self.comments(),
-            self.profiles(),
-            self.reactions(),
-            self.checkpoints(),
-            self.quarantine(),
+            self.comments,
+            self.profiles,
+            self.reactions,
+            self.checkpoints,
+            self.quarantine,
         ]
 
     def comments(self) -> Change:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from oddsmill.functions.times import DEFAULT_RUN_TIME
 from oddsmill.ledger.progress import NOTE_SECONDS, screened
 from oddsmill.plans.comment_rules import QUARANTINE, CommentBatch, due_lines
-from oddsmill.plans.runner import Counters, Load, Stage, run_stage, update_tables
+from oddsmill.plans.runner import Counters, Load, Stage, run_stage, update_tables, write_and_count
 from oddsmill.sources.feeds import COMMENT_FEED
 from oddsmill.sources.tables import CHECKPOINTS, COMMENTS, EVENTS, PROFILES, REACTIONS
 from oddsmill.sources.warehouse import Change, Commit, Snapshot
@@ -23,8 +23,7 @@ from oddsmill.sources.warehouse import Change, Commit, Snapshot
 def _apply(commit: Commit, lines: DataFrame, run_time: datetime) -> Counters:
     batch = CommentBatch(commit.base, due_lines(lines, commit.base), run_time)
     screened(batch.accepted)
-    commit.write(batch.changes())
-    return batch.counters()
+    return write_and_count(commit, batch.parts(), batch.counters)
 
 
 COMMENT_STAGE = Stage("comments", COMMENT_FEED, _apply, progress="comments_scraped", needs=[EVENTS])

@@ -11,6 +11,7 @@ patch. Events and tags are typed in full only where they are first seen.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from oddsmill.functions.text import json_list
 from oddsmill.functions.times import epoch_ms, instant
 from oddsmill.operators.constraints import CLAIM, claim, claims, first_reason, losing_claims
-from oddsmill.operators.joins import matching, skew_join, union_all
+from oddsmill.operators.joins import matching, sieved, skew_join, union_all
 from oddsmill.operators.merge import insert_if_absent, new_ids, new_links, patch_rows, with_defaults
 from oddsmill.plans.runner import quarantine, rejections
 from oddsmill.runtime.scratch import materialize
@@ -186,14 +187,18 @@ class MarketBatch:
         self.accepted = self._records.join(self.rejects.select("seq"), "seq", "left_anti")
 
     def changes(self) -> list[Change]:
+        return [part() for part in self.parts()]
+
+    def parts(self) -> list[Callable[[], Change]]:
+        """What plans the change to each table."""
         return [
-            self.markets(),
-            self.events(),
-            self.tags(),
-            self.event_links(),
-            self.tag_links(),
-            self.outcomes(),
-            self.quarantine(),
+            self.markets,
+            self.events,
+            self.tags,
+            self.event_links,
+            self.tag_links,
+            self.outcomes,
+            self.quarantine,
         ]
 
     def markets(self) -> Change:
@@ -261,8 +266,9 @@ class MarketBatch:
         """The events or tags that are not stored, each as it first appears."""
         stored, seen = self._tables.read(kind.table), kind.mentions(self.accepted)
         firsts = insert_if_absent(stored, seen, kind.table.key, ["seq", "position"])
+        lines = sieved(self._records.select(*_LINE), firsts, ["seq"])
         # First sights crowd into the earliest files and are rare in all others.
-        lines = self._records.select(*_LINE).join(firsts, "seq").hint("rebalance")
+        lines = lines.join(firsts, "seq").hint("rebalance")
         # A generator keeps the list from being built again for each of the object's columns.
         sighted = F.inline(F.slice(kind.table.name, F.col("position") + 1, 1))
         new = kind.with_objects(lines).select(sighted)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from oddsmill.functions.times import DEFAULT_RUN_TIME
 from oddsmill.ledger.progress import NOTE_SECONDS, screened
 from oddsmill.plans.market_rules import QUARANTINE, MarketBatch
-from oddsmill.plans.runner import Counters, Load, Stage, run_stage, update_tables
+from oddsmill.plans.runner import Counters, Load, Stage, run_stage, update_tables, write_and_count
 from oddsmill.sources import shapes
 from oddsmill.sources.feeds import MARKET_FEED
 from oddsmill.sources.tables import EVENT_LINKS, EVENTS, MARKETS, OUTCOMES, TAG_LINKS, TAGS
@@ -37,8 +37,7 @@ _LIVE_EVENT_VALUES = (
 def _apply(commit: Commit, lines: DataFrame, run_time: datetime) -> Counters:
     batch = MarketBatch(commit.base, lines, run_time)
     screened(batch.accepted)
-    commit.write(batch.changes())
-    return batch.counters()
+    return write_and_count(commit, batch.parts(), batch.counters)
 
 
 MARKET_STAGE = Stage("markets", MARKET_FEED, _apply, progress="markets_scraped")
