@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from oddsmill.functions.text import blank_to_null, is_filled, starts_with_integer
 from oddsmill.functions.times import epoch_ms, instant
 from oddsmill.operators.constraints import any_missing, claims, first_reason, losing_claims, outside
-from oddsmill.operators.joins import matching, skew_join
+from oddsmill.operators.joins import matching, sieved, skew_join
 from oddsmill.operators.merge import insert_if_absent, last_per_key, patch_rows
 from oddsmill.operators.trees import mark_anchored
 from oddsmill.plans.runner import quarantine, rejections
@@ -51,6 +51,8 @@ def due_lines(
     resume_points = events.join(checkpoints, "event_id", "left").selectExpr(
         "event_id AS request_key", "coalesce(last_offset, 0) AS resume_at"
     )
+    # Spark must know their size beforehand, or it shuffles all payloads while it finds out.
+    resume_points = materialize(resume_points)
     known = skew_join(lines.where(is_record()), resume_points, ["request_key"], "inner")
     record_no = f"struct({tables.version + 1}L AS load_no, seq) AS record_no"
     return known.where("page_offset + pos >= resume_at").selectExpr(*lines.columns, record_no)
@@ -140,7 +142,8 @@ class CommentBatch:
         self._run_time = run_time
         self.due = materialize(checked_records(lines).drop("payload"))
         lost = losing_claims(fed_wallets(self.due, tables), stored_wallets(tables))
-        self.rejects = rejected_lines(self.due, lost, tables.read(COMMENTS).select("comment_id"))
+        known_ids = tables.read(COMMENTS).select("comment_id")
+        self.rejects = materialize(rejected_lines(self.due, lost, known_ids))
         self.accepted = self.due.join(self.rejects.select("seq"), "seq", "left_anti")
 
     def changes(self) -> list[Change]:
@@ -157,7 +160,8 @@ class CommentBatch:
         ]
 
     def comments(self) -> Change:
-        stored = matching(self._tables.read(COMMENTS), self.accepted, COMMENTS.key)
+        near = sieved(self._tables.read(COMMENTS), self.due, COMMENTS.key)
+        stored = matching(near, self.accepted, COMMENTS.key)
         return replace(COMMENTS, patched_comments(stored, self.accepted, self._run_time))
 
     def profiles(self) -> Change:

@@ -1,9 +1,24 @@
 """Loads keep the cluster busy, and move and sort no more than they must."""
 
-from oddsmill.sources.feeds import spread
+from oddsmill.plans.comment_rules import due_lines
+from oddsmill.sources.feeds import COMMENT_FEED, spread
+from oddsmill.sources.warehouse import Warehouse
+from tests.building import comment_line, event
+from tests.comparing import rows
 
 
 def test_lines_are_spread_over_whole_waves_of_tasks(spark):
     cores = spark.sparkContext.defaultParallelism
     lines = spark.range(100, numPartitions=cores + 1).toDF("seq")
     assert spread(lines).rdd.getNumPartitions() == 2 * cores
+
+
+def test_resume_points_are_worked_out_once_for_all_uses_of_the_due_lines(spark, folder, output_dir):
+    data_dir = folder.write(
+        stored_events=[event("1", last_offset=2)],
+        comment_feed=[comment_line(1, "old"), comment_line(2, "new")],
+    )
+    tables = Warehouse(spark, output_dir, data_dir).snapshot()
+    due = due_lines(COMMENT_FEED.read(spark, data_dir), tables)
+    assert rows(due, "seq") == [(2,)]
+    assert not any("stored_events" in name for name in due.inputFiles())
