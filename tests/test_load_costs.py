@@ -2,8 +2,9 @@
 
 from oddsmill.plans.comment_rules import due_lines
 from oddsmill.sources.feeds import COMMENT_FEED, spread
-from oddsmill.sources.warehouse import Warehouse
-from tests.building import comment_line, event
+from oddsmill.sources.tables import COMMENTS
+from oddsmill.sources.warehouse import Warehouse, append
+from tests.building import comment, comment_line, event
 from tests.comparing import rows
 
 
@@ -22,3 +23,11 @@ def test_resume_points_are_worked_out_once_for_all_uses_of_the_due_lines(spark,
     due = due_lines(COMMENT_FEED.read(spark, data_dir), tables)
     assert rows(due, "seq") == [(2,)]
     assert not any("stored_events" in name for name in due.inputFiles())
+
+
+def test_z_values_are_not_worked_out_inside_the_sort(spark, folder, output_dir, written_plans):
+    tables = Warehouse(spark, output_dir, folder.write(stored_comments=[comment("1")])).snapshot()
+    tables.publish([append(COMMENTS, tables.read(COMMENTS))])
+    (plan,) = written_plans
+    sorts = [step for step in plan.splitlines() if "Sort [" in step]
+    assert "conv(" in plan and sorts and not any("conv(" in step for step in sorts)
