@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.operators.joins import matching, skew_join, union_all
+from oddsmill.operators.joins import matching, sieved, skew_join, union_all
 from oddsmill.runtime.scratch import Iteration, leaves_only_its_result, materialize_measured
 
 # Links followed per pass. A pass multiplies the distance covered by one more than this.
@@ -72,9 +72,12 @@ def mark_anchored(links: DataFrame, anchors: DataFrame) -> DataFrame:
         if not found["open"] or found["anchored"] == anchored_before:
             return chains.drop("tip")
         anchored_before = found["anchored"]
+        moving = chains.where(is_open)
+        # Every hop lands on the tip of some open chain, and there are soon few of those.
+        at_tips = sieved(chains, moving.selectExpr("tip AS node"), ["node"])
         # A chain that has come back to its own node cannot be what anchors that node.
         onward = (
-            chains.where("anchored OR tip != node")
+            at_tips.where("anchored OR tip != node")
             .groupBy("node")
             .agg(
                 F.expr("IF(bool_or(anchored) OR min(tip) != max(tip), node, min(tip))"),
@@ -82,7 +85,6 @@ def mark_anchored(links: DataFrame, anchors: DataFrame) -> DataFrame:
             )
             .toDF("tip", "further", "arrives")
         )
-        moving = chains.where(is_open)
         for _ in range(HOPS):
             moving = skew_join(moving, onward, ["tip"], "left").selectExpr(
                 *links.columns, "further AS tip", "coalesce(arrives, false) AS anchored"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from oddsmill.functions.text import blank_to_null, is_filled, starts_with_integer
 from oddsmill.functions.times import epoch_ms, instant
 from oddsmill.operators.constraints import any_missing, claims, first_reason, losing_claims, outside
-from oddsmill.operators.joins import matching, sieved, skew_join
+from oddsmill.operators.joins import matching, sieved, skew_join, unbroadcast
 from oddsmill.operators.merge import insert_if_absent, last_per_key, patch_rows
 from oddsmill.operators.trees import mark_anchored
 from oddsmill.plans.runner import quarantine, rejections
@@ -84,7 +84,8 @@ def checked_records(lines: DataFrame) -> DataFrame:
 def fed_wallets(records: DataFrame, tables: Snapshot) -> DataFrame:
     """The claims of sound records to wallets. A stored profile is not written, so claims none."""
     authors = records.where("reason IS NULL").select("profile.*", "seq", "comment_id")
-    unstored = skew_join(authors, tables.read(PROFILES).select("address"), ["address"], "left_anti")
+    stored = unbroadcast(tables.read(PROFILES).select("address"))
+    unstored = skew_join(authors, stored, ["address"], "left_anti")
     return claims(unstored, *_WALLET_CLAIM, "seq", "0 AS position", "comment_id")
 
 
@@ -166,7 +167,8 @@ class CommentBatch:
 
     def profiles(self) -> Change:
         authors = self.accepted.select("seq", "profile.*")
-        new = insert_if_absent(self._tables.read(PROFILES), authors, PROFILES.key, ["seq"])
+        stored = unbroadcast(self._tables.read(PROFILES))
+        new = insert_if_absent(stored, authors, PROFILES.key, ["seq"])
         return append(PROFILES, new.fillna(False))
 
     def reactions(self) -> Change:

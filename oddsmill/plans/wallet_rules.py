@@ -1,7 +1,8 @@
 """Which position and trade polls succeed, and which of their records count.
 
 A poll is everything that one fetch run got for one wallet. Only the wallets of stored profiles
-are loaded, and a poll is taken whole or not at all.
+are loaded, and a poll is taken whole or not at all. Tables with a row per wallet or poll are joined
+again for every delivery, so they are not broadcast.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from oddsmill.functions.text import blank_to_null
 from oddsmill.functions.times import from_epoch_seconds, instant
 from oddsmill.operators.constraints import any_missing, first_reason, outside
-from oddsmill.operators.joins import matching, skew_join
+from oddsmill.operators.joins import matching, skew_join, unbroadcast
 from oddsmill.operators.merge import insert_if_absent
-from oddsmill.runtime.scratch import materialize_measured
+from oddsmill.runtime.scratch import materialize, materialize_measured
 from oddsmill.sources import shapes
 from oddsmill.sources.feeds import without_copies
 from oddsmill.sources.payloads import Shape, parse_lines
@@ -46,7 +47,7 @@ def _flaws(shape: Shape) -> dict[str, Column]:
 
 
 def _of_known_wallets(lines: DataFrame, profiles: DataFrame) -> DataFrame:
-    wallets = known_wallets(profiles).toDF("request_key")
+    wallets = unbroadcast(known_wallets(profiles).toDF("request_key"))
     return without_copies(skew_join(lines, wallets, ["request_key"], "left_semi"))
 
 
@@ -72,7 +73,8 @@ def latest_position_polls(checked: DataFrame) -> DataFrame:
 
 def not_older_than(polls: DataFrame, applied: DataFrame) -> DataFrame:
     """Leave out the polls that land after a newer one of their wallet has been `applied`."""
-    known = polls.join(applied.toDF("request_key", "applied_run"), "request_key", "left")
+    applied_runs = unbroadcast(applied.toDF("request_key", "applied_run"))
+    known = polls.join(applied_runs, "request_key", "left")
     return known.where("applied_run IS NULL OR applied_run <= run_id").drop("applied_run")
 
 
@@ -84,7 +86,8 @@ def open_positions(checked: DataFrame, polls: DataFrame) -> DataFrame:
     # Ranking comes first: Spark applies the limit before the shuffle, which tames a huge poll.
     by_value = Window.partitionBy(*POLL).orderBy(F.desc("current_value"), "asset", "seq")
     ranked = held.withColumn("place", F.row_number().over(by_value))
-    return ranked.where(F.col("place") <= POSITIONS_PER_WALLET).drop("place").join(polls, POLL)
+    kept = ranked.where(F.col("place") <= POSITIONS_PER_WALLET).drop("place")
+    return kept.join(unbroadcast(polls), POLL)
 
 
 def position_rows(checked: DataFrame, polls: DataFrame, run_time: datetime) -> DataFrame:
@@ -96,7 +99,7 @@ def position_rows(checked: DataFrame, polls: DataFrame, run_time: datetime) -> D
 def trade_watermarks(profiles: DataFrame, totals: DataFrame) -> DataFrame:
     """Each known wallet with ``last_ts``, the time of the last trade in its `totals`, if any."""
     latest = totals.selectExpr("proxy_wallet", "last.ts AS last_ts")
-    return known_wallets(profiles).join(latest, "proxy_wallet", "left")
+    return known_wallets(profiles).join(unbroadcast(latest), "proxy_wallet", "left")
 
 
 def checked_trades(lines: DataFrame, watermarks: DataFrame) -> DataFrame:
@@ -106,10 +109,10 @@ def checked_trades(lines: DataFrame, watermarks: DataFrame) -> DataFrame:
     and ``is_old`` those that are not after the watermark of the polled wallet.
     """
     polled = watermarks.withColumnRenamed("proxy_wallet", "request_key")
-    known = without_copies(skew_join(lines, polled, ["request_key"], "inner"))
+    known = without_copies(skew_join(lines, unbroadcast(polled), ["request_key"], "inner"))
     records = parse_lines(known, shapes.TRADE).drop("payload")
     traders = watermarks.select("proxy_wallet", F.lit(True).alias("trader_is_known"))
-    records = skew_join(records, traders, ["proxy_wallet"], "left").withColumns(
+    records = skew_join(records, unbroadcast(traders), ["proxy_wallet"], "left").withColumns(
         {"ts": from_epoch_seconds(F.col("timestamp")), "icon": blank_to_null(F.col("icon"))}
     )
     readable = F.col("line_kind") == "readable"
@@ -168,7 +171,8 @@ class TradeBatch:
         self._columns = list(dict.fromkeys(("transaction_hash", "seq", *columns)))
         unwanted = shapes.TRADE.columns.keys() - self._columns
         is_fresh = F.expr("is_valid AND NOT is_old")
-        checked = checked_trades(lines, trade_watermarks(profiles, totals)).drop(*unwanted)
+        watermarks = materialize(trade_watermarks(profiles, totals))
+        checked = checked_trades(lines, watermarks).drop(*unwanted)
         checked, found = materialize_measured(checked, fresh=F.count_if(is_fresh))
         self.fresh, self.fresh_count = checked.where(is_fresh), found["fresh"]
         self.polls = trade_polls(checked)

@@ -11,7 +11,7 @@ from oddsmill.functions.times import DEFAULT_RUN_TIME, instant
 from oddsmill.ledger.progress import NOTE_SECONDS, screened
 from oddsmill.ledger.runs import run_summary
 from oddsmill.operators.constraints import first_reason
-from oddsmill.operators.joins import skew_join, union_all
+from oddsmill.operators.joins import skew_join, unbroadcast, union_all
 from oddsmill.operators.merge import insert_if_absent
 from oddsmill.plans import wallet_rules as rules
 from oddsmill.plans.comments import COMMENT_STAGE
@@ -43,10 +43,11 @@ def _apply_positions(commit: Commit, lines: DataFrame, run_time: datetime) -> Co
     tables = commit.base
     checked = materialize(rules.checked_positions(lines, tables.read(PROFILES)))
     polls = rules.not_older_than(rules.latest_position_polls(checked), tables.read(POSITION_POLLS))
+    polls = materialize(polls)
     wallets = polls.withColumnRenamed("request_key", "proxy_wallet")
     screened(wallets)
 
-    judged = skew_join(checked, rules.position_polls(checked), rules.POLL, "inner")
+    judged = skew_join(checked, unbroadcast(rules.position_polls(checked)), rules.POLL, "inner")
     rejects = _poll_rejects(judged, other_wallet=F.expr("proxy_wallet != request_key"))
     written = commit.write(
         [

@@ -1,11 +1,13 @@
 """Loads keep the cluster busy, and move and sort no more than they must."""
 
+from oddsmill.plans import wallet_rules
 from oddsmill.plans.comment_rules import due_lines
-from oddsmill.sources.feeds import COMMENT_FEED, spread
-from oddsmill.sources.tables import COMMENTS
+from oddsmill.sources.feeds import COMMENT_FEED, POSITION_FEED, TRADE_FEED, spread
+from oddsmill.sources.tables import COMMENTS, PROFILES
+from oddsmill.sources.trade_index import wallet_totals
 from oddsmill.sources.warehouse import Warehouse, append
-from tests.building import comment, comment_line, event
-from tests.comparing import rows
+from tests.building import comment, comment_line, event, position_line, profile, trade, trade_line
+from tests.comparing import plan_metrics, rows
 
 
 def test_lines_are_spread_over_whole_waves_of_tasks(spark):
@@ -31,3 +33,19 @@ def test_z_values_are_not_worked_out_inside_the_sort(spark, folder, output_dir,
     (plan,) = written_plans
     sorts = [step for step in plan.splitlines() if "Sort [" in step]
     assert "conv(" in plan and sorts and not any("conv(" in step for step in sorts)
+
+
+def test_polls_are_screened_without_broadcasting_the_wallets(spark, folder, output_dir):
+    data_dir = folder.write(
+        stored_profiles=[profile("ann", "w")],
+        stored_trades=[trade("old")],
+        wallet_feed=[position_line(1, "w"), trade_line(2, "w", 1), trade_line(3, "unknown", 1)],
+    )
+    tables = Warehouse(spark, output_dir, data_dir).snapshot()
+    profiles = tables.read(PROFILES)
+    watermarks = wallet_rules.trade_watermarks(profiles, wallet_totals(tables))
+    positions = wallet_rules.checked_positions(POSITION_FEED.read(spark, data_dir), profiles)
+    trades = wallet_rules.checked_trades(TRADE_FEED.read(spark, data_dir), watermarks)
+    for checked, seq in ((positions, 1), (trades, 2)):
+        assert rows(checked, "seq") == [(seq,)]
+        assert not plan_metrics(checked, "BroadcastExchange", "dataSize")
