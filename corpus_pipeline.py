@@ -15,6 +15,7 @@ from oddsmill.llm.jaccard_join import drop_near_duplicates
 from oddsmill.llm.line_dedup import drop_repeated_lines
 from oddsmill.llm.quality import keep_quality
 from oddsmill.llm.queries import packing_plan
+from oddsmill.llm.worker_memory import small_batches
 from oddsmill.runtime.files import OwnFolder
 from oddsmill.runtime.scratch import save, scratch_root, temporary_tables
 
@@ -80,7 +81,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         folder = OwnFolder(spark, scratch_root(spark), name)
-        with temporary_tables(spark):
+        with temporary_tables(spark), small_batches(spark):
             docs = save(stage(spark, docs, sf_dir), folder.path)
         if previous:
             previous.remove()

@@ -29,6 +29,7 @@ from oddsmill.llm.documents import clean_text, texts_of, without_keys
 from oddsmill.llm.overlap import Threshold
 from oddsmill.llm.tasks import Columns, as_columns, map_slices, parts_for
 from oddsmill.llm.words import Words, shingle_sets, shingles, split_at_punctuation
+from oddsmill.llm.worker_memory import small_batches
 from oddsmill.operators.joins import union_all
 from oddsmill.runtime.scratch import materialize, materialize_measured
 
@@ -212,6 +213,7 @@ def _search_block(texts: DataFrame, indexes: list[_ItemIndex]) -> DataFrame:
         }
 
     schema = "doc_id long, text_hash long, item_id long, n_shingles long, n_shared long"
-    found = materialize(map_slices(texts, search, schema))
+    with small_batches(texts.sparkSession):
+        found = materialize(map_slices(texts, search, schema))
     shared.unpersist()
     return found

@@ -26,6 +26,7 @@ from oddsmill.llm.documents import one_row_per_id, texts_of, without_keys
 from oddsmill.llm.overlap import Threshold, Tile
 from oddsmill.llm.rare_first import rare_first_sets
 from oddsmill.llm.tasks import Columns, as_columns, map_groups, map_partitions, shuffles_released
+from oddsmill.llm.worker_memory import small_batches
 from oddsmill.operators.joins import sieved, skew_join
 from oddsmill.operators.trees import connected_components
 from oddsmill.runtime.scratch import leaves_only_its_result, materialize, materialize_measured
@@ -127,7 +128,7 @@ class _BlockJoin:
 
     def __init__(self, docs: DataFrame, width: int, threshold: Threshold, block_sets: int):
         self._threshold = threshold
-        with shuffles_released(docs.sparkSession):
+        with shuffles_released(docs.sparkSession), small_batches(docs.sparkSession):
             self.members, sets = rare_first_sets(texts_of(one_row_per_id(docs)), width, threshold)
             self._sets = materialize(_in_blocks(sets, threshold, block_sets))
             self.crossing = materialize(self._crossing_prefixes())

@@ -8,7 +8,6 @@ so a line takes under 7 bytes, and 8 more if it is repeated.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import lru_cache
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
@@ -23,6 +22,7 @@ from oddsmill.llm.documents import texts_of
 from oddsmill.llm.perfect_hash import PerfectHash, RankedBits
 from oddsmill.llm.storage import open_file
 from oddsmill.llm.tasks import Columns, map_groups, map_slices, parts_for
+from oddsmill.llm.worker_memory import held_while_used, small_batches
 from oddsmill.runtime.scratch import materialize_measured
 
 MIN_LENGTH = 10
@@ -77,12 +77,13 @@ def build_line_index(
     Lines end at a line feed. A line's key is the line without ASCII white space at its ends, with
     A-Z in lower case. Rows that share a ``doc_id`` count as one document.
     """
-    lines, found = materialize_measured(
-        line_uses(docs, min_length)
-        .groupBy("high", "low")
-        .agg(F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("owner")),
-        lines=F.count("*"),
-    )
+    with small_batches(docs.sparkSession):
+        lines, found = materialize_measured(
+            line_uses(docs, min_length)
+            .groupBy("high", "low")
+            .agg(F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("owner")),
+            lines=F.count("*"),
+        )
     n_shards = parts_for(found["lines"], shard_lines)
     schema = (
         "shard long, uses long, level_sizes array<long>,"
@@ -94,7 +95,7 @@ def build_line_index(
     return LineIndex(shards, n_shards, found["size"] or 0, min_length)
 
 
-@lru_cache(maxsize=1)
+@held_while_used
 def load_shards(files: tuple[str, ...]) -> dict[int, Shard]:
     """All shards in the files of an index, read once per worker."""
     shards = {}

@@ -19,6 +19,7 @@ from oddsmill.llm.arrays import as_binary, offsets_of, owners_of, places_by_key
 from oddsmill.llm.documents import texts_of
 from oddsmill.llm.tasks import Columns, map_groups, map_slices, parts_for
 from oddsmill.llm.tokens import TOKEN_SLICE_BYTES, Vocabulary
+from oddsmill.llm.worker_memory import small_batches
 from oddsmill.operators.joins import skew_join
 from oddsmill.runtime.scratch import materialize_measured
 
@@ -68,7 +69,8 @@ def place_pieces(
     numbered = pieces.drop("sequence_id", "offset").withColumn(
         "_piece_key", F.monotonically_increasing_id()
     )
-    numbered, found = materialize_measured(numbered, pieces=F.count("*"))
+    with small_batches(pieces.sparkSession):
+        numbered, found = materialize_measured(numbered, pieces=F.count("*"))
     shards = parts_for(found["pieces"], shard_pieces)
 
     def pack(shard: pa.Table) -> Columns:

@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from oddsmill.llm.arrays import offsets_of
+from oddsmill.llm.worker_memory import releasing_unused, return_free_memory
 from oddsmill.runtime.files import OwnFolder
 from oddsmill.runtime.scratch import scratch_root
 from oddsmill.runtime.session import setting
@@ -63,6 +64,7 @@ def map_partitions(
     def run(batches):
         for columns in work(batches):
             yield from pa.table(dict(columns), layout).to_batches()
+        return_free_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -71,7 +73,9 @@ def map_slices(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, size: int = SLICE_BYTES
 ) -> DataFrame:
     """The rows that `work` makes of each slice of rows with a ``text``."""
-    return map_partitions(rows, lambda batches: map(work, slices(batches, size)), schema)
+    return map_partitions(
+        rows, lambda batches: releasing_unused(map(work, slices(batches, size))), schema
+    )
 
 
 def map_groups(

@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 from array import array
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +19,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from oddsmill.llm.arrays import as_binary, from_binary, hash_spans
+from oddsmill.llm.worker_memory import held_while_used
 
 ID_TYPE = "<u4"
 """Binary ``ids`` columns hold little-endian unsigned 32-bit integers."""
@@ -163,7 +163,7 @@ def _token_ends(data: np.ndarray) -> np.ndarray:
     return 2 + places[np.where(_BLANKS.take(following), ~after_blank, _LETTERS.take(last))]
 
 
-@lru_cache(maxsize=1)
+@held_while_used
 def _encoder(definition: str, special_tokens_as_text: bool) -> ChunkEncoder:
     # Spark gives a task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
